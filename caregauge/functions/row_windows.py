@@ -23,8 +23,8 @@ def find_marker(rows: Column, is_marker: RowTest) -> Column:
 
 
 def rows_after_marker(rows: Column, is_marker: RowTest) -> Column:
-    """Every row after the first marker, past later headings to the end; null without a marker."""
-    marker = F.nullif(F.array_position(F.transform(rows, is_marker), True), F.lit(0))
+    """Every row after the first marker, past later headings to the end; none without a marker."""
+    marker = F.array_position(F.array_append(F.transform(rows, is_marker), True), True)
     return F.slice(rows, marker.cast("int") + 1, F.size(rows))
 
 

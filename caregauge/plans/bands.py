@@ -12,7 +12,7 @@ from caregauge.functions.csv_text import cell, first_cell, split_fields
 from caregauge.functions.labels import band_by_rules, caption, matches, not_among
 from caregauge.functions.numbers import parse_formatted_number, parse_margin
 from caregauge.functions.row_windows import head_rows, rows_after_marker
-from caregauge.plans.exports import TOTAL_LINE, data_lines, file_columns, has_heading, line_fields
+from caregauge.plans.exports import TOTAL_LINE, data_lines, file_columns, has_heading, line_fields, of_kinds
 from caregauge.plans.recipes import RECIPES, Recipe, by_kind
 
 # Counts are whole people, so a smaller difference is not a real one.
@@ -63,7 +63,7 @@ def file_bands(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataF
 
 def recipe_bands(exports: DataFrame, recipe: Recipe) -> DataFrame:
     """The bands of every file of one kind. A picked row also gives its ``line_no``."""
-    of_kind = exports.where(F.col("report_kind") == recipe.kind).select("file_id", "report_kind", "file_text")
+    of_kind = of_kinds(exports, [recipe]).select("file_id", "report_kind", "file_text")
     bands = file_bands(of_kind, [recipe]).drop("report_kind")
     return bands if recipe.pick_first else bands.drop("line_no")
 
@@ -74,13 +74,12 @@ def pooled_rates(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> Dat
     The two can rank insurance types differently when a band's age groups differ in size.
     """
     recipes = [recipe for recipe in recipes if not recipe.pick_first]
-    rolled_up = exports.where(F.col("report_kind").isin([recipe.kind for recipe in recipes]))
     total, count, margin = F.col("total"), F.col("count"), F.col("margin")
     usable = total.isNotNull() & count.isNotNull()
     pooled_total, pooled_count = sum_or_zero(F.when(usable, total)), sum_or_zero(F.when(usable, count))
     every_margin_known = F.count_if(usable & margin.isNull()) == 0
     return (
-        band_lines(rolled_up.select("file_id", "report_kind", "file_text"), recipes)
+        band_lines(of_kinds(exports, recipes), recipes)
         .groupBy("file_id", "band", "report_kind")
         .agg(
             F.count_if(usable).cast("int").alias("n_lines"),

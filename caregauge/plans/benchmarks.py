@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.aggregates import exact_mean, tally, tally_mean
@@ -37,6 +37,13 @@ class Area:
     state: str
     places: Sequence[str]
 
+    def in_state(self) -> Column:
+        return F.col("state_name") == self.state
+
+    def is_local(self) -> Column:
+        """Place names recur in other states, so the state has to match too."""
+        return self.in_state() & F.col("place_name").isin(list(self.places))
+
 
 class ManualRow(NamedTuple):
     """A benchmark row whose figures come from outside the observations. It is never rounded."""
@@ -54,9 +61,7 @@ def area_averages(observations: DataFrame, catalog: DataFrame, area: Area) -> Da
 
     A measure without local rows drops out; one whose local values are all withheld stays.
     """
-    value = F.col("data_value")
-    in_state = F.col("state_name") == area.state
-    is_local = in_state & F.col("place_name").isin(list(area.places))
+    value, in_state, is_local = F.col("data_value"), area.in_state(), area.is_local()
     means = observations.groupBy("measure_name").agg(
         exact_mean(F.when(is_local, value)).alias("local_avg"),
         exact_mean(F.when(in_state, value)).alias("state_avg"),

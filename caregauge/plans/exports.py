@@ -29,6 +29,11 @@ def file_columns(exports: DataFrame) -> list[str]:
     return [name for name in exports.columns if name != "file_text"]
 
 
+def of_kinds(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """The exports that the recipes are for."""
+    return exports.where(F.col("report_kind").isin([recipe.kind for recipe in recipes]))
+
+
 def data_lines() -> Column:
     """The numbered lines of ``file_text`` below the total line."""
     return numbered_lines(F.col("file_text"), skip=TOTAL_LINE)

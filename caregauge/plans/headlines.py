@@ -11,7 +11,7 @@ from caregauge.functions.csv_text import cell, split_fields
 from caregauge.functions.numbers import is_percent, parse_formatted_number, parse_margin
 from caregauge.operators.columns import computed_once
 from caregauge.operators.picks import last_per_key
-from caregauge.plans.exports import DOWNLOAD_ORDER, REPORT, TOTAL_LINE, current_files, line_fields, outline
+from caregauge.plans.exports import DOWNLOAD_ORDER, REPORT, TOTAL_LINE, current_files, line_fields, of_kinds, outline
 from caregauge.plans.recipes import KINDS, POVERTY, RECIPES, UNINSURED, Recipe, by_kind
 
 
@@ -42,7 +42,7 @@ def latest_rates(exports: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Each county's headline rates of the latest year in which all of ``kinds`` are possible percentages."""
     percents = [f"{kind}_percent" for kind in kinds]
     recipes = [recipe for recipe in RECIPES if recipe.kind in kinds]
-    rates = headline_rates(exports.where(F.col("report_kind").isin(*kinds)), recipes)
+    rates = headline_rates(of_kinds(exports, recipes), recipes)
     complete = rates.where(reduce(operator.and_, (is_percent(F.col(name)) for name in percents)))
     return last_per_key(complete.select("county_id", "survey_year", *percents), ["county_id"], ["survey_year"])
 
@@ -50,7 +50,7 @@ def latest_rates(exports: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 def subgroup_disparities(exports: DataFrame, recipes: Sequence[Recipe] = (POVERTY, UNINSURED)) -> DataFrame:
     """The lines of current exports whose rate differs from the overall rate by more than the joint margin."""
     fields = F.col("fields")
-    exports = exports.where(F.col("report_kind").isin([recipe.kind for recipe in recipes]))
+    exports = of_kinds(exports, recipes)
     with_overall = exports.withColumn("fields", line_fields(TOTAL_LINE)).select(
         "file_id",
         *REPORT,

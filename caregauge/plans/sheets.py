@@ -46,19 +46,19 @@ def sheet_views(sheets: DataFrame) -> DataFrame:
     return in_order(shown, ["county_id", "view_filter"], ["kpi_id"], split=has_long_sheet(sheets), view_row=position())
 
 
-def category_choices(sheets: DataFrame) -> DataFrame:
-    """Each county's filter list: ``All``, then its categories, null included, in order of first appearance."""
+def category_choices(sheets: DataFrame, owner: str = "county_id") -> DataFrame:
+    """Each owner's filter list: ``All``, then its categories, null included, in order of first appearance."""
     everything = F.struct(F.lit(False).alias("is_category"), F.lit(ALL).alias("choice"))
     category = F.struct(F.lit(True).alias("is_category"), F.col("category").alias("choice"))
     choices = (
-        sheets.select("county_id", "kpi_id", F.inline(F.array(everything, category)))
-        .groupBy("county_id", "is_category", "choice")
+        sheets.select(owner, "kpi_id", F.inline(F.array(everything, category)))
+        .groupBy(owner, "is_category", "choice")
         .agg(F.min("kpi_id").alias("first_kpi_id"))
     )
     numbered = in_order(
-        choices, ["county_id"], ["is_category", "first_kpi_id"], split=has_long_sheet(sheets), choice_no=position()
+        choices, [owner], ["is_category", "first_kpi_id"], split=has_large_group(sheets, [owner]), choice_no=position()
     )
-    return numbered.select("county_id", F.col("choice_no").cast("int"), "choice")
+    return numbered.select(owner, F.col("choice_no").cast("int"), "choice")
 
 
 def score(goals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.jobs import ingest, merge, publish
-from caregauge.plans import age_patterns, bands, county_groups, exports, headlines, profile, recipes
+from caregauge.plans import age_patterns, bands, county_groups, discovery, exports, headlines, profile, recipes
 from caregauge.sources.folders import scratch_folder
 from caregauge.sources.tables import Tables
 
@@ -71,6 +71,11 @@ def band_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.reconcile_totals(Tables(spark, data_dir).exports)
 
 
+def recipe_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed heading, columns and age rules for each export layout that its recipe misreads."""
+    return discovery.propose_recipes(Tables(spark, data_dir).exports)
+
+
 def band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty and insurance by county, year and age band, published as CSV."""
     return publish.publish_band_profile(Tables(spark, data_dir).exports, scratch_folder(spark, "published"))

@@ -18,27 +18,27 @@ FORECAST_HORIZON = date(2026, 3, 31)
 
 def resolved_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet row, column and number behind every edit, or why it is ignored."""
-    return edits.resolve_edits(_dashboard(spark, data_dir))
+    return edits.resolve_edits(open_dashboard(spark, data_dir))
 
 
 def session_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's own copy of its county's sheet, after its edits."""
-    return scorecards.session_sheets(_dashboard(spark, data_dir))
+    return scorecards.session_sheets(open_dashboard(spark, data_dir))
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every session's progress bars: gap to target, status colour and labels."""
-    return scorecards.session_scorecards(_dashboard(spark, data_dir), thresholds)
+    return scorecards.session_scorecards(open_dashboard(spark, data_dir), thresholds)
 
 
 def sheet_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of the sheet that every session was left on."""
-    return scorecards.session_pages(_dashboard(spark, data_dir))
+    return scorecards.session_pages(open_dashboard(spark, data_dir))
 
 
 def shared_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting, scored sheet for each county, into which all sessions' edits are saved."""
-    dashboard = _dashboard(spark, data_dir)
+    dashboard = open_dashboard(spark, data_dir)
     table = merge.shared_sheet_table(spark, scratch_folder(spark, "stored"))
     merge.store_shared_sheets(table, dashboard.sheets)
     merge.save_edits(table, dashboard)
@@ -47,34 +47,35 @@ def shared_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of every edited cell across sessions."""
-    return edit_history.audit_trail(_dashboard(spark, data_dir))
+    return edit_history.audit_trail(open_dashboard(spark, data_dir))
 
 
 def edit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that were open together and left different values in one cell."""
-    return edit_history.conflicts(_dashboard(spark, data_dir))
+    return edit_history.conflicts(open_dashboard(spark, data_dir))
 
 
 def monthly_progress(spark: SparkSession, data_dir: str, period: Period = TRACKING_PERIOD) -> DataFrame:
     """Every goal as it stood at the end of each month."""
-    return tracking.monthly_progress(_dashboard(spark, data_dir), period)
+    return tracking.monthly_progress(open_dashboard(spark, data_dir), period)
 
 
 def quarterly_status_summary(spark: SparkSession, data_dir: str, period: Period = TRACKING_PERIOD) -> DataFrame:
     """Goals by status for each state, category and quarter, and how many improved or worsened."""
-    return tracking.quarterly_summary(_dashboard(spark, data_dir), Tables(spark, data_dir).counties, period)
+    return tracking.quarterly_summary(open_dashboard(spark, data_dir), Tables(spark, data_dir).counties, period)
 
 
 def care_gap_spells(spark: SparkSession, data_dir: str, period: Period = TRACKING_PERIOD) -> DataFrame:
     """Goals that stayed in danger for three months or more."""
-    return tracking.care_gap_spells(_dashboard(spark, data_dir), period)
+    return tracking.care_gap_spells(open_dashboard(spark, data_dir), period)
 
 
 def progress_forecast(spark: SparkSession, data_dir: str, horizon: date = FORECAST_HORIZON) -> DataFrame:
     """Each goal's trend, and the gap to target at which it would arrive."""
-    return tracking.progress_forecast(_dashboard(spark, data_dir), horizon)
+    return tracking.progress_forecast(open_dashboard(spark, data_dir), horizon)
 
 
-def _dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
+def open_dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
+    """The sheets, sessions and edit log of a folder of input tables."""
     tables = Tables(spark, data_dir)
     return Dashboard.open(tables.sheets, tables.sessions, tables.edits)
