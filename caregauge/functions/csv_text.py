@@ -12,16 +12,15 @@ from caregauge.functions.numbers import MISSING
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# One field and the comma after it. Group 1 is the field without its enclosing quotes.
-_FIELD = r'\G"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?,'
+# A comma and the field after it. Group 1 is the field without its enclosing quotes.
+_FIELD = r',"?((?<=")[^"]*(?:""[^"]*)*+|[^,]*)'
 
 
 def numbered_lines(text: Column, skip: int) -> Column:
     """``array<struct<line_no, line>>``: the non-empty lines after the first ``skip``, numbered from 1."""
     if skip == 0:
         text = _without_byte_order_mark(text)
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    numbered = F.transform(lines, lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")))
+    numbered = F.transform(_lines(text), lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")))
     return F.filter(numbered, lambda row: (row["line_no"] > skip) & (row["line"] != ""))
 
 
@@ -35,14 +34,14 @@ def records(text: Column, skip: int) -> Column:
 
 def line_at(text: Column, line_no: int) -> Column:
     """One physical line, null if the file is shorter."""
-    line = F.get(F.split(text, "\r?\n", line_no + 1), line_no - 1)
+    line = F.get(_lines(F.substring_index(text, "\n", line_no + 1)), line_no - 1)
     return _without_byte_order_mark(line) if line_no == 1 else line
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, to be counted with ``size`` or read with :func:`cell`."""
     return F.when(
-        line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+        line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     ).otherwise(F.split(line, ","))
 
 
@@ -53,7 +52,7 @@ def cell(fields: Column, position: Column | int) -> Column:
 
 def first_cell(line: Column) -> Column:
     """The first cell of a line, without splitting the rest."""
-    return as_cell(F.regexp_extract(F.concat(line, F.lit(",")), _FIELD, 1))
+    return as_cell(F.regexp_extract(F.concat(F.lit(","), line), _FIELD, 1))
 
 
 def as_cell(field: Column) -> Column:
@@ -73,7 +72,12 @@ def trim_padding(text: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Null for the two ways in which a CSV file says that a value is missing."""
-    return F.when(~text.isin("", MISSING), text)
+    # A conditional would compute the text twice.
+    return F.get(F.array_remove(F.array_remove(F.array(text), ""), MISSING), 0)
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def _field_text(field: Column) -> Column:

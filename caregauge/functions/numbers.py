@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 MISSING = "NA"
 
-_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_COMMAS_AND_ONE_PERCENT_SIGN = r",|%(?=[^%]*+\z)"
+_DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _LARGEST_WITH_FRACTION = 1e15
 _ALL_DIGITS = "0." + "#" * 340
 
@@ -18,18 +17,18 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``1d``, ``NaN``, ``Inf`` and hexadecimal floats.
     """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    return _parse(text, F.lit(True))
 
 
 def parse_formatted_number(text: Column) -> Column:
     """A printed figure such as ``8,140`` or ``31.4%``. Sentinels such as ``(X)`` are null."""
-    return parse_number(F.regexp_replace(text, _COMMAS_AND_ONE_PERCENT_SIGN, ""))
+    return _parse(_without(text, ",%"), _at_most_one(text, "%"))
 
 
 def parse_margin(text: Column) -> Column:
     """A printed margin of error such as ``±1,207``."""
-    return parse_number(F.regexp_replace(text, f"^±|{_COMMAS_AND_ONE_PERCENT_SIGN}", ""))
+    sign_only_in_front = ~F.substr(text, F.lit(2)).contains("±")
+    return _parse(_without(text, ",%±"), _at_most_one(text, "%") & sign_only_in_front)
 
 
 def round_nearest(value: Column, digits: int = 1) -> Column:
@@ -65,3 +64,19 @@ def print_number(value: Column) -> Column:
 def is_percent(value: Column) -> Column:
     """Whether a value is possible as a percentage."""
     return value.between(0, 100)
+
+
+def _parse(digits: Column, well_formed: Column) -> Column:
+    number = digits.try_cast("double")
+    return F.when(well_formed & digits.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+
+
+def _without(text: Column, characters: str) -> Column:
+    """Plain replacements work on the stored bytes, and so are faster than one regular expression."""
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
+def _at_most_one(text: Column, character: str) -> Column:
+    return F.substring_index(text, character, 2) == text

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.plans.deliveries import delivery_lines
@@ -42,13 +42,24 @@ def store_cells(exports: DataFrame, output_dir: str) -> DataFrame:
 
 
 def store_current_observations(observations: DataFrame, output_dir: str) -> Load:
-    """Write ``current_observations``, partitioned by measure, and ``unkeyed_observations``."""
+    """Write ``current_observations``, with a folder for each measure, and ``unkeyed_observations``.
+
+    A folder is named by a hash, because a measure name can be empty or too long for a file system.
+    """
+    current = current_observations(observations).withColumn("measure_id", F.xxhash64("measure_name"))
     return Load(
-        write_table(current_observations(observations), output_dir, "current_observations", ("measure_name",)),
+        write_table(current, output_dir, "current_observations", ("measure_id",)).drop("measure_id"),
         write_table(observations.where(lacks_key()), output_dir, "unkeyed_observations"),
     )
 
 
+def read_measure(spark: SparkSession, output_dir: str, measure_name: str) -> DataFrame:
+    """The stored current observations of one measure. No other measure's files are opened."""
+    stored = spark.read.parquet(f"{output_dir}/current_observations")
+    in_its_folder = F.col("measure_id") == F.xxhash64(F.lit(measure_name))
+    return stored.where(in_its_folder & (F.col("measure_name") == measure_name)).drop("measure_id")
+
+
 def load_deliveries(deliveries: DataFrame, output_dir: str) -> Load:
     """Write ``delivery_lines``: the typed figures, and the refused lines with their raw text and verdict."""
     return _write_by_verdict(delivery_lines(deliveries), output_dir, "delivery_lines")

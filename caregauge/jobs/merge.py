@@ -14,7 +14,7 @@ from caregauge.operators.joins import join_null_safe
 from caregauge.plans.benchmarks import AVERAGES
 from caregauge.plans.deliveries import delivery_lines, figure_changes, newest_figures
 from caregauge.plans.edits import SHARED_ORDER, Dashboard, applied_edits
-from caregauge.plans.observations import FIGURE, current_observations
+from caregauge.plans.observations import FIGURE, current_values
 from caregauge.plans.profile import SLOT, SLOT_SCHEMA, band_slots, merge_slots, profile_changes, profile_of
 from caregauge.plans.sheets import GOAL, NUMBER_COLUMNS, open_sheets
 from caregauge.plans.uploads import newest_goals
@@ -62,7 +62,7 @@ def observation_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def store_observations(table: KeyedTable, observations: DataFrame) -> None:
     """Start the stored figures from the current observations."""
-    table.overwrite(current_observations(observations, count_versions=False).withColumnRenamed("loaded_at", "as_of"))
+    table.overwrite(current_values(observations))
 
 
 def merge_deliveries(table: KeyedTable, deliveries: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that a filter will use.
 
     Catalyst pushes a filter through a projection by pasting in the expression at every use. It cannot
-    push one through a generator, so the columns come from a generator of one row.
+    push one through a generator, so the finished columns are passed through a generator of one row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    computed = rows.withColumns({f"_{name}": value for name, value in columns.items()})
+    passed_on = F.struct(*(F.col(f"_{name}").alias(name) for name in columns))
+    return computed.select(*rows.columns, F.inline(F.array(passed_on)))
 
 
 def unpivot_groups(rows: DataFrame, label_column: str, groups: Mapping[str, Mapping[str, str]]) -> DataFrame:

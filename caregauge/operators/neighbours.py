@@ -26,34 +26,34 @@ def nearest_neighbours(
     """
     wanted = k + 1
     # Ties go by id, so only the first few points at one location can be anyone's neighbour.
-    targets = top_per_group(points.select(id_column, *coordinates), coordinates, [id_column], wanted, "copy_no")
+    targets = top_per_group(points.select(id_column, *coordinates), coordinates, [id_column], wanted, "_copy_no")
     targets = materialize(_with_search_radius(targets, coordinates, wanted, extent))
     # Widths are powers of two between EPSILON and the extent: a few dozen at most.
-    widths = [row.width for row in targets.where(F.col("copy_no") == 1).select("width").distinct().collect()]
+    widths = [row.width for row in targets.where(F.col("_copy_no") == 1).select("_width").distinct().collect()]
 
-    cells = [f"{name}_cell" for name in coordinates]
-    filed = targets.withColumn("width", F.explode(F.lit(widths).cast("array<double>"))).select(
-        "width",
-        *(F.floor(F.col(name) / F.col("width")).alias(cell) for name, cell in zip(coordinates, cells)),
+    cells = [f"_{name}_cell" for name in coordinates]
+    filed = targets.withColumn("_width", F.explode(F.lit(widths).cast("array<double>"))).select(
+        "_width",
+        *(F.floor(F.col(name) / F.col("_width")).alias(cell) for name, cell in zip(coordinates, cells)),
         F.col(id_column).alias("neighbour"),
-        F.struct(*coordinates).alias("other"),
+        F.struct(*coordinates).alias("_other"),
     )
     in_reach = (
-        _cells_in_reach(targets.where(F.col("copy_no") == 1), coordinates, cells)
-        .join(filed, ["width", *cells])
-        .withColumn("distance", _distance_to(F.col("other"), coordinates))
-        .where(F.col("distance") <= F.col("radius"))
+        _cells_in_reach(targets.where(F.col("_copy_no") == 1), coordinates, cells)
+        .join(filed, ["_width", *cells])
+        .withColumn("distance", _distance_to(F.col("_other"), coordinates))
+        .where(F.col("distance") <= F.col("_radius"))
     )
     nearest = (
         top_per_group(in_reach, coordinates, ["distance", "neighbour"], wanted, "rank")
         .groupBy(*coordinates)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("_nearest"))
     )
-    others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col(id_column)), 1, k)
+    others = F.slice(F.filter("_nearest", lambda found: found["neighbour"] != F.col(id_column)), 1, k)
     return (
         with_group_figures(points, nearest, coordinates)
-        .select(id_column, F.posexplode(others).alias("index", "found"))
-        .select(id_column, (F.col("index") + 1).alias("rank"), "found.neighbour", "found.distance")
+        .select(id_column, F.posexplode(others).alias("_index", "_found"))
+        .select(id_column, (F.col("_index") + 1).alias("rank"), "_found.neighbour", "_found.distance")
     )
 
 
@@ -66,23 +66,23 @@ def _with_search_radius(targets: DataFrame, coordinates: Sequence[str], wanted:
 
     Any ``wanted`` targets bound the radius, so it does not matter where the curve is cut into blocks.
     """
-    along_curve = Window.partitionBy("block").orderBy("z").rowsBetween(-2 * wanted, 2 * wanted)
-    distances = F.sort_array(F.transform("nearby", lambda other: _distance_to(other, coordinates)))
+    along_curve = Window.partitionBy("_block").orderBy("_curve").rowsBetween(-2 * wanted, 2 * wanted)
+    distances = F.sort_array(F.transform("_nearby", lambda other: _distance_to(other, coordinates)))
     whole_space = F.lit(extent * len(coordinates) ** 0.5)
     return (
-        targets.withColumn("z", z_order([F.col(name) / extent for name in coordinates]))
-        .repartitionByRange("z", *coordinates)
-        .withColumn("block", F.spark_partition_id())
-        .withColumn("nearby", F.collect_list(F.struct(*coordinates)).over(along_curve))
-        .withColumn("radius", F.coalesce(F.get(distances, wanted - 1), whole_space) + EPSILON)
-        .withColumn("width", F.pow(2.0, F.ceil(F.log2("radius"))))
-        .drop("z", "block", "nearby")
+        targets.withColumn("_curve", z_order([F.col(name) / extent for name in coordinates]))
+        .repartitionByRange("_curve", *coordinates)
+        .withColumn("_block", F.spark_partition_id())
+        .withColumn("_nearby", F.collect_list(F.struct(*coordinates)).over(along_curve))
+        .withColumn("_radius", F.coalesce(F.get(distances, wanted - 1), whole_space) + EPSILON)
+        .withColumn("_width", F.pow(2.0, F.ceil(F.log2("_radius"))))
+        .drop("_curve", "_block", "_nearby")
     )
 
 
 def _cells_in_reach(locations: DataFrame, coordinates: Sequence[str], cells: Sequence[str]) -> DataFrame:
     """One row for each grid cell that a location's radius touches: at most three along each axis."""
-    radius, width = F.col("radius"), F.col("width")
+    radius, width = F.col("_radius"), F.col("_width")
     gaps = []
     for name, cell in zip(coordinates, cells):
         at = F.col(name)

@@ -14,6 +14,8 @@ from caregauge.operators.picks import last_per_key
 from caregauge.plans.exports import DOWNLOAD_ORDER, REPORT, TOTAL_LINE, current_files, line_fields, of_kinds, outline
 from caregauge.plans.recipes import KINDS, POVERTY, RECIPES, UNINSURED, Recipe, by_kind
 
+_CLOSE_CALL = 1e-3
+
 
 def headline_rates(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
     """Each county and year's ``population`` and one ``<kind>_percent`` per recipe, from the current exports."""
@@ -79,11 +81,12 @@ def _rate_margin(fields: Column, recipes: Sequence[Recipe]) -> Column:
 
 
 def _differs_significantly(*columns: str) -> Column:
-    """Printed figures often land exactly on the limit, so the test is made in decimals wherever they fit."""
+    """Printed figures often land exactly on the limit, so close calls are decided in decimals."""
 
-    def beyond_margins(rate: Column, margin: Column, other_rate: Column, other_margin: Column) -> Column:
+    def excess(rate: Column, margin: Column, other_rate: Column, other_margin: Column) -> Column:
         difference = rate - other_rate
-        return difference * difference > margin * margin + other_margin * other_margin
+        return difference * difference - (margin * margin + other_margin * other_margin)
 
-    doubles = [F.col(name) for name in columns]
-    return F.coalesce(beyond_margins(*(value.try_cast("decimal(17,7)") for value in doubles)), beyond_margins(*doubles))
+    rough = excess(*map(F.col, columns))
+    exact = excess(*(F.col(name).try_cast("decimal(17,7)") for name in columns))
+    return F.coalesce(F.when(F.abs(rough) < _CLOSE_CALL, exact > 0), rough > 0)

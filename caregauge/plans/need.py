@@ -1,11 +1,11 @@
 """Putting poverty and insurance beside health outcomes, as evidence for funding."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.operators.joins import with_group_figures
 from caregauge.operators.picks import top_per_group
 from caregauge.plans.edits import Dashboard
+from caregauge.plans.exports import of_kinds
 from caregauge.plans.headlines import latest_rates
 from caregauge.plans.profile import band_profile
 from caregauge.plans.recipes import BANDS, POVERTY, UNINSURED
@@ -32,24 +32,31 @@ def need_ranking(
     shortlist = materialize(top_per_group(scored, ["state_name"], [F.desc("need_score"), "county_id"], k, "need_rank"))
 
     county_year = ["county_id", "survey_year"]
-    their_exports = exports.where(F.col("report_kind") == POVERTY.kind).join(shortlist, county_year, "semi")
+    their_exports = of_kinds(exports, [POVERTY]).join(shortlist, county_year, "semi")
     child_poverty = (
         band_profile(their_exports, [POVERTY])
         .where(F.col("band") == BANDS[0])
         .select(*county_year, F.col("poverty_percent").alias("child_poverty_percent"))
     )
 
-    def count_for_shortlist(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(shortlist, "county_id", "semi").groupBy("county_id").agg(F.count("*").alias(name))
+    def count_for_shortlist(rows: DataFrame, condition: Column, name: str) -> DataFrame:
+        return rows.join(shortlist, "county_id", "semi").groupBy("county_id").agg(F.count_if(condition).alias(name))
 
-    above_state = averages.where(F.col("local_avg") > F.col("state_avg"))
-    in_danger = score(shared_sheets(dashboard, SCORED_COLUMNS)).where(F.col("status") == "danger")
+    goals = score(shared_sheets(dashboard, SCORED_COLUMNS))
+    above_state = count_for_shortlist(averages, F.col("local_avg") > F.col("state_avg"), "measures_above_state")
+    in_danger = count_for_shortlist(goals, F.col("status") == "danger", "goals_in_danger")
     return (
-        shortlist.select("state_name", "need_rank", *county_year, F.col("need_score").cast("double"))
-        .transform(with_group_figures, child_poverty, county_year, "left")
-        .transform(with_group_figures, count_for_shortlist(above_state, "measures_above_state"), ["county_id"], "left")
-        .transform(with_group_figures, count_for_shortlist(in_danger, "goals_in_danger"), ["county_id"], "left")
-        .fillna(0, ["measures_above_state", "goals_in_danger"])
+        shortlist.join(child_poverty, county_year, "left")
+        .join(above_state, "county_id", "left")
+        .join(in_danger, "county_id", "left")
+        .select(
+            "state_name",
+            "need_rank",
+            *county_year,
+            F.col("need_score").cast("double"),
+            "child_poverty_percent",
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in ("measures_above_state", "goals_in_danger")),
+        )
     )
 
 

@@ -1,9 +1,10 @@
 """The place-level observations: current figures, and what is wrong with the raw ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import is_percent
+from caregauge.operators.ordered import has_large_group
 from caregauge.operators.picks import last_per_key
 
 PLACE = ("state_name", "place_name")
@@ -33,14 +34,32 @@ def catalog_measures(catalog: DataFrame) -> list[str]:
     return names
 
 
-def current_observations(observations: DataFrame, count_versions: bool = True) -> DataFrame:
-    """The last loaded version of each figure, whatever its value. Rows without a full key are left out.
+def current_observations(observations: DataFrame) -> DataFrame:
+    """The last loaded version of each figure, whatever its value, and ``n_versions``, its distinct versions.
 
-    ``count_versions`` adds ``n_versions``, the number of distinct versions, at the cost of a second shuffle.
+    Rows without a full key are left out. The result is clustered by measure, so that storing it by measure
+    makes few files. One shuffle serves both the clustering and a window, unless some figure has too many rows
+    for one task; then the versions are first reduced by aggregation.
     """
     keyed = observations.where(~lacks_key()).select(*FIGURE, "obs_id", *READINGS, "loaded_at")
-    counts = {"n_versions": F.count_distinct("obs_id")} if count_versions else {}
-    return last_per_key(keyed, FIGURE, LOAD_ORDER, **counts)
+    figure_hash = F.xxhash64(*FIGURE)
+    if has_large_group(keyed, FIGURE):
+        current = last_per_key(keyed, FIGURE, LOAD_ORDER, n_versions=F.count_distinct("obs_id"))
+        return current.repartitionByRange("measure_name", figure_hash)
+    versions = Window.partitionBy("figure_hash", *FIGURE).orderBy(*LOAD_ORDER)
+    return (
+        keyed.withColumn("figure_hash", figure_hash)
+        .repartitionByRange("measure_name", "figure_hash")
+        .withColumns({"n_versions": F.dense_rank().over(versions), "next_obs_id": F.lead("obs_id").over(versions)})
+        .where(F.col("next_obs_id").isNull())
+        .select(*keyed.columns, F.col("n_versions").cast("bigint"))
+    )
+
+
+def current_values(observations: DataFrame) -> DataFrame:
+    """Only the ``data_value`` of each current figure, and the time ``as_of`` which it is known."""
+    versions = observations.where(~lacks_key()).select(*FIGURE, "data_value", *LOAD_ORDER)
+    return last_per_key(versions, FIGURE, LOAD_ORDER).withColumnRenamed("loaded_at", "as_of").drop("obs_id")
 
 
 def crude_figures(observations: DataFrame, *readings: str) -> DataFrame:

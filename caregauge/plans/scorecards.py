@@ -10,6 +10,7 @@ from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, gap_label,
 from caregauge.operators.cell_edits import apply_edits
 from caregauge.operators.joins import with_group_figures
 from caregauge.operators.ordered import in_order, position
+from caregauge.operators.partitions import use_all_cores
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, SHARED_ORDER, Dashboard, applied_edits
 from caregauge.plans.sheets import (
     GOAL,
@@ -28,7 +29,8 @@ _VIEW = ["county_id", "view_filter"]
 
 def session_sheets(dashboard: Dashboard) -> DataFrame:
     """Every session's whole sheet after its own edits, with the number of ``edited_cells`` in each row."""
-    copies = dashboard.sessions.select("session_id", "county_id").join(dashboard.sheets, "county_id")
+    sessions = use_all_cores(dashboard.sessions.select("session_id", "county_id"), "session_id")
+    copies = sessions.join(use_all_cores(dashboard.sheets, "kpi_id"), "county_id")
     edited_cells = reduce(operator.add, (F.col(f"{name}_edit").isNotNull().cast("int") for name in NUMBER_COLUMNS))
     return _with_session_edits(copies, dashboard, NUMBER_COLUMNS).select(
         "session_id", "kpi_id", *SHEET_COLUMNS, edited_cells.alias("edited_cells")

@@ -1,6 +1,6 @@
 """Following goals over time: by month, by quarter, through lasting care gaps, and into the future."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, STATUSES_WORST_FIRST, Thresholds, gap_status, gap_to_target
 from caregauge.functions.labels import level_rank
 from caregauge.functions.numbers import is_percent
-from caregauge.operators.cell_edits import edited_value, last_edits
-from caregauge.operators.picks import first_per_key, last_per_key
+from caregauge.operators.cell_edits import last_edits
+from caregauge.operators.picks import first_per_key, group_for_picking, last_per_key
 from caregauge.plans.edits import SHARED_ORDER, Dashboard, applied_edits
 from caregauge.plans.scorecards import shared_sheets
-from caregauge.plans.sheets import GOAL, SCORED_COLUMNS
+from caregauge.plans.sheets import GOAL, SCORED_COLUMNS, score
 
 MONTHS_IN_QUARTER = 3
 DAYS_IN_YEAR = 365
@@ -44,9 +44,22 @@ class Period:
 
 def monthly_progress(dashboard: Dashboard, period: Period, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every sheet row as all sessions' edits had left it at the end of each month."""
-    months = _timelines(dashboard.without_replays(), period, thresholds)
-    return months.select("kpi_id", "county_id", F.posexplode_outer("months").alias("index", "month")).select(
-        "kpi_id", "county_id", period.month_start(F.col("index")).alias("month_start"), "month.*"
+    index = F.col("index")
+    months = _timelines(dashboard.without_replays(), period).select(
+        "kpi_id",
+        "county_id",
+        "targets",
+        "edit_counts",
+        F.posexplode_outer("progresses").alias("index", "progress"),
+    )
+    return score(months.withColumn("target_value", F.get("targets", index)), thresholds).select(
+        "kpi_id",
+        "county_id",
+        period.month_start(index).alias("month_start"),
+        *SCORED_COLUMNS,
+        "gap",
+        "status",
+        F.coalesce(F.try_element_at("edit_counts", index), F.lit(0)).alias("progress_edits"),
     )
 
 
@@ -56,13 +69,13 @@ def quarterly_summary(
     """For each state, category and quarter: the goals in each status at its end, and how many moved up or down."""
     quarter_ends = [index for index in range(period.n_months) if (period.first.month + index) % MONTHS_IN_QUARTER == 0]
     index, status = F.col("index"), F.col("status")
-    previous_status = F.get("statuses", index - MONTHS_IN_QUARTER)
-    movement = level_rank(status, STATUSES_WORST_FIRST) - level_rank(previous_status, STATUSES_WORST_FIRST)
+    movement = level_rank(status, STATUSES_WORST_FIRST) - level_rank(F.col("previous_status"), STATUSES_WORST_FIRST)
+    in_states = replace(dashboard, sheets=dashboard.sheets.join(counties, "county_id"))
     return (
-        _timelines(dashboard, period, thresholds, dashboard.sheets.join(counties, "county_id"))
-        .select("state_name", "category", F.col("months.status").alias("statuses"))
+        _timelines(in_states, period)
         .withColumn("index", F.explode(F.lit(quarter_ends).cast("array<int>")))
-        .withColumn("status", F.get("statuses", index))
+        .withColumn("status", _status_at(index, thresholds))
+        .withColumn("previous_status", _status_at(index - MONTHS_IN_QUARTER, thresholds))
         .groupBy("state_name", "category", "index")
         .agg(
             period.month_start(index + 1 - MONTHS_IN_QUARTER).alias("quarter_start"),
@@ -79,19 +92,20 @@ def care_gap_spells(
     dashboard: Dashboard, period: Period, min_months: int = 3, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Every unbroken run of at least ``min_months`` months that a sheet row ended in ``danger``."""
-
-    def in_danger(index: Column) -> Column:
-        return F.get("months", index)["status"].eqNullSafe("danger")
-
-    def edges(step: int, name: str) -> Column:
-        indexes = F.sequence(F.lit(0), F.lit(period.n_months - 1))
-        return F.filter(indexes, lambda index: in_danger(index) & ~in_danger(index + step)).alias(name)
-
     first, last = F.col("first"), F.col("last")
     n_months = last - first + 1
+    gaps = F.zip_with("targets", "progresses", gap_to_target)
+    in_danger = F.array_compact(F.transform("gaps", lambda gap, index: F.when(gap > thresholds.warning, index)))
+
+    def run_ends(step: int, name: str) -> Column:
+        """The months in danger whose neighbour on one side is not."""
+        return F.filter("in_danger", lambda month, at: ~F.get("in_danger", at + step).eqNullSafe(month + step)).alias(name)
+
     return (
-        _timelines(dashboard, period, thresholds)
-        .select("kpi_id", "county_id", "months", F.inline(F.arrays_zip(edges(-1, "first"), edges(1, "last"))))
+        _timelines(dashboard, period)
+        .withColumn("gaps", gaps)
+        .withColumn("in_danger", in_danger)
+        .select("*", F.inline(F.arrays_zip(run_ends(-1, "first"), run_ends(1, "last"))))
         .where(n_months >= min_months)
         .select(
             "kpi_id",
@@ -99,9 +113,9 @@ def care_gap_spells(
             period.month_start(first).alias("first_month"),
             period.month_start(last).alias("last_month"),
             n_months.alias("n_months"),
-            F.array_max(F.slice("months.gap", first + 1, n_months)).alias("worst_gap"),
+            F.array_max(F.slice("gaps", first + 1, n_months)).alias("worst_gap"),
             (last == period.n_months - 1).alias("is_open"),
-            F.get("months", last + 1)["status"].alias("next_status"),
+            _status_at(last + 1, thresholds).alias("next_status"),
         )
     )
 
@@ -127,39 +141,43 @@ def progress_forecast(dashboard: Dashboard, horizon: date, min_days: int = 3) ->
     return trends.join(targets, list(GOAL)).withColumn("forecast_gap", forecast_gap)
 
 
-def _timelines(dashboard: Dashboard, period: Period, thresholds: Thresholds, rows: DataFrame | None = None) -> DataFrame:
-    """Add ``months``, an array with the state at each month's end, to ``rows``, by default the whole sheets.
+def _timelines(dashboard: Dashboard, period: Period) -> DataFrame:
+    """The sheets with the arrays ``targets`` and ``progresses`` of month-end values, and a map ``edit_counts``.
 
     The log is reduced to one entry per goal and month, with all earlier edits in month -1. The months
-    are filled in after the last shuffle, inside the row.
+    between entries are filled in after the last shuffle, inside the row.
     """
     month = F.greatest(period.month_index(F.col("edited_at")), F.lit(-1))
     edits = applied_edits(dashboard, SCORED_COLUMNS).withColumn("month", month).where(F.col("month") < period.n_months)
     monthly = last_edits(
-        edits, [*GOAL, "month"], SCORED_COLUMNS, SHARED_ORDER, n_progress=F.count_if(F.col("column_name") == "progress")
+        edits, [*GOAL, "month"], SCORED_COLUMNS, SHARED_ORDER, n_edits=F.count_if(F.col("column_name") == "progress")
     )
+    entry = F.struct("month", "n_edits", *(F.col(f"{name}_edit").dropFields(*SHARED_ORDER).alias(name) for name in SCORED_COLUMNS))
+    entries = group_for_picking(monthly, GOAL).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
-    def entries(column: str) -> Column:
-        entry = F.when(F.col(f"{column}_edit").isNotNull(), F.struct("month", f"{column}_edit.new_value", "n_progress"))
-        return F.sort_array(F.collect_list(entry), asc=False).alias(f"{column}_entries")
+    def month_ends(column: str) -> Column:
+        changes = F.col(f"{column}_changes")
 
-    def in_force(index: Column) -> Column:
-        target, progress = (
-            F.get(F.filter(f"{column}_entries", lambda entry: entry["month"] <= index), 0) for column in SCORED_COLUMNS
-        )
-        return F.struct(target.alias("target"), progress.alias("progress"))
-
-    def month_end(last: Column, index: Column) -> Column:
-        target = edited_value(last["target"], F.col("target_value"))
-        progress = edited_value(last["progress"], F.col("progress"))
-        return F.struct(
-            target.alias("target_value"),
-            progress.alias("progress"),
-            gap_to_target(target, progress).alias("gap"),
-            gap_status(target, progress, thresholds).alias("status"),
-            F.when(last["progress"]["month"] == index, last["progress"]["n_progress"]).otherwise(0).alias("progress_edits"),
+        def takes_effect(at: Column | int) -> Column:
+            return F.greatest(F.coalesce(F.get(changes, at)["month"], F.lit(period.n_months)), F.lit(0))
+
+        stretches = F.transform(
+            changes, lambda change, at: F.array_repeat(change[column]["new_value"], takes_effect(at + 1) - takes_effect(at))
         )
+        return F.concat(F.array_repeat(column, takes_effect(0)), F.coalesce(F.flatten(stretches), F.array()))
+
+    def changes_of(column: str) -> Column:
+        return F.filter("entries", lambda each: each[column].isNotNull())
+
+    return (
+        dashboard.sheets.join(entries, list(GOAL), "left")
+        .withColumns({f"{column}_changes": changes_of(column) for column in SCORED_COLUMNS})
+        .withColumn("edit_counts", F.map_from_arrays("entries.month", "entries.n_edits"))
+        .withColumns({"targets": month_ends("target_value"), "progresses": month_ends("progress")})
+    )
+
 
-    changes = monthly.groupBy(*GOAL).agg(*map(entries, SCORED_COLUMNS))
-    months = F.transform(F.transform(F.sequence(F.lit(0), F.lit(period.n_months - 1)), in_force), month_end)
-    return (dashboard.sheets if rows is None else rows).join(changes, list(GOAL), "left").withColumn("months", months)
+def _status_at(index: Column, thresholds: Thresholds) -> Column:
+    """The status at the end of a month of a timeline, null outside the period."""
+    status = gap_status(F.get("targets", index), F.get("progresses", index), thresholds)
+    return F.when(index.between(0, F.size("targets") - 1), status)

@@ -22,6 +22,13 @@ OBSERVATION_HEADERS = {
 OBSERVATION_CSV_SCHEMA = "state_name string, place_name string, measure_name string, data_value double"
 
 _DIALECT = {"header": True, "nullValue": MISSING, "escape": '"', "encoding": "UTF-8"}
+# By default the writer trims text and cuts timestamps to milliseconds.
+_LOSSLESS = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, order_by: Sequence[str] = ()) -> str:
@@ -30,8 +37,8 @@ def write_csv(rows: DataFrame, output_dir: str, name: str, order_by: Sequence[st
     With ``order_by``, reading the part files in name order gives the rows in that order.
     """
     folder = f"{output_dir}/{name}"
-    writer = (rows.orderBy(*order_by) if order_by else rows).write.options(**_DIALECT)
-    writer.csv(folder, mode="overwrite", lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    ordered = rows.orderBy(*order_by) if order_by else rows
+    ordered.write.options(**_DIALECT, **_LOSSLESS).csv(folder, mode="overwrite", lineSep="\n")
     return folder
 
 

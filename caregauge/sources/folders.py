@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def modification_time(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    file_system, location = _locate(spark, path)
+    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
 def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
     """Record that a folder is complete. ``stamp`` says what it was made from."""
     file_system, location = _locate(spark, f"{folder}/_FINISHED{stamp}")

@@ -2,15 +2,17 @@
 
 What a file cannot say about itself is taken from ``name=value`` folder names, for example
 ``county_id=7/survey_year=2023/report_kind=poverty/export.csv``. Unless folder names give them too, a
-file's id is a hash of its path and its arrival time is its modification time. Spark does not list
-files of zero bytes, so such a file counts as not yet delivered.
+file's id is a hash of its path and its arrival time is its modification time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from caregauge.sources.tables import SCHEMAS, SchemaMismatch
+from caregauge.sources.folders import modification_time
+from caregauge.sources.tables import SCHEMAS, inline_table
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,15 +31,33 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, folder: str, table: str, id_column: str, time_column: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
-    known = {
+    scanned = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True).load(folder)
+    files = scanned.unionByName(_empty_files(scanned), allowMissingColumns=True)
+    fallbacks = {
         id_column: F.xxhash64("path"),
         time_column: F.col("modificationTime"),
         "file_name": F.substring_index("path", "/", -1),
-        "file_text": F.make_valid_utf8(F.col("content").cast("string")),
-        **{name: F.col(name) for name in files.columns},
+        "file_text": F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")),
     }
-    schema = StructType.fromDDL(SCHEMAS[table])
-    if absent := [name for name in schema.names if name not in known]:
-        raise SchemaMismatch(f"the files in {folder} must lie in folders named {'=…/'.join(absent)}=…")
-    return files.select(*(known[field.name].cast(field.dataType).alias(field.name) for field in schema))
+
+    def column(field: StructField) -> Column:
+        folder_name = F.nullif(F.regexp_extract("path", f"/{field.name}=([^/]*)/", 1), F.lit(""))
+        complaint = F.raise_error(F.concat("path", F.lit(f" lies in no folder named {field.name}=…")))
+        choices = (folder_name, fallbacks.get(field.name, complaint))
+        return F.coalesce(*(choice.cast(field.dataType) for choice in choices)).alias(field.name)
+
+    return files.select(*map(column, StructType.fromDDL(SCHEMAS[table])))
+
+
+def _empty_files(scanned: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but scans none. They matter, since a failed download supersedes a good one."""
+    spark = scanned.sparkSession
+    listed = inline_table(spark, [(_plain_path(uri),) for uri in scanned.inputFiles()], "path string")
+    unscanned = listed.join(scanned.select("path"), "path", "anti").toLocalIterator()
+    rows = [(row.path, modification_time(spark, row.path)) for row in unscanned]
+    return inline_table(spark, rows, "path string, modificationTime timestamp")
+
+
+def _plain_path(uri: str) -> str:
+    """A listed URI as the scan spells it."""
+    return unquote(uri).replace(":///", ":/", 1)

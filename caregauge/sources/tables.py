@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caregauge.operators.partitions import use_all_cores
+
 SCHEMAS = {
     "place_observations": (
         "obs_id bigint, state_name string, place_name string, measure_name string, data_value double, "
@@ -117,16 +119,6 @@ class Tables:
         return self.read("cell_edits")
 
 
-def use_all_cores(files: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a table of raw files if its scan would leave most cores idle.
-
-    Text compresses so well that a few splits can hide a lot of parsing. A large table has splits
-    enough and is never shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, unique_key) if 2 * files.rdd.getNumPartitions() < cores else files
-
-
 def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few literal rows. Passed as Arrow, they become part of the plan and need no Python worker."""
     declared = StructType.fromDDL(schema)

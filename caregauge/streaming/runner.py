@@ -29,11 +29,13 @@ def replay(tables: Tables, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     n_files = len(rows.inputFiles())
     if n_files < MIN_REPLAY_BATCHES:
-        files_per_batch = math.ceil(rows.count() / MIN_REPLAY_BATCHES / _MIN_ROWS_PER_FILE)
-        n_files = MIN_REPLAY_BATCHES * min(max(files_per_batch, 1), cores)
+        n_rows = rows.count()
+        rows_per_batch = max(n_rows // MIN_REPLAY_BATCHES, 1)
+        files_per_batch = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE), cores)
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
-        rows.repartition(n_files).write.parquet(folder)
-    return stream_folder(spark, folder, name, min(n_files // MIN_REPLAY_BATCHES, _MAX_FILES_PER_CORE * cores))
+        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / MIN_REPLAY_BATCHES / files_per_batch)).parquet(folder)
+        n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return stream_folder(spark, folder, name, min(max(n_files // MIN_REPLAY_BATCHES, 1), _MAX_FILES_PER_CORE * cores))
 
 
 def start(writer: DataStreamWriter, result_folder: str, keep_running: bool) -> StreamingQuery:
