@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregauge.operators.cell_edits import last_edits, with_edited_values
+from caregauge.operators.cell_edits import keep_later_edits, last_edits, with_edited_values
 from caregauge.operators.joins import join_null_safe
 from caregauge.plans.benchmarks import AVERAGES
 from caregauge.plans.deliveries import delivery_lines, figure_changes, newest_figures
@@ -25,6 +25,7 @@ from caregauge.sources.tables import SCHEMAS
 FIGURE_SCHEMA = (
     "state_name string, place_name string, measure_name string, value_type string, data_year int, data_value double"
 )
+_LAST_EDITS = tuple(f"{name}_edit" for name in NUMBER_COLUMNS)
 _EDIT_TYPE = "struct<edited_at: timestamp_ntz, edit_id: bigint, new_value: double>"
 
 
@@ -96,22 +97,19 @@ def refresh_benchmarks(table: KeyedTable, averages: DataFrame) -> DataFrame:
 
 def shared_sheet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The sheets that all sessions edit together. Each cell is stored with the edit that last set it."""
-    schema = ", ".join([SCHEMAS["kpi_rows"], *(f"{name}_edit {_EDIT_TYPE}" for name in NUMBER_COLUMNS)])
+    schema = ", ".join([SCHEMAS["kpi_rows"], *(f"{edit} {_EDIT_TYPE}" for edit in _LAST_EDITS)])
     return KeyedTable(spark, f"{output_dir}/shared_sheets", schema, ("kpi_id",))
 
 
 def store_shared_sheets(table: KeyedTable, sheets: DataFrame) -> None:
     """Start the shared sheets, with no cell edited."""
-    unedited = {f"{name}_edit": F.lit(None).cast(_EDIT_TYPE) for name in NUMBER_COLUMNS}
-    table.overwrite(open_sheets(sheets).withColumns(unedited))
+    table.overwrite(open_sheets(sheets).withColumns(dict.fromkeys(_LAST_EDITS, F.lit(None))))
 
 
 def save_edits(table: KeyedTable, dashboard: Dashboard) -> None:
     """Save a batch of edits. Each has to be later than its cell's stored edit, so batches may come in any order."""
-    arrived = {f"{name}_edit": f"{name}_arrived" for name in NUMBER_COLUMNS}
-    batch = last_edits(applied_edits(dashboard), GOAL, NUMBER_COLUMNS, SHARED_ORDER).withColumnsRenamed(arrived)
-    reached = table.read().join(batch, list(GOAL))
-    latest = reached.withColumns({stored: F.greatest(stored, new) for stored, new in arrived.items()})
+    batch = last_edits(applied_edits(dashboard), GOAL, NUMBER_COLUMNS, SHARED_ORDER)
+    latest = keep_later_edits(table.read(), batch, GOAL, _LAST_EDITS, "inner")
     table.upsert(with_edited_values(latest, NUMBER_COLUMNS))
 
 

@@ -32,6 +32,12 @@ def last_edits(
     return group_for_picking(edits, keys).agg(*named).drop("_key_hash")
 
 
+def keep_later_edits(rows: DataFrame, others: DataFrame, keys: Sequence[str], edits: Sequence[str], how: str) -> DataFrame:
+    """Join two sets of last edits, keeping the later side of each of the columns ``edits``."""
+    joined = rows.join(others.select(*keys, F.struct(*edits).alias("_other")), list(keys), how)
+    return joined.withColumns({edit: F.greatest(edit, f"_other.{edit}") for edit in edits}).drop("_other")
+
+
 def with_edited_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by the value of its ``<column>_edit``, where there is one."""
     return rows.withColumns({column: edited_value(F.col(f"{column}_edit"), F.col(column)) for column in columns})

@@ -28,8 +28,9 @@ def nearest_neighbours(
     # Ties go by id, so only the first few points at one location can be anyone's neighbour.
     targets = top_per_group(points.select(id_column, *coordinates), coordinates, [id_column], wanted, "_copy_no")
     targets = materialize(_with_search_radius(targets, coordinates, wanted, extent))
+    locations = targets.where(F.col("_copy_no") == 1)
     # Widths are powers of two between EPSILON and the extent: a few dozen at most.
-    widths = [row.width for row in targets.where(F.col("_copy_no") == 1).select("_width").distinct().collect()]
+    widths = [width for (width,) in locations.select("_width").distinct().collect()]
 
     cells = [f"_{name}_cell" for name in coordinates]
     filed = targets.withColumn("_width", F.explode(F.lit(widths).cast("array<double>"))).select(
@@ -39,7 +40,7 @@ def nearest_neighbours(
         F.struct(*coordinates).alias("_other"),
     )
     in_reach = (
-        _cells_in_reach(targets.where(F.col("_copy_no") == 1), coordinates, cells)
+        _cells_in_reach(locations, coordinates, cells)
         .join(filed, ["_width", *cells])
         .withColumn("distance", _distance_to(F.col("_other"), coordinates))
         .where(F.col("distance") <= F.col("_radius"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, percent_of_target
-from caregauge.operators.cell_edits import last_edits, with_edited_values
+from caregauge.operators.cell_edits import keep_later_edits, last_edits, with_edited_values
 from caregauge.plans.edit_history import status_steps
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, Dashboard, applied_edits
 from caregauge.plans.sheets import GOAL, SCORED_COLUMNS, score
@@ -15,9 +15,12 @@ from caregauge.sources.folders import materialize
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.streaming.runner import start_batches
 
+_SESSION_ROW = ("session_id", "kpi_id")
+_LAST_EDITS = ("last_edit_id", "target_value_edit", "progress_edit")
+_EDIT_TYPE = "struct<edit_id: bigint, new_value: double>"
 _SCORECARD_SCHEMA = (
     "session_id bigint, kpi_id bigint, last_edit_id bigint, target_value double, progress double, "
-    "gap double, status string, percent_of_target double"
+    f"gap double, status string, percent_of_target double, target_value_edit {_EDIT_TYPE}, progress_edit {_EDIT_TYPE}"
 )
 _HISTORY_SCHEMA = (
     "edit_id bigint, session_id bigint, county_id bigint, category string, measure_name string, "
@@ -31,23 +34,27 @@ def start_scorecard(
 ) -> StreamingQuery:
     """Keep the score of every sheet row that a session has edited. ``dashboard.edits`` is the stream.
 
-    The state holds the last edit of each cell, so a batch rescores and writes only the goals that it reaches.
+    A batch rescores and writes only the rows that it reaches. Each stored cell remembers the edit that set it.
+    That takes the place of Spark's state store, beside which Spark would not split the joins of a busy session.
     """
     table = _scorecard_table(dashboard.sheets.sparkSession, output_dir)
-    edits = applied_edits(_with_stored_views(dashboard))
-    goals = last_edits(edits, SESSION_GOAL, SCORED_COLUMNS, SESSION_ORDER, last_edit_id=F.max("edit_id"))
+    dashboard = _with_stored_views(dashboard)
     percent = percent_of_target(F.col("target_value"), F.col("progress"))
 
-    def rescore(changed: DataFrame) -> None:
-        rows = with_edited_values(changed.join(dashboard.sheets, list(GOAL), "left"), SCORED_COLUMNS)
-        table.upsert(score(rows, thresholds).withColumn("percent_of_target", percent), F.col("kpi_id").isNull())
+    def rescore(batch: DataFrame) -> None:
+        edits = applied_edits(replace(dashboard, edits=batch))
+        goals = last_edits(edits, SESSION_GOAL, SCORED_COLUMNS, SESSION_ORDER, last_edit_id=F.max("edit_id"))
+        stored = table.read(matching=batch.select("session_id").distinct())
+        latest = keep_later_edits(goals.join(dashboard.sheets, list(GOAL)), stored, _SESSION_ROW, _LAST_EDITS, "left")
+        rows = score(with_edited_values(latest, SCORED_COLUMNS), thresholds)
+        table.upsert(rows.withColumn("percent_of_target", percent))
 
-    return start_batches(goals, rescore, table.folder, keep_running)
+    return start_batches(dashboard.edits, rescore, table.folder, keep_running)
 
 
 def read_scorecard(spark: SparkSession, output_dir: str) -> DataFrame:
     """The scorecard as of the last finished batch."""
-    return _scorecard_table(spark, output_dir).read()
+    return _scorecard_table(spark, output_dir).read().drop("target_value_edit", "progress_edit")
 
 
 def start_status_alerts(
@@ -65,7 +72,7 @@ def start_status_alerts(
 
     def replay_goals(batch: DataFrame) -> None:
         arrived = history.upsert(applied_edits(replace(dashboard, edits=batch).without_replays(), SCORED_COLUMNS))
-        edits = history.read(matching=arrived.select(*SESSION_GOAL).distinct())
+        edits = materialize(history.read(matching=arrived.select(*SESSION_GOAL).distinct()))
         steps = status_steps(edits, dashboard.sheets, thresholds)
         alerts.upsert(steps, delete_where=F.col("old_status").eqNullSafe(F.col("new_status")))
 
