@@ -68,7 +68,8 @@ def _parser() -> ArgumentParser:
     area = command("benchmark-table", _benchmark_table, raw="observations")
     area.add_argument("--state", required=True)
     area.add_argument("--places", nargs="+", required=True)
-    area.add_argument("--manual-row", nargs=len(ManualRow._fields), metavar=ManualRow._fields, action="append", default=[])
+    fields = ManualRow._fields
+    area.add_argument("--manual-row", nargs=len(fields), metavar=fields, action="append", default=[])
 
     scores = command("scorecard", _scorecard)
     scores.add_argument("--success-gap", type=float, default=DEFAULT_THRESHOLDS.success)

@@ -61,7 +61,8 @@ def publish_area_benchmarks(
     observations: DataFrame, catalog: DataFrame, area: Area, manual_rows: Sequence[ManualRow], output_dir: str
 ) -> DataFrame:
     """Publish the benchmark table of one area."""
-    return _publish_and_keep(AREA_BENCHMARKS, benchmarks.area_table(observations, catalog, area, manual_rows), output_dir)
+    rows = benchmarks.area_table(observations, catalog, area, manual_rows)
+    return _publish_and_keep(AREA_BENCHMARKS, rows, output_dir)
 
 
 def publish_county_benchmarks(tables: Tables, output_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def load_opening_scorecard(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def export_sheets(kpi_rows: DataFrame, output_dir: str) -> DataFrame:
     """Export all KPI sheets. Everything survives, except that text which is empty or ``NA`` reads back as null."""
-    return SHEET_EXPORT.publish(sheets.open_sheets(kpi_rows).select("kpi_id", "county_id", *sheets.SHEET_COLUMNS), output_dir)
+    rows = sheets.open_sheets(kpi_rows).select("kpi_id", "county_id", *sheets.SHEET_COLUMNS)
+    return SHEET_EXPORT.publish(rows, output_dir)
 
 
 def publish_all(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -102,7 +104,8 @@ def publish_all(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
             output.publish(rows(), output_dir)
             mark_finished(spark, folder, stamp)
     published = (
-        output.read(spark, output_dir).select(F.lit(output.name).alias("output_name"), "county_id") for output, _, _ in steps
+        output.read(spark, output_dir).select(F.lit(output.name).alias("output_name"), "county_id")
+        for output, _, _ in steps
     )
     return reduce(DataFrame.union, published).groupBy("output_name", "county_id").agg(F.count("*").alias("n_rows"))
 

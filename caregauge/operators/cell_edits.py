@@ -27,12 +27,14 @@ def last_edits(
     edits: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """One row for each key with the last edit of each column. Replays change nothing. Streams too."""
-    last = {f"{column}_edit": F.max(edit_of(column, *order)) for column in columns}
+    last = {f"{column}_edit": _last_edit(column, order) for column in columns}
     named = (value.alias(name) for name, value in (last | aggregates).items())
     return group_for_picking(edits, keys).agg(*named).drop("_key_hash")
 
 
-def keep_later_edits(rows: DataFrame, others: DataFrame, keys: Sequence[str], edits: Sequence[str], how: str) -> DataFrame:
+def keep_later_edits(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], edits: Sequence[str], how: str
+) -> DataFrame:
     """Join two sets of last edits, keeping the later side of each of the columns ``edits``."""
     joined = rows.join(others.select(*keys, F.struct(*edits).alias("_other")), list(keys), how)
     return joined.withColumns({edit: F.greatest(edit, f"_other.{edit}") for edit in edits}).drop("_other")
@@ -49,3 +51,12 @@ def apply_edits(
     """The rows after all edits of ``columns``, with the winning edits beside them."""
     relevant = edits.where(F.col("column_name").isin(*columns))
     return with_edited_values(rows.join(last_edits(relevant, keys, columns, order), list(keys), "left"), columns)
+
+
+def _last_edit(column: str, order: Sequence[str]) -> Column:
+    if len(order) > 1:
+        return F.max(edit_of(column, *order))
+    # One order column needs no struct while aggregating, which lets Spark hash instead of sort.
+    when = F.when(F.col("column_name") == column, F.col(order[0]))
+    last = F.struct(F.max(when).alias(order[0]), F.max_by("new_value", when).alias("new_value"))
+    return F.when(F.max(when).isNotNull(), last)

@@ -21,8 +21,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
-    ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (("high", "low"), ("low", "high")))
-    return links.select(F.inline(F.array(*ends)))
+    downward = F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour"))
+    upward = F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour"))
+    return links.select(F.inline(F.array(downward, upward)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -42,5 +43,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    nodes = _both_directions(links).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+    arcs = _both_directions(links)
+    nodes = arcs.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()

@@ -7,7 +7,7 @@ result is never worse than that cut. Each pass is one aggregation that returns a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caregauge.functions.aggregates import exact_mean
@@ -37,50 +37,52 @@ def kmeans(
         return points.withColumns({"cluster_no": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
 
     mean = F.struct(*(exact_mean(F.col(name)) for name in coordinates)).alias("mean")
-    ranked = in_order(points.withColumn("_all", F.lit(0)), ["_all"], [coordinates[0], id_column], split=True, rank=position())
-    slices = ranked.groupBy(F.floor((F.col("rank") - 1) * k / n_points)).agg(mean)
-    centres = sorted(tuple(row.mean) for row in slices.collect())
+    cuts = _equal_cuts(points, [coordinates[0], id_column], n_points, k).agg(mean)
+    centres = sorted(tuple(row.mean) for row in cuts.collect())
 
-    settled_assignment, settled_means = None, {}
+    # The last pass's assignment, if it filled every cluster. The centres are then the means of its clusters.
+    candidate = None
     for _ in range(max_passes):
-        nearest = _nearest(dict(enumerate(centres)), coordinates)
-        moved = F.lit(True) if settled_assignment is None else F.col("cluster") != settled_assignment
-        assigned = points.withColumn("cluster", nearest["cluster"])
-        clusters = assigned.groupBy("cluster").agg(mean, F.count_if(moved).alias("moved")).collect()
-        if settled_assignment is not None and sum(row.moved for row in clusters) <= tolerance * n_points:
-            return _labelled(points, settled_assignment, settled_means, coordinates)
-
-        settled_means = {row.cluster: tuple(row.mean) for row in sorted(clusters)}
-        all_in_use = len(clusters) == len(centres)
-        centres = list(settled_means.values())
-        spare = _farthest_point(points, centres, coordinates) if len(centres) < k else None
-        if spare is not None:
-            centres.append(spare)
-        settled_assignment = nearest["cluster"] if all_in_use and spare is None else None
+        assignment = _nearest(centres, coordinates)["cluster"]
+        moved = F.lit(True) if candidate is None else F.col("_cluster") != candidate
+        assigned = points.withColumn("_cluster", assignment).groupBy("_cluster")
+        clusters = sorted(assigned.agg(mean, F.count_if(moved).alias("moved")).collect())
+        if candidate is not None and sum(row.moved for row in clusters) <= tolerance * n_points:
+            return _labelled(points, candidate, centres, coordinates)
+
+        candidate = assignment if len(clusters) == len(centres) else None
+        centres = [tuple(row.mean) for row in clusters]
+        if len(centres) < k and (seed := _farthest_point(points, centres, coordinates)):
+            candidate, centres = None, [*centres, seed]
     raise RuntimeError(f"k-means did not settle in {max_passes} passes")
 
 
+def _equal_cuts(points: DataFrame, order: Sequence[str], n_points: int, k: int) -> GroupedData:
+    ranked = in_order(points.withColumn("_all", F.lit(0)), ["_all"], order, split=True, _rank=position())
+    return ranked.groupBy(F.floor((F.col("_rank") - 1) * k / n_points))
+
+
 def _distance(centre: Sequence[float | Column], coordinates: Sequence[str]) -> Column:
     return euclidean(F.col(name) - at for name, at in zip(coordinates, centre))
 
 
-def _nearest(centres: dict[int, Centre], coordinates: Sequence[str]) -> Column:
+def _nearest(centres: Sequence[Centre], coordinates: Sequence[str]) -> Column:
+    """The ``distance`` to the nearest centre, and that centre's index as ``cluster``."""
     options = (
         F.struct(_distance(centre, coordinates).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, centre in centres.items()
+        for cluster, centre in enumerate(centres)
     )
     return F.array_min(F.array(*options))
 
 
-def _farthest_point(points: DataFrame, centres: list[Centre], coordinates: Sequence[str]) -> Centre | None:
+def _farthest_point(points: DataFrame, centres: Sequence[Centre], coordinates: Sequence[str]) -> Centre | None:
     """A seed for an empty cluster; none if every point already lies on a centre."""
-    distance = _nearest(dict(enumerate(centres)), coordinates)["distance"].alias("distance")
-    farthest: Row = points.agg(F.max(F.struct(distance, *coordinates))).first()[0]
-    return tuple(farthest[1:]) if farthest.distance > len(coordinates) * EPSILON else None
+    distance, *point = points.agg(F.max(F.struct(_nearest(centres, coordinates)["distance"], *coordinates))).first()[0]
+    return tuple(point) if distance > len(coordinates) * EPSILON else None
 
 
-def _labelled(points: DataFrame, assignment: Column, means: dict[int, Centre], coordinates: Sequence[str]) -> DataFrame:
-    in_sequence = sorted(means, key=means.get)
+def _labelled(points: DataFrame, assignment: Column, means: Sequence[Centre], coordinates: Sequence[str]) -> DataFrame:
+    in_sequence = sorted(range(len(means)), key=lambda cluster: means[cluster])
     cluster_no = F.array_position(F.lit(in_sequence), assignment).cast("int")
     own_mean = F.element_at(F.lit([list(means[cluster]) for cluster in in_sequence]), F.col("cluster_no"))
     distance = _distance([own_mean[axis] for axis in range(len(coordinates))], coordinates)

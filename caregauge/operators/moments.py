@@ -1,6 +1,7 @@
 """Sums of products for every pair of columns, the input of correlations, regressions and principal components."""
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+_BATCHES_AT_ONCE = 10
 
 
 def pairwise_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -17,14 +19,16 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     four matrix products and sends on one small table per group, so rows are never expanded into pairs.
     The ``by`` columns hold no nulls and take few values.
     """
-    columns, by, sum_names = list(columns), list(by), _SUMS
+    columns, by = list(columns), list(by)
 
     def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {}
-        for batch in batches:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            batch = pd.concat(chunk)
             matrix = batch[columns].to_numpy(dtype=float)
+            all_known, all_values = ~np.isnan(matrix) * 1.0, np.nan_to_num(matrix)
             for key, members in (batch.groupby(by).indices if by else {(): slice(None)}).items():
-                known, values = ~np.isnan(matrix[members]) * 1.0, np.nan_to_num(matrix[members])
+                known, values = all_known[members], all_values[members]
                 products = [known.T @ known, values.T @ known, (values**2).T @ known, values.T @ values]
                 totals[key] = totals.get(key, 0) + np.stack(products)
         a, b = np.triu_indices(len(columns))
@@ -32,11 +36,11 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
         for key, (n, sums, squares, cross) in totals.items():
             figures = (n[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], cross[a, b])
             group = dict(zip(by, key if isinstance(key, tuple) else (key,)))
-            tables.append(pd.DataFrame({**group, "a": a, "b": b, **dict(zip(sum_names, figures))}))
+            tables.append(pd.DataFrame({**group, "a": a, "b": b, **dict(zip(_SUMS, figures))}))
         if tables:
             yield pd.concat(tables)
 
-    types = dict(rows.dtypes)
-    schema = ", ".join([*(f"{name} {types[name]}" for name in by), "a int, b int", *(f"{name} double" for name in _SUMS)])
+    types = dict(rows.select(*by).dtypes) | {"a": "int", "b": "int"} | dict.fromkeys(_SUMS, "double")
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     partial = rows.select(*by, *columns).mapInPandas(sum_partition, schema)
     return partial.groupBy(*by, "a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))

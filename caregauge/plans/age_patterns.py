@@ -39,7 +39,10 @@ def standardized_rates(profile: DataFrame) -> DataFrame:
     return (
         _known_rates(profile.join(weights, ["survey_year", "band"]))
         .groupBy(*REPORT)
-        .agg(F.sum(F.col("weight") * F.col("band_percent")).alias("standardized_percent"), F.count("*").alias("n_bands"))
+        .agg(
+            F.sum(F.col("weight") * F.col("band_percent")).alias("standardized_percent"),
+            F.count("*").alias("n_bands"),
+        )
         .where(F.col("n_bands") == len(BANDS))
         .drop("n_bands")
     )

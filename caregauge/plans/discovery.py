@@ -59,14 +59,15 @@ def as_recipe(proposal: Sequence[Row]) -> Recipe:
     """The recipe that one layout's rows of :func:`propose_recipes` describe."""
     first = proposal[0]
     settings = ("n_fields", "total_field", "count_field", "percent_field", "heading", "head_rows")
-    return Recipe(first.report_kind, {row.band: row.pattern for row in proposal}, **{name: first[name] for name in settings})
+    rules = {row.band: row.pattern for row in proposal}
+    return Recipe(first.report_kind, rules, **{name: first[name] for name in settings})
 
 
 def _layouts(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     """The example file of every layout, with ``n_files`` and whether the recipe ``fits``."""
     labels = F.transform(data_lines(), lambda row: first_cell(row["line"]))
-    layout = F.xxhash64("report_kind", header_pairs()["column_group"], F.col("labels"))
-    files = exports.withColumn("labels", labels).select("file_id", layout.alias("layout"), F.size("labels").alias("n_rows"))
+    layout = F.xxhash64("report_kind", header_pairs()["column_group"], "labels").alias("layout")
+    files = exports.withColumn("labels", labels).select("file_id", layout, F.size("labels").alias("n_rows"))
     fits = (F.col("finding") == "equal") & (F.col("n_bands") == len(BANDS))
     examples = (
         files.join(reconcile_totals(exports, recipes), "file_id", "left")
@@ -78,8 +79,9 @@ def _layouts(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
             F.max("n_rows").alias("n_rows"),
         )
         .where(F.col("n_rows") > 0)
+        .select("file_id", "n_files", "fits")
     )
-    return exports.join(materialize(examples), "file_id").select("file_id", "report_kind", "n_files", "fits", "file_text")
+    return exports.select("file_id", "report_kind", "file_text").join(materialize(examples), "file_id")
 
 
 def _age_rows(layouts: DataFrame) -> DataFrame:
@@ -129,6 +131,7 @@ def _propose_columns(unknown: DataFrame, usual_columns: DataFrame) -> DataFrame:
     """
 
     def printed(pair: Column) -> Column:
+        """A figure of the total line. ``leftness`` is its field number negated, so that ties go to the left."""
         text = cell(F.col("total_line"), 2 * pair["pair_no"])
         return F.struct(
             parse_formatted_number(text).alias("value"),
@@ -146,13 +149,13 @@ def _propose_columns(unknown: DataFrame, usual_columns: DataFrame) -> DataFrame:
 
     counts = F.filter("printed", lambda figure: ~figure["is_percent"])
     percents = F.filter("printed", lambda figure: figure["is_percent"])
-    options = F.flatten(F.transform(counts, lambda count: F.transform(percents, lambda percent: option(count, percent))))
+    options = F.transform(counts, lambda count: F.transform(percents, lambda percent: option(count, percent)))
     return (
         unknown.join(usual_columns, "report_kind", "left")
         .withColumn("total_line", line_fields(TOTAL_LINE))
         .withColumn("printed", F.transform(header_pairs(), printed))
         .withColumn("total", F.array_max(counts))
-        .withColumn("best", F.array_max(options))
+        .withColumn("best", F.array_max(F.flatten(options)))
         .select(
             "file_id",
             "report_kind",
@@ -168,7 +171,9 @@ def _propose_columns(unknown: DataFrame, usual_columns: DataFrame) -> DataFrame:
 
 def _with_bands(rows: DataFrame, lessons: DataFrame) -> DataFrame:
     """The rows whose ages lie inside one learned band, and whether recipes are known to use exactly those ages."""
-    ranges = lessons.groupBy("report_kind", "band").agg(F.min("span.low").alias("low"), F.max("span.high").alias("high"))
+    ranges = lessons.groupBy("report_kind", "band").agg(
+        F.min("span.low").alias("low"), F.max("span.high").alias("high")
+    )
     familiar = lessons.select("report_kind", "span", F.lit(True).alias("is_familiar")).distinct()
     return (
         rows.join(ranges, "report_kind")
@@ -215,8 +220,8 @@ def _rules(sections: DataFrame) -> DataFrame:
     escaped = F.regexp_replace("caption", r"[.^$*+?()\[\]{}|\\]", r"\\$0")
     alternatives = F.array_join(F.sort_array(F.collect_set(escaped)), "|")
     return (
-        sections.select("file_id", "heading", "coverage", F.array_max("rows.rows_below_heading").alias("head_rows"), "rows")
-        .select("*", F.inline("rows"))
+        sections.withColumn("head_rows", F.array_max("rows.rows_below_heading"))
+        .select("file_id", "heading", "head_rows", "coverage", F.inline("rows"))
         .groupBy("file_id", "heading", "head_rows", "coverage", "band")
         .agg(F.concat(F.lit(r"^\h*(?:"), alternatives, F.lit(")$")).alias("pattern"))
     )

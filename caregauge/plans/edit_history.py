@@ -78,7 +78,8 @@ def status_steps(edits: DataFrame, sheets: DataFrame, thresholds: Thresholds = D
     ``edits`` holds applied edits of target and progress, each once.
     """
     own = {name: edit_of(name) for name in SCORED_COLUMNS}
-    history = in_order(edits, SESSION_GOAL, SESSION_ORDER, **{f"earlier_{name}": last_before(own[name]) for name in own})
+    earlier = {f"earlier_{name}": last_before(edit) for name, edit in own.items()}
+    history = in_order(edits, SESSION_GOAL, SESSION_ORDER, **earlier)
     before = [edited_value(F.col(f"earlier_{name}"), F.col(name)) for name in SCORED_COLUMNS]
     after = [edited_value(own[name], value) for name, value in zip(SCORED_COLUMNS, before)]
     return history.drop("kpi_id").join(sheets, list(GOAL)).select(

@@ -67,7 +67,9 @@ def subgroup_disparities(exports: DataFrame, recipes: Sequence[Recipe] = (POVERT
         rated.where(_differs_significantly("group_percent", "group_margin", "overall_percent", "overall_margin"))
         .join(current_files(exports).select("file_id"), "file_id")
         .select(
-            "file_id", "line_no", *REPORT, "label_path", "group_percent", "overall_percent", direction.alias("direction")
+            "file_id", "line_no", *REPORT, "label_path", "group_percent", "overall_percent", direction.alias(
+                "direction"
+            )
         )
     )
 

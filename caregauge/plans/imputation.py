@@ -11,11 +11,10 @@ folds so close that their own baselines do not reach around the ring to it.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import is_percent
-from caregauge.operators.joins import with_group_figures
 from caregauge.operators.moments import pairwise_moments
 from caregauge.plans.observations import CRUDE_FIGURE, PLACE, catalog_measures, catalogued, crude_figures
 from caregauge.sources.folders import materialize
@@ -81,47 +80,53 @@ def _with_features(departures: DataFrame, measures: list[str], features: list[st
     departures = departures.withColumn(
         "measure_no", (F.array_position(F.lit(measures).cast("array<string>"), F.col("measure_name")) - 1).cast("int")
     )
-    of_measure = [F.when(measure_no == index, departure) for index in range(len(measures))]
-    places = departures.groupBy(*PLACE).agg(
-        F.array(*map(F.sum, of_measure)).cast("array<double>").alias("totals"),
-        F.array(*map(F.count, of_measure)).cast("array<bigint>").alias("counts"),
-    )
+    in_measure = Window.partitionBy(*PLACE, "measure_no")
+    total, count = F.sum(departure).over(in_measure), F.count(departure).over(in_measure)
+    other_years = count - departure.isNotNull().cast("int")
 
-    def mean(total: Column, count: Column) -> Column:
-        return F.coalesce(F.rint(F.try_divide(total, count)), F.lit(0.0))
+    def mean(added: Column, n: Column) -> Column:
+        return F.coalesce(F.rint(F.try_divide(added, n)), F.lit(0.0))
 
-    other_years = F.get("counts", measure_no) - departure.isNotNull().cast("int")
+    # A place has one figure for each measure and year, so it is a small group. Both steps share its shuffle.
+    figure = F.struct(
+        "measure_name", "measure_no", "data_year", "data_value", "baseline", departure, "own", "has_history"
+    )
+    means = (F.max(F.when(measure_no == index, F.col("mean"))) for index in range(len(measures)))
+    places = (
+        departures.repartition(*PLACE)
+        .withColumns(
+            {
+                "mean": mean(total, count),
+                "own": mean(total - F.coalesce(departure, F.lit(0.0)), other_years),
+                "has_history": other_years > 0,
+            }
+        )
+        .groupBy(*PLACE, "fold")
+        .agg(F.collect_list(figure).alias("figures"), *(value.alias(name) for name, value in zip(features, means)))
+    )
     own = F.col("own")
+    leaving_own_year_out = {
+        name: F.when(measure_no == index, own).otherwise(F.coalesce(name, F.lit(0.0)))
+        for index, name in enumerate(features)
+    }
     return (
-        with_group_figures(departures, places, PLACE)
-        .withColumn("own", mean(F.get("totals", measure_no) - F.coalesce(departure, F.lit(0.0)), other_years))
-        .select(
-            *CRUDE_FIGURE,
-            "data_value",
-            "fold",
-            "measure_no",
-            (other_years > 0).alias("has_history"),
-            (F.col("baseline") + own).alias("expected"),
-            (departure - own).alias("surprise"),
-            *(
-                F.when(measure_no == index, own).otherwise(mean(F.get("totals", index), F.get("counts", index))).alias(name)
-                for index, name in enumerate(features)
-            ),
-        )
+        places.select(*PLACE, "fold", *features, F.inline("figures"))
+        .withColumns({**leaving_own_year_out, "expected": F.col("baseline") + own, "surprise": departure - own})
+        .drop("baseline", "departure", "own")
     )
 
 
 def _fit(examples: DataFrame, features: list[str]) -> DataFrame:
     """Ridge ``coefficients`` for each fold and measure, separately for figures with and without other years."""
-    size, prior, keys = len(features), _RIDGE_PRIOR, _MODEL
+    size = len(features)
 
     def solve(moments: pd.DataFrame) -> pd.DataFrame:
         products = np.zeros((size + 1, size + 1))
         np.add.at(products, (moments["a"], moments["b"]), moments["sum_ab"])
         products += np.triu(products, 1).T
         gram, n = products[:size, :size], moments.loc[(moments["a"] == size), "n"].sum()
-        penalty = prior * np.diag(gram.diagonal() / n + 1)
-        return moments[keys].head(1).assign(coefficients=[np.linalg.solve(gram + penalty, products[:size, size])])
+        penalty = _RIDGE_PRIOR * np.diag(gram.diagonal() / n + 1)
+        return moments[_MODEL].head(1).assign(coefficients=[np.linalg.solve(gram + penalty, products[:size, size])])
 
     moments = pairwise_moments(examples.where(F.col("surprise").isNotNull()), [*features, "surprise"], _MODEL)
     return (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from caregauge.operators.joins import with_group_figures
@@ -53,10 +53,12 @@ def place_outliers(observations: DataFrame, min_places: int = 5, cut_off: float
     spreads = median_and_deviation(figures, STATE_FIGURE, "data_value").where(
         (F.col("n") >= min_places) & (F.col("median_deviation") >= _SMALLEST_DEVIATION)
     )
-    score = F.try_divide(_MEDIAN_DEVIATION_SCALE * (F.col("data_value") - F.col("median")), F.col("median_deviation"))
+    distance = F.col("data_value") - F.col("state_median")
+    score = F.try_divide(_MEDIAN_DEVIATION_SCALE * distance, F.col("median_deviation"))
     return (
         with_group_figures(figures, materialize(spreads), STATE_FIGURE)
-        .select(*CRUDE_FIGURE, "data_value", F.col("median").alias("state_median"), "median_deviation", score.alias("score"))
+        .withColumnRenamed("median", "state_median")
+        .select(*CRUDE_FIGURE, "data_value", "state_median", "median_deviation", score.alias("score"))
         .where(F.abs("score") > cut_off)
     )
 
@@ -92,7 +94,7 @@ def health_index(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     places, columns = _latest_values(usable_rates(observations, catalog), PLACE, catalog_measures(catalog))
     places = materialize(places)
     means, weights = _first_component(pairwise_moments(places, columns).collect(), len(columns))
-    terms = [F.coalesce((F.col(name) - mean) * weight, F.lit(0.0)) for name, mean, weight in zip(columns, means, weights)]
+    terms = [F.zeroifnull((F.col(name) - mean) * weight) for name, mean, weight in zip(columns, means, weights)]
     return places.select(
         *PLACE,
         F.size(F.array_compact(F.array(*columns))).alias("n_measures"),
@@ -113,7 +115,7 @@ def _latest_values(rates: DataFrame, by: Sequence[str], measures: Sequence[str])
     return rates.groupBy(*by).agg(F.count("*").alias("n_rates"), *latest), columns
 
 
-def _first_component(moments: list, size: int) -> tuple[list[float], list[float]]:
+def _first_component(moments: list[Row], size: int) -> tuple[list[float], list[float]]:
     """Each variable's mean, and its loading divided by its standard deviation."""
     means, scales = np.zeros(size), np.zeros(size)
     for own in (row for row in moments if row.a == row.b and row.n > 0):

@@ -84,6 +84,6 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(reduce(operator.or_, map(differs, FIGURES)), "updated")
         .otherwise("unchanged")
     )
-    sides = [old.select(*SLOT, F.struct(*FIGURES).alias("before")), new.select(*SLOT, F.struct(*FIGURES).alias("after"))]
+    sides = [rows.select(*SLOT, F.struct(*FIGURES).alias(name)) for name, rows in (("before", old), ("after", new))]
     changes = align(sides, SLOT, "full").withColumns({"change_type": change_type, "shown": F.coalesce(after, before)})
     return changes.select(*SLOT, "change_type", "shown.*")

@@ -64,7 +64,8 @@ def category_choices(sheets: DataFrame, owner: str = "county_id") -> DataFrame:
 def score(goals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Add ``gap`` and ``status`` to rows that have ``target_value`` and ``progress``."""
     target, progress = F.col("target_value"), F.col("progress")
-    return goals.withColumns({"gap": gap_to_target(target, progress), "status": gap_status(target, progress, thresholds)})
+    gap, status = gap_to_target(target, progress), gap_status(target, progress, thresholds)
+    return goals.withColumns({"gap": gap, "status": status})
 
 
 def opening_scorecard(benchmarks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -4,7 +4,7 @@ The variance between places is estimated for each state, measure and year by the
 Mandel (1982): it is the value at which the weighted scatter Q equals its degrees of freedom.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.plans.observations import CRUDE_FIGURE, usable_rates
@@ -45,16 +45,20 @@ def _fit_groups(rates: DataFrame) -> DataFrame:
     groups = classes.groupBy(*STATE_FIGURE).agg(
         plain_mean.alias("pooled_mean"), F.greatest(excess_variance, F.lit(0.0)).alias("between")
     )
-    step = _newton_step()
+    step = _newton_step().alias("next")
     for _ in range(_MAX_PASSES):
-        groups = materialize(step(classes.join(groups, list(STATE_FIGURE))))
+        weighed = classes.join(groups, list(STATE_FIGURE)).groupBy(*STATE_FIGURE, "between", "pooled_mean")
+        groups = materialize(weighed.agg(step).select(*STATE_FIGURE, "next.*"))
         if groups.where(~F.col("settled")).isEmpty():
             return groups
     raise RuntimeError(f"the variance between places did not settle in {_MAX_PASSES} passes")
 
 
-def _newton_step():
-    """A Newton step on 1/Q, which is concave and nearly straight, so that it needs few steps and cannot diverge."""
+def _newton_step() -> Column:
+    """Aggregate: a group's next ``between`` and ``pooled_mean``, and whether they have ``settled``.
+
+    The step is taken on 1/Q, which is concave and nearly straight, so it needs few passes and cannot diverge.
+    """
     n, between, centre = F.col("n"), F.col("between"), F.col("pooled_mean")
     weight = 1 / (F.col("noise") + between)
     # Offsets from the previous mean keep the sums small, so that little is lost in subtracting them.
@@ -68,9 +72,4 @@ def _newton_step():
     stepped = F.when((freedom > 0) & (slope > 0), between + scatter / freedom * (scatter - freedom) / slope)
     improved = F.greatest(stepped, F.lit(0.0))
     settled = F.abs(improved - between) <= _TOLERANCE * (between + F.min("noise"))
-
-    def step(classes: DataFrame) -> DataFrame:
-        updated = F.struct(improved.alias("between"), (centre + shift).alias("pooled_mean"), settled.alias("settled"))
-        return classes.groupBy(*STATE_FIGURE, between, centre).agg(updated.alias("next")).select(*STATE_FIGURE, "next.*")
-
-    return step
+    return F.struct(improved.alias("between"), (centre + shift).alias("pooled_mean"), settled.alias("settled"))

@@ -97,15 +97,15 @@ def care_gap_spells(
     gaps = F.zip_with("targets", "progresses", gap_to_target)
     in_danger = F.array_compact(F.transform("gaps", lambda gap, index: F.when(gap > thresholds.warning, index)))
 
-    def run_ends(step: int, name: str) -> Column:
+    def run_ends(step: int) -> Column:
         """The months in danger whose neighbour on one side is not."""
-        return F.filter("in_danger", lambda month, at: ~F.get("in_danger", at + step).eqNullSafe(month + step)).alias(name)
+        return F.filter("in_danger", lambda month, at: ~F.get("in_danger", at + step).eqNullSafe(month + step))
 
     return (
         _timelines(dashboard, period)
         .withColumn("gaps", gaps)
         .withColumn("in_danger", in_danger)
-        .select("*", F.inline(F.arrays_zip(run_ends(-1, "first"), run_ends(1, "last"))))
+        .select("*", F.inline(F.arrays_zip(run_ends(-1).alias("first"), run_ends(1).alias("last"))))
         .where(n_months >= min_months)
         .select(
             "kpi_id",
@@ -152,31 +152,33 @@ def _timelines(dashboard: Dashboard, period: Period) -> DataFrame:
     monthly = last_edits(
         edits, [*GOAL, "month"], SCORED_COLUMNS, SHARED_ORDER, n_edits=F.count_if(F.col("column_name") == "progress")
     )
-    entry = F.struct("month", "n_edits", *(F.col(f"{name}_edit").dropFields(*SHARED_ORDER).alias(name) for name in SCORED_COLUMNS))
-    entries = group_for_picking(monthly, GOAL).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-
-    def month_ends(column: str) -> Column:
-        changes = F.col(f"{column}_changes")
-
-        def takes_effect(at: Column | int) -> Column:
-            return F.greatest(F.coalesce(F.get(changes, at)["month"], F.lit(period.n_months)), F.lit(0))
-
-        stretches = F.transform(
-            changes, lambda change, at: F.array_repeat(change[column]["new_value"], takes_effect(at + 1) - takes_effect(at))
-        )
-        return F.concat(F.array_repeat(column, takes_effect(0)), F.coalesce(F.flatten(stretches), F.array()))
+    new_values = (F.col(f"{column}_edit").dropFields(*SHARED_ORDER).alias(column) for column in SCORED_COLUMNS)
+    entries = F.sort_array(F.collect_list(F.struct("month", "n_edits", *new_values))).alias("entries")
 
     def changes_of(column: str) -> Column:
-        return F.filter("entries", lambda each: each[column].isNotNull())
+        return F.filter("entries", lambda entry: entry[column].isNotNull())
 
     return (
-        dashboard.sheets.join(entries, list(GOAL), "left")
+        dashboard.sheets.join(group_for_picking(monthly, GOAL).agg(entries), list(GOAL), "left")
         .withColumns({f"{column}_changes": changes_of(column) for column in SCORED_COLUMNS})
         .withColumn("edit_counts", F.map_from_arrays("entries.month", "entries.n_edits"))
-        .withColumns({"targets": month_ends("target_value"), "progresses": month_ends("progress")})
+        .withColumns({"targets": _month_ends("target_value", period), "progresses": _month_ends("progress", period)})
     )
 
 
+def _month_ends(column: str, period: Period) -> Column:
+    """The stored value repeated until the first of ``<column>_changes``, then each change until the next."""
+    changes = F.col(f"{column}_changes")
+
+    def starts(at: Column | int) -> Column:
+        return F.greatest(F.coalesce(F.get(changes, at)["month"], F.lit(period.n_months)), F.lit(0))
+
+    def stretch(change: Column, at: Column) -> Column:
+        return F.array_repeat(change[column]["new_value"], starts(at + 1) - starts(at))
+
+    return F.concat(F.array_repeat(column, starts(0)), F.coalesce(F.flatten(F.transform(changes, stretch)), F.array()))
+
+
 def _status_at(index: Column, thresholds: Thresholds) -> Column:
     """The status at the end of a month of a timeline, null outside the period."""
     status = gap_status(F.get("targets", index), F.get("progresses", index), thresholds)

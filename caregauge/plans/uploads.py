@@ -95,8 +95,9 @@ def version_changes(uploads: DataFrame) -> DataFrame:
         return of_upload.select(*step, *GOAL_NAME, F.struct(*SCORED_COLUMNS).alias(name))
 
     old, new = F.col("old"), F.col("new")
+    sides = [side("previous_upload_id", "old"), side("upload_id", "new")]
     return (
-        align([side("previous_upload_id", "old"), side("upload_id", "new")], [*step, *GOAL_NAME], "full", null_safe=True)
+        align(sides, [*step, *GOAL_NAME], "full", null_safe=True)
         .where(~old.eqNullSafe(new))
         .select(
             *step,

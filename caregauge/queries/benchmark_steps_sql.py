@@ -39,7 +39,6 @@ FROM manual_rows
 RENAME_COLUMN = "SELECT * RENAME (target_value AS national_target) FROM manual_rows"
 APPEND_ROWS = "SELECT * FROM kpi_rows UNION ALL BY NAME SELECT * FROM manual_rows"
 
-_TEXTS = ", ".join(
-    f"{blank_to_null(name)} AS {name}" for name in ("state_name", "place_name", "measure_name", "value_type", "footnote")
-)
-CSV_SINK = f"SELECT * REPLACE ({_TEXTS}) FROM place_observations"
+_TEXTS = ("state_name", "place_name", "measure_name", "value_type", "footnote")
+_READ_BACK = ", ".join(f"{blank_to_null(name)} AS {name}" for name in _TEXTS)
+CSV_SINK = f"SELECT * REPLACE ({_READ_BACK}) FROM place_observations"

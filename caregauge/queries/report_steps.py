@@ -34,17 +34,13 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of the section heading in each private and public export, null if it is absent."""
-    marker = by_kind(
-        _SECTIONED, lambda recipe: row_windows.find_marker(exports.data_lines(), exports.has_heading(recipe.heading))
-    )
+    marker = row_windows.find_marker(exports.data_lines(), _is_section_heading)
     return _files(spark, data_dir, *_SECTIONED).select("file_id", marker["line_no"].alias("marker_line"))
 
 
 def rows_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each private and public export from its section heading to its end."""
-    window = by_kind(
-        _SECTIONED, lambda recipe: row_windows.rows_after_marker(exports.data_lines(), exports.has_heading(recipe.heading))
-    )
+    window = row_windows.rows_after_marker(exports.data_lines(), _is_section_heading)
     return _labelled(_files(spark, data_dir, *_SECTIONED), window)
 
 
@@ -147,7 +143,8 @@ def map_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bands of each county and year from young to old, with the row that each takes in the published table."""
     young_to_old = Window.partitionBy("county_id", "survey_year").orderBy(F.asc_nulls_last("band_rank"))
-    return _profile(spark, data_dir).select(*profile.SLOT, "total_pop", F.row_number().over(young_to_old).alias("row_no"))
+    row_no = F.row_number().over(young_to_old)
+    return _profile(spark, data_dir).select(*profile.SLOT, "total_pop", row_no.alias("row_no"))
 
 
 def unpivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +170,12 @@ def _banded(spark: SparkSession, data_dir: str, *recipes: Recipe) -> DataFrame:
     return computed_once(_scan(spark, data_dir, *recipes), band=band)
 
 
+def _is_section_heading(row: Column) -> Column:
+    return by_kind(_SECTIONED, lambda recipe: exports.has_heading(recipe.heading)(row))
+
+
 def _labelled(files: DataFrame, rows: Column) -> DataFrame:
-    return files.select("file_id", F.inline(rows)).select("file_id", "line_no", first_cell(F.col("line")).alias("label"))
+    return files.select("file_id", F.inline(rows)).withColumn("label", first_cell(F.col("line"))).drop("line")
 
 
 def _per_band(spark: SparkSession, data_dir: str, aggregate: Column) -> DataFrame:

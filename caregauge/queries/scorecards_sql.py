@@ -117,7 +117,8 @@ WHERE a.session_id < b.session_id AND a.opened_at <= b.ended_at AND b.opened_at
 
 _IN_FORCE = ", ".join(
     f"""if(bool_or(column_name = '{name}'),
-        first(new_value ORDER BY edited_at DESC, edit_id DESC) FILTER (column_name = '{name}'), max({name})) AS {name}"""
+        first(new_value ORDER BY edited_at DESC, edit_id DESC) FILTER (column_name = '{name}'),
+        max({name})) AS {name}"""
     for name in ("target_value", "progress")
 )
 MONTHLY_PROGRESS = f"""

@@ -24,7 +24,9 @@ def distinct_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.category_choices(tables.sheets.join(tables.counties, "county_id"), owner="state_name")
 
 
-def filter_optional(spark: SparkSession, data_dir: str, choices: Sequence[str] = (sheets.ALL, "Breathing")) -> DataFrame:
+def filter_optional(
+    spark: SparkSession, data_dir: str, choices: Sequence[str] = (sheets.ALL, "Breathing")
+) -> DataFrame:
     """The sheet rows that are shown under each of some filter choices."""
     stored = Tables(spark, data_dir).sheets
     views = (sheets.filter_category(stored, choice).select(F.lit(choice).alias("choice"), "*") for choice in choices)

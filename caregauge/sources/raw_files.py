@@ -31,7 +31,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, folder: str, table: str, id_column: str, time_column: str) -> DataFrame:
-    scanned = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True).load(folder)
+    scanned = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
     files = scanned.unionByName(_empty_files(scanned), allowMissingColumns=True)
     fallbacks = {
         id_column: F.xxhash64("path"),

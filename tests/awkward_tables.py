@@ -27,7 +27,9 @@ CATALOG = {
     "Never observed": ("All", 3.0),
 }
 
-_ODD_NAMES = (None, "", "NA", " NA ", " padded\t", "line\nfeed", "cr\r\nlf", "back\\slash", '"', "#", "\u00a0", "x" * 300)
+_ODD_NAMES = (
+    None, "", "NA", " NA ", " padded\t", "line\nfeed", "cr\r\nlf", "back\\slash", '"', "#", "\u00a0", "x" * 300
+)
 _ODD_NUMBERS = (
     *("", "NA", " 7 ", "\t8", "+8.", ".5", "-0", "1e1", "1E-2", "1e999", "1d", "0x1A", "NaN", "Inf", "4２", "\u00a03"),
     *("-", "(X)", "**", "5%%", "%5", "250+", "3,5", "1,234.25", "±3", "±±3", "3±", ".", "e3", 'say "5"'),
@@ -62,7 +64,10 @@ def write_all(folder: Path, seed: int = 0) -> str:
             for name, (category, target) in CATALOG.items()
         ],
         county_places=[
-            {"county_id": _county(random), "place_name": _mostly(random, PLACES, (None, "éDEN", "New\u00a0hope", "Far"))}
+            {
+                "county_id": _county(random),
+                "place_name": _mostly(random, PLACES, (None, "éDEN", "New\u00a0hope", "Far")),
+            }
             for _ in range(26)
         ],
         place_observations=_observations(random),
@@ -112,7 +117,9 @@ def _export(random: Random) -> dict:
         "survey_year": random.choice((2021, 2023)),
         "report_kind": recipe.kind,
         "downloaded_at": random.choice(_TIMES[4:]),
-        "file_text": _file_text(random, [header, *(_export_line(random, recipe, label) for label in ["All", *indented])]),
+        "file_text": _file_text(
+            random, [header, *(_export_line(random, recipe, label) for label in ["All", *indented])]
+        ),
     }
 
 
@@ -121,7 +128,9 @@ def _export_line(random: Random, recipe: Recipe, label: str) -> list[str]:
     for field in range(2, recipe.n_fields, 2):
         percents = ("20.0%", "20.50%", "19.5%", f"{random.uniform(0, 100):.1f}%")
         estimates = percents if field in (6, 10) else ("0", "40", f"{random.randrange(9000):,}")
-        line += [_mostly(random, estimates, _ODD_NUMBERS, 0.1), _mostly(random, ("±0.3", "±0.4", "±1,207"), _ODD_NUMBERS)]
+        line += [
+            _mostly(random, estimates, _ODD_NUMBERS, 0.1), _mostly(random, ("±0.3", "±0.4", "±1,207"), _ODD_NUMBERS)
+        ]
     return line
 
 
@@ -187,8 +196,13 @@ def _sheet_row(random: Random) -> dict:
     return {
         "county_id": random.choice((*COUNTY_IDS[1:], UNKNOWN_COUNTY)),
         "category": _mostly(random, [CATALOG[measure][0]], _ODD_NAMES),
-        "measure_name": _mostly(random, [measure], (*_ODD_NAMES, "ALL pressure pressure", "poor visit", "motions"), 0.3),
-        **{name: random.choice(_FIGURES) for name in ("local_avg", "state_avg", "national_avg", "target_value", "progress")},
+        "measure_name": _mostly(
+            random, [measure], (*_ODD_NAMES, "ALL pressure pressure", "poor visit", "motions"), 0.3
+        ),
+        **{
+            name: random.choice(_FIGURES)
+            for name in ("local_avg", "state_avg", "national_avg", "target_value", "progress")
+        },
     }
 
 
@@ -215,7 +229,9 @@ def _edits(random: Random, sessions: list[dict]) -> list[dict]:
     rows = []
     for edit_id in range(-20, 2700, 3):
         session = random.choice(sessions)
-        edited_at = session["opened_at"] + timedelta(seconds=_mostly(random, (0, 1, 600), (-60, 86_400, 40 * 86_400), 0.05))
+        edited_at = session["opened_at"] + timedelta(
+            seconds=_mostly(random, (0, 1, 600), (-60, 86_400, 40 * 86_400), 0.05)
+        )
         row = {
             "edit_id": edit_id,
             "session_id": _mostly(random, [session["session_id"]], [-1], 0.03),

@@ -72,13 +72,15 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 
 def csv_text(lines: Sequence[Sequence[str]], quote_all: bool = False, line_end: str = "\n") -> str:
     text = io.StringIO()
-    csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL, lineterminator=line_end).writerows(lines)
+    quoting = csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
+    csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(lines)
     return text.getvalue()
 
 
 def export_line(label: str, *estimates: str, margin: str = "±1") -> list[str]:
     """A label and its estimates, each followed by a margin. Without estimates, a heading."""
-    return [label, *(field for estimate in estimates for field in (estimate, margin))] if estimates else [label] + [""] * 6
+    figures = [field for estimate in estimates for field in (estimate, margin)]
+    return [label, *(figures or [""] * 6)]
 
 
 def export_header(*column_groups: str, geography: str = "Ash County, North") -> list[str]:

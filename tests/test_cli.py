@@ -47,7 +47,8 @@ def test_charts_from_a_folder_of_exports(spark, tmp_path):
 
 def test_a_stream_with_its_state_on_disk(spark, tmp_path, configure):
     configure(LARGE_STATE_SETTINGS)
-    inputs, landing = write_tables(tmp_path / "inputs", kpi_rows=[{}], dashboard_sessions=[{}]), str(tmp_path / "landing")
+    inputs = write_tables(tmp_path / "inputs", kpi_rows=[{}], dashboard_sessions=[{}])
+    landing = str(tmp_path / "landing")
     table(spark, "cell_edits", [{"raw_value": "40"}]).write.parquet(landing)
     main(["stream", "scorecard", "--input", inputs, "--source", landing, "--output", str(tmp_path)])
     assert tuples(read_scorecard(spark, str(tmp_path)), "progress", "status") == [(40, "warning")]

@@ -71,11 +71,14 @@ def _pooled_by_bisection(values: np.ndarray, noise: np.ndarray) -> tuple[float,
 
 def test_shrunken_rates(spark, folder):
     expected = {}
-    for _, group in run_sql(folder, USABLE_RATES).to_pandas().query("high_limit > low_limit").groupby(list(STATE_FIGURE)):
+    rates = run_sql(folder, USABLE_RATES).to_pandas().query("high_limit > low_limit")
+    for _, group in rates.groupby(list(STATE_FIGURE)):
         values, noise = group.data_value.to_numpy(), ((group.high_limit - group.low_limit).to_numpy() / 3.92) ** 2
         mean, between = _pooled_by_bisection(values, noise)
         keys = group[list(CRUDE_FIGURE)].itertuples(index=False, name=None)
-        expected |= {key: (x, mean, mean + (x - mean) * between / (between + v)) for key, x, v in zip(keys, values, noise)}
+        expected |= {
+            key: (x, mean, mean + (x - mean) * between / (between + v)) for key, x, v in zip(keys, values, noise)
+        }
     result = tuples(observations.shrunken_place_rates(spark, folder))
     assert [row[:4] for row in result] == sorted(expected)
     np.testing.assert_allclose([row[4:] for row in result], [expected[row[:4]] for row in result], atol=1e-8)

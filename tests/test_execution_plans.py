@@ -28,9 +28,13 @@ def executed_plan(capsys):
     return run
 
 
-@pytest.mark.parametrize("name", ("scope_averages", "top_disparities", "weighted_benchmarks", "benchmark_trends", "dropped_measures"))
+@pytest.mark.parametrize(
+    "name", ("scope_averages", "top_disparities", "weighted_benchmarks", "benchmark_trends", "dropped_measures")
+)
 def test_all_scopes_come_from_one_scan_of_the_observations(spark, awkward_dir, executed_plan, name):
-    scans = re.findall(r"FileScan parquet \[[^\]]*data_value[^\]]*\]", executed_plan(all_queries()[name](spark, awkward_dir)))
+    scans = re.findall(
+        r"FileScan parquet \[[^\]]*data_value[^\]]*\]", executed_plan(all_queries()[name](spark, awkward_dir))
+    )
     assert len(scans) == 1 and "footnote" not in scans[0]
 
 
@@ -53,7 +57,9 @@ def test_a_filter_on_the_verdict_does_not_split_lines_again(spark, awkward_dir,
 @pytest.mark.parametrize("name", ("kpi_scorecard", "monthly_progress", "sheet_page", "county_measure_ranks"))
 def test_no_broadcast_is_forced_and_nothing_passes_through_one_task(spark, awkward_dir, configure, executed_plan, name):
     configure(NO_BROADCASTS)
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", executed_plan(all_queries()[name](spark, awkward_dir)))
+    assert not re.search(
+        "Broadcast|Cartesian|SinglePartition|Python", executed_plan(all_queries()[name](spark, awkward_dir))
+    )
 
 
 def test_observations_are_reduced_before_they_are_shuffled(spark, awkward_dir, executed_plan):
@@ -70,5 +76,7 @@ def test_a_hot_group_is_split_when_its_figures_are_attached(spark, configure, ex
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
         }
     )
-    rows = spark.range(0, 30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1))
+    rows = spark.range(0, 30_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1)
+    )
     assert "skew=true" in executed_plan(with_group_figures(rows, rows.groupBy("key").count(), ["key"]))

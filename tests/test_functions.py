@@ -36,7 +36,9 @@ def test_rounding_takes_the_nearer_double_and_then_the_even_one(spark):
 
 
 def test_numbers_print_plainly(spark):
-    cases = {97.0: "97", -0.0: "0", 0.1: "0.1", 12345678.5: "12345678.5", 1e-5: "0.00001", 1e21: "1" + "0" * 21, None: "NA"}
+    cases = {
+        97.0: "97", -0.0: "0", 0.1: "0.1", 12345678.5: "12345678.5", 1e-5: "0.00001", 1e21: "1" + "0" * 21, None: "NA"
+    }
     check(spark, numbers.print_number, cases, "x double")
 
 
@@ -94,9 +96,14 @@ def test_progress_bar_figures(spark):
 def test_cells_agree_with_the_standard_csv_reader(spark, quote_all):
     random = Random(2)
     pieces = ("", "a", ",", '"', " ", "\t", "NA", builders.INDENT, "\\", "é")
-    rows = [["".join(random.choices(pieces, k=random.randrange(4))) for _ in range(random.randrange(2, 6))] for _ in range(800)]
+    rows = [
+        ["".join(random.choices(pieces, k=random.randrange(4))) for _ in range(random.randrange(2, 6))]
+        for _ in range(800)
+    ]
     lines = builders.csv_text([*rows, ['"' * 20_000, "x" * 100_000]], quote_all).splitlines()
-    expected = [[None if (text := field.strip(" \t")) in ("", "NA") else text for field in row] for row in csv.reader(lines)]
+    expected = [
+        [None if (text := field.strip(" \t")) in ("", "NA") else text for field in row] for row in csv.reader(lines)
+    ]
     assert evaluate(spark, F.transform(csv_text.split_fields(F.col("x")), csv_text.as_cell), lines) == expected
     assert evaluate(spark, csv_text.first_cell(F.col("x")), lines) == [row[0] for row in expected]
 

@@ -27,7 +27,8 @@ AXES = ("w", "x", "y", "z")
 
 
 def point_table(spark, points):
-    return inline_table(spark, [(id_, *point) for id_, point in enumerate(points)], "id bigint, " + ", ".join(f"{axis} double" for axis in AXES))
+    rows = [(id_, *point) for id_, point in enumerate(points)]
+    return inline_table(spark, rows, "id bigint, w double, x double, y double, z double")
 
 
 def test_a_default_column_leaves_existing_nulls(spark):
@@ -36,7 +37,9 @@ def test_a_default_column_leaves_existing_nulls(spark):
 
 
 def test_missing_keys_align_only_on_request(spark):
-    sides = [inline_table(spark, [(None, 1)], "key string, a int"), inline_table(spark, [(None, 2)], "key string, b int")]
+    sides = [
+        inline_table(spark, [(None, 1)], "key string, a int"), inline_table(spark, [(None, 2)], "key string, b int")
+    ]
     assert tuples(align(sides, ["key"], "full")) == [(None, None, 2), (None, 1, None)]
     assert tuples(align(sides, ["key"], "full", null_safe=True)) == [(None, 1, 2)]
 
@@ -90,12 +93,17 @@ def test_overlaps_of_every_length(spark):
     for span_id in range(250):
         start = random.choice((-(10**8), 0, 10**5)) + random.randrange(300)
         length = random.choice((-5, 0, 1, 7, 90, 10**4, 2 * 10**8))
-        spans.append((random.choice("aab"), span_id, at(start), at(start + length), random.choice((None, 0.0, -0.0, 1.0))))
+        spans.append(
+            (random.choice("aab"), span_id, at(start), at(start + length), random.choice((None, 0.0, -0.0, 1.0)))
+        )
     expected = [
-        (a[1], b[1]) for a, b in combinations(spans, 2) if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3] and a[4] != b[4]
+        (a[1], b[1]) for a, b in combinations(spans, 2) if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3] and a[4] != b[
+            4
+        ]
     ]
     schema = "key string, span_id int, start timestamp_ntz, end timestamp_ntz, value double"
-    assert tuples(disagreeing_overlaps(inline_table(spark, spans, schema), ["key"]), "a.span_id", "b.span_id") == expected
+    pairs = disagreeing_overlaps(inline_table(spark, spans, schema), ["key"])
+    assert tuples(pairs, "a.span_id", "b.span_id") == expected
 
 
 def test_many_spans_that_agree_are_not_paired(spark):
@@ -112,7 +120,9 @@ def test_many_spans_that_agree_are_not_paired(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(6).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (-3, -2), (-2, -1), (-1, -3), (400, 400)]
+    edges = [
+        *zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (-3, -2), (-2, -1), (-1, -3), (400, 400)
+    ]
     expected = [(-2, -3), (-1, -3), *((n, 0) for n in range(1, 300)), *((n, 500) for n in (*range(501, 700), 999))]
     assert tuples(connected_components(inline_table(spark, edges, "a bigint, b bigint"), "a", "b")) == expected
 
@@ -124,7 +134,9 @@ def _mixed_points() -> list[tuple]:
     return random.sample(spread + dense + [(50.0,) * 4] * 250 + [(0.0,) * 4, (100.0,) * 4], 752)
 
 
-@pytest.mark.parametrize("points", (_mixed_points(), _mixed_points()[:4], _mixed_points()[:1]), ids=("many", "four", "one"))
+@pytest.mark.parametrize(
+    "points", (_mixed_points(), _mixed_points()[:4], _mixed_points()[:1]), ids=("many", "four", "one")
+)
 def test_nearest_neighbours_are_exact(spark, configure, points):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
@@ -144,7 +156,9 @@ def test_nearest_neighbours_are_exact(spark, configure, points):
 def test_kmeans_is_settled_repeatable_and_better_than_equal_cuts(spark):
     points = _mixed_points()
     result = tuples(kmeans(point_table(spark, points), "id", AXES, 5), "id", "cluster_no", "distance")
-    assert result == tuples(kmeans(point_table(spark, points).repartition(3), "id", AXES, 5), "id", "cluster_no", "distance")
+    assert result == tuples(
+        kmeans(point_table(spark, points).repartition(3), "id", AXES, 5), "id", "cluster_no", "distance"
+    )
 
     matrix, (_, labels, distances) = np.array(points), np.array(result).T
     means = np.array([matrix[labels == cluster_no].mean(axis=0) for cluster_no in range(1, 6)])
@@ -164,6 +178,8 @@ def test_kmeans_fills_as_many_clusters_as_it_can(spark, n_distinct, n_clusters):
 
 
 def test_moments_use_only_rows_that_have_both_values(spark):
-    rows = inline_table(spark, [(1, 1.0, 2.0), (1, 3.0, 5.0), (1, 7.0, None), (2, None, 4.0)], "g int, p double, q double")
+    rows = inline_table(
+        spark, [(1, 1.0, 2.0), (1, 3.0, 5.0), (1, 7.0, None), (2, None, 4.0)], "g int, p double, q double"
+    )
     moments = pairwise_moments(rows.repartition(3), ["p", "q"], ["g"]).where("a < b")
     assert tuples(moments) == [(1, 0, 1, 2, 4, 7, 10, 29, 17), (2, 0, 1, 0, 0, 0, 0, 0, 0)]

@@ -31,7 +31,9 @@ def test_a_section_is_rolled_up(spark):
         ("SECTION C",),
         ("75 years and over", "500", "450", "90.0%"),
     )
-    bands = recipe_bands(files(spark, {"report_kind": "private", "file_text": text}), replace(PRIVATE, heading="SECTION B"))
+    bands = recipe_bands(
+        files(spark, {"report_kind": "private", "file_text": text}), replace(PRIVATE, heading="SECTION B")
+    )
     assert tuples(bands.drop("file_id")) == [
         ("18 and under", 1000, 1600, 30),
         ("19-34", 2000, 1000, 30),
@@ -77,8 +79,10 @@ def test_the_number_of_skipped_lines_is_a_parameter(spark):
 
 
 def test_a_parent_may_be_several_levels_up(spark):
-    text = export_text(*((depth * INDENT + label,) for depth, label in ((1, "a"), (4, "b"), (2, "c"), (3, "d"), (0, "e"))))
-    assert tuples(exports.outline(files(spark, {"file_text": text})), "line_no", "parent_line", "label_path", "is_leaf") == [
+    depths = {"a": 1, "b": 4, "c": 2, "d": 3, "e": 0}
+    text = export_text(*((depth * INDENT + label,) for label, depth in depths.items()))
+    outline = exports.outline(files(spark, {"file_text": text}))
+    assert tuples(outline, "line_no", "parent_line", "label_path", "is_leaf") == [
         (3, None, "a", False),
         (4, 3, "a > b", True),
         (5, 3, "a > c", False),
@@ -98,7 +102,13 @@ def test_chart_series_can_be_chosen_and_unknown_bands_become_null(spark):
 
 
 def test_a_discovered_recipe_reads_an_unseen_layout(spark):
-    ages = {"Under 6": "under 6", "6 to 18": "6–18", "19 to 25": "Ages 19-25", "35 to 44": "35 through 44", "75 and over": "75+"}
+    ages = {
+        "Under 6": "under 6",
+        "6 to 18": "6–18",
+        "19 to 25": "Ages 19-25",
+        "35 to 44": "35 through 44",
+        "75 and over": "75+",
+    }
     counts = [str(10 * n) for n in range(1, 6)]
     usual = export_text(
         (PRIVATE.heading,),
@@ -114,7 +124,7 @@ def test_a_discovered_recipe_reads_an_unseen_layout(spark):
             export_line("Under 6", "99", "99%", "1%", "1", "100"),
             export_line("Private cover (any)"),
             export_line("Under 19", "170", "85%", "15%", "30", "200"),
-            *(export_line(INDENT + age, "1", "1%", f"{count}%", count, "100") for age, count in zip(ages.values(), counts)),
+            *(export_line(INDENT + age, "1", "1%", f"{n}%", n, "100") for age, n in zip(ages.values(), counts)),
             export_line("STUDENTS"),
             export_line("Ages 19-25", "1", "1%", "5%", "5", "100"),
         ]
@@ -123,7 +133,8 @@ def test_a_discovered_recipe_reads_an_unseen_layout(spark):
     proposal = discovery.propose_recipes(both).collect()
     assert {(row.example_file_id, row.n_files, row.coverage) for row in proposal} == {(2, 2, 1)}
     recipe = discovery.as_recipe(proposal)
-    assert (recipe.heading, recipe.total_field, recipe.count_field, recipe.percent_field) == ("Private cover (any)", 10, 8, 6)
+    assert recipe.heading == "Private cover (any)"
+    assert (recipe.total_field, recipe.count_field, recipe.percent_field) == (10, 8, 6)
     assert_same_rows(
         recipe_bands(both.where("file_id = 2"), recipe).drop("file_id"),
         recipe_bands(both.where("file_id = 1"), PRIVATE).drop("file_id"),

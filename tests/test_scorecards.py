@@ -32,7 +32,8 @@ def test_an_area_table_needs_local_rows_but_not_local_values(spark):
     ]
     catalog = table(spark, "measure_catalog", [{"measure_name": name} for name in ("Withheld", "Mean", "Elsewhere")])
     manual = [ManualRow("B", "Typed", 2.87, None, 1.9, 1.72), ManualRow("A", "Typed", None, None, None, None)]
-    assert tuples(area_table(table(spark, "place_observations", observations), catalog, Area("North", ["Ashby"]), manual)) == [
+    rows = area_table(table(spark, "place_observations", observations), catalog, Area("North", ["Ashby"]), manual)
+    assert tuples(rows) == [
         (1, "Heart", "Mean", 0.1, 1.0, 3.0, 50.0),
         (2, "Heart", "Withheld", None, 4.0, 4.0, 50.0),
         (3, *manual[0]),
@@ -77,4 +78,6 @@ def test_tracking_over_a_period_that_starts_inside_a_quarter(spark):
         (1, 1, date(2024, 2, 1), date(2024, 4, 1), 3, 40, False, "success")
     ]
     quarters = tracking.quarterly_summary(opened, table(spark, "counties", [{}]), period)
-    assert tuples(quarters, "quarter_start", "n_danger", "n_improved") == [(date(2024, 1, 1), 1, 0), (date(2024, 4, 1), 0, 1)]
+    assert tuples(quarters, "quarter_start", "n_danger", "n_improved") == [
+        (date(2024, 1, 1), 1, 0), (date(2024, 4, 1), 0, 1)
+    ]

@@ -47,8 +47,12 @@ def test_a_header_that_differs_from_the_declared_schema_fails(spark, tmp_path):
 
 def test_observation_columns_are_found_by_published_header(spark, tmp_path):
     release = tmp_path / "release.csv"
-    release.write_text('Data_Value,Other,Measure,LocationName,StateDesc\n7.5,x,"A, b", Ashby ,North\nNA,y,C,Elm,North\n')
-    assert tuples(read_observation_csv(spark, str(release))) == [("North", "Ashby", "A, b", 7.5), ("North", "Elm", "C", None)]
+    release.write_text(
+        'Data_Value,Other,Measure,LocationName,StateDesc\n7.5,x,"A, b", Ashby ,North\nNA,y,C,Elm,North\n'
+    )
+    assert tuples(read_observation_csv(spark, str(release))) == [
+        ("North", "Ashby", "A, b", 7.5), ("North", "Elm", "C", None)
+    ]
     release.write_text("Measure,StateDesc\n")
     with pytest.raises(SchemaMismatch, match="place_name, data_value"):
         read_observation_csv(spark, str(release))
@@ -76,7 +80,9 @@ def test_keyed_table_upserts_and_deletes(spark, tmp_path, compact_after):
     assert not table.exists() and tuples(table.read()) == []
     table.overwrite(inline_table(spark, [("a", 1), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
     first = table.read()
-    table.upsert(inline_table(spark, [("a", 2), ("b", 0), ("c", 0), (None, 2)], SCHEMA), delete_where=F.col("value") == 0)
+    table.upsert(
+        inline_table(spark, [("a", 2), ("b", 0), ("c", 0), (None, 2)], SCHEMA), delete_where=F.col("value") == 0
+    )
     table.upsert(inline_table(spark, [("a", None), ("c", 3)], SCHEMA))
     table.upsert(inline_table(spark, [("d", 4)], SCHEMA))
     assert tuples(table.read()) == [(None, 2), ("a", None), ("c", 3), ("d", 4)]

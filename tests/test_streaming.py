@@ -106,8 +106,9 @@ def test_stream_ends_at_the_batch_result(spark, awkward_dir, tmp_path, configure
     run()
     assert_same_rows(job.read(tables, str(output)), run_sql(awkward_dir, job.sql))
     if name == "deliveries":
-        refused = f"SELECT delivery_id, line_no, verdict FROM ({observations_sql.OBSERVATION_CSV_LOAD}) WHERE verdict <> 'ok'"
-        assert_same_rows(indicators.read_refused_lines(spark, str(output)).drop("raw_line"), run_sql(awkward_dir, refused))
+        verdicts = f"SELECT delivery_id, line_no, verdict FROM ({observations_sql.OBSERVATION_CSV_LOAD})"
+        refused = indicators.read_refused_lines(spark, str(output)).drop("raw_line")
+        assert_same_rows(refused, run_sql(awkward_dir, f"{verdicts} WHERE verdict <> 'ok'"))
 
 
 def test_a_late_edit_withdraws_an_alert(spark, tmp_path):
@@ -115,7 +116,9 @@ def test_a_late_edit_withdraws_an_alert(spark, tmp_path):
     landing.mkdir()
     sheets, sessions = table(spark, "kpi_rows", [{"progress": 0.0}]), table(spark, "dashboard_sessions", [{}])
     for edit_id in (2, 1):
-        pq.write_table(arrow_table("cell_edits", [{"edit_id": edit_id, "raw_value": "49"}]), landing / f"{edit_id}.parquet")
+        pq.write_table(
+            arrow_table("cell_edits", [{"edit_id": edit_id, "raw_value": "49"}]), landing / f"{edit_id}.parquet"
+        )
         dashboard = Dashboard.open(sheets, sessions, stream_folder(spark, str(landing), "cell_edits"))
         wait_for(scorecard.start_status_alerts(dashboard, output))
         assert tuples(scorecard.read_status_alerts(spark, output)) == [(edit_id, 1, 1, "danger", "success", 1)]
@@ -127,5 +130,7 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_
     edits.repartition(n_files).write.parquet(str(tmp_path / "cell_edits.parquet"))
     sizes = []
     stream = replay(Tables(spark, str(tmp_path)), "cell_edits")
-    wait_for(start_batches(stream, lambda batch: sizes.append(batch.count()), str(tmp_path / "sizes"), keep_running=False))
+    wait_for(
+        start_batches(stream, lambda batch: sizes.append(batch.count()), str(tmp_path / "sizes"), keep_running=False)
+    )
     assert sum(sizes) == edits.count() and len(sizes) >= MIN_REPLAY_BATCHES
