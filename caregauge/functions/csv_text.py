@@ -20,7 +20,10 @@ def numbered_lines(text: Column, skip: int) -> Column:
     """``array<struct<line_no, line>>``: the non-empty lines after the first ``skip``, numbered from 1."""
     if skip == 0:
         text = _without_byte_order_mark(text)
-    numbered = F.transform(_lines(text), lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")))
+    numbered = F.transform(
+        F.split(text, "\n"),
+        lambda line, index: F.struct((index + 1).alias("line_no"), _without_carriage_return(line).alias("line")),
+    )
     return F.filter(numbered, lambda row: (row["line_no"] > skip) & (row["line"] != ""))
 
 
@@ -34,7 +37,7 @@ def records(text: Column, skip: int) -> Column:
 
 def line_at(text: Column, line_no: int) -> Column:
     """One physical line, null if the file is shorter."""
-    line = F.get(_lines(F.substring_index(text, "\n", line_no + 1)), line_no - 1)
+    line = _without_carriage_return(F.get(F.split(F.substring_index(text, "\n", line_no), "\n"), line_no - 1))
     return _without_byte_order_mark(line) if line_no == 1 else line
 
 
@@ -76,8 +79,8 @@ def blank_to_null(text: Column) -> Column:
     return F.get(F.array_remove(F.array_remove(F.array(text), ""), MISSING), 0)
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+def _without_carriage_return(line: Column) -> Column:
+    return F.rtrim(line, F.lit("\r"))
 
 
 def _field_text(field: Column) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 RowTest = Callable[[Column], Column]
 
+_NO_ROW = -1
+
 
 def head_rows(rows: Column, n: int) -> Column:
     """The first ``n`` rows."""
@@ -28,15 +30,29 @@ def rows_after_marker(rows: Column, is_marker: RowTest) -> Column:
     return F.slice(rows, marker.cast("int") + 1, F.size(rows))
 
 
-def ancestor_trails(rows: Column) -> Column:
-    """For rows with a ``depth`` field, each row's chain of ancestors from the top, ending in the row itself.
+def ancestors(depths: Column) -> Column:
+    """For each row of an outline, the 0-based positions of its ancestors from the top down.
 
-    A row's ancestors are the members of the preceding row's trail that are less deep than it is.
+    They are, for every depth in use down to the row's own, the last earlier row that is less deep than that.
+    Those rows are tabulated once for each depth, so the work does not grow with the square of the rows.
     """
+    levels = F.sort_array(F.array_distinct(depths))
+
+    def shallower_rows(level: Column) -> Column:
+        found = F.array_compact(F.transform(depths, lambda depth, at: F.when(depth < level, at)))
+        return F.array_prepend(found, _NO_ROW)
+
+    def repeated_until_next(found: Column) -> Column:
+        ends = F.array_append(F.slice(found, 2, F.size(found)), F.size(depths))
+        return F.flatten(F.zip_with(found, ends, lambda at, end: F.array_repeat(at, end - at)))
+
+    def look_up(table: Column) -> Column:
+        def of_row(depth: Column, at: Column) -> Column:
+            down_to_own = F.slice(table["last_shallower"], 1, F.array_position(table["levels"], depth).cast("int"))
+            return F.array_remove(F.array_distinct(F.transform(down_to_own, lambda last: last[at])), _NO_ROW)
 
-    def extend(trails: Column, row: Column) -> Column:
-        above = F.filter(F.element_at(trails, -1), lambda earlier: earlier["depth"] < row["depth"])
-        return F.array_append(trails, F.array_append(above, row))
+        return F.transform(depths, of_row)
 
-    no_trail = F.slice(rows, 1, 0)
-    return F.aggregate(rows, F.array(no_trail), extend, lambda trails: F.slice(trails, 2, F.size(trails)))
+    last_shallower = F.transform(F.transform(levels, shallower_rows), repeated_until_next)
+    # Passing the table through an array of one makes Spark compute it once instead of once for each row.
+    return F.transform(F.array(F.struct(levels.alias("levels"), last_shallower.alias("last_shallower"))), look_up)[0]

@@ -12,11 +12,23 @@ from caregauge.functions.csv_text import cell, first_cell, split_fields
 from caregauge.functions.labels import band_by_rules, caption, matches, not_among
 from caregauge.functions.numbers import parse_formatted_number, parse_margin
 from caregauge.functions.row_windows import head_rows, rows_after_marker
-from caregauge.plans.exports import TOTAL_LINE, data_lines, file_columns, has_heading, line_fields, of_kinds
+from caregauge.plans.exports import (
+    REPORT,
+    TOTAL_LINE,
+    current_files,
+    data_lines,
+    file_columns,
+    has_heading,
+    line_fields,
+    of_kinds,
+)
 from caregauge.plans.recipes import RECIPES, Recipe, by_kind
 
 # Counts are whole people, so a smaller difference is not a real one.
 RECONCILIATION_TOLERANCE = 0.5
+# Census margins are 90% margins. The two limits are the customary ones for a coefficient of variation.
+STANDARD_ERRORS_IN_MARGIN = 1.645
+HIGH_RELIABILITY, MEDIUM_RELIABILITY = 0.12, 0.40
 
 
 def band_lines(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
@@ -77,7 +89,6 @@ def pooled_rates(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> Dat
     total, count, margin = F.col("total"), F.col("count"), F.col("margin")
     usable = total.isNotNull() & count.isNotNull()
     pooled_total, pooled_count = sum_or_zero(F.when(usable, total)), sum_or_zero(F.when(usable, count))
-    every_margin_known = F.count_if(usable & margin.isNull()) == 0
     return (
         band_lines(of_kinds(exports, recipes), recipes)
         .groupBy("file_id", "band", "report_kind")
@@ -86,12 +97,34 @@ def pooled_rates(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> Dat
             pooled_total.alias("pooled_total"),
             pooled_count.alias("pooled_count"),
             F.try_divide(100 * pooled_count, pooled_total).alias("pooled_percent"),
-            F.when(every_margin_known, F.sqrt(F.sum(F.when(usable, margin * margin)))).alias("count_margin"),
+            _joint_margin(margin, usable).alias("count_margin"),
             exact_mean(F.col("percent")).alias("unweighted_percent"),
         )
     )
 
 
+def count_reliability(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
+    """Whether each count in the profile is firm enough to quote: ``high``, ``medium`` or ``low`` reliability.
+
+    ``variation`` is the count's standard error as a share of the count. Both are null if a line that
+    contributes to the count has no margin; a count of zero is always of low reliability.
+    """
+    count, margin, variation = F.col("count"), F.col("margin"), F.col("variation")
+    reliability = (
+        F.when(variation <= HIGH_RELIABILITY, "high")
+        .when(variation <= MEDIUM_RELIABILITY, "medium")
+        .when(F.col("count_margin").isNotNull(), "low")
+    )
+    return (
+        band_lines(exports, recipes)
+        .groupBy("file_id", "band")
+        .agg(F.sum(count).alias("band_count"), _joint_margin(margin, count.isNotNull()).alias("count_margin"))
+        .join(current_files(exports), "file_id")
+        .withColumn("variation", F.try_divide(F.col("count_margin") / STANDARD_ERRORS_IN_MARGIN, F.abs("band_count")))
+        .select(*REPORT, "band", "band_count", "count_margin", variation, reliability.alias("reliability"))
+    )
+
+
 def reconcile_totals(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
     """Compare the sum of each file's bands with its printed total.
 
@@ -146,6 +179,11 @@ def audit_rules(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> Data
     )
 
 
+def _joint_margin(margin: Column, is_added: Column) -> Column:
+    """Aggregate: the margin of error of a sum of lines, null unless each of them has one."""
+    return F.when(F.count_if(is_added & margin.isNull()) == 0, F.sqrt(F.sum(F.when(is_added, margin * margin))))
+
+
 def _with_banded_rows(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     """Add ``rows``, all data lines, and ``banded``, those in the recipe's window that a rule gives a band."""
     in_window = by_kind(recipes, lambda recipe: _row_window(F.col("rows"), recipe))

@@ -1,13 +1,14 @@
 """Comparing counties with their state, with each other and with earlier years."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.aggregates import tally, tally_mean
+from caregauge.functions.numbers import is_percent
 from caregauge.operators.joins import with_group_figures
 from caregauge.operators.picks import top_per_group
-from caregauge.plans.benchmarks import SCOPES
-from caregauge.plans.observations import usable_rates
+from caregauge.plans.benchmarks import SCOPES, local_averages, place_tallies
+from caregauge.plans.observations import catalogued, current_values, usable_rates
 from caregauge.plans.scopes import scope_totals
 from caregauge.sources.folders import materialize
 
@@ -54,29 +55,45 @@ def yearly_trends(observations: DataFrame, catalog: DataFrame, members: DataFram
     )
 
 
-def measure_ranks(local_averages: DataFrame) -> DataFrame:
-    """Each county's rank in its state and in the nation, highest value first, ties sharing a rank.
+def distortions(observations: DataFrame, catalog: DataFrame, members: DataFrame) -> DataFrame:
+    """The published local averages that would change without repeated, superseded and impossible figures."""
+    clean = current_values(catalogued(observations, catalog)).where(is_percent(F.col("data_value")))
+    published, cleaned = (
+        local_averages(place_tallies(rows, catalog), members).withColumnRenamed("local_avg", name).drop("state_name")
+        for rows, name in ((observations, "local_avg"), (clean, "clean_avg"))
+    )
+    return (
+        published.join(cleaned, ["county_id", "measure_name"], "left")
+        .where(~F.col("local_avg").eqNullSafe(F.col("clean_avg")))
+        .withColumn("distortion", F.col("local_avg") - F.col("clean_avg"))
+    )
+
+
+def measure_ranks(averages: DataFrame) -> DataFrame:
+    """Each county's rank by ``local_avg`` in its state and in the nation, highest first, ties sharing a rank.
 
     Rounded percentages take about a thousand values. The ranks are worked out on the number of counties
     at each value, so the counties themselves are never sorted.
     """
-    local_averages = materialize(local_averages)
+    averages = materialize(averages)
     step = ["state_name", "measure_name", "local_avg"]
     counties = F.sum("count")
 
-    def counties_in(*scope: str) -> tuple:
+    def counties_in(*scope: str) -> tuple[Column, Column]:
+        """The number of counties in a scope, and of those whose value is not higher than this one."""
         whole = Window.partitionBy(*scope)
         return counties.over(whole), counties.over(whole.orderBy("local_avg"))
 
     in_state, not_higher_in_state = counties_in("measure_name", "state_name")
     in_nation, not_higher_in_nation = counties_in("measure_name")
-    ranks = local_averages.groupBy(*step).count().select(
+    counts = averages.groupBy(*step).count()
+    ranks = counts.select(
         *step,
         (1 + in_nation - not_higher_in_nation).cast("int").alias("national_rank"),
         (1 + in_state - not_higher_in_state).cast("int").alias("state_rank"),
         (100 * not_higher_in_nation / in_nation).alias("national_percentile"),
     )
-    return with_group_figures(local_averages, ranks, step).select(
+    return with_group_figures(averages, ranks, step).select(
         "county_id", *step, "state_rank", "national_rank", "national_percentile"
     )
 

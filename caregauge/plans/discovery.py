@@ -188,8 +188,9 @@ def _best_sections(candidates: DataFrame, usual_headings: DataFrame) -> DataFram
     Of two rows that overlap, a familiar one beats an unfamiliar one, and then the wider beats the narrower.
     """
     span = F.col("span")
+    priority = F.struct("is_familiar", span["high"] - span["low"], span).alias("priority")
     row = F.struct(
-        F.struct("is_familiar", span["high"] - span["low"], span).alias("priority"),
+        priority,
         "span",
         "band",
         "caption",
@@ -201,11 +202,11 @@ def _best_sections(candidates: DataFrame, usual_headings: DataFrame) -> DataFram
         overlap = (one["span"]["low"] <= other["span"]["high"]) & (other["span"]["low"] <= one["span"]["high"])
         return overlap & (one["priority"] > other["priority"])
 
-    kept = F.filter("rows", lambda each: ~F.exists("rows", lambda rival: beats(rival, each)))
+    kept = F.filter("rows", lambda each: ~F.exists("rivals", lambda rival: beats(rival, each)))
     count = F.aggregate("rows.count", F.lit(0.0), lambda total, each: total + each)
     sections = (
         candidates.groupBy("file_id", "report_kind", "printed_count", "heading")
-        .agg(F.collect_list(row).alias("rows"))
+        .agg(F.collect_list(row).alias("rows"), F.collect_set(F.struct(priority, span)).alias("rivals"))
         .join(usual_headings, "report_kind", "left")
         .withColumn("rows", kept)
         .withColumn("coverage", F.try_divide(count, F.col("printed_count")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caregauge.functions.csv_text import as_cell, cell, first_cell, line_at, numbered_lines, records, split_fields
 from caregauge.functions.labels import caption, indent_depth
 from caregauge.functions.numbers import parse_formatted_number, parse_margin
-from caregauge.functions.row_windows import RowTest, ancestor_trails, find_marker
+from caregauge.functions.row_windows import RowTest, ancestors, find_marker
 from caregauge.operators.joins import with_group_figures
 from caregauge.operators.picks import last_per_key
 from caregauge.plans.recipes import RECIPES, Recipe, by_kind
@@ -86,7 +86,8 @@ def tidy_cells(exports: DataFrame) -> DataFrame:
     described = ("file_id", "report_kind", "survey_year")
     cells = (
         exports.select(*described, "file_text", header_pairs().alias("pairs"))
-        .select(*described, "pairs", F.inline(records(F.col("file_text"), skip=1)))
+        .select(*described, "pairs", F.inline(numbered_lines(F.col("file_text"), skip=1)))
+        .withColumn("fields", split_fields(F.col("line")))
         .select(*described, "pairs", "line_no", "fields", caption(cell(fields, 1)).alias("label"))
         .select("*", F.inline_outer("pairs"))
         .withColumns({"estimate_text": cell(fields, 2 * pair_no), "margin_text": cell(fields, 2 * pair_no + 1)})
@@ -117,18 +118,20 @@ def outline(exports: DataFrame) -> DataFrame:
         label = row["label"]
         return row.withField("depth", indent_depth(label)).withField("caption", caption(label)).dropFields("label")
 
-    def placed(trail: Column, index: Column) -> Column:
-        row, following = F.element_at(trail, -1), F.get("rows", index + 1)
+    def placed(above: Column, at: Column) -> Column:
+        row = F.get("rows", at)
+        captions = F.transform(F.array_append(above, at), lambda each: F.get("rows", each)["caption"])
         return (
-            row.withField("parent_line", F.try_element_at(trail, F.lit(-2))["line_no"])
-            .withField("label_path", F.array_join(trail["caption"], " > "))
-            .withField("is_leaf", F.coalesce(following["depth"] <= row["depth"], F.lit(True)))
+            row.withField("parent_line", F.get("rows", F.array_max(above))["line_no"])
+            .withField("label_path", F.array_join(captions, " > "))
+            .withField("is_leaf", F.coalesce(F.get("depths", at + 1) <= row["depth"], F.lit(True)))
         )
 
     labelled = F.transform(data_lines(), lambda row: row.withField("label", first_cell(row["line"])))
-    rows = F.transform(F.filter(labelled, lambda row: row["label"].isNotNull()), indented)
-    return exports.withColumn("rows", rows).select(
-        *file_columns(exports), F.inline(F.transform(ancestor_trails(F.col("rows")), placed))
+    return (
+        exports.withColumn("rows", F.transform(F.filter(labelled, lambda row: row["label"].isNotNull()), indented))
+        .withColumn("depths", F.col("rows.depth"))
+        .select(*file_columns(exports), F.inline(F.transform(ancestors(F.col("depths")), placed)))
     )
 
 

@@ -53,11 +53,12 @@ def subgroup_disparities(exports: DataFrame, recipes: Sequence[Recipe] = (POVERT
     """The lines of current exports whose rate differs from the overall rate by more than the joint margin."""
     fields = F.col("fields")
     exports = of_kinds(exports, recipes)
+    header_names_rate = F.size(line_fields(1)) >= by_kind(recipes, lambda recipe: recipe.percent_field)
     with_overall = exports.withColumn("fields", line_fields(TOTAL_LINE)).select(
         "file_id",
         *REPORT,
         "file_text",
-        _rate(fields, recipes).alias("overall_percent"),
+        F.when(header_names_rate, _rate(fields, recipes)).alias("overall_percent"),
         _rate_margin(fields, recipes).alias("overall_margin"),
     )
     lines = outline(with_overall).withColumn("fields", split_fields(F.col("line")))

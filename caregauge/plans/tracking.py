@@ -10,6 +10,7 @@ from caregauge.functions.goals import DEFAULT_THRESHOLDS, STATUSES_WORST_FIRST,
 from caregauge.functions.labels import level_rank
 from caregauge.functions.numbers import is_percent
 from caregauge.operators.cell_edits import last_edits
+from caregauge.operators.joins import with_group_figures
 from caregauge.operators.picks import first_per_key, group_for_picking, last_per_key
 from caregauge.plans.edits import SHARED_ORDER, Dashboard, applied_edits
 from caregauge.plans.scorecards import shared_sheets
@@ -120,6 +121,21 @@ def care_gap_spells(
     )
 
 
+def stale_goals(dashboard: Dashboard, as_of: date, max_days: int = 90) -> DataFrame:
+    """The sheet rows whose last readable progress report up to ``as_of`` is older than ``max_days``, or absent.
+
+    Their status colour says how things once stood, not how they stand.
+    """
+    reported = F.when(F.col("new_value").isNotNull() & (F.to_date("edited_at") <= as_of), F.to_date("edited_at"))
+    reports = applied_edits(dashboard, ("progress",)).groupBy(*GOAL).agg(F.max(reported).alias("last_report"))
+    days_since = F.datediff(F.lit(as_of), "last_report")
+    return (
+        with_group_figures(dashboard.sheets, reports, GOAL, "left")
+        .where(days_since.isNull() | (days_since > max_days))
+        .select("kpi_id", *GOAL, "last_report", days_since.alias("days_since_report"))
+    )
+
+
 def progress_forecast(dashboard: Dashboard, horizon: date, min_days: int = 3) -> DataFrame:
     """A straight line through each goal's last reported progress of each day, extended to ``horizon``."""
     reports = applied_edits(dashboard, ("progress",)).where(is_percent(F.col("new_value")))

@@ -61,6 +61,12 @@ def benchmark_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.yearly_trends(tables.observations, tables.catalog, _members(tables))
 
 
+def benchmark_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published local averages that dirty observations have moved, and by how much."""
+    tables = Tables(spark, data_dir)
+    return comparisons.distortions(tables.observations, tables.catalog, _members(tables))
+
+
 def county_measure_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's rank in its state and in the nation on each measure."""
     return comparisons.measure_ranks(_local_averages(Tables(spark, data_dir)))

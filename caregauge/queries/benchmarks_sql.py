@@ -1,7 +1,7 @@
 """The results of ``queries.benchmarks`` in DuckDB SQL."""
 
 from caregauge.queries.fragments_sql import NO_BREAK_SPACE, blank_to_null, exact_mean, rounded, status, trimmed
-from caregauge.queries.observations_sql import USABLE_RATES
+from caregauge.queries.observations_sql import CURRENT_OBSERVATIONS, USABLE_RATES
 from caregauge.queries.reports_sql import BAND_PROFILE, CHART_SERIES, COUNTY_HEADLINE_RATES
 from caregauge.queries.scorecards_sql import GAP_LABEL_COLUMN, SHARED_SHEETS
 
@@ -108,6 +108,16 @@ NATURAL JOIN (
 WINDOW years AS (PARTITION BY county_id, measure_name ORDER BY data_year)
 """
 
+BENCHMARK_DISTORTION = f"""
+SELECT county_id, measure_name, local_avg, clean_avg, local_avg - clean_avg AS distortion
+FROM ({COUNTY_AVERAGES}) LEFT JOIN (
+    SELECT county_id, measure_name, {ROUNDED_MEAN} AS clean_avg
+    FROM ({CURRENT_OBSERVATIONS}) JOIN ({_MEMBERS}) USING (state_name, place_name)
+    WHERE data_value BETWEEN 0 AND 100 GROUP BY 1, 2
+) USING (county_id, measure_name)
+WHERE local_avg IS NOT NULL AND local_avg IS DISTINCT FROM clean_avg
+"""
+
 COUNTY_MEASURE_RANKS = f"""
 SELECT county_id, state_name, measure_name, local_avg,
     rank() OVER (PARTITION BY measure_name, state_name ORDER BY local_avg DESC)::INT AS state_rank,

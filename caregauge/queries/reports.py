@@ -61,6 +61,11 @@ def pooled_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.pooled_rates(Tables(spark, data_dir).exports)
 
 
+def band_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which counts of the profile are firm enough to quote, given their margins of error."""
+    return bands.count_reliability(Tables(spark, data_dir).exports)
+
+
 def band_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label wordings that the age rules catch and miss."""
     return bands.audit_rules(Tables(spark, data_dir).exports)

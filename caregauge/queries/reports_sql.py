@@ -155,6 +155,18 @@ FROM (SELECT *, row_total + row_count IS NOT NULL AS usable FROM ({BAND_LINES}))
 WHERE report_kind <> 'poverty' GROUP BY file_id, band, report_kind
 """
 
+BAND_RELIABILITY = f"""
+SELECT *, count_margin / 1.645 / nullif(abs(band_count), 0) AS variation,
+    CASE WHEN count_margin IS NULL THEN NULL WHEN variation <= 0.12 THEN 'high' WHEN variation <= 0.4 THEN 'medium'
+        ELSE 'low' END AS reliability
+FROM (
+    SELECT county_id, survey_year, report_kind, band, sum(row_count) AS band_count,
+        if(count(row_count + row_margin) = count(row_count),
+            sqrt(sum(row_margin ** 2) FILTER (row_count IS NOT NULL)), NULL) AS count_margin
+    FROM ({BAND_LINES}) JOIN ({CURRENT_FILES}) USING (file_id, report_kind) GROUP BY ALL
+)
+"""
+
 BAND_RULE_AUDIT = f"""
 SELECT report_kind, ltrim(label, {NO_BREAK_SPACE}) AS caption, max({BAND_OF_LABEL}) AS band,
     count(*) AS n_lines, count(DISTINCT file_id) AS n_files, count(used) AS n_used

@@ -70,6 +70,11 @@ def care_gap_spells(spark: SparkSession, data_dir: str, period: Period = TRACKIN
     return tracking.care_gap_spells(open_dashboard(spark, data_dir), period)
 
 
+def stale_goals(spark: SparkSession, data_dir: str, as_of: date = TRACKING_PERIOD.last) -> DataFrame:
+    """Goals on which nobody has reported progress for a quarter."""
+    return tracking.stale_goals(open_dashboard(spark, data_dir), as_of)
+
+
 def progress_forecast(spark: SparkSession, data_dir: str, horizon: date = FORECAST_HORIZON) -> DataFrame:
     """Each goal's trend, and the gap to target at which it would arrive."""
     return tracking.progress_forecast(open_dashboard(spark, data_dir), horizon)

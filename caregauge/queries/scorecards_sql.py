@@ -163,6 +163,14 @@ SELECT kpi_id, county_id, min(month_start) AS first_month, max(month_start) AS l
 FROM months WHERE status = 'danger' GROUP BY kpi_id, county_id, run_no HAVING count(*) >= 3
 """
 
+STALE_GOALS = f"""
+SELECT kpi_id, {_GOAL}, max(edited_at)::DATE AS last_report, (DATE '2025-03-31' - last_report)::INT AS days_since_report
+FROM kpi_rows LEFT JOIN (
+    FROM ({APPLIED_EDITS}) WHERE column_name = 'progress' AND new_value IS NOT NULL AND edited_at < DATE '2025-04-01'
+) USING ({_GOAL})
+GROUP BY kpi_id, {_GOAL} HAVING (days_since_report <= 90) IS NOT TRUE
+"""
+
 PROGRESS_FORECAST = f"""
 WITH daily AS (
     SELECT *, edited_at::DATE - DATE '2023-01-01' AS day_no FROM ({APPLIED_EDITS})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caregauge.plans import charts, discovery, exports
 from caregauge.plans.bands import recipe_bands, reconcile_totals
+from caregauge.plans.headlines import subgroup_disparities
 from caregauge.plans.profile import PROFILE_SCHEMA, band_profile
 from caregauge.plans.recipes import POVERTY, PRIVATE, RECIPES
 from caregauge.sources.tables import Tables, inline_table
@@ -91,6 +92,23 @@ def test_a_parent_may_be_several_levels_up(spark):
     ]
 
 
+def test_a_very_long_export_is_outlined(spark):
+    text = export_text(("top",), *[(INDENT + "middle",), (2 * INDENT + "leaf",)] * 50_000)
+    paths = exports.outline(files(spark, {"file_text": text})).groupBy("label_path").count()
+    assert tuples(paths) == [("top", 1), ("top > middle", 50_000), ("top > middle > leaf", 50_000)]
+
+
+def test_a_disparity_must_exceed_the_margins_in_a_column_that_the_header_names(spark):
+    lines = [
+        export_line("All", "1", "1", "20.1%", margin="±0.3"),
+        export_line("On the limit", "1", "1", "20.6%", margin="±0.4"),
+        export_line("Beyond it", "1", "1", "20.61%", margin="±0.4"),
+    ]
+    texts = (csv_text([export_header(*groups), *lines]) for groups in (("All", "Poor", "Share"), ("All", "Poor")))
+    found = subgroup_disparities(files(spark, *({"county_id": n, "file_text": text} for n, text in enumerate(texts))))
+    assert tuples(found, "file_id", "label_path", "direction") == [(1, "Beyond it", "higher")]
+
+
 def test_chart_series_can_be_chosen_and_unknown_bands_become_null(spark):
     profile = inline_table(spark, [(1, 2023, "Infants", 9, 9.0, 1902.0, 50.85, *[None] * 6)], PROFILE_SCHEMA)
     assert tuples(charts.chart_series(profile, ["Poverty Rate", "Uninsured"]), "band", "band_rank", "hover_text") == [
