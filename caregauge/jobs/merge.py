@@ -41,12 +41,11 @@ def read_profile(table: KeyedTable) -> DataFrame:
 
 def merge_exports(table: KeyedTable, exports: DataFrame) -> None:
     """Merge downloads, in any order, into the stored profile. No earlier file is read again."""
-    slots = band_slots(exports)
     if table.exists():
-        stored = table.read(matching=exports.select("county_id", "survey_year").distinct())
-        table.upsert(merge_slots(stored.unionByName(slots)))
+        arrived = materialize(band_slots(exports))
+        table.upsert(merge_slots(table.read(matching=arrived.select(*SLOT)).unionByName(arrived)))
     else:
-        table.overwrite(slots)
+        table.overwrite(band_slots(exports))
 
 
 def update_profile(table: KeyedTable, exports: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from caregauge.plans.exports import (
     line_fields,
     of_kinds,
 )
-from caregauge.plans.recipes import RECIPES, Recipe, by_kind
+from caregauge.plans.recipes import BANDS, RECIPES, Recipe, by_kind
 
 # Counts are whole people, so a smaller difference is not a real one.
 RECONCILIATION_TOLERANCE = 0.5
@@ -31,11 +31,17 @@ STANDARD_ERRORS_IN_MARGIN = 1.645
 HIGH_RELIABILITY, MEDIUM_RELIABILITY = 0.12, 0.40
 
 
-def band_lines(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
+def band_lines(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES, every_band: bool = False) -> DataFrame:
     """The lines that the recipes use, with ``band``, ``total``, ``count``, ``percent`` and ``margin``.
 
-    Lines are chosen inside each file's row, and only the chosen ones are split and parsed.
+    Lines are chosen inside each file's row, and only the chosen ones are split and parsed. With
+    ``every_band``, each file also gets a row of nulls for each band.
     """
+    rows = _used_rows(recipes)
+    if every_band:
+        nulls = [F.lit(None).alias(name) for name in ("line_no", "line", "label")]
+        placeholders = F.array(*(F.struct(*nulls, F.lit(band).alias("band")) for band in BANDS))
+        rows = F.coalesce(F.concat(rows, placeholders), placeholders)
     fields = F.col("fields")
     count_field = by_kind(recipes, lambda recipe: recipe.count_field)
     figures = {
@@ -46,23 +52,24 @@ def band_lines(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataF
     }
     return (
         _with_banded_rows(exports, recipes)
-        .select(*file_columns(exports), F.inline(_used_rows(recipes)))
+        .select(*file_columns(exports), F.inline(rows))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns(figures)
         .drop("line", "fields")
     )
 
 
-def file_bands(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
+def file_bands(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES, every_band: bool = False) -> DataFrame:
     """One row for each file and band, with the file's own columns and the band's first ``line_no``.
 
     A rolled-up band follows the published method: its count is a sum, but its total is that of its
     first line alone and its percent is an unweighted mean. :func:`pooled_rates` weights them instead.
+    With ``every_band``, a band that a file lacks has a row too, with a null ``line_no``.
     """
     count, percent, line_no = F.col("count"), F.col("percent"), F.col("line_no")
     picked = _picks_first(recipes)
     return (
-        band_lines(exports, recipes)
+        band_lines(exports, recipes, every_band)
         .groupBy(*file_columns(exports), "band")
         .agg(
             first_non_null(F.col("total"), line_no).alias("band_total"),

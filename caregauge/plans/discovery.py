@@ -28,8 +28,9 @@ _PERCENT_ROUNDING = 0.051
 def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
     """One row for each misread layout and proposed ``band``; a layout without age rows has one row with a null band.
 
-    ``coverage`` is what the proposed rows add up to, as a share of the example's printed total. At 1 the
-    proposal repairs the layout. Anything else means that age rows are absent or printed twice.
+    ``coverage`` is what the proposed rows add up to, as a share of the example's printed total, and
+    ``present_coverage`` is the same for the present recipe. The ``finding`` is that the proposal ``repairs``
+    the layout, ``improves`` on the recipe, or brings ``no_gain`` because age rows are absent or printed twice.
     """
     layouts = materialize(_layouts(exports, recipes))
     rows = materialize(_age_rows(layouts))
@@ -39,6 +40,8 @@ def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
     columns = materialize(_propose_columns(unknown, _usual_columns(known, recipes)))
     candidates = _with_bands(columns.join(rows, "file_id"), lessons)
     sections = _best_sections(candidates, _most_common(lessons, "heading").toDF("report_kind", "usual_heading"))
+    miss, present_miss = (F.abs(F.col(name) - 1) for name in ("coverage", "present_coverage"))
+    finding = F.when(miss == 0, "repairs").when(miss < present_miss, "improves").otherwise("no_gain")
     return columns.join(_rules(sections), "file_id", "left").select(
         "report_kind",
         F.col("file_id").alias("example_file_id"),
@@ -52,6 +55,8 @@ def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
         "band",
         "pattern",
         "coverage",
+        "present_coverage",
+        finding.alias("finding"),
     )
 
 
@@ -69,6 +74,7 @@ def _layouts(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     layout = F.xxhash64("report_kind", header_pairs()["column_group"], "labels").alias("layout")
     files = exports.withColumn("labels", labels).select("file_id", layout, F.size("labels").alias("n_rows"))
     fits = (F.col("finding") == "equal") & (F.col("n_bands") == len(BANDS))
+    coverage = F.zeroifnull(F.try_divide("band_sum", "printed_count"))
     examples = (
         files.join(reconcile_totals(exports, recipes), "file_id", "left")
         .groupBy("layout")
@@ -76,10 +82,11 @@ def _layouts(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
             F.min("file_id").alias("file_id"),
             F.count("*").alias("n_files"),
             (F.count_if(fits) > 0).alias("fits"),
+            F.min_by(coverage, "file_id").alias("present_coverage"),
             F.max("n_rows").alias("n_rows"),
         )
         .where(F.col("n_rows") > 0)
-        .select("file_id", "n_files", "fits")
+        .drop("layout", "n_rows")
     )
     return exports.select("file_id", "report_kind", "file_text").join(materialize(examples), "file_id")
 
@@ -160,6 +167,7 @@ def _propose_columns(unknown: DataFrame, usual_columns: DataFrame) -> DataFrame:
             "file_id",
             "report_kind",
             "n_files",
+            "present_coverage",
             F.size("total_line").alias("n_fields"),
             (-F.col("total.leftness")).alias("total_field"),
             (-F.col("best.count.leftness")).alias("count_field"),

@@ -41,21 +41,17 @@ def band_slots(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataF
     """The slots that some exports fill.
 
     Every file is reduced to its bands before the current one is chosen, so no text is shuffled. Every
-    file also claims all four slots, so that a broken download still displaces an older one.
+    file fills all four of its slots, so that a broken download still displaces an older one.
     """
-    bands = file_bands(exports.select(*REPORT, *DOWNLOAD_ORDER, "file_text"), recipes).select(
-        *REPORT, *DOWNLOAD_ORDER, "band", F.struct("band_total", "band_count", "band_percent").alias("figures")
-    )
-    claims = exports.select(*REPORT, *DOWNLOAD_ORDER, F.explode(F.lit(list(BANDS))).alias("band"))
-    download = F.struct(*DOWNLOAD_ORDER, "figures")
-    offers = bands.unionByName(claims, allowMissingColumns=True).select(
-        *SLOT, *(F.when(F.col("report_kind") == kind, download).alias(kind) for kind in KINDS)
-    )
-    return merge_slots(offers)
+    bands = file_bands(exports.select(*REPORT, *DOWNLOAD_ORDER, "file_text"), recipes, every_band=True)
+    figures = F.when(F.col("line_no").isNotNull(), F.struct("band_total", "band_count", "band_percent"))
+    download = F.struct(*DOWNLOAD_ORDER, figures.alias("figures"))
+    in_own_kind = (F.when(F.col("report_kind") == kind, download).alias(kind) for kind in KINDS)
+    return merge_slots(bands.select(*SLOT, *in_own_kind))
 
 
 def merge_slots(slots: DataFrame) -> DataFrame:
-    """Keep each kind's latest download. Within one download, figures sort after the null of a bare claim."""
+    """One row for each slot, with each kind's latest download."""
     return slots.groupBy(*SLOT).agg(*(F.max(kind).alias(kind) for kind in KINDS))
 
 

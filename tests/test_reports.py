@@ -150,6 +150,7 @@ def test_a_discovered_recipe_reads_an_unseen_layout(spark):
     both = files(spark, *({"report_kind": "private", "file_text": text} for text in (usual, unseen, unseen, None)))
     proposal = discovery.propose_recipes(both).collect()
     assert {(row.example_file_id, row.n_files, row.coverage) for row in proposal} == {(2, 2, 1)}
+    assert {(row.present_coverage, row.finding) for row in proposal} == {(0, "repairs")}
     recipe = discovery.as_recipe(proposal)
     assert recipe.heading == "Private cover (any)"
     assert (recipe.total_field, recipe.count_field, recipe.percent_field) == (10, 8, 6)
