@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds
 from caregauge.functions.numbers import MISSING
-from caregauge.jobs import ingest, publish
+from caregauge.jobs import ingest, merge, publish
 from caregauge.plans.benchmarks import Area, ManualRow
 from caregauge.plans.charts import SERIES
 from caregauge.plans.edits import Dashboard
-from caregauge.plans.scorecards import session_scorecards
+from caregauge.plans.scopes import county_members
+from caregauge.plans.scorecards import session_scorecards, shared_scorecard
 from caregauge.queries.listing import all_queries
 from caregauge.session import LARGE_STATE_SETTINGS, build_session
 from caregauge.sources import raw_files
@@ -31,6 +32,21 @@ STREAM_INPUTS = {
     "deliveries": "observation_files",
 }
 
+# How to read what each merge and stream keeps under its output folder.
+STORED_RESULTS: dict[str, Callable[[Tables, str], DataFrame]] = {
+    "band_profile": lambda tables, store: indicators.read_band_profile(tables.spark, store),
+    "figures": lambda tables, store: merge.observation_table(tables.spark, store).read(),
+    "sheets": lambda tables, store: merge.sheet_table(tables.spark, store).read(),
+    "shared_sheets": lambda tables, store: shared_scorecard(merge.shared_sheet_table(tables.spark, store).read()),
+    "scorecard": lambda tables, store: scorecard.read_scorecard(tables.spark, store),
+    "status_alerts": lambda tables, store: scorecard.read_status_alerts(tables.spark, store),
+    "edit_activity": lambda tables, store: activity.read_edit_activity(tables.spark, store),
+    "delivered_figures": lambda tables, store: indicators.read_delivered_figures(tables.spark, store),
+    "county_averages": lambda tables, store: indicators.read_county_averages(
+        tables.catalog, county_members(tables.counties, tables.county_places), store
+    ),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -44,22 +60,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="caregauge", description="County health indicators and KPI scorecards on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
 
     def command(name: str, run: Callable[[Tables, Namespace], None], raw: str | None = None) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--input", default=".", help="the folder of input tables (default: this folder)")
-        added.add_argument("--output", required=name != "query", help="the folder under which results are written")
+        if name in ("query", "read"):
+            added.add_argument("--output", help="write the rows under this folder instead of showing the first few")
+            added.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        else:
+            added.add_argument("--output", required=True, help="the folder under which results are written")
         if raw:
             added.add_argument("--csv", metavar="PATH", help=f"read the {raw} from CSV files instead of their table")
         return added
 
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-
+    command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
     command("publish-all", _publish_all)
     command("band-profile", _band_profile, raw="exports")
     command("chart-series", _chart_series).add_argument("--series", nargs="+", choices=SERIES, default=list(SERIES))
@@ -81,10 +98,16 @@ def _parser() -> ArgumentParser:
     command("load-deliveries", _load_deliveries, raw="deliveries")
     command("load-uploads", _load_uploads, raw="uploaded sheets")
 
+    command("merge", _merge).add_argument("what", choices=("exports", "deliveries", "uploads", "benchmarks", "edits"))
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_INPUTS)
     stream.add_argument("--source", required=True, help="the folder into which new Parquet files are dropped")
     stream.add_argument("--keep-running", action="store_true", help="wait for more files instead of ending")
+
+    read = command("read", _read)
+    read.add_argument("name", choices=STORED_RESULTS)
+    read.add_argument("--store", required=True, help="the output folder of the merge or stream")
     return parser
 
 
@@ -92,13 +115,16 @@ def _exports(tables: Tables, arguments: Namespace) -> DataFrame:
     return raw_files.read_export_folder(tables.spark, arguments.csv) if arguments.csv else tables.exports
 
 
-def _query(tables: Tables, arguments: Namespace) -> None:
-    """Run a ready-made query. Without --output, show its first rows."""
-    rows = all_queries()[arguments.name](tables.spark, tables.folder)
+def _show_or_write(rows: DataFrame, name: str, arguments: Namespace) -> None:
     if arguments.output is None:
         rows.show(truncate=60)
     else:
-        (write_csv if arguments.format == "csv" else write_table)(rows, arguments.output, arguments.name)
+        (write_csv if arguments.format == "csv" else write_table)(rows, arguments.output, name)
+
+
+def _query(tables: Tables, arguments: Namespace) -> None:
+    """Run a ready-made query."""
+    _show_or_write(all_queries()[arguments.name](tables.spark, tables.folder), arguments.name, arguments)
 
 
 def _publish_all(tables: Tables, arguments: Namespace) -> None:
@@ -163,6 +189,36 @@ def _load_uploads(tables: Tables, arguments: Namespace) -> None:
     ingest.load_uploads(uploads, arguments.output)
 
 
+def _merge(tables: Tables, arguments: Namespace) -> None:
+    """Merge new input into its stored table under --output, starting that table if it is absent."""
+    match arguments.what:
+        case "exports":
+            merge.merge_exports(merge.profile_table(tables.spark, arguments.output), tables.exports)
+        case "deliveries":
+            table = merge.observation_table(tables.spark, arguments.output)
+            if not table.exists():
+                merge.store_observations(table, tables.observations)
+            merge.merge_deliveries(table, tables.deliveries)
+        case "uploads" | "benchmarks":
+            table = merge.sheet_table(tables.spark, arguments.output)
+            if not table.exists():
+                merge.store_sheets(table, tables.sheets)
+            if arguments.what == "uploads":
+                merge.merge_uploads(table, tables.uploads)
+            else:
+                merge.refresh_benchmarks(table, publish.county_averages(tables))
+        case "edits":
+            table = merge.shared_sheet_table(tables.spark, arguments.output)
+            if not table.exists():
+                merge.store_shared_sheets(table, tables.sheets)
+            merge.save_edits(table, Dashboard.open(tables.sheets, tables.sessions, tables.edits))
+
+
+def _read(tables: Tables, arguments: Namespace) -> None:
+    """Read the current rows of a table that a merge or stream keeps."""
+    _show_or_write(STORED_RESULTS[arguments.name](tables, arguments.store), f"current_{arguments.name}", arguments)
+
+
 def _stream(tables: Tables, arguments: Namespace) -> None:
     """Run or resume a streaming job."""
     arrivals = stream_folder(tables.spark, arguments.source, STREAM_INPUTS[arguments.job])

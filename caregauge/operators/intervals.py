@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.operators.joins import join_null_safe
+from caregauge.operators.joins import join_null_safe, never_broadcast
 from caregauge.sources.folders import materialize
 
 _FINEST_SLOT_SECONDS = 64
@@ -37,10 +37,10 @@ def disagreeing_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
     later = F.col("later")
-    candidates = starts.join(values, slot).where(
+    candidates = starts.join(never_broadcast(values), slot).where(
         ~later["value"].eqNullSafe(F.col("value")) & later["start"].between(F.col("first_start"), F.col("last_end"))
     )
-    pairs = join_null_safe(candidates, filed, [*slot, "value"]).where(
+    pairs = join_null_safe(candidates, never_broadcast(filed), [*slot, "value"]).where(
         (F.struct("start", "span_id") < F.struct("later.start", "later.span_id"))
         & (later["start"] <= F.col("end"))
         & (F.col("start") <= later["end"])

@@ -29,6 +29,11 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str],
     return join_null_safe(rows, figures, keys, how)
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Make the next join shuffle. Spark sizes exploded rows by their input, and might broadcast far too many."""
+    return side.hint("merge")
+
+
 def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """Set tables side by side: ``inner`` keeps the keys that all have, ``full`` those that any has."""
     if null_safe:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.geometry import EPSILON, euclidean, z_order
-from caregauge.operators.joins import with_group_figures
+from caregauge.operators.joins import never_broadcast, with_group_figures
 from caregauge.operators.picks import top_per_group
 from caregauge.sources.folders import materialize
 
@@ -41,7 +41,7 @@ def nearest_neighbours(
     )
     in_reach = (
         _cells_in_reach(locations, coordinates, cells)
-        .join(filed, ["_width", *cells])
+        .join(never_broadcast(filed), ["_width", *cells])
         .withColumn("distance", _distance_to(F.col("_other"), coordinates))
         .where(F.col("distance") <= F.col("_radius"))
     )
@@ -63,11 +63,11 @@ def _distance_to(other: Column, coordinates: Sequence[str]) -> Column:
 
 
 def _with_search_radius(targets: DataFrame, coordinates: Sequence[str], wanted: int, extent: float) -> DataFrame:
-    """Add a ``radius`` that is sure to hold ``wanted`` targets, and the ``width`` of the grid to search.
+    """Add a ``_radius`` that is sure to hold ``wanted`` targets, and the ``_width`` of the grid to search.
 
     Any ``wanted`` targets bound the radius, so it does not matter where the curve is cut into blocks.
     """
-    along_curve = Window.partitionBy("_block").orderBy("_curve").rowsBetween(-2 * wanted, 2 * wanted)
+    along_curve = Window.partitionBy("_block").orderBy("_curve", *coordinates).rowsBetween(-2 * wanted, 2 * wanted)
     distances = F.sort_array(F.transform("_nearby", lambda other: _distance_to(other, coordinates)))
     whole_space = F.lit(extent * len(coordinates) ** 0.5)
     return (

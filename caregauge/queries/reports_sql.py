@@ -28,6 +28,7 @@ QUALIFY row_number() OVER (
 IS_MARKER = """(report_kind IN ('private', 'public')
     AND contains(label, upper(report_kind) || ' HEALTH INSURANCE ALONE OR IN COMBINATION'))"""
 
+# The age wordings of the four kinds of export, and the band that each belongs to.
 BAND_OF_LABEL = """CASE report_kind
     WHEN 'poverty' THEN CASE
         WHEN contains(label, 'Under 18 years') THEN '18 and under'

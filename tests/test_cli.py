@@ -12,8 +12,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def published_lines(folder: Path) -> list[str]:
-    (part,) = folder.glob("part-*")
-    return part.read_text().splitlines()
+    """The header, then the lines of all part files in order."""
+    parts = [part.read_text().splitlines() for part in sorted(folder.glob("part-*"))]
+    return [parts[0][0], *(line for part in parts for line in part[1:])]
 
 
 def test_list_names_the_queries(capsys):
@@ -52,3 +53,37 @@ def test_a_stream_with_its_state_on_disk(spark, tmp_path, configure):
     table(spark, "cell_edits", [{"raw_value": "40"}]).write.parquet(landing)
     main(["stream", "scorecard", "--input", inputs, "--source", landing, "--output", str(tmp_path)])
     assert tuples(read_scorecard(spark, str(tmp_path)), "progress", "status") == [(40, "warning")]
+
+
+def test_merges_build_on_one_stored_copy_of_the_sheets(tmp_path):
+    inputs = write_tables(
+        tmp_path / "inputs",
+        kpi_rows=[{}],
+        sheet_files=[{"file_text": "Disparity,Measure,Target,Progress (%)\nHeart,Pressure,30,12"}],
+        place_observations=[{"data_value": 7.0}],
+        **dict.fromkeys(("measure_catalog", "counties", "county_places"), [{}]),
+    )
+    for what in ("uploads", "benchmarks"):
+        main(["merge", what, "--input", inputs, "--output", str(tmp_path)])
+    main(["read", "sheets", "--store", str(tmp_path), "--output", str(tmp_path), "--format", "csv"])
+    assert published_lines(tmp_path / "current_sheets")[1:] == ["1,1,Heart,Pressure,7.0,7.0,7.0,30.0,12.0"]
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    (
+        ("query gap_status", "gap_status"),
+        ("county-benchmarks", "county_benchmarks"),
+        ("scorecard --success-gap 1", "kpi_scorecard"),
+        ("check-exports", "export_quarantine"),
+        ("load-observations", "current_observations"),
+        ("load-deliveries", "delivery_lines/outcome=quarantine"),
+        ("load-uploads", "upload_lines/outcome=accepted"),
+        ("merge exports", "profile_slots"),
+        ("merge deliveries", "figures"),
+        ("merge edits", "shared_sheets"),
+    ),
+)
+def test_a_command_writes_its_folder(awkward_dir, tmp_path, command, written):
+    main([*command.split(), "--input", awkward_dir, "--output", str(tmp_path)])
+    assert any((tmp_path / written).rglob("part-*"))

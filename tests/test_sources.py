@@ -1,4 +1,6 @@
+import tempfile
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,6 +10,7 @@ from caregauge.plans.deliveries import delivery_lines
 from caregauge.plans.profile import band_profile
 from caregauge.sources import raw_files
 from caregauge.sources.csv_tables import read_csv, read_observation_csv, write_csv
+from caregauge.sources.folders import scratch_folder
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import SchemaMismatch, Tables, inline_table
 from tests.builders import write_export_folder
@@ -16,6 +19,17 @@ from tests.support import assert_same_rows, tuples
 SCHEMA = "key string, value int"
 
 
+def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
+    first, second = (Path(scratch_folder(spark, "test")) for _ in range(2))
+    assert first != second and first.parent == Path(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir()))
+
+
+def test_a_cluster_gets_no_machine_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_csv_inference_reads_missing_values_and_trims(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text('name,Progress (%),no.\n  padded ,1.5,1\n"",NA,2\nNA,,3\n,NaN,4\n')
     sheet = read_csv(spark, str(tmp_path / "sheet.csv"))
