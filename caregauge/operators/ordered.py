@@ -1,7 +1,7 @@
 """Positions, running totals and neighbouring values in ordered groups of any size.
 
 A window sorts each group in one task. That is the cheapest plan while groups are small, and it is used
-then. When a group is too large, the rows are range-partitioned into blocks instead. The window runs
+then. When a group is too large, the rows are sorted globally and cut into blocks instead. The window runs
 inside each block, and what it misses from the group's other blocks is worked out from one summary row
 per block.
 """
@@ -18,6 +18,8 @@ from caregauge.sources.folders import materialize
 MAX_GROUP_ROWS_SETTING = "spark.caregauge.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
 _SAMPLED_ROWS_AT_LIMIT = 500
+# Blocks are hashed to tasks, which evens out only if each task gets many.
+_BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -98,15 +100,19 @@ def in_order(
     return rows.withColumns({name: spec.within_block(spec.value, window) for name, spec in columns.items()})
 
 
+def _cut_into_blocks(sorted_rows: DataFrame) -> DataFrame:
+    """Add ``_row``, which rises with the order, and ``_block``. The number of blocks does not grow with the rows."""
+    # Range bounds come from a sample, so the sorted rows are stored to give every reader the same blocks.
+    stored = materialize(sorted_rows.withColumn("_row", F.monotonically_increasing_id()))
+    n_tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_bits = (stored.count() // (n_tasks * _BLOCKS_PER_TASK)).bit_length()
+    return stored.withColumn("_block", F.shiftright("_row", block_bits))
+
+
 def _in_blocks(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
 ) -> DataFrame:
-    # Range bounds come from a sample, so the blocks are stored to give both readers the same ones.
-    blocks = materialize(
-        rows.orderBy(*by, *order).withColumns(
-            {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
-    )
+    blocks = _cut_into_blocks(rows.orderBy(*by, *order))
     summaries = blocks.groupBy(*by, "_block").agg(
         *(spec.block_summary(spec.value, F.col("_row")).alias(name) for name, spec in columns.items())
     )

@@ -75,17 +75,16 @@ def conflicts(dashboard: Dashboard) -> DataFrame:
 def status_steps(edits: DataFrame, sheets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """For each edit and sheet row that it reaches: the status before and after it within its session.
 
-    ``edits`` holds applied edits of target and progress, each once.
+    ``edits`` holds applied edits of target and progress, each once and without its ``kpi_id``.
     """
     own = {name: edit_of(name) for name in SCORED_COLUMNS}
     earlier = {f"earlier_{name}": last_before(edit) for name, edit in own.items()}
     history = in_order(edits, SESSION_GOAL, SESSION_ORDER, **earlier)
     before = [edited_value(F.col(f"earlier_{name}"), F.col(name)) for name in SCORED_COLUMNS]
     after = [edited_value(own[name], value) for name, value in zip(SCORED_COLUMNS, before)]
-    return history.drop("kpi_id").join(sheets, list(GOAL)).select(
-        "edit_id",
+    return history.join(sheets, list(GOAL)).select(
+        *edits.columns,
         "kpi_id",
-        "session_id",
         gap_status(*before, thresholds).alias("old_status"),
         gap_status(*after, thresholds).alias("new_status"),
         gap_to_target(*after).alias("gap"),

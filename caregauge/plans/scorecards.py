@@ -69,9 +69,8 @@ def session_pages(dashboard: Dashboard, page_length: int = PAGE_LENGTH) -> DataF
 
     # Sessions differ in type and direction of sorting. In each, three of the four keys are null throughout.
     order = [sort_key(names, descending) for names in (GOAL_NAME, NUMBER_COLUMNS) for descending in (False, True)]
-    ranked = in_order(
-        shown, ["session_id"], [*order, "kpi_id"], split=has_long_sheet(dashboard.sheets), sort_position=position()
-    )
+    opened = dashboard.sheets.join(dashboard.sessions.select("county_id").distinct(), "county_id", "semi")
+    ranked = in_order(shown, ["session_id"], [*order, "kpi_id"], split=has_long_sheet(opened), sort_position=position())
     return ranked.where((F.col("sort_position") - rows_before).between(1, page_length)).select(
         "session_id", F.col("sort_position").cast("int"), F.col("view_rows").cast("int"), "kpi_id", *SHEET_COLUMNS
     )

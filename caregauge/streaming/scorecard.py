@@ -1,5 +1,6 @@
 """Live scorecards and status alerts from the stream of cell edits."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, percent_of_target
 from caregauge.operators.cell_edits import keep_later_edits, last_edits, with_edited_values
+from caregauge.operators.joins import with_group_figures
+from caregauge.operators.picks import last_per_key
 from caregauge.plans.edit_history import status_steps
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, Dashboard, applied_edits
 from caregauge.plans.sheets import GOAL, SCORED_COLUMNS, score
-from caregauge.sources.folders import materialize
+from caregauge.sources.folders import child_names, materialize, write_table
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.streaming.runner import start_batches
 
@@ -22,10 +25,6 @@ _SCORECARD_SCHEMA = (
     "session_id bigint, kpi_id bigint, last_edit_id bigint, target_value double, progress double, "
     f"gap double, status string, percent_of_target double, target_value_edit {_EDIT_TYPE}, progress_edit {_EDIT_TYPE}"
 )
-_HISTORY_SCHEMA = (
-    "edit_id bigint, session_id bigint, county_id bigint, category string, measure_name string, "
-    "column_name string, new_value double"
-)
 _ALERT_SCHEMA = "edit_id bigint, kpi_id bigint, session_id bigint, old_status string, new_status string, gap double"
 
 
@@ -62,19 +61,19 @@ def start_status_alerts(
 ) -> StreamingQuery:
     """Keep an alert for every edit that changed a status. ``dashboard.edits`` is the stream.
 
-    A late edit changes what the edits after it did. Each batch therefore joins a stored history, and the
-    goals that it reaches are replayed from there: alerts are added, corrected or withdrawn.
+    A late edit changes what the edits after it did. Each batch is therefore added to a stored history, and
+    every goal that it reaches is replayed from its earliest arrival on: alerts are added, corrected or withdrawn.
     """
-    spark = dashboard.sheets.sparkSession
-    history = KeyedTable(spark, f"{output_dir}/scored_edits", _HISTORY_SCHEMA, ("edit_id",))
-    alerts = _alert_table(spark, output_dir)
+    alerts = _alert_table(dashboard.sheets.sparkSession, output_dir)
     dashboard = _with_stored_views(dashboard)
+    no_change = F.col("old_status").eqNullSafe(F.col("new_status"))
 
     def replay_goals(batch: DataFrame) -> None:
-        arrived = history.upsert(applied_edits(replace(dashboard, edits=batch).without_replays(), SCORED_COLUMNS))
-        edits = materialize(history.read(matching=arrived.select(*SESSION_GOAL).distinct()))
-        steps = status_steps(edits, dashboard.sheets, thresholds)
-        alerts.upsert(steps, delete_where=F.col("old_status").eqNullSafe(F.col("new_status")))
+        arrived = applied_edits(replace(dashboard, edits=batch), SCORED_COLUMNS).drop("kpi_id", "edited_at")
+        edits = materialize(_record_and_recall(arrived, f"{output_dir}/scored_edits"))
+        steps = status_steps(edits, dashboard.sheets, thresholds).where(F.col("to_replay").isNotNull())
+        # Only an edit that was seen before can have an alert to withdraw.
+        alerts.upsert(steps.where(F.col("seen_before") | ~no_change), delete_where=no_change)
 
     return start_batches(dashboard.edits, replay_goals, alerts.folder, keep_running)
 
@@ -84,6 +83,25 @@ def read_status_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return _alert_table(spark, output_dir).read()
 
 
+def _record_and_recall(arrived: DataFrame, history_dir: str) -> DataFrame:
+    """Add edits to the history, and return each edit once that is needed to replay their goals.
+
+    From a goal's earliest arrival on these are all edits, with their id as ``to_replay``. Before that, only each
+    column's last edit matters. The history may hold copies, so recording a batch twice does no harm.
+    """
+    spark = arrived.sparkSession
+    earlier_folders = [f"{history_dir}/{name}" for name in child_names(spark, history_dir)]
+    arrived = write_table(arrived, history_dir, uuid.uuid4().hex)
+    history = arrived.withColumn("seen_before", F.lit(False))
+    if earlier_folders:
+        earlier = spark.read.schema(arrived.schema).parquet(*earlier_folders)
+        history = history.unionByName(earlier.withColumn("seen_before", F.lit(True)))
+    starts = arrived.groupBy(*SESSION_GOAL).agg(F.min("edit_id").alias("first_arrived"))
+    to_replay = F.when(F.col("edit_id") >= F.col("first_arrived"), F.col("edit_id"))
+    reached = with_group_figures(history, starts, SESSION_GOAL).withColumn("to_replay", to_replay)
+    return last_per_key(reached, [*SESSION_GOAL, "column_name", "to_replay"], ["edit_id", "seen_before"])
+
+
 def _with_stored_views(dashboard: Dashboard) -> Dashboard:
     """Number the sheet rows once, rather than in every batch."""
     return replace(dashboard, views=materialize(dashboard.views))

@@ -44,9 +44,9 @@ def test_missing_keys_align_only_on_request(spark):
     assert tuples(align(sides, ["key"], "full", null_safe=True)) == [(None, 1, 2)]
 
 
-@pytest.mark.parametrize("split", (False, True))
-def test_running_columns(spark, configure, split):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"})
+@pytest.mark.parametrize(("split", "tasks"), ((False, "23"), (True, "23"), (True, "2")))
+def test_running_columns(spark, configure, split, tasks):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": tasks})
     random = Random(3)
     rows = [(random.choice(("hot", "hot", None, f"cold {n % 40}")), n, n if n % 97 == 0 else None) for n in range(900)]
     expected, groups = [], defaultdict(list)

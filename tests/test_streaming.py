@@ -24,6 +24,7 @@ class Job(NamedTuple):
     start: Callable
     read: Callable
     sql: str
+    commits_per_batch: int = 1
 
 
 JOBS = {
@@ -47,6 +48,7 @@ JOBS = {
         lambda t, rows, out: [activity.start_edit_activity(rows, t.sessions, out)],
         lambda t, out: activity.read_edit_activity(t.spark, out),
         streams_sql.STREAM_EDIT_ACTIVITY,
+        commits_per_batch=2,
     ),
     "profile": Job(
         "report_files",
@@ -95,7 +97,7 @@ def test_stream_ends_at_the_batch_result(spark, awkward_dir, tmp_path, configure
     assert not job.read(tables, str(output)).isEmpty()
 
     pq.write_table(rows[len(rows) // 2 :], landing / "late.parquet")
-    stop_before_commit("caregauge.sources.keyed_table", 2 if name in ("alerts", "activity") else 1)
+    stop_before_commit("caregauge.sources.keyed_table", job.commits_per_batch)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         run()
     run()
