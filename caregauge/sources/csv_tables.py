@@ -21,7 +21,14 @@ OBSERVATION_HEADERS = {
 }
 OBSERVATION_CSV_SCHEMA = "state_name string, place_name string, measure_name string, data_value double"
 
-_DIALECT = {"header": True, "nullValue": MISSING, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "nullValue": MISSING,
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 # By default the writer trims text and cuts timestamps to milliseconds.
 _LOSSLESS = {
     "ignoreLeadingWhiteSpace": False,

@@ -1,6 +1,8 @@
 """Sketches and fitted models against brute force and held-out figures."""
 
+from itertools import product
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,7 @@ from caregauge.queries import observations, reports
 from caregauge.queries.observations_sql import USABLE_RATES
 from caregauge.queries.reports_sql import COUNTY_HEADLINE_RATES
 from caregauge.sources.tables import Tables
-from tests.builders import table
+from tests.builders import table, write_tables
 from tests.support import data_dir, run_sql, tuples
 
 
@@ -61,7 +63,7 @@ def test_many_places_are_estimated_closely_whatever_the_repeats(spark):
 
 def _pooled_by_bisection(values: np.ndarray, noise: np.ndarray) -> tuple[float, float]:
     low, high = 0.0, 1e5
-    for _ in range(70):
+    for _ in range(140):
         between = (low + high) / 2
         mean = np.average(values, weights=1 / (noise + between))
         too_scattered = len(values) > 1 and np.sum((values - mean) ** 2 / (noise + between)) > len(values) - 1
@@ -70,6 +72,19 @@ def _pooled_by_bisection(values: np.ndarray, noise: np.ndarray) -> tuple[float,
 
 
 def test_shrunken_rates(spark, folder):
+    check_shrunken_rates(spark, folder)
+
+
+def test_shrunken_rates_with_intervals_of_very_different_widths(spark, tmp_path):
+    random, rows = Random(8), []
+    for state, place in product(range(300), range(6)):
+        value, reach = 50 + random.uniform(-1, 1) * (0, 0.01, 40)[state % 3], 10 ** random.uniform(-9, 4)
+        named = {"state_name": f"S{state}", "place_name": f"P{place % (state % 7 + 1)}"}
+        rows.append(named | {"data_value": value, "low_limit": value - reach, "high_limit": value + reach})
+    check_shrunken_rates(spark, write_tables(tmp_path, place_observations=rows, measure_catalog=[{}]))
+
+
+def check_shrunken_rates(spark, folder: str) -> None:
     expected = {}
     rates = run_sql(folder, USABLE_RATES).to_pandas().query("high_limit > low_limit")
     for _, group in rates.groupby(list(STATE_FIGURE)):

@@ -1,4 +1,5 @@
 import tempfile
+from itertools import chain, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -43,6 +44,13 @@ def test_every_double_survives_csv(spark, tmp_path):
     assert tuples(read_csv(spark, folder, "n int, x double")) == values
 
 
+def test_any_text_survives_csv(spark, tmp_path):
+    pieces = ("a", ",", '"', "\\", " ", "\t", "\r", "\n", "\x00", "\ufeff", "\u2028", "#", "🙂")
+    values = [(n, "".join(text)) for n, text in enumerate(chain(*(product(pieces, repeat=k) for k in (1, 2, 3))))]
+    folder = write_csv(inline_table(spark, values, "n int, text string"), str(tmp_path), "texts")
+    assert tuples(read_csv(spark, folder, "n int, text string", trim=False, line_breaks=True)) == values
+
+
 def test_a_rewrite_replaces_only_its_own_folder_and_keeps_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     (tmp_path / "notes.txt").write_text("keep me")
