@@ -17,7 +17,7 @@ from caregauge.queries.listing import all_queries
 from caregauge.session import LARGE_STATE_SETTINGS, build_session
 from caregauge.sources import raw_files
 from caregauge.sources.csv_tables import read_observation_csv, write_csv
-from caregauge.sources.folders import write_table
+from caregauge.sources.folders import child_names, write_table
 from caregauge.sources.tables import Tables
 from caregauge.streaming import activity, indicators, scorecard
 from caregauge.streaming.runner import stream_folder, wait_for
@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return
     spark = build_session(settings=LARGE_STATE_SETTINGS if arguments.command == "stream" else None)
-    arguments.run(Tables(spark, arguments.input), arguments)
+    arguments.run(Tables(spark, arguments.input, checked=True), arguments)
 
 
 def _parser() -> ArgumentParser:
@@ -216,6 +216,8 @@ def _merge(tables: Tables, arguments: Namespace) -> None:
 
 def _read(tables: Tables, arguments: Namespace) -> None:
     """Read the current rows of a table that a merge or stream keeps."""
+    if not child_names(tables.spark, arguments.store):
+        raise SystemExit(f"nothing is stored under {arguments.store}")
     _show_or_write(STORED_RESULTS[arguments.name](tables, arguments.store), f"current_{arguments.name}", arguments)
 
 

@@ -40,7 +40,8 @@ def band_lines(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES, every_ba
     rows = _used_rows(recipes)
     if every_band:
         nulls = [F.lit(None).alias(name) for name in ("line_no", "line", "label")]
-        placeholders = F.array(*(F.struct(*nulls, F.lit(band).alias("band")) for band in BANDS))
+        bands = sorted(set(BANDS).union(*(recipe.rules for recipe in recipes)))
+        placeholders = F.array(*(F.struct(*nulls, F.lit(band).alias("band")) for band in bands))
         rows = F.coalesce(F.concat(rows, placeholders), placeholders)
     fields = F.col("fields")
     count_field = by_kind(recipes, lambda recipe: recipe.count_field)

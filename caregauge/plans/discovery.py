@@ -63,6 +63,8 @@ def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
 def as_recipe(proposal: Sequence[Row]) -> Recipe:
     """The recipe that one layout's rows of :func:`propose_recipes` describe."""
     first = proposal[0]
+    if first.band is None or first.count_field is None:
+        raise ValueError(f"no age rows or no columns were found in file {first.example_file_id}")
     settings = ("n_fields", "total_field", "count_field", "percent_field", "heading", "head_rows")
     rules = {row.band: row.pattern for row in proposal}
     return Recipe(first.report_kind, rules, **{name: first[name] for name in settings})

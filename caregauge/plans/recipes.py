@@ -90,7 +90,7 @@ UNINSURED = Recipe(
     head_rows=30,
 )
 
-# In order of preference as the source of a band's population.
+# A band's population is taken from the first of these that has one.
 RECIPES = (POVERTY, PRIVATE, PUBLIC, UNINSURED)
 KINDS = tuple(recipe.kind for recipe in RECIPES)
 

@@ -49,16 +49,22 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder in which each input is a Parquet file or folder named ``<table>.parquet``."""
+    """A folder in which each input is a Parquet file or folder named ``<table>.parquet``.
+
+    Parquet reads a declared column that is not stored as null. With ``checked``, that is an error instead.
+    """
 
     spark: SparkSession
     folder: str
+    checked: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema."""
+        if self.checked:
+            self.check(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def check(self, *names: str) -> None:

@@ -4,6 +4,7 @@ import pytest
 
 from caregauge.cli import main
 from caregauge.session import LARGE_STATE_SETTINGS
+from caregauge.sources.tables import SchemaMismatch
 from caregauge.streaming.scorecard import read_scorecard
 from tests.builders import export_text, table, write_export_folder, write_tables
 from tests.support import tuples
@@ -22,6 +23,14 @@ def test_list_names_the_queries(capsys):
     assert "kpi_scorecard" in capsys.readouterr().out
 
 
+def test_mistaken_inputs_are_reported(spark, tmp_path):
+    table(spark, "place_observations", [{}]).drop("data_value").write.parquet(f"{tmp_path}/place_observations.parquet")
+    with pytest.raises(SchemaMismatch, match="data_value is absent"):
+        main(["load-observations", "--input", str(tmp_path), "--output", str(tmp_path)])
+    with pytest.raises(SystemExit, match="nothing is stored"):
+        main(["read", "sheets", "--store", str(tmp_path / "elsewhere")])
+
+
 def test_benchmark_table_from_a_csv_release(tmp_path):
     inputs, release = write_tables(tmp_path / "inputs", measure_catalog=[{}]), tmp_path / "release.csv"
     release.write_text("StateDesc,LocationName,Measure,Data_Value\nNorth,Ashby,Pressure,NA\nNorth,Elm,Pressure,4\n")

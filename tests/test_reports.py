@@ -68,6 +68,13 @@ def test_a_broken_download_supersedes_a_good_one(spark):
     assert tuples(profile, "band", "total_pop", "poverty_count", "private_count") == [("18 and under", 40, None, 20)]
 
 
+def test_a_recipe_may_have_bands_of_its_own(spark):
+    adults = replace(POVERTY, rules={"Adults": r"\d+ and over"})
+    good = {"file_text": export_text(("18 and over", "70", "7", "10%"))}
+    profile = band_profile(files(spark, good, good | {"county_id": 2}, {"county_id": 2, "file_text": ""}), [adults])
+    assert tuples(profile, "county_id", "band", "band_rank", "poverty_count") == [(1, "Adults", None, 7)]
+
+
 def test_a_county_gets_the_same_profile_alone_as_among_others(spark, awkward_dir):
     every_file, one_county = Tables(spark, awkward_dir).exports, F.col("county_id") == 2
     among_others = [tuple(row) for row in band_profile(every_file.repartition(5)).collect() if row.county_id == 2]
