@@ -1,6 +1,17 @@
-"""Keeping the cluster busy when a small scan feeds a lot of work."""
+"""Reading no more of a table than is needed, on as many cores as there are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range that a column spans in ``rows``.
+
+    Unlike a join, it reaches the Parquet scan. If the column rises with time, as ids and dates do, a batch
+    of recent rows then skips the older parts of the tables that it is joined with.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(low), F.lit(high))
 
 
 def use_all_cores(scanned: DataFrame, unique_key: str) -> DataFrame:

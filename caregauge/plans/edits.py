@@ -32,6 +32,11 @@ class Dashboard:
         """Supply the sheets' optional columns and work out the position of every row in every view."""
         return cls(open_sheets(sheets), sheet_views(sheets), sessions, edits)
 
+    def of_counties(self, counties: DataFrame) -> "Dashboard":
+        """Only some counties. Edits made elsewhere drop out at their first join."""
+        parts = {"sheets": self.sheets, "views": self.views, "sessions": self.sessions}
+        return replace(self, **{name: rows.join(counties, "county_id", "semi") for name, rows in parts.items()})
+
     def without_replays(self) -> "Dashboard":
         """With each edit once. Plans that only want a cell's last edit can spare this shuffle."""
         return replace(self, edits=self.edits.dropDuplicates(["edit_id"]))

@@ -1,6 +1,6 @@
 """Putting poverty and insurance beside health outcomes, as evidence for funding."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.operators.picks import top_per_group
@@ -24,7 +24,7 @@ def need_ranking(
     """Each state's ``k`` counties with the highest poverty plus uninsured rate, with supporting figures.
 
     Those are child poverty, the measures in the county ``averages`` that lie above the state's, and the goals
-    in danger on the shared sheet.
+    in danger on the shared sheet. They are worked out for the shortlisted counties only.
     """
     # Adding decimals makes equal scores compare as equal.
     need_score = F.col("poverty_percent").cast("decimal(18,15)") + F.col("uninsured_percent").cast("decimal(18,15)")
@@ -39,12 +39,16 @@ def need_ranking(
         .select(*county_year, F.col("poverty_percent").alias("child_poverty_percent"))
     )
 
-    def count_for_shortlist(rows: DataFrame, condition: Column, name: str) -> DataFrame:
-        return rows.join(shortlist, "county_id", "semi").groupBy("county_id").agg(F.count_if(condition).alias(name))
-
-    goals = score(shared_sheets(dashboard, SCORED_COLUMNS))
-    above_state = count_for_shortlist(averages, F.col("local_avg") > F.col("state_avg"), "measures_above_state")
-    in_danger = count_for_shortlist(goals, F.col("status") == "danger", "goals_in_danger")
+    above_state = (
+        averages.join(shortlist, "county_id", "semi")
+        .groupBy("county_id")
+        .agg(F.count_if(F.col("local_avg") > F.col("state_avg")).alias("measures_above_state"))
+    )
+    in_danger = (
+        score(shared_sheets(dashboard.of_counties(shortlist), SCORED_COLUMNS))
+        .groupBy("county_id")
+        .agg(F.count_if(F.col("status") == "danger").alias("goals_in_danger"))
+    )
     return (
         shortlist.join(child_poverty, county_year, "left")
         .join(above_state, "county_id", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caregauge.functions.numbers import parse_number
+from caregauge.operators.partitions import in_range_of
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.streaming.runner import start_batches
 
@@ -47,9 +48,11 @@ def start_edit_activity(
     sums = [F.sum(name).alias(name) for name in _COUNTS]
 
     def add_up(changed: DataFrame) -> None:
+        # An inner join could be skipped for lack of sessions, and a batch that is not read saves no state.
         located = changed.join(sessions.select("session_id", "county_id"), "session_id", "left")
         written = session_days.upsert(located, delete_where=F.col("county_id").isNull())
-        affected = session_days.read(matching=written.select(*_COUNTY_DAY).distinct())
+        recent = in_range_of(written, "edit_day")
+        affected = session_days.read(matching=written.select(*_COUNTY_DAY).distinct()).where(recent)
         county_days.upsert(affected.groupBy(*_COUNTY_DAY).agg(F.count("*").alias("n_sessions"), *sums))
 
     counts = flagged.dropDuplicates(["edit_id"]).groupBy(*_SESSION_DAY).agg(*sums)

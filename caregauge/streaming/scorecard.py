@@ -3,13 +3,14 @@
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, percent_of_target
 from caregauge.operators.cell_edits import keep_later_edits, last_edits, with_edited_values
 from caregauge.operators.joins import with_group_figures
+from caregauge.operators.partitions import in_range_of
 from caregauge.operators.picks import last_per_key
 from caregauge.plans.edit_history import status_steps
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, Dashboard, applied_edits
@@ -41,9 +42,10 @@ def start_scorecard(
     percent = percent_of_target(F.col("target_value"), F.col("progress"))
 
     def rescore(batch: DataFrame) -> None:
-        edits = applied_edits(replace(dashboard, edits=batch))
+        recent = in_range_of(batch, "session_id")
+        edits = applied_edits(replace(dashboard, sessions=dashboard.sessions.where(recent), edits=batch))
         goals = last_edits(edits, SESSION_GOAL, SCORED_COLUMNS, SESSION_ORDER, last_edit_id=F.max("edit_id"))
-        stored = table.read(matching=batch.select("session_id").distinct())
+        stored = table.read(matching=batch.select("session_id").distinct()).where(recent)
         latest = keep_later_edits(goals.join(dashboard.sheets, list(GOAL)), stored, _SESSION_ROW, _LAST_EDITS, "left")
         rows = score(with_edited_values(latest, SCORED_COLUMNS), thresholds)
         table.upsert(rows.withColumn("percent_of_target", percent))
@@ -69,8 +71,10 @@ def start_status_alerts(
     no_change = F.col("old_status").eqNullSafe(F.col("new_status"))
 
     def replay_goals(batch: DataFrame) -> None:
-        arrived = applied_edits(replace(dashboard, edits=batch), SCORED_COLUMNS).drop("kpi_id", "edited_at")
-        edits = materialize(_record_and_recall(arrived, f"{output_dir}/scored_edits"))
+        recent = in_range_of(batch, "session_id")
+        of_batch = replace(dashboard, sessions=dashboard.sessions.where(recent), edits=batch)
+        arrived = applied_edits(of_batch, SCORED_COLUMNS).drop("kpi_id", "edited_at")
+        edits = materialize(_record_and_recall(arrived, f"{output_dir}/scored_edits", recent))
         steps = status_steps(edits, dashboard.sheets, thresholds).where(F.col("to_replay").isNotNull())
         # Only an edit that was seen before can have an alert to withdraw.
         alerts.upsert(steps.where(F.col("seen_before") | ~no_change), delete_where=no_change)
@@ -83,7 +87,7 @@ def read_status_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return _alert_table(spark, output_dir).read()
 
 
-def _record_and_recall(arrived: DataFrame, history_dir: str) -> DataFrame:
+def _record_and_recall(arrived: DataFrame, history_dir: str, recent: Column) -> DataFrame:
     """Add edits to the history, and return each edit once that is needed to replay their goals.
 
     From a goal's earliest arrival on these are all edits, with their id as ``to_replay``. Before that, only each
@@ -94,7 +98,7 @@ def _record_and_recall(arrived: DataFrame, history_dir: str) -> DataFrame:
     arrived = write_table(arrived, history_dir, uuid.uuid4().hex)
     history = arrived.withColumn("seen_before", F.lit(False))
     if earlier_folders:
-        earlier = spark.read.schema(arrived.schema).parquet(*earlier_folders)
+        earlier = spark.read.schema(arrived.schema).parquet(*earlier_folders).where(recent)
         history = history.unionByName(earlier.withColumn("seen_before", F.lit(True)))
     starts = arrived.groupBy(*SESSION_GOAL).agg(F.min("edit_id").alias("first_arrived"))
     to_replay = F.when(F.col("edit_id") >= F.col("first_arrived"), F.col("edit_id"))

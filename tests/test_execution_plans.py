@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from caregauge.jobs.publish import county_averages
 from caregauge.operators.joins import with_group_figures
+from caregauge.operators.partitions import in_range_of
 from caregauge.plans.deliveries import delivery_lines, newest_figures
 from caregauge.plans.exports import outline, scan_exports, tidy_cells
 from caregauge.plans.profile import band_profile
 from caregauge.queries.listing import all_queries
+from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -68,6 +70,15 @@ def test_observations_are_reduced_before_they_are_shuffled(spark, awkward_dir, e
     assert "partial_sum" in up_to_the_scan.rpartition("Exchange")[2]
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_a_stored_table(spark, tmp_path, executed_plan):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for first in (0, 100):
+        stored.upsert(spark.range(first, first + 100))
+    batch = spark.range(150, 160)
+    assert "GreaterThanOrEqual(id,150)" in executed_plan(stored.read(matching=batch).where(in_range_of(batch, "id")))
+    assert stored.read().where(in_range_of(spark.range(0), "id")).isEmpty()
+
+
 def test_a_hot_group_is_split_when_its_figures_are_attached(spark, configure, executed_plan):
     configure(
         NO_BROADCASTS

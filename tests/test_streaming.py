@@ -126,6 +126,24 @@ def test_a_late_edit_withdraws_an_alert(spark, tmp_path):
         assert tuples(scorecard.read_status_alerts(spark, output)) == [(edit_id, 1, 1, "danger", "success", 1)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    catalog = table(spark, "measure_catalog", [{}])
+    members = county_members(table(spark, "counties", [{}]), table(spark, "county_places", [{}]))
+    observations = stream_folder(spark, str(landing), "place_observations")
+    query = indicators.start_county_averages(observations, catalog, output, keep_running=True)
+    try:
+        for state, value, national_avg in (("North", 2.0, 2), ("South", 4.0, 3)):
+            arrival = table(spark, "place_observations", [{"state_name": state, "data_value": value}])
+            arrival.write.parquet(str(landing), mode="append")
+            query.processAllAvailable()
+            averages = indicators.read_county_averages(catalog, members, output)
+            assert tuples(averages, "local_avg", "national_avg") == [(2, national_avg)]
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("n_files", (1, 4))
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_path, n_files):
     edits = Tables(spark, awkward_dir).edits
