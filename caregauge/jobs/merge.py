@@ -115,16 +115,15 @@ def save_edits(table: KeyedTable, dashboard: Dashboard) -> None:
 def _merge_goals(table: KeyedTable, goals: DataFrame, updated_columns: Sequence[str]) -> DataFrame:
     """Set ``updated_columns`` on every stored row of each goal, or insert the goal whole. Returns the changes."""
     kept = [name for name in NUMBER_COLUMNS if name not in updated_columns]
-    stored = F.col("stored")
-    matched = goals.join(table.read().select(*GOAL, F.struct("kpi_id", *kept).alias("stored")), list(GOAL), "left")
-    changes = matched.withColumns(
-        {
-            "kpi_id": stored["kpi_id"],
-            "change_type": F.when(stored.isNull(), "inserted").otherwise("updated"),
-            **{name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in kept},
-        }
+    goals = materialize(goals)
+    stored = table.read(matching=goals.select(*GOAL))
+    updated = stored.drop(*updated_columns).join(goals.drop(*kept), list(GOAL))
+    inserted = goals.join(stored.select(*GOAL).distinct(), list(GOAL), "anti")
+    changes = materialize(
+        updated.withColumn("change_type", F.lit("updated")).unionByName(
+            inserted.withColumn("change_type", F.lit("inserted")), allowMissingColumns=True
+        )
     )
-    changes = materialize(changes.drop("stored"))
     table.upsert(changes)
     return changes
 
