@@ -45,7 +45,9 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, cell_rows:
     rows = vectors.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
     rows = materialize(_with_unit_vectors(rows))
     points = rows.where(F.col("unit").isNotNull()).groupBy("unit")
-    points = materialize(points.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    points = points.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    at_root = {"path": F.array(F.xxhash64(F.size("unit"))), "distance": F.lit(_DIAMETER)}
+    points = materialize(points.withColumns(at_root))
     placed, levels = _build_levels(points, cell_rows)
     whole, undecided = _traverse_levels(levels, float(chord(threshold)))
     links = materialize(_links_of_nodes(placed, whole).unionByName(_links_of_cells(placed, undecided, threshold)))
@@ -83,7 +85,6 @@ def _build_levels(points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
     There is a root for each vector length. A cell that ends early stands as its own child on later levels.
     """
     node = F.element_at("path", -1).alias("node")
-    points = points.withColumns({"path": F.array(F.xxhash64(F.size("unit"))), "distance": F.lit(_DIAMETER)})
     centres = points.groupBy(node).agg(F.min_by("unit", "id").alias("centre"))
     placed, levels = [], []
     for depth in count():
@@ -149,7 +150,7 @@ def _traverse_levels(levels: list[DataFrame], reach: float) -> tuple[DataFrame,
     ends = [F.struct(f"{end}.node", f"{end}.weight", f"{end}.lowest").alias(end) for end in "ab"]
     cell_pair = [F.col("a.node").alias("left"), F.col("b.node").alias("right")]
     roots = levels[0].select(F.struct("*").alias("a"), F.struct("*").alias("b"))
-    visited = [roots.select(*ends, F.lit(False).alias("whole"))]
+    visited = [materialize(roots.select(*ends, F.lit(False).alias("whole")))]
     for level in levels[1:]:
         pairs = visited[-1].where(~F.col("whole")).select(cell_pair)
         for parent, end in (("left", "a"), ("right", "b")):
