@@ -1,4 +1,4 @@
-"""A small binary classification tree (CART with the Gini index), for tables of a few hundred labelled rows."""
+"""A small binary classification tree (CART with the Gini index), for tables of up to some thousand labelled rows."""
 
 from dataclasses import dataclass
 
@@ -16,7 +16,7 @@ class Tree:
     above: "Tree | None" = None
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 2) -> "Tree":
+    def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 8) -> "Tree":
         """Split greedily while that lowers the impurity. Ties go to the first feature and lowest threshold."""
         best, split = _impurity(labels) - 1e-9, None
         for feature, values in enumerate(features.T if max_depth else ()):

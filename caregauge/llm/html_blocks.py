@@ -38,6 +38,7 @@ _UNSEEN = _names(
     "textarea title video"
 )
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_ENDED_BY_ANY_BLOCK = _HEADINGS | {"p"}
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_WORDS = _names(
@@ -47,11 +48,13 @@ _FURNITURE_WORDS = _names(
     "recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget"
 )
+_WRAPPER_WORDS = _names("footer form header menu nav navbar sidebar")
 _CONTENT_WORDS = _names("article content entry main post story")
 _QUALIFIERS = _names("category has no tag with without")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAMED_CONTENT, _MAIN, _ARTICLE = 1, 2, 3
+_HEADLINE_DEPTH = 8
 
 
 @dataclass(frozen=True)
@@ -154,13 +157,15 @@ class _Splitter(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self._end_block()
-            for implied in ({"p", *_HEADINGS}, _SIBLINGS.get(tag, ())):
-                if tag not in _UNSEEN | _VOID and (open_block := self._open[-1][1]) in implied:
+            for implied in (_ENDED_BY_ANY_BLOCK, _SIBLINGS.get(tag, ())):
+                if tag not in _UNSEEN and tag not in _VOID and (open_block := self._open[-1][1]) in implied:
                     self.handle_endtag(open_block)
         elif tag == "a":
             self.handle_endtag("a")
         elif tag == "br":
             self._pieces.append(" ")
+        if tag == "h1":
+            self._promote_article()
         if tag not in _VOID and tag not in ("html", "head", "body"):
             _, open_block, outer = self._open[-1]
             self._open.append((tag, open_block if tag in _INLINE else tag, _enter(outer, tag, dict(attributes))))
@@ -196,6 +201,16 @@ class _Splitter(HTMLParser):
         super().close()
         self._end_block()
 
+    def _promote_article(self) -> None:
+        """An article with a top-level headline is content, even in a page wrapper named after a sidebar or a form."""
+        nearest = range(len(self._open) - 1, max(len(self._open) - _HEADLINE_DEPTH, 0), -1)
+        if article := next((depth for depth in nearest if self._open[depth][0] == "article"), None):
+            wrappers = self._open[article - 1][2].furniture & _WRAPPER_WORDS
+            self._open[article:] = [
+                (tag, open_block, replace(context, furniture=context.furniture - wrappers, content=_ARTICLE))
+                for tag, open_block, context in self._open[article:]
+            ]
+
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             link_density = min(self._linked_words / len(words), 1.0)

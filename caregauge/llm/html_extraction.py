@@ -14,14 +14,14 @@ from caregauge.llm.html_blocks import FEATURES, Block, block_features, text_bloc
 from caregauge.llm.labelled_pages import labelled_pages
 
 
-def fit_block_classifier(labelled: Iterable[tuple[str, str]]) -> Tree:
+def fit_block_classifier(labelled: Iterable[tuple[str, str]], min_leaf: int = 8) -> Tree:
     """Learn from a small table of pages and their main texts, in which each content block is one line."""
     pages, labels = [], []
     for html, main_text in labelled:
         pages.append(text_blocks(html))
         content = set(main_text.split("\n"))
         labels += [block.text in content for block in pages[-1]]
-    return Tree.fit(_feature_table(pages), np.array(labels, bool))
+    return Tree.fit(_feature_table(pages), np.array(labels, bool), min_leaf=min_leaf)
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree | None = None, separator: str = " ") -> DataFrame:

@@ -32,10 +32,14 @@ _ARTICLES = (
     to find how much water there will be under the boat.</p>
     <p>Wind and air pressure can move the real level by half a metre either way.</p>
     <p>Always leave a margin, and remember that the printed times may not allow for summer time at all.</p>""",
+    """<p>The reading group meets in the back room of the library on the first Tuesday of each month, and anyone
+    is welcome to come along, whether or not they have finished the book.</p>""",
 )
 # Articles like these can be told from furniture only where the markup says where the content is.
 _TERSE_ARTICLES = (
     "<h1>Closed today</h1><p>Snow.</p><p>Back on Friday.</p>",
+    "<p>Sold out.</p>",
+    "<h1>Photograph of the week</h1>",
     "<h1>Evening</h1><p>Low sun,</p><p>long shadows,</p><p>one late bee</p><p>in the clover.</p>",
     """<h1>Results</h1><table><tr><td>North</td><td>12</td></tr><tr><td>South</td><td>9</td></tr></table>
     <p>See the <a href="/rules">full rules</a> too.</p>""",
@@ -53,6 +57,10 @@ _PARTS = {
 }
 
 _MARKED_LAYOUTS = (
+    "<article>{article}</article>",
+    """<nav>{menu}</nav><article><header>By our own reporter</header>{article}<div class="promo">{advert}</div>
+    <footer>Filed under local news</footer><section class="comments">{comment}</section></article>""",
+    "<ul>{menu}</ul><main>{article}</main><p>{advert}</p>",
     """<header><h1>The Valley Gazette</h1><nav><ul>{menu}</ul></nav></header><div class="cookie-notice">{notice}</div>
     <main><article>{article}</article><section id="comments"><h2>Comments</h2>{comment}</section></main>
     <aside><p>{advert}</p>{links}</aside><footer>{legal}</footer>""",
@@ -63,8 +71,11 @@ _MARKED_LAYOUTS = (
     <form><label>Your address, for our weekly letter</label></form><div class="footer">{legal}</div>""",
 )
 _BARE_LAYOUTS = (
-    """<div>The Valley Gazette</div><ul>{menu}</ul><div>{article}</div>{links}<div>Advertisement</div>
-    <div><a href="#top">Back to top</a></div><div>{legal}</div><div>All rights reserved.</div>""",
+    "{article}",
+    "<div>Sign in</div><div>Help</div>{menu}{article}{menu}<div>Last updated in May</div><div>Site map</div>",
+    """<div>The Valley Gazette</div><div>Local news since 1921</div><ul>{menu}</ul><div>{article}</div>{links}
+    <div>Advertisement</div><div>Prices slashed</div><div><a href="#top">Back to top</a></div><div>{legal}</div>
+    <div>All rights reserved.</div><div>12 Mill Lane</div><div>Open daily from nine</div>""",
     """<table><tr><td>Welcome, guest</td><td>Monday 3 May</td></tr><tr><td><h3>Sections</h3>{menu}</td>
     <td>{article}</td><td>{links}<h3>Most read</h3>{links}</td></tr></table><p>Page made in 0.2 seconds</p>""",
     """<div class="menu">{menu}</div><div class="ads">{advert}</div>{article}
