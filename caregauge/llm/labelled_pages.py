@@ -23,7 +23,8 @@ _ARTICLES = (
     <p>Knead everything for five minutes, let it rest under a bowl, then roll out six rounds and cook each one
     in a dry pan until it blisters.</p>
     <p>Serve warm.</p>
-    <blockquote>Leftover rounds keep for a day in a cloth, and they make good chips when baked with oil.</blockquote>""",
+    <blockquote>Leftover rounds keep for a day in a cloth, and they make good chips when baked with
+    oil.</blockquote>""",
     """<h1>Reading a tide table</h1>
     <p>A tide table gives the time and height of each high and low water for one <a href="/port">standard port</a>,
     and every other harbour on that coast is listed as a difference from it.</p>

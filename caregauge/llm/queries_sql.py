@@ -41,7 +41,8 @@ FROM reached GROUP BY vec_id
 REPETITION_COUNTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS gram,

@@ -16,7 +16,8 @@ SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
 
 def tiktoken_encoder(ranks: dict[bytes, int]):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")

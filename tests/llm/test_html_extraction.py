@@ -31,7 +31,8 @@ def test_layouts_that_training_did_not_see(spark):
     story = f"<p>{FIRST}</p><p>{SECOND}</p>"
     cases = {
         f"""<body class="has-sidebar"><nav>{MENU}</nav><div class=ad>{OTHER}</div><article><h1>Hi</h1><p><b>Oh.<br>
-        <p>{FIRST}</p><div class="inline-advert">{OTHER}</div><p>Bye.</article><footer>{OTHER}""": f"Hi Oh. {FIRST} Bye.",
+        <p>{FIRST}</p><div class="inline-advert">{OTHER}</div><p>Bye.</article>
+        <footer>{OTHER}""": f"Hi Oh. {FIRST} Bye.",
         f"""<form id=page><main><article><header><h1>Title</h1><p>By A. Writer</header>{story}</article>
         <div id="readerComments"><article><p>{OTHER}</p></article></div></main></form>""": f"Title {FIRST} {SECOND}",
         f"""<div>{MENU}</div><div id="content">{story}<form><p>{OTHER}<button>Go</button></form></div>

@@ -49,7 +49,8 @@ def test_containment_ties_and_priority(spark):
 
 
 def test_base_phrases_stay_when_a_longer_signature_contains_them(spark, tmp_path):
-    texts = ["é_Apache  LICENSE 2.0; lesser general-public license", "MİT license, émit license", "mit license " * 30_000]
+    texts = ["é_Apache  LICENSE 2.0; lesser general-public license", "MİT license, émit license"]
+    texts.append("mit license " * 30_000)
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(license_findings(spark, str(tmp_path))) == [
         (0, 9, 2, 1, 6, "apache,gpl", "apache,apache-2.0,gpl,lgpl", 0.95),

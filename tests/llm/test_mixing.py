@@ -44,7 +44,8 @@ def test_equals_sorting_each_source_by_its_keys(spark):
 
 
 def test_odd_rows_are_mixed_whole(spark):
-    rows = [(1, "a", None), (2, "b", ""), (3, None, "x y"), (3, None, "x y"), (None, "a", "### 123"), (4, "a", "w " * 99_999)]
+    rows = [(1, "a", None), (2, "b", ""), (3, None, "x y"), (3, None, "x y"), (None, "a", "### 123")]
+    rows.append((4, "a", "w " * 99_999))
     docs = with_clashes(inline_table(spark, rows, DOCS), "size key row band copies")
     mixed = mix(docs, Mixture(budget=2, max_epochs=2))
     assert mixed.columns == docs.columns

@@ -47,7 +47,8 @@ def test_held_out_toxicity(spark):
 
 
 def test_token_digests(spark, folder):
-    encode, rows = tiktoken_encoder(queries.read_vocabulary(spark).ranks), by_id(queries.token_round_trip(spark, folder))
+    encode = tiktoken_encoder(queries.read_vocabulary(spark).ranks)
+    rows = by_id(queries.token_round_trip(spark, folder))
     for doc in queries.read_table(spark, folder, "documents").collect():
         ids = encode(doc.text)
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc.text)]

@@ -62,6 +62,7 @@ def test_odd_rows(spark):
     ids = [*range(len(ODD_TEXTS)), 20, 20, 21, None, 30, 31]
     cut = remove_repeated_spans(with_clashes(documents(spark, texts, ids), "holder spans span removed"))
     assert cut.columns == ["doc_id", "text", "holder", "spans", "span", "removed", "n_sentences", "n_removed"]
-    expected = [(None, passage), *enumerate(ODD_TEXTS), (20, passage), (20, passage), (21, ""), (30, long_text), (31, "")]
+    expected = [(None, passage), *enumerate(ODD_TEXTS), (20, passage), (20, passage), (21, "")]
+    expected += [(30, long_text), (31, "")]
     assert tuples(cut, "doc_id", "text") == expected
     assert remove_repeated_spans(documents(spark, [])).collect() == []
