@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,26 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str],
     return join_null_safe(rows, figures, keys, how)
 
 
+def fan_out_join(owners: DataFrame, owner_id: str, rows: DataFrame, keys: Sequence[str], share: int = 8) -> DataFrame:
+    """Give every owner the rows with its keys, spreading a key that has many owners over many tasks.
+
+    Adaptive execution splits a join by the size of its inputs, not by how they multiply. Here each key gets a salt
+    for every ``share`` owners, and its rows are copied for each salt, which costs a ``share``-th of the output.
+    """
+    salts = owners.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
+    salted = with_group_figures(owners, salts, keys).withColumn("_salt", F.pmod(F.xxhash64(owner_id), "_salts"))
+    copied = with_group_figures(rows, salts, keys).withColumn("_salt", _each_below(F.col("_salts")))
+    return salted.drop("_salts").join(never_broadcast(copied.drop("_salts")), [*keys, "_salt"]).drop("_salt")
+
+
+def every_combination(owners: DataFrame, owner_id: str, choices: DataFrame) -> DataFrame:
+    """Every owner with every choice, for results that are such a grid. Neither side has to fit in memory."""
+    n_blocks = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_blocks = owners.withColumn("_block", F.pmod(F.xxhash64(owner_id), n_blocks))
+    copied = choices.withColumn("_block", _each_below(F.lit(n_blocks)))
+    return in_blocks.join(never_broadcast(copied), "_block").drop("_block")
+
+
 def never_broadcast(side: DataFrame) -> DataFrame:
     """Make the next join shuffle. Spark sizes exploded rows by their input, and might broadcast far too many."""
     return side.hint("merge")
@@ -39,3 +59,7 @@ def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str, null_safe:
     if null_safe:
         return reduce(lambda left, right: join_null_safe(left, right, keys, how), tables)
     return reduce(lambda left, right: left.join(right, list(keys), how), tables)
+
+
+def _each_below(limit: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), limit - 1))

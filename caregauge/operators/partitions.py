@@ -14,6 +14,14 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(F.lit(low), F.lit(high))
 
 
+def among_values_of(rows: DataFrame, column: str, max_listed: int = 1_000) -> Column:
+    """Like :func:`in_range_of` for a column whose values scatter: it lists them, as long as they are few."""
+    values = [value for (value,) in rows.select(column).distinct().take(max_listed + 1)]
+    if len(values) > max_listed:
+        return in_range_of(rows, column)
+    return F.col(column).isin(values)
+
+
 def use_all_cores(scanned: DataFrame, unique_key: str) -> DataFrame:
     """Spread a table whose scan would leave most cores idle.
 

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, which is removed again when the application ends."""
+    """A new folder under ``spark.checkpoint.dir``, which is removed when its scope or the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
@@ -19,9 +24,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _SCOPED_FOLDERS.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Nothing that reads them may outlive it."""
+    made: list[str] = []
+    outer = _SCOPED_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(outer)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table.
 
@@ -46,6 +67,41 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_files(scanned: DataFrame) -> int:
+    """The number of files behind a scan. Their paths stay in the JVM."""
+    return len(scanned._jdf.inputFiles())
+
+
+def listed_files(scanned: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, spelt as a file scan spells it. The paths stay in the JVM."""
+    spark = scanned.sparkSession
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    uris = spark._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+    listed = spark._jsparkSession.createDataset(uris.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path"))
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def modification_time(spark: SparkSession, path: str) -> datetime:
     """When a file was last written."""
     file_system, location = _locate(spark, path)

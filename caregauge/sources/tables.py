@@ -17,6 +17,7 @@ SCHEMAS = {
     ),
     "observation_files": "delivery_id bigint, file_name string, delivered_at timestamp_ntz, file_text string",
     "measure_catalog": "measure_name string, category string, target_value double",
+    "measure_directions": "measure_name string, better string",
     "counties": "county_id bigint, county_name string, state_name string",
     "county_places": "county_id bigint, place_name string",
     "manual_rows": (
@@ -41,6 +42,8 @@ SCHEMAS = {
         "raw_value string, edited_at timestamp_ntz, received_at timestamp_ntz"
     ),
 }
+# What is known of a report export that has not been filed under its county, year and kind.
+DOWNLOAD_SCHEMA = "file_id bigint, file_name string, downloaded_at timestamp_ntz, file_text string"
 
 
 class SchemaMismatch(ValueError):
@@ -91,6 +94,10 @@ class Tables:
     def catalog(self) -> DataFrame:
         return self.read("measure_catalog")
 
+    @property
+    def directions(self) -> DataFrame:
+        return self.read("measure_directions")
+
     @property
     def counties(self) -> DataFrame:
         return self.read("counties")
@@ -107,6 +114,10 @@ class Tables:
     def exports(self) -> DataFrame:
         return use_all_cores(self.read("report_files"), "file_id")
 
+    @property
+    def downloads(self) -> DataFrame:
+        return self.exports.select(StructType.fromDDL(DOWNLOAD_SCHEMA).names)
+
     @property
     def sheets(self) -> DataFrame:
         """The KPI sheets with the columns they were stored with, since two of them are optional."""
@@ -125,8 +136,8 @@ class Tables:
         return self.read("cell_edits")
 
 
-def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few literal rows. Passed as Arrow, they become part of the plan and need no Python worker."""
-    declared = StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
     return spark.createDataFrame(pa.table(columns), declared)
