@@ -1,46 +1,54 @@
-"""Sums of products for every pair of columns, the input of correlations, regressions and principal components."""
+"""Sums of products for pairs of variables, the input of correlations, regressions and principal components."""
 
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_BATCHES_AT_ONCE = 10
+_BATCHES_AT_ONCE = 4
+_MAX_CELLS = 1 << 22
 
 
-def pairwise_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """For each group and pair of column indexes ``a <= b``, sums over the rows in which both are non-null.
+def pairwise_moments(rows: DataFrame, variables: str, by: Sequence[str] = ()) -> DataFrame:
+    """For each group and pair of variable numbers ``a <= b`` that some row has together, sums over those rows.
 
-    The sums are ``n``, ``sum_a``, ``sum_b``, ``sum_aa``, ``sum_bb`` and ``sum_ab``. Each task gets them from
-    four matrix products and sends on one small table per group, so rows are never expanded into pairs.
-    The ``by`` columns hold no nulls and take few values.
+    ``variables`` names an ``array<struct<number: int, value: double>>`` of the values that a row has. The sums
+    are ``n``, ``sum_a``, ``sum_b``, ``sum_aa``, ``sum_bb`` and ``sum_ab``. Tasks get them from four matrix
+    products, so rows are never expanded into pairs. The ``by`` columns hold no nulls.
     """
-    columns, by = list(columns), list(by)
-
-    def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {}
+    by = list(by)
+
+    def sum_rows(lists: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+        numbers, column = np.unique(lists.flatten().field("number").to_numpy(), return_inverse=True)
+        # Rows with little in common are summed apart, which keeps the matrices dense and small.
+        is_sparse = len(numbers) * len(lists) > 4 * len(column)
+        if is_sparse and len(numbers) * max(len(numbers), len(lists)) > _MAX_CELLS:
+            yield from sum_rows(lists[: len(lists) // 2])
+            yield from sum_rows(lists[len(lists) // 2 :])
+            return
+        known, values = np.zeros((2, len(lists), len(numbers)))
+        cells = pc.list_parent_indices(lists).to_numpy(), column
+        known[cells], values[cells] = 1, lists.flatten().field("value").to_numpy()
+        n, sums, squares, cross = known.T @ known, values.T @ known, (values**2).T @ known, values.T @ values
+        a, b = np.nonzero(np.triu(n))
+        figures = (n[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], cross[a, b])
+        yield {"a": numbers[a], "b": numbers[b], **dict(zip(_SUMS, figures))}
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            batch = pd.concat(chunk)
-            matrix = batch[columns].to_numpy(dtype=float)
-            all_known, all_values = ~np.isnan(matrix) * 1.0, np.nan_to_num(matrix)
-            for key, members in (batch.groupby(by).indices if by else {(): slice(None)}).items():
-                known, values = all_known[members], all_values[members]
-                products = [known.T @ known, values.T @ known, (values**2).T @ known, values.T @ values]
-                totals[key] = totals.get(key, 0) + np.stack(products)
-        a, b = np.triu_indices(len(columns))
-        tables = []
-        for key, (n, sums, squares, cross) in totals.items():
-            figures = (n[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], cross[a, b])
-            group = dict(zip(by, key if isinstance(key, tuple) else (key,)))
-            tables.append(pd.DataFrame({**group, "a": a, "b": b, **dict(zip(_SUMS, figures))}))
-        if tables:
-            yield pd.concat(tables)
+            batch = pa.concat_batches(chunk)
+            groups = batch.select(by).to_pandas().groupby(by).indices.values() if by else [np.arange(len(batch))]
+            for members in groups:
+                for sums in sum_rows(batch[variables].take(members)):
+                    group = {name: pa.repeat(batch[name][members[0]], len(sums["a"])) for name in by}
+                    yield pa.record_batch(group | sums)
 
     types = dict(rows.select(*by).dtypes) | {"a": "int", "b": "int"} | dict.fromkeys(_SUMS, "double")
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    partial = rows.select(*by, *columns).mapInPandas(sum_partition, schema)
+    partial = rows.select(*by, variables).mapInArrow(sum_partition, schema)
     return partial.groupBy(*by, "a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.labels import spelling_key, word_set
-from caregauge.operators.joins import with_group_figures
+from caregauge.operators.joins import every_combination, with_group_figures
 from caregauge.operators.picks import first_per_key
 from caregauge.plans.benchmarks import place_tallies
-from caregauge.plans.observations import PLACE, catalog_measures
+from caregauge.plans.observations import PLACE
 from caregauge.plans.scopes import county_members, local_totals
 from caregauge.sources.folders import materialize
 
@@ -20,8 +20,7 @@ def dropped_measures(
     local = local_totals(place_rows, county_members(counties, county_places), ["measure_name"]).drop("state_name")
     states = place_rows.groupBy("state_name", "measure_name").agg(F.sum("n_values").alias("state_values"))
     nation = states.groupBy("measure_name").agg(F.sum("state_values").alias("national_values"))
-    measures = F.lit(catalog_measures(catalog)).cast("array<string>")
-    expected = counties.select("county_id", "state_name", F.explode(measures).alias("measure_name"))
+    expected = every_combination(counties.drop("county_name"), "county_id", catalog.select("measure_name"))
     missing = with_group_figures(expected, local, ["county_id", "measure_name"], "left").where(
         F.coalesce("local.n_values", F.lit(0)) == 0
     )

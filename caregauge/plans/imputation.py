@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import is_percent
 from caregauge.operators.moments import pairwise_moments
-from caregauge.plans.observations import CRUDE_FIGURE, PLACE, catalog_measures, catalogued, crude_figures
+from caregauge.plans.observations import CRUDE_FIGURE, PLACE, catalogued, crude_figures, numbered_measures
 from caregauge.sources.folders import materialize
 
 _BASELINE_FOLDS = 4
@@ -32,11 +32,13 @@ _RIDGE_PRIOR = 30
 
 _CELL = ["fold", "state_name", "measure_name", "data_year"]
 _MODEL = ["fold", "measure_no", "has_history"]
+_MODEL_SCHEMA = "fold bigint, measure_no int, has_history boolean, numbers array<int>, values array<double>"
+# Measures are numbered from 1, which leaves this number for the variable that is predicted.
+_SURPRISE_NO = 0
 
 
 def estimate_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every current crude figure of a catalogued measure, withheld or not, with an ``estimate`` from 0 to 100."""
-    measures = catalog_measures(catalog)
     value = F.col("data_value")
     figures = materialize(
         crude_figures(catalogued(observations, catalog)).withColumns(
@@ -44,11 +46,11 @@ def estimate_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     departures = figures.join(_baselines(figures), _CELL).withColumn("departure", F.col("known") - F.col("baseline"))
-    features = [f"departure_{index}" for index in range(len(measures))]
-    examples = materialize(_with_features(departures, measures, features))
-    correction = sum((F.col(name) * F.get("coefficients", index) for index, name in enumerate(features)), F.lit(0.0))
+    examples = materialize(_with_features(departures.join(numbered_measures(catalog), "measure_name")))
+    terms = F.map_zip_with(F.map_from_entries("features"), "coefficients", lambda _, x, c: F.zeroifnull(x * c))
+    correction = F.aggregate(F.map_values(terms), F.lit(0.0), lambda total, term: total + term)
     estimate = (F.col("expected") + F.coalesce(correction, F.lit(0.0))) / _SCALE
-    return examples.join(materialize(_fit(examples, features)), _MODEL, "left").select(
+    return examples.join(materialize(_fit(examples)), _MODEL, "left").select(
         *CRUDE_FIGURE, value, F.round(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0)), 4).alias("estimate")
     )
 
@@ -74,12 +76,9 @@ def _baselines(figures: DataFrame) -> DataFrame:
     return materialize(joined.select(*_CELL, F.rint(baseline).alias("baseline")))
 
 
-def _with_features(departures: DataFrame, measures: list[str], features: list[str]) -> DataFrame:
-    """Add the place's mean departure on each measure. For the figure's own measure, its own year is left out."""
+def _with_features(departures: DataFrame) -> DataFrame:
+    """Add ``features``: the place's mean departure on each of its measures, without the figure's own year."""
     departure, measure_no = F.col("departure"), F.col("measure_no")
-    departures = departures.withColumn(
-        "measure_no", (F.array_position(F.lit(measures).cast("array<string>"), F.col("measure_name")) - 1).cast("int")
-    )
     in_measure = Window.partitionBy(*PLACE, "measure_no")
     total, count = F.sum(departure).over(in_measure), F.count(departure).over(in_measure)
     other_years = count - departure.isNotNull().cast("int")
@@ -91,7 +90,7 @@ def _with_features(departures: DataFrame, measures: list[str], features: list[st
     figure = F.struct(
         "measure_name", "measure_no", "data_year", "data_value", "baseline", departure, "own", "has_history"
     )
-    means = (F.max(F.when(measure_no == index, F.col("mean"))) for index in range(len(measures)))
+    feature = F.struct(measure_no.alias("number"), F.col("mean").alias("value"))
     places = (
         departures.repartition(*PLACE)
         .withColumns(
@@ -102,35 +101,41 @@ def _with_features(departures: DataFrame, measures: list[str], features: list[st
             }
         )
         .groupBy(*PLACE, "fold")
-        .agg(F.collect_list(figure).alias("figures"), *(value.alias(name) for name, value in zip(features, means)))
+        .agg(F.collect_list(figure).alias("figures"), F.sort_array(F.collect_set(feature)).alias("features"))
     )
     own = F.col("own")
-    leaving_own_year_out = {
-        name: F.when(measure_no == index, own).otherwise(F.coalesce(name, F.lit(0.0)))
-        for index, name in enumerate(features)
-    }
+    features = F.transform(
+        "features", lambda each: F.when(each["number"] == measure_no, each.withField("value", own)).otherwise(each)
+    )
     return (
-        places.select(*PLACE, "fold", *features, F.inline("figures"))
-        .withColumns({**leaving_own_year_out, "expected": F.col("baseline") + own, "surprise": departure - own})
+        places.select(*PLACE, "fold", "features", F.inline("figures"))
+        .withColumns({"features": features, "expected": F.col("baseline") + own, "surprise": departure - own})
         .drop("baseline", "departure", "own")
     )
 
 
-def _fit(examples: DataFrame, features: list[str]) -> DataFrame:
-    """Ridge ``coefficients`` for each fold and measure, separately for figures with and without other years."""
-    size = len(features)
+def _fit(examples: DataFrame) -> DataFrame:
+    """Ridge ``coefficients`` for each fold and measure, separately for figures with and without other years.
+
+    A model has a coefficient, by measure number, only for the measures that occur beside its own.
+    """
 
     def solve(moments: pd.DataFrame) -> pd.DataFrame:
-        products = np.zeros((size + 1, size + 1))
-        np.add.at(products, (moments["a"], moments["b"]), moments["sum_ab"])
+        numbers = np.unique(moments["a"])
+        products = np.zeros((len(numbers), len(numbers)))
+        np.add.at(products, (numbers.searchsorted(moments["a"]), numbers.searchsorted(moments["b"])), moments["sum_ab"])
         products += np.triu(products, 1).T
-        gram, n = products[:size, :size], moments.loc[(moments["a"] == size), "n"].sum()
+        gram, n = products[1:, 1:], moments.loc[moments["b"] == _SURPRISE_NO, "n"].sum()
         penalty = _RIDGE_PRIOR * np.diag(gram.diagonal() / n + 1)
-        return moments[_MODEL].head(1).assign(coefficients=[np.linalg.solve(gram + penalty, products[:size, size])])
+        values = np.linalg.solve(gram + penalty, products[0, 1:])
+        return moments[_MODEL].head(1).assign(numbers=[numbers[1:]], values=[values])
 
-    moments = pairwise_moments(examples.where(F.col("surprise").isNotNull()), [*features, "surprise"], _MODEL)
+    surprise = F.struct(F.lit(_SURPRISE_NO).alias("number"), F.col("surprise").alias("value"))
+    known = examples.where(F.col("surprise").isNotNull()).withColumn("variables", F.array_append("features", surprise))
+    moments = pairwise_moments(known, "variables", _MODEL)
     return (
         _lent_to_earlier_folds(moments.select(*_MODEL, "a", "b", "n", "sum_ab"), _TRAINING_FOLDS)
         .groupBy(*_MODEL)
-        .applyInPandas(solve, "fold bigint, measure_no int, has_history boolean, coefficients array<double>")
+        .applyInPandas(solve, _MODEL_SCHEMA)
+        .select(*_MODEL, F.map_from_arrays("numbers", "values").alias("coefficients"))
     )

@@ -1,10 +1,10 @@
 """The place-level observations: current figures, and what is wrong with the raw ones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import is_percent
-from caregauge.operators.ordered import has_large_group
+from caregauge.operators.ordered import in_order, position
 from caregauge.operators.picks import last_per_key
 
 PLACE = ("state_name", "place_name")
@@ -13,8 +13,6 @@ CRUDE_FIGURE = (*PLACE, "measure_name", "data_year")
 LOAD_ORDER = ("loaded_at", "obs_id")
 READINGS = ("data_value", "low_limit", "high_limit", "population")
 
-MAX_CATALOG_MEASURES = 1_000
-
 
 def lacks_key() -> Column:
     """Whether a row has a null in any of the columns that identify a figure."""
@@ -26,34 +24,19 @@ def catalogued(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     return observations.join(catalog, "measure_name", "semi")
 
 
-def catalog_measures(catalog: DataFrame) -> list[str]:
-    """The catalog's measure names in order, for plans that need a column or a literal for each."""
-    names = sorted(row.measure_name for row in catalog.select("measure_name").take(MAX_CATALOG_MEASURES + 1))
-    if len(names) > MAX_CATALOG_MEASURES:
-        raise ValueError(f"this job handles catalogs of up to {MAX_CATALOG_MEASURES} measures")
-    return names
+def numbered_measures(catalog: DataFrame) -> DataFrame:
+    """Each catalogued ``measure_name`` with its ``measure_no``, from 1 in code point order."""
+    numbered = in_order(catalog.select("measure_name"), [], ["measure_name"], measure_no=position())
+    return numbered.withColumn("measure_no", F.col("measure_no").cast("int"))
 
 
 def current_observations(observations: DataFrame) -> DataFrame:
     """The last loaded version of each figure, whatever its value, and ``n_versions``, its distinct versions.
 
-    Rows without a full key are left out. The result is clustered by measure, so that storing it by measure
-    makes few files. One shuffle serves both the clustering and a window, unless some figure has too many rows
-    for one task; then the versions are first reduced by aggregation.
+    Rows without a full key are left out. Every task reduces its own rows, however many a figure has.
     """
     keyed = observations.where(~lacks_key()).select(*FIGURE, "obs_id", *READINGS, "loaded_at")
-    figure_hash = F.xxhash64(*FIGURE)
-    if has_large_group(keyed, FIGURE):
-        current = last_per_key(keyed, FIGURE, LOAD_ORDER, n_versions=F.count_distinct("obs_id"))
-        return current.repartitionByRange("measure_name", figure_hash)
-    versions = Window.partitionBy("figure_hash", *FIGURE).orderBy(*LOAD_ORDER)
-    return (
-        keyed.withColumn("figure_hash", figure_hash)
-        .repartitionByRange("measure_name", "figure_hash")
-        .withColumns({"n_versions": F.dense_rank().over(versions), "next_obs_id": F.lead("obs_id").over(versions)})
-        .where(F.col("next_obs_id").isNull())
-        .select(*keyed.columns, F.col("n_versions").cast("bigint"))
-    )
+    return last_per_key(keyed, FIGURE, LOAD_ORDER, n_versions=F.count_distinct("obs_id"))
 
 
 def current_values(observations: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.operators.joins import with_group_figures
 from caregauge.operators.medians import median_and_deviation
 from caregauge.operators.moments import pairwise_moments
-from caregauge.plans.observations import CRUDE_FIGURE, PLACE, catalog_measures, catalogued, crude_figures, usable_rates
+from caregauge.plans.observations import CRUDE_FIGURE, PLACE, catalogued, crude_figures, numbered_measures, usable_rates
 from caregauge.sources.folders import materialize
 
 STATE_FIGURE = ("state_name", "measure_name", "data_year")
@@ -65,21 +66,22 @@ def place_outliers(observations: DataFrame, min_places: int = 5, cut_off: float
 
 def measure_correlations(observations: DataFrame, catalog: DataFrame, min_places: int = 3) -> DataFrame:
     """The Pearson correlation of every two catalogued measures, by year, over the places that have both."""
-    measures = catalog_measures(catalog)
-    places, columns = _latest_values(usable_rates(observations, catalog), [*PLACE, "data_year"], measures)
-    n, names = F.col("n"), F.lit(measures).cast("array<string>")
+    measures, n = numbered_measures(catalog), F.col("n")
+    places = _latest_values(usable_rates(observations, catalog), [*PLACE, "data_year"], measures)
 
     def scatter(x: str, y: str) -> Column:
         return n * F.col(f"sum_{x}{y}") - F.col(f"sum_{x}") * F.col(f"sum_{y}")
 
     both_vary = reduce(operator.and_, (scatter(x, x) > _NOISE * n * F.col(f"sum_{x}{x}") for x in "ab"))
     return (
-        pairwise_moments(places, columns, ["data_year"])
+        pairwise_moments(places, "values", ["data_year"])
         .where((F.col("a") < F.col("b")) & (n >= min_places))
+        .join(measures.toDF("measure_a", "a"), "a")
+        .join(measures.toDF("measure_b", "b"), "b")
         .select(
             "data_year",
-            F.get(names, "a").alias("measure_a"),
-            F.get(names, "b").alias("measure_b"),
+            "measure_a",
+            "measure_b",
             n.cast("bigint").alias("n_places"),
             F.when(both_vary, scatter("a", "b") / F.sqrt(scatter("a", "a") * scatter("b", "b"))).alias("correlation"),
         )
@@ -91,42 +93,40 @@ def health_index(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A measure that a place lacks counts as average. Only the measures-by-measures matrix leaves the cluster.
     """
-    places, columns = _latest_values(usable_rates(observations, catalog), PLACE, catalog_measures(catalog))
-    places = materialize(places)
-    means, weights = _first_component(pairwise_moments(places, columns).collect(), len(columns))
-    terms = [F.zeroifnull((F.col(name) - mean) * weight) for name, mean, weight in zip(columns, means, weights)]
-    return places.select(
-        *PLACE,
-        F.size(F.array_compact(F.array(*columns))).alias("n_measures"),
-        sum(terms, F.lit(0.0)).alias("health_index"),
+    places = materialize(_latest_values(usable_rates(observations, catalog), PLACE, numbered_measures(catalog)))
+    component = places.sparkSession.createDataFrame(_first_component(pairwise_moments(places, "values").toArrow()))
+    term = ((F.col("value") - F.col("mean")) * F.col("weight")).cast("decimal(28, 14)")
+    return (
+        places.select(*PLACE, F.inline("values"))
+        .join(component, "number")
+        .groupBy(*PLACE)
+        .agg(F.count("*").cast("int").alias("n_measures"), F.sum(term).cast("double").alias("health_index"))
     )
 
 
-def _latest_values(rates: DataFrame, by: Sequence[str], measures: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """One row per group with a column for each measure's value of the latest year, and those columns' names.
+def _latest_values(rates: DataFrame, by: Sequence[str], measures: DataFrame) -> DataFrame:
+    """One row per group with ``values``: the number of each measure that it has, and its latest value.
 
     Values are given in tenths. Published values then are whole numbers, whose sums have no rounding error.
     """
-    columns = [f"measure_{index}" for index in range(len(measures))]
-    latest = (
-        (10 * F.max_by("data_value", F.when(F.col("measure_name") == measure, F.col("data_year")))).alias(name)
-        for name, measure in zip(columns, measures)
-    )
-    return rates.groupBy(*by).agg(F.count("*").alias("n_rates"), *latest), columns
-
-
-def _first_component(moments: list[Row], size: int) -> tuple[list[float], list[float]]:
-    """Each variable's mean, and its loading divided by its standard deviation."""
-    means, scales = np.zeros(size), np.zeros(size)
-    for own in (row for row in moments if row.a == row.b and row.n > 0):
-        means[own.a] = own.sum_a / own.n
-        variance = own.sum_aa / own.n - means[own.a] ** 2
-        scales[own.a] = variance**-0.5 if variance > _NOISE * own.sum_aa / own.n else 0.0
-    if not scales.any():
-        return means.tolist(), scales.tolist()
-    scatter = np.zeros((size, size))
-    for pair in moments:
-        mean_a, mean_b = means[pair.a], means[pair.b]
-        scatter[pair.a, pair.b] = pair.sum_ab - mean_b * pair.sum_a - mean_a * pair.sum_b + pair.n * mean_a * mean_b
-    loadings = np.linalg.eigh(scatter * np.outer(scales, scales), UPLO="U").eigenvectors[:, -1]
-    return means.tolist(), (scales * (loadings if loadings.sum() >= 0 else -loadings)).tolist()
+    reading = F.struct(F.col("measure_no").alias("number"), "data_year", (10 * F.col("data_value")).alias("value"))
+    groups = rates.join(measures, "measure_name").groupBy(*by).agg(F.sort_array(F.collect_list(reading)).alias("all"))
+    latest = F.filter("all", lambda each, at: ~each["number"].eqNullSafe(F.get("all", at + 1)["number"]))
+    return groups.select(*by, F.transform(latest, lambda each: each.dropFields("data_year")).alias("values"))
+
+
+def _first_component(moments: pa.Table) -> pa.Table:
+    """Each variable's ``number``, its ``mean``, and as ``weight`` its loading divided by its standard deviation."""
+    numbers = np.unique(moments["a"])
+    a, b = (np.searchsorted(numbers, moments[name]) for name in "ab")
+    n, sum_a, sum_b, sum_ab = (moments[name].to_numpy() for name in ("n", "sum_a", "sum_b", "sum_ab"))
+    own = np.flatnonzero(a == b)[np.argsort(a[a == b])]
+    means, mean_squares = sum_a[own] / n[own], sum_ab[own] / n[own]
+    variances = mean_squares - means**2
+    weights = np.where(variances > _NOISE * mean_squares, variances, np.inf) ** -0.5
+    if weights.any():
+        scatter = np.zeros((len(numbers), len(numbers)))
+        scatter[a, b] = sum_ab - means[b] * sum_a - means[a] * sum_b + n * means[a] * means[b]
+        loadings = np.linalg.eigh(scatter * np.outer(weights, weights), UPLO="U").eigenvectors[:, -1]
+        weights *= loadings if loadings.sum() >= 0 else -loadings
+    return pa.table({"number": numbers, "mean": means, "weight": weights})
