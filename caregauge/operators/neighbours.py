@@ -4,6 +4,9 @@ The points next to a location along a space-filling curve give a radius within w
 lie. The location then searches the few grid cells that this radius reaches, on a grid whose cells are
 about that wide. Dense regions get fine grids and sparse regions coarse ones, so the work for a point does
 not grow with the density around it.
+
+A cell lists only the bounding boxes of short runs of points along the curve. A location narrows its radius by
+those boxes before any points are joined, so a far-off location with a huge radius still opens few runs.
 """
 
 from collections.abc import Sequence
@@ -12,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.geometry import EPSILON, euclidean, z_order
-from caregauge.operators.joins import never_broadcast, with_group_figures
+from caregauge.operators.joins import fan_out_join, with_group_figures
 from caregauge.operators.picks import top_per_group
 from caregauge.sources.folders import materialize
 
+_RUN_LENGTH = 16
+_RUNS_PER_TASK = 1024
+
 
 def nearest_neighbours(
     points: DataFrame, id_column: str, coordinates: Sequence[str], k: int, extent: float
@@ -28,20 +34,16 @@ def nearest_neighbours(
     # Ties go by id, so only the first few points at one location can be anyone's neighbour.
     targets = top_per_group(points.select(id_column, *coordinates), coordinates, [id_column], wanted, "_copy_no")
     targets = materialize(_with_search_radius(targets, coordinates, wanted, extent))
-    locations = targets.where(F.col("_copy_no") == 1)
-    # Widths are powers of two between EPSILON and the extent: a few dozen at most.
-    widths = [width for (width,) in locations.select("_width").distinct().collect()]
-
-    cells = [f"_{name}_cell" for name in coordinates]
-    filed = targets.withColumn("_width", F.explode(F.lit(widths).cast("array<double>"))).select(
-        "_width",
-        *(F.floor(F.col(name) / F.col("_width")).alias(cell) for name, cell in zip(coordinates, cells)),
-        F.col(id_column).alias("neighbour"),
-        F.struct(*coordinates).alias("_other"),
+    locations = targets.where(F.col("_copy_no") == 1).select(*coordinates, "_radius", "_width")
+    target = F.struct(F.col(id_column).alias("neighbour"), F.struct(*coordinates).alias("_other"))
+    runs = targets.groupBy("_run").agg(
+        F.collect_list(target).alias("_in"),
+        F.struct(*(F.min(name).alias(name) for name in coordinates)).alias("_low"),
+        F.struct(*(F.max(name).alias(name) for name in coordinates)).alias("_high"),
     )
     in_reach = (
-        _cells_in_reach(locations, coordinates, cells)
-        .join(never_broadcast(filed), ["_width", *cells])
+        with_group_figures(_runs_in_reach(locations, runs, coordinates, wanted), runs.select("_run", "_in"), ["_run"])
+        .select(*coordinates, "_radius", F.inline("_in"))
         .withColumn("distance", _distance_to(F.col("_other"), coordinates))
         .where(F.col("distance") <= F.col("_radius"))
     )
@@ -62,19 +64,46 @@ def _distance_to(other: Column, coordinates: Sequence[str]) -> Column:
     return euclidean(F.col(name) - other[name] for name in coordinates)
 
 
+def _runs_in_reach(locations: DataFrame, runs: DataFrame, coordinates: Sequence[str], wanted: int) -> DataFrame:
+    """Each location with every ``_run`` whose box its ``_radius`` reaches, after narrowing that radius."""
+    # Widths are powers of two between EPSILON and the extent: a few dozen at most.
+    widths = F.lit([width for (width,) in locations.select("_width").distinct().collect()]).cast("array<double>")
+    cells = [f"_{name}_cell" for name in coordinates]
+
+    def cell_of(point: Column) -> Column:
+        return F.struct(*(F.floor(point[name] / F.col("_width")).alias(cell) for name, cell in zip(coordinates, cells)))
+
+    occupied = F.inline(F.array_distinct(F.transform("_in._other", cell_of)))
+    boxes = runs.withColumns({"_width": F.explode(widths), "_suffices": F.size("_in") >= wanted})
+    filed = boxes.select("_run", "_low", "_high", "_suffices", "_width", occupied)
+    searches = _cells_in_reach(locations, coordinates, cells)
+    met = fan_out_join(filed, "_run", searches, ["_width", *cells], _RUNS_PER_TASK)
+    sides = [(F.col("_low")[name] - F.col(name), F.col(name) - F.col("_high")[name]) for name in coordinates]
+    near = euclidean(F.greatest(below, above, F.lit(0.0)) for below, above in sides)
+    far = euclidean(F.least(below, above) for below, above in sides) + EPSILON
+    radius = F.least("_radius", F.when(F.col("_suffices"), far))
+    met = met.where(near <= F.col("_radius")).select(*coordinates, "_run", near.alias("_near"), radius.alias("_radius"))
+    met = materialize(met.distinct())
+    narrowed = met.groupBy(*coordinates).agg(F.min("_radius").alias("_radius"))
+    return with_group_figures(met.drop("_radius"), narrowed, coordinates).where(F.col("_near") <= F.col("_radius"))
+
+
 def _with_search_radius(targets: DataFrame, coordinates: Sequence[str], wanted: int, extent: float) -> DataFrame:
-    """Add a ``_radius`` that is sure to hold ``wanted`` targets, and the ``_width`` of the grid to search.
+    """Add a ``_radius`` that is sure to hold ``wanted`` targets, the ``_width`` of the grid to search, and a ``_run``.
 
     Any ``wanted`` targets bound the radius, so it does not matter where the curve is cut into blocks.
     """
-    along_curve = Window.partitionBy("_block").orderBy("_curve", *coordinates).rowsBetween(-2 * wanted, 2 * wanted)
+    along_curve = Window.partitionBy("_block").orderBy("_curve", *coordinates)
+    around = along_curve.rowsBetween(-2 * wanted, 2 * wanted)
+    run = F.floor(F.row_number().over(along_curve) / max(wanted, _RUN_LENGTH))
     distances = F.sort_array(F.transform("_nearby", lambda other: _distance_to(other, coordinates)))
     whole_space = F.lit(extent * len(coordinates) ** 0.5)
     return (
         targets.withColumn("_curve", z_order([F.col(name) / extent for name in coordinates]))
         .repartitionByRange("_curve", *coordinates)
         .withColumn("_block", F.spark_partition_id())
-        .withColumn("_nearby", F.collect_list(F.struct(*coordinates)).over(along_curve))
+        .withColumn("_nearby", F.collect_list(F.struct(*coordinates)).over(around))
+        .withColumn("_run", F.shiftleft(F.col("_block").cast("bigint"), 32) + run)
         .withColumn("_radius", F.coalesce(F.get(distances, wanted - 1), whole_space) + EPSILON)
         .withColumn("_width", F.pow(2.0, F.ceil(F.log2("_radius"))))
         .drop("_curve", "_block", "_nearby")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregauge.operators import ordered
+from caregauge.operators import neighbours
 from caregauge.operators.columns import ensure_column
 from caregauge.operators.components import connected_components
 from caregauge.operators.intervals import disagreeing_overlaps
@@ -178,8 +179,16 @@ def test_kmeans_fills_as_many_clusters_as_it_can(spark, n_distinct, n_clusters):
 
 
 def test_moments_use_only_rows_that_have_both_values(spark):
-    rows = inline_table(
-        spark, [(1, 1.0, 2.0), (1, 3.0, 5.0), (1, 7.0, None), (2, None, 4.0)], "g int, p double, q double"
-    )
-    moments = pairwise_moments(rows.repartition(3), ["p", "q"], ["g"]).where("a < b")
-    assert tuples(moments) == [(1, 0, 1, 2, 4, 7, 10, 29, 17), (2, 0, 1, 0, 0, 0, 0, 0, 0)]
+    values = [(1, {0: 1.0, 9: 2.0}), (1, {0: 3.0, 9: 5.0}), (1, {0: 7.0}), (2, {9: 4.0})]
+    rows = [(group, [{"number": number, "value": value} for number, value in row.items()]) for group, row in values]
+    rows = inline_table(spark, rows, "g int, xs array<struct<number: int, value: double>>")
+    assert tuples(pairwise_moments(rows.repartition(3), "xs", ["g"]).where("a < b")) == [(1, 0, 9, 2, 4, 7, 10, 29, 17)]
+
+
+def test_a_far_off_point_opens_few_runs_of_the_others(spark, monkeypatch):
+    random, reached = Random(3), []
+    points = [(100.0,) * len(AXES), *(tuple(random.uniform(0, 9) for _ in AXES) for _ in range(3_200))]
+    search = neighbours._runs_in_reach
+    monkeypatch.setattr(neighbours, "_runs_in_reach", lambda *given: reached.append(search(*given)) or reached[0])
+    nearest_neighbours(point_table(spark, points), "id", AXES, 5, 100.0)
+    assert 1 <= reached[0].where(F.col(AXES[0]) == 100).count() <= 40
