@@ -12,8 +12,9 @@ from caregauge.functions.numbers import MISSING
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A comma and the field after it. Group 1 is the field without its enclosing quotes.
-_FIELD = r',"?((?<=")[^"]*(?:""[^"]*)*+|[^,]*)'
+# A comma and the field after it. A quoted field keeps its opening quote in group 1, and loses its closing one.
+_QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
+_FIELD = f',("{_QUOTED_TEXT}|[^,]*)'
 
 
 def numbered_lines(text: Column, skip: int) -> Column:
@@ -55,7 +56,8 @@ def cell(fields: Column, position: Column | int) -> Column:
 
 def first_cell(line: Column) -> Column:
     """The first cell of a line, without splitting the rest."""
-    return as_cell(F.regexp_extract(F.concat(F.lit(","), line), _FIELD, 1))
+    quoted = _single_quotes(F.regexp_extract(line, f'^"({_QUOTED_TEXT})', 1))
+    return blank_to_null(trim_padding(F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))))
 
 
 def as_cell(field: Column) -> Column:
@@ -84,7 +86,11 @@ def _without_carriage_return(line: Column) -> Column:
 
 
 def _field_text(field: Column) -> Column:
-    return trim_padding(F.replace(field, F.lit('""'), F.lit('"')))
+    return trim_padding(F.when(field.startswith('"'), _single_quotes(F.substr(field, F.lit(2)))).otherwise(field))
+
+
+def _single_quotes(quoted_text: Column) -> Column:
+    return F.replace(quoted_text, F.lit('""'), F.lit('"'))
 
 
 def _without_byte_order_mark(text: Column) -> Column:

@@ -29,6 +29,8 @@ _DIALECT = {
     # Left unset, this is the NUL character, which the reader would then drop from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
+# Without column pruning, the fields of every line are counted even if a query reads only some of them.
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 # By default the writer trims text and cuts timestamps to milliseconds.
 _LOSSLESS = {
     "ignoreLeadingWhiteSpace": False,
@@ -66,24 +68,36 @@ def read_csv(
         line_breaks: Quoted text may hold line breaks, and lines end in a line feed as :func:`write_csv`
             ends them. Each file is then read by one task.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, **_STRICT)
     if line_breaks:
         reader = reader.options(multiLine=True, lineSep="\n")
     rows = reader.csv(path, schema=schema, inferSchema=schema is None)
     return rows.select(*(_with_nulls(field, trim).alias(field.name) for field in rows.schema))
 
 
-def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flat, splittable release of observations as ``OBSERVATION_CSV_SCHEMA``.
+def read_observation_csv(spark: SparkSession, path: str, *, trim: bool = False, line_breaks: bool = False) -> DataFrame:
+    """Read a flat release of observations as ``OBSERVATION_CSV_SCHEMA``.
 
-    Columns are found by their published header or by our name for them; others are ignored.
+    Columns are found by their published header or by our name for them; others are ignored. A line with too
+    few or too many fields, or with a value that is neither a number nor missing, fails the read.
+
+    Args:
+        trim: Remove spaces and tabs around names, which otherwise count as in a table.
+        line_breaks: Quoted text may hold line breaks. Each file is then read by one task.
     """
-    rows = spark.read.options(**_DIALECT, enforceSchema=False).csv(path).withColumnsRenamed(OBSERVATION_HEADERS)
-    wanted = StructType.fromDDL(OBSERVATION_CSV_SCHEMA).names
-    if absent := [name for name in wanted if name not in rows.columns]:
+    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=line_breaks)
+    headers = reader.csv(path).columns
+    wanted = StructType.fromDDL(OBSERVATION_CSV_SCHEMA)
+    found = [OBSERVATION_HEADERS.get(header, header) for header in headers]
+    if absent := [name for name in wanted.names if name not in found]:
         raise SchemaMismatch(f"{path} has no column for {', '.join(absent)}")
-    cells = rows.select(*(blank_to_null(trim_padding(F.col(name))).alias(name) for name in wanted))
-    return cells.withColumn("data_value", parse_number(F.col("data_value")))
+    # The value is declared as text and parsed here, because Spark's own parser takes "1d" and "Inf" for numbers.
+    rows = reader.schema(StructType([StructField(header, StringType()) for header in headers])).csv(path).toDF(*found)
+    text = blank_to_null(trim_padding(F.col("data_value")))
+    complaint = F.raise_error(F.concat(F.lit(f"{path} holds a value that is no number: "), text))
+    value = F.when(text.isNotNull(), F.coalesce(parse_number(text), complaint))
+    names = {field.name: _with_nulls(field, trim) for field in wanted}
+    return rows.withColumns(names | {"data_value": value}).select(wanted.names)
 
 
 def _with_nulls(field: StructField, trim: bool) -> Column:
