@@ -21,6 +21,7 @@ from caregauge.plans.exports import (
     has_heading,
     line_fields,
     of_kinds,
+    with_layout,
 )
 from caregauge.plans.recipes import BANDS, RECIPES, Recipe, by_kind
 
@@ -37,7 +38,7 @@ def band_lines(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES, every_ba
     Lines are chosen inside each file's row, and only the chosen ones are split and parsed. With
     ``every_band``, each file also gets a row of nulls for each band.
     """
-    rows = _used_rows(recipes)
+    rows, exports = _used_rows(recipes), with_layout(exports, recipes)
     if every_band:
         nulls = [F.lit(None).alias(name) for name in ("line_no", "line", "label")]
         bands = sorted(set(BANDS).union(*(recipe.rules for recipe in recipes)))
@@ -68,7 +69,7 @@ def file_bands(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES, every_ba
     With ``every_band``, a band that a file lacks has a row too, with a null ``line_no``.
     """
     count, percent, line_no = F.col("count"), F.col("percent"), F.col("line_no")
-    picked = _picks_first(recipes)
+    picked, exports = _picks_first(recipes), with_layout(exports, recipes)
     return (
         band_lines(exports, recipes, every_band)
         .groupBy(*file_columns(exports), "band")
@@ -84,7 +85,7 @@ def file_bands(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES, every_ba
 def recipe_bands(exports: DataFrame, recipe: Recipe) -> DataFrame:
     """The bands of every file of one kind. A picked row also gives its ``line_no``."""
     of_kind = of_kinds(exports, [recipe]).select("file_id", "report_kind", "file_text")
-    bands = file_bands(of_kind, [recipe]).drop("report_kind")
+    bands = file_bands(of_kind, [recipe]).drop("report_kind", "layout")
     return bands if recipe.pick_first else bands.drop("line_no")
 
 
@@ -139,7 +140,7 @@ def reconcile_totals(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
     ``over`` points to a subtotal that was counted twice, ``under`` to age rows that no rule caught.
     """
     printed = cell(line_fields(TOTAL_LINE), by_kind(recipes, lambda recipe: recipe.count_field))
-    files = exports.select(
+    files = with_layout(exports, recipes).select(
         "file_id", "report_kind", "file_text", parse_formatted_number(printed).alias("printed_count")
     )
     difference = F.col("band_sum") - F.col("printed_count")
@@ -165,7 +166,9 @@ def audit_rules(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> Data
     """For each wording of a label: the band that the rules give it, and how often it occurs and is used.
 
     Captions are made distinct within each file, so that counting files needs no distinct aggregate.
+    Recipes for a single layout are left out, since a wording is judged for its whole kind.
     """
+    recipes = [recipe for recipe in recipes if recipe.layout is None]
 
     def counted(captions: Column, counter: str) -> Column:
         return F.transform(captions, lambda text: F.struct(text.alias("caption"), F.lit(counter).alias("counter")))
@@ -187,6 +190,15 @@ def audit_rules(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> Data
     )
 
 
+def row_window(rows: Column, recipe: Recipe) -> Column:
+    """The lines in which a recipe looks for ages. Sentinel rows are dropped before the leading rows are counted."""
+    if recipe.sentinels:
+        rows = F.filter(rows, lambda row: _free_of_sentinel(row["line"], recipe))
+    if recipe.heading is not None:
+        rows = rows_after_marker(rows, has_heading(recipe.heading))
+    return rows if recipe.head_rows is None else head_rows(rows, recipe.head_rows)
+
+
 def _joint_margin(margin: Column, is_added: Column) -> Column:
     """Aggregate: the margin of error of a sum of lines, null unless each of them has one."""
     return F.when(F.count_if(is_added & margin.isNull()) == 0, F.sqrt(F.sum(F.when(is_added, margin * margin))))
@@ -194,7 +206,7 @@ def _joint_margin(margin: Column, is_added: Column) -> Column:
 
 def _with_banded_rows(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     """Add ``rows``, all data lines, and ``banded``, those in the recipe's window that a rule gives a band."""
-    in_window = by_kind(recipes, lambda recipe: _row_window(F.col("rows"), recipe))
+    in_window = by_kind(recipes, lambda recipe: row_window(F.col("rows"), recipe))
     labelled = F.transform(in_window, lambda row: row.withField("label", first_cell(row["line"])))
     with_band = F.transform(
         labelled, lambda row: row.withField("band", by_kind(recipes, lambda recipe: _band(row["label"], recipe)))
@@ -211,15 +223,7 @@ def _used_rows(recipes: Sequence[Recipe]) -> Column:
 
 
 def _picks_first(recipes: Sequence[Recipe]) -> Column:
-    return F.col("report_kind").isin([recipe.kind for recipe in recipes if recipe.pick_first])
-
-
-def _row_window(rows: Column, recipe: Recipe) -> Column:
-    if recipe.sentinels:
-        rows = F.filter(rows, lambda row: _free_of_sentinel(row["line"], recipe))
-    if recipe.heading is not None:
-        rows = rows_after_marker(rows, has_heading(recipe.heading))
-    return rows if recipe.head_rows is None else head_rows(rows, recipe.head_rows)
+    return F.coalesce(by_kind(recipes, lambda recipe: recipe.pick_first), F.lit(False))
 
 
 def _free_of_sentinel(line: Column, recipe: Recipe) -> Column:

@@ -3,7 +3,7 @@
 A layout is a report kind with one header wording and one sequence of labels. A recipe fits it if, in any of
 its files, the recipe finds all bands and they add up to the printed total. The layouts that fit teach how
 each kind words its heading and columns, and which ages make up each band. Every layout is studied in one
-example file.
+example file, and its proposal is then tried on the layout's other files.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.ages import age_span
-from caregauge.functions.csv_text import as_cell, cell, first_cell, records
+from caregauge.functions.csv_text import as_cell, cell, first_cell, records, split_fields
 from caregauge.functions.labels import caption, word_overlap, word_set
 from caregauge.functions.numbers import parse_formatted_number
+from caregauge.functions.row_windows import rows_after_marker
 from caregauge.operators.picks import first_per_key, last_per_key
 from caregauge.plans.bands import band_lines, reconcile_totals
-from caregauge.plans.exports import TOTAL_LINE, data_lines, header_pairs, line_fields
+from caregauge.plans.exports import TOTAL_LINE, data_lines, header_pairs, layout_id, line_fields
 from caregauge.plans.recipes import BANDS, RECIPES, Recipe, by_kind
 from caregauge.sources.folders import materialize
 
@@ -31,8 +32,10 @@ def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
     ``coverage`` is what the proposed rows add up to, as a share of the example's printed total, and
     ``present_coverage`` is the same for the present recipe. The ``finding`` is that the proposal ``repairs``
     the layout, ``improves`` on the recipe, or brings ``no_gain`` because age rows are absent or printed twice.
+    ``n_confirmed`` counts the layout's other files in which the proposed rows add up to the printed total.
     """
-    layouts = materialize(_layouts(exports, recipes))
+    files = materialize(exports.select("file_id", layout_id().alias("layout"), F.size(data_lines()).alias("n_rows")))
+    layouts = materialize(_layouts(exports, files, recipes))
     rows = materialize(_age_rows(layouts))
     known, unknown = layouts.where("fits"), layouts.where(~F.col("fits"))
     lessons = materialize(band_lines(known, recipes).join(rows.drop("fields"), ["file_id", "line_no"]))
@@ -42,8 +45,9 @@ def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
     sections = _best_sections(candidates, _most_common(lessons, "heading").toDF("report_kind", "usual_heading"))
     miss, present_miss = (F.abs(F.col(name) - 1) for name in ("coverage", "present_coverage"))
     finding = F.when(miss == 0, "repairs").when(miss < present_miss, "improves").otherwise("no_gain")
-    return columns.join(_rules(sections), "file_id", "left").select(
+    proposals = columns.join(_rules(sections), "file_id", "left").select(
         "report_kind",
+        "layout",
         F.col("file_id").alias("example_file_id"),
         "n_files",
         "heading",
@@ -58,23 +62,42 @@ def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
         "present_coverage",
         finding.alias("finding"),
     )
+    proposals = materialize(proposals)
+    return proposals.join(_confirmations(proposals, exports, files), "layout", "left").fillna({"n_confirmed": 0})
 
 
 def as_recipe(proposal: Sequence[Row]) -> Recipe:
-    """The recipe that one layout's rows of :func:`propose_recipes` describe."""
+    """The recipe that one layout's rows of :func:`propose_recipes` describe, for use beside the general ones."""
     first = proposal[0]
     if first.band is None or first.count_field is None:
         raise ValueError(f"no age rows or no columns were found in file {first.example_file_id}")
-    settings = ("n_fields", "total_field", "count_field", "percent_field", "heading", "head_rows")
+    settings = ("n_fields", "total_field", "count_field", "percent_field", "heading", "head_rows", "layout")
     rules = {row.band: row.pattern for row in proposal}
     return Recipe(first.report_kind, rules, **{name: first[name] for name in settings})
 
 
-def _layouts(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+def _confirmations(proposals: DataFrame, exports: DataFrame, files: DataFrame) -> DataFrame:
+    """Each layout's ``n_confirmed``. The proposals are applied as data, so any number of them takes one pass."""
+    settings = ("layout", "example_file_id", "heading", "head_rows", "count_field")
+    drafts = proposals.dropna(subset=["pattern", "count_field"]).groupBy(*settings)
+    drafts = drafts.agg(F.array_join(F.collect_list("pattern"), "|").alias("pattern"))
+    trials = materialize(files.join(drafts, "layout").where(F.col("file_id") != F.col("example_file_id")))
+
+    def count_in(fields: Column) -> Column:
+        return parse_formatted_number(cell(fields, F.col("count_field")))
+
+    section = rows_after_marker(F.col("rows"), lambda row: first_cell(row["line"]).contains(F.col("heading")))
+    window = F.slice(F.when(F.col("heading").isNull(), F.col("rows")).otherwise(section), 1, F.col("head_rows"))
+    used = F.filter(window, lambda row: F.regexp_like(first_cell(row["line"]), "pattern"))
+    counts = F.transform(F.transform(used, lambda row: split_fields(row["line"])), count_in)
+    added = F.aggregate(F.array_compact(counts), F.lit(0.0), lambda total, each: total + each)
+    tried = exports.select("file_id", "file_text").join(trials, "file_id").withColumn("rows", data_lines())
+    outcomes = tried.select("layout", (added == count_in(line_fields(TOTAL_LINE))).alias("adds_up"))
+    return outcomes.groupBy("layout").agg(F.count_if("adds_up").alias("n_confirmed"))
+
+
+def _layouts(exports: DataFrame, files: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     """The example file of every layout, with ``n_files`` and whether the recipe ``fits``."""
-    labels = F.transform(data_lines(), lambda row: first_cell(row["line"]))
-    layout = F.xxhash64("report_kind", header_pairs()["column_group"], "labels").alias("layout")
-    files = exports.withColumn("labels", labels).select("file_id", layout, F.size("labels").alias("n_rows"))
     fits = (F.col("finding") == "equal") & (F.col("n_bands") == len(BANDS))
     coverage = F.zeroifnull(F.try_divide("band_sum", "printed_count"))
     examples = (
@@ -88,7 +111,7 @@ def _layouts(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
             F.max("n_rows").alias("n_rows"),
         )
         .where(F.col("n_rows") > 0)
-        .drop("layout", "n_rows")
+        .drop("n_rows")
     )
     return exports.select("file_id", "report_kind", "file_text").join(materialize(examples), "file_id")
 
@@ -168,6 +191,7 @@ def _propose_columns(unknown: DataFrame, usual_columns: DataFrame) -> DataFrame:
         .select(
             "file_id",
             "report_kind",
+            "layout",
             "n_files",
             "present_coverage",
             F.size("total_line").alias("n_fields"),

@@ -14,6 +14,7 @@ from caregauge.functions.csv_text import as_cell, cell, first_cell, line_at, num
 from caregauge.functions.labels import caption, indent_depth
 from caregauge.functions.numbers import parse_formatted_number, parse_margin
 from caregauge.functions.row_windows import RowTest, ancestors, find_marker
+from caregauge.operators.columns import ensure_column
 from caregauge.operators.joins import with_group_figures
 from caregauge.operators.picks import last_per_key
 from caregauge.plans.recipes import RECIPES, Recipe, by_kind
@@ -34,6 +35,18 @@ def of_kinds(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     return exports.where(F.col("report_kind").isin([recipe.kind for recipe in recipes]))
 
 
+def layout_id() -> Column:
+    """A number that the files of one kind share if their column groups and their sequence of labels are the same."""
+    labels = F.transform(data_lines(), lambda row: first_cell(row["line"]))
+    return F.xxhash64("report_kind", header_pairs()["column_group"], labels)
+
+
+def with_layout(exports: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """Add ``layout`` if some recipe is chosen by it."""
+    by_layout = any(recipe.layout is not None for recipe in recipes)
+    return ensure_column(exports, "layout", layout_id()) if by_layout else exports
+
+
 def data_lines() -> Column:
     """The numbered lines of ``file_text`` below the total line."""
     return numbered_lines(F.col("file_text"), skip=TOTAL_LINE)
@@ -57,8 +70,8 @@ def current_files(exports: DataFrame) -> DataFrame:
 
 def scan_exports(exports: DataFrame, skip: int = TOTAL_LINE, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
     """Every non-empty line after the first ``skip``: its position, label, and three figures as printed."""
-    fields = F.col("fields")
-    return exports.select("file_id", "report_kind", F.inline(records(F.col("file_text"), skip))).select(
+    fields, exports = F.col("fields"), with_layout(exports, recipes)
+    return exports.select(*file_columns(exports), F.inline(records(F.col("file_text"), skip))).select(
         "file_id",
         "line_no",
         "report_kind",
@@ -150,7 +163,7 @@ def validate_exports(exports: DataFrame, counties: DataFrame, recipes: Sequence[
 
     n_fields = by_kind(recipes, lambda recipe: recipe.n_fields)
     ragged = F.filter(rows, lambda row: F.size(split_fields(row["line"])) != n_fields)
-    measured = exports.withColumn("rows", F.coalesce(data_lines(), F.array())).select(
+    measured = with_layout(exports, recipes).withColumn("rows", F.coalesce(data_lines(), F.array())).select(
         "file_id",
         *REPORT,
         cell(line_fields(1), 2).alias("first_header"),

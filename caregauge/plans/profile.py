@@ -16,7 +16,7 @@ from caregauge.functions.labels import level_rank
 from caregauge.operators.joins import align
 from caregauge.plans.bands import file_bands
 from caregauge.plans.exports import DOWNLOAD_ORDER, REPORT
-from caregauge.plans.recipes import BANDS, KINDS, RECIPES, Recipe
+from caregauge.plans.recipes import BANDS, KINDS, RECIPES, Recipe, kinds_of
 
 SLOT = ("county_id", "survey_year", "band")
 FIGURES = ("total_pop", *(f"{kind}_{figure}" for kind in KINDS for figure in ("count", "percent")))
@@ -43,26 +43,31 @@ def band_slots(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataF
     Every file is reduced to its bands before the current one is chosen, so no text is shuffled. Every
     file fills all four of its slots, so that a broken download still displaces an older one.
     """
-    bands = file_bands(exports.select(*REPORT, *DOWNLOAD_ORDER, "file_text"), recipes, every_band=True)
+    files = exports.select(*REPORT, *DOWNLOAD_ORDER, "file_text")
+    return slots_of(file_bands(files, recipes, every_band=True), recipes)
+
+
+def slots_of(bands: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
+    """The slots of files that are already reduced to a row for every band."""
     figures = F.when(F.col("line_no").isNotNull(), F.struct("band_total", "band_count", "band_percent"))
     download = F.struct(*DOWNLOAD_ORDER, figures.alias("figures"))
-    in_own_kind = (F.when(F.col("report_kind") == kind, download).alias(kind) for kind in KINDS)
+    in_own_kind = (F.when(F.col("report_kind") == kind, download).alias(kind) for kind in kinds_of(recipes))
     return merge_slots(bands.select(*SLOT, *in_own_kind))
 
 
 def merge_slots(slots: DataFrame) -> DataFrame:
     """One row for each slot, with each kind's latest download."""
-    return slots.groupBy(*SLOT).agg(*(F.max(kind).alias(kind) for kind in KINDS))
+    return slots.groupBy(*SLOT).agg(*(F.max(kind).alias(kind) for kind in _kinds_in(slots)))
 
 
 def profile_of(slots: DataFrame) -> DataFrame:
-    """The slots that hold any figures, as ``PROFILE_SCHEMA``."""
-    figures = {kind: F.col(f"{kind}.figures") for kind in KINDS}
+    """The slots that hold any figures, with a count and a percent for each of their kinds."""
+    figures = {kind: F.col(f"{kind}.figures") for kind in _kinds_in(slots)}
     return slots.where(F.coalesce(*figures.values()).isNotNull()).select(
         *SLOT,
         level_rank(F.col("band"), BANDS).alias("band_rank"),
-        F.coalesce(*(figures[kind]["band_total"] for kind in KINDS)).alias("total_pop"),
-        *(figures[kind][f"band_{name}"].alias(f"{kind}_{name}") for kind in KINDS for name in ("count", "percent")),
+        F.coalesce(*(figures[kind]["band_total"] for kind in figures)).alias("total_pop"),
+        *(figures[kind][f"band_{name}"].alias(f"{kind}_{name}") for kind in figures for name in ("count", "percent")),
     )
 
 
@@ -83,3 +88,7 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     sides = [rows.select(*SLOT, F.struct(*FIGURES).alias(name)) for name, rows in (("before", old), ("after", new))]
     changes = align(sides, SLOT, "full").withColumns({"change_type": change_type, "shown": F.coalesce(after, before)})
     return changes.select(*SLOT, "change_type", "shown.*")
+
+
+def _kinds_in(slots: DataFrame) -> list[str]:
+    return [name for name in slots.columns if name not in SLOT]

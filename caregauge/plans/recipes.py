@@ -24,6 +24,7 @@ class Recipe:
         head_rows: Only this many of the remaining rows are read, headings included.
         label_filter: A pattern that a label has to match before the rules are tried.
         pick_first: Take each band's first row as published, instead of rolling up all of its rows.
+        layout: Use the recipe only for files of this layout, in preference to the general one of their kind.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Recipe:
     head_rows: int | None = None
     label_filter: str | None = None
     pick_first: bool = False
+    layout: int | None = None
 
 
 # The wording and layout of the four census subject tables. The patterns are loose on purpose, to give
@@ -92,13 +94,22 @@ UNINSURED = Recipe(
 
 # A band's population is taken from the first of these that has one.
 RECIPES = (POVERTY, PRIVATE, PUBLIC, UNINSURED)
-KINDS = tuple(recipe.kind for recipe in RECIPES)
+
+
+def kinds_of(recipes: Sequence[Recipe]) -> tuple[str, ...]:
+    """The kinds that some recipes read, in the order of their general recipes."""
+    return tuple(dict.fromkeys(recipe.kind for recipe in sorted(recipes, key=lambda each: each.layout is not None)))
+
+
+KINDS = kinds_of(RECIPES)
 
 
 def by_kind(recipes: Sequence[Recipe], choose: Callable[[Recipe], Column | int | str | None]) -> Column:
-    """What ``choose`` gives for the recipe of a row's ``report_kind``; null for a kind without one."""
-    kind = F.col("report_kind")
-    chosen = F.when(kind == recipes[0].kind, choose(recipes[0]))
-    for recipe in recipes[1:]:
-        chosen = chosen.when(kind == recipe.kind, choose(recipe))
+    """What ``choose`` gives for the recipe of a row's ``report_kind`` and ``layout``; null if there is none."""
+    chosen = F
+    for recipe in sorted(recipes, key=lambda each: each.layout is None):
+        applies = F.col("report_kind") == recipe.kind
+        if recipe.layout is not None:
+            applies &= F.col("layout") == recipe.layout
+        chosen = chosen.when(applies, choose(recipe))
     return chosen

@@ -11,14 +11,16 @@ from caregauge.plans import bands, charts, exports, profile
 from caregauge.plans.recipes import BANDS, KINDS, POVERTY, PRIVATE, PUBLIC, RECIPES, UNINSURED, Recipe, by_kind
 from caregauge.sources.tables import Tables
 
+_HEADED = (POVERTY, UNINSURED)
 _SECTIONED = (PRIVATE, PUBLIC)
 _FIGURES = ("total", "count", "percent")
 
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four fields that are read from poverty exports, named as in the profile."""
-    renamed = (F.col(f"{figure}_text").alias(f"poverty_{figure}") for figure in _FIGURES)
-    return _scan(spark, data_dir, POVERTY).select("file_id", "line_no", F.col("label").alias("group_label"), *renamed)
+    """The four fields that are read from each kind of export, wherever they stand, named as in its bands."""
+    renamed = (F.col(f"{figure}_text").alias(f"band_{figure}") for figure in _FIGURES)
+    lines = _scan(spark, data_dir, *RECIPES)
+    return lines.select("file_id", "report_kind", "line_no", F.col("label").alias("group_label"), *renamed)
 
 
 def drop_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,9 @@ def drop_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading rows of each uninsured export, within which its recipe looks for ages."""
-    window = row_windows.head_rows(exports.data_lines(), UNINSURED.head_rows)
-    return _labelled(_files(spark, data_dir, UNINSURED), window)
+    """The leading rows in which ages are sought: 30 of an uninsured export, 16 unsuppressed ones of a poverty one."""
+    window = by_kind(_HEADED, lambda recipe: bands.row_window(exports.data_lines(), recipe))
+    return _labelled(_files(spark, data_dir, *_HEADED), window)
 
 
 def find_marker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from caregauge.queries.reports_sql import (
 _BANDED = f"SELECT *, {BAND_OF_LABEL} AS band FROM ({REPORT_SCAN})"
 
 SELECT_RENAME = f"""
-SELECT file_id, line_no, label AS group_label,
-    total_text AS poverty_total, count_text AS poverty_count, percent_text AS poverty_percent
-FROM ({REPORT_SCAN}) WHERE report_kind = 'poverty'
+SELECT file_id, report_kind, line_no, label AS group_label,
+    total_text AS band_total, count_text AS band_count, percent_text AS band_percent
+FROM ({REPORT_SCAN})
 """
 
 DROP_SENTINELS = f"""
@@ -27,8 +27,8 @@ WHERE report_kind = 'poverty' AND (percent_text IS NULL OR percent_text NOT IN (
 """
 
 HEAD_ROWS = f"""
-SELECT file_id, line_no, label FROM ({REPORT_SCAN}) WHERE report_kind = 'uninsured'
-QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) <= 30
+SELECT file_id, line_no, label FROM ({DROP_SENTINELS} UNION ALL FROM ({REPORT_SCAN}) WHERE report_kind = 'uninsured')
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) <= if(report_kind = 'poverty', 16, 30)
 """
 
 FIND_MARKER = f"""
