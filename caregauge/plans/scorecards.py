@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, gap_label, percent_of_target
+from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, gap_label, gap_status, percent_of_target
 from caregauge.operators.cell_edits import apply_edits
-from caregauge.operators.joins import with_group_figures
+from caregauge.operators.joins import fan_out_join, with_group_figures
 from caregauge.operators.ordered import in_order, position
-from caregauge.operators.partitions import use_all_cores
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, SHARED_ORDER, Dashboard, applied_edits
 from caregauge.plans.sheets import (
     GOAL,
@@ -23,34 +22,34 @@ from caregauge.plans.sheets import (
 )
 
 PAGE_LENGTH = 10
+SCORES = ("gap", "status", "percent_of_target", "gap_label")
 
 _VIEW = ["county_id", "view_filter"]
 
 
 def session_sheets(dashboard: Dashboard) -> DataFrame:
     """Every session's whole sheet after its own edits, with the number of ``edited_cells`` in each row."""
-    sessions = use_all_cores(dashboard.sessions.select("session_id", "county_id"), "session_id")
-    copies = sessions.join(use_all_cores(dashboard.sheets, "kpi_id"), "county_id")
+    sessions = dashboard.sessions.select("session_id", "county_id")
+    copies = fan_out_join(sessions, "session_id", dashboard.sheets, ["county_id"])
     edited_cells = reduce(operator.add, (F.col(f"{name}_edit").isNotNull().cast("int") for name in NUMBER_COLUMNS))
     return _with_session_edits(copies, dashboard, NUMBER_COLUMNS).select(
         "session_id", "kpi_id", *SHEET_COLUMNS, edited_cells.alias("edited_cells")
     )
 
 
+def scored_views(dashboard: Dashboard, columns: tuple[str, ...], thresholds: Thresholds) -> DataFrame:
+    """Every row that a session's filter shows, after its edits of ``columns``, with the ``SCORES`` of its bar."""
+    shown = fan_out_join(dashboard.sessions.select("session_id", *_VIEW), "session_id", dashboard.views, _VIEW)
+    percent = percent_of_target(F.col("target_value"), F.col("progress"))
+    scored = score(_with_session_edits(shown, dashboard, columns), thresholds)
+    return scored.withColumns({"percent_of_target": percent, "gap_label": gap_label(F.col("gap"))})
+
+
 def session_scorecards(dashboard: Dashboard, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One progress bar for every row that a session's filter shows, scored after that session's edits."""
-    shown = dashboard.sessions.select("session_id", *_VIEW).join(dashboard.views, _VIEW)
-    return score(_with_session_edits(shown, dashboard, SCORED_COLUMNS), thresholds).select(
-        "session_id",
-        "kpi_id",
-        F.concat(F.lit("bar_"), F.col("view_row").cast("string")).alias("bar_id"),
-        *GOAL_NAME,
-        *SCORED_COLUMNS,
-        "gap",
-        "status",
-        percent_of_target(F.col("target_value"), F.col("progress")).alias("percent_of_target"),
-        gap_label(F.col("gap")).alias("gap_label"),
-    )
+    bar_id = F.concat(F.lit("bar_"), F.col("view_row").cast("string")).alias("bar_id")
+    scored = scored_views(dashboard, SCORED_COLUMNS, thresholds)
+    return scored.select("session_id", "kpi_id", bar_id, *GOAL_NAME, *SCORED_COLUMNS, *SCORES)
 
 
 def session_pages(dashboard: Dashboard, page_length: int = PAGE_LENGTH) -> DataFrame:
@@ -60,7 +59,8 @@ def session_pages(dashboard: Dashboard, page_length: int = PAGE_LENGTH) -> DataF
     with_a_page = with_group_figures(dashboard.sessions, sizes, _VIEW).where(
         (rows_before >= 0) & (rows_before < F.col("view_rows"))
     )
-    shown = _with_session_edits(with_a_page.join(dashboard.views, _VIEW), dashboard, NUMBER_COLUMNS)
+    shown = fan_out_join(with_a_page, "session_id", dashboard.views, _VIEW)
+    shown = _with_session_edits(shown, dashboard, NUMBER_COLUMNS)
 
     def sort_key(names: tuple[str, ...], descending: bool) -> Column:
         chosen = F.coalesce(*(F.when(F.col("sort_col") == SHEET_COLUMNS.index(name), F.col(name)) for name in names))
@@ -88,5 +88,28 @@ def shared_scorecard(shared: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     return score(rows, thresholds)
 
 
+def directional_scorecard(
+    sheets: DataFrame, directions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Score :func:`shared_sheets` in the direction in which each measure improves, beside its ``plain_status``.
+
+    Where lower is better, the gap is the excess over the target. A progress of 0 that no edit has set is then
+    the dashboard's placeholder rather than a perfect result, so the goal is gray. Undecided measures should rise.
+    """
+    falling = directions.where(F.col("better") == "lower")
+    rows = score(sheets, thresholds).join(falling, "measure_name", "left").fillna({"better": "higher"})
+    target, progress, lower = F.col("target_value"), F.col("progress"), F.col("better") == "lower"
+    reported = F.when((progress != 0) | F.col("progress_edit").isNotNull(), progress)
+    return rows.select(
+        "kpi_id",
+        *GOAL,
+        "better",
+        *SCORED_COLUMNS,
+        F.when(lower, reported - target).otherwise(F.col("gap")).alias("gap"),
+        F.when(lower, gap_status(-target, -reported, thresholds)).otherwise(F.col("status")).alias("status"),
+        F.col("status").alias("plain_status"),
+    )
+
+
 def _with_session_edits(rows: DataFrame, dashboard: Dashboard, columns: tuple[str, ...]) -> DataFrame:
     return apply_edits(rows, applied_edits(dashboard, columns), SESSION_GOAL, columns, SESSION_ORDER)

@@ -22,7 +22,12 @@ OPENING_SCHEMA = (
 
 
 def open_sheets(sheets: DataFrame) -> DataFrame:
-    """Supply the optional columns: the category stands in for the measure, and progress starts at 0."""
+    """Supply the optional columns: the category stands in for the measure, and progress starts at 0.
+
+    Published benchmark tables and the stored sheets number their rows. That ``row_no`` then serves as ``kpi_id``.
+    """
+    if "row_no" in sheets.columns:
+        sheets = sheets.withColumn("kpi_id", F.col("row_no").cast("bigint"))
     return ensure_column(ensure_column(sheets, "measure_name", F.col("category")), "progress", F.lit(0.0))
 
 

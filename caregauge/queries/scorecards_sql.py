@@ -89,6 +89,21 @@ FROM (
 )
 """
 
+DIRECTIONAL_SCORECARD = f"""
+SELECT kpi_id, {_GOAL}, if(falls, 'lower', 'higher') AS better, target_value, progress,
+    if(falls, reported - target_value, gap) AS gap,
+    if(falls, {status("(-target_value)", "(-reported)")}, status) AS status, status AS plain_status
+FROM (
+    SELECT shared.*, category, measure_name, better IS NOT DISTINCT FROM 'lower' AS falls,
+        if(shared.progress <> 0 OR edited, shared.progress, NULL) AS reported
+    FROM ({SHARED_SHEETS}) shared JOIN kpi_rows USING (kpi_id, county_id)
+    LEFT JOIN measure_directions USING (measure_name)
+    LEFT JOIN (
+        SELECT DISTINCT {_GOAL}, true AS edited FROM ({APPLIED_EDITS}) WHERE column_name = 'progress'
+    ) USING ({_GOAL})
+)
+"""
+
 EDIT_AUDIT_TRAIL = f"""
 SELECT *, old_value IS DISTINCT FROM new_value AS is_change
 FROM (
