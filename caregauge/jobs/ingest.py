@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from caregauge.plans.deliveries import delivery_lines
 from caregauge.plans.exports import tidy_cells, validate_exports
+from caregauge.plans.name_repair import name_repairs, renamed_observations, repaired_observations
 from caregauge.plans.observations import current_observations, lacks_key
 from caregauge.plans.uploads import upload_lines
 from caregauge.sources.folders import write_table
+from caregauge.sources.raw_files import RawFiles
 
 
 class MissingSection(ValueError):
@@ -23,6 +25,12 @@ class Load(NamedTuple):
     quarantine: DataFrame
 
 
+def admit_files(files: RawFiles, output_dir: str) -> DataFrame:
+    """Write the files that lie in no valid place to ``unplaced_files`` with the reason, and return the others."""
+    write_table(files.unplaced, output_dir, "unplaced_files")
+    return files.placed
+
+
 def check_exports(exports: DataFrame, counties: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Write ``export_verdicts``, and copy the files that are not ``ok`` to ``export_quarantine``.
 
@@ -53,6 +61,13 @@ def store_current_observations(observations: DataFrame, output_dir: str) -> Load
     )
 
 
+def repair_names(observations: DataFrame, catalog: DataFrame, counties: DataFrame, output_dir: str) -> DataFrame:
+    """Write all observations, with repaired names, as ``repaired/place_observations.parquet``. Returns the changes."""
+    repairs = name_repairs(observations, catalog, counties)
+    write_table(repaired_observations(observations, repairs), f"{output_dir}/repaired", "place_observations.parquet")
+    return renamed_observations(observations, repairs)
+
+
 def read_measure(spark: SparkSession, output_dir: str, measure_name: str) -> DataFrame:
     """The stored current observations of one measure. No other measure's files are opened."""
     stored = spark.read.parquet(f"{output_dir}/current_observations")

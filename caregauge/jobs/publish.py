@@ -1,7 +1,7 @@
 """The published outputs. They are headed CSV, and later steps read the files of earlier ones."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from caregauge.plans import benchmarks, charts, profile, sheets
 from caregauge.plans.benchmarks import Area, ManualRow
+from caregauge.plans.downloads import FileNaming, download_verdicts, placed_bands
+from caregauge.plans.edits import Dashboard
+from caregauge.plans.recipes import RECIPES, Recipe
 from caregauge.plans.scopes import county_members
 from caregauge.sources.csv_tables import read_csv, write_csv
-from caregauge.sources.folders import fingerprint, is_finished, mark_finished, materialize
+from caregauge.sources.folders import fingerprint, is_finished, mark_finished, materialize, write_table
 from caregauge.sources.tables import SCHEMAS, Tables
 
 
@@ -47,9 +50,27 @@ _EXPORT_INPUTS = ("report_files",)
 _BENCHMARK_INPUTS = ("place_observations", "measure_catalog", "counties", "county_places", "manual_rows")
 
 
-def publish_band_profile(exports: DataFrame, output_dir: str) -> DataFrame:
+def publish_band_profile(exports: DataFrame, output_dir: str, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
     """Publish the poverty and insurance table of every county and year."""
-    return BAND_PROFILE.publish(profile.band_profile(exports), output_dir)
+    return _publish_profile(profile.band_profile(exports, recipes), output_dir)
+
+
+def publish_downloads(
+    downloads: DataFrame,
+    counties: DataFrame,
+    output_dir: str,
+    naming: FileNaming = FileNaming(),
+    recipes: Sequence[Recipe] = RECIPES,
+) -> DataFrame:
+    """Publish the band profile from unsorted downloads, and return a verdict on each of them.
+
+    Those that cannot be placed are copied to ``unplaced_downloads`` with their verdict.
+    """
+    bands = materialize(placed_bands(downloads, counties, naming, recipes))
+    faults = bands.select("file_id", F.col("fault").alias("verdict")).dropna().distinct()
+    write_table(downloads.join(materialize(faults), "file_id"), output_dir, "unplaced_downloads")
+    _publish_profile(profile.profile_of(profile.slots_of(bands.where(F.col("fault").isNull()), recipes)), output_dir)
+    return download_verdicts(bands)
 
 
 def load_chart_series(spark: SparkSession, output_dir: str, shown: Sequence[str] = tuple(charts.SERIES)) -> DataFrame:
@@ -75,6 +96,11 @@ def load_opening_scorecard(spark: SparkSession, output_dir: str) -> DataFrame:
     return sheets.opening_scorecard(COUNTY_BENCHMARKS.read(spark, output_dir))
 
 
+def open_published(sessions: DataFrame, edits: DataFrame, output_dir: str) -> Dashboard:
+    """Open the published county benchmarks as editable sheets. Edits never change the published files."""
+    return Dashboard.open(materialize(COUNTY_BENCHMARKS.read(sessions.sparkSession, output_dir)), sessions, edits)
+
+
 def export_sheets(kpi_rows: DataFrame, output_dir: str) -> DataFrame:
     """Export all KPI sheets. Everything survives, except that text which is empty or ``NA`` reads back as null."""
     rows = sheets.open_sheets(kpi_rows).select("kpi_id", "county_id", *sheets.SHEET_COLUMNS)
@@ -116,6 +142,11 @@ def county_averages(tables: Tables) -> DataFrame:
     return benchmarks.county_averages(tallies, tables.catalog, county_members(tables.counties, tables.county_places))
 
 
+def _publish_profile(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Publish a profile, whose columns follow the kinds of its recipes."""
+    return replace(BAND_PROFILE, schema=rows.schema.toNullable().toDDL()).publish(rows, output_dir)
+
+
 def _county_tables(tables: Tables) -> DataFrame:
     return benchmarks.county_tables(county_averages(tables), tables.counties, tables.manual_rows)
 

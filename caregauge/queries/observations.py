@@ -28,6 +28,12 @@ def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_deliveries(table, tables.deliveries)
 
 
+def observation_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations whose state, place or measure is respelled. All observations are stored with the repairs."""
+    tables = Tables(spark, data_dir)
+    return ingest.repair_names(tables.observations, tables.catalog, tables.counties, scratch_folder(spark, "loaded"))
+
+
 def observation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeats, gaps and impossible figures that flow into the benchmark averages."""
     tables = Tables(spark, data_dir)

@@ -86,6 +86,12 @@ def band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_band_profile(Tables(spark, data_dir).exports, scratch_folder(spark, "published"))
 
 
+def download_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county, year and kind of each unsorted download. The current ones are published as the band profile."""
+    tables = Tables(spark, data_dir)
+    return publish.publish_downloads(tables.downloads, tables.counties, scratch_folder(spark, "published"))
+
+
 def band_profile_update(spark: SparkSession, data_dir: str, cut_off: datetime = PROFILE_CUT_OFF) -> DataFrame:
     """What the downloads since ``cut_off`` change in a profile stored from the earlier ones."""
     files = Tables(spark, data_dir).exports

@@ -317,3 +317,32 @@ FROM rates part JOIN ({REPORT_OUTLINE}) USING (file_id, line_no)
 JOIN rates whole ON whole.file_id = part.file_id AND whole.line_no = 2
 WHERE (part.rate - whole.rate) * (part.rate - whole.rate) > part.spread * part.spread + whole.spread * whole.spread
 """
+
+_FILE_NAME = r"survey([0-9]{4})\.(poverty|private|public|uninsured)"
+
+DOWNLOAD_INTAKE = f"""
+WITH described AS MATERIALIZED (
+    SELECT file_id, file_name, downloaded_at, file_text, header,
+        TRY_CAST(regexp_extract(file_name, '{_FILE_NAME}', 1) AS INT) AS survey_year,
+        nullif(regexp_extract(file_name, '{_FILE_NAME}', 2), '') AS report_kind,
+        (SELECT if(count(*) = 1, min(counties.county_id), NULL) FROM counties
+         WHERE county_name || ', ' || state_name = split_part(header, '!!', 1)) AS county_id
+    FROM report_files LEFT JOIN (
+        SELECT file_id, cells[2] AS header FROM ({EXPORT_LINES}) WHERE line_no = 1 AND contains(cells[2], '!!')
+    ) USING (file_id)
+),
+yields AS (
+    WITH report_files AS (SELECT * EXCLUDE (header) FROM described)
+    SELECT file_id, count(DISTINCT band) AS n FROM ({BAND_LINES}) GROUP BY file_id
+),
+judged AS (
+    SELECT file_id, county_id, survey_year, report_kind,
+        CASE WHEN survey_year IS NULL THEN 'bad_name' WHEN header IS NULL THEN 'no_header'
+            WHEN county_id IS NULL THEN 'unknown_county'
+            WHEN row_number() OVER (
+                PARTITION BY county_id, survey_year, report_kind ORDER BY downloaded_at DESC, file_id DESC
+            ) = 1 THEN 'current' ELSE 'superseded' END AS verdict
+    FROM described
+)
+SELECT judged.*, if(verdict = 'current', coalesce(n, 0), 0)::INT AS n_bands FROM judged LEFT JOIN yields USING (file_id)
+"""

@@ -5,32 +5,47 @@ What a file cannot say about itself is taken from ``name=value`` folder names, f
 file's id is a hash of its path and its arrival time is its modification time.
 """
 
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from caregauge.sources.folders import modification_time
-from caregauge.sources.tables import SCHEMAS, inline_table
+from caregauge.sources.folders import listed_files, modification_time
+from caregauge.sources.tables import DOWNLOAD_SCHEMA, SCHEMAS, inline_table
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Report exports under ``county_id=``, ``survey_year=`` and ``report_kind=`` folders."""
-    return _read_files(spark, folder, "report_files", "file_id", "downloaded_at")
+class RawFiles(NamedTuple):
+    """The files as table rows, and the ``path``, ``reason`` and ``file_text`` of those that lie in no valid place."""
 
+    placed: DataFrame
+    unplaced: DataFrame
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_export_folder(spark: SparkSession, folder: str, kinds: Sequence[str]) -> RawFiles:
+    """Report exports under ``county_id=``, ``survey_year=`` and ``report_kind=`` folders, of one of ``kinds``."""
+    return _read_files(spark, folder, SCHEMAS["report_files"], "file_id", "downloaded_at", {"report_kind": kinds})
+
+
+def read_download_folder(spark: SparkSession, folder: str) -> RawFiles:
+    """Report exports as they were downloaded, which need no folder names."""
+    return _read_files(spark, folder, DOWNLOAD_SCHEMA, "file_id", "downloaded_at", {})
+
+
+def read_delivery_folder(spark: SparkSession, folder: str) -> RawFiles:
     """Observation deliveries, which need no folder names."""
-    return _read_files(spark, folder, "observation_files", "delivery_id", "delivered_at")
+    return _read_files(spark, folder, SCHEMAS["observation_files"], "delivery_id", "delivered_at", {})
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_upload_folder(spark: SparkSession, folder: str) -> RawFiles:
     """Uploaded KPI sheets under ``county_id=`` folders."""
-    return _read_files(spark, folder, "sheet_files", "upload_id", "uploaded_at")
+    return _read_files(spark, folder, SCHEMAS["sheet_files"], "upload_id", "uploaded_at", {})
 
 
-def _read_files(spark: SparkSession, folder: str, table: str, id_column: str, time_column: str) -> DataFrame:
+def _read_files(
+    spark: SparkSession, folder: str, schema: str, id_column: str, time_column: str, allowed: Mapping[str, Sequence]
+) -> RawFiles:
     scanned = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
     files = scanned.unionByName(_empty_files(scanned), allowMissingColumns=True)
     fallbacks = {
@@ -40,24 +55,30 @@ def _read_files(spark: SparkSession, folder: str, table: str, id_column: str, ti
         "file_text": F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")),
     }
 
-    def column(field: StructField) -> Column:
-        folder_name = F.nullif(F.regexp_extract("path", f"/{field.name}=([^/]*)/", 1), F.lit(""))
-        complaint = F.raise_error(F.concat("path", F.lit(f" lies in no folder named {field.name}=…")))
-        choices = (folder_name, fallbacks.get(field.name, complaint))
-        return F.coalesce(*(choice.cast(field.dataType) for choice in choices)).alias(field.name)
+    def folder_name(field: StructField) -> Column:
+        return F.nullif(F.regexp_extract("path", f"/{field.name}=([^/]*)/", 1), F.lit(""))
 
-    return files.select(*map(column, StructType.fromDDL(SCHEMAS[table])))
+    def value(field: StructField) -> Column:
+        choices = (folder_name(field), fallbacks.get(field.name, F.lit(None)))
+        found = F.coalesce(*(choice.try_cast(field.dataType) for choice in choices))
+        return F.when(found.isin(*allowed[field.name]), found) if field.name in allowed else found
+
+    def fault(field: StructField) -> Column:
+        wording = F.when(folder_name(field).isNull(), f"no_{field.name}").otherwise(f"bad_{field.name}")
+        return F.when(value(field).isNull(), wording)
+
+    fields = StructType.fromDDL(schema)
+    reason = F.coalesce(*(fault(field) for field in fields if field.name not in fallbacks), F.lit(None).cast("string"))
+    text = fallbacks["file_text"].alias("file_text")
+    return RawFiles(
+        files.where(reason.isNull()).select(*(value(field).alias(field.name) for field in fields)),
+        files.where(reason.isNotNull()).select("path", reason.alias("reason"), text),
+    )
 
 
 def _empty_files(scanned: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but scans none. They matter, since a failed download supersedes a good one."""
     spark = scanned.sparkSession
-    listed = inline_table(spark, [(_plain_path(uri),) for uri in scanned.inputFiles()], "path string")
-    unscanned = listed.join(scanned.select("path"), "path", "anti").toLocalIterator()
+    unscanned = listed_files(scanned).join(scanned.select("path"), "path", "anti").toLocalIterator()
     rows = [(row.path, modification_time(spark, row.path)) for row in unscanned]
     return inline_table(spark, rows, "path string, modificationTime timestamp")
-
-
-def _plain_path(uri: str) -> str:
-    """A listed URI as the scan spells it."""
-    return unquote(uri).replace(":///", ":/", 1)

@@ -63,6 +63,9 @@ def write_all(folder: Path, seed: int = 0) -> str:
             {"measure_name": name, "category": category, "target_value": target}
             for name, (category, target) in CATALOG.items()
         ],
+        measure_directions=[
+            {"measure_name": name, "better": better} for name, better in zip(CATALOG, ("lower", "Lower", None, "lower"))
+        ],
         county_places=[
             {
                 "county_id": _county(random),
@@ -114,7 +117,8 @@ def _export(random: Random) -> dict:
     indented = [random.choice(("", INDENT, 2 * INDENT, 5 * INDENT, INDENT[:3])) + label for label in labels]
     return {
         "county_id": county_id,
-        "survey_year": random.choice((2021, 2023)),
+        "survey_year": (year := random.choice((2021, 2023))),
+        "file_name": f"survey{year}.{recipe.kind if len(labels) > 4 else 'Poverty'} (1).csv",
         "report_kind": recipe.kind,
         "downloaded_at": random.choice(_TIMES[4:]),
         "file_text": _file_text(

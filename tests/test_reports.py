@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from caregauge.jobs.publish import publish_band_profile
 from caregauge.plans import charts, discovery, exports
 from caregauge.plans.bands import recipe_bands, reconcile_totals
 from caregauge.plans.headlines import subgroup_disparities
@@ -75,6 +76,17 @@ def test_a_recipe_may_have_bands_of_its_own(spark):
     assert tuples(profile, "county_id", "band", "band_rank", "poverty_count") == [(1, "Adults", None, 7)]
 
 
+def test_a_recipe_of_a_new_kind_is_published_under_its_own_columns(spark, tmp_path):
+    export = files(spark, {"report_kind": "disabled", "file_text": export_text(("Under 18 years", "70", "7", "10%"))})
+    published = publish_band_profile(export, str(tmp_path), [*RECIPES, replace(POVERTY, kind="disabled")])
+    assert tuples(published, "total_pop", "poverty_count", "disabled_count", "disabled_percent") == [(70, None, 7, 10)]
+
+
+def test_doubled_quotes_are_one_quote_only_inside_quotes(spark):
+    export = files(spark, {"file_text": 'head\ntotal\na""b,"c""d"\n"a""b",c""d'})
+    assert tuples(exports.scan_exports(export), "label", "total_text") == [('a""b', 'c"d'), ('a"b', 'c""d')]
+
+
 def test_a_county_gets_the_same_profile_alone_as_among_others(spark, awkward_dir):
     every_file, one_county = Tables(spark, awkward_dir).exports, F.col("county_id") == 2
     among_others = [tuple(row) for row in band_profile(every_file.repartition(5)).collect() if row.county_id == 2]
@@ -161,6 +173,10 @@ def test_a_discovered_recipe_reads_an_unseen_layout(spark):
     recipe = discovery.as_recipe(proposal)
     assert recipe.heading == "Private cover (any)"
     assert (recipe.total_field, recipe.count_field, recipe.percent_field) == (10, 8, 6)
+    assert {row.n_confirmed for row in proposal} == {1}
+    two_counties = both.where("file_id < 3").withColumn("county_id", F.col("file_id"))
+    children = band_profile(two_counties, [*RECIPES, recipe]).where("band_rank = 1")
+    assert tuples(children, "county_id", "private_count") == [(1, 30), (2, 30)]
     assert_same_rows(
         recipe_bands(both.where("file_id = 2"), recipe).drop("file_id"),
         recipe_bands(both.where("file_id = 1"), PRIVATE).drop("file_id"),
