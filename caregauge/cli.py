@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,14 +11,18 @@ from caregauge.functions.numbers import MISSING
 from caregauge.jobs import ingest, merge, publish
 from caregauge.plans.benchmarks import Area, ManualRow
 from caregauge.plans.charts import SERIES
+from caregauge.plans.downloads import FileNaming
 from caregauge.plans.edits import Dashboard
+from caregauge.plans.recipes import KINDS
 from caregauge.plans.scopes import county_members
-from caregauge.plans.scorecards import session_scorecards, shared_scorecard
+from caregauge.plans.scorecards import session_scorecards
+from caregauge.plans.sheets import score
 from caregauge.queries.listing import all_queries
-from caregauge.session import LARGE_STATE_SETTINGS, build_session
+from caregauge.session import build_session
 from caregauge.sources import raw_files
 from caregauge.sources.csv_tables import read_observation_csv, write_csv
 from caregauge.sources.folders import child_names, write_table
+from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables
 from caregauge.streaming import activity, indicators, scorecard
 from caregauge.streaming.runner import stream_folder, wait_for
@@ -36,8 +41,7 @@ STREAM_INPUTS = {
 STORED_RESULTS: dict[str, Callable[[Tables, str], DataFrame]] = {
     "band_profile": lambda tables, store: indicators.read_band_profile(tables.spark, store),
     "figures": lambda tables, store: merge.observation_table(tables.spark, store).read(),
-    "sheets": lambda tables, store: merge.sheet_table(tables.spark, store).read(),
-    "shared_sheets": lambda tables, store: shared_scorecard(merge.shared_sheet_table(tables.spark, store).read()),
+    "sheets": lambda tables, store: score(merge.read_sheets(merge.sheet_table(tables.spark, store))),
     "scorecard": lambda tables, store: scorecard.read_scorecard(tables.spark, store),
     "status_alerts": lambda tables, store: scorecard.read_status_alerts(tables.spark, store),
     "edit_activity": lambda tables, store: activity.read_edit_activity(tables.spark, store),
@@ -54,8 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return
-    spark = build_session(settings=LARGE_STATE_SETTINGS if arguments.command == "stream" else None)
-    arguments.run(Tables(spark, arguments.input, checked=True), arguments)
+    arguments.run(Tables(build_session(), arguments.input, checked=True), arguments)
 
 
 def _parser() -> ArgumentParser:
@@ -81,24 +84,33 @@ def _parser() -> ArgumentParser:
     command("band-profile", _band_profile, raw="exports")
     command("chart-series", _chart_series).add_argument("--series", nargs="+", choices=SERIES, default=list(SERIES))
     command("county-benchmarks", _county_benchmarks)
+    command("download-intake", _download_intake, raw="downloads").add_argument(
+        "--name-pattern", default=FileNaming.pattern, help="a pattern with the year in group 1 and the kind in group 2"
+    )
 
     area = command("benchmark-table", _benchmark_table, raw="observations")
     area.add_argument("--state", required=True)
     area.add_argument("--places", nargs="+", required=True)
+    area.add_argument("--trim", action="store_true", help="remove spaces and tabs around the names in --csv")
+    area.add_argument("--line-breaks", action="store_true", help="quoted text in --csv may hold line breaks")
     fields = ManualRow._fields
     area.add_argument("--manual-row", nargs=len(fields), metavar=fields, action="append", default=[])
 
     scores = command("scorecard", _scorecard)
     scores.add_argument("--success-gap", type=float, default=DEFAULT_THRESHOLDS.success)
     scores.add_argument("--warning-gap", type=float, default=DEFAULT_THRESHOLDS.warning)
+    scores.add_argument("--published", metavar="PATH", help="edit the benchmarks published there, not the KPI sheets")
 
     checks = command("check-exports", _check_exports, raw="exports")
     checks.add_argument("--strict", action="store_true", help="fail if an export lacks its section heading")
     command("load-observations", _load_observations)
+    command("repair-names", _repair_names)
     command("load-deliveries", _load_deliveries, raw="deliveries")
     command("load-uploads", _load_uploads, raw="uploaded sheets")
 
-    command("merge", _merge).add_argument("what", choices=("exports", "deliveries", "uploads", "benchmarks", "edits"))
+    merges = command("merge", _merge)
+    merges.add_argument("what", choices=("exports", "deliveries", "uploads", "benchmarks", "edits"))
+    merges.add_argument("--published", metavar="PATH", help="start the sheets from the benchmarks published there")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_INPUTS)
@@ -112,7 +124,18 @@ def _parser() -> ArgumentParser:
 
 
 def _exports(tables: Tables, arguments: Namespace) -> DataFrame:
-    return raw_files.read_export_folder(tables.spark, arguments.csv) if arguments.csv else tables.exports
+    return _files(tables, arguments, "exports", partial(raw_files.read_export_folder, kinds=KINDS))
+
+
+def _files(tables: Tables, arguments: Namespace, table: str, read: Callable[..., raw_files.RawFiles]) -> DataFrame:
+    """The files under --csv if that is given, otherwise the named property of ``tables``."""
+    if arguments.csv is None:
+        return getattr(tables, table)
+    return ingest.admit_files(read(tables.spark, arguments.csv), arguments.output)
+
+
+def _sheets(tables: Tables, arguments: Namespace) -> DataFrame:
+    return publish.COUNTY_BENCHMARKS.read(tables.spark, arguments.published) if arguments.published else tables.sheets
 
 
 def _show_or_write(rows: DataFrame, name: str, arguments: Namespace) -> None:
@@ -138,6 +161,13 @@ def _band_profile(tables: Tables, arguments: Namespace) -> None:
     publish.publish_band_profile(_exports(tables, arguments), arguments.output)
 
 
+def _download_intake(tables: Tables, arguments: Namespace) -> None:
+    """Publish the band profile from downloads that are not sorted into folders."""
+    downloads = _files(tables, arguments, "downloads", raw_files.read_download_folder)
+    naming = FileNaming(arguments.name_pattern)
+    publish.publish_downloads(downloads, tables.counties, arguments.output, naming).groupBy("verdict").count().show()
+
+
 def _chart_series(tables: Tables, arguments: Namespace) -> None:
     """Publish the chart series of the band profile that is already under --output."""
     series = publish.load_chart_series(tables.spark, arguments.output, arguments.series)
@@ -151,7 +181,8 @@ def _county_benchmarks(tables: Tables, arguments: Namespace) -> None:
 
 def _benchmark_table(tables: Tables, arguments: Namespace) -> None:
     """Publish the benchmark table of some places in one state."""
-    observations = read_observation_csv(tables.spark, arguments.csv) if arguments.csv else tables.observations
+    read_release = partial(read_observation_csv, trim=arguments.trim, line_breaks=arguments.line_breaks)
+    observations = read_release(tables.spark, arguments.csv) if arguments.csv else tables.observations
     manual_rows = [
         ManualRow(category, measure_name, *(None if text == MISSING else float(text) for text in figures))
         for category, measure_name, *figures in arguments.manual_row
@@ -162,7 +193,7 @@ def _benchmark_table(tables: Tables, arguments: Namespace) -> None:
 
 def _scorecard(tables: Tables, arguments: Namespace) -> None:
     """Write every session's scorecard."""
-    dashboard = Dashboard.open(tables.sheets, tables.sessions, tables.edits)
+    dashboard = Dashboard.open(_sheets(tables, arguments), tables.sessions, tables.edits)
     thresholds = Thresholds(arguments.success_gap, arguments.warning_gap)
     write_table(session_scorecards(dashboard, thresholds), arguments.output, "kpi_scorecard")
 
@@ -177,16 +208,20 @@ def _load_observations(tables: Tables, arguments: Namespace) -> None:
     ingest.store_current_observations(tables.observations, arguments.output)
 
 
+def _repair_names(tables: Tables, arguments: Namespace) -> None:
+    """Write the observations with one spelling for each state, place and measure, and the list of changes."""
+    changes = ingest.repair_names(tables.observations, tables.catalog, tables.counties, arguments.output)
+    write_table(changes, arguments.output, "name_repairs")
+
+
 def _load_deliveries(tables: Tables, arguments: Namespace) -> None:
     """Load delivered observation files, and quarantine their faulty lines."""
-    deliveries = raw_files.read_delivery_folder(tables.spark, arguments.csv) if arguments.csv else tables.deliveries
-    ingest.load_deliveries(deliveries, arguments.output)
+    ingest.load_deliveries(_files(tables, arguments, "deliveries", raw_files.read_delivery_folder), arguments.output)
 
 
 def _load_uploads(tables: Tables, arguments: Namespace) -> None:
     """Load uploaded KPI sheets, and quarantine their faulty files and lines."""
-    uploads = raw_files.read_upload_folder(tables.spark, arguments.csv) if arguments.csv else tables.uploads
-    ingest.load_uploads(uploads, arguments.output)
+    ingest.load_uploads(_files(tables, arguments, "uploads", raw_files.read_upload_folder), arguments.output)
 
 
 def _merge(tables: Tables, arguments: Namespace) -> None:
@@ -199,19 +234,20 @@ def _merge(tables: Tables, arguments: Namespace) -> None:
             if not table.exists():
                 merge.store_observations(table, tables.observations)
             merge.merge_deliveries(table, tables.deliveries)
-        case "uploads" | "benchmarks":
-            table = merge.sheet_table(tables.spark, arguments.output)
-            if not table.exists():
-                merge.store_sheets(table, tables.sheets)
-            if arguments.what == "uploads":
-                merge.merge_uploads(table, tables.uploads)
-            else:
-                merge.refresh_benchmarks(table, publish.county_averages(tables))
+        case "uploads":
+            merge.merge_uploads(_stored_sheets(tables, arguments), tables.uploads)
+        case "benchmarks":
+            merge.refresh_benchmarks(_stored_sheets(tables, arguments), publish.county_averages(tables))
         case "edits":
-            table = merge.shared_sheet_table(tables.spark, arguments.output)
-            if not table.exists():
-                merge.store_shared_sheets(table, tables.sheets)
-            merge.save_edits(table, Dashboard.open(tables.sheets, tables.sessions, tables.edits))
+            table = _stored_sheets(tables, arguments)
+            merge.save_edits(table, Dashboard.open(merge.read_sheets(table), tables.sessions, tables.edits))
+
+
+def _stored_sheets(tables: Tables, arguments: Namespace) -> KeyedTable:
+    table = merge.sheet_table(tables.spark, arguments.output)
+    if not table.exists():
+        merge.store_sheets(table, _sheets(tables, arguments))
+    return table
 
 
 def _read(tables: Tables, arguments: Namespace) -> None:
@@ -237,4 +273,4 @@ def _stream(tables: Tables, arguments: Namespace) -> None:
         case "county-averages":
             wait_for(indicators.start_county_averages(arrivals, tables.catalog, **where))
         case "deliveries":
-            wait_for(*indicators.start_deliveries(arrivals, **where))
+            wait_for(indicators.start_deliveries(arrivals, **where))

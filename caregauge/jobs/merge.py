@@ -1,7 +1,7 @@
 """Keeping stored tables up to date.
 
-Each merge reads the stored rows that its input touches and commits its changes in one step. It can be
-stopped at any point and run again, and running it twice changes no value.
+Each merge reads only the stored parts that its input touches and commits its changes in one step. It can
+be stopped at any point and run again, and running it twice changes no value.
 """
 
 from collections.abc import Sequence
@@ -9,29 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregauge.operators.cell_edits import keep_later_edits, last_edits, with_edited_values
-from caregauge.operators.joins import join_null_safe
+from caregauge.operators.cell_edits import last_edits, with_later_edits
+from caregauge.operators.joins import with_group_figures
+from caregauge.operators.ordered import in_order, position
 from caregauge.plans.benchmarks import AVERAGES
-from caregauge.plans.deliveries import delivery_lines, figure_changes, newest_figures
+from caregauge.plans.deliveries import delivery_lines, merged_figures, newest_figures
 from caregauge.plans.edits import SHARED_ORDER, Dashboard, applied_edits
 from caregauge.plans.observations import FIGURE, current_values
 from caregauge.plans.profile import SLOT, SLOT_SCHEMA, band_slots, merge_slots, profile_changes, profile_of
-from caregauge.plans.sheets import GOAL, NUMBER_COLUMNS, open_sheets
+from caregauge.plans.sheets import GOAL, GOAL_NAME, NUMBER_COLUMNS, has_long_sheet, open_sheets
 from caregauge.plans.uploads import newest_goals
 from caregauge.sources.folders import materialize
-from caregauge.sources.keyed_table import KeyedTable
+from caregauge.sources.keyed_table import KeyedTable, hashed_parts, ranged_parts
 from caregauge.sources.tables import SCHEMAS
 
 FIGURE_SCHEMA = (
     "state_name string, place_name string, measure_name string, value_type string, data_year int, data_value double"
 )
+FIGURE_PARTS = hashed_parts("measure_name", "data_year")
+COUNTY_PARTS = ranged_parts("county_id", width=1 << 10)
+
 _LAST_EDITS = tuple(f"{name}_edit" for name in NUMBER_COLUMNS)
 _EDIT_TYPE = "struct<edited_at: timestamp_ntz, edit_id: bigint, new_value: double>"
 
 
 def profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored band profile. It is kept as slots, which remember the download behind each figure."""
-    return KeyedTable(spark, f"{output_dir}/profile_slots", SLOT_SCHEMA, SLOT)
+    return KeyedTable(spark, f"{output_dir}/profile_slots", SLOT_SCHEMA, SLOT, part=COUNTY_PARTS)
 
 
 def read_profile(table: KeyedTable) -> DataFrame:
@@ -57,7 +61,8 @@ def update_profile(table: KeyedTable, exports: DataFrame) -> DataFrame:
 
 def observation_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored figures, each with the time ``as_of`` which it is known."""
-    return KeyedTable(spark, f"{output_dir}/figures", f"{FIGURE_SCHEMA}, as_of timestamp_ntz", FIGURE)
+    schema = f"{FIGURE_SCHEMA}, as_of timestamp_ntz"
+    return KeyedTable(spark, f"{output_dir}/figures", schema, FIGURE, part=FIGURE_PARTS)
 
 
 def store_observations(table: KeyedTable, observations: DataFrame) -> None:
@@ -66,69 +71,82 @@ def store_observations(table: KeyedTable, observations: DataFrame) -> None:
 
 
 def merge_deliveries(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
-    """Upsert the delivered figures that are newer than the stored ones. Returns the table with ``change_type``."""
+    """Upsert the delivered figures that are newer than the stored ones. Returns the table with ``change_type``.
+
+    The parts that the deliveries touch are rewritten by one join, so reading the result takes no shuffle.
+    """
     delivered = materialize(newest_figures(delivery_lines(deliveries)))
-    changes = materialize(figure_changes(table.read(matching=delivered.select(*FIGURE)), delivered))
-    table.upsert(changes.where(F.col("change_type") != "stale"))
-    return _with_change_types(table, changes)
+    touched = table.parts_of(delivered)
+    merged = table.overwrite(merged_figures(table.read(parts=touched), delivered), touched, notes=["change_type"])
+    return merged.unionByName(table.read(parts=table.parts() - touched).withColumn("change_type", F.lit("kept")))
 
 
 def sheet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """A stored copy of the KPI sheets. A goal that a merge inserted has no ``kpi_id`` and goes by its name."""
-    return KeyedTable(spark, f"{output_dir}/sheets", SCHEMAS["kpi_rows"], (*GOAL, "kpi_id"))
+    """The one stored copy of the KPI sheets, which edits, uploads and refreshed benchmarks all change.
+
+    A row's lasting identity is its ``row_no`` in its county. Its ``origin`` is ``stored``, or else ``upload`` or
+    ``benchmark`` for a goal that a merge appended, which has no ``kpi_id``. Each cell remembers its last edit.
+    """
+    edits = (f"{edit} {_EDIT_TYPE}" for edit in _LAST_EDITS)
+    schema = ", ".join([SCHEMAS["kpi_rows"], "row_no int, origin string", *edits])
+    return KeyedTable(spark, f"{output_dir}/sheets", schema, ("county_id", "row_no"), part=COUNTY_PARTS)
 
 
 def store_sheets(table: KeyedTable, sheets: DataFrame) -> None:
-    """Start a stored copy of the sheets."""
-    table.overwrite(open_sheets(sheets))
+    """Start the stored sheets, with no cell edited, from KPI sheets or from published benchmark tables."""
+    numbered = in_order(open_sheets(sheets), ["county_id"], ["kpi_id"], row_no=position())
+    table.overwrite(_as_new(numbered, "stored"))
+
+
+def read_sheets(table: KeyedTable) -> DataFrame:
+    """The stored sheets as they are now, ready for :meth:`Dashboard.open`."""
+    return table.read().drop(*_LAST_EDITS)
 
 
 def merge_uploads(table: KeyedTable, uploads: DataFrame) -> DataFrame:
     """Upsert all five numbers from each county's newest upload. Returns the sheets with what happened to each row."""
-    changes = _merge_goals(table, newest_goals(uploads), NUMBER_COLUMNS)
+    changes = _merge_goals(table, newest_goals(uploads), NUMBER_COLUMNS, "upload", ["line_no"])
     return _with_change_types(table, changes, "upload_id")
 
 
 def refresh_benchmarks(table: KeyedTable, averages: DataFrame) -> DataFrame:
     """Upsert new county averages, keeping the targets and progress that staff entered. Returns the sheets."""
-    return _with_change_types(table, _merge_goals(table, open_sheets(averages), AVERAGES))
-
+    return _with_change_types(table, _merge_goals(table, open_sheets(averages), AVERAGES, "benchmark", GOAL_NAME))
 
-def shared_sheet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The sheets that all sessions edit together. Each cell is stored with the edit that last set it."""
-    schema = ", ".join([SCHEMAS["kpi_rows"], *(f"{edit} {_EDIT_TYPE}" for edit in _LAST_EDITS)])
-    return KeyedTable(spark, f"{output_dir}/shared_sheets", schema, ("kpi_id",))
 
+def save_edits(table: KeyedTable, dashboard: Dashboard) -> None:
+    """Save a batch of edits. Each has to be later than its cell's last saved edit, so batches may come in any order.
 
-def store_shared_sheets(table: KeyedTable, sheets: DataFrame) -> None:
-    """Start the shared sheets, with no cell edited."""
-    table.overwrite(open_sheets(sheets).withColumns(dict.fromkeys(_LAST_EDITS, F.lit(None))))
+    A repeated edit therefore does not undo an upload or a refresh that has changed the cell since.
+    """
+    batch = materialize(last_edits(applied_edits(dashboard), GOAL, NUMBER_COLUMNS, SHARED_ORDER))
+    table.upsert(with_later_edits(table.read(parts=table.parts_of(batch)), batch, GOAL, NUMBER_COLUMNS))
 
 
-def save_edits(table: KeyedTable, dashboard: Dashboard) -> None:
-    """Save a batch of edits. Each has to be later than its cell's stored edit, so batches may come in any order."""
-    batch = last_edits(applied_edits(dashboard), GOAL, NUMBER_COLUMNS, SHARED_ORDER)
-    latest = keep_later_edits(table.read(), batch, GOAL, _LAST_EDITS, "inner")
-    table.upsert(with_edited_values(latest, NUMBER_COLUMNS))
+def _as_new(rows: DataFrame, origin: str) -> DataFrame:
+    return rows.withColumns({"origin": F.lit(origin)} | dict.fromkeys(_LAST_EDITS, F.lit(None)))
 
 
-def _merge_goals(table: KeyedTable, goals: DataFrame, updated_columns: Sequence[str]) -> DataFrame:
-    """Set ``updated_columns`` on every stored row of each goal, or insert the goal whole. Returns the changes."""
+def _merge_goals(
+    table: KeyedTable, goals: DataFrame, updated_columns: Sequence[str], origin: str, order: Sequence[str]
+) -> DataFrame:
+    """Set ``updated_columns`` on every stored row of each goal, or append the goal whole. Returns the changes."""
     kept = [name for name in NUMBER_COLUMNS if name not in updated_columns]
     goals = materialize(goals)
-    stored = table.read(matching=goals.select(*GOAL))
+    stored = table.read(parts=table.parts_of(goals))
     updated = stored.drop(*updated_columns).join(goals.drop(*kept), list(GOAL))
-    inserted = goals.join(stored.select(*GOAL).distinct(), list(GOAL), "anti")
-    changes = materialize(
-        updated.withColumn("change_type", F.lit("updated")).unionByName(
-            inserted.withColumn("change_type", F.lit("inserted")), allowMissingColumns=True
-        )
+    new_goals = goals.join(stored.select(*GOAL).distinct(), list(GOAL), "anti")
+    appended = in_order(new_goals, ["county_id"], order, split=has_long_sheet(goals), turn=position())
+    last_rows = stored.groupBy("county_id").agg(F.max("row_no").alias("row_no"))
+    inserted = with_group_figures(_as_new(appended, origin), last_rows, ["county_id"], "left").withColumns(
+        {"row_no": F.zeroifnull("row_no") + F.col("turn"), "change_type": F.lit("inserted")}
     )
+    changes = updated.withColumn("change_type", F.lit("updated")).unionByName(inserted, allowMissingColumns=True)
+    changes = materialize(changes)
     table.upsert(changes)
     return changes
 
 
 def _with_change_types(table: KeyedTable, changes: DataFrame, *notes: str) -> DataFrame:
-    rows = join_null_safe(table.read(), changes.select(*table.keys, *notes, "change_type"), table.keys, "left")
-    others = (name for name in rows.columns if name not in table.keys)
-    return rows.select(*table.keys, *others).fillna({"change_type": "kept"})
+    rows = table.read().join(changes.select(*table.keys, *notes, "change_type"), list(table.keys), "left")
+    return rows.select(*GOAL, "kpi_id", *NUMBER_COLUMNS, *notes, "change_type").fillna({"change_type": "kept"})

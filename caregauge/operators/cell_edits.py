@@ -40,6 +40,17 @@ def keep_later_edits(
     return joined.withColumns({edit: F.greatest(edit, f"_other.{edit}") for edit in edits}).drop("_other")
 
 
+def with_later_edits(rows: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows that a batch of last edits reaches. A cell changes only by an edit later than the one it has."""
+    edits = {column: f"{column}_edit" for column in columns}
+    joined = rows.join(batch.select(*keys, F.struct(*edits.values()).alias("_batch")), list(keys))
+    changes = {}
+    for column, edit in edits.items():
+        changes[edit] = latest = F.greatest(edit, f"_batch.{edit}")
+        changes[column] = F.when(latest.eqNullSafe(F.col(edit)), F.col(column)).otherwise(latest["new_value"])
+    return joined.withColumns(changes).drop("_batch")
+
+
 def with_edited_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by the value of its ``<column>_edit``, where there is one."""
     return rows.withColumns({column: edited_value(F.col(f"{column}_edit"), F.col(column)) for column in columns})

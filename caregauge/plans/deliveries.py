@@ -48,13 +48,22 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     return last_per_key(accepted, FIGURE, DELIVERY_ORDER, n_lines=F.count("*"))
 
 
-def figure_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each delivered figure as ``inserted``, ``updated``, or ``stale`` if the stored one is at least as new."""
+def merged_figures(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every figure of either side as it stands after the merge, with its ``change_type``.
+
+    That is ``kept``, ``inserted``, ``updated``, or ``stale`` if the stored figure is at least as new as the delivery.
+    """
     change_type = (
-        F.when(F.col("as_of").isNull(), "inserted")
+        F.when(F.col("delivered_at").isNull(), "kept")
+        .when(F.col("as_of").isNull(), "inserted")
         .when(F.col("delivered_at") > F.col("as_of"), "updated")
         .otherwise("stale")
     )
-    return delivered.join(stored.select(*FIGURE, "as_of"), list(FIGURE), "left").select(
-        *FIGURE, "data_value", F.col("delivered_at").alias("as_of"), change_type.alias("change_type")
+    taken = change_type.isin("inserted", "updated")
+    arrivals = delivered.select(*FIGURE, F.col("data_value").alias("delivered_value"), "delivered_at")
+    return stored.join(arrivals, list(FIGURE), "full").select(
+        *FIGURE,
+        F.when(taken, F.col("delivered_value")).otherwise(F.col("data_value")).alias("data_value"),
+        F.greatest("as_of", "delivered_at").alias("as_of"),
+        change_type.alias("change_type"),
     )

@@ -71,7 +71,7 @@ def newest_goals(uploads: DataFrame) -> DataFrame:
     rows = materialize(upload_rows(uploads))
     newest = last_per_key(rows.select("county_id", *UPLOAD_ORDER), ["county_id"], UPLOAD_ORDER)
     named = rows.join(newest, "upload_id", "semi").dropna(subset=list(GOAL_NAME))
-    return last_per_key(named, GOAL, ["line_no"]).select(*GOAL, *NUMBER_COLUMNS, "upload_id")
+    return last_per_key(named, GOAL, ["line_no"]).select(*GOAL, *NUMBER_COLUMNS, "upload_id", "line_no")
 
 
 def version_changes(uploads: DataFrame) -> DataFrame:

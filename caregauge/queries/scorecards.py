@@ -8,6 +8,7 @@ from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds
 from caregauge.jobs import merge
 from caregauge.plans import edit_history, edits, scorecards, tracking
 from caregauge.plans.edits import Dashboard
+from caregauge.plans.sheets import SCORED_COLUMNS
 from caregauge.plans.tracking import Period
 from caregauge.sources.folders import scratch_folder
 from caregauge.sources.tables import Tables
@@ -39,12 +40,18 @@ def sheet_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting, scored sheet for each county, into which all sessions' edits are saved."""
     dashboard = open_dashboard(spark, data_dir)
-    table = merge.shared_sheet_table(spark, scratch_folder(spark, "stored"))
-    merge.store_shared_sheets(table, dashboard.sheets)
+    table = merge.sheet_table(spark, scratch_folder(spark, "stored"))
+    merge.store_sheets(table, dashboard.sheets)
     merge.save_edits(table, dashboard)
     return scorecards.shared_scorecard(table.read())
 
 
+def directional_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shared goal scored in the direction in which its measure improves."""
+    shared = scorecards.shared_sheets(open_dashboard(spark, data_dir), SCORED_COLUMNS)
+    return scorecards.directional_scorecard(shared, Tables(spark, data_dir).directions)
+
+
 def edit_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of every edited cell across sessions."""
     return edit_history.audit_trail(open_dashboard(spark, data_dir))

@@ -1,13 +1,20 @@
 """Queries on the stored and uploaded KPI sheets."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds
 from caregauge.jobs import ingest, merge, publish
-from caregauge.plans import sheets, uploads
+from caregauge.plans import scorecards, sheets, uploads
+from caregauge.plans.edits import Dashboard
 from caregauge.sources.folders import scratch_folder
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables
 
+REFRESH_TIME = datetime(2025, 1, 1)
+
 
 def sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all uploaded sheets. Refused files and lines go to a quarantine."""
@@ -47,6 +54,27 @@ def sheet_benchmark_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.refresh_benchmarks(_stored_copy(tables), publish.county_averages(tables))
 
 
+def published_scorecard(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Every session's edited and scored view of its county's newly published benchmark table."""
+    tables, output_dir = Tables(spark, data_dir), scratch_folder(spark, "published")
+    publish.publish_county_benchmarks(tables, output_dir)
+    dashboard = publish.open_published(tables.sessions, tables.edits, output_dir)
+    scored = scorecards.scored_views(dashboard, sheets.NUMBER_COLUMNS, thresholds)
+    return scored.select("session_id", "row_no", "county_id", *sheets.SHEET_COLUMNS, *scorecards.SCORES)
+
+
+def sheet_lifecycle(spark: SparkSession, data_dir: str, refresh_time: datetime = REFRESH_TIME) -> DataFrame:
+    """One stored, scored sheet per county after early edits, uploads, refreshed benchmarks and later edits."""
+    tables = Tables(spark, data_dir)
+    early = F.col("edited_at") < F.lit(refresh_time.isoformat()).cast("timestamp_ntz")
+    table = _stored_copy(tables)
+    merge.save_edits(table, Dashboard.open(merge.read_sheets(table), tables.sessions, tables.edits.where(early)))
+    merge.merge_uploads(table, tables.uploads)
+    merge.refresh_benchmarks(table, publish.county_averages(tables))
+    merge.save_edits(table, Dashboard.open(merge.read_sheets(table), tables.sessions, tables.edits.where(~early)))
+    return sheets.score(merge.read_sheets(table).select("county_id", "row_no", "origin", *sheets.SHEET_COLUMNS))
+
+
 def _stored_copy(tables: Tables) -> KeyedTable:
     table = merge.sheet_table(tables.spark, scratch_folder(tables.spark, "stored"))
     merge.store_sheets(table, tables.sheets)

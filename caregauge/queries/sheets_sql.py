@@ -1,9 +1,11 @@
 """The results of ``queries.sheets`` in DuckDB SQL."""
 
-from caregauge.queries.benchmarks_sql import COUNTY_AVERAGES
-from caregauge.queries.fragments_sql import blank_to_null, file_lines, number
+from caregauge.queries.benchmarks_sql import COUNTY_AVERAGES, COUNTY_BENCHMARKS
+from caregauge.queries.fragments_sql import blank_to_null, file_lines, number, status, trimmed
+from caregauge.queries.scorecards_sql import GAP_LABEL_COLUMN, PERCENT_OF_TARGET_COLUMN, SESSION_SHEETS, SHARED_SHEETS
 
 _GOAL = "county_id, category, measure_name"
+_NUMBERS = "local_avg, state_avg, national_avg, target_value, progress"
 
 
 def _under(header: str) -> str:
@@ -99,3 +101,54 @@ FROM source LEFT JOIN kpi_rows USING ({_GOAL})
 UNION ALL BY NAME
 SELECT *, 'kept' AS change_type FROM kpi_rows ANTI JOIN source USING ({_GOAL})
 """
+
+PUBLISHED_SCORECARD = f"""
+WITH kpi_rows AS MATERIALIZED (
+    SELECT row_no AS kpi_id, county_id, {blank_to_null(trimmed("category"))} AS category,
+        {blank_to_null(trimmed("measure_name"))} AS measure_name, local_avg, state_avg, national_avg, target_value,
+        0::DOUBLE AS progress
+    FROM ({COUNTY_BENCHMARKS})
+)
+SELECT session_id, kpi_id AS row_no, {_GOAL}, {_NUMBERS}, target_value - progress AS gap, {status()} AS status,
+    {PERCENT_OF_TARGET_COLUMN}, {GAP_LABEL_COLUMN}
+FROM ({SESSION_SHEETS}) JOIN dashboard_sessions USING (session_id) WHERE view_filter IN ('All', category)
+"""
+
+
+def _edited(sheets: str, edits: str) -> str:
+    """Sheets whose ``kpi_id`` counts each county's rows, after some edits."""
+    return f"""
+    WITH kpi_rows AS (SELECT * EXCLUDE (origin) FROM {sheets}), cell_edits AS (FROM {edits})
+    SELECT kpi_id, {_GOAL}, {_NUMBERS}, origin
+    FROM ({SHARED_SHEETS}) JOIN (SELECT kpi_id, {_GOAL}, origin FROM {sheets}) USING (county_id, kpi_id)"""
+
+
+def _merged(sheets: str, merge: str, origin: str, order: str) -> str:
+    """Such sheets after a merge, with the inserted goals numbered on."""
+    return f"""
+    WITH kpi_rows AS (SELECT * EXCLUDE (origin) FROM {sheets})
+    SELECT row_number() OVER (PARTITION BY county_id ORDER BY merged.kpi_id NULLS LAST, {order}) AS kpi_id,
+        {_GOAL}, {_NUMBERS}, coalesce(origin, '{origin}') AS origin
+    FROM ({merge}) merged LEFT JOIN (SELECT county_id, kpi_id, origin FROM {sheets}) USING (county_id, kpi_id)"""
+
+
+_UPLOAD_MERGE_WITH_LINES = f"""
+FROM ({SHEET_UPLOAD_MERGE})
+LEFT JOIN (SELECT upload_id, {_GOAL}, max(line_no) AS line_no FROM ({SHEET_LOAD}) GROUP BY ALL)
+    USING (upload_id, {_GOAL})
+"""
+
+SHEET_LIFECYCLE = f"""
+WITH early_edits AS (FROM cell_edits WHERE edited_at < '2025-01-01'),
+later_edits AS (FROM cell_edits WHERE edited_at >= '2025-01-01'),
+opened AS MATERIALIZED (
+    SELECT * REPLACE (row_number() OVER (PARTITION BY county_id ORDER BY kpi_id) AS kpi_id), 'stored' AS origin
+    FROM kpi_rows
+),
+edited AS MATERIALIZED ({_edited("opened", "early_edits")}),
+uploaded AS MATERIALIZED ({_merged("edited", _UPLOAD_MERGE_WITH_LINES, "upload", "line_no")}),
+refreshed AS MATERIALIZED ({_merged("uploaded", SHEET_BENCHMARK_REFRESH, "benchmark", "category, measure_name")})
+SELECT county_id, kpi_id::INT AS row_no, origin, category, measure_name, {_NUMBERS},
+    target_value - progress AS gap, {status()} AS status
+FROM ({_edited("refreshed", "later_edits")})
+"""

@@ -49,7 +49,7 @@ def stream_county_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivered value of every figure. Refused lines go to a quarantine."""
     output_dir = scratch_folder(spark, "stream")
-    wait_for(*indicators.start_deliveries(replay(Tables(spark, data_dir), "observation_files"), output_dir))
+    wait_for(indicators.start_deliveries(replay(Tables(spark, data_dir), "observation_files"), output_dir))
     return indicators.read_delivered_figures(spark, output_dir)
 
 

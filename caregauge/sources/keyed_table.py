@@ -1,11 +1,13 @@
 """Upserts into plain Parquet.
 
-Each write goes to a new numbered folder and counts only once that folder is marked finished. A write
-that stops half way therefore leaves the table as it was, and an upsert writes only the rows that it
-changes. Readers lay the change folders over the last snapshot. A table takes one writer at a time.
+Rows are divided into *parts* by their keys. Each write goes to a new numbered folder, with a list of the
+folders that then hold each part, and counts only once that folder is marked finished. A write that stops half
+way therefore leaves the table as it was. Reading, upserting and compacting all touch only the parts
+concerned. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +16,24 @@ from pyspark.sql.types import StructType
 
 from caregauge.operators.joins import join_null_safe
 from caregauge.operators.picks import last_per_key
-from caregauge.sources.folders import child_names, is_finished, mark_finished
+from caregauge.sources.folders import child_names, is_finished, mark_finished, read_note, write_note
 from caregauge.sources.tables import inline_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_PART, _LAYERS = "part_no", "_LAYERS"
+
+# For each part, the names of the folders that make it up: at most one snapshot, then changes, oldest first.
+Layers = dict[int, list[str]]
+
+
+def hashed_parts(*columns: str, n_parts: int = 16) -> str:
+    """Parts that keep the rows with equal values of some columns together."""
+    return f"pmod(xxhash64({', '.join(columns)}), {n_parts})"
+
+
+def ranged_parts(column: str, width: int, n_parts: int = 64) -> str:
+    """Parts that keep neighbouring ids together, so that a batch of recent ids touches few of them."""
+    return f"pmod(coalesce({column}, 0) div {width}, {n_parts})"
 
 
 @dataclass(frozen=True)
@@ -26,59 +42,75 @@ class KeyedTable:
 
     Attributes:
         schema: The columns, as DDL.
-        compact_after: The number of change folders at which an upsert writes a new snapshot.
+        compact_after: The number of folders in a part at which an upsert writes that part anew.
+        part: An SQL expression on the keys that gives a row's part, one of a bounded number.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    compact_after: int = 64
+    compact_after: int = 16
+    part: str = "0"
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_folders())
+        return self._last_finished() is not None
+
+    def parts(self) -> set[int]:
+        """The parts that are stored."""
+        return set(self._layers())
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts into which some rows fall."""
+        return {part for (part,) in rows.select(F.expr(self.part)).distinct().collect()}
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` on all its columns.
+    def read(self, matching: DataFrame | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all, those of some ``parts``, or those that agree with a row of ``matching``.
 
-        ``matching`` may hold keys, or other columns that no upsert alters. The result keeps showing
-        this moment's rows after later writes.
+        ``matching`` holds the columns that decide a row's part, and any others that no upsert alters. It is
+        read twice. The result keeps showing this moment's rows after later writes.
         """
-        live = self._live_folders()
-        snapshots = [folder for folder in live if folder.endswith(_SNAPSHOT)]
-        snapshot = self._scan(snapshots, self.schema, matching)
-        if live == snapshots:
+        layers = self._layers()
+        if parts is None and matching is not None and len(layers) > 1:
+            parts = self.parts_of(matching)
+        layers = {part: names for part, names in layers.items() if parts is None or part in parts}
+        n_snapshots, n_changes = (len(_names(layers, kind)) for kind in (_SNAPSHOT, _CHANGES))
+        snapshot = self._scan(layers, _SNAPSHOT, self.schema, matching)
+        if not n_changes:
             return snapshot
-        change_folders = live[len(snapshots) :]
-        changes = self._scan(change_folders, self._change_schema(), matching)
-        if len(change_folders) > 1:
+        changes = self._scan(layers, _CHANGES, self._change_schema(), matching)
+        if n_changes > 1:
             changes = last_per_key(changes, self.keys, ["_version"])
-        if not snapshots:
+        if not n_snapshots:
             return _standing(changes)
         return join_null_safe(snapshot, changes.select(*self.keys), self.keys, "anti").unionByName(_standing(changes))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows.select(*self._columns()), self._next_version(), _SNAPSHOT)
+    def overwrite(self, rows: DataFrame, parts: Collection[int] | None = None, notes: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, or the whole of the ``parts`` in which they lie.
+
+        Returns the rows as stored, with the further columns ``notes``.
+        """
+        kept = {part: names for part, names in self._layers().items() if parts is not None and part not in parts}
+        return self._commit(rows.select(*self._columns(), *notes), self._next_version(), _SNAPSHOT, kept)
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
-        """Insert or replace one row for each key, and return those rows as stored.
+        """Insert or replace one row for each key, and return those rows as stored. Only they are written.
 
         Rows that meet ``delete_where`` remove their key instead.
         """
         version = self._next_version()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         changes = rows.select(*self._columns(), deleted.alias("_deleted"), F.lit(version).alias("_version"))
-        folder = self._commit(changes, version, _CHANGES)
-        if len(self._live_folders()) > self.compact_after:
-            self.overwrite(self.read())
-        return _standing(self._scan([folder], self._change_schema()))
+        written = self._commit(changes, version, _CHANGES, self._layers())
+        if deep := {part for part, names in self._layers().items() if len(names) > self.compact_after}:
+            self.overwrite(self.read(parts=deep), deep)
+        return _standing(written)
 
     def unused_folders(self) -> list[str]:
         """Folders that new readers no longer open. They are left for the owner's retention policy."""
-        live = set(self._live_folders())
-        return [folder for folder in self._all_folders() if folder not in live]
+        live = {self._last_finished(), *_names(self._layers())}
+        return [f"{self.folder}/{name}" for name in self._all_names() if name not in live]
 
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
@@ -86,33 +118,43 @@ class KeyedTable:
     def _change_schema(self) -> str:
         return f"{self.schema}, _deleted boolean, _version int"
 
-    def _scan(self, folders: list[str], schema: str, matching: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*folders) if folders else inline_table(self.spark, [], schema)
+    def _scan(self, layers: Layers, kind: str, schema: StructType | str, matching: DataFrame | None) -> DataFrame:
+        paths = [f"{self.folder}/{n}/{_PART}={part}" for part in layers for n in layers[part] if n.endswith(kind)]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else inline_table(self.spark, [], schema)
         return rows if matching is None else join_null_safe(rows, matching, matching.columns, "semi")
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> str:
-        folder = f"{self.folder}/{version:09d}-{kind}"
-        rows.write.parquet(folder)
+    def _commit(self, rows: DataFrame, version: int, kind: str, below: Layers) -> DataFrame:
+        name = f"{version:09d}-{kind}"
+        folder = f"{self.folder}/{name}"
+        rows.withColumn(_PART, F.expr(self.part)).write.parquet(folder, partitionBy=_PART)
+        children = (child.partition("=") for child in child_names(self.spark, folder))
+        written = {int(part): [name] for prefix, _, part in children if prefix == _PART}
+        layers = {part: below.get(part, []) + written.get(part, []) for part in below | written}
+        write_note(self.spark, f"{folder}/{_LAYERS}", json.dumps({"part": self.part, "layers": layers}))
         mark_finished(self.spark, folder)
-        return folder
+        return self._scan(written, kind, rows.schema, None)
 
-    def _all_folders(self) -> list[str]:
-        names = child_names(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if name.endswith((_SNAPSHOT, _CHANGES))]
+    def _all_names(self) -> list[str]:
+        return [name for name in child_names(self.spark, self.folder) if name.endswith((_SNAPSHOT, _CHANGES))]
 
     def _next_version(self) -> int:
-        folders = self._all_folders()
-        return int(folders[-1].rpartition("/")[2].partition("-")[0]) + 1 if folders else 0
-
-    def _live_folders(self) -> list[str]:
-        """The last finished snapshot and the finished changes after it, oldest first."""
-        live = []
-        for folder in reversed(self._all_folders()):
-            if is_finished(self.spark, folder):
-                live.append(folder)
-                if folder.endswith(_SNAPSHOT):
-                    break
-        return live[::-1]
+        return max((int(name.partition("-")[0]) + 1 for name in self._all_names()), default=0)
+
+    def _last_finished(self) -> str | None:
+        finished = (name for name in reversed(self._all_names()) if is_finished(self.spark, f"{self.folder}/{name}"))
+        return next(finished, None)
+
+    def _layers(self) -> Layers:
+        if (last := self._last_finished()) is None:
+            return {}
+        note = json.loads(read_note(self.spark, f"{self.folder}/{last}/{_LAYERS}"))
+        if note["part"] != self.part:
+            raise ValueError(f"{self.folder} is divided by {note['part']}, not by {self.part}")
+        return {int(part): names for part, names in note["layers"].items()}
+
+
+def _names(layers: Layers, kind: str = "") -> set[str]:
+    return {name for names in layers.values() for name in names if name.endswith(kind)}
 
 
 def _standing(changes: DataFrame) -> DataFrame:

@@ -4,5 +4,5 @@ Each job has a ``start_…`` function, which takes a streaming DataFrame from an
 function for the stored result. Starting a job again with the same output folder resumes it.
 
 No job uses a watermark, because no input is ever too late to count. Results are upserted as absolute
-values, never as increments, so a retried batch writes the same rows again.
+values, or marked with the batch that they include, so a retried batch counts nothing twice.
 """

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caregauge.functions.numbers import parse_number
 from caregauge.operators.partitions import in_range_of
-from caregauge.sources.keyed_table import KeyedTable
+from caregauge.sources.keyed_table import KeyedTable, ranged_parts
 from caregauge.streaming.runner import start_batches
 
 _COUNTY_DAY = ("county_id", "edit_day")
 _SESSION_DAY = ("session_id", "edit_day")
+_DAY_PARTS = ranged_parts("unix_date(edit_day)", width=128)
 _COUNTS = ("n_edits", "n_unreadable", "n_late")
 _SESSION_DAY_SCHEMA = (
     "session_id bigint, edit_day date, county_id bigint, n_edits bigint, n_unreadable bigint, n_late bigint"
@@ -35,7 +36,8 @@ def start_edit_activity(
     of sessions in any one row.
     """
     spark = sessions.sparkSession
-    session_days = KeyedTable(spark, f"{output_dir}/session_activity", _SESSION_DAY_SCHEMA, _SESSION_DAY)
+    folder = f"{output_dir}/session_activity"
+    session_days = KeyedTable(spark, folder, _SESSION_DAY_SCHEMA, _SESSION_DAY, part=_DAY_PARTS)
     county_days = _activity_table(spark, output_dir)
     flagged = edits.select(
         "edit_id",
@@ -65,4 +67,4 @@ def read_edit_activity(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _activity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/edit_activity", _COUNTY_DAY_SCHEMA, _COUNTY_DAY)
+    return KeyedTable(spark, f"{output_dir}/edit_activity", _COUNTY_DAY_SCHEMA, _COUNTY_DAY, part=_DAY_PARTS)

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caregauge.jobs.merge import FIGURE_SCHEMA, merge_exports, profile_table, read_profile
+from caregauge.jobs.merge import FIGURE_PARTS, FIGURE_SCHEMA, merge_exports, profile_table, read_profile
+from caregauge.operators.picks import last_per_key
 from caregauge.plans.benchmarks import county_averages, place_tallies
-from caregauge.plans.deliveries import delivery_lines, newest_figures
+from caregauge.plans.deliveries import DELIVERY_ORDER, delivery_lines, newest_figures
 from caregauge.plans.observations import FIGURE, PLACE
-from caregauge.sources.keyed_table import KeyedTable
-from caregauge.streaming.runner import start, start_batches
+from caregauge.sources.folders import materialize
+from caregauge.sources.keyed_table import KeyedTable, hashed_parts, ranged_parts
+from caregauge.streaming.runner import start_batches, start_numbered_batches
 
 _TALLY_SCHEMA = (
     "state_name string, place_name string, measure_name string, units double, billionths double, n_values bigint"
 )
-_DELIVERED_SCHEMA = f"{FIGURE_SCHEMA}, delivery_id bigint, line_no int, n_lines bigint"
+_DELIVERED_SCHEMA = (
+    f"{FIGURE_SCHEMA}, delivery_id bigint, line_no int, n_lines bigint, delivered_at timestamp_ntz, batch_no bigint"
+)
 _REFUSED_SCHEMA = "delivery_id bigint, line_no int, verdict string, raw_line string"
 
 
@@ -46,37 +50,44 @@ def read_county_averages(catalog: DataFrame, members: DataFrame, output_dir: str
     return county_averages(_tally_table(catalog.sparkSession, output_dir).read(), catalog, members)
 
 
-def start_deliveries(
-    deliveries: DataFrame, output_dir: str, keep_running: bool = False
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start two streams: one keeps the newest line of each figure, the other appends refused lines exactly once."""
-    table = _delivered_table(deliveries.sparkSession, output_dir)
-    lines = delivery_lines(deliveries)
-    refused = lines.where(F.col("verdict") != "ok").select("delivery_id", "line_no", "verdict", "raw_line")
-    quarantine = _quarantine_folder(output_dir)
-    return (
-        start_batches(newest_figures(lines), table.upsert, table.folder, keep_running),
-        start(refused.writeStream.format("parquet").option("path", quarantine), quarantine, keep_running),
-    )
+def start_deliveries(deliveries: DataFrame, output_dir: str, keep_running: bool = False) -> StreamingQuery:
+    """Keep the newest line of each figure, and quarantine each refused line once. A file is parsed once.
+
+    The stored figures are the stream's only state. Each remembers the last batch whose lines it has counted.
+    """
+    figures, refused = (table(deliveries.sparkSession, output_dir) for table in (_delivered_table, _refused_table))
+
+    def merge_lines(batch: DataFrame, batch_no: int) -> None:
+        lines = materialize(delivery_lines(batch))
+        refused.upsert(lines.where(F.col("verdict") != "ok"))
+        stored = figures.read(matching=lines.where(F.col("verdict") == "ok").select(*FIGURE).distinct())
+        both = stored.unionByName(newest_figures(lines), allowMissingColumns=True)
+        already_counted = F.max(F.when(F.col("batch_no") == batch_no, F.col("n_lines")))
+        newest = last_per_key(both, FIGURE, DELIVERY_ORDER, total=F.coalesce(already_counted, F.sum("n_lines")))
+        figures.upsert(newest.withColumns({"n_lines": F.col("total"), "batch_no": F.lit(batch_no)}))
+
+    return start_numbered_batches(deliveries, merge_lines, figures.folder, keep_running)
 
 
 def read_delivered_figures(spark: SparkSession, output_dir: str) -> DataFrame:
     """The newest delivered value of each figure as of the last finished batch."""
-    return _delivered_table(spark, output_dir).read()
+    return _delivered_table(spark, output_dir).read().drop("delivered_at", "batch_no")
 
 
 def read_refused_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The quarantined lines, with their verdict and raw text."""
-    return spark.read.schema(_REFUSED_SCHEMA).parquet(_quarantine_folder(output_dir))
+    return _refused_table(spark, output_dir).read()
 
 
 def _tally_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/place_tallies", _TALLY_SCHEMA, (*PLACE, "measure_name"))
+    keys, part = (*PLACE, "measure_name"), hashed_parts("measure_name", n_parts=8)
+    return KeyedTable(spark, f"{output_dir}/place_tallies", _TALLY_SCHEMA, keys, part=part)
 
 
 def _delivered_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/delivered_figures", _DELIVERED_SCHEMA, FIGURE)
+    return KeyedTable(spark, f"{output_dir}/delivered_figures", _DELIVERED_SCHEMA, FIGURE, part=FIGURE_PARTS)
 
 
-def _quarantine_folder(output_dir: str) -> str:
-    return f"{output_dir}/refused_lines"
+def _refused_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    keys, part = ("delivery_id", "line_no"), ranged_parts("delivery_id", width=1 << 12)
+    return KeyedTable(spark, f"{output_dir}/refused_lines", _REFUSED_SCHEMA, keys, part=part)

@@ -1,18 +1,26 @@
 """Starting streams, and feeding them from folders and stored tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from caregauge.sources.folders import scratch_folder
+from caregauge.sources.folders import count_files, scratch_folder, scratch_scope
 from caregauge.sources.tables import SCHEMAS, Tables
 
 MIN_REPLAY_BATCHES = 3
 _MAX_FILES_PER_CORE = 16
 _MIN_ROWS_PER_FILE = 500
 
+# Stream state never expires here, so it has to live on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files with the declared schema of ``table`` are dropped."""
@@ -27,29 +35,47 @@ def replay(tables: Tables, name: str) -> DataFrame:
     """
     spark, folder, rows = tables.spark, tables.path(name), tables.read(name)
     cores = spark.sparkContext.defaultParallelism
-    n_files = len(rows.inputFiles())
+    n_files = count_files(rows)
     if n_files < MIN_REPLAY_BATCHES:
         n_rows = rows.count()
         rows_per_batch = max(n_rows // MIN_REPLAY_BATCHES, 1)
         files_per_batch = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE), cores)
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
         rows.write.option("maxRecordsPerFile", math.ceil(n_rows / MIN_REPLAY_BATCHES / files_per_batch)).parquet(folder)
-        n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        n_files = count_files(spark.read.schema(rows.schema).parquet(folder))
     return stream_folder(spark, folder, name, min(max(n_files // MIN_REPLAY_BATCHES, 1), _MAX_FILES_PER_CORE * cores))
 
 
-def start(writer: DataStreamWriter, result_folder: str, keep_running: bool) -> StreamingQuery:
-    """Start a stream with its checkpoint beside its result. Unless ``keep_running``, it ends once caught up."""
-    writer = writer.option("checkpointLocation", f"{result_folder}.checkpoint")
-    return (writer if keep_running else writer.trigger(availableNow=True)).start()
-
-
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame], object], result_folder: str, keep_running: bool
 ) -> StreamingQuery:
     """Start a stream that hands the new or changed rows of each batch to ``handle``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    return start(writer, result_folder, keep_running)
+    return start_numbered_batches(stream, lambda batch, _: handle(batch), result_folder, keep_running)
+
+
+def start_numbered_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], result_folder: str, keep_running: bool
+) -> StreamingQuery:
+    """:func:`start_batches` with each batch's number, which a retry keeps.
+
+    The checkpoint lies beside the result, and state is kept in RocksDB whatever the session's default. A batch's
+    scratch tables are removed when it ends. Unless ``keep_running``, the stream ends once it has caught up.
+    """
+    spark = stream.sparkSession
+
+    def handle_and_release(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(spark):
+            handle(batch, batch_no)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_release)
+    writer = writer.option("checkpointLocation", f"{result_folder}.checkpoint")
+    # A stream copies the session's settings as it starts, so the caller's own can be put back at once.
+    earlier = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
+    try:
+        _configure(spark, _STATE_ON_DISK)
+        return (writer if keep_running else writer.trigger(availableNow=True)).start()
+    finally:
+        _configure(spark, earlier)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -64,6 +90,14 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 def _raise_failure(queries: tuple[StreamingQuery, ...]) -> None:
     for query in queries:
         if failure := query.exception():

@@ -1,6 +1,5 @@
 """Live scorecards and status alerts from the stream of cell edits."""
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, percent_of_target
 from caregauge.operators.cell_edits import keep_later_edits, last_edits, with_edited_values
 from caregauge.operators.joins import with_group_figures
-from caregauge.operators.partitions import in_range_of
+from caregauge.operators.partitions import among_values_of, in_range_of
 from caregauge.operators.picks import last_per_key
 from caregauge.plans.edit_history import status_steps
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, Dashboard, applied_edits
-from caregauge.plans.sheets import GOAL, SCORED_COLUMNS, score
-from caregauge.sources.folders import child_names, materialize, write_table
-from caregauge.sources.keyed_table import KeyedTable
+from caregauge.plans.sheets import ALL, GOAL, SCORED_COLUMNS, score
+from caregauge.sources.folders import materialize
+from caregauge.sources.keyed_table import KeyedTable, ranged_parts
 from caregauge.streaming.runner import start_batches
 
 _SESSION_ROW = ("session_id", "kpi_id")
@@ -27,6 +26,11 @@ _SCORECARD_SCHEMA = (
     f"gap double, status string, percent_of_target double, target_value_edit {_EDIT_TYPE}, progress_edit {_EDIT_TYPE}"
 )
 _ALERT_SCHEMA = "edit_id bigint, kpi_id bigint, session_id bigint, old_status string, new_status string, gap double"
+_HISTORY_SCHEMA = (
+    "edit_id bigint, session_id bigint, county_id bigint, category string, measure_name string, "
+    "column_name string, new_value double"
+)
+_SESSION_PARTS = ranged_parts("session_id", width=1 << 14)
 
 
 def start_scorecard(
@@ -42,11 +46,11 @@ def start_scorecard(
     percent = percent_of_target(F.col("target_value"), F.col("progress"))
 
     def rescore(batch: DataFrame) -> None:
-        recent = in_range_of(batch, "session_id")
-        edits = applied_edits(replace(dashboard, sessions=dashboard.sessions.where(recent), edits=batch))
+        of_batch, recent = _narrowed(dashboard, batch)
+        edits = applied_edits(of_batch)
         goals = last_edits(edits, SESSION_GOAL, SCORED_COLUMNS, SESSION_ORDER, last_edit_id=F.max("edit_id"))
-        stored = table.read(matching=batch.select("session_id").distinct()).where(recent)
-        latest = keep_later_edits(goals.join(dashboard.sheets, list(GOAL)), stored, _SESSION_ROW, _LAST_EDITS, "left")
+        stored = table.read(matching=of_batch.sessions.select("session_id")).where(recent)
+        latest = keep_later_edits(goals.join(of_batch.sheets, list(GOAL)), stored, _SESSION_ROW, _LAST_EDITS, "left")
         rows = score(with_edited_values(latest, SCORED_COLUMNS), thresholds)
         table.upsert(rows.withColumn("percent_of_target", percent))
 
@@ -66,16 +70,16 @@ def start_status_alerts(
     A late edit changes what the edits after it did. Each batch is therefore added to a stored history, and
     every goal that it reaches is replayed from its earliest arrival on: alerts are added, corrected or withdrawn.
     """
-    alerts = _alert_table(dashboard.sheets.sparkSession, output_dir)
+    alerts, history = (table(dashboard.sheets.sparkSession, output_dir) for table in (_alert_table, _history_table))
     dashboard = _with_stored_views(dashboard)
     no_change = F.col("old_status").eqNullSafe(F.col("new_status"))
 
     def replay_goals(batch: DataFrame) -> None:
-        recent = in_range_of(batch, "session_id")
-        of_batch = replace(dashboard, sessions=dashboard.sessions.where(recent), edits=batch)
-        arrived = applied_edits(of_batch, SCORED_COLUMNS).drop("kpi_id", "edited_at")
-        edits = materialize(_record_and_recall(arrived, f"{output_dir}/scored_edits", recent))
-        steps = status_steps(edits, dashboard.sheets, thresholds).where(F.col("to_replay").isNotNull())
+        of_batch, recent = _narrowed(dashboard, batch)
+        earlier = history.read(matching=of_batch.sessions.select("session_id")).where(recent)
+        arrived = history.upsert(applied_edits(of_batch.without_replays(), SCORED_COLUMNS))
+        edits = materialize(_edits_to_replay(arrived, earlier))
+        steps = status_steps(edits, of_batch.sheets, thresholds).where(F.col("to_replay").isNotNull())
         # Only an edit that was seen before can have an alert to withdraw.
         alerts.upsert(steps.where(F.col("seen_before") | ~no_change), delete_where=no_change)
 
@@ -87,19 +91,13 @@ def read_status_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return _alert_table(spark, output_dir).read()
 
 
-def _record_and_recall(arrived: DataFrame, history_dir: str, recent: Column) -> DataFrame:
-    """Add edits to the history, and return each edit once that is needed to replay their goals.
+def _edits_to_replay(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each edit once that is needed to replay the goals which the arrivals reach.
 
     From a goal's earliest arrival on these are all edits, with their id as ``to_replay``. Before that, only each
-    column's last edit matters. The history may hold copies, so recording a batch twice does no harm.
+    column's last edit matters. An arrival may be among the earlier edits too, so a retry does no harm.
     """
-    spark = arrived.sparkSession
-    earlier_folders = [f"{history_dir}/{name}" for name in child_names(spark, history_dir)]
-    arrived = write_table(arrived, history_dir, uuid.uuid4().hex)
-    history = arrived.withColumn("seen_before", F.lit(False))
-    if earlier_folders:
-        earlier = spark.read.schema(arrived.schema).parquet(*earlier_folders).where(recent)
-        history = history.unionByName(earlier.withColumn("seen_before", F.lit(True)))
+    history = arrived.withColumn("seen_before", F.lit(False)).union(earlier.withColumn("seen_before", F.lit(True)))
     starts = arrived.groupBy(*SESSION_GOAL).agg(F.min("edit_id").alias("first_arrived"))
     to_replay = F.when(F.col("edit_id") >= F.col("first_arrived"), F.col("edit_id"))
     reached = with_group_figures(history, starts, SESSION_GOAL).withColumn("to_replay", to_replay)
@@ -107,13 +105,30 @@ def _record_and_recall(arrived: DataFrame, history_dir: str, recent: Column) ->
 
 
 def _with_stored_views(dashboard: Dashboard) -> Dashboard:
-    """Number the sheet rows once, rather than in every batch."""
-    return replace(dashboard, views=materialize(dashboard.views))
+    """Number the sheet rows once, rather than in every batch, and store them in the order of their counties."""
+    return replace(dashboard, views=materialize(dashboard.views.orderBy("county_id")))
+
+
+def _narrowed(dashboard: Dashboard, batch: DataFrame) -> tuple[Dashboard, Column]:
+    """A batch, read once, with only its own sessions and its counties' sheets; and a filter for its sessions."""
+    batch = materialize(batch)
+    recent = in_range_of(batch, "session_id")
+    sessions = dashboard.sessions.where(recent).select("session_id", "county_id")
+    sessions = materialize(sessions.join(batch.select("session_id").distinct(), "session_id", "semi"))
+    views = dashboard.views.where(among_values_of(sessions, "county_id"))
+    sheets = views.where(F.col("view_filter") == ALL).select(dashboard.sheets.columns)
+    return Dashboard(sheets, views, sessions, batch), recent
 
 
 def _scorecard_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/scorecard", _SCORECARD_SCHEMA, ("session_id", "kpi_id"))
+    return KeyedTable(spark, f"{output_dir}/scorecard", _SCORECARD_SCHEMA, _SESSION_ROW, part=_SESSION_PARTS)
 
 
 def _alert_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/status_alerts", _ALERT_SCHEMA, ("edit_id", "kpi_id"))
+    keys = (*_SESSION_ROW, "edit_id")
+    return KeyedTable(spark, f"{output_dir}/status_alerts", _ALERT_SCHEMA, keys, part=_SESSION_PARTS)
+
+
+def _history_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    keys = ("session_id", "edit_id")
+    return KeyedTable(spark, f"{output_dir}/scored_edits", _HISTORY_SCHEMA, keys, part=_SESSION_PARTS)

@@ -3,7 +3,6 @@ from pathlib import Path
 import pytest
 
 from caregauge.cli import main
-from caregauge.session import LARGE_STATE_SETTINGS
 from caregauge.sources.tables import SchemaMismatch
 from caregauge.streaming.scorecard import read_scorecard
 from tests.builders import export_text, table, write_export_folder, write_tables
@@ -55,8 +54,7 @@ def test_charts_from_a_folder_of_exports(spark, tmp_path):
     assert len(published_lines(tmp_path / "chart_series")) == 3
 
 
-def test_a_stream_with_its_state_on_disk(spark, tmp_path, configure):
-    configure(LARGE_STATE_SETTINGS)
+def test_a_stream_of_edits(spark, tmp_path):
     inputs = write_tables(tmp_path / "inputs", kpi_rows=[{}], dashboard_sessions=[{}])
     landing = str(tmp_path / "landing")
     table(spark, "cell_edits", [{"raw_value": "40"}]).write.parquet(landing)
@@ -64,18 +62,41 @@ def test_a_stream_with_its_state_on_disk(spark, tmp_path, configure):
     assert tuples(read_scorecard(spark, str(tmp_path)), "progress", "status") == [(40, "warning")]
 
 
-def test_merges_build_on_one_stored_copy_of_the_sheets(tmp_path):
-    inputs = write_tables(
-        tmp_path / "inputs",
-        kpi_rows=[{}],
-        sheet_files=[{"file_text": "Disparity,Measure,Target,Progress (%)\nHeart,Pressure,30,12"}],
+def test_downloads_in_a_flat_folder(spark, tmp_path):
+    inputs, downloads = write_tables(tmp_path / "inputs", counties=[{}]), tmp_path / "downloads"
+    downloads.mkdir()
+    text = export_text(("Under 18 years", "40", "10", "25%"))
+    for name, content in {"2022_poverty.csv": text, "notes.csv": text, "2023_poverty (1+1%).csv": ""}.items():
+        (downloads / name).write_text(content)
+    naming = ["--name-pattern", "([0-9]+)_([a-z]+)"]
+    main(["download-intake", "--input", inputs, "--csv", str(downloads), "--output", str(tmp_path), *naming])
+    assert published_lines(tmp_path / "band_profile")[1:] == ["1,2022,18 and under,1,40.0,10.0,25.0,NA,NA,NA,NA,NA,NA"]
+    unplaced = tuples(spark.read.parquet(str(tmp_path / "unplaced_downloads")), "file_name", "verdict")
+    assert unplaced == [("2023_poverty (1+1%).csv", "no_header"), ("notes.csv", "bad_name")]
+
+
+def test_published_benchmarks_edits_refreshes_and_uploads_meet_in_one_stored_sheet(tmp_path):
+    area = dict.fromkeys(("measure_catalog", "counties", "county_places", "dashboard_sessions"), [{}])
+    first = write_tables(
+        tmp_path / "a", place_observations=[{"data_value": 1.0}], cell_edits=[{"raw_value": "40"}], **area
+    )
+    later = write_tables(
+        tmp_path / "b",
         place_observations=[{"data_value": 7.0}],
-        **dict.fromkeys(("measure_catalog", "counties", "county_places"), [{}]),
+        sheet_files=[{"file_text": "Disparity,Measure,Target,Progress (%)\nAccess,Waiting,30,12"}],
+        cell_edits=[{"edit_id": 2, "view_row": 2, "raw_value": "28"}],
+        **area,
     )
-    for what in ("uploads", "benchmarks"):
-        main(["merge", what, "--input", inputs, "--output", str(tmp_path)])
-    main(["read", "sheets", "--store", str(tmp_path), "--output", str(tmp_path), "--format", "csv"])
-    assert published_lines(tmp_path / "current_sheets")[1:] == ["1,1,Heart,Pressure,7.0,7.0,7.0,30.0,12.0"]
+    store = ["--output", str(tmp_path)]
+    main(["county-benchmarks", "--input", first, *store])
+    main(["merge", "edits", "--input", first, "--published", str(tmp_path), *store])
+    for what in ("benchmarks", "uploads", "edits"):
+        main(["merge", what, "--input", later, *store])
+    main(["read", "sheets", "--store", str(tmp_path), "--format", "csv", *store])
+    assert sorted(published_lines(tmp_path / "current_sheets")[1:]) == [
+        "1,1,Heart,Pressure,7.0,7.0,7.0,50.0,40.0,1,stored,10.0,warning",
+        "NA,1,Access,Waiting,NA,NA,NA,30.0,28.0,2,upload,2.0,success",
+    ]
 
 
 @pytest.mark.parametrize(
@@ -90,7 +111,8 @@ def test_merges_build_on_one_stored_copy_of_the_sheets(tmp_path):
         ("load-uploads", "upload_lines/outcome=accepted"),
         ("merge exports", "profile_slots"),
         ("merge deliveries", "figures"),
-        ("merge edits", "shared_sheets"),
+        ("merge edits", "sheets"),
+        ("repair-names", "repaired/place_observations.parquet"),
     ),
 )
 def test_a_command_writes_its_folder(awkward_dir, tmp_path, command, written):

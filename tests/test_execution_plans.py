@@ -1,20 +1,25 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.jobs.publish import county_averages
-from caregauge.operators.joins import with_group_figures
+from caregauge.operators.joins import fan_out_join, with_group_figures
 from caregauge.operators.partitions import in_range_of
 from caregauge.plans.deliveries import delivery_lines, newest_figures
+from caregauge.plans.edits import Dashboard
 from caregauge.plans.exports import outline, scan_exports, tidy_cells
+from caregauge.plans.observations import current_observations
 from caregauge.plans.profile import band_profile
 from caregauge.queries.listing import all_queries
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables
+from caregauge.streaming import scorecard
+from tests.builders import table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -91,3 +96,30 @@ def test_a_hot_group_is_split_when_its_figures_are_attached(spark, configure, ex
         "key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1)
     )
     assert "skew=true" in executed_plan(with_group_figures(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_a_county_with_a_third_of_the_sessions_is_spread_over_the_tasks(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sessions = spark.range(3_000).withColumn("county", F.when(F.col("id") % 3 > 0, F.col("id") % 200).otherwise(0))
+    rows = spark.range(2_100).select(F.when(F.col("id") < 2_000, F.col("id") % 200).otherwise(0).alias("county"))
+    joined = fan_out_join(sessions, "id", rows, ["county"])
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == sessions.join(rows, "county").count() and max(per_task) < 2 * median(per_task)
+
+
+def test_current_observations_take_one_scan_and_no_probe(spark, awkward_dir, executed_plan):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    observations, earlier = Tables(spark, awkward_dir).observations, max(jobs(), default=-1)
+    current = current_observations(observations)
+    assert max(jobs(), default=-1) == earlier
+    plan = executed_plan(current)
+    assert plan.count("FileScan") == 1 and not re.search("rangepartitioning|Window", plan)
+
+
+def test_a_batch_of_edits_reads_only_the_sheets_of_its_counties(spark, configure, executed_plan):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    counties = [{"county_id": county_id} for county_id in (4, 5, 6)]
+    edits = table(spark, "cell_edits", [{"session_id": 2}])
+    dashboard = Dashboard.open(table(spark, "kpi_rows", counties), table(spark, "dashboard_sessions", counties), edits)
+    of_batch, _ = scorecard._narrowed(scorecard._with_stored_views(dashboard), edits)
+    assert all("EqualTo(county_id,5)" in executed_plan(rows) for rows in (of_batch.views, of_batch.sheets))

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregauge.jobs import ingest, merge, publish
+from caregauge.plans.edits import Dashboard
 from caregauge.plans.scorecards import shared_scorecard
 from caregauge.queries import benchmarks_sql, observations_sql, reports_sql, scorecards_sql, sheets_sql
 from caregauge.queries.scorecards import open_dashboard
 from caregauge.sources.tables import SchemaMismatch, Tables
-from tests.builders import table
+from tests.builders import at, table
 from tests.support import assert_same_rows, run_sql, tuples
 
 KEYED_TABLE = "caregauge.sources.keyed_table"
@@ -129,13 +130,46 @@ def test_merging_into_sheets_again_adds_no_row(spark, tables, tmp_path, stop_bef
         run(stored, tables)
     run(stored, tables)
     assert run(stored, tables).where("change_type = 'inserted'").isEmpty()
-    assert_same_rows(stored.read(), run_sql(tables.folder, sql).select(stored.read().columns))
+    columns = tables.sheets.columns
+    assert_same_rows(stored.read().select(columns), run_sql(tables.folder, sql).select(columns))
 
 
 def test_a_late_or_repeated_batch_of_edits_undoes_nothing(spark, awkward_dir, tmp_path):
-    dashboard, stored = open_dashboard(spark, awkward_dir), merge.shared_sheet_table(spark, str(tmp_path))
-    merge.store_shared_sheets(stored, dashboard.sheets)
+    dashboard, stored = open_dashboard(spark, awkward_dir), merge.sheet_table(spark, str(tmp_path))
+    merge.store_sheets(stored, dashboard.sheets)
     recent = F.year("edited_at") == 2025
     for batch in (recent, ~recent, ~recent):
         merge.save_edits(stored, replace(dashboard, edits=dashboard.edits.where(batch)))
     assert_same_rows(shared_scorecard(stored.read()), run_sql(awkward_dir, scorecards_sql.SHARED_SHEETS))
+
+
+def test_a_repeated_edit_does_not_undo_a_later_upload(spark, tmp_path):
+    stored, sessions = merge.sheet_table(spark, str(tmp_path)), table(spark, "dashboard_sessions", [{}])
+    merge.store_sheets(stored, table(spark, "kpi_rows", [{}]))
+    edits = table(spark, "cell_edits", [{"raw_value": "40"}, {"col_index": 5, "raw_value": "60"}])
+    merge.save_edits(stored, Dashboard.open(merge.read_sheets(stored), sessions, edits.where("edit_id = 1")))
+    upload = {"file_text": "Disparity,Measure,Target,Progress (%)\nHeart,Pressure,30,12"}
+    merge.merge_uploads(stored, table(spark, "sheet_files", [upload]))
+    merge.save_edits(stored, Dashboard.open(merge.read_sheets(stored), sessions, edits))
+    assert tuples(stored.read(), "target_value", "progress") == [(60, 12)]
+
+
+def test_a_delivery_of_one_figure_opens_and_rewrites_only_its_own_part(spark, tmp_path):
+    stored = merge.observation_table(spark, str(tmp_path))
+    figures = table(spark, "place_observations", [{"data_year": year} for year in range(2015, 2024)])
+    merge.store_observations(stored, figures)
+    (own,) = stored.parts_of(figures.where("data_year = 2023"))
+    others = {path: path.read_bytes() for path in part_files(tmp_path) if path.parent.name != f"part_no={own}"}
+    assert others
+    before = part_files(tmp_path)
+    for path in others:
+        # Made-up damage, which fails any job that opens the file.
+        path.write_bytes(b"damaged")
+    text = "Year,StateDesc,LocationName,Measure,Value_Type,Data_Value\n2023,North,Ashby,Pressure,Crude,9"
+    delivery = table(spark, "observation_files", [{"file_text": text, "delivered_at": at(1)}])
+    merged = merge.merge_deliveries(stored, delivery)
+    assert {path.parent.name for path in part_files(tmp_path) - before} == {f"part_no={own}"}
+    assert tuples(merged.where("change_type <> 'kept'"), "data_value", "change_type") == [(9, "updated")]
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert stored.read().count() == 9

@@ -4,17 +4,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from caregauge.plans.benchmarks import Area, area_table
 from caregauge.plans.deliveries import delivery_lines
 from caregauge.plans.profile import band_profile
+from caregauge.plans.recipes import KINDS
 from caregauge.sources import raw_files
 from caregauge.sources.csv_tables import read_csv, read_observation_csv, write_csv
 from caregauge.sources.folders import scratch_folder
-from caregauge.sources.keyed_table import KeyedTable
+from caregauge.sources.keyed_table import KeyedTable, ranged_parts
 from caregauge.sources.tables import SchemaMismatch, Tables, inline_table
-from tests.builders import write_export_folder
+from tests.builders import at, csv_text, export_text, table, write_export_folder
 from tests.support import assert_same_rows, tuples
 
 SCHEMA = "key string, value int"
@@ -72,7 +73,7 @@ def test_observation_columns_are_found_by_published_header(spark, tmp_path):
     release.write_text(
         'Data_Value,Other,Measure,LocationName,StateDesc\n7.5,x,"A, b", Ashby ,North\nNA,y,C,Elm,North\n'
     )
-    assert tuples(read_observation_csv(spark, str(release))) == [
+    assert tuples(read_observation_csv(spark, str(release), trim=True)) == [
         ("North", "Ashby", "A, b", 7.5), ("North", "Elm", "C", None)
     ]
     release.write_text("Measure,StateDesc\n")
@@ -80,44 +81,94 @@ def test_observation_columns_are_found_by_published_header(spark, tmp_path):
         read_observation_csv(spark, str(release))
 
 
+@pytest.mark.parametrize("line", ("N,A,M,12,5", "N,A,M", "N,A,M,14.2%", "N,A,M,1d", 'N,"A\nB",M,1'))
+def test_a_malformed_line_never_becomes_a_figure(spark, tmp_path, line):
+    (tmp_path / "release.csv").write_text(f"StateDesc,LocationName,Measure,Data_Value\n{line}\n")
+    values = read_observation_csv(spark, str(tmp_path / "release.csv")).select("data_value")
+    with pytest.raises(Exception, match="release.csv"):
+        values.collect()
+
+
+def test_a_release_and_its_table_give_the_same_benchmarks(spark, tmp_path):
+    places = {"Ashby": 10.0, "Ashby ": 30.0, "Upper\nAshby": 14.0}
+    lines = [["North", place, "Pressure", str(value)] for place, value in places.items()]
+    header = ["StateDesc", "LocationName", "Measure", "Data_Value"]
+    (tmp_path / "release.csv").write_bytes(csv_text([header, *lines], line_end="\r\n").encode())
+    stored = table(spark, "place_observations", [{"place_name": place, "data_value": x} for place, x in places.items()])
+    catalog, area = table(spark, "measure_catalog", [{}]), Area("North", ["Ashby", "Upper\nAshby"])
+    for observations in (stored, read_observation_csv(spark, str(tmp_path), line_breaks=True)):
+        assert tuples(area_table(observations, catalog, area), "local_avg", "state_avg") == [(12, 18)]
+
+
+def test_misfiled_exports_are_set_aside_and_an_empty_download_still_supersedes(spark, tmp_path):
+    good = {"file_text": export_text(("Under 18 years", "40", "10", "25%"))}
+    exports = [good, good | {"county_id": 2}, {"county_id": 2, "downloaded_at": at(1)}]
+    exports.append(good | {"report_kind": "Poverty"})
+    write_export_folder(tmp_path, table(spark, "report_files", exports).collect())
+    for stray in ("county_id=2/stray.csv", "county_id=3/survey_year=2O23/report_kind=poverty/a.csv"):
+        (tmp_path / stray).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / stray).write_text("a,b")
+    files = raw_files.read_export_folder(spark, str(tmp_path), KINDS)
+    assert tuples(band_profile(files.placed), "county_id", "poverty_count") == [(1, 10)]
+    assert tuples(files.unplaced, "reason") == [("bad_report_kind",), ("bad_survey_year",), ("no_survey_year",)]
+
+
 def test_a_folder_of_exports_gives_the_same_profile_as_their_table(spark, awkward_dir, tmp_path):
     exports = Tables(spark, awkward_dir).exports
     write_export_folder(tmp_path, exports.collect())
-    assert_same_rows(band_profile(raw_files.read_export_folder(spark, str(tmp_path))), band_profile(exports))
+    files = raw_files.read_export_folder(spark, str(tmp_path), KINDS)
+    assert_same_rows(band_profile(files.placed), band_profile(exports))
 
 
 def test_plain_files_are_deliveries_but_not_exports(spark, tmp_path):
     for name in ("a (1).csv", "b.CSV"):
         (tmp_path / name).write_text("Year,StateDesc,LocationName,Measure,Value_Type,Data_Value\n2024,N,A,M,Crude,1.5")
-    lines = delivery_lines(raw_files.read_delivery_folder(spark, str(tmp_path))).collect()
+    lines = delivery_lines(raw_files.read_delivery_folder(spark, str(tmp_path)).placed).collect()
     assert [(line.verdict, line.data_value) for line in lines] == [("ok", 1.5)] * 2
     assert lines[0].delivery_id != lines[1].delivery_id
-    with pytest.raises(SparkRuntimeException, match="no folder named county_id"):
-        raw_files.read_export_folder(spark, str(tmp_path)).collect()
+    as_exports = raw_files.read_export_folder(spark, str(tmp_path), KINDS)
+    assert tuples(as_exports.unplaced, "reason") == [("no_county_id",)] * 2
+
+
+def test_a_keyed_table_is_read_and_compacted_part_by_part(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], 2, ranged_parts("id", width=10))
+    stored.overwrite(spark.range(30).withColumn("value", F.lit(0)))
+    untouched = set(stored.read(parts={0, 2}).inputFiles())
+    for value in (1, 2, 3):
+        stored.upsert(spark.range(15, 16).withColumn("value", F.lit(value)))
+    one_key = stored.read(matching=spark.range(15, 16))
+    assert tuples(one_key) == [(15, 3)]
+    assert sorted({Path(uri).parts[-3:-1] for uri in one_key.inputFiles()}) == [
+        ("000000003-snapshot", "part_no=1"),
+        ("000000004-changes", "part_no=1"),
+    ]
+    assert untouched < set(stored.read().inputFiles()) and stored.read().count() == 30
+    with pytest.raises(ValueError, match="is divided by"):
+        KeyedTable(spark, str(tmp_path), stored.schema, stored.keys).read()
 
 
 @pytest.mark.parametrize("compact_after", (2, 64))
 def test_keyed_table_upserts_and_deletes(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], compact_after)
-    assert not table.exists() and tuples(table.read()) == []
-    table.overwrite(inline_table(spark, [("a", 1), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
-    first = table.read()
-    table.upsert(
+    stored = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], compact_after)
+    assert not stored.exists() and tuples(stored.read()) == []
+    stored.overwrite(inline_table(spark, [("a", 1), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
+    first = stored.read()
+    stored.upsert(
         inline_table(spark, [("a", 2), ("b", 0), ("c", 0), (None, 2)], SCHEMA), delete_where=F.col("value") == 0
     )
-    table.upsert(inline_table(spark, [("a", None), ("c", 3)], SCHEMA))
-    table.upsert(inline_table(spark, [("d", 4)], SCHEMA))
-    assert tuples(table.read()) == [(None, 2), ("a", None), ("c", 3), ("d", 4)]
-    assert tuples(table.read(inline_table(spark, [(None,), ("b",)], "key string"))) == [(None, 2)]
+    stored.upsert(inline_table(spark, [("a", None), ("c", 3)], SCHEMA))
+    stored.upsert(inline_table(spark, [("d", 4)], SCHEMA))
+    assert tuples(stored.read()) == [(None, 2), ("a", None), ("c", 3), ("d", 4)]
+    assert tuples(stored.read(inline_table(spark, [(None,), ("b",)], "key string"))) == [(None, 2)]
     assert tuples(first) == [(None, 1), ("a", 1), ("b", 1), ("c", 1)]
-    assert bool(table.unused_folders()) == (compact_after == 2)
+    assert bool(stored.unused_folders()) == (compact_after == 2)
 
 
 def test_keyed_table_ignores_a_write_that_did_not_finish(spark, tmp_path, stop_before_commit):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.overwrite(inline_table(spark, [("a", 1)], SCHEMA))
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    stored.overwrite(inline_table(spark, [("a", 1)], SCHEMA))
     stop_before_commit("caregauge.sources.keyed_table", 1)
     with pytest.raises(InterruptedError):
-        table.overwrite(inline_table(spark, [("lost", 0)], SCHEMA))
-    table.upsert(inline_table(spark, [("b", 2)], SCHEMA))
-    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+        stored.overwrite(inline_table(spark, [("lost", 0)], SCHEMA))
+    stored.upsert(inline_table(spark, [("b", 2)], SCHEMA))
+    assert tuples(stored.read()) == [("a", 1), ("b", 2)]

@@ -1,6 +1,7 @@
 """Every stream is fed newest rows first, stopped in the middle of a batch, resumed, and made to repeat a batch."""
 
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from caregauge.plans.edits import Dashboard
 from caregauge.plans.scopes import county_members
 from caregauge.queries import observations_sql, streams_sql
+from caregauge.sources.folders import scratch_folder
+from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables
 from caregauge.streaming import activity, indicators, scorecard
 from caregauge.streaming.runner import MIN_REPLAY_BATCHES, replay, start_batches, stream_folder, wait_for
@@ -67,9 +70,10 @@ JOBS = {
     "deliveries": Job(
         "observation_files",
         "delivered_at",
-        lambda t, rows, out: indicators.start_deliveries(rows, out),
+        lambda t, rows, out: [indicators.start_deliveries(rows, out)],
         lambda t, out: indicators.read_delivered_figures(t.spark, out),
         streams_sql.STREAM_DELIVERIES,
+        commits_per_batch=2,
     ),
 }
 
@@ -126,7 +130,24 @@ def test_a_late_edit_withdraws_an_alert(spark, tmp_path):
         assert tuples(scorecard.read_status_alerts(spark, output)) == [(edit_id, 1, 1, "danger", "success", 1)]
 
 
-def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+def test_scratch_space_and_live_history_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    landing, output, n_batches = tmp_path / "landing", str(tmp_path / "output"), 6
+    landing.mkdir()
+    for n in range(n_batches):
+        edit = {"edit_id": n, "raw_value": f"{n % 2 * 50}"}
+        pq.write_table(arrow_table("cell_edits", [edit]), landing / f"{n}.parquet")
+    monkeypatch.setattr(scorecard, "KeyedTable", partial(KeyedTable, compact_after=2))
+    sheets, sessions = table(spark, "kpi_rows", [{}]), table(spark, "dashboard_sessions", [{}])
+    scratch = Path(scratch_folder(spark, "test")).parent
+    earlier = set(scratch.glob("caregauge-*"))
+    edits = stream_folder(spark, str(landing), "cell_edits", files_per_batch=1)
+    wait_for(scorecard.start_status_alerts(Dashboard.open(sheets, sessions, edits), output))
+    assert scorecard.read_status_alerts(spark, output).count() == n_batches
+    assert len(set(scratch.glob("caregauge-*")) - earlier) == 1
+    assert len({Path(uri).parent for uri in scorecard._history_table(spark, output).read().inputFiles()}) <= 2
+
+
+def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
     catalog = table(spark, "measure_catalog", [{}])
@@ -140,6 +161,8 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
             query.processAllAvailable()
             averages = indicators.read_county_averages(catalog, members, output)
             assert tuples(averages, "local_avg", "national_avg") == [(2, national_avg)]
+        assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+        assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     finally:
         query.stop()
 
