@@ -7,9 +7,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregauge.queries.listing import all_queries
 from caregauge.sources.tables import SCHEMAS, inline_table
 
 
@@ -35,6 +37,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
 
 
+def assert_worked_example(
+    spark: SparkSession, folder: str, query: str, where: str, columns: str, expected: list[tuple]
+) -> None:
+    """The sorted rows of a query equal ``expected``. An empty ``where`` or ``columns`` keeps everything."""
+    found = tuples(all_queries()[query](spark, folder).where(where or "true"), *columns.split())
+    assert [[*row] for row in found] == [
+        [pytest.approx(value, abs=1e-6) if type(value) in (int, float) else value for value in row] for row in expected
+    ], found
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in sorted order with nulls first."""
     return sorted(map(tuple, rows.select(*(columns or ["*"])).collect()), key=_sort_key)
