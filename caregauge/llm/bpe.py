@@ -117,7 +117,7 @@ class _Decoder:
     def __init__(self, vocabulary: Vocabulary):
         by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
         self._unknown = max(by_rank) + 1
-        self._tokens = pa.array([by_rank.get(rank, "�".encode()) for rank in range(self._unknown + 1)])
+        self._tokens = pa.array([by_rank.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)])
 
     def __call__(self, ids: pa.ListArray) -> list[str]:
         flat, offsets = ids.flatten().fill_null(-1).to_numpy(), ids.offsets.to_numpy()

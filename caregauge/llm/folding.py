@@ -37,7 +37,7 @@ _LOOK_ALIKES = str.maketrans({glyph: letter for letter, glyphs in HOMOGLYPHS.ite
 _DIGITS = str.maketrans("0134578l", "oieastbi")
 _SIGNS = str.maketrans("@$!", "asi")
 _SIGN_AS_LETTER = regex.compile(r"[@$]{1,2}(?=\w)|(?<=\w)!(?=\w)|(?<=\w)\${1,2}(?!\$)")
-_INVISIBLE = regex.compile(r"[\p{Cf}̀-ͯ]")
+_INVISIBLE = regex.compile(r"[\p{Cf}\u0300-\u036f]")
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _REMEMBERED_TOKENS = 1 << 19
 

@@ -81,7 +81,7 @@ class Block:
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order. Unclosed, stray and cut-off tags are tolerated."""
     splitter = _Splitter()
-    splitter.feed(html.removeprefix("﻿"))
+    splitter.feed(html.removeprefix("\ufeff"))
     splitter.close()
     return splitter.blocks
 

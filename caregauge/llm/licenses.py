@@ -46,7 +46,7 @@ def _spaces(text: Column) -> Column:
 def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A row per match, with the spaces inside it and since the rule's last match; one of nulls if there is none."""
     # Beyond A-Z, only these two letters lower-case to ASCII. Other letters cannot affect a rule.
-    text = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), "[İK]", "ı"))
+    text = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), "[\u0130\u212a]", "ı"))
     words = F.explode(F.array(F.regexp_extract_all(text, F.lit(WORD), 0)))
     split = docs.select("doc_id", F.xxhash64("text").alias("version"), words.alias("words"))
     keywords = F.array_intersect("words", F.split(F.lit(" ".join(sorted({rule.keyword for rule in rules}))), " "))

@@ -149,4 +149,4 @@ class Utf8Stream:
     def finish(self) -> str:
         """U+FFFD if the stream has ended inside a character."""
         held, self._held = self._held, b""
-        return "�" if held else ""
+        return "\ufffd" if held else ""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caregauge.sources.tables import inline_table
 
-ODD_TEXTS = [None, "", " \n\t\r\x0b\x0c", "one", "no\xa0break \x1c \x00 É😀  ", "x" * 70_000, "?!... 123"]
+ODD_TEXTS = [None, "", " \n\t\r\x0b\x0c", "one", "no\xa0break \x1c \x00 É😀 \u2028", "x" * 70_000, "?!... 123"]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def vocabulary(spark):
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     rng = random.Random(3)
-    pieces = [*"ab e'\n\t.-9é语😀ก\xa0\x1c\x85　́", "  ", " ", "'ll", "'S", " the", "при", "<|endoftext|>"]
+    pieces = [*"ab e'\n\t.-9é语😀ก\xa0\x1c\x85\u3000\u0301", "  ", " ", "'ll", "'S", " the", "при", "<|endoftext|>"]
     texts = [*ODD_TEXTS, " " * 999, "-" * 999, prose(rng, 3_000), " ".join(map(chr, range(0x800)))]
     texts += ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(2_000)]
     expected = tiktoken_encoder(vocabulary.ranks)
@@ -63,13 +63,13 @@ def test_streamed_bytes_decode_as_whole_bytes_do(values, step):
 
 
 def test_a_character_comes_with_its_last_byte():
-    assert list(bpe.decode_stream([b"a\xf0\x9f", b"\x98", b"\x80", b"\xc3"])) == ["a", "", "😀", "", "�"]
+    assert list(bpe.decode_stream([b"a\xf0\x9f", b"\x98", b"\x80", b"\xc3"])) == ["a", "", "😀", "", "\ufffd"]
 
 
 def test_odd_ids(spark, vocabulary):
     a = vocabulary.ranks[b"a"]
     rows = inline_table(spark, [(0, None), (1, []), (2, [a, None, -4, 10**9, a])], "doc_id bigint, ids array<int>")
-    assert [row.decoded for row in bpe.decode(rows, vocabulary).collect()] == ["", "", "a���a"]
+    assert [row.decoded for row in bpe.decode(rows, vocabulary).collect()] == ["", "", "a\ufffd\ufffd\ufffda"]
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, vocabulary):

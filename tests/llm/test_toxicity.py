@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, some_words, wit
 LABELS = "doc_id bigint, toxic int"
 
 
-@pytest.mark.parametrize("disguised", ["IDIOT, LOSER!", "1d!0t 1o$3r", "іdіоt lоѕеr", "ｉｄｉｏｔ$$$ lo​ser"])
+@pytest.mark.parametrize("disguised", ["IDIOT, LOSER!", "1d!0t 1o$3r", "іdіоt lоѕеr", "ｉｄｉｏｔ$$$ lo\u200bser"])
 def test_disguises_fold_to_the_plain_spelling(disguised):
     assert Folder()(disguised) == Folder()("idiot loser")
 
