@@ -17,7 +17,10 @@ class Tree:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 8) -> "Tree":
-        """Split greedily while that lowers the impurity. Ties go to the first feature and lowest threshold."""
+        """Split greedily while that lowers the impurity. Ties go to the first feature and lowest threshold.
+
+        A subtree is pruned unless it gets at least ``min_leaf`` more rows right than a leaf would.
+        """
         best, split = _impurity(labels) - 1e-9, None
         for feature, values in enumerate(features.T if max_depth else ()):
             distinct = np.unique(values)
@@ -26,11 +29,13 @@ class Tree:
                 impurity = _impurity(labels[low]) + _impurity(labels[~low])
                 if min_leaf <= low.sum() <= len(labels) - min_leaf and impurity < best:
                     best, split = impurity - 1e-9, (feature, float(threshold), low)
+        leaf = cls(bool(2 * labels.sum() > len(labels)))
         if split is None:
-            return cls(bool(2 * labels.sum() > len(labels)))
+            return leaf
         feature, threshold, low = split
         at_most, above = (cls.fit(features[rows], labels[rows], max_depth - 1, min_leaf) for rows in (low, ~low))
-        return at_most if at_most == above else cls(False, feature, threshold, at_most, above)
+        tree = cls(leaf.label, feature, threshold, at_most, above)
+        return tree if (tree.predict(features) == labels).sum() - (labels == leaf.label).sum() >= min_leaf else leaf
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The label of each row."""

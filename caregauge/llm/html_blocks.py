@@ -17,6 +17,7 @@ FEATURES = (
     "link_density",
     "n_words",
     "is_heading",
+    "is_content_paragraph",
     "previous_link_density",
     "previous_n_words",
     "next_link_density",
@@ -38,7 +39,7 @@ _UNSEEN = _names(
     "textarea title video"
 )
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_ENDED_BY_ANY_BLOCK = _HEADINGS | {"p"}
+_RUNNING_TEXT = _HEADINGS | {"p"}
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_WORDS = _names(
@@ -70,11 +71,12 @@ class Context:
 
 @dataclass(frozen=True)
 class Block:
-    """The text between two block-level tags, with references decoded and white space collapsed."""
+    """The text between two block-level tags, decoded and with white space collapsed, and the tag around it."""
 
     text: str
     n_words: int
     link_density: float
+    tag: str
     context: Context
 
 
@@ -98,6 +100,7 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             block.link_density,
             block.n_words,
             bool(block.context.heading),
+            0 < level <= block.context.content and block.tag in _RUNNING_TEXT,
             *before,
             *after,
         )
@@ -148,6 +151,8 @@ def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Conte
 
 
 class _Splitter(HTMLParser):
+    """Keeps, for each open element, its tag, the tag of the nearest block-level element, and its context."""
+
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
@@ -157,7 +162,7 @@ class _Splitter(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self._end_block()
-            for implied in (_ENDED_BY_ANY_BLOCK, _SIBLINGS.get(tag, ())):
+            for implied in (_RUNNING_TEXT, _SIBLINGS.get(tag, ())):
                 if tag not in _UNSEEN and tag not in _VOID and (open_block := self._open[-1][1]) in implied:
                     self.handle_endtag(open_block)
         elif tag == "a":
@@ -214,5 +219,5 @@ class _Splitter(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             link_density = min(self._linked_words / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), link_density, self._context))
+            self.blocks.append(Block(" ".join(words), len(words), link_density, self._open[-1][1], self._context))
         self._pieces, self._linked_words, self._context = [], 0, None

@@ -40,6 +40,8 @@ _ARTICLES = (
 _TERSE_ARTICLES = (
     "<h1>Closed today</h1><p>Snow.</p><p>Back on Friday.</p>",
     "<p>Sold out.</p>",
+    """<h1><a href="/minutes">Minutes</a></h1><p>Here is <a href="/may.pdf">the May meeting</a>.</p>
+    <p><a href="/clerk">The parish clerk</a> replies.</p>""",
     "<h1>Photograph of the week</h1>",
     "<h1>Evening</h1><p>Low sun,</p><p>long shadows,</p><p>one late bee</p><p>in the clover.</p>",
     """<h1>Results</h1><table><tr><td>North</td><td>12</td></tr><tr><td>South</td><td>9</td></tr></table>

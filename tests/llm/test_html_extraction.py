@@ -39,6 +39,7 @@ def test_layouts_that_training_did_not_see(spark):
         <div>{OTHER}</div><div role="contentinfo">{OTHER}</div>""": f"{FIRST} {SECOND}",
         f"<div>Site name</div>{MENU}{story}{MENU}<div>Since 1999</div>": f"{FIRST} {SECOND}",
         f"<p>{FIRST}</p>": FIRST,
+        f"<article><h1><a href=a>Hi</a></h1><p>See <a href=b>this page</a>.</p>{MENU}</article>": "Hi See this page.",
         f'<div class="page sidebar-left"><article><h1>Hi</h1>{story}</article></div>': f"Hi {FIRST} {SECOND}",
     }
     assert extracted(spark, list(cases)) == list(cases.values())
