@@ -41,19 +41,26 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, max_rows: int = 8_000, n_landmarks: int = 256, longest: int = 4, ridge: float = 0.01
+    docs: DataFrame,
+    max_rows: int = 8_000,
+    max_languages: int = 200,
+    n_landmarks: int = 256,
+    longest: int = 4,
+    ridge: float = 0.01,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` on at most ``max_rows`` documents, shared evenly between the languages.
 
-    Rows with a null id or language, or without a letter, are ignored. Tasks add up the normal equations,
-    so only matrices with a side of ``n_landmarks`` come back from them.
+    Rows with a null id or language, or without a letter, are ignored. The model goes to every task, so it is
+    bounded to the ``max_languages`` with the most examples. Tasks add up the normal equations, and only matrices
+    with a side of ``n_landmarks`` come back from them.
     """
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_rows)
     sample = sample.where(F.col("text").rlike(r"\p{L}"))
-    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
+    commonest = sample.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_languages)
+    languages = tuple(sorted(row.label for row in commonest.collect()))
     if not languages:
         return LanguageModel((UNDETERMINED,), longest, np.zeros((_SLOTS, 1)))
-    landmark_slots = _landmarks(sample, n_landmarks, longest)
+    landmark_slots = _landmarks(sample.where(F.col("label").isin(*languages)), n_landmarks, longest)
 
     def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         landmarks, norms = _presence_matrix(landmark_slots)
