@@ -48,8 +48,7 @@ def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
     schema = "size bigint, common array<struct<shingle: bigint, holders: bigint>>"
     census = annotate(texts, F.col("text"), partial(map, partial(_census, width=width)), schema, **_SLICE)
     census = materialize(census.select("doc_id", F.xxhash64("text").alias("version"), "size", "common"))
-    sizes = census.groupBy("doc_id").agg(F.collect_set(F.struct("version", "size")).alias("versions"))
-    sizes = sizes.select("doc_id", F.aggregate("versions.size", F.lit(0).cast("bigint"), F.try_add).alias("size"))
+    sizes = census.select("doc_id", "version", "size").distinct().groupBy("doc_id").agg(F.sum("size").alias("size"))
 
     n_postings = census.agg(F.sum("size")).first()[0] or 0
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
