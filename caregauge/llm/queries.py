@@ -17,7 +17,7 @@ from caregauge.llm.language_id import fit_languages, identify_language
 from caregauge.llm.license_rules import BASE_RULES, RULES
 from caregauge.llm.licenses import scan_licenses
 from caregauge.llm.mixing import Mixture, plan_mix
-from caregauge.llm.repetition import judge_repetition
+from caregauge.llm.repetition import screen_repetition
 from caregauge.llm.sentence_spans import remove_repeated_spans
 from caregauge.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 
@@ -61,8 +61,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repetitive each document is, and whether it is kept."""
-    judged = judge_repetition(_texts(spark, data_dir)).drop("text")
-    return judged.select(sorted(judged.columns, key=lambda name: "coverage" in name))
+    screened = screen_repetition(_texts(spark, data_dir)).drop("text")
+    return screened.select(sorted(screened.columns, key=lambda name: "coverage" in name))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

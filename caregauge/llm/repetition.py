@@ -34,7 +34,7 @@ class RepetitionRules:
     )
 
 
-def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
+def screen_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """Measure each whole text, and decide whether to keep it. Adds:
 
     - ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters of :data:`SYMBOLS`.
@@ -43,7 +43,7 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     - ``coverage_<n>``: the share of word characters inside such n-grams. Overlaps count once.
     - ``base_failed``: too few words or too many repeated ones; ``kept``: neither that nor any coverage too high.
 
-    A null or empty text measures zero throughout and is not kept. Every row is judged alone, repeated or not.
+    A null or empty text measures zero throughout and is not kept. Every row is measured alone, repeated or not.
     """
     lengths = sorted(rules.max_coverage)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

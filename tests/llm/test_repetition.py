@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from caregauge.llm.repetition import judge_repetition
+from caregauge.llm.repetition import screen_repetition
 from caregauge.llm.words import WORD
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -20,7 +20,7 @@ def test_measures_equal_plain_counting(spark):
     pieces = ["a ", "bé ", "A ", "#|", "\n", "\r\n", "a bé a\n", "😀\t"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.choice([2, 9, 80, 400]))) for _ in range(150))]
     texts.append(prose(rng, 25_000))
-    for doc_id, row in by_id(judge_repetition(documents(spark, texts)).drop("text")).items():
+    for doc_id, row in by_id(screen_repetition(documents(spark, texts)).drop("text")).items():
         text = texts[doc_id] or ""
         words, lines = re.findall(WORD, text), [line for line in text.split("\n") if re.search(WORD, line)]
         chars = sum(map(len, words))
@@ -35,17 +35,17 @@ def test_verdicts(spark):
     refrain, slogan = prose(rng, 2), "buy" * 40 + " now\n"
     texts = [prose(rng, 20), prose(rng, 6), "ha " * 80, f"{refrain} {prose(rng, 12)} {refrain}", None]
     texts.append(f"{slogan}{prose(rng, 4)}\n{slogan}{prose(rng, 4)}\n{slogan}")
-    rows = by_id(judge_repetition(with_clashes(documents(spark, texts), "n_words kept coverage_5")))
+    rows = by_id(screen_repetition(with_clashes(documents(spark, texts), "n_words kept coverage_5")))
     assert [rows[doc_id].base_failed for doc_id in range(6)] == [False, True, True, False, True, False]
     assert [rows[doc_id].kept for doc_id in range(6)] == [True, False, False, False, False, False]
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    judged = judge_repetition(documents(spark, ["a b c"] * 3, [1, 1, None]))
-    assert [(row.n_words, row.n_repeat_words) for row in judged.collect()] == [(3, 0)] * 3
-    assert judge_repetition(documents(spark, [])).collect() == []
+    screened = screen_repetition(documents(spark, ["a b c"] * 3, [1, 1, None]))
+    assert [(row.n_words, row.n_repeat_words) for row in screened.collect()] == [(3, 0)] * 3
+    assert screen_repetition(documents(spark, [])).collect() == []
 
 
 def test_broken_utf8_is_replaced(spark):
     broken = spark.sql("SELECT CAST(X'61FF2062' AS STRING) AS text")
-    assert judge_repetition(broken).select("n_words", "word_chars").first() == (2, 3)
+    assert screen_repetition(broken).select("n_words", "word_chars").first() == (2, 3)
