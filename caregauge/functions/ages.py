@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 NO_UPPER_AGE = 999
 
-_LEAD = r"(?i)^(?:age[sd]? )?"
+_LEAD = r"(?i)^(?:(?:people|persons|residents),? )?(?:age[sd]? )?"
 _AGE = r"([0-9]{1,3})"
 _UNIT = r"(?: (?:years|yrs)(?: old)?)?"
-_UNDER = rf"{_LEAD}(?:under|below|<) ?{_AGE}{_UNIT}$"
+_UNDER = rf"{_LEAD}(?:under|below|younger than|<) ?{_AGE}{_UNIT}$"
+_UP_TO = rf"{_LEAD}{_AGE}{_UNIT} (?:and|or) (?:less|under|younger)$"
 _BETWEEN = rf"{_LEAD}{_AGE} ?(?:to|through|\p{{Pd}}) ?{_AGE}{_UNIT}$"
-_FROM = rf"{_LEAD}{_AGE}{_UNIT}(?: (?:and|or) (?:over|older|above|up)|\+){_UNIT}$"
+_UNTIL = rf"{_LEAD}{_AGE} (?:to <|to under|but under|but not yet) ?{_AGE}{_UNIT}$"
+_FROM = rf"{_LEAD}{_AGE}{_UNIT}(?: (?:and|or) (?:over|older|above|more|up)|\+){_UNIT}$"
+_AT_LEAST = rf"{_LEAD}(?:at least|>=|≥) ?{_AGE}{_UNIT}$"
 
 
 def age_span(caption: Column) -> Column:
@@ -24,6 +27,9 @@ def age_span(caption: Column) -> Column:
 
     return (
         F.when(caption.rlike(_UNDER), span(F.lit(0), age(_UNDER) - 1))
+        .when(caption.rlike(_UP_TO), span(F.lit(0), age(_UP_TO)))
         .when(caption.rlike(_BETWEEN), span(age(_BETWEEN), age(_BETWEEN, 2)))
+        .when(caption.rlike(_UNTIL), span(age(_UNTIL), age(_UNTIL, 2) - 1))
+        .when(caption.rlike(_AT_LEAST), span(age(_AT_LEAST), F.lit(NO_UPPER_AGE)))
         .when(caption.rlike(_FROM), span(age(_FROM), F.lit(NO_UPPER_AGE)))
     )

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MISSING = "NA"
+# Percents are printed to one decimal at worst.
+PERCENT_ROUNDING = 0.051
 
 _DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _LARGEST_WITH_FRACTION = 1e15

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caregauge.functions.ages import age_span
 from caregauge.functions.csv_text import as_cell, cell, first_cell, records, split_fields
 from caregauge.functions.labels import caption, word_overlap, word_set
-from caregauge.functions.numbers import parse_formatted_number
+from caregauge.functions.numbers import PERCENT_ROUNDING, parse_formatted_number
 from caregauge.functions.row_windows import rows_after_marker
 from caregauge.operators.picks import first_per_key, last_per_key
 from caregauge.plans.bands import band_lines, reconcile_totals
@@ -22,9 +22,6 @@ from caregauge.plans.exports import TOTAL_LINE, data_lines, header_pairs, layout
 from caregauge.plans.recipes import BANDS, RECIPES, Recipe, by_kind
 from caregauge.sources.folders import materialize
 
-# Percents are printed to one decimal at worst.
-_PERCENT_ROUNDING = 0.051
-
 
 def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
     """One row for each misread layout and proposed ``band``; a layout without age rows has one row with a null band.
@@ -177,7 +174,7 @@ def _propose_columns(unknown: DataFrame, usual_columns: DataFrame) -> DataFrame:
         likeness = word_overlap(count["words"], word_set(F.col("usual_count"))) + word_overlap(
             percent["words"], word_set(F.col("usual_percent"))
         )
-        return F.struct(error <= _PERCENT_ROUNDING, likeness, count.alias("count"), percent.alias("percent"))
+        return F.struct(error <= PERCENT_ROUNDING, likeness, count.alias("count"), percent.alias("percent"))
 
     counts = F.filter("printed", lambda figure: ~figure["is_percent"])
     percents = F.filter("printed", lambda figure: figure["is_percent"])

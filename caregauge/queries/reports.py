@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.jobs import ingest, merge, publish
-from caregauge.plans import age_patterns, bands, county_groups, discovery, exports, headlines, profile, recipes
+from caregauge.plans import age_patterns, bands, county_groups, discovery, exports, headlines, portals, profile, recipes
 from caregauge.sources.folders import scratch_folder
 from caregauge.sources.tables import Tables
 
@@ -81,6 +81,12 @@ def recipe_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.propose_recipes(Tables(spark, data_dir).exports)
 
 
+def portal_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age bands of exports from other portals, read without a recipe."""
+    tables = Tables(spark, data_dir)
+    return portals.portal_bands(tables.portal_exports, tables.exports)
+
+
 def band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty and insurance by county, year and age band, published as CSV."""
     return publish.publish_band_profile(Tables(spark, data_dir).exports, scratch_folder(spark, "published"))

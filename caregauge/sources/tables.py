@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from caregauge.operators.partitions import use_all_cores
 
+_EXPORT_SCHEMA = (
+    "file_id bigint, county_id bigint, survey_year int, report_kind string, file_name string, "
+    "downloaded_at timestamp_ntz, file_text string"
+)
 SCHEMAS = {
     "place_observations": (
         "obs_id bigint, state_name string, place_name string, measure_name string, data_value double, "
@@ -24,10 +28,8 @@ SCHEMAS = {
         "entry_id bigint, county_id bigint, category string, measure_name string, "
         "local_avg double, state_avg double, national_avg double, target_value double"
     ),
-    "report_files": (
-        "file_id bigint, county_id bigint, survey_year int, report_kind string, file_name string, "
-        "downloaded_at timestamp_ntz, file_text string"
-    ),
+    "report_files": _EXPORT_SCHEMA,
+    "portal_exports": _EXPORT_SCHEMA,
     "kpi_rows": (
         "kpi_id bigint, county_id bigint, category string, measure_name string, "
         "local_avg double, state_avg double, national_avg double, target_value double, progress double"
@@ -114,6 +116,10 @@ class Tables:
     def exports(self) -> DataFrame:
         return use_all_cores(self.read("report_files"), "file_id")
 
+    @property
+    def portal_exports(self) -> DataFrame:
+        return use_all_cores(self.read("portal_exports"), "file_id")
+
     @property
     def downloads(self) -> DataFrame:
         return self.exports.select(StructType.fromDDL(DOWNLOAD_SCHEMA).names)

@@ -3,8 +3,9 @@
 import pytest
 
 from caregauge.plans.recipes import PUBLIC
+from caregauge.queries.reports import band_reliability, portal_bands
 from tests.builders import INDENT, at, csv_text, export_header, export_line, export_text, write_tables
-from tests.support import assert_worked_example
+from tests.support import assert_worked_example, data_dir
 
 YOUNG, ADULT, MIDDLE, OLD = "18 and under", "19-34", "35-64", "65+"
 
@@ -166,3 +167,35 @@ def test_downloads_are_placed_by_name_and_header_alone(spark, tmp_path):
         (5, None, 1999, "poverty", "unknown_county", 0),
     ]
     assert_worked_example(spark, folder, "download_intake", "", "", expected)
+
+
+def test_a_portal_export_is_read_by_its_arithmetic(spark, tmp_path):
+    lines = [
+        ["Row", *(f"Ash County, North!!V{code}!!Value" for code in range(5))],
+        ["Residents", "800", "80.0", "20.0", "1000", "200"],
+        ["Women, by age", "", "", "", "", ""],
+        ["<18 yrs", "1", "1", "1", "150", "70"],
+        ["Everyone", "", "", "", "", ""],
+        ["AGED 5 OR LESS", "1", "1", "1", "100", "10"],
+        *[["6 to <18 yrs", "1", "1", "1", "200", "80"]] * 2,
+        ["6 to 18 hours", "1", "1", "1", "999", "999"],
+        ["Ages 18–34", "1", "1", "1", "250", "50"],
+        ["18 through 24", "1", "1", "1", "100", "20"],
+        ["35-64", "1", "1", "1", "350", "35"],
+        [">=65 yrs", "1", "1", "1", "100", "25"],
+    ]
+    portal = [{"file_text": csv_text(lines)}, {"file_text": csv_text(lines[:9] + lines[10:11]), "county_id": 2}, {}]
+    folder = write_tables(tmp_path, portal_exports=portal, report_files=[{"file_text": export_text()}])
+    whole = [(YOUNG, 300, 90, 30), (ADULT, 250, 50, 20), (MIDDLE, 350, 35, 10), (OLD, 100, 25, 25)]
+    expected = [*((1, *band, True) for band in whole), (2, *whole[0], False)]
+    columns = "file_id band band_total band_count band_percent adds_up"
+    assert_worked_example(spark, folder, "portal_bands", "", columns, expected)
+
+
+def test_portal_exports_give_the_counts_of_the_same_standard_reports(spark):
+    found = portal_bands(spark, data_dir("sf0.01")).collect()
+    standard = {row[:4]: row.band_count for row in band_reliability(spark, data_dir("sf0.01")).collect()}
+    agree = [row.band_count == standard[row[1:5]] for row in found if row.adds_up and row[1:5] in standard]
+    n_files = spark.read.parquet(f"{data_dir('sf0.01')}/portal_exports.parquet").count()
+    assert len({row.file_id for row in found if row.adds_up}) >= 0.8 * n_files
+    assert sum(agree) >= 0.9 * len(agree) > 0
