@@ -30,7 +30,7 @@ _HISTORY_SCHEMA = (
     "edit_id bigint, session_id bigint, county_id bigint, category string, measure_name string, "
     "column_name string, new_value double"
 )
-_SESSION_PARTS = ranged_parts("session_id", width=1 << 14)
+_SESSION_PARTS = ranged_parts("session_id", width=1 << 14, n_parts=16)
 
 
 def start_scorecard(
