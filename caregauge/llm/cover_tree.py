@@ -5,6 +5,7 @@ nearest neighbor" (2006), and Curtin et al., "Tree-independent dual-tree algorit
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -22,6 +23,7 @@ def chord(cosine):
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+@dataclass(frozen=True)
 class CoverTree:
     """Node ``n`` covers the points ``order[start[n] : start[n] + count[n]]``, all within ``radius[n]`` of its centre.
 
@@ -29,38 +31,53 @@ class CoverTree:
     node that lie further apart than that. A single point is a node of radius 0.
     """
 
-    def __init__(self, points: np.ndarray):
-        self.order = np.arange(len(points))
-        nodes, radii, n_children = [(0, 0, len(points))], [], []
+    points: np.ndarray
+    order: np.ndarray
+    centre: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    radius: np.ndarray
+    first_child: np.ndarray
+    n_children: np.ndarray
+
+    @classmethod
+    def grow(cls, points: np.ndarray) -> "CoverTree":
+        """The tree of a matrix with one point in each row, built level by level."""
+        order, nodes, radii, n_children = np.arange(len(points)), [(0, 0, len(points))], [], []
         for centre, start, count in nodes:
-            radius, children = self._split(points, centre, start, count) if count > 1 else (0.0, [])
+            radius, children = _split(points, order, centre, start, count) if count > 1 else (0.0, [])
             nodes += children
             radii.append(radius)
             n_children.append(len(children))
-        self.centre, self.start, self.count = np.array(nodes).T
-        self.vector, self.radius, self.n_children = points[self.centre], np.array(radii), np.array(n_children)
-        self._first_child = np.cumsum(self.n_children) - self.n_children + 1
+        first_child = np.cumsum(n_children) - n_children + 1
+        return cls(points, order, *np.array(nodes).T, np.array(radii), first_child, np.array(n_children))
+
+    def vectors(self, nodes: np.ndarray) -> np.ndarray:
+        """The centre of each node."""
+        return self.points[self.centre[nodes]]
 
     def opened(self, nodes: np.ndarray) -> np.ndarray:
         """The nodes one level down. A single point stays as it is."""
         n_children = self.n_children[nodes]
-        return ranges(np.where(n_children > 0, self._first_child[nodes], nodes), np.maximum(n_children, 1))
+        return ranges(np.where(n_children > 0, self.first_child[nodes], nodes), np.maximum(n_children, 1))
 
     def points_under(self, nodes: np.ndarray) -> np.ndarray:
         """The points of each node in turn."""
         return self.order[ranges(self.start[nodes], self.count[nodes])]
 
-    def _split(self, points: np.ndarray, centre: int, start: int, count: int) -> tuple[float, list[tuple]]:
-        members = self.order[start : start + count].copy()
-        radius = float(chord((points[members] @ points[centre]).min()))
-        if count <= _LEAF_POINTS or radius <= SLACK:
-            return radius, [(member, start + offset, 1) for offset, member in enumerate(members)]
-        members = members[np.argsort(members != centre, kind="stable")]
-        owner = _greedy_net(points[members], radius / 2)
-        by_owner = np.argsort(owner, kind="stable")
-        self.order[start : start + count] = members[by_owner]
-        offsets = run_starts(owner[by_owner])
-        return radius, list(zip(members[owner[by_owner[offsets]]], start + offsets, np.diff(offsets, append=count)))
+
+def _split(points: np.ndarray, order: np.ndarray, centre: int, start: int, count: int) -> tuple[float, list[tuple]]:
+    """A node's radius and children. Its stretch of ``order`` is rearranged so that each child has one of its own."""
+    members = order[start : start + count].copy()
+    radius = float(chord((points[members] @ points[centre]).min()))
+    if count <= _LEAF_POINTS or radius <= SLACK:
+        return radius, [(member, start + offset, 1) for offset, member in enumerate(members)]
+    members = members[np.argsort(members != centre, kind="stable")]
+    owner = _greedy_net(points[members], radius / 2)
+    by_owner = np.argsort(owner, kind="stable")
+    order[start : start + count] = members[by_owner]
+    offsets = run_starts(owner[by_owner])
+    return radius, list(zip(members[owner[by_owner[offsets]]], start + offsets, np.diff(offsets, append=count)))
 
 
 def _greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
@@ -90,10 +107,10 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
     pending = [(root, root)]
     while pending:
         rows, columns = (tree.opened(nodes) for tree, nodes in zip(trees, pending.pop()))
-        column_vectors, column_reach = right.vector[columns].T, right.radius[columns] + reach + SLACK
+        column_vectors, column_reach = right.vectors(columns).T, right.radius[columns] + reach + SLACK
         rows, undecided = rows[np.argsort(left.radius[rows])], []
         for some_rows in np.array_split(rows, min(len(rows), 1 + len(rows) * len(columns) // (1 << 18))):
-            cosines = left.vector[some_rows] @ column_vectors
+            cosines = left.vectors(some_rows) @ column_vectors
             hopeful = np.flatnonzero(cosines >= 1 - (column_reach + left.radius[some_rows[-1]]) ** 2 / 2)
             a, b, cosine = some_rows[hopeful // len(columns)], columns[hopeful % len(columns)], cosines.flat[hopeful]
             distance, radii = chord(cosine), left.radius[a] + right.radius[b] + SLACK

@@ -10,6 +10,7 @@ nearly every pair of cells undecided: the result is still exact and the tasks ev
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
 
@@ -19,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.llm.batches import Memo
 from caregauge.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from caregauge.llm.forest import Forest
 from caregauge.operators.components import connected_components
@@ -27,9 +27,13 @@ from caregauge.operators.joins import never_broadcast, with_group_figures
 from caregauge.sources.folders import materialize
 
 _MAX_FANOUT = 64
-_TREES_KEPT = 8
 _DIAMETER = 2.0
 _POINTS = "id bigint, copies bigint, unit array<double>, path array<bigint>, distance double"
+_CELLS = (
+    "node bigint, cell struct<ids: array<bigint>, weight: array<bigint>, points: array<double>, order: array<bigint>, "
+    "centre: array<bigint>, start: array<bigint>, count: array<bigint>, radius: array<double>, "
+    "first_child: array<bigint>, n_children: array<bigint>>"
+)
 _LINKS = "id bigint, root bigint, n_near bigint"
 
 
@@ -147,8 +151,9 @@ def _traverse_levels(levels: list[DataFrame], reach: float) -> tuple[DataFrame,
     """The pairs of nodes ``a``, ``b`` that link as a whole, and the ``left`` and ``right`` cells left undecided."""
     distance = F.sqrt(F.greatest(2 - 2 * _dot("a.centre", "b.centre"), F.lit(0.0)))
     radii = F.col("a.radius") + F.col("b.radius") + SLACK
-    ends = [F.struct(f"{end}.node", f"{end}.weight", f"{end}.lowest").alias(end) for end in "ab"]
-    cell_pair = [F.col("a.node").alias("left"), F.col("b.node").alias("right")]
+    ends = [F.struct(f"{end}.n_points", f"{end}.node", f"{end}.weight", f"{end}.lowest").alias(end) for end in "ab"]
+    # The left cell is shuffled once for each of its pairs and the right one only once, so the smaller goes left.
+    cell_pair = [F.least("a", "b")["node"].alias("left"), F.greatest("a", "b")["node"].alias("right")]
     roots = levels[0].select(F.struct("*").alias("a"), F.struct("*").alias("b"))
     visited = [materialize(roots.select(*ends, F.lit(False).alias("whole")))]
     for level in levels[1:]:
@@ -172,27 +177,40 @@ def _links_of_nodes(placed: DataFrame, whole: DataFrame) -> DataFrame:
 
 def _links_of_cells(placed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The same rows for the pairs of cells that tasks have to open."""
-    cells = placed.groupBy(F.element_at("path", -1)).agg(F.collect_list(F.struct("id", "copies", "unit")))
+    members = placed.select(F.element_at("path", -1).alias("node"), "id", "copies", "unit")
+    cells = materialize(members.groupBy("node").applyInArrow(_grow_cell, _CELLS))
     for end in ("left", "right"):
-        pairs = with_group_figures(pairs, never_broadcast(cells.toDF(end, f"{end}_points")), [end])
+        pairs = with_group_figures(pairs, never_broadcast(cells.toDF(end, f"{end}_cell")), [end])
     return pairs.mapInArrow(partial(_traverse_cells, threshold=threshold), _LINKS)
 
 
+def _grow_cell(members: pa.Table) -> pa.Table:
+    """One row with a cell's cover tree, the ids of its points, and the number of vectors under each of its nodes."""
+    tree = CoverTree.grow(_matrix(members["unit"]))
+    copies_before = np.append(0, members["copies"].to_numpy()[tree.order].cumsum())
+    weight = copies_before[tree.start + tree.count] - copies_before[tree.start]
+    arrays = {"ids": members["id"].to_numpy(), "weight": weight} | vars(tree)
+    cell = pa.StructArray.from_arrays([pa.array([values.ravel()]) for values in arrays.values()], list(arrays))
+    return pa.table({"node": members["node"][:1], "cell": cell})
+
+
+@dataclass(frozen=True)
 class _Cell:
-    def __init__(self, points: pa.StructArray):
-        self.ids, self.tree = points.field("id").to_numpy().copy(), CoverTree(_matrix(points.field("unit")))
-        copies_before = np.append(0, points.field("copies").to_numpy()[self.tree.order].cumsum())
-        self.weight = copies_before[self.tree.start + self.tree.count] - copies_before[self.tree.start]
+    ids: np.ndarray
+    weight: np.ndarray
+    tree: CoverTree
+
+    @classmethod
+    def read(cls, stored: pa.StructScalar) -> "_Cell":
+        arrays = {name: values.values.to_numpy() for name, values in stored.items()}
+        ids, weight, points = (arrays.pop(name) for name in ("ids", "weight", "points"))
+        return cls(ids, weight, CoverTree(points.reshape(len(ids), -1), **arrays))
 
 
 def _traverse_cells(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    in_hand = {}
-    cells = Memo(lambda node: _Cell(in_hand[node]), _TREES_KEPT)
     for batch in batches:
-        for row in range(len(batch)):
-            left, right = batch["left"][row].as_py(), batch["right"][row].as_py()
-            in_hand = {left: batch["left_points"][row].values, right: batch["right_points"][row].values}
-            yield pa.record_batch(_cell_links(cells[left], cells[right], threshold), ["id", "root", "n_near"])
+        for left, right in zip(map(_Cell.read, batch["left_cell"]), map(_Cell.read, batch["right_cell"])):
+            yield pa.record_batch(_cell_links(left, right, threshold), ["id", "root", "n_near"])
 
 
 def _cell_links(left: _Cell, right: _Cell, threshold: float) -> list[np.ndarray]:

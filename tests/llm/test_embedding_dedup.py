@@ -21,10 +21,10 @@ def mixed_points(seed: int, dimensions: int, n: int) -> np.ndarray:
 
 def test_nodes_cover_their_points_and_radii_halve():
     points = mixed_points(0, 6, 300)
-    tree = CoverTree(points)
+    tree = CoverTree.grow(points)
     for node in np.flatnonzero(tree.count > 1)[:, None]:
         under, children = tree.points_under(node), tree.opened(node)
-        assert np.linalg.norm(points[under] - tree.vector[node], axis=1).max() <= tree.radius[node] + 1e-7
+        assert np.linalg.norm(points[under] - tree.vectors(node), axis=1).max() <= tree.radius[node] + 1e-7
         assert sorted(tree.points_under(children)) == sorted(under)
         assert tree.radius[children].max() <= tree.radius[node] / 2 + 1e-7
 
@@ -32,7 +32,7 @@ def test_nodes_cover_their_points_and_radii_halve():
 @pytest.mark.parametrize("dimensions, threshold", [(2, 0.99), (5, 0.9), (64, 0.9), (8, -0.5)])
 def test_traversal_gives_every_near_pair_once(dimensions, threshold):
     points = mixed_points(1, dimensions, 300)
-    left, right = CoverTree(points[:400]), CoverTree(points[200:])
+    left, right = CoverTree.grow(points[:400]), CoverTree.grow(points[200:])
     near, found = points[:400] @ points[200:].T >= threshold, np.zeros((400, len(points) - 200), int)
     pairs = np.hstack(list(linked_nodes(left, right, threshold))).T[:, :, None]
     for a, b in pairs:
