@@ -12,6 +12,7 @@ from caregauge.sources.tables import SCHEMAS, Tables
 MIN_REPLAY_BATCHES = 3
 _MAX_FILES_PER_CORE = 16
 _MIN_ROWS_PER_FILE = 500
+_PARTITIONS, _MIN_STATE_PARTITIONS = "spark.sql.shuffle.partitions", 16
 
 # Stream state never expires here, so it has to live on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -70,9 +71,10 @@ def start_numbered_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_release)
     writer = writer.option("checkpointLocation", f"{result_folder}.checkpoint")
     # A stream copies the session's settings as it starts, so the caller's own can be put back at once.
-    earlier = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
+    settings = _STATE_ON_DISK | {_PARTITIONS: _state_partitions(spark)}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
-        _configure(spark, _STATE_ON_DISK)
+        _configure(spark, settings)
         return (writer if keep_running else writer.trigger(availableNow=True)).start()
     finally:
         _configure(spark, earlier)
@@ -90,6 +92,12 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """The session's own choice, or else one for each core: every partition opens a database and none is coalesced."""
+    by_cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    return spark.conf.get(_PARTITIONS, None) or str(by_cores)
+
+
 def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
         if value is None:
