@@ -8,6 +8,7 @@ Finding the holders takes a shuffle of all (shingle, document) postings. They tr
 about seven bytes each, and shingles are told apart by 52-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caregauge.llm.batches import annotate, ranges, run_starts, slices, strings, text_of
@@ -26,7 +27,7 @@ _TEXT_BITS = 12
 _SLICE = {"max_bytes": 1 << 22, "max_rows": 1 << _TEXT_BITS}
 _POSTINGS_PER_BUCKET = 1_500_000
 _HOT_HOLDERS_IN_SLICE, _MAX_HOT_SHINGLES = 8, 1 << 16
-_PACKETS = "bucket bigint, payload binary"
+_PACKETS = "bucket int, payload binary"
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,19 @@ def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
     census = materialize(census.select("doc_id", F.xxhash64("text").alias("version"), "size", "common"))
     sizes = census.select("doc_id", "version", "size").distinct().groupBy("doc_id").agg(F.sum("size").alias("size"))
 
-    n_postings = census.agg(F.sum("size")).first()[0] or 0
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routing = _Routing(max(n_tasks, -(-n_postings // _POSTINGS_PER_BUCKET)), *_hot_shingles(census))
+    buckets_needed = math.ceil((census.agg(F.sum("size")).first()[0] or 1) / _POSTINGS_PER_BUCKET)
+    most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(most_tasks, max(buckets_needed, docs.sparkSession.sparkContext.defaultParallelism))
+    routing = _Routing(n_tasks * math.ceil(buckets_needed / n_tasks), *_hot_shingles(census))
+
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        """Deal the buckets out in turn. Hashing so few keys would give some tasks several times their share."""
+        return packets.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
     postings = texts.dropna(subset="doc_id").mapInArrow(partial(routing.send_postings, width=width), _PACKETS)
-    tokens = postings.groupBy("bucket").applyInArrow(lambda packets: routing.send_tokens(packets), _PACKETS)
+    tokens = by_bucket(postings).applyInArrow(lambda packets: routing.send_tokens(packets), _PACKETS)
     schema = "doc_id bigint, rarest bigint, tokens array<bigint>, weights array<bigint>, remaining array<bigint>"
-    return ShingleSets(sizes, tokens.groupBy("bucket").applyInArrow(_assemble_sets, schema))
+    return ShingleSets(sizes, by_bucket(tokens).applyInArrow(_assemble_sets, schema))
 
 
 def _postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +144,7 @@ class _Routing:
         rows = np.column_stack([column[order] for column in columns]).view(np.uint8)
         payloads = [rows[start : start + length].T.tobytes() for start, length in zip(starts, lengths)]
         return pa.record_batch(
-            {"bucket": buckets[order[starts]].astype(np.int64), "payload": pa.array(payloads, pa.binary())}
+            {"bucket": buckets[order[starts]].astype(np.int32), "payload": pa.array(payloads, pa.binary())}
         )
 
 
