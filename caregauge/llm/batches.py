@@ -44,6 +44,8 @@ def annotate(rows: DataFrame, values: Column, kernel: Kernel, schema: str, **lim
         for columns in kernel(batch[part] for batch in batches for part in slices(batch, **limits)):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker lives on for other tasks, and its allocator would keep this one's freed buffers.
+        pa.default_memory_pool().release_unused()
 
     # Without the mark, a later filter on the result would make Spark run the function a second time.
     result = compute.asNondeterministic()(values)

@@ -39,7 +39,7 @@ _SIGNS = str.maketrans("@$!", "asi")
 _SIGN_AS_LETTER = regex.compile(r"[@$]{1,2}(?=\w)|(?<=\w)!(?=\w)|(?<=\w)\${1,2}(?!\$)")
 _INVISIBLE = regex.compile(r"[\p{Cf}\u0300-\u036f]")
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
-_REMEMBERED_TOKENS = 1 << 19
+_REMEMBERED_TOKENS = 1 << 18
 
 
 def fold_token(token: str) -> str:

@@ -24,7 +24,7 @@ from caregauge.llm.words import Words, scramble
 from caregauge.sources.folders import materialize
 
 _TEXT_BITS = 12
-_SLICE = {"max_bytes": 1 << 22, "max_rows": 1 << _TEXT_BITS}
+_SLICE = {"max_bytes": 1 << 21, "max_rows": 1 << _TEXT_BITS}
 _POSTINGS_PER_BUCKET = 1_500_000
 _HOT_HOLDERS_IN_SLICE, _MAX_HOT_SHINGLES = 8, 1 << 16
 _PACKETS = "bucket int, payload binary"

@@ -1,6 +1,7 @@
 """The two state machines behind byte-level BPE: bytes to token ids, and token bytes back to text."""
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,11 +29,10 @@ class MergeTransducer:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 1 << 19):
-        self._ranks = ranks
-        self._length = {rank: len(token) for token, rank in ranks.items()}
-        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._merged = Memo(self._merge, max_arcs // 2)
-        self._arcs = Memo(self._determinise, max_arcs)
+        lengths = {rank: len(token) for token, rank in ranks.items()}
+        prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
+        self._ranks, self._merged = ranks, Memo(partial(_merge, ranks), max_arcs // 2)
+        self._arcs = Memo(partial(_determinise, prefixes, lengths, self._merged), max_arcs)
 
     def feed(self, state: bytes, data: bytes) -> tuple[list[int], bytes]:
         """The ids that become certain with ``data``, and the next state. The start state is ``b""``."""
@@ -84,28 +84,30 @@ class MergeTransducer:
             reading, state_no, states = reading[going_on] + 1, np.array(targets)[move_no[going_on]], list(numbering)
         return concatenated(pa.array(outputs, _ID_LISTS).take(output_at), np.append(0, ends))
 
-    def _determinise(self, pending: bytes) -> tuple[Ids, bytes]:
-        prefixes, merged = self._prefixes, self._merged
-        guesses = [merged[pending[:start]] for start in range(len(pending)) if pending[start:] in prefixes]
-        agreed, highest = min(guesses), max(guesses)
-        while agreed != highest[: len(agreed)]:
-            agreed = agreed[:-1]
-        return agreed, pending[sum(map(self._length.__getitem__, agreed)) :]
-
-    def _merge(self, pending: bytes) -> Ids:
-        """The tokens of a few pending bytes, given a boundary after them."""
-        rank = self._ranks.get
-        parts = [_BYTES[byte] for byte in pending]
-        pairs = [rank(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-        while pairs and (lowest := min(pairs)) != _NO_MERGE:
-            at = pairs.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del pairs[at]
-            if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], _NO_MERGE)
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], _NO_MERGE)
-        return tuple(map(rank, parts))
+
+def _determinise(prefixes: set[bytes], lengths: dict[int, int], merged: Memo, pending: bytes) -> tuple[Ids, bytes]:
+    """The arc that reads the last pending byte: the ids on which all live guesses agree, and the bytes after them."""
+    guesses = [merged[pending[:start]] for start in range(len(pending)) if pending[start:] in prefixes]
+    agreed, highest = min(guesses), max(guesses)
+    while agreed != highest[: len(agreed)]:
+        agreed = agreed[:-1]
+    return agreed, pending[sum(map(lengths.__getitem__, agreed)) :]
+
+
+def _merge(ranks: Mapping[bytes, int], pending: bytes) -> Ids:
+    """The tokens of a few pending bytes, given a boundary after them."""
+    rank = ranks.get
+    parts = [_BYTES[byte] for byte in pending]
+    pairs = [rank(left + right, _NO_MERGE) for left, right in pairwise(parts)]
+    while pairs and (lowest := min(pairs)) != _NO_MERGE:
+        at = pairs.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = rank(parts[at] + parts[at + 1], _NO_MERGE)
+        if at:
+            pairs[at - 1] = rank(parts[at - 1] + parts[at], _NO_MERGE)
+    return tuple(map(rank, parts))
 
 
 # Well-formed UTF-8 (Unicode Standard, table 3-7): lead bytes, and the range of each byte that must follow.
