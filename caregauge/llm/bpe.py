@@ -16,6 +16,20 @@ from caregauge.llm.transducer import MergeTransducer, Utf8Stream
 
 # The pieces inside which bytes may merge: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECE = regex.compile(SPLIT_PATTERN)
+
+# Letters and numbers assigned after Unicode 16.0. They count as other signs, as they do in tiktoken.
+_NEWLY_ASSIGNED = regex.compile(
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
 
 _SLICE_BYTES = 1 << 22
 _DECODED_BYTES_AT_ONCE = 1 << 16
@@ -80,19 +94,25 @@ class _Encoder:
     """Encodes a slice of texts. Only its distinct chunks are split and run through the transducer."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._transducer, self._split = MergeTransducer(vocabulary.ranks), regex.compile(SPLIT_PATTERN).findall
+        self._transducer = MergeTransducer(vocabulary.ranks)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         chunks, first_chunk = _chunks(texts)
         coded = chunks.dictionary_encode()
+        has_new = pc.match_substring_regex(coded.dictionary, _NEWLY_ASSIGNED.pattern).to_numpy(zero_copy_only=False)
         pieces, first_piece = [], [0]
-        for chunk in strings(coded.dictionary):
-            pieces += self._split(chunk)
+        for chunk, masked in zip(strings(coded.dictionary), has_new.tolist()):
+            pieces += _split_masked(chunk) if masked else _PIECE.findall(chunk)
             first_piece.append(len(pieces))
         chunk_ids = concatenated(self._transducer.encode_all(list(map(str.encode, pieces))), np.array(first_piece))
         return concatenated(chunk_ids.take(coded.indices), first_chunk)
 
 
+def _split_masked(chunk: str) -> list[str]:
+    """The pieces of a chunk, cut where they would be with a sign in the place of each newly assigned character."""
+    return [chunk[piece.start() : piece.end()] for piece in _PIECE.finditer(_NEWLY_ASSIGNED.sub("�", chunk))]
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into chunks of about a word. Also gives each text's first chunk, and lastly their number.
 

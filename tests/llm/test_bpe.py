@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -36,6 +37,17 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
         assert (rows[doc_id].ids, rows[doc_id].decoded) == (expected(text or ""), text or "")
 
 
+def test_every_code_point_is_split_as_by_tiktoken(spark):
+    """These ranks merge a leading letter, digit or sign with the next byte, unless a new piece starts there."""
+    merges = [bytes([first, second]) for first in b"a1-" for second in range(256)]
+    ranks = SINGLE_BYTES | {token: 256 + rank for rank, token in enumerate(merges)}
+    characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000))]
+    texts = ["".join(f"a{each}\n1{each}\n-{each}\n" for each in characters[at::64]) for at in range(64)]
+    encoded = bpe.encode(documents(spark, texts), bpe.Vocabulary(ranks)).drop("text").toArrow().sort_by("doc_id")
+    expected = map(tiktoken_encoder(ranks), texts)
+    assert all(np.array_equal(ids.values, wanted) for ids, wanted in zip(encoded["ids"], expected, strict=True))
+
+
 @settings(deadline=None, max_examples=60, database=None)
 @given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.text("abc", max_size=90))
 def test_any_ranks_give_the_merges_of_tiktoken_even_with_few_arcs_kept(tokens, text):
