@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, compress
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ from caregauge.sources.folders import materialize
 _SENTENCE = re.compile(
     r"""(?!\Z) \s*+ (?: [^.!?。！？\n]++ | [.!?]++ ["'”’»)\]]*+ (?=\S) )*+ [.!?。！？]*+ ["'”’»)\]」]*+ \s*+""", re.VERBOSE
 )
+_RUN_ON_WORDS, _CLAUSE_REACH = 50, 2
+_RUN_ON = re.compile(rf"(?:\s*+\S++){{{_RUN_ON_WORDS}}}", re.ASCII)
+_SPACED_WORD = re.compile(r"\s*+\S++\s*+", re.ASCII)
 _ROLL = 0x9E3779B97F4A7C15
 _REWRITTEN = "text string, n_sentences bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
@@ -51,7 +54,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Cut the repeated sentences out of ``text``; all else in it stays as it is. One row per input row.
 
     Adds ``n_sentences`` (before), ``n_removed``, and ``removed``, the ranges of code points that went.
-    Sentences are compared by 64-bit hashes, ignoring the kind and amount of white space.
+    Sentences are compared by 64-bit hashes, ignoring the kind and amount of white space. Where 50 words run
+    on without a stop, as in transcripts, clauses of about five words take the place of sentences.
 
     A null text stays null and a text that is repeated in full becomes empty. Rows with the same id do not
     count against each other, so repeated rows get the same result. A row with a null id loses only what it
@@ -79,8 +83,23 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences of a text, each with its trailing white space."""
-    return _SENTENCE.findall(text)
+    """The sentences of a text, each with its trailing white space. One of 50 words or more is cut into clauses."""
+    sentences = _SENTENCE.findall(text)
+    if not any(map(_RUN_ON.match, sentences)):
+        return sentences
+    return [part for sentence in sentences for part in (_clauses(sentence) if _RUN_ON.match(sentence) else [sentence])]
+
+
+def _clauses(run_on: str) -> list[str]:
+    """Cut between two words wherever their hash is the lowest of the pairs nearby.
+
+    The cuts depend only on the words around them, so a passage without stops is cut alike wherever it stands.
+    """
+    words = _SPACED_WORD.findall(run_on)
+    hashes = np.array([xxh3_64_intdigest(word.encode().strip()) for word in words], np.uint64)
+    nearby = np.lib.stride_tricks.sliding_window_view(scramble(hashes[:-1]) + hashes[1:], 2 * _CLAUSE_REACH + 1)
+    cuts = np.flatnonzero(nearby[:, _CLAUSE_REACH] == nearby.min(axis=1)) + _CLAUSE_REACH + 1
+    return ["".join(words[start:end]) for start, end in pairwise([0, *cuts.tolist(), len(words)])]
 
 
 class _Spans:

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caregauge.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, some_words, with_clashes
 from tests.support import tuples
 
 
@@ -56,6 +56,26 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark):
         assert (rows[at].text, rows[at].n_removed) == ((" ".join(own[at]), 7) if at % 3 == 1 and at > 1 else (text, 0))
 
 
+def test_only_run_on_sentences_are_cut_into_clauses():
+    rng = random.Random(8)
+    long_sentence, run_on = prose(rng, 1, 49), " \t" + prose(rng, 1, 50).replace("b", "\xa0") + "  "
+    assert split_sentences(long_sentence) == [long_sentence]
+    assert len(split_sentences(run_on)) > 3 and "".join(split_sentences(run_on)) == run_on
+
+
+def test_a_passage_without_stops_is_found_inside_other_words(spark):
+    rng = random.Random(9)
+    passages = [[f"shared{no}x{at}" for at in range(51)] for no in range(40)]
+    own = [(some_words(rng, rng.randint(0, 30)), some_words(rng, rng.randint(0, 30))) for _ in range(120)]
+    texts = [" ".join(before + passages[at % 40] + after) for at, (before, after) in enumerate(own)]
+    rows = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert [rows[at].text for at in range(40)] == texts[:40]
+    for at, (before, after) in enumerate(own[40:], 40):
+        left = rows[at].text.split()
+        assert [word for word in left if word not in passages[at % 40]] == before + after
+        assert len(left) < len(before + after) + 51 / 2
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(random.Random(6), 5), prose(random.Random(7), 30_000)
     texts = [*ODD_TEXTS, passage, passage, passage, passage, long_text, long_text]
