@@ -1,13 +1,14 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text.
 
-Each match adds its term's weight, divided by a factor that grows with the text's length. The total is read
-as a rate of offence, and the score is the chance of at least one: ``1 - exp(-rate)``.
+Each match adds its term's weight, divided by a factor that grows with the text's length. A fitted curve turns
+this evidence into a rate of offence, and the score is the chance of at least one: ``1 - exp(-rate)``.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import product
 
 import ahocorasick
 import numpy as np
@@ -37,17 +38,29 @@ _WORDS_PER_PASSAGE = 100
 _STEM_LENGTHS = range(4, 9)
 _MIN_TOXIC_DOCS, _MIN_TOXIC_SHARE, _MIN_WEIGHT = 2, 0.7, 0.05
 _SPARSITY, _SEED_STRENGTH, _FIT_STEPS = 0.5, 2.0, 100
+_GAINS, _STEEPNESSES = np.geomspace(0.25, 4, 33).tolist(), (1.0, 1.5, 2.0, 3.0, 4.0)
+_EXPOSURE_UNITS = 10_000
+_TALLIES = "term string, exposure bigint, toxic_exposure bigint, n_toxic bigint, first_way string, last_way string"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted words and phrases; a final ``*`` makes a stem. A match inside one of ``exceptions`` is void."""
+    """Weighted words and phrases; a final ``*`` makes a stem. A match inside one of ``exceptions`` is void.
+
+    With a ``steepness`` above 1, several matches together count for more than each of them alone.
+    """
 
     weights: Mapping[str, float] = field(
         default_factory=lambda: {term: weight for weight, terms in _SEED_TERMS.items() for term in terms.split(", ")}
     )
     exceptions: Sequence[str] = tuple(_SEED_EXCEPTIONS.split(", "))
     base_rate: float = 0.01
+    gain: float = 1.0
+    steepness: float = 1.0
+
+    def rate(self, evidence: np.ndarray) -> np.ndarray:
+        """The rate of offence of texts whose weighted, length-normalised matches add up to ``evidence``."""
+        return self.base_rate + (self.gain * np.maximum(evidence, 0)) ** self.steepness
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: float = 0.7) -> DataFrame:
@@ -62,8 +75,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: flo
         exposures = _Matcher(terms, lexicon.exceptions)
         for texts in parts:
             found = list(map(exposures, strings(texts)))
-            rates = np.array([sum(weights[term] * amount for term, amount in each.items()) for each in found])
-            yield [-np.expm1(-lexicon.base_rate - rates), [sorted(terms[term] for term in each) for each in found]]
+            evidence = np.array([sum(weights[term] * amount for term, amount in each.items()) for each in found])
+            yield [-np.expm1(-lexicon.rate(evidence)), [sorted(terms[term] for term in each) for each in found]]
 
     scored = annotate(docs, text_of(), kernel, "score double, terms array<string>")
     return scored.withColumn("toxic", F.col("score") >= threshold)
@@ -92,9 +105,11 @@ def fit_lexicon(
 
     matches = annotate(sample, text_of(), kernel, "terms array<int>, amounts array<double>").drop("text").toArrow()
     prior = np.array([seed.weights.get(term, 0.0) for term in terms])
-    weights, base_rate = _fit_weights(matches.sort_by([("doc_id", "ascending"), ("label", "ascending")]), prior)
-    kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= _MIN_WEIGHT}
-    return replace(seed, weights=kept, base_rate=min(base_rate, seed.base_rate))
+    matches = matches.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    weights, base_rate, evidence = _fit_weights(matches, prior)
+    kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
+    fitted = _calibrated(replace(seed, weights=kept, base_rate=base_rate), evidence, matches["label"].to_numpy())
+    return replace(fitted, base_rate=min(base_rate, seed.base_rate))
 
 
 class _Matcher:
@@ -116,38 +131,61 @@ class _Matcher:
                 excepted_until = max(excepted_until, end)
             elif end > excepted_until:
                 counts[term_no] += 1
-        dilution = math.sqrt(1 + (folded.count(" ") - 1) / _WORDS_PER_PASSAGE)
+        dilution = _dilution(folded)
         return {term_no: count / dilution for term_no, count in counts.items()}
 
 
+def _dilution(folded: str) -> float:
+    return math.sqrt(1 + (folded.count(" ") - 1) / _WORDS_PER_PASSAGE)
+
+
 def _pattern(term: str, fold: Folder) -> str:
     """What the automaton looks for. The spaces around it keep a term from matching inside another word."""
     return fold(term).rstrip() if term.endswith("*") else fold(term)
 
 
 def _candidates(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that lean most to toxic documents. A stem must go on in more than one way in them."""
-    schema = "term string, n_docs bigint, n_toxic bigint, first_way string, last_way string"
-    counts = sample.select("text", "label").mapInArrow(_count_terms, schema).groupBy("term")
+    """The words and stems that lean most to toxic documents. A stem must go on in more than one way in them.
+
+    The lean is a share of exposure and not of documents, since a long clean text holds nearly every stem once.
+    """
+    counts = sample.select("text", "label").mapInArrow(_count_terms, _TALLIES).groupBy("term")
     totals = counts.agg(
         F.sum("n_toxic").alias("n_toxic"),
-        (F.sum("n_toxic") / F.sum("n_docs")).alias("share"),
+        (F.sum("toxic_exposure") / F.sum("exposure")).alias("share"),
         (F.min("first_way") < F.max("last_way")).alias("branches"),
     )
     leaning = totals.where((F.col("n_toxic") >= _MIN_TOXIC_DOCS) & (F.col("share") >= _MIN_TOXIC_SHARE))
     usable = leaning.where(F.col("branches") | ~F.col("term").endswith("*"))
     best = usable.orderBy((F.col("n_toxic") * F.col("share") ** 4).desc(), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    return _without_nested([row.term for row in best.collect()])
+
+
+def _without_nested(ranked: list[str]) -> list[str]:
+    """Of a stem and a term under it, keep the better. Together they would split few examples over many weights."""
+    kept, above_kept = set(), set()
+    for term in ranked:
+        stems = {f"{term[:length]}*" for length in _STEM_LENGTHS}
+        if term not in above_kept and kept.isdisjoint(stems):
+            kept.add(term)
+            above_kept |= stems
+    return sorted(kept)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term's documents and toxic documents in a slice, and the extremes of what follows it in toxic ones."""
+    """Each term's exposure and toxic documents in a slice, and the extremes of what follows it in toxic ones.
+
+    A word counts once in a text. Exposures are whole numbers, so that their sums do not depend on the order.
+    """
     fold = Folder()
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes=1 << 21)):
-        lists = pa.array([list(set(fold(text).split())) for text in strings(part["text"])], pa.list_(pa.string()))
+        folded = list(map(fold, strings(part["text"])))
+        lists = pa.array([list(set(text.split())) for text in folded], pa.list_(pa.string()))
         doc = pc.list_parent_indices(lists)
+        exposure = pa.array([math.ceil(_EXPOSURE_UNITS / _dilution(text)) for text in folded]).take(doc)
         toxic = part["label"].take(doc)
-        words = pa.table({"term": lists.flatten(), "doc": doc, "toxic_doc": pc.if_else(toxic, doc, None)})
+        in_toxic = {"toxic_exposure": pc.if_else(toxic, exposure, 0), "toxic_doc": pc.if_else(toxic, doc, None)}
+        words = pa.table({"term": lists.flatten(), "exposure": exposure} | in_toxic)
         yield from _tally(words.append_column("way", pa.nulls(len(words), pa.string())))
         for length in _STEM_LENGTHS:
             words = words.filter(pc.greater_equal(pc.utf8_length(words["term"]), length))
@@ -158,13 +196,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tally(uses: pa.Table) -> list[pa.RecordBatch]:
-    figures = [("doc", "count_distinct"), ("toxic_doc", "count_distinct"), ("way", "min"), ("way", "max")]
-    tallies = uses.group_by("term", use_threads=False).aggregate(figures)
-    return tallies.rename_columns(["term", "n_docs", "n_toxic", "first_way", "last_way"]).to_batches()
+    sums = [("exposure", "sum"), ("toxic_exposure", "sum"), ("toxic_doc", "count_distinct")]
+    tallies = uses.group_by("term", use_threads=False).aggregate([*sums, ("way", "min"), ("way", "max")])
+    return tallies.rename_columns([column.split()[0] for column in _TALLIES.split(",")]).to_batches()
 
 
-def _fit_weights(matches: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights and the base rate, by expectation maximisation.
+def _fit_weights(matches: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Non-negative weights and the base rate, by expectation maximisation, and each document's evidence.
 
     The terms of a toxic document share the blame for it, so a word that only ever stands beside real abuse
     fades to zero. Seed terms are drawn to their prior weight instead, until the labels say otherwise.
@@ -180,4 +218,17 @@ def _fit_weights(matches: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, floa
         restraint = np.where(prior > 0, _SEED_STRENGTH, _SPARSITY / (weights + 0.5))
         weights = (blame + _SEED_STRENGTH * prior) / (exposure + restraint)
         base_rate = float(base_rate * surprise.sum() + 0.01) / (len(toxic) + 1)
-    return weights, base_rate
+    weights[weights < _MIN_WEIGHT] = 0
+    return weights, base_rate, np.bincount(doc, weights[term] * amount, len(toxic))
+
+
+def _calibrated(lexicon: Lexicon, evidence: np.ndarray, toxic: np.ndarray) -> Lexicon:
+    """The lexicon with the likeliest gain and steepness. Where the labels leave a choice, both stay near 1."""
+
+    def merit(candidate: Lexicon) -> float:
+        rates = candidate.rate(evidence)
+        departure = math.log(candidate.gain) ** 2 + math.log(candidate.steepness) ** 2
+        return np.log(-np.expm1(-rates[toxic])).sum() - rates[~toxic].sum() - departure
+
+    curves = product(_GAINS, _STEEPNESSES)
+    return max((replace(lexicon, gain=gain, steepness=steepness) for gain, steepness in curves), key=merit)

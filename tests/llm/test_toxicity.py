@@ -58,5 +58,32 @@ def test_learns_stems_and_unlearns_harmless_seed_terms(spark):
     assert [rows[at].toxic for at in range(4)] == [True, False, False, True]
 
 
+def test_a_stem_is_learned_although_long_clean_texts_hold_it_once(spark):
+    rng = random.Random(13)
+    vocabulary = some_words(rng, 300)
+
+    def text(n_words: int, endings: list[str]) -> str:
+        return " ".join(rng.choices(vocabulary, k=n_words) + [f"zorb{ending}" for ending in endings])
+
+    toxic = [text(60, some_words(rng, 3)) for _ in range(20)]
+    clean = [text(1_500, some_words(rng, 1)) for _ in range(30)] + [text(60, []) for _ in range(100)]
+    labels = [(at, int(at < 20)) for at in range(150)]
+    lexicon = fit_lexicon(documents(spark, toxic + clean), inline_table(spark, labels, LABELS))
+    rows = by_id(score_toxicity(documents(spark, [text(60, ["a", "e", "o"]), text(1_500, ["a"])]), lexicon))
+    assert (rows[0].toxic, rows[0].terms, rows[1].toxic) == (True, ["zorb*"], False)
+
+
+def test_the_labels_decide_how_many_matches_make_a_text_toxic(spark):
+    rng = random.Random(15)
+    vocabulary = some_words(rng, 300)
+
+    def text(n_insults: int) -> str:
+        return " ".join(rng.choices(vocabulary, k=50) + ["idiot"] * n_insults)
+
+    labels = inline_table(spark, [(at, int(at < 30)) for at in range(120)], LABELS)
+    lexicon = fit_lexicon(documents(spark, [text(2 if at < 30 else 1) for at in range(120)]), labels)
+    assert [row.toxic for row in score_toxicity(documents(spark, [text(1), text(2)]), lexicon).collect()] == [0, 1]
+
+
 def test_without_both_classes_the_seed_stays(spark):
     assert fit_lexicon(documents(spark, ["hello"]), inline_table(spark, [(0, 1)], LABELS)) == Lexicon()
