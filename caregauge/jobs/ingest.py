@@ -52,9 +52,11 @@ def store_cells(exports: DataFrame, output_dir: str) -> DataFrame:
 def store_current_observations(observations: DataFrame, output_dir: str) -> Load:
     """Write ``current_observations``, with a folder for each measure, and ``unkeyed_observations``.
 
-    A folder is named by a hash, because a measure name can be empty or too long for a file system.
+    A folder is named by a hash, because a measure name can be empty or too long for a file system. Rows are
+    gathered by measure first, or every task would write a file into every folder; Spark splits a large measure.
     """
     current = current_observations(observations).withColumn("measure_id", F.xxhash64("measure_name"))
+    current = current.hint("rebalance", "measure_id")
     return Load(
         write_table(current, output_dir, "current_observations", ("measure_id",)).drop("measure_id"),
         write_table(observations.where(lacks_key()), output_dir, "unkeyed_observations"),

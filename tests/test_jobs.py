@@ -75,6 +75,22 @@ def test_one_measure_is_read_alone_and_unkeyed_rows_are_set_aside(spark, tmp_pat
     assert len({part.parent for part in part_files(tmp_path / "current_observations")}) == 2
 
 
+def test_a_small_measure_gets_one_file_and_a_large_one_several(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64kb",
+        }
+    )
+    figure = table(spark, "place_observations", [{}])
+    for n_places in (100, 30_000):
+        places = figure.withColumn("obs_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n_places))))
+        named = places.withColumn("place_name", F.col("obs_id").cast("string"))
+        assert ingest.store_current_observations(named, str(tmp_path / str(n_places))).accepted.count() == n_places
+    assert len(part_files(tmp_path / "100" / "current_observations")) == 1
+    assert len(part_files(tmp_path / "30000" / "current_observations")) > 1
+
+
 def test_refused_uploads_keep_their_reason_and_text(spark, tmp_path):
     texts = (None, "Measure,Target\nA,1", "Target,Disparity\n1\n2,Heart")
     load = ingest.load_uploads(table(spark, "sheet_files", [{"file_text": text} for text in texts]), str(tmp_path))
