@@ -15,11 +15,12 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
 
 
 def among_values_of(rows: DataFrame, column: str, max_listed: int = 1_000) -> Column:
-    """Like :func:`in_range_of` for a column whose values scatter: it lists them, as long as they are few."""
-    values = [value for (value,) in rows.select(column).distinct().take(max_listed + 1)]
+    """Like :func:`in_range_of` for integer ids that scatter: it lists them, as long as they are few."""
+    values = [f"{value:d}" for (value,) in rows.select(column).dropna().distinct().take(max_listed + 1)]
     if len(values) > max_listed:
         return in_range_of(rows, column)
-    return F.col(column).isin(values)
+    # Column.isin would make several calls to the JVM for every value.
+    return F.expr(f"`{column}` IN ({', '.join(values) or 'NULL'})")
 
 
 def use_all_cores(scanned: DataFrame, unique_key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caregauge.functions.numbers import parse_number
 from caregauge.operators.partitions import in_range_of
+from caregauge.sources.folders import materialize
 from caregauge.sources.keyed_table import KeyedTable, ranged_parts
 from caregauge.streaming.runner import start_batches
 
@@ -33,7 +34,7 @@ def start_edit_activity(
     """Keep each county's daily number of edits, sessions, unreadable values and late arrivals.
 
     The state counts by session and day. Adding those rows up counts a day's sessions exactly, without a set
-    of sessions in any one row.
+    of sessions in any one row. A batch reads only the range of sessions that it has edits of.
     """
     spark = sessions.sparkSession
     folder = f"{output_dir}/session_activity"
@@ -50,8 +51,9 @@ def start_edit_activity(
     sums = [F.sum(name).alias(name) for name in _COUNTS]
 
     def add_up(changed: DataFrame) -> None:
-        # An inner join could be skipped for lack of sessions, and a batch that is not read saves no state.
-        located = changed.join(sessions.select("session_id", "county_id"), "session_id", "left")
+        changed = materialize(changed)
+        of_batch = sessions.where(in_range_of(changed, "session_id")).select("session_id", "county_id")
+        located = changed.join(of_batch, "session_id", "left")
         written = session_days.upsert(located, delete_where=F.col("county_id").isNull())
         recent = in_range_of(written, "edit_day")
         affected = session_days.read(matching=written.select(*_COUNTY_DAY).distinct()).where(recent)

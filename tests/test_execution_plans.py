@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caregauge.jobs.publish import county_averages
 from caregauge.operators.joins import fan_out_join, with_group_figures
-from caregauge.operators.partitions import in_range_of
+from caregauge.operators.partitions import among_values_of, in_range_of
 from caregauge.plans.deliveries import delivery_lines, newest_figures
 from caregauge.plans.edits import Dashboard
 from caregauge.plans.exports import outline, scan_exports, tidy_cells
@@ -17,7 +17,7 @@ from caregauge.plans.observations import current_observations
 from caregauge.plans.profile import band_profile
 from caregauge.queries.listing import all_queries
 from caregauge.sources.keyed_table import KeyedTable
-from caregauge.sources.tables import Tables
+from caregauge.sources.tables import Tables, inline_table
 from caregauge.streaming import scorecard
 from tests.builders import table
 
@@ -84,6 +84,18 @@ def test_the_range_of_a_batch_reaches_the_scan_of_a_stored_table(spark, tmp_path
     assert stored.read().where(in_range_of(spark.range(0), "id")).isEmpty()
 
 
+def test_scattered_ids_are_listed_while_they_are_few(spark):
+    ids = [-(2**63), -1, 3, 5, 2**63 - 1]
+    stored = inline_table(spark, [(each,) for each in (*ids, None)], "id bigint")
+    batch = stored.where(~F.col("id").eqNullSafe(3))
+
+    def kept(rows: DataFrame, max_listed: int) -> list[int]:
+        return sorted(row.id for row in stored.where(among_values_of(rows, "id", max_listed)).collect())
+
+    assert kept(batch, 4) == [each for each in ids if each != 3]
+    assert kept(batch, 3) == ids and kept(batch.limit(0), 4) == []
+
+
 def test_a_hot_group_is_split_when_its_figures_are_attached(spark, configure, executed_plan):
     configure(
         NO_BROADCASTS
