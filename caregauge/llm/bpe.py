@@ -20,7 +20,7 @@ _PIECE = regex.compile(SPLIT_PATTERN)
 
 # Letters and numbers assigned after Unicode 16.0. They count as other signs, as they do in tiktoken.
 _NEWLY_ASSIGNED = regex.compile(
-    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
     "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
     "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
     "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
@@ -110,7 +110,7 @@ class _Encoder:
 
 def _split_masked(chunk: str) -> list[str]:
     """The pieces of a chunk, cut where they would be with a sign in the place of each newly assigned character."""
-    return [chunk[piece.start() : piece.end()] for piece in _PIECE.finditer(_NEWLY_ASSIGNED.sub("�", chunk))]
+    return [chunk[piece.start() : piece.end()] for piece in _PIECE.finditer(_NEWLY_ASSIGNED.sub("\ufffd", chunk))]
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
