@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, compress, pairwise
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,33 +20,29 @@ from xxhash import xxh3_64_intdigest
 from caregauge.llm.batches import run_starts, slices, strings, text_of
 from caregauge.llm.words import scramble
 from caregauge.operators.joins import never_broadcast, with_group_figures
-from caregauge.sources.folders import materialize
+from caregauge.sources.folders import materialize, scratch_folder, scratch_scope, write_table
 
 # A sentence ends with its line, with an ideographic stop, or with stops and closing marks before white space.
 # It takes the white space after it along, so that the sentences of a text add up to the text.
 _SENTENCE = re.compile(
     r"""(?!\Z) \s*+ (?: [^.!?。！？\n]++ | [.!?]++ ["'”’»)\]]*+ (?=\S) )*+ [.!?。！？]*+ ["'”’»)\]」]*+ \s*+""", re.VERBOSE
 )
-_RUN_ON_WORDS, _CLAUSE_REACH = 50, 2
-_RUN_ON = re.compile(rf"(?:\s*+\S++){{{_RUN_ON_WORDS}}}", re.ASCII)
-_SPACED_WORD = re.compile(r"\s*+\S++\s*+", re.ASCII)
 _ROLL = 0x9E3779B97F4A7C15
 _REWRITTEN = "text string, n_sentences bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A run is a span if it has ``sentences`` sentences and ``min_words`` words, or ``long_words`` in fewer.
+    """A run is a span if it has at least ``sentences`` sentences and ``min_words`` words.
 
-    The first bound spares short phrases that recur by chance; the second catches passages with few stops.
+    The second bound lengthens the spans of short sentences, such as a list's lines, which recur by chance.
     """
 
-    sentences: int = 3
-    min_words: int = 15
-    long_words: int = 20
+    sentences: int = 2
+    min_words: int = 20
 
     def __post_init__(self):
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
 
@@ -54,19 +50,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Cut the repeated sentences out of ``text``; all else in it stays as it is. One row per input row.
 
     Adds ``n_sentences`` (before), ``n_removed``, and ``removed``, the ranges of code points that went.
-    Sentences are compared by 64-bit hashes, ignoring the kind and amount of white space. Where 50 words run
-    on without a stop, as in transcripts, clauses of about five words take the place of sentences.
+    Sentences are compared by 64-bit hashes, ignoring the kind and amount of white space. A sentence of any
+    length stays or goes whole, so a repeat inside one sentence, or of too few sentences, stays.
 
     A null text stays null and a text that is repeated in full becomes empty. Rows with the same id do not
     count against each other, so repeated rows get the same result. A row with a null id loses only what it
     repeats itself. Spans are shuffled as hashes and reduced to their first holder inside each task; a
     hot span's join is left for adaptive execution to split. The text is shuffled once, by id.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    spans = materialize(texts.mapInArrow(partial(_list_spans, rule=rule), "doc_id bigint, span bigint"))
-    holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = holders.where(F.col("first") < F.col("last")).drop("last")
-    later = with_group_figures(spans, repeated, ["span"]).where(F.col("doc_id") > F.col("first"))
+    folder = scratch_folder(docs.sparkSession, "spans")
+    with scratch_scope(docs.sparkSession):
+        later = write_table(_later_occurrences(docs, rule), folder, "later")
     known = later.groupBy(F.col("doc_id").alias("holder")).agg(F.collect_set("span").alias("spans"))
 
     @F.arrow_udf(_REWRITTEN)
@@ -83,23 +77,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences of a text, each with its trailing white space. One of 50 words or more is cut into clauses."""
-    sentences = _SENTENCE.findall(text)
-    if not any(map(_RUN_ON.match, sentences)):
-        return sentences
-    return [part for sentence in sentences for part in (_clauses(sentence) if _RUN_ON.match(sentence) else [sentence])]
+    """The sentences of a text, each with its trailing white space."""
+    return _SENTENCE.findall(text)
 
 
-def _clauses(run_on: str) -> list[str]:
-    """Cut between two words wherever their hash is the lowest of the pairs nearby.
-
-    The cuts depend only on the words around them, so a passage without stops is cut alike wherever it stands.
-    """
-    words = _SPACED_WORD.findall(run_on)
-    hashes = np.array([xxh3_64_intdigest(word.encode().strip()) for word in words], np.uint64)
-    nearby = np.lib.stride_tricks.sliding_window_view(scramble(hashes[:-1]) + hashes[1:], 2 * _CLAUSE_REACH + 1)
-    cuts = np.flatnonzero(nearby[:, _CLAUSE_REACH] == nearby.min(axis=1)) + _CLAUSE_REACH + 1
-    return ["".join(words[start:end]) for start, end in pairwise([0, *cuts.tolist(), len(words)])]
+def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """Each ``doc_id`` with each ``span`` of its own that a lower id has too."""
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    spans = materialize(texts.mapInArrow(partial(_list_spans, rule=rule), "doc_id bigint, span bigint"))
+    holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = holders.where(F.col("first") < F.col("last")).drop("last")
+    return with_group_figures(spans, repeated, ["span"]).where(F.col("doc_id") > F.col("first")).drop("first")
 
 
 class _Spans:
@@ -117,16 +105,9 @@ class _Spans:
             n_words.append(len(words))
             hashes.append(xxh3_64_intdigest(b" ".join(words)))
         words_before, at = np.cumsum(n_words), np.arange(len(hashes))
-
-        def end_after(words: int) -> np.ndarray:
-            return np.searchsorted(words_before, words_before[:-1] + words)
-
-        def start_before(words: int) -> np.ndarray:
-            return np.searchsorted(words_before, words_before[1:] - words, side="right") - 1
-
-        ends = np.minimum(np.maximum(at + rule.sentences, end_after(rule.min_words)), end_after(rule.long_words))
-        starts = np.minimum(at + 1 - rule.sentences, start_before(rule.min_words))
-        starts = np.maximum(starts, start_before(rule.long_words))
+        ends = np.maximum(at + rule.sentences, np.searchsorted(words_before, words_before[:-1] + rule.min_words))
+        enough_words = np.searchsorted(words_before, words_before[1:] - rule.min_words, side="right") - 1
+        starts = np.minimum(at + 1 - rule.sentences, enough_words)
         text_of_sentence = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         forward = (at << 32 | ends)[ends <= self.bounds[text_of_sentence + 1]]
         backward = (starts << 32 | at + 1)[starts >= self.bounds[text_of_sentence]]

@@ -1,5 +1,7 @@
 import random
+from itertools import accumulate
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -8,16 +10,26 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, some_words, wit
 from tests.support import tuples
 
 
+def plain_sentences(text: str) -> list[str]:
+    """Enough for these tests' texts: a sentence ends with its line, or with the space after a full stop."""
+    sentences = [""]
+    for character in text:
+        if sentences[-1].endswith((". ", "\n")):
+            sentences.append("")
+        sentences[-1] += character
+    return sentences
+
+
 def without_repeats(texts: list[str], rule: SpanRule) -> list[str]:
     """Compare every run of sentences, of any length, as text."""
     seen, results = set(), []
     for text in texts:
-        sentences, gone = split_sentences(text), set()
+        sentences, gone = plain_sentences(text), set()
         words = [tuple(sentence.split()) for sentence in sentences]
         for start in range(len(words)):
             for end in range(start + 1, len(words) + 1):
                 run, n_words = tuple(words[start:end]), sum(map(len, words[start:end]))
-                if n_words >= rule.long_words or (end - start >= rule.sentences and n_words >= rule.min_words):
+                if end - start >= rule.sentences and n_words >= rule.min_words:
                     gone.update(range(start, end) if run in seen else ())
                     seen.add(run)
         results.append("".join(sentence for at, sentence in enumerate(sentences) if at not in gone))
@@ -35,13 +47,16 @@ def test_sentences_add_up_to_the_text(text):
     assert "".join(split_sentences(text)) == text and "" not in split_sentences(text)
 
 
-def test_equals_comparing_all_runs(spark):
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(sentences=3, min_words=15)])
+def test_equals_comparing_all_runs_and_cuts_only_between_sentences(spark, rule):
     rng = random.Random(4)
-    stock = [prose(rng, 1, n_words) for n_words in (1, 1, 2, 3, 5, 6, 8, 11, 14, 22)]
+    stock = [prose(rng, 1, n_words) for n_words in (1, 1, 2, 3, 5, 6, 8, 11, 22, 50, 130)]
     texts = ["".join(rng.choice(stock) + rng.choice(" \n") for _ in range(rng.randint(1, 14))) for _ in range(200)]
-    rows = by_id(remove_repeated_spans(documents(spark, texts)))
-    assert [rows[doc_id].text for doc_id in range(len(texts))] == without_repeats(texts, SpanRule())
+    rows = by_id(remove_repeated_spans(documents(spark, texts), rule))
+    assert [rows[doc_id].text for doc_id in range(len(texts))] == without_repeats(texts, rule)
     for doc_id, text in enumerate(texts):
+        boundaries = set(accumulate(map(len, plain_sentences(text)), initial=0))
+        assert all(start in boundaries and end in boundaries for start, end in rows[doc_id].removed)
         for start, end in reversed(rows[doc_id].removed):
             text = text[:start] + text[end:]
         assert text == rows[doc_id].text
@@ -56,24 +71,11 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark):
         assert (rows[at].text, rows[at].n_removed) == ((" ".join(own[at]), 7) if at % 3 == 1 and at > 1 else (text, 0))
 
 
-def test_only_run_on_sentences_are_cut_into_clauses():
-    rng = random.Random(8)
-    long_sentence, run_on = prose(rng, 1, 49), " \t" + prose(rng, 1, 50).replace("b", "\xa0") + "  "
-    assert split_sentences(long_sentence) == [long_sentence]
-    assert len(split_sentences(run_on)) > 3 and "".join(split_sentences(run_on)) == run_on
-
-
-def test_a_passage_without_stops_is_found_inside_other_words(spark):
+def test_neither_part_of_a_sentence_nor_one_long_sentence_is_a_span(spark):
     rng = random.Random(9)
-    passages = [[f"shared{no}x{at}" for at in range(51)] for no in range(40)]
-    own = [(some_words(rng, rng.randint(0, 30)), some_words(rng, rng.randint(0, 30))) for _ in range(120)]
-    texts = [" ".join(before + passages[at % 40] + after) for at, (before, after) in enumerate(own)]
-    rows = by_id(remove_repeated_spans(documents(spark, texts)))
-    assert [rows[at].text for at in range(40)] == texts[:40]
-    for at, (before, after) in enumerate(own[40:], 40):
-        left = rows[at].text.split()
-        assert [word for word in left if word not in passages[at % 40]] == before + after
-        assert len(left) < len(before + after) + 51 / 2
+    shared, long_sentence = " ".join(some_words(rng, 80)), prose(rng, 1, 200)
+    texts = [f"{prose(rng, 2)} own{at} {shared} own{at}. {long_sentence} {prose(rng, 2)}" for at in range(3)]
+    assert tuples(remove_repeated_spans(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts))
 
 
 def test_odd_rows(spark):
