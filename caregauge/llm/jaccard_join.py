@@ -29,7 +29,7 @@ from caregauge.llm.forest import Forest
 from caregauge.llm.shingle_sets import shingle_sets
 from caregauge.operators.components import connected_components
 from caregauge.operators.joins import never_broadcast, with_group_figures
-from caregauge.sources.folders import materialize
+from caregauge.sources.folders import materialize, scratch_folder, scratch_scope, write_table
 
 _MEMBER_LOAD, _BLOCK_LOAD = 1 << 8, 1 << 18
 _TOKENS_AT_ONCE = 1024
@@ -44,7 +44,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, cou
 
     A null or empty text has no shingles and no links. Repeated rows are one document. Different texts under
     one id are parts of one document: their shingles are pooled and their sizes added. Rows with a null id
-    give one row, without links or component.
+    give one row, without links or component. A very long text is compared whole.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -68,9 +68,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, cou
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The rows of the document with the lowest id in each component. Rows with a null id stay."""
-    classes = near_duplicates(docs, threshold, width, count_links=False)
-    surplus = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    """The document with the lowest id in each component, and those with a null id.
+
+    Of rows that are equal in id and text, as when a shard was loaded twice, one stays: the same in every run.
+    Only the lists of what goes outlive the call; the join's scratch tables are removed.
+    """
+    folder, identity = scratch_folder(docs.sparkSession, "duplicates"), F.xxhash64(docs["text"])
+    with scratch_scope(docs.sparkSession):
+        classes = near_duplicates(docs, threshold, width, count_links=False)
+        surplus = write_table(classes.where("doc_id != component_id").select("doc_id"), folder, "surplus")
+    copies = docs.groupBy("doc_id", identity.alias("identity")).count()
+    repeated = write_table(copies.where(F.col("count") > 1), folder, "repeated")
+    if not repeated.isEmpty():
+        is_repeated = docs["doc_id"].eqNullSafe(repeated["doc_id"]) & (identity == repeated["identity"])
+        repeats = docs.join(repeated, is_repeated, "left_semi").groupBy("doc_id", identity)
+        once = repeats.agg(F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*")))).alias("row")).select("row.*")
+        docs = docs.join(repeated, is_repeated, "left_anti").union(once)
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 

@@ -6,6 +6,11 @@ Sizes and intersections stay exact, while two near copies shrink from hundreds o
 
 Finding the holders takes a shuffle of all (shingle, document) postings. They travel as packed columns, at
 about seven bytes each, and shingles are told apart by 52-bit hashes.
+
+The postings of a shingle meet in one bucket, unless a sender has many of them. That sender calls the shingle
+*hot*, sends them to buckets of its own choice, and sends the shingle's bucket a mark instead. So a bucket gets
+few postings of any shingle from each sender, however many shingles are hot. The scattered lists of the hot
+ones go into a table, where they are added up and joined without being gathered.
 """
 
 import math
@@ -16,18 +21,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.llm.batches import annotate, ranges, run_starts, slices, strings, text_of
+from caregauge.llm.batches import annotate, ranges, run_starts, slices, text_of
+from caregauge.llm.routing import PACKETS, Router
 from caregauge.llm.words import Words, scramble
+from caregauge.operators.joins import with_group_figures
 from caregauge.sources.folders import materialize
 
 _TEXT_BITS = 12
 _SLICE = {"max_bytes": 1 << 21, "max_rows": 1 << _TEXT_BITS}
-_POSTINGS_PER_BUCKET = 1_500_000
-_HOT_HOLDERS_IN_SLICE, _MAX_HOT_SHINGLES = 8, 1 << 16
-_PACKETS = "bucket int, payload binary"
+_POSTINGS_PER_BUCKET = 800_000
+_HOT_HOLDERS, _LIST_HOLDERS = 32, 1024
+# A posting travels under a key that is its shingle followed by one of these kinds.
+_KIND_BITS, _PLAIN, _SCATTERED, _MARK = 2, 0, 1, 2
 
 
 @dataclass(frozen=True)
@@ -46,24 +55,42 @@ class ShingleSets:
 def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
     """The distinct runs of ``width`` words of each text, with A-Z lower-cased. A shorter text is one shingle."""
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    schema = "size bigint, common array<struct<shingle: bigint, holders: bigint>>"
-    census = annotate(texts, F.col("text"), partial(map, partial(_census, width=width)), schema, **_SLICE)
-    census = materialize(census.select("doc_id", F.xxhash64("text").alias("version"), "size", "common"))
-    sizes = census.select("doc_id", "version", "size").distinct().groupBy("doc_id").agg(F.sum("size").alias("size"))
-
-    buckets_needed = math.ceil((census.agg(F.sum("size")).first()[0] or 1) / _POSTINGS_PER_BUCKET)
-    most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(most_tasks, max(buckets_needed, docs.sparkSession.sparkContext.defaultParallelism))
-    routing = _Routing(n_tasks * math.ceil(buckets_needed / n_tasks), *_hot_shingles(census))
-
-    def by_bucket(packets: DataFrame) -> GroupedData:
-        """Deal the buckets out in turn. Hashing so few keys would give some tasks several times their share."""
-        return packets.repartitionById(n_tasks, "bucket").groupBy("bucket")
-
-    postings = texts.dropna(subset="doc_id").mapInArrow(partial(routing.send_postings, width=width), _PACKETS)
-    tokens = by_bucket(postings).applyInArrow(lambda packets: routing.send_tokens(packets), _PACKETS)
+    sized = annotate(texts, F.col("text"), partial(map, partial(_set_sizes, width=width)), "size bigint", **_SLICE)
+    sized = materialize(sized.select("doc_id", F.xxhash64("text").alias("version"), "size"))
+    sizes = sized.distinct().groupBy("doc_id").agg(F.sum("size").alias("size"))
+
+    n_buckets = math.ceil((sized.agg(F.sum("size")).first()[0] or 1) / _POSTINGS_PER_BUCKET)
+    by_shingle = Router.sized(docs.sparkSession, n_buckets, 2, address_postings)
+    by_document = Router.sized(docs.sparkSession, n_buckets, 4, lambda tokens, _: (tokens, tokens[0]))
+    # A task that is run again has to call the same shingles hot, so it needs its texts in the same order.
+    ordered = texts.dropna(subset="doc_id").sortWithinPartitions("doc_id", "text")
+    postings = ordered.mapInArrow(partial(_send_postings, router=by_shingle, width=width), PACKETS)
+    schema = f"{PACKETS}, shingle bigint, name bigint, docs array<bigint>"
+    found = materialize(by_shingle.deliver(postings, partial(_find_holders, router=by_document), schema))
+
+    hot_tokens = _hot_tokens(found.dropna(subset="shingle"))
+    tokens = hot_tokens.mapInArrow(partial(_send_tokens, router=by_document), PACKETS)
+    tokens = tokens.union(found.select(tokens.columns).dropna(subset="bucket"))
     schema = "doc_id bigint, rarest bigint, tokens array<bigint>, weights array<bigint>, remaining array<bigint>"
-    return ShingleSets(sizes, by_bucket(tokens).applyInArrow(_assemble_sets, schema))
+    return ShingleSets(sizes, by_document.deliver(tokens, lambda rows, _: _assemble_sets(*rows), schema))
+
+
+def address_postings(postings: np.ndarray, origin: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scatter and mark the shingles that are hot among a sender's postings. The others are addressed by shingle."""
+    keys, docs = postings[:, np.argsort(postings[0], kind="stable")]
+    starts, holders = _runs(keys)
+    turns_hot = (_kind(keys[starts]) == _PLAIN) & (holders >= _HOT_HOLDERS)
+    marks = np.union1d(keys[starts[turns_hot]] + _MARK, keys[_kind(keys) == _MARK])
+    keys = keys + _SCATTERED * np.repeat(turns_hot, holders)
+    list_no = scramble(docs).view(np.int64) % np.repeat(holders // _LIST_HOLDERS + 1, holders)
+    addresses = (keys >> _KIND_BITS) + (list_no + 1 << 32 | origin) * (_kind(keys) == _SCATTERED)
+    unmarked = np.stack([keys, docs, addresses])[:, _kind(keys) != _MARK]
+    rows = np.hstack([unmarked, [marks, np.zeros_like(marks), marks >> _KIND_BITS]])
+    return rows[:2], rows[2]
+
+
+def _kind(keys: np.ndarray) -> np.ndarray:
+    return keys & (1 << _KIND_BITS) - 1
 
 
 def _postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,73 +112,56 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys[0]))
 
 
-def _census(texts: pa.Array, width: int) -> list:
-    """Each text's set size. The shingles that are common in the slice are listed in its last row."""
-    shingles, text_no = _postings(texts, width)
-    starts, holders = _runs(shingles)
-    is_common = holders >= _HOT_HOLDERS_IN_SLICE
-    common = pa.StructArray.from_arrays([shingles[starts[is_common]], holders[is_common]], ["shingle", "holders"])
-    offsets = [0] * len(texts) + [len(common)]
-    return [np.bincount(text_no, minlength=len(texts)), pa.ListArray.from_arrays(offsets, common)]
+def _set_sizes(texts: pa.Array, width: int) -> list[np.ndarray]:
+    return [np.bincount(_postings(texts, width)[1], minlength=len(texts))]
 
 
-def _hot_shingles(census: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted shingles that could overfill a bucket, and their holders. The list affects only the routing."""
-    counts = census.select(F.inline("common")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
-    hot = counts.orderBy(F.desc("holders"), "shingle").limit(_MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
-    return hot["shingle"].to_numpy(), hot["holders"].to_numpy()
+def _origin(values: np.ndarray) -> int:
+    return int(scramble(values).sum() >> 32)
 
 
-@dataclass(frozen=True)
-class _Routing:
-    """The postings of a shingle meet in one bucket. A hot one is its own token, so its postings are spread."""
-
-    n_buckets: int
-    hot_shingles: np.ndarray
-    hot_holders: np.ndarray
-
-    def send_postings(self, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], **_SLICE)):
-            shingles, text_no = _postings(part["text"], width)
-            docs = part["doc_id"].to_numpy()[text_no]
-            yield self._pack(shingles + docs * self._is_hot(shingles), [shingles, docs])
-
-    def send_tokens(self, packets: pa.Table) -> pa.Table:
-        """Turn a bucket's postings into (document, token, holders, weight), routed by document."""
-        shingles, docs = _unpack(packets, 2)
-        order = np.argsort(shingles)
-        shingles, docs = shingles[order], docs[order]
-        holders = _runs(shingles)[1]
-        wanted = np.flatnonzero(np.repeat(holders > 1, holders) | self._is_hot(shingles))
-        wanted = wanted[np.lexsort([docs[wanted], shingles[wanted]])]
-        wanted = wanted[run_starts(shingles[wanted], docs[wanted])]
-        shingles, docs = shingles[wanted], docs[wanted]
-
-        hot = self._is_hot(shingles)
-        hot_holders = self.hot_holders[np.searchsorted(self.hot_shingles, shingles[hot])]
-        hot_tokens = [docs[hot], shingles[hot], hot_holders, np.ones_like(hot_holders)]
-        columns = np.hstack([hot_tokens, _merge_by_holders(shingles[~hot], docs[~hot])])
-        return pa.table(self._pack(columns[0], columns))
-
-    def _is_hot(self, shingles: np.ndarray) -> np.ndarray:
-        return np.asarray(pc.is_in(pa.array(shingles), pa.array(self.hot_shingles)))
-
-    def _pack(self, route: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-        """One packet per bucket. Its bytes are laid out by significance, which the shuffle compresses well."""
-        buckets = (scramble(route) % np.uint64(self.n_buckets)).astype(np.min_scalar_type(self.n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        starts, lengths = _runs(buckets[order])
-        rows = np.column_stack([column[order] for column in columns]).view(np.uint8)
-        payloads = [rows[start : start + length].T.tobytes() for start, length in zip(starts, lengths)]
-        return pa.record_batch(
-            {"bucket": buckets[order[starts]].astype(np.int32), "payload": pa.array(payloads, pa.binary())}
-        )
-
-
-def _unpack(packets: pa.Table, n_columns: int) -> np.ndarray:
-    planes = [np.frombuffer(payload, np.uint8).reshape(8 * n_columns, -1) for payload in strings(packets["payload"])]
-    rows = np.empty((sum(plane.shape[1] for plane in planes), 8 * n_columns), np.uint8)
-    return np.concatenate([plane.T for plane in planes], out=rows).view(np.int64).T
+def _send_postings(batches: Iterator[pa.RecordBatch], router: Router, width: int) -> Iterator[pa.RecordBatch]:
+    parts = (batch[rows] for batch in batches for rows in slices(batch["text"], **_SLICE))
+    for slice_no, part in enumerate(parts):
+        shingles, text_no = _postings(part["text"], width)
+        postings = np.stack([shingles << _KIND_BITS, part["doc_id"].to_numpy()[text_no]])
+        sender = np.array([TaskContext.get().partitionId() << 32 | slice_no])
+        yield from router.send(postings, _origin(sender)).to_batches()
+
+
+def _send_tokens(batches: Iterator[pa.RecordBatch], router: Router) -> Iterator[pa.RecordBatch]:
+    for tokens in (np.stack(batch.columns) for batch in batches):
+        yield from router.send(tokens, _origin(tokens[0])).to_batches()
+
+
+def _find_holders(postings: np.ndarray, bucket: int, router: Router) -> pa.Table:
+    """Packets of (document, token, holders, weight) for a bucket's own shingles, and a list for each hot one."""
+    keys, docs = postings[:, np.argsort(postings[0])]
+    shingles = keys >> _KIND_BITS
+    starts, n_postings = _runs(shingles)
+    hot = np.repeat(_kind(keys[starts + n_postings - 1]) != _PLAIN, n_postings)
+    wanted = np.flatnonzero((hot | np.repeat(n_postings > 1, n_postings)) & (_kind(keys) != _MARK))
+    wanted = wanted[np.lexsort([docs[wanted], shingles[wanted]])]
+    wanted = wanted[run_starts(shingles[wanted], docs[wanted])]
+    shingles, docs, hot = shingles[wanted], docs[wanted], hot[wanted]
+
+    packets = router.send(np.stack(_merge_by_holders(shingles[~hot], docs[~hot])), bucket)
+    starts = run_starts(shingles[hot])
+    lists = {
+        "shingle": shingles[hot][starts],
+        "name": np.add.reduceat(scramble(docs[hot]), starts).view(np.int64),
+        "docs": pa.ListArray.from_arrays(np.append(starts, hot.sum()), docs[hot]),
+    }
+    return pa.concat_tables([packets, pa.table(lists)], promote_options="default")
+
+
+def _hot_tokens(lists: DataFrame) -> DataFrame:
+    """What :func:`_merge_by_holders` does, for shingles whose holders are scattered over many lists."""
+    token = F.xxhash64(F.sum(F.col("name").cast("decimal(20, 0)")))
+    shingles = lists.groupBy("shingle").agg(token.alias("token"), F.sum(F.size("docs")).alias("holders"))
+    tokens = shingles.groupBy("token", "holders").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    held = with_group_figures(lists.select("shingle", "docs"), tokens, ["shingle"])
+    return held.select(F.explode("docs"), "token", "holders", "weight").distinct()
 
 
 def _merge_by_holders(shingles: np.ndarray, docs: np.ndarray) -> list[np.ndarray]:
@@ -164,8 +174,7 @@ def _merge_by_holders(shingles: np.ndarray, docs: np.ndarray) -> list[np.ndarray
     return [docs[ranges(starts[first], holders)], *(np.repeat(each, holders) for each in (tokens, holders, weights))]
 
 
-def _assemble_sets(packets: pa.Table) -> pa.Table:
-    docs, tokens, holders, weights = _unpack(packets, 4)
+def _assemble_sets(docs: np.ndarray, tokens: np.ndarray, holders: np.ndarray, weights: np.ndarray) -> pa.Table:
     parts = pa.table({"doc": docs, "holders": holders, "token": tokens, "weight": weights})
     keys = ["doc", "holders", "token"]
     sums = parts.group_by(keys, use_threads=False).aggregate([("weight", "sum")])

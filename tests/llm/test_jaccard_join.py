@@ -40,8 +40,11 @@ def texts() -> list[str | None]:
     return made
 
 
-@pytest.mark.parametrize("percent, width, count_links", [(80, 5, True), (80, 5, False), (50, 3, True)])
-def test_equals_brute_force_with_crowds_cut_into_blocks(spark, monkeypatch, texts, percent, width, count_links):
+@pytest.mark.parametrize(
+    "percent, width, count_links, fanout", [(80, 5, True, 1024), (80, 5, False, 3), (50, 3, True, 2)]
+)
+def test_equals_brute_force_with_crowds_cut_into_blocks(spark, monkeypatch, texts, percent, width, count_links, fanout):
+    monkeypatch.setattr("caregauge.llm.routing._MAX_FANOUT", fanout)
     monkeypatch.setattr("caregauge.llm.jaccard_join._BLOCK_LOAD", 10_000)
     found = near_duplicates(documents(spark, texts), percent / 100, width, count_links)
     assert tuples(found) == [row[: 3 + count_links] for row in brute_force(texts, percent, width)]
@@ -51,7 +54,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text, other = "a b c d e f g", "h i j k l m"
     docs = with_clashes(documents(spark, [text, text, text, text, other, other], [5, 5, -9, None, 7, 7]), "size member")
     assert tuples(near_duplicates(docs)) == [(None, 3, None, 0), (-9, 3, -9, 1), (5, 3, -9, 1), (7, 2, 7, 0)]
-    assert tuples(drop_near_duplicates(docs), "doc_id", "size") == [(each, "clash") for each in (None, -9, 7, 7)]
+    assert tuples(drop_near_duplicates(docs), "doc_id", "size") == [(each, "clash") for each in (None, -9, 7)]
+
+
+def test_different_texts_under_one_id_are_parts_of_one_document(spark):
+    one, other = "a b c d e f g", "h i j k l m"
+    docs = documents(spark, [one, other, other, one, one, *[one] * 99], [1, 1, 2, 2, 3, *[2] * 99])
+    assert tuples(near_duplicates(docs)) == [(1, 5, 1, 1), (2, 5, 1, 1), (3, 3, 3, 0)]
 
 
 def test_empty_table(spark):
