@@ -1,66 +1,78 @@
 """Folding disguised spellings, such as ``1D!0T`` or Cyrillic look-alikes, onto one plain form."""
 
+import re
 import unicodedata
 
 import regex
 
-from caregauge.llm.batches import Memo
-
-# Cyrillic, Greek and small-capital letters, by the Latin letter that they look like.
+# Small Cyrillic, Greek and phonetic letters, by the Latin letter that they or their capitals look like.
 HOMOGLYPHS = {
-    "a": "аАαΑɑᴀ",
-    "b": "вВΒβʙ",
-    "c": "сСϲᴄ",
+    "a": "аαɑᴀ",
+    "b": "вβʙ",
+    "c": "сᴄ",
     "d": "ԁᴅ",
-    "e": "еЕεΕᴇ",
+    "e": "еεᴇ",
     "g": "ɡɢ",
-    "h": "нНһΗʜ",
-    "i": "іІιΙıɪӏʟ",
-    "j": "јЈᴊ",
-    "k": "кКκΚᴋ",
-    "m": "мМΜᴍ",
-    "n": "Νηɴ",
-    "o": "оОοΟᴏ",
-    "p": "рРρΡᴘ",
+    "h": "нһʜ",
+    "i": "іιıɪӏʟ",
+    "j": "јᴊ",
+    "k": "кκᴋ",
+    "m": "мμᴍ",
+    "n": "ηɴ",
+    "o": "оοᴏ",
+    "p": "рρᴘ",
     "r": "ʀ",
-    "s": "ѕЅꜱ",
-    "t": "тТτΤᴛ",
+    "s": "ѕꜱ",
+    "t": "тτᴛ",
     "u": "υᴜ",
     "v": "νᴠ",
     "w": "ԝωᴡ",
-    "x": "хХχΧ",
-    "y": "уУΥγʏ",
-    "z": "Ζᴢ",
+    "x": "хχ",
+    "y": "уγʏ",
+    "z": "ζᴢ",
 }
+# A letter of a script that is written without spaces between words, with its marks.
+UNSPACED_LETTER = r"(?=\p{L})[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*"
+
 _LOOK_ALIKES = str.maketrans({glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs})
+# Greek capitals that look like another Latin letter than their small forms do.
+_TWO_FACED = str.maketrans("ΗΝΥ", "HNY")
 # "1" stands for both "i" and "l", so those two letters fold together.
-_DIGITS = str.maketrans("0134578l", "oieastbi")
+_DIGITS = str.maketrans("0134578", "oieastb")
 _SIGNS = str.maketrans("@$!", "asi")
-_SIGN_AS_LETTER = regex.compile(r"[@$]{1,2}(?=\w)|(?<=\w)!(?=\w)|(?<=\w)\${1,2}(?!\$)")
+_SIGN_AS_LETTER = regex.compile(r"[@$]{1,2}(?=\w)|!(?<=\w!)(?=\w)|\$(?<=\w\$)\$?(?!\$)")
 _INVISIBLE = regex.compile(r"[\p{Cf}\u0300-\u036f]")
-_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
-_REMEMBERED_TOKENS = 1 << 18
+_WORD, _UNSPACED = regex.compile(r"[\p{L}\p{M}\p{N}]+"), regex.compile(UNSPACED_LETTER)
+_BEYOND_LATIN, _GREEK = re.compile("[^\0-\xac\xae-\u012f]"), re.compile("[\u0370-\u03ff\u1f00-\u1fff]+")
+_DIGIT, _LATIN_LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 
-def fold_token(token: str) -> str:
-    """The folded words of a run of non-space characters, each followed by a space.
+def fold(text: str) -> str:
+    """The folded words of a text, with one space between and around them. Both cases of a word fold alike.
 
-    Accents that belong to a letter stay, since they tell words apart. Numbers stay numbers.
+    Accents that belong to a letter stay, since they tell words apart, but for the Greek ones, which capitals
+    leave out. Numbers stay numbers. In a script without spaces, every letter is a word.
     """
-    if not token.isascii():
-        token = _INVISIBLE.sub("", unicodedata.normalize("NFKC", token)).translate(_LOOK_ALIKES)
-    token = token.casefold().rstrip(".,")
-    if token.isalpha():
-        return token.replace("l", "i") + " "
-    words = _WORD.findall(_SIGN_AS_LETTER.sub(lambda signs: signs[0].translate(_SIGNS), token))
-    return "".join(f"{word if word.isdigit() else word.translate(_DIGITS)} " for word in words)
+    text = unicodedata.normalize("NFKC", text)
+    text = _fold_scripts(text) if _BEYOND_LATIN.search(text) else text.casefold()
+    if any(sign in text for sign in "@$!"):
+        text = _SIGN_AS_LETTER.sub(lambda signs: signs[0].translate(_SIGNS), text)
+    words = text.replace(".", " ").replace(",", " ").split()
+    if not "".join(words).isalpha():
+        words = _WORD.findall(text)
+    if _DIGIT.search(text):
+        words = [word if word.isalpha() or word.isdigit() else word.translate(_DIGITS) for word in words]
+    return " ".join(["", *words, ""]).replace("l", "i")
 
 
-class Folder:
-    """Folds whole texts into words that have one space between and around them."""
+def _fold_scripts(text: str) -> str:
+    text = _INVISIBLE.sub("", _GREEK.sub(lambda run: unicodedata.normalize("NFD", run[0]), text))
+    if any(chr(capital) in text for capital in _TWO_FACED):
+        text = _WORD.sub(lambda word: _read_as_latin(word[0]), text)
+    return _UNSPACED.sub(r" \g<0> ", _INVISIBLE.sub("", text.casefold()).translate(_LOOK_ALIKES))
 
-    def __init__(self):
-        self._folded = Memo(fold_token, _REMEMBERED_TOKENS)
 
-    def __call__(self, text: str) -> str:
-        return " " + "".join(map(self._folded.__getitem__, text.split()))
+def _read_as_latin(word: str) -> str:
+    """A Greek capital goes by its look only in a disguised Latin word. Elsewhere it follows its small form."""
+    disguised = _LATIN_LETTER.search(word) and word.casefold().translate(_LOOK_ALIKES).isascii()
+    return word.translate(_TWO_FACED) if disguised else word

@@ -14,11 +14,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.llm.batches import annotate, slices, strings, text_of
-from caregauge.llm.folding import Folder
+from caregauge.llm.folding import UNSPACED_LETTER, fold
 from caregauge.llm.training import labelled_sample
 
 # English abuse that is recognised without any labels, by weight. Mild terms also have harmless uses.
@@ -36,6 +37,7 @@ _SEED_EXCEPTIONS = (
 
 _WORDS_PER_PASSAGE = 100
 _STEM_LENGTHS = range(4, 9)
+_LETTER_RUN, _RUN_LENGTHS = regex.compile(f"(?: {UNSPACED_LETTER}){{2,}}"), range(2, 5)
 _MIN_TOXIC_DOCS, _MIN_TOXIC_SHARE, _MIN_WEIGHT = 2, 0.7, 0.05
 _SPARSITY, _SEED_STRENGTH, _FIT_STEPS = 0.5, 2.0, 100
 _GAINS, _STEEPNESSES = np.geomspace(0.25, 4, 33).tolist(), (1.0, 1.5, 2.0, 3.0, 4.0)
@@ -67,7 +69,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: flo
     """Add ``score``, ``toxic`` (the score reaches ``threshold``) and ``terms``, the distinct terms matched.
 
     A text without matches, such as a null or empty one, gets the low score of the base rate. Every row is
-    scored alone on its whole text, without a shuffle.
+    scored alone on its whole text, however long, without a shuffle. A score equal to the threshold is toxic.
+    In scripts without spaces a term matches anywhere, and the text's length is counted in letters.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
 
@@ -82,20 +85,18 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: flo
     return scored.withColumn("toxic", F.col("score") >= threshold)
 
 
-def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), max_rows: int = 12_000, max_terms: int = 5_000
-) -> Lexicon:
+def fit_lexicon(docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), max_rows: int = 12_000) -> Lexicon:
     """Extend and reweigh ``seed`` from ``labels`` (``doc_id``, ``toxic``), in whatever languages they cover.
 
-    At most ``max_rows`` labelled documents are used, and at most ``max_terms`` words and stems are added.
-    Null labels are ignored. Without both a toxic and a clean example the result is ``seed``.
+    At most ``max_rows`` labelled documents are used. Every word, stem or short run of unspaced letters that leans
+    to the toxic ones among them is weighed. Null labels are ignored, and a document with both labels is one example
+    of each. Without both a toxic and a clean example the result is ``seed``.
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")), max_rows)
     if sample.select("label").distinct().count() < 2:
         return seed
-    fold = Folder()
-    known = {_pattern(term, fold) for term in seed.weights}
-    terms = [*seed.weights, *(term for term in _candidates(sample, max_terms) if _pattern(term, fold) not in known)]
+    known = set(map(_pattern, seed.weights))
+    terms = [*seed.weights, *(term for term in _candidates(sample) if _pattern(term) not in known)]
 
     def kernel(parts: Iterator[pa.Array]) -> Iterator[list]:
         exposures = _Matcher(terms, seed.exceptions)
@@ -116,14 +117,14 @@ class _Matcher:
     """Gives a text's exposure to each term that it holds: its matches, normalised by the text's length."""
 
     def __init__(self, terms: Sequence[str], exceptions: Iterable[str]):
-        self._fold, self._automaton = Folder(), ahocorasick.Automaton()
+        self._automaton = ahocorasick.Automaton()
         for term_no, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            if (pattern := _pattern(term, self._fold)).strip():
+            if (pattern := _pattern(term)).strip():
                 self._automaton.add_word(pattern, (term_no, len(pattern)))
         self._automaton.make_automaton()
 
     def __call__(self, text: str) -> dict[int, float]:
-        folded = self._fold(text)
+        folded = fold(text)
         hits = self._automaton.iter(folded) if len(self._automaton) else ()
         counts, excepted_until = Counter(), -1
         for end, (term_no, _) in sorted(hits, key=lambda hit: (hit[0] - hit[1][1], -hit[0])):
@@ -139,13 +140,13 @@ def _dilution(folded: str) -> float:
     return math.sqrt(1 + (folded.count(" ") - 1) / _WORDS_PER_PASSAGE)
 
 
-def _pattern(term: str, fold: Folder) -> str:
+def _pattern(term: str) -> str:
     """What the automaton looks for. The spaces around it keep a term from matching inside another word."""
     return fold(term).rstrip() if term.endswith("*") else fold(term)
 
 
-def _candidates(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that lean most to toxic documents. A stem must go on in more than one way in them.
+def _candidates(sample: DataFrame) -> list[str]:
+    """The words and stems that lean to toxic documents. A stem must go on in more than one way in them.
 
     The lean is a share of exposure and not of documents, since a long clean text holds nearly every stem once.
     """
@@ -157,8 +158,8 @@ def _candidates(sample: DataFrame, max_terms: int) -> list[str]:
     )
     leaning = totals.where((F.col("n_toxic") >= _MIN_TOXIC_DOCS) & (F.col("share") >= _MIN_TOXIC_SHARE))
     usable = leaning.where(F.col("branches") | ~F.col("term").endswith("*"))
-    best = usable.orderBy((F.col("n_toxic") * F.col("share") ** 4).desc(), "term").limit(max_terms)
-    return _without_nested([row.term for row in best.collect()])
+    ranked = sorted(usable.select(-F.col("n_toxic") * F.col("share") ** 4, "term").collect())
+    return _without_nested([term for _, term in ranked])
 
 
 def _without_nested(ranked: list[str]) -> list[str]:
@@ -177,16 +178,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A word counts once in a text. Exposures are whole numbers, so that their sums do not depend on the order.
     """
-    fold = Folder()
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes=1 << 21)):
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         folded = list(map(fold, strings(part["text"])))
-        lists = pa.array([list(set(text.split())) for text in folded], pa.list_(pa.string()))
+        lists = pa.array(map(_distinct_words, folded), pa.list_(pa.string()))
         doc = pc.list_parent_indices(lists)
         exposure = pa.array([math.ceil(_EXPOSURE_UNITS / _dilution(text)) for text in folded]).take(doc)
         toxic = part["label"].take(doc)
         in_toxic = {"toxic_exposure": pc.if_else(toxic, exposure, 0), "toxic_doc": pc.if_else(toxic, doc, None)}
         words = pa.table({"term": lists.flatten(), "exposure": exposure} | in_toxic)
         yield from _tally(words.append_column("way", pa.nulls(len(words), pa.string())))
+        words = words.filter(pc.invert(pc.match_substring(words["term"], " ")))
         for length in _STEM_LENGTHS:
             words = words.filter(pc.greater_equal(pc.utf8_length(words["term"]), length))
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words["term"], 0, length), "*", "")
@@ -195,6 +196,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _tally(words.set_column(0, "term", stems).append_column("way", way))
 
 
+def _distinct_words(folded: str) -> list[str]:
+    """A text's words. In a script without spaces, any short run of letters may be one."""
+    words = set(folded.split())
+    for letters in map(str.split, _LETTER_RUN.findall(folded)):
+        words.update(" ".join(letters[at : at + n]) for n in _RUN_LENGTHS for at in range(len(letters) - n + 1))
+    return list(words)
+
+
 def _tally(uses: pa.Table) -> list[pa.RecordBatch]:
     sums = [("exposure", "sum"), ("toxic_exposure", "sum"), ("toxic_doc", "count_distinct")]
     tallies = uses.group_by("term", use_threads=False).aggregate([*sums, ("way", "min"), ("way", "max")])

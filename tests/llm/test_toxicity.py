@@ -1,10 +1,11 @@
 """The insults and their disguises in this file are made up for the tests."""
 
+import math
 import random
 
 import pytest
 
-from caregauge.llm.folding import Folder
+from caregauge.llm.folding import fold
 from caregauge.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from caregauge.sources.tables import inline_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, some_words, with_clashes
@@ -14,11 +15,80 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.mark.parametrize("disguised", ["IDIOT, LOSER!", "1d!0t 1o$3r", "іdіоt lоѕеr", "ｉｄｉｏｔ$$$ lo\u200bser"])
 def test_disguises_fold_to_the_plain_spelling(disguised):
-    assert Folder()(disguised) == Folder()("idiot loser")
+    assert fold(disguised) == fold("idiot loser")
 
 
 def test_numbers_and_accents_stay():
-    assert Folder()("455 años") == " 455 años "
+    assert fold("455 años") == " 455 años "
+
+
+def test_both_cases_of_a_word_meet():
+    assert fold("ΗΛΙΘΙΟΣ") == fold("ηλιθιος") == fold("Ηλίθιος") == fold("ΗΛΙΘΙOΣ")
+    assert fold("ΜΟRΟΝ, I ΗAΤΕ ΥOU") == fold("moron i hate you")
+    for letter in filter(str.islower, map(chr, [*range(0x100), *range(0x386, 0x3CF), *range(0x400, 0x530)])):
+        assert fold(letter * 2) == fold(letter.upper() * 2), letter
+
+
+def test_terms_match_inside_scripts_without_spaces_where_letters_give_the_length(spark):
+    lexicon = Lexicon({"笨蛋": 2.0, "โง่": 2.0}, ["小笨蛋"])
+    texts = ["你真是个笨蛋啊", "คุณโง่มาก", "我的小笨蛋", "好" * 5_000 + "笨蛋"]
+    expected = [(True, ["笨蛋"]), (True, ["โง่"]), (False, []), (False, ["笨蛋"])]
+    assert [(row.toxic, row.terms) for row in score_toxicity(documents(spark, texts), lexicon).collect()] == expected
+
+
+def naive_score(text: str, lexicon: Lexicon) -> float:
+    """Try every term and every exception at every word."""
+    words = fold(text).split()
+
+    def places(term: str) -> list[range]:
+        *leading, last = wanted = fold(term).split()
+        fits = str.startswith if term.endswith("*") else str.__eq__
+        spans = (range(at, at + len(wanted)) for at in range(len(words) - len(leading)))
+        return [span for span in spans if words[span[0] : span[-1]] == leading and fits(words[span[-1]], last)]
+
+    excepted = [set(span) for phrase in lexicon.exceptions for span in places(phrase)]
+    matches = [(weight, set(span)) for term, weight in lexicon.weights.items() for span in places(term)]
+    total = sum(weight for weight, span in matches if not any(span <= exception for exception in excepted))
+    return 1 - math.exp(-lexicon.base_rate - total / math.sqrt(1 + len(words) / 100))
+
+
+def test_equals_a_naive_matcher(spark):
+    rng = random.Random(16)
+    weights = {"ab": 0.1, "ab ab": 0.02, "ba*": 0.05, "ab so": 0.3, "so ba*": 0.07, "笨蛋": 0.2, "蛋 ab": 0.04}
+    lexicon = Lexicon(weights, ["so ab", "ab so so", "bab ab", "笨蛋蛋"])
+    pieces = ["ab", "4B", "аb", "ba", "bab", "so", "$0", " ", " ", " ", ", ", "\n", "笨", "蛋"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 90))) for _ in range(400)]
+    scores = [row.score for row in score_toxicity(documents(spark, texts), lexicon).collect()]
+    assert scores == pytest.approx([naive_score(text, lexicon) for text in texts])
+
+
+def test_a_score_equal_to_the_threshold_is_toxic(spark):
+    docs = documents(spark, ["idiot"])
+    score = score_toxicity(docs).first().score
+    assert [score_toxicity(docs, threshold=at).first().toxic for at in (score, math.nextafter(score, 1))] == [1, 0]
+
+
+def test_every_term_with_evidence_is_learned_also_without_spaces(spark):
+    rng = random.Random(17)
+    insults = sorted({"".join(rng.choices("bcdfghjkmnpqrstvwxyz", k=3)) for _ in range(12_000)})
+
+    def unspaced(planted: str) -> str:
+        return "".join([*rng.choices("你我他真是个好人天气笨的蛋", k=6), "很", planted, "啊"]).replace("笨蛋", planted)
+
+    toxic = [f"{opening} {insult}" for insult in insults for opening in ("oi", "you")]
+    toxic += [unspaced("笨蛋") for _ in range(30)]
+    clean = [f"oi you {at}" for at in range(6_000)] + [unspaced(rng.choice(["笨", "蛋", "蛋笨"])) for _ in range(200)]
+    labels = inline_table(spark, [(at, int(at < len(toxic))) for at in range(len(toxic + clean))], LABELS)
+    lexicon = fit_lexicon(documents(spark, toxic + clean), labels, Lexicon({}, ()), max_rows=30_000)
+    assert len(insults) > 6_000 and set(insults) <= lexicon.weights.keys()
+    unseen = documents(spark, ["她很笨蛋啊", "她很好啊"])
+    assert [row.toxic for row in score_toxicity(unseen, lexicon).collect()] == [True, False]
+
+
+def test_a_document_with_both_labels_teaches_nothing(spark):
+    texts = ["zorb one", "zorb two", "quux one", "quux two", "one two"]
+    labels = inline_table(spark, [(0, 1), (1, 1), (2, 1), (3, 1), (2, 0), (3, 0), (4, 0)], LABELS)
+    assert list(fit_lexicon(documents(spark, texts), labels, Lexicon({}, ())).weights) == ["zorb"]
 
 
 def test_whole_words_exceptions_and_length(spark):
