@@ -5,6 +5,7 @@ replacement (Efraimidis and Spirakis, "Weighted random sampling with a reservoir
 an exponential key divided by its quality, and documents are taken by rising key until the target is reached.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,8 +18,7 @@ from caregauge.operators.ordered import in_order, position, running_total
 from caregauge.sources.folders import materialize
 
 _MIN_QUALITY = 1e-6
-# The logarithm of a key has a density below 1/e whatever the qualities, so a band holds under 0.15% of a source.
-_BANDS_PER_LOG_UNIT = 256
+_MIN_BANDS_PER_LOG_UNIT, _ROWS_PER_BAND = 256, 2_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None, qual
     and the seed, so reruns agree under any partitioning.
 
     Null is a source like any other. A null size is 0, and a document of size 0 is never taken. A quality
-    that is null or not positive comes last. Repeated rows and null ids count as separate documents.
+    that is null or not positive comes last. Repeated rows and null ids count as separate documents. Their
+    keys tie, and as many of them are taken as the target has room for, shorter ones first.
     """
     return _with_copies(materialize(_measured(docs, mixture, size, quality).drop("row")), mixture).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
@@ -95,14 +96,20 @@ def _measured(docs: DataFrame, mixture: Mixture, size: Column | None, quality: C
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(mixture.seed)), 12) + 0.5) / 2.0**52
     log_key = F.log(-F.log(uniform)) - F.log(F.greatest(F.nanvl(quality, F.lit(0)), F.lit(_MIN_QUALITY)))
     keyed = docs.select("doc_id", "source", size.alias("size"), log_key.alias("key"), F.struct("*").alias("row"))
-    return keyed.withColumn("band", F.floor(F.col("key") * _BANDS_PER_LOG_UNIT))
+    return keyed.withColumn("band", F.floor(F.col("key") * _bands_per_log_unit(docs)))
+
+
+def _bands_per_log_unit(docs: DataFrame) -> int:
+    """Enough to bound the bands of the largest source: a key's logarithm has a density below 1/e at any quality."""
+    largest = docs.groupBy("source").count().agg(F.max("count")).first()[0] or 0
+    return max(math.ceil(largest / math.e / _ROWS_PER_BAND), _MIN_BANDS_PER_LOG_UNIT)
 
 
 def _with_copies(measured: DataFrame, mixture: Mixture) -> DataFrame:
     """Prefix sums in two steps, over a source's bands of keys and inside a band, so no task sorts a source."""
     bands = materialize(measured.groupBy("source", "band").agg(F.sum("size").alias("size")))
-    by_band = Window.partitionBy("source").orderBy("band")
-    offsets = bands.select("source", "band", (F.sum("size").over(by_band) - F.col("size")).alias("offset"))
+    summed = in_order(bands, ["source"], ["band"], through=running_total(F.col("size")))
+    offsets = summed.select("source", "band", (F.col("through") - F.col("size")).alias("offset"))
     offsets = join_null_safe(offsets, source_targets(bands, mixture), ["source"])
 
     size, target = F.col("size"), F.col("target")

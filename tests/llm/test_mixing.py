@@ -26,7 +26,9 @@ def test_named_weights_and_a_budget_beyond_all_caps(spark):
     assert tuples(targets, "source", "target") == [(None, 15), ("a", 30), ("b", 0)]
 
 
-def test_equals_sorting_each_source_by_its_keys(spark):
+@pytest.mark.parametrize("rows_per_band", [2_000, 2])
+def test_equals_sorting_each_source_by_its_keys_at_any_band_width(spark, monkeypatch, rows_per_band):
+    monkeypatch.setattr("caregauge.llm.mixing._ROWS_PER_BAND", rows_per_band)
     rng = random.Random(13)
     rows = [(at, rng.choice("aaabc"), rng.randint(1, 60), rng.choice([0.1, 1.0])) for at in range(6_000)]
     docs = inline_table(spark, rows, SIZED)
@@ -58,5 +60,11 @@ def test_unusable_qualities_come_last(spark):
     assert [copies for _, copies in tuples(plan, "doc_id", "copies")] == [0, 0, 0, 0, 1, 1, 1, 1]
 
 
+def test_of_tied_keys_as_many_are_taken_as_the_target_has_room_for(spark):
+    docs = inline_table(spark, [(7, "a", size, 1.0) for size in (30, 10, 10, 10, 40)], SIZED)
+    plan = plan_mix(docs, Mixture(budget=0.2), F.col("n"), F.col("worth"))
+    assert tuples(plan, "size", "copies") == [(10, 0), (10, 1), (10, 1), (30, 0), (40, 0)]
+
+
 def test_empty_table(spark):
     assert plan_mix(inline_table(spark, [], DOCS), Mixture()).collect() == []
