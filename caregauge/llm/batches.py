@@ -1,6 +1,6 @@
 """Running array code over a column in slices of bounded size."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -57,6 +57,25 @@ def strings(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary array without nulls, and the offsets of its values. No byte is copied."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes between each two neighbouring offsets: the reverse of :func:`flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of several runs starts when they are laid end to end, and lastly their total length."""
+    return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)
+
+
 def concatenated(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Join the lists between each two neighbouring bounds into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
@@ -74,17 +93,3 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges with these starts and lengths, one after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
-class Memo(dict):
-    """The results of a function by its argument. It starts afresh once it holds ``limit`` of them."""
-
-    def __init__(self, function: Callable, limit: int):
-        super().__init__()
-        self._function, self._limit = function, limit
-
-    def __missing__(self, key: Hashable):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._function(key)
-        return value

@@ -1,6 +1,11 @@
-"""Byte-level BPE encoding and decoding of whole texts, with a given vocabulary and without a shuffle."""
+"""Byte-level BPE encoding and decoding of whole texts, with a given vocabulary and without a shuffle.
+
+Every row is handled alone, so repeated rows give repeated results. A text of any length is read whole: a task
+holds one slice of texts, or one longer text, beside tables of bounded size.
+"""
 
 import base64
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -11,12 +16,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregauge.llm.batches import annotate, concatenated, strings, text_of
-from caregauge.llm.transducer import MergeTransducer, Utf8Stream
+from caregauge.llm.batches import annotate, concatenated, cut_bytes, flat_bytes, strings, text_of
+from caregauge.llm.transducer import Merges, MergeTransducer, Utf8Stream
 
 # The pieces inside which bytes may merge: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECE = regex.compile(SPLIT_PATTERN)
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_SIGN, _LETTER, _NUMBER, _SPACE = range(4)
 
 # Letters and numbers assigned after Unicode 16.0. They count as other signs, as they do in tiktoken.
 _NEWLY_ASSIGNED = regex.compile(
@@ -31,7 +37,6 @@ _NEWLY_ASSIGNED = regex.compile(
     "\U0003d000-\U0003fc3f]"
 )
 
-_SLICE_BYTES = 1 << 22
 _DECODED_BYTES_AT_ONCE = 1 << 16
 
 
@@ -54,11 +59,8 @@ class Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of ``text``. No string is special; a null or empty text has no tokens."""
-
-    def kernel(parts: Iterator[pa.Array]) -> Iterator[list]:
-        return ([ids] for ids in map(_Encoder(vocabulary), parts))
-
-    return annotate(docs, text_of(), kernel, "ids array<int>", max_bytes=_SLICE_BYTES)
+    encoder = _Encoder(vocabulary)
+    return annotate(docs, text_of(), lambda parts: ([ids] for _, ids in encoder(parts)), "ids array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -66,21 +68,28 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids give an empty text. An id that is null or unknown, and bytes that are not UTF-8, become U+FFFD.
     """
+    decoder, ids = _Decoder(vocabulary), F.coalesce("ids", F.array()).cast("array<int>")
+    return annotate(rows, ids, lambda parts: ([decoder(part)] for part in parts), "decoded string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one pass."""
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
 
     def kernel(parts: Iterator[pa.Array]) -> Iterator[list]:
-        return ([texts] for texts in map(_Decoder(vocabulary), parts))
+        return ([ids, decoder(ids)] for _, ids in encoder(parts))
 
-    return annotate(rows, F.coalesce("ids", F.array()).cast("array<int>"), kernel, "decoded string")
+    return annotate(docs, text_of(), kernel, "ids array<int>, decoded string")
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """:func:`encode` and then :func:`decode` in one pass, to prove that the stored ids spell the text."""
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``ids`` and ``round_trips``, whether they decode to the text. The decoded text stays in the task."""
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
 
     def kernel(parts: Iterator[pa.Array]) -> Iterator[list]:
-        decoder = _Decoder(vocabulary)
-        return ([ids, decoder(ids)] for ids in map(_Encoder(vocabulary), parts))
+        return ([ids, list(map(str.__eq__, decoder(ids), strings(texts)))] for texts, ids in encoder(parts))
 
-    return annotate(docs, text_of(), kernel, "ids array<int>, decoded string", max_bytes=_SLICE_BYTES)
+    return annotate(docs, text_of(), kernel, "ids array<int>, round_trips boolean")
 
 
 def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
@@ -91,44 +100,43 @@ def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
 
 
 class _Encoder:
-    """Encodes a slice of texts. Only its distinct chunks are split and run through the transducer."""
+    """Gives a task's slices of texts, each with its ids. Only a slice's distinct pieces go through the transducer."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._transducer = MergeTransducer(vocabulary.ranks)
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks, first_chunk = _chunks(texts)
-        coded = chunks.dictionary_encode()
-        has_new = pc.match_substring_regex(coded.dictionary, _NEWLY_ASSIGNED.pattern).to_numpy(zero_copy_only=False)
-        pieces, first_piece = [], [0]
-        for chunk, masked in zip(strings(coded.dictionary), has_new.tolist()):
-            pieces += _split_masked(chunk) if masked else _PIECE.findall(chunk)
-            first_piece.append(len(pieces))
-        chunk_ids = concatenated(self._transducer.encode_all(list(map(str.encode, pieces))), np.array(first_piece))
-        return concatenated(chunk_ids.take(coded.indices), first_chunk)
-
-
-def _split_masked(chunk: str) -> list[str]:
-    """The pieces of a chunk, cut where they would be with a sign in the place of each newly assigned character."""
-    return [chunk[piece.start() : piece.end()] for piece in _PIECE.finditer(_NEWLY_ASSIGNED.sub("\ufffd", chunk))]
-
-
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts into chunks of about a word. Also gives each text's first chunk, and lastly their number.
-
-    The cuts lie before a space that has a printable ASCII character beside it. Under :data:`SPLIT_PATTERN`
-    a piece always starts there, and the pieces on either side do not depend on the other side.
-    """
-    encoded = strings(texts.cast(pa.large_binary()))
-    data, text_ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
-    printable = (data > 0x20) & (data < 0x7F)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1 : len(data) - 1] = (data[1:-1] == 0x20) & (printable[:-2] | printable[2:])
-    is_cut[text_ends - 1] = False
-    is_cut[text_ends] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, text_ends)
+        self._merges, self._kinds = Merges(vocabulary.ranks), np.full(sys.maxunicode + 1, _SIGN, np.uint8)
+        every_character = "".join(map(chr, range(len(self._kinds))))
+        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+"), (_SIGN, _NEWLY_ASSIGNED)):
+            for run in regex.finditer(pattern, every_character):
+                self._kinds[run.start() : run.end()] = kind
+
+    def __call__(self, parts: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        transducer = MergeTransducer(self._merges)
+        for texts in parts:
+            data, text_offsets = flat_bytes(texts)
+            cuts = self._piece_offsets(data, text_offsets)
+            pieces = cut_bytes(data, cuts).dictionary_encode()
+            piece_ids = transducer.encode_all(pieces.dictionary).take(pieces.indices)
+            yield texts, concatenated(piece_ids, np.searchsorted(cuts, text_offsets))
+
+    def _piece_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """The byte at which each match of :data:`SPLIT_PATTERN` starts, and lastly the end of the data."""
+        opens_character, opens_text = np.append(data & 0xC0 != 0x80, True), np.zeros(len(data) + 1, bool)
+        opens_text[text_offsets] = True
+        opens_text = opens_text[opens_character]
+        points = np.frombuffer((str(data, "utf-8") + "\0").encode("utf-32-le"), np.uint32)
+        kinds = self._kinds[points]
+        opens_piece = opens_text | (kinds != np.roll(kinds, 1))
+
+        # The last of a run of white space stands alone or, if it is a plain space, joins what follows it.
+        last_space = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~opens_text[1:])
+        opens_piece[last_space], opens_piece[last_space + 1] = True, points[last_space] != ord(" ")
+        apostrophes = np.flatnonzero(opens_piece & (points == ord("'")))
+        for ending in _CONTRACTIONS:
+            at = apostrophes
+            for offset, letter in enumerate(ending, 1):
+                at = at[(points[at + offset] == ord(letter)) & ~opens_text[at + offset]]
+            opens_piece[at + 1], opens_piece[at + 1 + len(ending)] = False, True
+        return np.flatnonzero(opens_character)[opens_piece]
 
 
 class _Decoder:

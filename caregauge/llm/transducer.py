@@ -1,20 +1,56 @@
 """The two state machines behind byte-level BPE: bytes to token ids, and token bytes back to text."""
 
 from collections.abc import Mapping
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-
-from caregauge.llm.batches import Memo, concatenated
-
-Ids = tuple[int, ...]
-
-_BYTES = [bytes([value]) for value in range(256)]
-_NO_MERGE = 1 << 62
-_ID_LISTS = pa.list_(pa.int32())
-_LOCKSTEP_BYTES = 64
+import pyarrow.compute as pc
+
+from caregauge.llm.array_tables import ABSENT, GrowingArray, KeyIndex, Trie
+from caregauge.llm.batches import flat_bytes, offsets_of, ranges, run_starts
+
+_END = 256
+_NO_MERGE = (1 << 31) - 1
+_LANE, _RUN_UP = 48, 16
+_BUDGET_BYTES_PER_SYMBOL, _ARCS_AT_ONCE = 128, 1 << 13
+
+
+class Merges:
+    """A vocabulary compiled into arrays: the trie of its tokens, and the token that each pair of tokens makes."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self.tokens, self.ids = pa.array(ranks, pa.large_binary()), np.fromiter(ranks.values(), np.int64)
+        data, offsets = flat_bytes(self.tokens)
+        self.prefixes = Trie()
+        self.prefixes.step(np.zeros(1, np.int64), np.array([_END]), grow=True)
+        nodes = self.prefixes.walk(data, offsets[:-1], offsets[1:], grow=True)
+        id_of_node = np.full(len(self.prefixes) + 1, ABSENT)
+        id_of_node[nodes] = self.ids
+
+        token_no, cuts = np.repeat(np.arange(len(ranks)), np.diff(offsets)), np.arange(len(data))
+        left = id_of_node[self.prefixes.walk(data, offsets[token_no], cuts)]
+        right = id_of_node[self.prefixes.walk(data, cuts, offsets[token_no + 1])]
+        splits = (left != ABSENT) & (right != ABSENT)
+        self._pairs = KeyIndex()
+        self._pairs.add(left[splits] << 32 | right[splits])
+        self._made = np.append(self.ids[token_no[splits]], _NO_MERGE)
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
+
+    def apply(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge within short strings by lowest rank. Gives for each byte the token that ends with it, if any."""
+        ending = np.full(len(data), ABSENT)
+        ids, last_byte, lengths = self._byte_ids[data], np.arange(len(data)), lengths[lengths > 0]
+        while len(ids):
+            offsets = offsets_of(lengths)
+            made = self._made[self._pairs.find(ids << 32 | np.roll(ids, -1))]
+            made[offsets[1:] - 1] = _NO_MERGE
+            lowest, at = np.divmod(np.minimum.reduceat(made << 32 | np.arange(len(ids)), offsets[:-1]), 1 << 32)
+            merging = lowest != _NO_MERGE
+            going_on = np.repeat(merging, lengths)
+            ending[last_byte[~going_on]] = ids[~going_on]
+            ids[at[merging] + 1], going_on[at[merging]] = lowest[merging], False
+            ids, last_byte, lengths = ids[going_on], last_byte[going_on], lengths[merging] - 1
+        return ending
 
 
 class MergeTransducer:
@@ -25,89 +61,128 @@ class MergeTransducer:
     tokens before it. A deterministic state is the set of guesses still alive, and is named by the bytes not
     yet emitted. An arc emits the tokens on which all guesses agree. A guess lives no longer than the longest
     token, and the lookahead is bounded by the vocabulary and not by the input (Berglund and van der Merwe,
-    "Formalizing BPE Tokenization", 2023). Arcs are built when first taken, and ``max_arcs`` of them are kept.
+    "Formalizing BPE Tokenization", 2023).
+
+    Arcs are built when first taken and kept in arrays. Once those outgrow ``max_bytes`` they are started afresh,
+    which costs time and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 1 << 19):
-        lengths = {rank: len(token) for token, rank in ranks.items()}
-        prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._ranks, self._merged = ranks, Memo(partial(_merge, ranks), max_arcs // 2)
-        self._arcs = Memo(partial(_determinise, prefixes, lengths, self._merged), max_arcs)
+    def __init__(self, merges: Merges, max_bytes: int = 32 << 20):
+        self._merges, self._max_bytes = merges, max_bytes
+        self._start_afresh()
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the arcs take now."""
+        return self._arcs.nbytes + sum(each.values.nbytes for each in (self._targets, self._output_ends, self._outputs))
 
     def feed(self, state: bytes, data: bytes) -> tuple[list[int], bytes]:
         """The ids that become certain with ``data``, and the next state. The start state is ``b""``."""
-        arcs, ids = self._arcs, []
-        for byte in data:
-            emitted, state = arcs[state + _BYTES[byte]]
-            ids += emitted
-        return ids, state
+        ids, _, pending = self._read(np.frombuffer(state + data, np.uint8))
+        return ids.tolist(), bytes(pending.tolist())
 
-    def finish(self, state: bytes) -> Ids:
+    def finish(self, state: bytes) -> list[int]:
         """The ids that were held back, once the input has ended."""
-        return self._merged[state]
-
-    def encode(self, piece: bytes) -> Ids:
-        """The ids of a whole piece. A piece that is in the vocabulary is that token, mergeable or not."""
-        if piece in self._ranks:
-            return (self._ranks[piece],)
-        ids, state = self.feed(b"", piece)
-        return (*ids, *self.finish(state))
-
-    def encode_all(self, pieces: list[bytes]) -> pa.ListArray:
-        """:meth:`encode` for many pieces."""
-        lengths = np.fromiter(map(len, pieces), np.int64)
-        singly = np.fromiter(map(self._ranks.__contains__, pieces), bool) | (lengths > _LOCKSTEP_BYTES)
-        alone, together = np.flatnonzero(singly), np.flatnonzero(~singly)
-        ids = [
-            pa.array([self.encode(pieces[at]) for at in alone.tolist()], _ID_LISTS),
-            self._in_lockstep([pieces[at] for at in together.tolist()], lengths[together]),
-        ]
-        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([alone, together])))
-
-    def _in_lockstep(self, pieces: list[bytes], lengths: np.ndarray) -> pa.ListArray:
-        """Advance all pieces a byte at a time. Those that read the same byte in the same state share the lookup."""
-        ends = np.cumsum(lengths + 1)
-        symbols = np.frombuffer(b" ".join([*pieces, b""]), np.uint8).astype(np.int16)
-        symbols[ends - 1] = end_of_piece = 256
-        arcs, outputs, output_at = self._arcs, [], np.empty(len(symbols), np.int32)
-        reading, state_no, states = ends - 1 - lengths, np.zeros(len(pieces), np.int64), [b""]
-        while len(reading):
-            moves = pa.array(state_no << 9 | symbols[reading]).dictionary_encode()
-            move_no, numbering, targets = moves.indices.to_numpy(), {}, []
-            output_at[reading] = len(outputs) + move_no
-            for move in moves.dictionary.to_numpy().tolist():
-                state, symbol = states[move >> 9], move & 511
-                emitted, target = (self.finish(state), b"") if symbol == end_of_piece else arcs[state + _BYTES[symbol]]
-                outputs.append(emitted)
-                targets.append(numbering.setdefault(target, len(numbering)))
-            going_on = symbols[reading] != end_of_piece
-            reading, state_no, states = reading[going_on] + 1, np.array(targets)[move_no[going_on]], list(numbering)
-        return concatenated(pa.array(outputs, _ID_LISTS).take(output_at), np.append(0, ends))
-
-
-def _determinise(prefixes: set[bytes], lengths: dict[int, int], merged: Memo, pending: bytes) -> tuple[Ids, bytes]:
-    """The arc that reads the last pending byte: the ids on which all live guesses agree, and the bytes after them."""
-    guesses = [merged[pending[:start]] for start in range(len(pending)) if pending[start:] in prefixes]
-    agreed, highest = min(guesses), max(guesses)
-    while agreed != highest[: len(agreed)]:
-        agreed = agreed[:-1]
-    return agreed, pending[sum(map(lengths.__getitem__, agreed)) :]
-
-
-def _merge(ranks: Mapping[bytes, int], pending: bytes) -> Ids:
-    """The tokens of a few pending bytes, given a boundary after them."""
-    rank = ranks.get
-    parts = [_BYTES[byte] for byte in pending]
-    pairs = [rank(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-    while pairs and (lowest := min(pairs)) != _NO_MERGE:
-        at = pairs.index(lowest)
-        parts[at] += parts.pop(at + 1)
-        del pairs[at]
-        if at < len(pairs):
-            pairs[at] = rank(parts[at] + parts[at + 1], _NO_MERGE)
-        if at:
-            pairs[at - 1] = rank(parts[at - 1] + parts[at], _NO_MERGE)
-    return tuple(map(rank, parts))
+        return self._read(np.array([*state, _END]))[0].tolist()
+
+    def encode_all(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
+        """The ids of whole pieces. A piece that is in the vocabulary is that token, mergeable or not."""
+        token_no = pc.index_in(pieces, self._merges.tokens).fill_null(ABSENT).to_numpy()
+        listed, others = np.flatnonzero(token_no != ABSENT), np.flatnonzero(token_no == ABSENT)
+        data, offsets = flat_bytes(pieces.take(others))
+        ids, piece_ends, _ = self._read(np.insert(data.astype(np.int16), offsets[1:], _END))
+        both = pa.ListArray.from_arrays(
+            np.concatenate([np.arange(len(listed) + 1), len(listed) + piece_ends]),
+            np.concatenate([self._merges.ids[token_no[listed]], ids], dtype=np.int32),
+        )
+        return both.take(np.argsort(np.concatenate([listed, others])))
+
+    def _start_afresh(self) -> None:
+        """An arc is the trie node of its state's bytes and its symbol. One that emits nothing is also its target."""
+        self._arcs = Trie()
+        self._targets, self._output_ends, self._outputs = (GrowingArray(np.int32) for _ in range(3))
+        self._add_silent_arcs()
+
+    def _add_silent_arcs(self) -> None:
+        silent = np.arange(self._targets.size, len(self._arcs))
+        self._targets.extend(silent)
+        self._output_ends.extend(np.full(len(silent), self._outputs.size))
+
+    def _read(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the start state: the ids emitted, their number so far at each end of a piece, and the pending bytes."""
+        ids, piece_ends, pending, n_ids = [np.empty(0, np.int32)], [np.empty(0, np.int64)], symbols[:0], 0
+        block_size = max(self._max_bytes // _BUDGET_BYTES_PER_SYMBOL, 1)
+        for first in range(0, len(symbols), block_size):
+            block = np.concatenate([pending, symbols[first : first + block_size]])
+            taken = self._arcs_taken(block)
+            output_starts = self._output_ends.values[taken - 1]
+            n_emitted = self._output_ends.values[taken] - output_starts
+            ids.append(self._outputs.values[ranges(output_starts, n_emitted)])
+            piece_ends.append(n_ids + np.cumsum(n_emitted)[block == _END])
+            pending, n_ids = self._arcs.spell(self._targets.values[taken[-1:]])[0], n_ids + len(ids[-1])
+            if self.nbytes > self._max_bytes:
+                self._start_afresh()
+        return np.concatenate(ids), np.concatenate(piece_ends), pending
+
+    def _arcs_taken(self, symbols: np.ndarray) -> np.ndarray:
+        """The arc at each symbol. Pieces are read side by side as lanes, and a long piece as several lanes.
+
+        A lane inside a piece starts from the state that a short run-up leads to. Where the lane before it turns
+        out to end in another state, it is read again.
+        """
+        taken = np.empty(len(symbols), np.int64)
+        piece_starts = np.append(0, np.flatnonzero(symbols[:-1] == _END) + 1)
+        n_lanes = -(-np.diff(piece_starts, append=len(symbols)) // _LANE)
+        lane_no = ranges(np.zeros_like(n_lanes), n_lanes)
+        starts, inner = np.repeat(piece_starts, n_lanes) + _LANE * lane_no, np.flatnonzero(lane_no)
+        ends, states = np.append(starts[1:], len(symbols)), np.zeros(len(starts), np.int64)
+
+        def advance(at: np.ndarray, until: np.ndarray, states: np.ndarray) -> None:
+            while len(at):
+                taken[at] = arcs = self._take(states, symbols[at])
+                going_on = at + 1 < until
+                at, until, states = at[going_on] + 1, until[going_on], self._targets.values[arcs[going_on]]
+
+        advance(starts[inner] - _RUN_UP, starts[inner], states[inner])
+        states[inner] = self._targets.values[taken[starts[inner] - 1]]
+        advance(starts, ends, states)
+        read_again = {}
+        for start, end, assumed in zip(*(each[inner].tolist() for each in (starts, ends, states))):
+            if (state := int(self._targets.values[taken[start - 1]])) != assumed:
+                alike = read_again.setdefault((state, symbols[start:end].tobytes()), start)
+                if alike == start:
+                    advance(*np.array([[start], [end], [state]]))
+                taken[start:end] = taken[alike : alike + end - start]
+        return taken
+
+    def _take(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        n_known = len(self._arcs)
+        arcs = self._arcs.step(states.astype(np.int64), symbols, grow=True)
+        if len(new := np.arange(n_known, len(self._arcs))):
+            for first in range(0, len(new), _ARCS_AT_ONCE):
+                self._determinise(new[first : first + _ARCS_AT_ONCE])
+            self._add_silent_arcs()
+        return arcs
+
+    def _determinise(self, arcs: np.ndarray) -> None:
+        """Give the next arcs their output, the tokens on which all live guesses agree, and their target."""
+        symbols, lengths = self._arcs.spell(arcs)
+        offsets, arc_no = offsets_of(lengths), np.repeat(np.arange(len(arcs)), lengths)
+        in_progress = self._merges.prefixes.walk(symbols, np.arange(len(symbols)), offsets[arc_no + 1])
+        guesses = np.flatnonzero(in_progress != ABSENT)
+        n_guesses = np.diff(run_starts(arc_no[guesses]), append=len(guesses))
+        n_before = guesses - offsets[arc_no[guesses]]
+        before = ranges(guesses - n_before, n_before)
+        ending = self._merges.apply(symbols[before], n_before)
+
+        votes, ending_at = np.bincount(before[ending != ABSENT], minlength=len(symbols)), np.empty(len(symbols), int)
+        ending_at[before] = ending
+        agreed, rest = np.flatnonzero(votes == n_guesses[arc_no]), offsets[:-1].copy()
+        np.maximum.at(rest, arc_no[agreed], agreed + 1)
+        self._output_ends.extend(self._outputs.size + np.searchsorted(agreed, offsets[1:]))
+        self._outputs.extend(ending_at[agreed])
+        rest_ends = offsets[1:] - (symbols[offsets[1:] - 1] == _END)
+        self._targets.extend(self._arcs.walk(symbols, rest, rest_ends, grow=True))
 
 
 # Well-formed UTF-8 (Unicode Standard, table 3-7): lead bytes, and the range of each byte that must follow.

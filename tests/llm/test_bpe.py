@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from caregauge.llm import bpe
 from caregauge.llm.queries import read_vocabulary
-from caregauge.llm.transducer import MergeTransducer
+from caregauge.llm.transducer import Merges, MergeTransducer
 from caregauge.sources.tables import inline_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -48,22 +49,38 @@ def test_every_code_point_is_split_as_by_tiktoken(spark):
     assert all(np.array_equal(ids.values, wanted) for ids, wanted in zip(encoded["ids"], expected, strict=True))
 
 
-@settings(deadline=None, max_examples=60, database=None)
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.text("abc", max_size=90))
-def test_any_ranks_give_the_merges_of_tiktoken_even_with_few_arcs_kept(tokens, text):
-    ranks = SINGLE_BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
-    transducer, expected = MergeTransducer(ranks, max_arcs=4), tiktoken_encoder(ranks)(text)
-    assert list(transducer.encode(text.encode())) == expected
-    assert transducer.encode_all([text.encode()] * 2).to_pylist() == [expected] * 2
+@settings(deadline=None, max_examples=40, database=None)
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40),
+    st.text("abc", max_size=40),
+    st.integers(1, 6),
+    st.sampled_from([2_000, 1 << 20]),
+)
+def test_any_ranks_give_the_merges_of_tiktoken_under_any_budget(tokens, unit, repeats, max_bytes):
+    ranks, text = SINGLE_BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}, unit * repeats
+    pieces = pa.array([text.encode()] * 2, pa.large_binary())
+    found = MergeTransducer(Merges(ranks), max_bytes).encode_all(pieces)
+    assert found.to_pylist() == [tiktoken_encoder(ranks)(text)] * 2
 
 
-def test_lookahead_does_not_grow_with_the_input(vocabulary):
-    transducer, longest = MergeTransducer(vocabulary.ranks), max(map(len, vocabulary.ranks))
-    for unit in (b"a", b"-", b" ", b"international", "语言".encode()):
-        state = b""
-        for _ in range(2_000):
-            _, state = transducer.feed(state, unit)
+def test_streamed_bytes_give_the_same_ids_after_a_bounded_lookahead(vocabulary):
+    transducer, longest = MergeTransducer(Merges(vocabulary.ranks)), max(map(len, vocabulary.ranks))
+    expected = tiktoken_encoder(vocabulary.ranks)
+    for unit in ("aaa", "---", "   ", "international", "语言"):
+        state, ids = b"", []
+        for _ in range(150):
+            emitted, state = transducer.feed(state, unit.encode())
+            ids += emitted
             assert len(state) <= 3 * longest
+        assert ids + transducer.finish(state) == expected(unit * 150)
+
+
+def test_the_arcs_stay_within_their_budget_on_a_very_long_piece(vocabulary):
+    piece = "".join(random.Random(1).choices("abcdefghijklmnop", k=60_000))
+    merges, pieces = Merges(vocabulary.ranks), pa.array([piece.encode()], pa.large_binary())
+    roomy, tight = MergeTransducer(merges), MergeTransducer(merges, max_bytes=1 << 20)
+    assert tight.encode_all(pieces).to_pylist() == [tiktoken_encoder(vocabulary.ranks)(piece)]
+    assert roomy.encode_all(pieces) == tight.encode_all(pieces) and tight.nbytes <= 1 << 20 < roomy.nbytes
 
 
 @settings(database=None)
@@ -87,7 +104,7 @@ def test_odd_ids(spark, vocabulary):
 def test_repeated_rows_null_ids_and_empty_tables(spark, vocabulary):
     decoded = bpe.decode(bpe.encode(documents(spark, ["ça va"] * 3, [1, 1, None]), vocabulary), vocabulary)
     assert [row.decoded for row in decoded.collect()] == ["ça va"] * 3
-    assert bpe.round_trip(documents(spark, [None]), vocabulary).first().ids == []
+    assert bpe.encode_verified(documents(spark, [None]), vocabulary).first()[2:] == ([], True)
     assert bpe.round_trip(documents(spark, []), vocabulary).collect() == []
 
 
