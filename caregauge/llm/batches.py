@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[Iterator[pa.Array]], Iterable[Sequence]]
 
@@ -30,6 +31,17 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096)
             yield slice(first, min(first + max_rows, end))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send rows to Python two slices at a time, unless it has chosen a limit itself.
+
+    Spark's default is 64 MB. The JVM and the workers each keep several buffers of that size outside the heap,
+    for as long as the executor lives.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    return rows
+
+
 def annotate(rows: DataFrame, values: Column, kernel: Kernel, schema: str, **limits: int) -> DataFrame:
     """Add the columns of ``schema``, computed from non-null ``values`` without a shuffle.
 
@@ -49,7 +61,7 @@ def annotate(rows: DataFrame, values: Column, kernel: Kernel, schema: str, **lim
 
     # Without the mark, a later filter on the result would make Spark run the function a second time.
     result = compute.asNondeterministic()(values)
-    return rows.withColumns({name: result[name] for name in declared.names})
+    return in_small_batches(rows).withColumns({name: result[name] for name in declared.names})
 
 
 def strings(values: pa.Array) -> list:

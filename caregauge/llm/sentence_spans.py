@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from caregauge.llm.batches import run_starts, slices, strings, text_of
+from caregauge.llm.batches import in_small_batches, run_starts, slices, strings, text_of
 from caregauge.llm.words import scramble
 from caregauge.operators.joins import never_broadcast, with_group_figures
 from caregauge.sources.folders import materialize, scratch_folder, scratch_scope, write_table
@@ -60,7 +60,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """
     folder = scratch_folder(docs.sparkSession, "spans")
     with scratch_scope(docs.sparkSession):
-        later = write_table(_later_occurrences(docs, rule), folder, "later")
+        later = write_table(_later_occurrences(in_small_batches(docs), rule), folder, "later")
     known = later.groupBy(F.col("doc_id").alias("holder")).agg(F.collect_set("span").alias("spans"))
 
     @F.arrow_udf(_REWRITTEN)
