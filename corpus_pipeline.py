@@ -2,6 +2,7 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
 return the columns of ``documents``. Empty input gives empty output, and other input columns are dropped.
+Every stage reads whole texts of any length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +14,32 @@ from caregauge.llm.mixing import mix
 from caregauge.llm.queries import TRAINING_MIXTURE, corpus_lexicon, read_table, read_vocabulary
 from caregauge.llm.sentence_spans import remove_repeated_spans
 from caregauge.llm.toxicity import score_toxicity
-from caregauge.sources.folders import scratch_folder, write_table
+from caregauge.sources.folders import scratch_folder, scratch_scope, write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon learned from the corpus labels rejects. Null and empty texts stay."""
+    """Drop the documents that the lexicon learned from the corpus labels rejects.
+
+    A score that ties with the threshold goes. Null and empty texts stay, and repeated rows stay or go together.
+    """
     return score_toxicity(docs, corpus_lexicon(spark, sf_dir)).where(~F.col("toxic")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies. Texts without words are copies of nothing."""
+    """Keep the lowest id of each group of exact and near copies, and one of any repeated rows.
+
+    A similarity that ties with the threshold makes a copy. Texts without words are copies of nothing.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out sentences that repeat an earlier passage, and drop a document only if that leaves nothing of it."""
+    """Cut out sentences that repeat an earlier passage, and drop a document only if that leaves nothing of it.
+
+    Earlier means a lower id. Rows that tie on their id, as repeated ones do, take nothing from each other.
+    """
     cut = remove_repeated_spans(docs.select(DOCUMENT_COLUMNS))
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -37,15 +47,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document one row for every time that the mixture takes it. Texts without words are not taken."""
+    """Give each document one row for every time that the mixture takes it. Texts without words are not taken.
+
+    Repeated rows count as separate documents whose keys tie; as many are taken as the target has room for.
+    """
     return mix(docs.select(DOCUMENT_COLUMNS), TRAINING_MIXTURE)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text. A null text is encoded as an empty one."""
-    tokens = bpe.round_trip(docs, read_vocabulary(spark))
-    n_tokens, intact = F.size("ids").cast("bigint"), F.col("decoded") == F.coalesce("text", F.lit(""))
-    return tokens.select("doc_id", "lang", "source", "ids", n_tokens.alias("n_tokens"), intact.alias("round_trips"))
+    """Each row's token ids, and whether they decode to its text.
+
+    A null text is encoded as an empty one, and repeated rows give repeated results. Tied merges go leftmost first.
+    """
+    tokens, n_tokens = bpe.encode_verified(docs, read_vocabulary(spark)), F.size("ids").cast("bigint")
+    return tokens.select("doc_id", "lang", "source", "ids", n_tokens.alias("n_tokens"), "round_trips")
 
 
 STAGES = [
@@ -58,8 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's output is written to shared scratch space and read back."""
+    """Apply the stages to ``documents``. Each one's output is written to shared scratch space and read back.
+
+    A stage's own scratch tables are removed as soon as its output is written.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
