@@ -1,9 +1,10 @@
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from caregauge.sources.folders import write_table
 from caregauge.sources.tables import inline_table
-from tests.llm.corpus import by_id, prose, with_clashes
+from tests.llm.corpus import by_id, prose, some_words, with_clashes
 from tests.support import tuples
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -35,6 +36,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert tuples(docs, "doc_id", "round_trips") == [(at, True) for at, _ in mixed]
 
 
+def test_a_shard_loaded_twice_a_tie_and_a_very_long_text(spark, tmp_path):
+    rng = random.Random(15)
+    tie = some_words(rng, 14)
+    texts = [prose(rng, 20_000), " ".join(tie), " ".join(tie[:12]), None]
+    store_tables(spark, tmp_path, texts).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+    tokens = tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "round_trips")
+    assert tokens == [(0, True), (1, True), (1, True)]
+    assert len(set(scratch.iterdir()) - earlier) == 1
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     store_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
