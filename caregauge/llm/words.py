@@ -1,5 +1,6 @@
-"""Words and rolling hashes of word n-grams. A word is a run of anything but ASCII white space."""
+"""Words and rolling hashes of word n-grams. Unless it is called plain, a word ends only at ASCII white space."""
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,18 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A-Z, and no other letters, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def plain_words(text: Column) -> Column:
+    """The runs of ASCII letters, digits and anything beyond ASCII, with A-Z in lower case. Null has none."""
+    breaks = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+    spaced = F.translate(text, string.ascii_uppercase + breaks, string.ascii_lowercase + " " * len(breaks))
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, in order: each one's hash, its code points and the number of its text."""
