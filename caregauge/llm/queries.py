@@ -1,7 +1,7 @@
 """Ready-made ``(spark, data_dir)`` queries that apply each operator to its whole table.
 
 ``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+toxic), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 import os
@@ -10,19 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.llm import bpe
+from caregauge.llm.decontamination import find_contamination
 from caregauge.llm.embedding_dedup import embedding_duplicates
 from caregauge.llm.html_extraction import extract_main_text
 from caregauge.llm.jaccard_join import near_duplicates
 from caregauge.llm.language_id import fit_languages, identify_language
 from caregauge.llm.license_rules import BASE_RULES, RULES
 from caregauge.llm.licenses import scan_licenses
+from caregauge.llm.manifest import LEAF_ADDRESS, build_manifest, fold_proof, leaf_digest
 from caregauge.llm.mixing import Mixture, plan_mix
 from caregauge.llm.repetition import screen_repetition
 from caregauge.llm.sentence_spans import remove_repeated_spans
+from caregauge.llm.token_alignment import align_tokens, count_links, tokenize_twice
+from caregauge.llm.tokenizer_files import Tokenizer, read_tokenizer
 from caregauge.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
+from caregauge.llm.words import ascii_lower
 
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,7 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The multilingual vocabulary, by default from the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.read(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
+    return bpe.Vocabulary.read(spark, _tokenizer_path(tokenizer_dir, VOCABULARY_FILE))
+
+
+def read_aligned_tokenizers(spark: SparkSession, tokenizer_dir: str | None = None) -> list[Tokenizer]:
+    """The byte-level and the SentencePiece tokenizer that are aligned, from the same folder."""
+    return [read_tokenizer(spark, _tokenizer_path(tokenizer_dir, name)) for name in ALIGNED_TOKENIZER_FILES]
 
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -119,6 +130,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the corpus manifest, and whether its proof holds once a fifth are tampered with."""
+    chosen = _in_fold(0, of=5)
+    docs = read_table(spark, data_dir, "documents").withColumn("tampered", F.when(chosen, ascii_lower(F.col("text"))))
+    manifest = build_manifest(docs, new_leaf=F.when(chosen, leaf_digest(text=F.col("tampered"))))
+    versions = manifest.versions(manifest.leaves).select(*LEAF_ADDRESS, F.col("root").alias("version_root"))
+    siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["left"], step["right"])))
+    digests = {"proof_sha256": F.sha2(siblings, 256), "proved_root": fold_proof("leaf", "proof")}
+    folded = F.coalesce("version_root", "proved_root")
+    outcome = [folded.alias("folded_root"), (folded == F.col("root")).alias("verified")]
+    proofs = manifest.proofs().withColumns(digests).join(versions, LEAF_ADDRESS, "left")
+    return proofs.select("doc_id", "leaf", "subroot", "root", "proof_sha256", *outcome)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, and in which items."""
+    item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(item_list, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    tokenized = tokenize_twice(_texts(spark, data_dir), *read_aligned_tokenizers(spark, tokenizer_dir))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return align_tokens(tokenized, count_links(tokenized)).withColumn("groups_sha256", digest).drop("groups")
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

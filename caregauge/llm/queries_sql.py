@@ -73,3 +73,23 @@ SELECT doc_id, len(words) AS n_words, count(i) AS n_base, min(i) AS first_word,
     coalesce(string_agg(DISTINCT found, ',' ORDER BY found), '') AS base_labels
 FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id, len(words)
 """
+
+_PLAIN_WORDS = rf"regexp_extract_all(coalesce({_LOWER_CASED}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION = f"""
+WITH split AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark WHERE size > 0),
+windows AS (
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    FROM items),
+stretches AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    FROM split, (SELECT DISTINCT size FROM items)),
+hits AS (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM stretches JOIN windows USING (run))
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM split LEFT JOIN hits USING (doc_id) GROUP BY doc_id, len(words)
+"""

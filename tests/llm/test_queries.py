@@ -25,6 +25,7 @@ def folder() -> str:
         (queries.near_duplicate_vectors, queries_sql.NEAR_DUPLICATE_VECTORS),
         (queries.repetition_verdicts, queries_sql.REPETITION_COUNTS),
         (queries.license_findings, queries_sql.BASE_LICENSE_PHRASES),
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
