@@ -4,7 +4,7 @@ Points are unit vectors, and distances are chords. See Beygelzimer, Kakade and L
 nearest neighbor" (2006), and Curtin et al., "Tree-independent dual-tree algorithms" (2013).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +13,8 @@ from caregauge.llm.batches import ranges, run_starts
 
 # Bounds on chords leave this much room for rounding. Pairs within it are decided by their own cosine.
 SLACK = 1e-6
-_COSINE_ROUNDING = 1e-14
 _LEAF_POINTS = 8
-_ROWS_AT_ONCE = 128
+_ROWS_AT_ONCE, _CELLS_AT_ONCE = 128, 1 << 19
 
 
 def chord(cosine):
@@ -23,14 +22,32 @@ def chord(cosine):
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Finite, non-zero rows brought to length 1."""
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def row_chunks(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
+    """Runs of rows that make a matrix of bounded size with so many columns."""
+    step = _CELLS_AT_ONCE // (n_columns + 1) + 1
+    return [rows[first : first + step] for first in range(0, len(rows), step)]
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row times a power of two, so that its squares cannot overflow. That rounds nothing."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 @dataclass(frozen=True)
 class CoverTree:
     """Node ``n`` covers the points ``order[start[n] : start[n] + count[n]]``, all within ``radius[n]`` of its centre.
 
-    Node 0 is the root. A node's children have at most half its radius, and their centres are points of the
+    The roots come first. A node's children have at most half its radius, and their centres are points of the
     node that lie further apart than that. A single point is a node of radius 0.
     """
 
+    originals: np.ndarray
     points: np.ndarray
     order: np.ndarray
     centre: np.ndarray
@@ -41,20 +58,22 @@ class CoverTree:
     n_children: np.ndarray
 
     @classmethod
-    def grow(cls, points: np.ndarray) -> "CoverTree":
-        """The tree of a matrix with one point in each row, built level by level."""
-        order, nodes, radii, n_children = np.arange(len(points)), [(0, 0, len(points))], [], []
+    def grow(cls, vectors: np.ndarray, roots: Sequence[int] = (0,)) -> "CoverTree":
+        """The trees over a matrix of row vectors, built level by level. A root covers the rows up to the next one."""
+        points, nodes = unit_vectors(vectors), list(zip(roots, roots, np.diff(roots, append=len(vectors))))
+        order, radii, n_children = np.arange(len(points)), [], []
         for centre, start, count in nodes:
             radius, children = _split(points, order, centre, start, count) if count > 1 else (0.0, [])
             nodes += children
             radii.append(radius)
             n_children.append(len(children))
-        first_child = np.cumsum(n_children) - n_children + 1
-        return cls(points, order, *np.array(nodes).T, np.array(radii), first_child, np.array(n_children))
+        first_child = np.cumsum(n_children) - n_children + len(roots)
+        figures = np.array(radii), first_child, np.array(n_children)
+        return cls(_scaled(vectors), points, order, *np.array(nodes).T, *figures)
 
-    def vectors(self, nodes: np.ndarray) -> np.ndarray:
-        """The centre of each node."""
-        return self.points[self.centre[nodes]]
+    def balls(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The centre and the radius of each node."""
+        return self.points[self.centre[nodes]], self.radius[nodes]
 
     def opened(self, nodes: np.ndarray) -> np.ndarray:
         """The nodes one level down. A single point stays as it is."""
@@ -73,14 +92,14 @@ def _split(points: np.ndarray, order: np.ndarray, centre: int, start: int, count
     if count <= _LEAF_POINTS or radius <= SLACK:
         return radius, [(member, start + offset, 1) for offset, member in enumerate(members)]
     members = members[np.argsort(members != centre, kind="stable")]
-    owner = _greedy_net(points[members], radius / 2)
+    owner = greedy_net(points[members], radius / 2)
     by_owner = np.argsort(owner, kind="stable")
     order[start : start + count] = members[by_owner]
     offsets = run_starts(owner[by_owner])
     return radius, list(zip(members[owner[by_owner[offsets]]], start + offsets, np.diff(offsets, append=count)))
 
 
-def _greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
+def greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point, a centre within ``radius``. A point becomes a centre if no earlier centre covers it."""
     least_cosine = 1 - radius**2 / 2
     owner, uncovered = np.arange(len(points)), np.arange(len(points))
@@ -96,33 +115,48 @@ def _greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
     return owner
 
 
-def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def unpruned_pairs(
+    left: np.ndarray, left_radii: np.ndarray, right: np.ndarray, right_radii: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of the left and right balls in which some points may lie within ``reach``, and whether all must."""
+    for rows in row_chunks(np.argsort(left_radii), len(right)):
+        cosines = left[rows] @ right.T
+        hopeful = np.flatnonzero(cosines >= 1 - (reach + SLACK + left_radii[rows[-1]] + right_radii) ** 2 / 2)
+        a, b, distance = rows[hopeful // len(right)], hopeful % len(right), chord(cosines.flat[hopeful])
+        radii = left_radii[a] + right_radii[b] + SLACK
+        near = distance - radii <= reach
+        yield a[near], b[near], (distance + radii <= reach)[near]
+
+
+def linked_nodes(
+    left: CoverTree, right: CoverTree, threshold: float, left_roots: np.ndarray, right_roots: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of left and right nodes under which all pairs of points have a cosine of ``threshold`` or more.
 
-    Every such pair of points lies under exactly one of the node pairs given. A node pair is dropped if even
-    its nearest points must be too far apart, given whole if even its farthest must be near enough, and
-    opened otherwise.
+    Every such pair of points under one of the given pairs of roots lies under exactly one of them. Pairs of nodes
+    that :func:`unpruned_pairs` leaves in doubt are opened, and two points in doubt go by their original vectors.
     """
-    reach, trees, root = float(chord(threshold)), (left, right), np.zeros(1, np.int64)
-    pending = [(root, root)]
-    while pending:
-        rows, columns = (tree.opened(nodes) for tree, nodes in zip(trees, pending.pop()))
-        column_vectors, column_reach = right.vectors(columns).T, right.radius[columns] + reach + SLACK
-        rows, undecided = rows[np.argsort(left.radius[rows])], []
-        for some_rows in np.array_split(rows, min(len(rows), 1 + len(rows) * len(columns) // (1 << 18))):
-            cosines = left.vectors(some_rows) @ column_vectors
-            hopeful = np.flatnonzero(cosines >= 1 - (column_reach + left.radius[some_rows[-1]]) ** 2 / 2)
-            a, b, cosine = some_rows[hopeful // len(columns)], columns[hopeful % len(columns)], cosines.flat[hopeful]
-            distance, radii = chord(cosine), left.radius[a] + right.radius[b] + SLACK
+    reach, pending, (a, b) = float(chord(threshold)), [], (left_roots, right_roots)
+    while len(a) or pending:
+        by_left = left.count[a] >= right.count[b]
+        pending += _bundles(a[by_left], b[by_left])
+        pending += [bundle[::-1] for bundle in _bundles(b[~by_left], a[~by_left])]
+        rows, columns = (tree.opened(nodes) for tree, nodes in zip((left, right), pending.pop()))
+        undecided = []
+        for a, b, whole in unpruned_pairs(*left.balls(rows), *right.balls(columns), reach):
+            a, b = rows[a], columns[b]
             single = (left.count[a] == 1) & (right.count[b] == 1)
-            whole = np.where(single, cosine >= threshold - _COSINE_ROUNDING, distance + radii <= reach)
+            for doubts in row_chunks(np.flatnonzero(single & ~whole), left.points.shape[1]):
+                x, y = left.originals[left.centre[a[doubts]]], right.originals[right.centre[b[doubts]]]
+                whole[doubts] = _dot(x, y) / np.sqrt(_dot(x, x) * _dot(y, y)) >= threshold
             if whole.any():
                 yield a[whole], b[whole]
-            undecided.append(np.stack([a, b])[:, ~whole & ~single & (distance - radii <= reach)].astype(np.int32))
+            undecided.append(np.stack([a, b])[:, ~whole & ~single].astype(np.int32))
         a, b = np.hstack(undecided)
-        by_left = left.count[a] >= right.count[b]
-        pending += _bundles(a[by_left], b[by_left])
-        pending += [bundle[::-1] for bundle in _bundles(b[~by_left], a[~by_left])]
+
+
+def _dot(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return (x * y).sum(axis=1)
 
 
 def _bundles(nodes: np.ndarray, partners: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -1,67 +1,86 @@
 """Exact near-duplicate detection on embeddings, by dual traversal of a cover tree.
 
-The upper levels of the tree are tables. Spark splits nodes until each fits a task, and descends through
-pairs of nodes with joins on their parents. A task takes each pair of leaf cells that is still undecided and
-carries on in :mod:`cover_tree`. At every level, covering radii rule a pair of nodes out or in as a whole, so
-a crowd of near copies is counted and connected without listing its pairs.
+Spark descends through pairs of the nodes of :mod:`cover_levels`, comparing only their centres and radii. A pair
+is dropped if even its nearest points must be too far apart, and settled as a whole if even its farthest must link,
+so a crowd of near copies is counted and connected without listing its pairs. Only the pairs of leaves that stay
+undecided are packed into tasks, which get those leaves' points and carry on in :mod:`cover_tree`.
 
-The work depends on how far radii can prune. Vectors that are spread evenly over many dimensions leave
-nearly every pair of cells undecided: the result is still exact and the tasks even, but the work is quadratic.
+The work depends on how far radii can prune. Vectors that are spread evenly over many dimensions each become a
+centre of their own: the result is still exact and the tasks even, but the work is quadratic.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from caregauge.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
+from caregauge.llm.batches import offsets_of, run_starts
+from caregauge.llm.cover_levels import CoverLevels, build_levels, sides_of, tiled, vectors_of
+from caregauge.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes, unit_vectors, unpruned_pairs
 from caregauge.llm.forest import Forest
 from caregauge.operators.components import connected_components
 from caregauge.operators.joins import never_broadcast, with_group_figures
 from caregauge.sources.folders import materialize
 
-_MAX_FANOUT = 64
-_DIAMETER = 2.0
-_POINTS = "id bigint, copies bigint, unit array<double>, path array<bigint>, distance double"
-_CELLS = (
-    "node bigint, cell struct<ids: array<bigint>, weight: array<bigint>, points: array<double>, order: array<bigint>, "
-    "centre: array<bigint>, start: array<bigint>, count: array<bigint>, radius: array<double>, "
-    "first_child: array<bigint>, n_children: array<bigint>>"
+# A verdict is the gains of settled nodes, or nodes that meet again one level down, or a task for undecided leaves.
+_VERDICTS = (
+    "gains array<struct<level: int, centre: bigint, root: bigint, n_near: bigint>>, "
+    "left array<bigint>, right array<bigint>, undecided binary, n_left_points bigint, n_right_points bigint"
 )
-_LINKS = "id bigint, root bigint, n_near bigint"
+_TASK = ["group", "left_piece", "right_piece"]
+
+
+@dataclass(frozen=True)
+class Traversal:
+    """What the upper levels settle, and what they leave.
+
+    Attributes:
+        gains: Nodes, by ``level`` and ``centre``, whose every point links with or is ``n_near`` more vectors and
+            is connected to the point ``root``.
+        tasks: Packs of ``left`` and ``right`` leaves with ``n_left_points`` and ``n_right_points``, and a bit
+            for each of their pairs that is ``undecided``.
+    """
+
+    gains: DataFrame
+    tasks: DataFrame
 
 
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, cell_rows: int = 8192) -> DataFrame:
     """One row per ``vec_id``: ``n_links``, ``component_id`` (the lowest id reachable by links) and ``kept``.
 
     Vectors link if their cosine, in double precision, is at least ``threshold``; ties link. No task holds
-    more than a few cells of ``cell_rows`` distinct vectors.
+    more than a few times ``cell_rows`` distinct vectors.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null id links with
     nothing. Vectors of different lengths never link. Rows that share an id are one vector, the greatest.
     """
-    rows = vectors.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
-    rows = materialize(_with_unit_vectors(rows))
-    points = rows.where(F.col("unit").isNotNull()).groupBy("unit")
-    points = points.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    at_root = {"path": F.array(F.xxhash64(F.size("unit"))), "distance": F.lit(_DIAMETER)}
-    points = materialize(points.withColumns(at_root))
-    placed, levels = _build_levels(points, cell_rows)
-    whole, undecided = _traverse_levels(levels, float(chord(threshold)))
-    links = materialize(_links_of_nodes(placed, whole).unionByName(_links_of_cells(placed, undecided, threshold)))
+    rows = vectors.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("vector"))
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < np.inf, F.lit(False)))
+    usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
+    rows = materialize(rows.withColumn("content", F.when(usable, F.md5(F.to_json("vector")))))
+    copies = rows.dropna(subset="content").groupBy("content", "vector")
+    points = materialize(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+
+    reach = float(chord(threshold))
+    tree = build_levels(points.drop("content"), cell_rows, leaf_radius=reach / 2 - SLACK)
+    traversal = traverse(tree, reach, cell_rows)
+    under = tree.points.select("id", F.posexplode("path").alias("level", "centre"))
+    gains = traversal.gains.groupBy("level", "centre").agg(F.sum("n_near").alias("n_near"))
+    settled = with_group_figures(under, gains, ["level", "centre"]).select("id", "centre", "n_near")
+    opened = _links_in_tasks(tree, traversal.tasks, threshold, cell_rows)
+    links = materialize(opened.union(settled).union(traversal.gains.select("centre", "root", F.lit(0))))
 
     components = connected_components(links, "id", "root").toDF("id", "component")
     outcomes = links.groupBy("id").agg(F.sum("n_near").alias("n_near")).join(components, "id", "left")
-    direction = F.md5(F.to_json("unit")).alias("direction")
-    outcomes = points.select("id", direction).join(outcomes, "id")
+    outcomes = points.select("id", "content").join(outcomes, "id")
     component = F.coalesce("component", "id", "vec_id")
-    return with_group_figures(rows.select("vec_id", direction), outcomes, ["direction"], "left").select(
+    return with_group_figures(rows.drop("vector"), outcomes, ["content"], "left").select(
         "vec_id",
         F.coalesce(F.col("n_near") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -69,165 +88,140 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, cell_rows:
     )
 
 
-def _dot(one: Column | str, other: Column | str) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
-
-
-def _with_unit_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``unit``, null if unusable. Scaling by the largest component first avoids overflow."""
-    values = F.col("embedding").cast("array<double>")
-    peaks = rows.withColumn("peak", F.array_max(F.transform(values, lambda x: F.coalesce(F.abs(x), F.lit(np.inf)))))
-    usable = F.col("vec_id").isNotNull() & (F.col("peak") > 0) & (F.col("peak") < np.inf)
-    scaled = peaks.withColumn("scaled", F.when(usable, F.transform(values, lambda x: x / F.col("peak"))))
-    norms = F.array_repeat(F.sqrt(_dot("scaled", "scaled")), F.array_size("scaled"))
-    return scaled.select("vec_id", F.zip_with("scaled", norms, lambda x, norm: x / norm + 0.0).alias("unit"))
-
-
-def _build_levels(points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with the ``path`` of nodes down to their cell, and the nodes of each level.
-
-    There is a root for each vector length. A cell that ends early stands as its own child on later levels.
-    """
-    node = F.element_at("path", -1).alias("node")
-    centres = points.groupBy(node).agg(F.min_by("unit", "id").alias("centre"))
-    placed, levels = [], []
-    for depth in count():
-        nodes = points.groupBy(node, F.try_element_at("path", F.lit(-2)).alias("parent")).agg(
-            F.max("distance").alias("radius"),
-            F.count("*").alias("n_points"),
-            F.sum("copies").alias("weight"),
-            F.min("id").alias("lowest"),
-        )
-        nodes = nodes.join(centres, "node")
-        if levels:
-            ended = levels[-1].where(F.col("n_points") <= cell_rows)
-            nodes = nodes.unionByName(ended.withColumn("parent", F.col("node")))
-        levels.append(materialize(nodes))
-        if levels[-1].where(F.col("n_points") > cell_rows).isEmpty():
-            return reduce(DataFrame.unionByName, placed, points), levels
-        sized = with_group_figures(points.select("*", node), levels[-1].select("node", "n_points", "radius"), ["node"])
-        placed.append(sized.where(F.col("n_points") <= cell_rows).select(points.columns))
-        points, centres = _split(sized.where(F.col("n_points") > cell_rows), depth, cell_rows)
-
-
-def _split(points: DataFrame, depth: int, cell_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Move points one level down, to the nearest of a few centres that are drawn from their node.
-
-    Each centre has a child for the points within half the node's radius. To bound the fan-out, the points
-    that no centre covers so closely do not all become centres, but go to a second child of the nearest one.
-    """
-    fanout = F.least(F.ceil(2 * F.col("n_points") / cell_rows), F.lit(_MAX_FANOUT))
-    n_shards = F.ceil(F.col("n_points") / cell_rows)
-    draw = F.xxhash64("id", F.lit(depth))
-    points = points.withColumns({"slot": F.pmod(draw, fanout), "shard": F.pmod(F.xxhash64(draw), n_shards)})
-    centres = materialize(points.groupBy("node", "slot", "n_points").agg(F.min_by("unit", draw).alias("centre")))
-    copies = centres.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    shards = points.groupBy("node", "shard").cogroup(copies.groupBy("node", "shard"))
-    moved = shards.applyInArrow(_nearest_centres, f"{_POINTS}, node bigint, slot bigint, radius double")
-    child = F.xxhash64("node", "slot", F.col("distance") <= F.col("radius") / 2)
-    moved = moved.withColumn("path", F.array_append("path", child)).drop("node", "slot", "radius")
-    children = F.array(*(F.xxhash64("node", "slot", F.lit(covered)) for covered in (True, False)))
-    return materialize(moved), centres.select(F.explode(children).alias("node"), "centre")
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def _nearest_centres(points: pa.Table, centres: pa.Table) -> pa.Table:
-    slots, distances = np.empty(0, np.int64), np.empty(0)
-    if len(points):
-        centres = centres.sort_by("slot")
-        cosines = _matrix(points["unit"]) @ _matrix(centres["centre"]).T
-        # Ties go to the point's own slot, so that points which no centre tells apart still divide.
-        own_slot = np.equal.outer(points["slot"].to_numpy(), centres["slot"].to_numpy())
-        nearest = (cosines + 1e-12 * own_slot).argmax(axis=1)
-        slots, distances = centres["slot"].take(nearest), chord(cosines[np.arange(len(points)), nearest])
-    kept = {name: points[name] for name in ("id", "copies", "unit", "path", "node", "radius")}
-    return pa.table(kept | {"distance": distances, "slot": slots})
-
-
-def _traverse_levels(levels: list[DataFrame], reach: float) -> tuple[DataFrame, DataFrame]:
-    """The pairs of nodes ``a``, ``b`` that link as a whole, and the ``left`` and ``right`` cells left undecided."""
-    distance = F.sqrt(F.greatest(2 - 2 * _dot("a.centre", "b.centre"), F.lit(0.0)))
-    radii = F.col("a.radius") + F.col("b.radius") + SLACK
-    ends = [F.struct(f"{end}.n_points", f"{end}.node", f"{end}.weight", f"{end}.lowest").alias(end) for end in "ab"]
-    # The left cell is shuffled once for each of its pairs and the right one only once, so the smaller goes left.
-    cell_pair = [F.least("a", "b")["node"].alias("left"), F.greatest("a", "b")["node"].alias("right")]
-    roots = levels[0].select(F.struct("*").alias("a"), F.struct("*").alias("b"))
-    visited = [materialize(roots.select(*ends, F.lit(False).alias("whole")))]
-    for level in levels[1:]:
-        pairs = visited[-1].where(~F.col("whole")).select(cell_pair)
-        for parent, end in (("left", "a"), ("right", "b")):
-            pairs = pairs.join(level.select(F.col("parent").alias(parent), F.struct("*").alias(end)), parent)
-        pairs = pairs.where((F.col("left") != F.col("right")) | (F.col("a.node") <= F.col("b.node")))
-        near = pairs.where(distance - radii <= reach)
-        visited.append(materialize(near.select(*ends, (distance + radii <= reach).alias("whole"))))
-    return reduce(DataFrame.unionByName, visited).where("whole"), visited[-1].where(~F.col("whole")).select(cell_pair)
-
-
-def _links_of_nodes(placed: DataFrame, whole: DataFrame) -> DataFrame:
-    """Rows of a point, a ``root`` that it is connected to, and ``n_near`` vectors that it links with or is."""
-    a, b = F.col("a"), F.col("b")
-    both_ways = whole.select(a, b).union(whole.where(a != b).select(b, a))
-    gains = both_ways.groupBy("a.node").agg(F.min("b.lowest").alias("root"), F.sum("b.weight").alias("n_near"))
-    under = with_group_figures(placed.select("id", F.explode("path").alias("node")), gains, ["node"])
-    return under.select("id", "root", "n_near").union(whole.select("a.lowest", "b.lowest", F.lit(0)))
-
-
-def _links_of_cells(placed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The same rows for the pairs of cells that tasks have to open."""
-    members = placed.select(F.element_at("path", -1).alias("node"), "id", "copies", "unit")
-    cells = materialize(members.groupBy("node").applyInArrow(_grow_cell, _CELLS))
-    for end in ("left", "right"):
-        pairs = with_group_figures(pairs, never_broadcast(cells.toDF(end, f"{end}_cell")), [end])
-    return pairs.mapInArrow(partial(_traverse_cells, threshold=threshold), _LINKS)
-
-
-def _grow_cell(members: pa.Table) -> pa.Table:
-    """One row with a cell's cover tree, the ids of its points, and the number of vectors under each of its nodes."""
-    tree = CoverTree.grow(_matrix(members["unit"]))
-    copies_before = np.append(0, members["copies"].to_numpy()[tree.order].cumsum())
-    weight = copies_before[tree.start + tree.count] - copies_before[tree.start]
-    arrays = {"ids": members["id"].to_numpy(), "weight": weight} | vars(tree)
-    cell = pa.StructArray.from_arrays([pa.array([values.ravel()]) for values in arrays.values()], list(arrays))
-    return pa.table({"node": members["node"][:1], "cell": cell})
-
-
-@dataclass(frozen=True)
-class _Cell:
-    ids: np.ndarray
-    weight: np.ndarray
-    tree: CoverTree
-
-    @classmethod
-    def read(cls, stored: pa.StructScalar) -> "_Cell":
-        arrays = {name: values.values.to_numpy() for name, values in stored.items()}
-        ids, weight, points = (arrays.pop(name) for name in ("ids", "weight", "points"))
-        return cls(ids, weight, CoverTree(points.reshape(len(ids), -1), **arrays))
-
-
-def _traverse_cells(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for left, right in zip(map(_Cell.read, batch["left_cell"]), map(_Cell.read, batch["right_cell"])):
-            yield pa.record_batch(_cell_links(left, right, threshold), ["id", "root", "n_near"])
-
-
-def _cell_links(left: _Cell, right: _Cell, threshold: float) -> list[np.ndarray]:
-    """Reduce the linked node pairs of two cells to a count and a spanning-forest root for each point."""
-    ids, vertex = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
-    vertices, forest = np.split(vertex, [len(left.ids)]), Forest(len(ids))
-    gains = [np.zeros_like(left.weight), np.zeros_like(right.weight)]
-    for a, b in linked_nodes(left.tree, right.tree, threshold):
-        np.add.at(gains[0], a, right.weight[b])
-        np.add.at(gains[1], b, left.weight[a])
-        forest.link(vertices[0][left.tree.centre[a]], vertices[1][right.tree.centre[b]])
-
-    n_near = np.zeros(len(ids), np.int64)
-    distinct_cells = [left] if len(ids) == len(left.ids) else [left, right]
-    for cell, gain, own_vertex in zip(distinct_cells, gains, vertices):
-        nodes = np.flatnonzero(gain)
-        under, above = own_vertex[cell.tree.points_under(nodes)], np.repeat(nodes, cell.tree.count[nodes])
-        np.add.at(n_near, under, gain[above])
-        forest.link(under, own_vertex[cell.tree.centre[above]])
-    return [column[n_near > 0] for column in (ids, ids[forest.roots], n_near)]
+def traverse(tree: CoverLevels, reach: float, cell_rows: int) -> Traversal:
+    """Descend from each root's pair with itself. Points link if they lie within ``reach`` of each other."""
+    schema = to_arrow_schema(StructType.fromDDL(_VERDICTS))
+
+    def judge(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_verdicts(tile, reach, cell_rows)), schema)
+
+    meeting = tree.nodes[0].withColumns({"group": F.col("id"), "on_right": F.lit(None).cast("boolean")})
+    verdicts, leaves = [], []
+    for nodes, children in zip(tree.nodes, [*tree.nodes[1:], None]):
+        judged = tiled(meeting, cell_rows).applyInArrow(judge, _VERDICTS)
+        verdicts.append(materialize(judged.withColumn("group", F.monotonically_increasing_id())))
+        if children is not None:
+            leaves.append(nodes.where("NOT inner").withColumn("parent", F.col("id")))
+            pending = verdicts[-1].where("left IS NOT NULL AND undecided IS NULL").select("group", _members("parent"))
+            meeting = materialize(pending.drop("slot").join(reduce(DataFrame.unionByName, leaves, children), "parent"))
+    numbered = (each.withColumn("group", F.col("group") * len(verdicts) + level) for level, each in enumerate(verdicts))
+    everything = reduce(DataFrame.union, numbered)
+    return Traversal(everything.select(F.inline("gains")), everything.dropna(subset="undecided").drop("gains"))
+
+
+def _members(name: str) -> Column:
+    """A row for each of a verdict's nodes. Where there are no right ones, the left ones meet themselves."""
+
+    def side(nodes: str, on_right: Column) -> Column:
+        listed = F.transform(nodes, lambda node, at: F.struct(node.alias(name), at.alias("slot"), on_right))
+        return F.coalesce(listed, F.array())
+
+    on_left = F.when(F.col("right").isNotNull(), False)
+    return F.inline(F.concat(side("left", on_left.alias("on_right")), side("right", F.lit(True).alias("on_right"))))
+
+
+def _verdicts(tile: pa.Table, reach: float, cell_rows: int) -> Iterator[dict]:
+    """The verdicts on all pairs of a tile's nodes."""
+    diagonal = tile["diagonal"][0].as_py()
+    ids, radius, weight, on_right = (tile[name].to_numpy() for name in ("id", "radius", "weight", "on_right"))
+    left, right = np.flatnonzero(~on_right), np.flatnonzero(on_right | diagonal)
+    centres, undecided = unit_vectors(vectors_of(tile)), np.zeros((len(left), len(right)), bool)
+    n_near, forest = np.zeros_like(weight), Forest(len(tile))
+    for a, b, whole in unpruned_pairs(centres[left], radius[left], centres[right], radius[right], reach):
+        once = (a <= b) | (not diagonal)
+        undecided[a, b] = once & ~whole
+        a, b = left[a[once & whole]], right[b[once & whole]]
+        np.add.at(n_near, a, weight[b])
+        np.add.at(n_near, b, weight[a] * (a != b))
+        forest.link(a, b)
+    gains = pa.table({"level": tile["level"], "centre": ids, "root": ids[forest.roots], "n_near": n_near})
+    yield {"gains": gains.filter(n_near > 0).to_pylist()}
+    yield from _meetings(tile.take(left), tile.take(right), undecided)
+    yield from _tasks(tile.take(left), tile.take(right), undecided, cell_rows)
+
+
+def _meetings(left: pa.Table, right: pa.Table, undecided: np.ndarray) -> Iterator[dict]:
+    """Each inner node with its undecided partners, and alone if it is one of them. Those pairs are struck out."""
+    for own, other, pairs in ((left, right, undecided), (right, left, undecided.T)):
+        for at in np.flatnonzero(own["inner"].to_numpy() & pairs.any(axis=1)):
+            node, partners = own["id"][at].as_py(), other["id"].to_numpy()[pairs[at]]
+            pairs[at] = False
+            if node in partners:
+                yield {"left": [node]}
+            if len(partners := partners[partners != node]):
+                yield {"left": [node], "right": partners}
+
+
+def _tasks(left: pa.Table, right: pa.Table, undecided: np.ndarray, cell_rows: int) -> Iterator[dict]:
+    """Cover the undecided pairs of leaves with tasks that hold no other leaves."""
+    left_sizes, right_sizes = left["n_points"].to_numpy(), right["n_points"].to_numpy()
+    for pack in _packs(undecided.any(axis=1), left_sizes, cell_rows):
+        for columns in _packs(undecided[pack].any(axis=0), right_sizes, cell_rows):
+            rows = pack[undecided[np.ix_(pack, columns)].any(axis=1)]
+            yield {
+                "left": left["id"].to_numpy()[rows],
+                "right": right["id"].to_numpy()[columns],
+                "undecided": np.packbits(undecided[np.ix_(rows, columns)]).tobytes(),
+                "n_left_points": left_sizes[rows].sum(),
+                "n_right_points": right_sizes[columns].sum(),
+            }
+
+
+def _packs(wanted: np.ndarray, sizes: np.ndarray, cell_rows: int) -> Iterator[np.ndarray]:
+    """The wanted leaves in runs of at most ``cell_rows`` points. A larger leaf is a run by itself."""
+    leaves = np.flatnonzero(wanted)
+    while len(leaves):
+        pack, leaves = np.split(leaves, [max(np.searchsorted(np.cumsum(sizes[leaves]), cell_rows, side="right"), 1)])
+        yield pack
+
+
+def _links_in_tasks(tree: CoverLevels, tasks: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
+    """Rows of a point's ``id``, a ``root`` that it is connected to, and ``n_near``. A large leaf goes in pieces."""
+    for side in ("left", "right"):
+        pieces = F.sequence(F.lit(0), F.ceil(F.col(f"n_{side}_points") / cell_rows) - 1)
+        tasks = tasks.withColumn(f"{side}_piece", F.explode(pieces))
+    own_piece = F.when(F.col("on_right"), F.col("right_piece")).otherwise(F.col("left_piece"))
+    wanted = tasks.select(*_TASK, _members("leaf")).withColumn("piece", own_piece)
+    sizes = reduce(DataFrame.union, tree.nodes).where("NOT inner").select(F.col("id").alias("leaf"), "n_points")
+    points = with_group_figures(tree.points.withColumn("leaf", F.element_at("path", -1)), sizes, ["leaf"])
+    points = points.withColumn("piece", F.pmod(F.xxhash64("id"), F.ceil(F.col("n_points") / cell_rows)))
+    shipped = points.drop("path", "n_points").join(never_broadcast(wanted), ["leaf", "piece"])
+    masks = tasks.select(*(F.col(name).alias(name) for name in _TASK), "undecided")
+    together = shipped.groupBy(_TASK).cogroup(masks.groupBy(_TASK))
+    schema = "id bigint, root bigint, n_near bigint"
+    return together.applyInArrow(lambda members, task: _open_leaves(members, task, threshold), schema)
+
+
+class _Leaves:
+    """The points of some leaves, with a cover tree under each leaf and the number of vectors under each node."""
+
+    def __init__(self, members: pa.Table):
+        is_centre = members["id"].to_numpy() == members["leaf"].to_numpy()
+        members = members.take(np.lexsort([~is_centre, members["slot"].to_numpy()]))
+        self.ids, self.leaf = members["id"].to_numpy(), members["leaf"].to_numpy()
+        self.roots = run_starts(self.leaf)
+        self.tree = CoverTree.grow(vectors_of(members), self.roots)
+        copies_before = offsets_of(members["copies"].to_numpy()[self.tree.order])
+        self.weight = copies_before[self.tree.start + self.tree.count] - copies_before[self.tree.start]
+
+
+def _open_leaves(members: pa.Table, task: pa.Table, threshold: float) -> pa.Table:
+    """Reduce a task's linked pairs of nodes to a count and a spanning-forest root for each point."""
+    ids = np.unique(members["id"].to_numpy())
+    n_near, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+    if all(map(len, sides_of(members))):
+        left, right = sides = list(map(_Leaves, sides_of(members)))
+        bits = np.unpackbits(np.frombuffer(task["undecided"][0].as_py(), np.uint8))
+        vertices, gains = [ids.searchsorted(side.ids) for side in sides], [0 * side.weight for side in sides]
+        for a, b in linked_nodes(left.tree, right.tree, threshold, *np.divmod(np.flatnonzero(bits), len(right.roots))):
+            a_centres, b_centres = left.tree.centre[a], right.tree.centre[b]
+            np.add.at(gains[0], a, right.weight[b])
+            # The pairs within one leaf are met in both directions.
+            np.add.at(gains[1], b, left.weight[a] * (left.leaf[a_centres] != right.leaf[b_centres]))
+            forest.link(vertices[0][a_centres], vertices[1][b_centres])
+        for side, gain, vertex in zip(sides, gains, vertices):
+            nodes = np.flatnonzero(gain)
+            under, above = vertex[side.tree.points_under(nodes)], np.repeat(nodes, side.tree.count[nodes])
+            np.add.at(n_near, under, gain[above])
+            forest.link(under, vertex[side.tree.centre[above]])
+    return pa.table({"id": ids, "root": ids[forest.roots], "n_near": n_near}).filter(n_near > 0)

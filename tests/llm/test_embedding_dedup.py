@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from caregauge.llm.cover_tree import CoverTree, linked_nodes
-from caregauge.llm.embedding_dedup import embedding_duplicates
+from caregauge.llm.cover_levels import build_levels
+from caregauge.llm.cover_tree import CoverTree, chord, linked_nodes, unit_vectors
+from caregauge.llm.embedding_dedup import embedding_duplicates, traverse
 from caregauge.sources.tables import inline_table
-from tests.llm.corpus import lowest_reachable, with_clashes
+from tests.llm.corpus import by_id, lowest_reachable, with_clashes
 from tests.support import tuples
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -24,7 +27,7 @@ def test_nodes_cover_their_points_and_radii_halve():
     tree = CoverTree.grow(points)
     for node in np.flatnonzero(tree.count > 1)[:, None]:
         under, children = tree.points_under(node), tree.opened(node)
-        assert np.linalg.norm(points[under] - tree.vectors(node), axis=1).max() <= tree.radius[node] + 1e-7
+        assert np.linalg.norm(points[under] - tree.balls(node)[0], axis=1).max() <= tree.radius[node] + 1e-7
         assert sorted(tree.points_under(children)) == sorted(under)
         assert tree.radius[children].max() <= tree.radius[node] / 2 + 1e-7
 
@@ -34,15 +37,46 @@ def test_traversal_gives_every_near_pair_once(dimensions, threshold):
     points = mixed_points(1, dimensions, 300)
     left, right = CoverTree.grow(points[:400]), CoverTree.grow(points[200:])
     near, found = points[:400] @ points[200:].T >= threshold, np.zeros((400, len(points) - 200), int)
-    pairs = np.hstack(list(linked_nodes(left, right, threshold))).T[:, :, None]
+    pairs = np.hstack(list(linked_nodes(left, right, threshold, *np.zeros((2, 1), int)))).T[:, :, None]
     for a, b in pairs:
         found[np.ix_(left.points_under(a), right.points_under(b))] += 1
     assert (found == near).all() and len(pairs) < near.sum()
 
 
-@pytest.mark.parametrize("dimensions, cell_rows", [(4, 40), (32, 200)])
-def test_equals_brute_force_over_several_levels(spark, monkeypatch, dimensions, cell_rows):
-    monkeypatch.setattr("caregauge.llm.embedding_dedup._MAX_FANOUT", 12)
+def point_table(spark, points: np.ndarray):
+    columns = {"id": np.arange(len(points)), "copies": np.ones(len(points), int), "vector": points.tolist()}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def test_the_levels_that_spark_builds_are_nested_nets_of_halving_radii(spark):
+    points = mixed_points(3, 5, 200)
+    tree = build_levels(point_table(spark, points), cell_rows=30, leaf_radius=0.2)
+    levels, paths = [by_id(nodes, "id") for nodes in tree.nodes], dict(tuples(tree.points, "id", "path"))
+    assert len(levels) > 2 and sorted(paths) == list(range(len(points)))
+    for point, path in paths.items():
+        nodes = [level[centre] for level, centre in zip(levels, path)]
+        assert all(np.linalg.norm(points[point] - node.vector) <= node.radius + 1e-12 for node in nodes)
+        assert [node.inner for node in nodes] == [*[True] * (len(path) - 1), False]
+    for parents, level in zip(levels, levels[1:]):
+        for parent in (node for node in parents.values() if node.inner):
+            children = [node.id for node in level.values() if node.parent == parent.id]
+            apart = chord(points[children] @ points[children].T) + 2 * np.eye(len(children))
+            assert parent.id in children
+            assert max(level[child].radius for child in children) <= parent.radius / 2 < apart.min()
+
+
+@pytest.mark.parametrize("spread, most", [(0.02, 0), (0.25, 0.1)])
+def test_few_pairs_of_clustered_points_reach_a_task(spark, spread, most):
+    rng = np.random.default_rng(4)
+    points = unit_vectors(np.repeat(rng.normal(size=(300, 128)), 40, axis=0) + spread * rng.normal(size=(12_000, 128)))
+    tree = build_levels(point_table(spark, points), cell_rows=1_000, leaf_radius=0.2)
+    tasks = traverse(tree, float(chord(0.95)), cell_rows=1_000).tasks
+    n_pairs = tasks.agg(F.sum(F.col("n_left_points") * F.col("n_right_points"))).first()[0] or 0
+    assert n_pairs <= most * len(points) ** 2
+
+
+@pytest.mark.parametrize("dimensions, cell_rows", [(4, 25), (32, 60)])
+def test_equals_brute_force_over_several_levels(spark, dimensions, cell_rows):
     points = mixed_points(2, dimensions, 120)
     links = {at: set(np.flatnonzero(row >= 0.9).tolist()) - {at} for at, row in enumerate(points @ points.T)}
     component = lowest_reachable(links)
@@ -55,10 +89,12 @@ def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     usable = [(20, [3.0, 1.0, 0.0]), (21, [3.0, 0.0, 1.0]), (22, [3.0, 0.0, -1.001]), (23, [3.0, 1.0])]
     usable += [(24, [1e300, 1e300]), (25, [1e-300, 1e-300]), (25, [1e-300, 1e-300]), (None, [1.0, 1.0])]
-    vectors = with_clashes(inline_table(spark, [*enumerate(unusable), *usable], SCHEMA), "id unit kept")
+    just_below = 0.9 - 8e-15
+    usable += [(26, [1.0, 0.0, 0.0, 0.0]), (27, [just_below, (1 - just_below**2) ** 0.5, 0.0, 0.0])]
+    vectors = with_clashes(inline_table(spark, [*enumerate(unusable), *usable], SCHEMA), "id vector kept")
     assert tuples(embedding_duplicates(vectors), "vec_id", "n_links", "component_id") == [
         (None, 0, None),
         *((at, 0, at) for at in range(len(unusable))),
-        *[(20, 1, 20), (21, 1, 20), (22, 0, 22), (23, 0, 23), (24, 1, 24), (25, 1, 24)],
+        *[(20, 1, 20), (21, 1, 20), (22, 0, 22), (23, 0, 23), (24, 1, 24), (25, 1, 24), (26, 0, 26), (27, 0, 27)],
     ]
     assert embedding_duplicates(vectors.limit(0)).collect() == []
