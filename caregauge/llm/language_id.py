@@ -4,6 +4,7 @@ The kernel counts the character n-grams, of all lengths up to a limit, that are
 and is normalised to 1 for a text and itself (Ionescu, Popescu and Cahill, "Can characters reveal your native
 language?", 2014). One-versus-rest kernel ridge regression is fitted in the span of a few landmark texts, the
 Nyström method. N-grams are hashed to a fixed number of slots, which bounds the model whatever the scripts.
+Texts are scored in batches: one product gives their kernel values with the landmarks, a second the outputs.
 """
 
 from collections.abc import Iterator
@@ -24,72 +25,99 @@ UNDETERMINED = "und"
 _SLOT_BITS = 17
 _SLOTS = 1 << _SLOT_BITS
 _MIX = np.uint32(0x9E3779B1)
-_SLICE = {"max_bytes": 1 << 17, "max_rows": 32}
+_SLICE = {"max_bytes": 1 << 18, "max_rows": 64}
+_CELLS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``weights`` has a row per slot and a column per language.
+class Landmarks:
+    """The ``slots`` that any landmark text has, a bit for each of those and each text, and the texts' ``norms``."""
+
+    slots: np.ndarray
+    marks: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, slots_by_text: list[np.ndarray]) -> "Landmarks":
+        slots = np.unique(np.concatenate(slots_by_text))
+        marks = np.zeros((len(slots), -(-len(slots_by_text) // 8)), np.uint8)
+        for text_no, own in enumerate(slots_by_text):
+            marks[slots.searchsorted(own), text_no // 8] |= 0x80 >> text_no % 8
+        return cls(slots, marks, np.sqrt(list(map(len, slots_by_text))))
+
+    def kernel(self, present: np.ndarray) -> np.ndarray:
+        """The kernel value of each presence row with each landmark. Slots that either side lacks are left out."""
+        shared = np.zeros((len(present), len(self.norms)))
+        for rows, marks in self._blocks(np.flatnonzero(present.any(axis=0)[self.slots])):
+            shared += present.take(self.slots[rows], axis=1).astype(np.float32) @ marks
+        return shared / np.outer(np.sqrt(list(map(np.count_nonzero, present))), self.norms)
+
+    def own_kernel(self) -> np.ndarray:
+        """The kernel values of the landmarks with each other."""
+        shared = sum(marks.T @ marks for _, marks in self._blocks(np.arange(len(self.slots))))
+        return shared / np.outer(self.norms, self.norms)
+
+    def _blocks(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for block in np.array_split(rows, 1 + len(rows) * len(self.norms) // _CELLS_AT_ONCE):
+            yield block, np.unpackbits(self.marks[block], axis=1, count=len(self.norms)).astype(np.float32)
 
-    It is the product of the landmarks' presence vectors and their dual coefficients. One product with it
-    gives the same scores as a text's kernel values with all landmarks times those coefficients.
-    """
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """``coefficients``, the dual solution, has a row per landmark and a column per language."""
 
     languages: tuple[str, ...]
     longest: int
-    weights: np.ndarray
+    landmarks: Landmarks
+    coefficients: np.ndarray
 
 
 def fit_languages(
-    docs: DataFrame,
-    max_rows: int = 8_000,
-    max_languages: int = 200,
-    n_landmarks: int = 256,
-    longest: int = 4,
-    ridge: float = 0.01,
+    docs: DataFrame, max_rows: int = 8_000, n_landmarks: int = 256, longest: int = 4, ridge: float = 0.01
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` on at most ``max_rows`` documents, shared evenly between the languages.
 
-    Rows with a null id or language, or without a letter, are ignored. The model goes to every task, so it is
-    bounded to the ``max_languages`` with the most examples. Tasks add up the normal equations, and only matrices
-    with a side of ``n_landmarks`` come back from them.
+    Every language of that sample is learned and has a landmark, even if that makes more than ``n_landmarks``.
+    Rows with a null id or language, or without a letter, are ignored. Tasks add up the normal equations, and only
+    matrices with a row per landmark come back from them.
     """
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_rows)
     sample = sample.where(F.col("text").rlike(r"\p{L}"))
-    commonest = sample.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_languages)
-    languages = tuple(sorted(row.label for row in commonest.collect()))
+    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
-        return LanguageModel((UNDETERMINED,), longest, np.zeros((_SLOTS, 1)))
-    landmark_slots = _landmarks(sample.where(F.col("label").isin(*languages)), n_landmarks, longest)
+        return LanguageModel((UNDETERMINED,), longest, Landmarks.of([np.zeros(1, int)]), np.zeros((1, 1)))
+    landmarks = Landmarks.of(_landmark_slots(sample, max(n_landmarks, len(languages)), longest))
+    n_rows = len(landmarks.norms)
 
     def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landmarks, norms = _presence_matrix(landmark_slots)
-        total = np.zeros((len(norms), len(norms) + len(languages)))
+        total = np.zeros((n_rows, n_rows + len(languages)))
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], **_SLICE)):
-            kernel = _normalised_product(_presence(strings(part["text"]), longest), landmarks) / norms
+            kernel = landmarks.kernel(_presence(strings(part["text"]), longest))
             targets = np.equal.outer(strings(part["label"]), languages)
             total += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
     parts = sample.select("text", "label").mapInArrow(sum_equations, "cell bigint, part double")
     sums = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")["total"]
-    weights = _solve(sums.to_numpy().reshape(len(landmark_slots), -1), landmark_slots, ridge)
-    return LanguageModel(languages, longest, weights)
+    gram, moments = np.hsplit(sums.to_numpy().reshape(n_rows, -1), [n_rows])
+    coefficients = np.linalg.lstsq(gram + ridge * landmarks.own_kernel(), moments, rcond=1e-12)[0]
+    return LanguageModel(languages, longest, landmarks, coefficients)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language with the highest output, and ``score``, that output clipped to 0 to 1.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model saw no
-    example. Ties go to the first language in code point order. Rows are scored alone, without a shuffle.
+    example. Outputs that agree to six decimals tie, and ties go to the first language in code point order. Rows
+    are scored alone, without a shuffle, and a text of any length is read whole.
     """
 
     def predict(part: pa.Array) -> list[np.ndarray]:
         texts = strings(part)
-        outputs = _normalised_product(_presence(texts, model.longest), model.weights)
+        outputs = (model.landmarks.kernel(_presence(texts, model.longest)) @ model.coefficients).round(6)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         predicted = np.where(has_letter, np.take(model.languages, outputs.argmax(axis=1)), UNDETERMINED)
-        return [predicted, (outputs.max(axis=1).clip(0, 1) * has_letter).round(6)]
+        return [predicted, outputs.max(axis=1).clip(0, 1) * has_letter]
 
     return annotate(docs, text_of(), partial(map, predict), "lang_pred string, score double", **_SLICE)
 
@@ -107,14 +135,7 @@ def _presence(texts: list[str], longest: int) -> np.ndarray:
     return present
 
 
-def _normalised_product(present: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The unit-length presence rows times a matrix with a row per slot, leaving out the slots that all lack."""
-    used = np.flatnonzero(present.any(axis=0))
-    rows = present.take(used, axis=1).astype(np.float64)
-    return rows @ matrix.take(used, axis=0) / np.sqrt(rows.sum(axis=1, keepdims=True))
-
-
-def _landmarks(sample: DataFrame, n_landmarks: int, longest: int) -> list[np.ndarray]:
+def _landmark_slots(sample: DataFrame, n_landmarks: int, longest: int) -> list[np.ndarray]:
     """The slots of the landmark texts, which are drawn from each language in turn."""
     keys = sample.select("doc_id", "label").distinct()
     turns = in_order(keys, ["label"], [F.xxhash64("doc_id"), "doc_id"], split=False, turn=position())
@@ -126,24 +147,3 @@ def _landmarks(sample: DataFrame, n_landmarks: int, longest: int) -> list[np.nda
     texts = sample.join(F.broadcast(chosen), ["doc_id", "label"])
     found = annotate(texts, text_of(), partial(map, slots), "slots array<bigint>", **_SLICE)
     return list(found.select("doc_id", "slots").toArrow().sort_by("doc_id")["slots"].to_numpy())
-
-
-def _presence_matrix(landmark_slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """A column of presence marks per landmark, and each column's length."""
-    matrix = np.zeros((_SLOTS, len(landmark_slots)), bool)
-    for column, slots in enumerate(landmark_slots):
-        matrix[slots, column] = True
-    return matrix, np.sqrt(list(map(len, landmark_slots)))
-
-
-def _solve(equations: np.ndarray, landmark_slots: list[np.ndarray], ridge: float) -> np.ndarray:
-    """Solve ``(Knm' Knm + ridge Kmm) a = Knm' Y``, and spread the coefficients over the landmarks' slots."""
-    landmarks, norms = _presence_matrix(landmark_slots)
-    blocks = (block.astype(np.float32) for block in np.array_split(landmarks, 16))
-    among_landmarks = sum(block.T @ block for block in blocks) / np.outer(norms, norms)
-    gram, moments = np.hsplit(equations, [len(norms)])
-    coefficients = np.linalg.lstsq(gram + ridge * among_landmarks, moments, rcond=1e-12)[0]
-    weights = np.zeros((_SLOTS, moments.shape[1]))
-    for slots, row in zip(landmark_slots, coefficients / norms[:, None]):
-        weights[slots] += row
-    return weights

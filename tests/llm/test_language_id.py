@@ -62,3 +62,22 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_without_examples_everything_is_undetermined(spark):
     untrained = fit_languages(inline_table(spark, [], SCHEMA))
     assert identify_language(documents(spark, ["kalo"]), untrained).first()[2:] == ("und", 0.0)
+
+
+def test_hundreds_of_languages_are_all_learned_by_a_small_model(spark):
+    rng = random.Random(11)
+    alphabets = {f"l{no:03d}": [chr(0x4E00 + 3 * no + step) for step in range(6)] for no in range(300)}
+
+    def texts() -> list[tuple[str, str]]:
+        return [("".join(rng.choices(letters, k=60)), language) for language, letters in alphabets.items()]
+
+    rows = [(at, *example) for at, example in enumerate(texts() + texts() + texts())]
+    fitted = fit_languages(inline_table(spark, rows, SCHEMA))
+    unseen = identify_language(documents(spark, [text for text, _ in texts()]), fitted)
+    assert [row.lang_pred for row in unseen.collect()] == list(alphabets)
+    assert fitted.landmarks.marks.nbytes + fitted.coefficients.nbytes < 4 << 20
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    fitted = fit_languages(inline_table(spark, [(1, "kalo", "zz"), (2, "kalo", "bb"), (3, "kalo", "mm")], SCHEMA))
+    assert identify_language(documents(spark, ["kalo mi"]), fitted).first().lang_pred == "bb"
