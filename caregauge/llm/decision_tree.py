@@ -16,34 +16,43 @@ class Tree:
     above: "Tree | None" = None
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 8) -> "Tree":
+    def fit(cls, features: np.ndarray, labels: np.ndarray, max_depth: int = 14, min_leaf: int = 8) -> "Tree":
         """Split greedily while that lowers the impurity. Ties go to the first feature and lowest threshold.
 
         A subtree is pruned unless it gets at least ``min_leaf`` more rows right than a leaf would.
         """
-        best, split = _impurity(labels) - 1e-9, None
-        for feature, values in enumerate(features.T if max_depth else ()):
-            distinct = np.unique(values)
-            for threshold in (distinct[:-1] + distinct[1:]) / 2:
-                low = values <= threshold
-                impurity = _impurity(labels[low]) + _impurity(labels[~low])
-                if min_leaf <= low.sum() <= len(labels) - min_leaf and impurity < best:
-                    best, split = impurity - 1e-9, (feature, float(threshold), low)
-        leaf = cls(bool(2 * labels.sum() > len(labels)))
+        leaf, best, split = cls(bool(2 * labels.sum() > len(labels))), _impurity(labels.sum(), len(labels)), None
+        for feature, values in enumerate(features.T if max_depth and best else ()):
+            impurity, threshold = _best_threshold(values, labels, min_leaf)
+            if impurity < best - 1e-9:
+                best, split = impurity, (feature, threshold)
         if split is None:
             return leaf
-        feature, threshold, low = split
-        at_most, above = (cls.fit(features[rows], labels[rows], max_depth - 1, min_leaf) for rows in (low, ~low))
-        tree = cls(leaf.label, feature, threshold, at_most, above)
+        low = features[:, split[0]] <= split[1]
+        sides = (cls.fit(features[rows], labels[rows], max_depth - 1, min_leaf) for rows in (low, ~low))
+        tree = cls(leaf.label, *split, *sides)
         return tree if (tree.predict(features) == labels).sum() - (labels == leaf.label).sum() >= min_leaf else leaf
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The label of each row."""
-        if self.feature is None:
-            return np.full(len(features), self.label)
-        low = features[:, self.feature] <= self.threshold
-        return np.where(low, self.at_most.predict(features), self.above.predict(features))
-
-
-def _impurity(labels: np.ndarray) -> float:
-    return labels.sum() * (len(labels) - labels.sum()) / max(len(labels), 1)
+        labels = np.full(len(features), self.label)
+        if self.feature is not None and len(features):
+            low = features[:, self.feature] <= self.threshold
+            labels[low], labels[~low] = self.at_most.predict(features[low]), self.above.predict(features[~low])
+        return labels
+
+
+def _best_threshold(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+    order = np.argsort(values)
+    values, n_true = values[order], np.cumsum(labels[order])
+    n_low = np.flatnonzero(values[:-1] < values[1:]) + 1
+    n_low = n_low[(n_low >= min_leaf) & (n_low <= len(values) - min_leaf)]
+    if not len(n_low):
+        return np.inf, 0.0
+    impurities = _impurity(n_true[n_low - 1], n_low) + _impurity(n_true[-1] - n_true[n_low - 1], len(values) - n_low)
+    cut = n_low[impurities.argmin()]
+    return impurities.min(), float(values[cut - 1] + values[cut]) / 2
+
+
+def _impurity(n_true, n_rows):
+    return n_true * (n_rows - n_true) / np.maximum(n_rows, 1)

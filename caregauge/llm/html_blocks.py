@@ -1,223 +1,145 @@
-"""A web page as a flat list of text blocks, and the shallow features of each block.
-
-Word counts and link densities of a block and its neighbours follow Kohlschütter, Fankhauser and Nejdl,
-"Boilerplate detection using shallow text features" (2010). They cannot tell a short paragraph from an
-advert, or a long comment from the article, so what the enclosing markup calls itself is a feature too.
-"""
+"""A web page as a flat list of text blocks, each with its word count and link density."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from html.parser import HTMLParser
-
-FEATURES = (
-    "in_furniture",
-    "in_content",
-    "outside_content",
-    "link_density",
-    "n_words",
-    "is_heading",
-    "is_content_paragraph",
-    "previous_link_density",
-    "previous_n_words",
-    "next_link_density",
-    "next_n_words",
-)
+from typing import NamedTuple
 
 
 def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
-_INLINE = _names(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp "
-    "script small span strike strong style sub sup time tt u var wbr"
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+# Tags that shape running text, and tags that divide a page. As in browsers, all others are inline.
+TEXT_TAGS = HEADINGS | _names(
+    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody td tfoot th thead tr ul"
+)
+_BLOCK_LEVEL = TEXT_TAGS | _names(
+    "address article aside center details dialog div fieldset footer form header hr legend main menu nav section"
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template "
     "textarea title video"
 )
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_RUNNING_TEXT = _HEADINGS | {"p"}
+_ENDED_BY_ANY_BLOCK = HEADINGS | {"p"}
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
-_FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget"
-)
-_WRAPPER_WORDS = _names("footer form header menu nav navbar sidebar")
-_CONTENT_WORDS = _names("article content entry main post story")
-_QUALIFIERS = _names("category has no tag with without")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAMED_CONTENT, _MAIN, _ARTICLE = 1, 2, 3
-_HEADLINE_DEPTH = 8
 
 
-@dataclass(frozen=True)
-class Context:
-    """What the open elements say about the text inside them. ``content`` is higher for surer markup."""
+@dataclass
+class Element:
+    """A block-level element: its class, id and role ``names``, and the blocks from ``first`` up to ``end`` in it."""
 
-    unseen: bool = False
-    linked: bool = False
-    heading: str = ""
-    furniture: frozenset[str] = frozenset()
-    content: int = 0
+    tag: str
+    names: str
+    parent: int
+    first: int
+    end: int = 0
 
 
-@dataclass(frozen=True)
-class Block:
-    """The text between two block-level tags, decoded and with white space collapsed, and the tag around it."""
+class Block(NamedTuple):
+    """The text between two block-level tags, decoded and with white space collapsed, and the element around it."""
 
     text: str
     n_words: int
     link_density: float
-    tag: str
-    context: Context
+    element: int
+
 
+class Page(NamedTuple):
+    """Elements and blocks in page order. They refer to each other by number, and element 0 is the whole page."""
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order. Unclosed, stray and cut-off tags are tolerated."""
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def split_page(html: str) -> Page:
+    """The visible blocks of a page. Unclosed, stray and cut-off tags are tolerated, and no inline tag ends a block."""
     splitter = _Splitter()
     splitter.feed(html.removeprefix("\ufeff"))
     splitter.close()
-    return splitter.blocks
-
-
-def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The :data:`FEATURES` of each block of one page."""
-    level = _content_level(blocks)
-    neighbours = [(0.0, 0), *((block.link_density, block.n_words) for block in blocks), (0.0, 0)]
-    return [
-        (
-            _is_furniture(block.context),
-            0 < level <= block.context.content,
-            block.context.content < level,
-            block.link_density,
-            block.n_words,
-            bool(block.context.heading),
-            0 < level <= block.context.content and block.tag in _RUNNING_TEXT,
-            *before,
-            *after,
-        )
-        for before, block, after in zip(neighbours, blocks, neighbours[2:])
-    ]
-
-
-def _is_furniture(context: Context) -> bool:
-    """The headline in an article's own header is not furniture."""
-    own_headline = context.furniture == {"header"} and context.heading and context.content
-    return bool(context.furniture) and not own_headline
-
-
-def _content_level(blocks: list[Block]) -> int:
-    """The surest kind of content markup that holds the page's headline or a fair part of its prose; else 0."""
-    prose = [(b.context, b.n_words * (1 - b.link_density)) for b in blocks if not _is_furniture(b.context)]
-    total = sum(words for _, words in prose)
-    for level in (_ARTICLE, _MAIN, _NAMED_CONTENT):
-        inside = [(context, words) for context, words in prose if context.content >= level]
-        has_headline = level > _NAMED_CONTENT and any(context.heading == "h1" for context, _ in inside)
-        if has_headline or 3 * sum(words for _, words in inside) > total:
-            return level
-    return 0
-
-
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    """The words in an element's class, id and role. A name such as ``has-sidebar`` describes something else."""
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
-    split = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
-    return {part for parts in split if _QUALIFIERS.isdisjoint(parts) for part in parts}
-
-
-def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
-    """The context inside an element."""
-    words = _name_words(attributes) if attributes else set()
-    hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
-    furniture = frozenset() if tag in _HEADINGS else _FURNITURE_WORDS & words | _FURNITURE_TAGS & {tag}
-    if tag == "main" or attributes.get("role") == "main":
-        return replace(outer, furniture=frozenset(), content=max(outer.content, _MAIN))
-    content = _ARTICLE if tag == "article" else _NAMED_CONTENT * bool(_CONTENT_WORDS & words)
-    return Context(
-        outer.unseen or tag in _UNSEEN or bool(hidden),
-        outer.linked or (tag == "a" and "href" in attributes),
-        tag if tag in _HEADINGS else outer.heading,
-        outer.furniture | furniture,
-        outer.content if outer.furniture else max(outer.content, content),
-    )
+    return Page(" ".join(splitter.title.split()), splitter.elements, splitter.blocks)
 
 
-class _Splitter(HTMLParser):
-    """Keeps, for each open element, its tag, the tag of the nearest block-level element, and its context."""
+class _Open(NamedTuple):
+    tag: str
+    element: int
+    unseen: bool
+    linked: bool
 
+
+class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open, self._n_open = [("", "", Context())], Counter()
-        self._pieces, self._linked_words, self._context = [], 0, None
+        self.title, self.elements, self.blocks = "", [Element("", "", 0, 0)], []
+        self._open, self._n_open = [_Open("", 0, False, False)], Counter()
+        self._pieces, self._linked_words = [], 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE:
+        if tag in _BLOCK_LEVEL:
             self._end_block()
-            for implied in (_RUNNING_TEXT, _SIBLINGS.get(tag, ())):
-                if tag not in _UNSEEN and tag not in _VOID and (open_block := self._open[-1][1]) in implied:
+            for implied in (_ENDED_BY_ANY_BLOCK, _SIBLINGS.get(tag, ())):
+                if (open_block := self.elements[self._open[-1].element].tag) in implied:
                     self.handle_endtag(open_block)
         elif tag == "a":
             self.handle_endtag("a")
         elif tag == "br":
             self._pieces.append(" ")
-        if tag == "h1":
-            self._promote_article()
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            _, open_block, outer = self._open[-1]
-            self._open.append((tag, open_block if tag in _INLINE else tag, _enter(outer, tag, dict(attributes))))
-            self._n_open[tag] += 1
+            self._enter(tag, dict(attributes))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE:
+        if tag in _BLOCK_LEVEL:
             self._end_block()
-        while self._n_open[tag] and (tag not in _INLINE or tag == "a" or self._open[-1][0] in _INLINE):
-            closed = self._open.pop()[0]
-            self._n_open[closed] -= 1
-            if closed == tag:
+        closes_blocks = tag in _BLOCK_LEVEL or tag in _UNSEEN or tag == "a"
+        while self._n_open[tag] and (closes_blocks or self._open[-1].tag not in _BLOCK_LEVEL):
+            if self._leave() == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        context = self._open[-1][2]
-        if context.unseen:
-            return
-        if not data.isspace():
-            if self._context is not None and context.furniture != self._context.furniture:
-                self._end_block()
-            self._context = self._context or context
-        self._pieces.append(data)
-        self._linked_words += len(data.split()) if context.linked else 0
+        inside = self._open[-1]
+        if not inside.unseen:
+            self._pieces.append(data)
+            self._linked_words += len(data.split()) if inside.linked else 0
+        elif inside.tag == "title" and not self._n_open["svg"]:
+            self.title += data
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """As in browsers, ``<![`` opens a comment that ends at the next ``>``."""
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        if re.match("<[a-zA-Z/!?]", self.rawdata):
+        if re.match("<([a-zA-Z/!?]|$)", self.rawdata):
             self.rawdata = ""
         super().close()
         self._end_block()
-
-    def _promote_article(self) -> None:
-        """An article with a top-level headline is content, even in a page wrapper named after a sidebar or a form."""
-        nearest = range(len(self._open) - 1, max(len(self._open) - _HEADLINE_DEPTH, 0), -1)
-        if article := next((depth for depth in nearest if self._open[depth][0] == "article"), None):
-            wrappers = self._open[article - 1][2].furniture & _WRAPPER_WORDS
-            self._open[article:] = [
-                (tag, open_block, replace(context, furniture=context.furniture - wrappers, content=_ARTICLE))
-                for tag, open_block, context in self._open[article:]
-            ]
+        for still_open in self._open:
+            self.elements[still_open.element].end = len(self.blocks)
+
+    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+        _, element, unseen, linked = self._open[-1]
+        if tag in _BLOCK_LEVEL:
+            names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+            self.elements.append(Element(tag, names, element, len(self.blocks)))
+            element = len(self.elements) - 1
+        hidden = tag in _UNSEEN or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+        self._open.append(_Open(tag, element, unseen or hidden, linked or (tag == "a" and "href" in attributes)))
+        self._n_open[tag] += 1
+
+    def _leave(self) -> str:
+        tag, element, _, _ = self._open[-1]
+        if tag in _BLOCK_LEVEL:
+            self._end_block()
+            self.elements[element].end = len(self.blocks)
+        self._n_open[self._open.pop().tag] -= 1
+        return tag
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             link_density = min(self._linked_words / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), link_density, self._open[-1][1], self._context))
-        self._pieces, self._linked_words, self._context = [], 0, None
+            self.blocks.append(Block(" ".join(words), len(words), link_density, self._open[-1].element))
+        self._pieces, self._linked_words = [], 0

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from caregauge.llm.batches import annotate, strings, text_of
+from caregauge.llm.block_features import Features, block_features
 from caregauge.llm.decision_tree import Tree
-from caregauge.llm.html_blocks import FEATURES, Block, block_features, text_blocks
+from caregauge.llm.html_blocks import Page, split_page
 from caregauge.llm.labelled_pages import labelled_pages
 
 
@@ -18,10 +19,10 @@ def fit_block_classifier(labelled: Iterable[tuple[str, str]], min_leaf: int = 8)
     """Learn from a small table of pages and their main texts, in which each content block is one line."""
     pages, labels = [], []
     for html, main_text in labelled:
-        pages.append(text_blocks(html))
+        pages.append(split_page(html))
         content = set(main_text.split("\n"))
-        labels += [block.text in content for block in pages[-1]]
-    return Tree.fit(_feature_table(pages), np.array(labels, bool), min_leaf=min_leaf)
+        labels += [block.text in content for block in pages[-1].blocks]
+    return Tree.fit(feature_table(pages), np.array(labels, bool), min_leaf=min_leaf)
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree | None = None, separator: str = " ") -> DataFrame:
@@ -34,14 +35,15 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None, separato
     classifier = classifier or fit_block_classifier(labelled_pages())
 
     def extract(part: pa.Array) -> list[list]:
-        split = list(map(text_blocks, strings(part)))
-        n_blocks = list(map(len, split))
-        verdicts = np.split(classifier.predict(_feature_table(split)), np.cumsum(n_blocks)[:-1])
-        kept = [[block.text for block in compress(blocks, keep)] for blocks, keep in zip(split, verdicts)]
+        split = list(map(split_page, strings(part)))
+        n_blocks = [len(page.blocks) for page in split]
+        verdicts = np.split(classifier.predict(feature_table(split)), np.cumsum(n_blocks)[:-1])
+        kept = [[block.text for block in compress(page.blocks, keep)] for page, keep in zip(split, verdicts)]
         return [list(map(separator.join, kept)), n_blocks, list(map(len, kept))]
 
     return annotate(pages, text_of("html"), partial(map, extract), "text string, n_blocks bigint, n_kept bigint")
 
 
-def _feature_table(pages: list[list[Block]]) -> np.ndarray:
-    return np.array(list(chain.from_iterable(map(block_features, pages))), float).reshape(-1, len(FEATURES))
+def feature_table(pages: list[Page]) -> np.ndarray:
+    """A row for every block of some pages, and a column for each field of :class:`Features`."""
+    return np.array(list(chain.from_iterable(map(block_features, pages))), float).reshape(-1, len(Features._fields))

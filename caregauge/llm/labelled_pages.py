@@ -1,96 +1,175 @@
 """The small labelled table from which the default block classifier is trained.
 
-The pages are invented. A few articles are set in common layouts, from semantic markup down to bare tables,
-and a block is labelled as content if it comes from the article.
+The pages are invented. Articles of many shapes and lengths are set among menus, notices, adverts, comments and
+sidebars. Their markup is telling, bare, misleading or flat in turn, so that a classifier cannot lean on names. The
+features count words without reading them, so numbered placeholders serve as words.
 """
 
-from caregauge.llm.html_blocks import text_blocks
-
-_ARTICLES = (
-    """<h1>River path reopens after the spring floods</h1>
-    <p>The footpath along the east bank reopened on Monday, eleven weeks after high water carried away two of
-    its bridges and left the lower meadow under a foot of silt.</p>
-    <p>Volunteers cleared most of the debris by hand, and the <a href="/parks">parks department</a> replaced the
-    bridges with spans that can be lifted out before the next flood.</p>
-    <p>It was slow work.</p>
-    <p>Cyclists are asked to dismount at the weir until the new surface has settled, which should take a month.</p>
-    <h2>What comes next</h2>
-    <p>Planting along the bank starts in the autumn, when willow cuttings have the best chance of taking root.</p>""",
-    """<h1>Flatbread</h1>
-    <p>This dough needs no yeast and no oven, so it is the bread to make when dinner is half an hour away and
-    the cupboard is nearly bare. You will need:</p>
-    <ul><li>Two cups of plain flour</li><li>One cup of yoghurt and some salt</li></ul>
-    <p>Knead everything for five minutes, let it rest under a bowl, then roll out six rounds and cook each one
-    in a dry pan until it blisters.</p>
-    <p>Serve warm.</p>
-    <blockquote>Leftover rounds keep for a day in a cloth, and they make good chips when baked with
-    oil.</blockquote>""",
-    """<h1>Reading a tide table</h1>
-    <p>A tide table gives the time and height of each high and low water for one <a href="/port">standard port</a>,
-    and every other harbour on that coast is listed as a difference from it.</p>
-    <h2>Heights</h2>
-    <p>Heights are measured above <a href="/datum">chart datum</a>, so add them to the depth printed on the chart
-    to find how much water there will be under the boat.</p>
-    <p>Wind and air pressure can move the real level by half a metre either way.</p>
-    <p>Always leave a margin, and remember that the printed times may not allow for summer time at all.</p>""",
-    """<p>The reading group meets in the back room of the library on the first Tuesday of each month, and anyone
-    is welcome to come along, whether or not they have finished the book.</p>""",
-)
-# Articles like these can be told from furniture only where the markup says where the content is.
-_TERSE_ARTICLES = (
-    "<h1>Closed today</h1><p>Snow.</p><p>Back on Friday.</p>",
-    "<p>Sold out.</p>",
-    """<h1><a href="/minutes">Minutes</a></h1><p>Here is <a href="/may.pdf">the May meeting</a>.</p>
-    <p><a href="/clerk">The parish clerk</a> replies.</p>""",
-    "<h1>Photograph of the week</h1>",
-    "<h1>Evening</h1><p>Low sun,</p><p>long shadows,</p><p>one late bee</p><p>in the clover.</p>",
-    """<h1>Results</h1><table><tr><td>North</td><td>12</td></tr><tr><td>South</td><td>9</td></tr></table>
-    <p>See the <a href="/rules">full rules</a> too.</p>""",
-)
-
-_PARTS = {
-    "menu": "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "Local news", "Food", "About us")),
-    "links": """<ul><li><a href="/1">Ten walks to take before the clocks go back this year</a></li>
-    <li><a href="/2">Library extends its opening hours</a> (4)</li></ul>""",
-    "advert": "Save a fifth on garden furniture this weekend only, with free delivery on every order over fifty.",
-    "notice": "We use cookies to remember your settings and to count visits. By going on you agree to our using them.",
-    "comment": """<p>Sam wrote:</p><p>I tried this last weekend with the children and we all enjoyed it far more
-    than we had expected to, so thank you for writing it up so clearly.</p>""",
-    "legal": '&copy; The Valley Gazette. <a href="/privacy">Privacy</a> <a href="/terms">Terms of use</a>',
+import random
+from itertools import count
+
+NAMINGS = ("semantic", "named", "bare", "bare", "misleading", "flat")
+
+# How telling markup marks each part of a page: by a tag, or by one of some class names.
+_MARKS = {
+    "masthead": ("header", "site-header masthead topbar"),
+    "menu": ("nav", "menu navbar main-nav"),
+    "notice": ("dialog", "cookie-notice consent alert"),
+    "advert": ("aside", "ad promo inline-ad banner sponsored-by-partner"),
+    "article": ("article", "post story article"),
+    "heading": ("header", "post-header titles"),
+    "body": ("div", "entry-content post-body copy"),
+    "form": ("form", "newsletter signup-box"),
+    "links": ("aside", "related more"),
+    "comments": ("section", "comments comment-list replies"),
+    "comment": ("article", "comment item"),
+    "sidebar": ("aside", "sidebar widget-area"),
+    "footer": ("footer", "footer site-footer copyright"),
+    "page": ("main", "wrapper page container"),
+    "section": ("section", "part chapter"),
 }
+# Names that real sites give to an article, to its sections or to the wrapper of a whole page.
+_MISLEADING = {
+    "page": ['div class="has-sidebar"', 'div class="sidebar-left"', "form", 'div id="nav-wrapper"'],
+    "article": ['article class="comments-closed"', 'div class="tag-cookies"', 'div class="widget"'],
+    "body": ['div class="share-enabled"', 'div class="ad-free"', "div"],
+    "section": ['section id="cookie-dough"', 'div id="related-work"', 'section id="market-share"'],
+}
+
+
+def labelled_pages(n_pages: int = 480, seed: int = 0) -> list[tuple[str, str]]:
+    """Pairs of a page and its main text, one block to a line. The same seed gives the same table."""
+    rng = random.Random(seed)
+    writers = (_Writer(rng, NAMINGS[number % len(NAMINGS)]) for number in range(n_pages))
+    return [(writer.page(), "\n".join(writer.content)) for writer in writers]
+
+
+class _Writer:
+    """Makes up one page, and notes the blocks that are ``content``."""
+
+    def __init__(self, rng: random.Random, naming: str):
+        self.content, self._rng, self._naming, self._numbers = [], rng, naming, count()
+        self._is_telling, self._is_terse = naming in ("semantic", "named"), naming != "flat" and self._chance(0.25)
+        # Nobody could tell long, unmarked furniture from a flat or a terse article.
+        self._most_words = 70 if self._is_telling or not (self._is_terse or naming == "flat") else 12
+        self._text_tag = "div" if naming == "bare" and self._chance(0.25) else "p"
+
+    def page(self) -> str:
+        story = self._story() if not self._is_telling or self._chance(0.9) else ""
+        title = self.content[0] if self.content and len(self.content[0]) < 70 and self._chance(0.6) else "Site"
+        before = self._some((0.7, self._masthead), (0.9, self._menu), (0.3, self._notice), (0.5, self._advert))
+        after = self._some((0.4, self._links), (0.4 * bool(story), self._comments), (0.4, self._sidebar))
+        after += self._some((0.2, self._advert), (0.2, self._form), (0.3, self._menu), (0.9, self._footer))
+        arrangements = [before + story + after, before + self._box("page", story + after)]
+        arrangements += [self._box("page", before + story + after), before + self._box("page", story) + after]
+        return f"<title>{title}</title>" + (story if self._chance(0.2) else self._rng.choice(arrangements))
+
+    def _story(self) -> str:
+        terse = self._is_terse
+        rank = self._rng.choice(["h1", "h1", "h1", "h1" if terse else "h2"])
+        headline = self._kept(rank, 1, 12, links=self._chance(0.15)) if terse or self._chance(0.8) else ""
+        if headline and self._chance(0.4):
+            headline = self._box("heading", headline + self._text("p" if self._is_telling else "div", 2, 7, 0.3))
+        if terse:
+            body = "".join(self._paragraph(1, 9) for _ in range(self._rng.randint(0, 4)))
+            return self._box("article", headline + body + self._some((0.2, self._table), (0.15, self._links)))
+        opening = self._paragraph(1 if self._naming != "flat" and headline else 25, 60)
+        passages = [opening + self._passage(), *(self._section() for _ in range(self._rng.choice([0, 0, 1, 2])))]
+        body = self._box("body", "".join(passages)) if self._chance(0.3) else "".join(passages)
+        return self._box("article", headline + body + self._some((0.25, self._links), (0.25, self._comments)))
+
+    def _passage(self) -> str:
+        short, long = (lambda: self._paragraph(1, 12)), (lambda: self._paragraph(20, 110))
+        advert = (0.2 * (self._text_tag == "p"), self._advert)
+        middle = [(0.3, short), (0.1, self._list), (0.05, self._table), advert, (0.3, long)]
+        ending = self._some((0.35 * (self._naming != "flat"), short))
+        return self._some(*self._rng.sample(middle, len(middle)), (1 if self._naming == "flat" else 0.7, long)) + ending
+
+    def _section(self) -> str:
+        section = self._kept(self._rng.choice(["h2", "h3"]), 1, 6) + self._paragraph(8, 60) + self._passage()
+        return self._box("section", section) if self._chance(0.4) else section
+
+    def _paragraph(self, fewest: int, most: int) -> str:
+        linked = self._rng.choice([0, 0, 0, 0.1, 0.3 if most > 12 or self._naming == "flat" else 0.7])
+        return self._kept(self._text_tag, fewest, most, linked)
+
+    def _list(self) -> str:
+        return f"<ul>{''.join(self._kept('li', 1, 14) for _ in range(3))}</ul>"
+
+    def _table(self) -> str:
+        return f"<table><tr>{''.join(self._kept('td', 1, 3) for _ in range(3))}</tr></table>"
+
+    def _masthead(self) -> str:
+        name = self._text("h1" if self.content and self._chance(0.3) else "div", 1, 4, self._chance(0.5))
+        return self._box("masthead", name + self._some((0.4, lambda: self._loose(3, 8))))
+
+    def _menu(self) -> str:
+        items = "".join(self._text("li", 1, 2, 1) for _ in range(self._rng.randint(2, 6)))
+        return self._box("menu", f"<ul>{items}</ul>" if self._chance(0.7) else self._loose(4, 12, 0.9))
+
+    def _links(self) -> str:
+        items = "".join(self._text("li", 2, 12, self._rng.choice([0.85, 1])) for _ in range(self._rng.randint(2, 4)))
+        listed = self._some((0.5, lambda: self._text("h3", 1, 3))) + f"<ul>{items}</ul>"
+        return self._box("links", listed) if self._chance(0.6) else listed
+
+    def _notice(self) -> str:
+        return self._box("notice", self._loose(8, 40, 0.1))
+
+    def _advert(self) -> str:
+        words = self._text("span", 2, 35, self._rng.choice([0, 0, 0.3]))
+        boxed = self._box("advert", f"<p>{words}</p>" if self._is_telling and self._chance(0.4) else words)
+        return f"<div>{boxed}</div>" if self._naming == "flat" else boxed
+
+    def _form(self) -> str:
+        return self._box("form", self._loose(3, 35))
+
+    def _comments(self) -> str:
+        if self._naming == "flat":
+            return ""
+        signed, n_comments = self._chance(0.6), self._rng.choice([1, 1, 2, 4])
+
+        def comment() -> str:
+            author = self._loose(2, 6, self._rng.choice([0, 0.4])) if signed else ""
+            return self._box("comment", author + self._text("p", 3, 70))
+
+        if not signed and self._chance(0.5):
+            return self._box("comments", "".join(self._text("p", 3, 60) for _ in range(n_comments)))
+        heading = self._some((0.6 * signed, lambda: self._text(self._rng.choice(["h2", "h3"]), 1, 3)))
+        return self._box("comments", heading + "".join(comment() for _ in range(n_comments)))
+
+    def _sidebar(self) -> str:
+        about = "" if self._naming == "flat" else self._some((0.6, lambda: self._text("h3", 1, 3))) + self._loose(8, 45)
+        return self._box("sidebar", about + self._some((0.7, self._links)))
+
+    def _footer(self) -> str:
+        lines = [self._loose(2, 35, self._rng.choice([0, 0, 0.4])) for _ in range(self._rng.choice([1, 1, 2, 3]))]
+        return self._menu() * (self._naming == "flat") + self._box("footer", "".join(lines))
+
+    def _box(self, part: str, inner: str) -> str:
+        tag, names = _MARKS[part]
+        opening = {
+            "semantic": tag if part != "comments" else 'section id="comments"',
+            "named": f'div class="{self._rng.choice(names.split())}"',
+            "misleading": self._rng.choice(_MISLEADING.get(part, ["div"])),
+        }.get(self._naming, "div")
+        return inner if self._naming == "flat" else f"<{opening}>{inner}</{opening.split()[0]}>"
+
+    def _kept(self, tag: str, fewest: int, most: int, links: float = 0) -> str:
+        return self._text(tag, fewest, most, links, self.content)
+
+    def _loose(self, fewest: int, most: int, links: float = 0) -> str:
+        return self._text(self._rng.choice(["div", "p"]), fewest, most, links)
+
+    def _text(self, tag: str, fewest: int, most: int, links: float = 0, noted: list[str] | None = None) -> str:
+        n_words = self._rng.randint(fewest, min(most, self._most_words) if noted is None else most)
+        words = [f"w{next(self._numbers)}" for _ in range(n_words)]
+        if noted is not None:
+            noted.append(" ".join(words))
+        n_linked = int(links * len(words))
+        return f'<{tag}><a href="/">{" ".join(words[:n_linked])}</a> {" ".join(words[n_linked:])}</{tag}>'
+
+    def _some(self, *parts: tuple) -> str:
+        return "".join(write() for chance, write in parts if self._chance(chance))
 
-_MARKED_LAYOUTS = (
-    "<article>{article}</article>",
-    """<nav>{menu}</nav><article><header>By our own reporter</header>{article}<div class="promo">{advert}</div>
-    <footer>Filed under local news</footer><section class="comments">{comment}</section></article>""",
-    "<ul>{menu}</ul><main>{article}</main><p>{advert}</p>",
-    """<header><h1>The Valley Gazette</h1><nav><ul>{menu}</ul></nav></header><div class="cookie-notice">{notice}</div>
-    <main><article>{article}</article><section id="comments"><h2>Comments</h2>{comment}</section></main>
-    <aside><p>{advert}</p>{links}</aside><footer>{legal}</footer>""",
-    """<ul>{menu}</ul><div>{notice}</div><div>{advert}</div><article>{article}{links}</article>
-    <div>{comment}</div><div>{legal}</div>""",
-    """<div id="topbar">{menu}</div><div class="banner">{advert}</div><div class="post-content">{article}
-    <div class="share">Tell a friend about this page</div>{links}</div><div><h3>About</h3><p>{notice}</p></div>
-    <form><label>Your address, for our weekly letter</label></form><div class="footer">{legal}</div>""",
-)
-_BARE_LAYOUTS = (
-    "{article}",
-    "<div>Sign in</div><div>Help</div>{menu}{article}{menu}<div>Last updated in May</div><div>Site map</div>",
-    """<div>The Valley Gazette</div><div>Local news since 1921</div><ul>{menu}</ul><div>{article}</div>{links}
-    <div>Advertisement</div><div>Prices slashed</div><div><a href="#top">Back to top</a></div><div>{legal}</div>
-    <div>All rights reserved.</div><div>12 Mill Lane</div><div>Open daily from nine</div>""",
-    """<table><tr><td>Welcome, guest</td><td>Monday 3 May</td></tr><tr><td><h3>Sections</h3>{menu}</td>
-    <td>{article}</td><td>{links}<h3>Most read</h3>{links}</td></tr></table><p>Page made in 0.2 seconds</p>""",
-    """<div class="menu">{menu}</div><div class="ads">{advert}</div>{article}
-    <div class="comments">{comment}</div><div id="footer">{legal}</div>""",
-)
-
-
-def labelled_pages() -> list[tuple[str, str]]:
-    """Pairs of a page and its main text, one block to a line."""
-    settings = [(layout, article) for layout in _MARKED_LAYOUTS + _BARE_LAYOUTS for article in _ARTICLES]
-    settings += [(layout, article) for layout in _MARKED_LAYOUTS for article in _TERSE_ARTICLES]
-    return [
-        (layout.format(article=article, **_PARTS), "\n".join(block.text for block in text_blocks(article)))
-        for layout, article in settings
-    ]
+    def _chance(self, chance: float) -> bool:
+        return self._rng.random() < chance

@@ -1,19 +1,43 @@
 """The pages in this file are made up for the tests."""
 
 import random
+import re
+from itertools import compress
+from xml.etree import ElementTree
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
+from caregauge.llm.block_features import Features
 from caregauge.llm.decision_tree import Tree
-from caregauge.llm.html_blocks import text_blocks
-from caregauge.llm.html_extraction import extract_main_text, fit_block_classifier
+from caregauge.llm.html_blocks import split_page
+from caregauge.llm.html_extraction import extract_main_text, feature_table, fit_block_classifier
+from caregauge.llm.labelled_pages import labelled_pages
 from caregauge.sources.tables import inline_table
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import prose, some_words, with_clashes
+from tests.support import data_dir
 
 FIRST, SECOND, OTHER = (prose(random.Random(seed), 4) for seed in range(3))
 MENU = '<ul><li><a href="/">Start</a><li><a href="/shop">Our shop</a></ul>'
 
 
+@pytest.fixture(scope="module")
+def classifier() -> Tree:
+    return fit_block_classifier(labelled_pages())
+
+
+def main_text(classifier: Tree, html: str) -> str:
+    page = split_page(html)
+    return " ".join(block.text for block in compress(page.blocks, classifier.predict(feature_table([page]))))
+
+
+def without_names(html: str) -> str:
+    """A page without classes, ids and roles, and with a plain div for every tag that says what it holds."""
+    unnamed = re.sub(r""" (class|id|role)=("[^"]*"|\w+)""", "", html)
+    return re.sub(r"<(/?)(article|aside|footer|form|header|main|nav|section)\b", r"<\1div", unnamed)
+
+
 def extracted(spark, pages: list[str | None], classifier: Tree | None = None) -> list[str]:
     rows = with_clashes(inline_table(spark, [(page,) for page in pages], "html string"), "text n_blocks")
     return [row.text for row in extract_main_text(rows.coalesce(2), classifier).collect()]
@@ -22,7 +46,7 @@ def extracted(spark, pages: list[str | None], classifier: Tree | None = None) ->
 def test_blocks_are_flat_decoded_and_trimmed():
     html = """<title>Tab</title><style>p{}</style><script>var t="</p>";</script><!-- note --><![odd]>
     <p> caf&eacute;\n &amp;amp; t<b>e</b>a<br>&#x1F600;<p>two<div hidden>unseen</div>three <a href=x>and more"""
-    blocks = text_blocks(html + '</a><img alt="cut off')
+    blocks = split_page(html + '</a><img alt="cut off').blocks
     assert [block.text for block in blocks] == ["café &amp; tea 😀", "two", "three and more"]
     assert [round(block.link_density, 2) for block in blocks] == [0, 0, 0.67]
 
@@ -45,6 +69,77 @@ def test_layouts_that_training_did_not_see(spark):
     assert extracted(spark, list(cases)) == list(cases.values())
 
 
+STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+MISLEADING_PAGES = {
+    f'<article class="post comments-open"><h1>Hi</h1><p>{FIRST}</p></article>': f"Hi {FIRST}",
+    f'{MENU}<div class="content-sidebar-wrap"><div class="entry-content">{STORY}</div></div>': f"{FIRST} {SECOND}",
+    f'<div class="layout sidebar-right"><article><h2>Hi</h2>{STORY}</article></div>': f"Hi {FIRST} {SECOND}",
+    f'<form>{MENU}<div class="content">{STORY}</div><div>Since 1999</div></form>': f"{FIRST} {SECOND}",
+    f'<article><h1>Hi</h1><p>{FIRST}</p><section id="binary-search"><h2>Halves</h2><p>{SECOND}</p></section>': (
+        f"Hi {FIRST} Halves {SECOND}"
+    ),
+    '<article><h1>Hi</h1><p>The <span class="search-highlight ad">council</span> met on Monday.</p></article>': (
+        "Hi The council met on Monday."
+    ),
+    f'<article><h1>Hi</h1>{STORY}</article><section id="discussion"><article><p>{OTHER}</p></article></section>': (
+        f"Hi {FIRST} {SECOND}"
+    ),
+    f'<article><h1>Hi</h1>{STORY}<div class="kommentare"><p>{OTHER}</p></div></article>': f"Hi {FIRST} {SECOND}",
+    f'<div class="sidebar-left"><article>{"<div>" * 50}<h1>Hi</h1>{"</div>" * 50}{STORY}': f"Hi {FIRST} {SECOND}",
+}
+
+
+@pytest.mark.parametrize("rewrite", [str, without_names])
+def test_misleading_or_absent_names_do_not_decide(classifier, rewrite):
+    assert [main_text(classifier, rewrite(page)) for page in MISLEADING_PAGES] == list(MISLEADING_PAGES.values())
+
+
+def test_the_sample_pages_need_no_names(classifier):
+    for page in pq.read_table(f"{data_dir('sf0.01')}/pages.parquet")["html"].to_pylist():
+        assert main_text(classifier, without_names(page)) == main_text(classifier, page) != ""
+
+
+def test_word_counts_and_link_densities_decide_on_held_out_pages(classifier):
+    held_out = [(split_page(html), text.split("\n")) for html, text in labelled_pages(240, seed=1)]
+    labels = [block.text in content for page, content in held_out for block in page.blocks]
+    features = feature_table([page for page, _ in held_out])
+
+    def errors(*zeroed: str) -> float:
+        return np.mean(classifier.predict(features * ~np.isin(Features._fields, zeroed)) != labels)
+
+    assert errors() < 0.05 and errors("hint") < 0.06
+    assert errors(*Features._fields[: Features._fields.index("steps_from_body")]) > 0.2
+    assert errors(*Features._fields[: Features._fields.index("branch_link_density")]) > 2 * errors()
+    assert errors("previous_link_density", "next_link_density") > errors()
+
+
+def test_blocks_equal_those_of_a_walk_through_the_document_tree():
+    rng = random.Random(3)
+
+    def markup(depth: int, tags: list[str]) -> str:
+        if not depth or rng.random() < 0.3:
+            return f" {' '.join(some_words(rng, rng.randint(0, 3)))} "
+        tag = rng.choice(tags)
+        inner = "".join(markup(depth - 1, [each for each in tags if each != "a" or tag != "a"]) for _ in range(3))
+        return f'<{tag} href="/">{inner}</{tag}>'
+
+    def walk(node: ElementTree.Element, linked: bool, blocks: list[list]) -> None:
+        linked, is_block = linked or node.tag == "a", node.tag in ("div", "section")
+        blocks += [[]] * is_block
+        blocks[-1] += [(word, linked) for word in (node.text or "").split()]
+        for child in node:
+            if child.tag != "script":
+                walk(child, linked, blocks)
+            blocks[-1] += [(word, linked) for word in (child.tail or "").split()]
+        blocks += [[]] * is_block
+
+    for _ in range(200):
+        html, blocks = f"<div>{markup(4, ['div', 'section', 'a', 'span', 'my-tag'])}<script>x</script></div>", []
+        walk(ElementTree.fromstring(html), False, blocks)
+        expected = [(" ".join(words), len(words), np.mean(links)) for words, links in (zip(*b) for b in blocks if b)]
+        assert [block[:3] for block in split_page(html).blocks] == expected
+
+
 def test_odd_pages(spark):
     deep, long_page = "<article>" + "<div><b>" * 20_000 + FIRST, "<article>" + f"<p>{FIRST}" * 8_000
     pages = [None, "", "<", "</p></div>", f"<nav>{MENU}</nav>", deep, deep, long_page]
