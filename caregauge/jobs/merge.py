@@ -1,6 +1,6 @@
 """Keeping stored tables up to date.
 
-Each merge reads only the stored parts that its input touches and commits its changes in one step. It can
+Each merge reads only the stored files that its input touches and writes only its changes, in one step. It can
 be stopped at any point and run again, and running it twice changes no value.
 """
 
@@ -13,21 +13,19 @@ from caregauge.operators.cell_edits import last_edits, with_later_edits
 from caregauge.operators.joins import with_group_figures
 from caregauge.operators.ordered import in_order, position
 from caregauge.plans.benchmarks import AVERAGES
-from caregauge.plans.deliveries import delivery_lines, merged_figures, newest_figures
+from caregauge.plans.deliveries import delivery_lines, newer_figures, newest_figures, with_change_types
 from caregauge.plans.edits import SHARED_ORDER, Dashboard, applied_edits
 from caregauge.plans.observations import FIGURE, current_values
 from caregauge.plans.profile import SLOT, SLOT_SCHEMA, band_slots, merge_slots, profile_changes, profile_of
 from caregauge.plans.sheets import GOAL, GOAL_NAME, NUMBER_COLUMNS, has_long_sheet, open_sheets
 from caregauge.plans.uploads import newest_goals
 from caregauge.sources.folders import materialize
-from caregauge.sources.keyed_table import KeyedTable, hashed_parts, ranged_parts
+from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import SCHEMAS
 
 FIGURE_SCHEMA = (
     "state_name string, place_name string, measure_name string, value_type string, data_year int, data_value double"
 )
-FIGURE_PARTS = hashed_parts("measure_name", "data_year")
-COUNTY_PARTS = ranged_parts("county_id", width=1 << 10)
 
 _LAST_EDITS = tuple(f"{name}_edit" for name in NUMBER_COLUMNS)
 _EDIT_TYPE = "struct<edited_at: timestamp_ntz, edit_id: bigint, new_value: double>"
@@ -35,7 +33,7 @@ _EDIT_TYPE = "struct<edited_at: timestamp_ntz, edit_id: bigint, new_value: doubl
 
 def profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored band profile. It is kept as slots, which remember the download behind each figure."""
-    return KeyedTable(spark, f"{output_dir}/profile_slots", SLOT_SCHEMA, SLOT, part=COUNTY_PARTS)
+    return KeyedTable(spark, f"{output_dir}/profile_slots", SLOT_SCHEMA, SLOT)
 
 
 def read_profile(table: KeyedTable) -> DataFrame:
@@ -62,7 +60,7 @@ def update_profile(table: KeyedTable, exports: DataFrame) -> DataFrame:
 def observation_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored figures, each with the time ``as_of`` which it is known."""
     schema = f"{FIGURE_SCHEMA}, as_of timestamp_ntz"
-    return KeyedTable(spark, f"{output_dir}/figures", schema, FIGURE, part=FIGURE_PARTS)
+    return KeyedTable(spark, f"{output_dir}/figures", schema, FIGURE)
 
 
 def store_observations(table: KeyedTable, observations: DataFrame) -> None:
@@ -71,14 +69,16 @@ def store_observations(table: KeyedTable, observations: DataFrame) -> None:
 
 
 def merge_deliveries(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
-    """Upsert the delivered figures that are newer than the stored ones. Returns the table with ``change_type``.
+    """Upsert the delivered figures that are newer than the stored ones. Returns the table with ``change_type``."""
+    return merge_lines(table, delivery_lines(deliveries))
 
-    The parts that the deliveries touch are rewritten by one join, so reading the result takes no shuffle.
-    """
-    delivered = materialize(newest_figures(delivery_lines(deliveries)))
-    touched = table.parts_of(delivered)
-    merged = table.overwrite(merged_figures(table.read(parts=touched), delivered), touched, notes=["change_type"])
-    return merged.unionByName(table.read(parts=table.parts() - touched).withColumn("change_type", F.lit("kept")))
+
+def merge_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
+    """:func:`merge_deliveries` for deliveries that are already parsed into lines."""
+    delivered = materialize(newest_figures(lines))
+    stored = table.read(matching=delivered.select(*FIGURE))
+    taken = table.upsert(newer_figures(stored, delivered), notes=["change_type"])
+    return with_change_types(table.read(), delivered, taken)
 
 
 def sheet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -89,7 +89,7 @@ def sheet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """
     edits = (f"{edit} {_EDIT_TYPE}" for edit in _LAST_EDITS)
     schema = ", ".join([SCHEMAS["kpi_rows"], "row_no int, origin string", *edits])
-    return KeyedTable(spark, f"{output_dir}/sheets", schema, ("county_id", "row_no"), part=COUNTY_PARTS)
+    return KeyedTable(spark, f"{output_dir}/sheets", schema, ("county_id", "row_no"))
 
 
 def store_sheets(table: KeyedTable, sheets: DataFrame) -> None:
@@ -120,7 +120,11 @@ def save_edits(table: KeyedTable, dashboard: Dashboard) -> None:
     A repeated edit therefore does not undo an upload or a refresh that has changed the cell since.
     """
     batch = materialize(last_edits(applied_edits(dashboard), GOAL, NUMBER_COLUMNS, SHARED_ORDER))
-    table.upsert(with_later_edits(table.read(parts=table.parts_of(batch)), batch, GOAL, NUMBER_COLUMNS))
+    table.upsert(with_later_edits(_sheets_of(table, batch), batch, GOAL, NUMBER_COLUMNS))
+
+
+def _sheets_of(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    return table.read(matching=rows.select("county_id").distinct())
 
 
 def _as_new(rows: DataFrame, origin: str) -> DataFrame:
@@ -133,7 +137,7 @@ def _merge_goals(
     """Set ``updated_columns`` on every stored row of each goal, or append the goal whole. Returns the changes."""
     kept = [name for name in NUMBER_COLUMNS if name not in updated_columns]
     goals = materialize(goals)
-    stored = table.read(parts=table.parts_of(goals))
+    stored = _sheets_of(table, goals)
     updated = stored.drop(*updated_columns).join(goals.drop(*kept), list(GOAL))
     new_goals = goals.join(stored.select(*GOAL).distinct(), list(GOAL), "anti")
     appended = in_order(new_goals, ["county_id"], order, split=has_long_sheet(goals), turn=position())

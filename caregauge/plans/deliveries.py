@@ -1,6 +1,6 @@
 """Observation deliveries: CSV files that correct known figures or add new ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import parse_number
@@ -48,22 +48,24 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     return last_per_key(accepted, FIGURE, DELIVERY_ORDER, n_lines=F.count("*"))
 
 
-def merged_figures(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Every figure of either side as it stands after the merge, with its ``change_type``.
-
-    That is ``kept``, ``inserted``, ``updated``, or ``stale`` if the stored figure is at least as new as the delivery.
-    """
-    change_type = (
-        F.when(F.col("delivered_at").isNull(), "kept")
-        .when(F.col("as_of").isNull(), "inserted")
-        .when(F.col("delivered_at") > F.col("as_of"), "updated")
-        .otherwise("stale")
-    )
-    taken = change_type.isin("inserted", "updated")
-    arrivals = delivered.select(*FIGURE, F.col("data_value").alias("delivered_value"), "delivered_at")
-    return stored.join(arrivals, list(FIGURE), "full").select(
+def newer_figures(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered figures that are to be ``inserted``, or ``updated`` because they are later than the stored one."""
+    compared = delivered.join(stored.select(*FIGURE, F.col("as_of").alias("stored_as_of")), list(FIGURE), "left")
+    is_new = F.col("stored_as_of").isNull()
+    return compared.where(is_new | (F.col("delivered_at") > F.col("stored_as_of"))).select(
         *FIGURE,
-        F.when(taken, F.col("delivered_value")).otherwise(F.col("data_value")).alias("data_value"),
-        F.greatest("as_of", "delivered_at").alias("as_of"),
-        change_type.alias("change_type"),
+        "data_value",
+        F.col("delivered_at").alias("as_of"),
+        F.when(is_new, "inserted").otherwise("updated").alias("change_type"),
     )
+
+
+def with_change_types(figures: DataFrame, delivered: DataFrame, taken: DataFrame) -> DataFrame:
+    """Add the ``change_type`` of the figures ``taken``. Other delivered ones are ``stale``, the rest ``kept``."""
+    outcomes = delivered.select(*FIGURE).join(taken.select(*FIGURE, "change_type"), list(FIGURE), "left")
+    return figures.join(outcomes.fillna({"change_type": "stale"}), list(FIGURE), "left").fillna({"change_type": "kept"})
+
+
+def is_delivered() -> Column:
+    """Whether a figure's ``change_type`` says that its value came from a delivery."""
+    return F.col("change_type").isin("inserted", "updated")

@@ -5,12 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
+# How Hadoop prints the status of a file.
+_FILE_STATUS = r"(?s)\{path=(.*); isDirectory=false; length=(\d+);.*; modification_time=(-?\d+);"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -73,19 +74,29 @@ def count_files(scanned: DataFrame) -> int:
 
 
 def listed_files(scanned: DataFrame) -> DataFrame:
-    """The ``path`` of every file behind a scan, spelt as a file scan spells it. The paths stay in the JVM."""
-    spark = scanned.sparkSession
-    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
-    uris = spark._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
-    listed = spark._jsparkSession.createDataset(uris.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    return DataFrame(listed.toDF(), spark).select(F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path"))
+    """``path``, ``length`` and ``modificationTime`` of every file that a plain scan has listed.
+
+    The listing stays in the JVM, and no file is looked at again.
+    """
+    spark, jvm = scanned.sparkSession, scanned.sparkSession._jvm
+    statuses = scanned._jdf.queryExecution().analyzed().relation().location().allFiles()
+    printed = statuses.addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
+    sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(
+        jvm.java.util.regex.Pattern.compile("\0").split(printed)
+    )
+    lines = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+    listed = spark._jsparkSession.createDataset(lines.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    path, length, millis = (F.regexp_extract("value", _FILE_STATUS, group) for group in (1, 2, 3))
+    files = DataFrame(listed.toDF(), spark).where(F.col("value") != "")
+    return files.select(path, length.cast("bigint"), F.timestamp_millis(millis.cast("bigint"))).toDF(
+        "path", "length", "modificationTime"
+    )
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new text file."""
+    """Write a small text file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
@@ -93,8 +104,10 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
+    """Read a small text file. One that does not exist reads as empty."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -102,12 +115,6 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def modification_time(spark: SparkSession, path: str) -> datetime:
-    """When a file was last written."""
-    file_system, location = _locate(spark, path)
-    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
-
-
 def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
     """Record that a folder is complete. ``stamp`` says what it was made from."""
     file_system, location = _locate(spark, f"{folder}/_FINISHED{stamp}")

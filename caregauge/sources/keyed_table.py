@@ -1,39 +1,41 @@
-"""Upserts into plain Parquet.
+"""Upserts into plain Parquet, at a cost that follows the rows changed and not the size of the table.
 
-Rows are divided into *parts* by their keys. Each write goes to a new numbered folder, with a list of the
-folders that then hold each part, and counts only once that folder is marked finished. A write that stops half
-way therefore leaves the table as it was. Reading, upserting and compacting all touch only the parts
-concerned. A table takes one writer at a time.
+A table is a stack of *layers*, in which later rows hide earlier ones with the same key. An upsert adds a layer of
+just its own rows. Small layers are merged once they pile up, and so are large ones of similar size, so a row is
+rewritten only a logarithmic number of times. A large layer is sorted into files of bounded size, and the range of
+keys in each file is stored beside them. A reader of some keys opens only the files whose range holds one.
+
+Each write goes to a new numbered folder, with the list of the layers that then make up the table, and counts only
+once that folder is marked finished. A write that stops half way therefore leaves the table as it was. A table
+takes one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caregauge.operators.joins import join_null_safe
+from caregauge.operators.key_ranges import key_ranges, ranges_holding
 from caregauge.operators.picks import last_per_key
 from caregauge.sources.folders import child_names, is_finished, mark_finished, read_note, write_note
 from caregauge.sources.tables import inline_table
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_PART, _LAYERS = "part_no", "_LAYERS"
-
-# For each part, the names of the folders that make it up: at most one snapshot, then changes, oldest first.
-Layers = dict[int, list[str]]
-
+_LAYERS, _LAST_BEGUN = "_LAYERS", "_LAST_BEGUN"
+_VERSION_DIGITS = 9
 
-def hashed_parts(*columns: str, n_parts: int = 16) -> str:
-    """Parts that keep the rows with equal values of some columns together."""
-    return f"pmod(xxhash64({', '.join(columns)}), {n_parts})"
 
+class Layer(NamedTuple):
+    """The rows of one write, and whether the key ranges of their files are stored."""
 
-def ranged_parts(column: str, width: int, n_parts: int = 64) -> str:
-    """Parts that keep neighbouring ids together, so that a batch of recent ids touches few of them."""
-    return f"pmod(coalesce({column}, 0) div {width}, {n_parts})"
+    version: int
+    n_rows: int
+    has_ranges: bool
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,9 @@ class KeyedTable:
 
     Attributes:
         schema: The columns, as DDL.
-        compact_after: The number of folders in a part at which an upsert writes that part anew.
-        part: An SQL expression on the keys that gives a row's part, one of a bounded number.
+        keys: In the order in which files are sorted. Put first those that readers look up.
+        compact_after: The most small layers that are left unmerged.
+        file_rows: The most rows in one sorted file, and in all the small layers together.
     """
 
     spark: SparkSession
@@ -51,110 +54,117 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_after: int = 16
-    part: str = "0"
+    file_rows: int = 1 << 18
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._last_finished() is not None
-
-    def parts(self) -> set[int]:
-        """The parts that are stored."""
-        return set(self._layers())
-
-    def parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts into which some rows fall."""
-        return {part for (part,) in rows.select(F.expr(self.part)).distinct().collect()}
-
-    def read(self, matching: DataFrame | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows: all, those of some ``parts``, or those that agree with a row of ``matching``.
-
-        ``matching`` holds the columns that decide a row's part, and any others that no upsert alters. It is
-        read twice. The result keeps showing this moment's rows after later writes.
-        """
-        layers = self._layers()
-        if parts is None and matching is not None and len(layers) > 1:
-            parts = self.parts_of(matching)
-        layers = {part: names for part, names in layers.items() if parts is None or part in parts}
-        n_snapshots, n_changes = (len(_names(layers, kind)) for kind in (_SNAPSHOT, _CHANGES))
-        snapshot = self._scan(layers, _SNAPSHOT, self.schema, matching)
-        if not n_changes:
-            return snapshot
-        changes = self._scan(layers, _CHANGES, self._change_schema(), matching)
-        if n_changes > 1:
-            changes = last_per_key(changes, self.keys, ["_version"])
-        if not n_snapshots:
-            return _standing(changes)
-        return join_null_safe(snapshot, changes.select(*self.keys), self.keys, "anti").unionByName(_standing(changes))
-
-    def overwrite(self, rows: DataFrame, parts: Collection[int] | None = None, notes: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, or the whole of the ``parts`` in which they lie.
-
-        Returns the rows as stored, with the further columns ``notes``.
+        return bool(self.layers())
+
+    def layers(self) -> list[Layer]:
+        """The current layers, oldest first. Finding them lists no folder, however many writes there have been."""
+        begun = map(self._path, range(self._last_begun(), -1, -1))
+        if (last := next((folder for folder in begun if is_finished(self.spark, folder)), None)) is None:
+            return []
+        note = json.loads(read_note(self.spark, f"{last}/{_LAYERS}"))
+        if note["keys"] != list(self.keys):
+            raise ValueError(f"{self.folder} is keyed by {note['keys']}, not by {list(self.keys)}")
+        return [Layer(*layer) for layer in note["layers"]]
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a row of ``matching``.
+
+        ``matching`` may hold any columns that no upsert alters, and files are skipped by the leading keys among
+        them. It is read more than once. The result keeps showing this moment's rows after later writes.
         """
-        kept = {part: names for part, names in self._layers().items() if parts is not None and part not in parts}
-        return self._commit(rows.select(*self._columns(), *notes), self._next_version(), _SNAPSHOT, kept)
+        first, *later = self._paths_to_open(self.layers(), matching) or [[]]
+        oldest = _standing(self._newest([first], matching))
+        if not any(later):
+            return oldest
+        changes = self._newest(later, matching)
+        return join_null_safe(oldest, changes.select(*self.keys), self.keys, "anti").unionByName(_standing(changes))
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
-        """Insert or replace one row for each key, and return those rows as stored. Only they are written.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows.select(*self._columns(), F.lit(False).alias("_deleted")), [], sort=True)
+
+    def upsert(self, rows: DataFrame, delete_where: Column | None = None, notes: Sequence[str] = ()) -> DataFrame:
+        """Insert or replace one row for each key, and return those rows as stored, with the further columns ``notes``.
 
         Rows that meet ``delete_where`` remove their key instead.
         """
-        version = self._next_version()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        changes = rows.select(*self._columns(), deleted.alias("_deleted"), F.lit(version).alias("_version"))
-        written = self._commit(changes, version, _CHANGES, self._layers())
-        if deep := {part for part, names in self._layers().items() if len(names) > self.compact_after}:
-            self.overwrite(self.read(parts=deep), deep)
-        return _standing(written)
+        changes = rows.select(*self._columns(), *notes, deleted.alias("_deleted"))
+        layers = self._commit(changes, self.layers(), sort=False)
+        self._compact(layers)
+        return _standing(self.spark.read.schema(changes.schema).parquet(self._path(layers[-1].version, "rows")))
 
     def unused_folders(self) -> list[str]:
         """Folders that new readers no longer open. They are left for the owner's retention policy."""
-        live = {self._last_finished(), *_names(self._layers())}
-        return [f"{self.folder}/{name}" for name in self._all_names() if name not in live]
+        live = {layer.version for layer in self.layers()}
+        return [self._path(version) for version in self._listed_versions() if version not in live]
 
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
 
-    def _change_schema(self) -> str:
-        return f"{self.schema}, _deleted boolean, _version int"
-
-    def _scan(self, layers: Layers, kind: str, schema: StructType | str, matching: DataFrame | None) -> DataFrame:
-        paths = [f"{self.folder}/{n}/{_PART}={part}" for part in layers for n in layers[part] if n.endswith(kind)]
+    def _path(self, version: int, *below: str) -> str:
+        return "/".join([self.folder, f"{version:0{_VERSION_DIGITS}d}", *below])
+
+    def _paths_to_open(self, layers: list[Layer], matching: DataFrame | None) -> list[list[str]]:
+        """For each layer, its folder or those of its files that may hold a matching row."""
+        ranged = [layer.version for layer in layers if layer.has_ranges]
+        leading = [] if matching is None else list(takewhile(matching.columns.__contains__, self.keys))
+        paths = {layer.version: [self._path(layer.version, "rows")] for layer in layers}
+        if ranged and leading:
+            paths |= {version: [] for version in ranged}
+            ranges = self.spark.read.parquet(*(self._path(version, "ranges") for version in ranged))
+            for version, name in ranges_holding(ranges, matching.select(leading)).collect():
+                paths[version].append(self._path(version, "rows", name))
+        return list(paths.values())
+
+    def _newest(self, paths_by_layer: list[list[str]], matching: DataFrame | None) -> DataFrame:
+        """The last row of each key in some layers, even if it marks the key as ``_deleted``."""
+        schema = f"{self.schema}, _deleted boolean, _version int"
+        paths = [path for layer_paths in paths_by_layer for path in layer_paths]
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else inline_table(self.spark, [], schema)
-        return rows if matching is None else join_null_safe(rows, matching, matching.columns, "semi")
-
-    def _commit(self, rows: DataFrame, version: int, kind: str, below: Layers) -> DataFrame:
-        name = f"{version:09d}-{kind}"
-        folder = f"{self.folder}/{name}"
-        rows.withColumn(_PART, F.expr(self.part)).write.parquet(folder, partitionBy=_PART)
-        children = (child.partition("=") for child in child_names(self.spark, folder))
-        written = {int(part): [name] for prefix, _, part in children if prefix == _PART}
-        layers = {part: below.get(part, []) + written.get(part, []) for part in below | written}
-        write_note(self.spark, f"{folder}/{_LAYERS}", json.dumps({"part": self.part, "layers": layers}))
-        mark_finished(self.spark, folder)
-        return self._scan(written, kind, rows.schema, None)
-
-    def _all_names(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.folder) if name.endswith((_SNAPSHOT, _CHANGES))]
-
-    def _next_version(self) -> int:
-        return max((int(name.partition("-")[0]) + 1 for name in self._all_names()), default=0)
-
-    def _last_finished(self) -> str | None:
-        finished = (name for name in reversed(self._all_names()) if is_finished(self.spark, f"{self.folder}/{name}"))
-        return next(finished, None)
-
-    def _layers(self) -> Layers:
-        if (last := self._last_finished()) is None:
-            return {}
-        note = json.loads(read_note(self.spark, f"{self.folder}/{last}/{_LAYERS}"))
-        if note["part"] != self.part:
-            raise ValueError(f"{self.folder} is divided by {note['part']}, not by {self.part}")
-        return {int(part): names for part, names in note["layers"].items()}
-
-
-def _names(layers: Layers, kind: str = "") -> set[str]:
-    return {name for names in layers.values() for name in names if name.endswith(kind)}
+        rows = rows if matching is None else join_null_safe(rows, matching, matching.columns, "semi")
+        return last_per_key(rows, self.keys, ["_version"]) if len(paths_by_layer) > 1 else rows
+
+    def _compact(self, layers: list[Layer]) -> None:
+        """Merge the small layers if they are too many or too large, along with those below that are not much larger."""
+        small = list(takewhile(lambda layer: not layer.has_ranges, reversed(layers)))
+        n_kept, n_rows = len(layers) - len(small), sum(layer.n_rows for layer in small)
+        if len(small) > self.compact_after or n_rows > self.file_rows:
+            while n_kept and layers[n_kept - 1].n_rows <= 2 * n_rows:
+                n_kept -= 1
+                n_rows += layers[n_kept].n_rows
+            merged = self._newest(self._paths_to_open(layers[n_kept:], None), None)
+            self._commit(merged if n_kept else merged.where(~F.col("_deleted")), layers[:n_kept], sort=True)
+
+    def _commit(self, rows: DataFrame, below: list[Layer], sort: bool) -> list[Layer]:
+        version = self._last_begun() + 1
+        write_note(self.spark, f"{self.folder}/{_LAST_BEGUN}", f"{version:0{_VERSION_DIGITS}d}")
+        rows, folder = rows.withColumn("_version", F.lit(version)), self._path(version, "rows")
+        (rows.orderBy(*self.keys) if sort else rows).write.option("maxRecordsPerFile", self.file_rows).parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        n_rows = written.count()
+        layers = [*below, Layer(version, n_rows, has_ranges=sort and 2 * n_rows > self.file_rows)]
+        if layers[-1].has_ranges:
+            files = written.withColumn("file_name", F.col("_metadata.file_name"))
+            key_ranges(files, ["_version", "file_name"], self.keys).write.parquet(self._path(version, "ranges"))
+        write_note(self.spark, self._path(version, _LAYERS), json.dumps({"keys": list(self.keys), "layers": layers}))
+        mark_finished(self.spark, self._path(version))
+        return layers
+
+    def _last_begun(self) -> int:
+        """The number of the last write that was started. Only if its note is absent or torn is the folder listed."""
+        noted = read_note(self.spark, f"{self.folder}/{_LAST_BEGUN}")
+        return int(noted) if len(noted) == _VERSION_DIGITS else max(self._listed_versions(), default=-1)
+
+    def _listed_versions(self) -> list[int]:
+        names = [name for name in child_names(self.spark, self.folder) if name[0].isdigit()]
+        if not all(map(str.isdigit, names)):
+            raise ValueError(f"{self.folder} holds a table in another layout; rebuild it in a new folder")
+        return list(map(int, names))
 
 
 def _standing(changes: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from caregauge.sources.folders import listed_files, modification_time
-from caregauge.sources.tables import DOWNLOAD_SCHEMA, SCHEMAS, inline_table
+from caregauge.sources.folders import listed_files
+from caregauge.sources.tables import DOWNLOAD_SCHEMA, SCHEMAS
 
 
 class RawFiles(NamedTuple):
@@ -78,7 +78,4 @@ def _read_files(
 
 def _empty_files(scanned: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but scans none. They matter, since a failed download supersedes a good one."""
-    spark = scanned.sparkSession
-    unscanned = listed_files(scanned).join(scanned.select("path"), "path", "anti").toLocalIterator()
-    rows = [(row.path, modification_time(spark, row.path)) for row in unscanned]
-    return inline_table(spark, rows, "path string, modificationTime timestamp")
+    return listed_files(scanned).where(F.col("length") == 0)

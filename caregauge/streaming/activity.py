@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from caregauge.functions.numbers import parse_number
 from caregauge.operators.partitions import in_range_of
 from caregauge.sources.folders import materialize
-from caregauge.sources.keyed_table import KeyedTable, ranged_parts
+from caregauge.sources.keyed_table import KeyedTable
 from caregauge.streaming.runner import start_batches
 
 _COUNTY_DAY = ("county_id", "edit_day")
-_SESSION_DAY = ("session_id", "edit_day")
-_DAY_PARTS = ranged_parts("unix_date(edit_day)", width=128)
+_SESSION_DAY = ("edit_day", "session_id")
 _COUNTS = ("n_edits", "n_unreadable", "n_late")
 _SESSION_DAY_SCHEMA = (
     "session_id bigint, edit_day date, county_id bigint, n_edits bigint, n_unreadable bigint, n_late bigint"
@@ -38,7 +37,7 @@ def start_edit_activity(
     """
     spark = sessions.sparkSession
     folder = f"{output_dir}/session_activity"
-    session_days = KeyedTable(spark, folder, _SESSION_DAY_SCHEMA, _SESSION_DAY, part=_DAY_PARTS)
+    session_days = KeyedTable(spark, folder, _SESSION_DAY_SCHEMA, _SESSION_DAY)
     county_days = _activity_table(spark, output_dir)
     flagged = edits.select(
         "edit_id",
@@ -69,4 +68,4 @@ def read_edit_activity(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _activity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/edit_activity", _COUNTY_DAY_SCHEMA, _COUNTY_DAY, part=_DAY_PARTS)
+    return KeyedTable(spark, f"{output_dir}/edit_activity", _COUNTY_DAY_SCHEMA, _COUNTY_DAY)

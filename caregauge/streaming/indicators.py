@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caregauge.jobs.merge import FIGURE_PARTS, FIGURE_SCHEMA, merge_exports, profile_table, read_profile
+from caregauge.jobs.merge import FIGURE_SCHEMA, merge_exports, profile_table, read_profile
 from caregauge.operators.picks import last_per_key
 from caregauge.plans.benchmarks import county_averages, place_tallies
 from caregauge.plans.deliveries import DELIVERY_ORDER, delivery_lines, newest_figures
 from caregauge.plans.observations import FIGURE, PLACE
 from caregauge.sources.folders import materialize
-from caregauge.sources.keyed_table import KeyedTable, hashed_parts, ranged_parts
+from caregauge.sources.keyed_table import KeyedTable
 from caregauge.streaming.runner import start_batches, start_numbered_batches
 
 _TALLY_SCHEMA = (
@@ -54,6 +54,7 @@ def start_deliveries(deliveries: DataFrame, output_dir: str, keep_running: bool
     """Keep the newest line of each figure, and quarantine each refused line once. A file is parsed once.
 
     The stored figures are the stream's only state. Each remembers the last batch whose lines it has counted.
+    A batch opens only the stored files whose range of keys holds one of its figures.
     """
     figures, refused = (table(deliveries.sparkSession, output_dir) for table in (_delivered_table, _refused_table))
 
@@ -80,14 +81,12 @@ def read_refused_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _tally_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    keys, part = (*PLACE, "measure_name"), hashed_parts("measure_name", n_parts=8)
-    return KeyedTable(spark, f"{output_dir}/place_tallies", _TALLY_SCHEMA, keys, part=part)
+    return KeyedTable(spark, f"{output_dir}/place_tallies", _TALLY_SCHEMA, (*PLACE, "measure_name"))
 
 
 def _delivered_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/delivered_figures", _DELIVERED_SCHEMA, FIGURE, part=FIGURE_PARTS)
+    return KeyedTable(spark, f"{output_dir}/delivered_figures", _DELIVERED_SCHEMA, FIGURE)
 
 
 def _refused_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    keys, part = ("delivery_id", "line_no"), ranged_parts("delivery_id", width=1 << 12)
-    return KeyedTable(spark, f"{output_dir}/refused_lines", _REFUSED_SCHEMA, keys, part=part)
+    return KeyedTable(spark, f"{output_dir}/refused_lines", _REFUSED_SCHEMA, ("delivery_id", "line_no"))

@@ -15,7 +15,7 @@ from caregauge.plans.edit_history import status_steps
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, Dashboard, applied_edits
 from caregauge.plans.sheets import ALL, GOAL, SCORED_COLUMNS, score
 from caregauge.sources.folders import materialize
-from caregauge.sources.keyed_table import KeyedTable, ranged_parts
+from caregauge.sources.keyed_table import KeyedTable
 from caregauge.streaming.runner import start_batches
 
 _SESSION_ROW = ("session_id", "kpi_id")
@@ -30,7 +30,6 @@ _HISTORY_SCHEMA = (
     "edit_id bigint, session_id bigint, county_id bigint, category string, measure_name string, "
     "column_name string, new_value double"
 )
-_SESSION_PARTS = ranged_parts("session_id", width=1 << 14, n_parts=16)
 
 
 def start_scorecard(
@@ -121,14 +120,14 @@ def _narrowed(dashboard: Dashboard, batch: DataFrame) -> tuple[Dashboard, Column
 
 
 def _scorecard_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/scorecard", _SCORECARD_SCHEMA, _SESSION_ROW, part=_SESSION_PARTS)
+    return KeyedTable(spark, f"{output_dir}/scorecard", _SCORECARD_SCHEMA, _SESSION_ROW)
 
 
 def _alert_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     keys = (*_SESSION_ROW, "edit_id")
-    return KeyedTable(spark, f"{output_dir}/status_alerts", _ALERT_SCHEMA, keys, part=_SESSION_PARTS)
+    return KeyedTable(spark, f"{output_dir}/status_alerts", _ALERT_SCHEMA, keys)
 
 
 def _history_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     keys = ("session_id", "edit_id")
-    return KeyedTable(spark, f"{output_dir}/scored_edits", _HISTORY_SCHEMA, keys, part=_SESSION_PARTS)
+    return KeyedTable(spark, f"{output_dir}/scored_edits", _HISTORY_SCHEMA, keys)

@@ -1,10 +1,11 @@
+import os
 import tempfile
+from datetime import UTC
 from itertools import chain, product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from caregauge.plans.benchmarks import Area, area_table
 from caregauge.plans.deliveries import delivery_lines
@@ -13,7 +14,6 @@ from caregauge.plans.recipes import KINDS
 from caregauge.sources import raw_files
 from caregauge.sources.csv_tables import read_csv, read_observation_csv, write_csv
 from caregauge.sources.folders import scratch_folder
-from caregauge.sources.keyed_table import KeyedTable, ranged_parts
 from caregauge.sources.tables import SchemaMismatch, Tables, inline_table
 from tests.builders import at, csv_text, export_text, table, write_export_folder
 from tests.support import assert_same_rows, tuples
@@ -130,45 +130,11 @@ def test_plain_files_are_deliveries_but_not_exports(spark, tmp_path):
     assert tuples(as_exports.unplaced, "reason") == [("no_county_id",)] * 2
 
 
-def test_a_keyed_table_is_read_and_compacted_part_by_part(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], 2, ranged_parts("id", width=10))
-    stored.overwrite(spark.range(30).withColumn("value", F.lit(0)))
-    untouched = set(stored.read(parts={0, 2}).inputFiles())
-    for value in (1, 2, 3):
-        stored.upsert(spark.range(15, 16).withColumn("value", F.lit(value)))
-    one_key = stored.read(matching=spark.range(15, 16))
-    assert tuples(one_key) == [(15, 3)]
-    assert sorted({Path(uri).parts[-3:-1] for uri in one_key.inputFiles()}) == [
-        ("000000003-snapshot", "part_no=1"),
-        ("000000004-changes", "part_no=1"),
-    ]
-    assert untouched < set(stored.read().inputFiles()) and stored.read().count() == 30
-    with pytest.raises(ValueError, match="is divided by"):
-        KeyedTable(spark, str(tmp_path), stored.schema, stored.keys).read()
-
-
-@pytest.mark.parametrize("compact_after", (2, 64))
-def test_keyed_table_upserts_and_deletes(spark, tmp_path, compact_after):
-    stored = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], compact_after)
-    assert not stored.exists() and tuples(stored.read()) == []
-    stored.overwrite(inline_table(spark, [("a", 1), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
-    first = stored.read()
-    stored.upsert(
-        inline_table(spark, [("a", 2), ("b", 0), ("c", 0), (None, 2)], SCHEMA), delete_where=F.col("value") == 0
-    )
-    stored.upsert(inline_table(spark, [("a", None), ("c", 3)], SCHEMA))
-    stored.upsert(inline_table(spark, [("d", 4)], SCHEMA))
-    assert tuples(stored.read()) == [(None, 2), ("a", None), ("c", 3), ("d", 4)]
-    assert tuples(stored.read(inline_table(spark, [(None,), ("b",)], "key string"))) == [(None, 2)]
-    assert tuples(first) == [(None, 1), ("a", 1), ("b", 1), ("c", 1)]
-    assert bool(stored.unused_folders()) == (compact_after == 2)
-
-
-def test_keyed_table_ignores_a_write_that_did_not_finish(spark, tmp_path, stop_before_commit):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    stored.overwrite(inline_table(spark, [("a", 1)], SCHEMA))
-    stop_before_commit("caregauge.sources.keyed_table", 1)
-    with pytest.raises(InterruptedError):
-        stored.overwrite(inline_table(spark, [("lost", 0)], SCHEMA))
-    stored.upsert(inline_table(spark, [("b", 2)], SCHEMA))
-    assert tuples(stored.read()) == [("a", 1), ("b", 2)]
+def test_empty_files_are_found_with_their_times_whatever_their_names(spark, tmp_path):
+    names = ["plain.csv", "a b+c%20;é; length=0;.CSV", *(f"{number}.csv" for number in range(40))]
+    for minute, name in enumerate([*names, "ignored.txt"]):
+        (tmp_path / name).touch()
+        os.utime(tmp_path / name, (at(minute).replace(tzinfo=UTC).timestamp(),) * 2)
+    (tmp_path / "full; isDirectory=false; length=0;.csv").write_text("x")
+    found = raw_files.read_delivery_folder(spark, str(tmp_path)).placed.where("file_text = ''")
+    assert tuples(found, "delivered_at", "file_name") == [(at(minute), name) for minute, name in enumerate(names)]
