@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds
 from caregauge.functions.numbers import MISSING
-from caregauge.jobs import ingest, merge, publish
+from caregauge.jobs import ingest, merge, publish, release
 from caregauge.plans.benchmarks import Area, ManualRow
 from caregauge.plans.charts import SERIES
 from caregauge.plans.downloads import FileNaming
@@ -84,6 +84,8 @@ def _parser() -> ArgumentParser:
     command("band-profile", _band_profile, raw="exports")
     command("chart-series", _chart_series).add_argument("--series", nargs="+", choices=SERIES, default=list(SERIES))
     command("county-benchmarks", _county_benchmarks)
+    command("benchmark-release", _benchmark_release)
+    command("survey-figures", _survey_figures, raw="exports")
     command("download-intake", _download_intake, raw="downloads").add_argument(
         "--name-pattern", default=FileNaming.pattern, help="a pattern with the year in group 1 and the kind in group 2"
     )
@@ -179,6 +181,17 @@ def _county_benchmarks(tables: Tables, arguments: Namespace) -> None:
     publish.publish_county_benchmarks(tables, arguments.output)
 
 
+def _benchmark_release(tables: Tables, arguments: Namespace) -> None:
+    """Publish all counties' benchmarks from repaired, current and corrected figures, with what was set aside."""
+    release.release_benchmarks(tables, arguments.output)
+
+
+def _survey_figures(tables: Tables, arguments: Namespace) -> None:
+    """Publish the band figures of the standard exports, filled in and checked from other portals'."""
+    figures = release.release_survey_figures(_exports(tables, arguments), tables.portal_exports, arguments.output)
+    figures.groupBy("finding").count().show()
+
+
 def _benchmark_table(tables: Tables, arguments: Namespace) -> None:
     """Publish the benchmark table of some places in one state."""
     read_release = partial(read_observation_csv, trim=arguments.trim, line_breaks=arguments.line_breaks)

@@ -33,6 +33,12 @@ class Output:
         write_csv(rows, output_dir, self.name, self.order_by)
         return self.read(rows.sparkSession, output_dir)
 
+    def publish_and_keep(self, rows: DataFrame, output_dir: str) -> DataFrame:
+        """Publish rows and return them as computed, since CSV cannot tell typed-in ``NA`` or empty text from null."""
+        rows = materialize(rows)
+        self.publish(rows, output_dir)
+        return rows
+
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         return read_csv(spark, f"{output_dir}/{self.name}", self.schema, trim=self.trim, line_breaks=self.line_breaks)
 
@@ -47,7 +53,7 @@ OPENING_SCORECARD = Output("opening_scorecard", sheets.OPENING_SCHEMA)
 SHEET_EXPORT = Output("kpi_sheets", SCHEMAS["kpi_rows"])
 
 _EXPORT_INPUTS = ("report_files",)
-_BENCHMARK_INPUTS = ("place_observations", "measure_catalog", "counties", "county_places", "manual_rows")
+BENCHMARK_INPUTS = ("place_observations", "measure_catalog", "counties", "county_places", "manual_rows")
 
 
 def publish_band_profile(exports: DataFrame, output_dir: str, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
@@ -83,12 +89,12 @@ def publish_area_benchmarks(
 ) -> DataFrame:
     """Publish the benchmark table of one area."""
     rows = benchmarks.area_table(observations, catalog, area, manual_rows)
-    return _publish_and_keep(AREA_BENCHMARKS, rows, output_dir)
+    return AREA_BENCHMARKS.publish_and_keep(rows, output_dir)
 
 
 def publish_county_benchmarks(tables: Tables, output_dir: str) -> DataFrame:
     """Publish the benchmark tables of all counties."""
-    return _publish_and_keep(COUNTY_BENCHMARKS, _county_tables(tables), output_dir)
+    return COUNTY_BENCHMARKS.publish_and_keep(_county_tables(tables), output_dir)
 
 
 def load_opening_scorecard(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -114,9 +120,9 @@ def publish_all(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     skips the outputs that bear the current stamp, so it resumes after a stop and redoes what new input affects.
     """
     tables = Tables(spark, input_dir)
-    tables.check(*_EXPORT_INPUTS, *_BENCHMARK_INPUTS)
+    tables.check(*_EXPORT_INPUTS, *BENCHMARK_INPUTS)
     export_stamp, benchmark_stamp = (
-        fingerprint(spark, [tables.path(name) for name in names]) for names in (_EXPORT_INPUTS, _BENCHMARK_INPUTS)
+        fingerprint(spark, [tables.path(name) for name in names]) for names in (_EXPORT_INPUTS, BENCHMARK_INPUTS)
     )
     steps: list[tuple[Output, str, Callable[[], DataFrame]]] = [
         (BAND_PROFILE, export_stamp, lambda: profile.band_profile(tables.exports)),
@@ -149,10 +155,3 @@ def _publish_profile(rows: DataFrame, output_dir: str) -> DataFrame:
 
 def _county_tables(tables: Tables) -> DataFrame:
     return benchmarks.county_tables(county_averages(tables), tables.counties, tables.manual_rows)
-
-
-def _publish_and_keep(output: Output, rows: DataFrame, output_dir: str) -> DataFrame:
-    """Publish rows and return them as computed, since CSV cannot tell typed-in ``NA`` or empty text from null."""
-    rows = materialize(rows)
-    output.publish(rows, output_dir)
-    return rows

@@ -85,10 +85,14 @@ def area_table(
     return numbered.select((F.col("index") + 1).alias("row_no"), "row.*").drop("entry_no")
 
 
-def place_tallies(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The tally of each place and catalogued measure, from which all scope averages follow. Streams too."""
+def place_tallies(observations: DataFrame, catalog: DataFrame, **counted: Column) -> DataFrame:
+    """The tally of each place and catalogued measure, from which all scope averages follow. Streams too.
+
+    Each of ``counted`` adds the number of rows that meet a condition.
+    """
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
     sums = (F.sum(part).alias(name) for name, part in tally(F.col("data_value")).items())
-    return catalogued(observations, catalog).groupBy(*PLACE, "measure_name").agg(*sums)
+    return catalogued(observations, catalog).groupBy(*PLACE, "measure_name").agg(*sums, *counts)
 
 
 def local_averages(tallies: DataFrame, members: DataFrame) -> DataFrame:
@@ -97,12 +101,15 @@ def local_averages(tallies: DataFrame, members: DataFrame) -> DataFrame:
     return _rounded(means.withColumn("local_avg", tally_mean(F.col("local"))), ["local_avg"]).drop("local")
 
 
-def county_averages(tallies: DataFrame, catalog: DataFrame, members: DataFrame) -> DataFrame:
-    """``county_id`` and ``BENCHMARK_COLUMNS`` for every county and measure with a local row."""
+def county_averages(
+    tallies: DataFrame, catalog: DataFrame, members: DataFrame, local_counts: Sequence[str] = ()
+) -> DataFrame:
+    """``county_id``, ``BENCHMARK_COLUMNS`` and any ``local_counts`` for every county and measure with a local row."""
     means = scope_totals(tallies, members, ["measure_name"]).withColumns(
         {f"{scope}_avg": tally_mean(F.col(scope)) for scope in SCOPES}
     )
-    return _rounded(means, AVERAGES).join(catalog, "measure_name").select("county_id", *BENCHMARK_COLUMNS)
+    counts = (f"local.{name}" for name in local_counts)
+    return _rounded(means, AVERAGES).join(catalog, "measure_name").select("county_id", *BENCHMARK_COLUMNS, *counts)
 
 
 def county_tables(averages: DataFrame, counties: DataFrame, manual_rows: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ def county_tables(averages: DataFrame, counties: DataFrame, manual_rows: DataFra
         split=has_large_group(manual_rows, ["county_id"]),
         row_no=position(),
     )
-    return numbered.select("county_id", F.col("row_no").cast("int"), "entry_id", *BENCHMARK_COLUMNS)
+    return numbered.select("county_id", F.col("row_no").cast("int"), "entry_id", *averages.drop("county_id").columns)
 
 
 def scope_rollup(observations: DataFrame, catalog: DataFrame) -> DataFrame:

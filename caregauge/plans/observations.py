@@ -19,6 +19,16 @@ def lacks_key() -> Column:
     return F.greatest(*(F.col(name).isNull() for name in FIGURE))
 
 
+def missing_key() -> Column:
+    """``no_`` and the name of the first identifying column that is null; null if the row has them all."""
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"no_{name}") for name in FIGURE))
+
+
+def impossibility() -> Column:
+    """Why ``data_value`` can be no percentage: ``below_0`` or ``above_100``. Null if it can be, or is withheld."""
+    return F.when(F.col("data_value") < 0, "below_0").when(F.col("data_value") > 100, "above_100")
+
+
 def catalogued(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of catalogued measures. Category and target are attached later, to fewer rows."""
     return observations.join(catalog, "measure_name", "semi")

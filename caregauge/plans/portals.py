@@ -4,6 +4,8 @@ Columns are recognised by their arithmetic, and age rows by their captions. The
 arithmetic cannot: whether a count is of those affected, such as the uninsured, or of all the others.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +26,41 @@ _BAND_AGES = dict(zip(BANDS, [((0,), (17, 18)), ((18, 19), (34,)), ((35,), (64,)
 _FILE = ("file_id", *REPORT)
 
 
-def portal_bands(portal_exports: DataFrame, standard_exports: DataFrame) -> DataFrame:
-    """The total, count and pooled percent of every band whose ages a portal export covers exactly once.
+class PortalReading(NamedTuple):
+    """What was read from some portal exports.
 
-    They come from the file's age section with the most people. ``adds_up`` says whether its bands make up the
-    printed total. If they do not, some rows are missing, or the file holds only the ages of a subgroup.
+    Attributes:
+        bands: The total, count and pooled percent of every band whose ages a file covers exactly once, from its age
+            section with the most people. ``adds_up`` says whether the file's bands make up its printed total. If they
+            do not, some rows are missing, or the file holds only the ages of a subgroup.
+        verdicts: Every file with ``n_bands`` and a ``verdict``: ``ok`` if its bands add up, ``partial`` if they do not,
+            or else why it has none: ``no_data``, ``no_age_rows``, ``unknown_columns`` or ``no_whole_band``.
     """
+
+    bands: DataFrame
+    verdicts: DataFrame
+
+
+def read_portal_exports(portal_exports: DataFrame, standard_exports: DataFrame) -> PortalReading:
+    """Read every portal export that can be read, and say why the others cannot. Each is parsed once."""
     files = materialize(_read(portal_exports))
-    rows = with_group_figures(files, _columns_by_header(files, standard_exports), ["report_kind", "header"])
-    rows = rows.select(*_FILE, "printed", "total_at", "count_at", F.inline("age_rows")).select(
+    files = with_group_figures(files, _columns_by_header(files, standard_exports), ["report_kind", "header"], "left")
+    bands = materialize(_bands(files))
+    found = bands.groupBy("file_id").agg(F.count("*").alias("n_bands"), F.every("adds_up").alias("adds_up"))
+    verdict = (
+        F.when(F.col("adds_up"), "ok")
+        .when(F.col("n_bands") > 0, "partial")
+        .when(F.array_max("printed").isNull(), "no_data")
+        .when(F.get("age_rows", 0).isNull(), "no_age_rows")
+        .when(F.col("count_at").isNull(), "unknown_columns")
+        .otherwise("no_whole_band")
+    )
+    judged = files.join(found, "file_id", "left").withColumn("verdict", verdict)
+    return PortalReading(bands, judged.select(*_FILE, F.zeroifnull("n_bands").alias("n_bands"), "verdict"))
+
+
+def _bands(files: DataFrame) -> DataFrame:
+    rows = files.select(*_FILE, "printed", "total_at", "count_at", F.inline("age_rows")).select(
         *_FILE,
         "section",
         "span",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregauge.jobs import publish
+from caregauge.jobs import publish, release
 from caregauge.plans import benchmarks, comparisons, county_groups, coverage, need
 from caregauge.plans.benchmarks import Area, ManualRow
 from caregauge.plans.edits import Dashboard
@@ -31,6 +31,11 @@ def county_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_county_benchmarks(Tables(spark, data_dir), scratch_folder(spark, "published"))
 
 
+def benchmark_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county's benchmarks from repaired, current and corrected figures, published as CSV."""
+    return release.release_benchmarks(Tables(spark, data_dir), scratch_folder(spark, "published"))
+
+
 def opening_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every goal's score before any edit, from the published county benchmarks."""
     output_dir = scratch_folder(spark, "published")

@@ -1,7 +1,7 @@
 """The results of ``queries.benchmarks`` in DuckDB SQL."""
 
 from caregauge.queries.fragments_sql import NO_BREAK_SPACE, blank_to_null, exact_mean, rounded, status, trimmed
-from caregauge.queries.observations_sql import CURRENT_OBSERVATIONS, USABLE_RATES
+from caregauge.queries.observations_sql import CURRENT_OBSERVATIONS, OBSERVATION_UPSERT, USABLE_RATES
 from caregauge.queries.reports_sql import BAND_PROFILE, CHART_SERIES, COUNTY_HEADLINE_RATES
 from caregauge.queries.scorecards_sql import GAP_LABEL_COLUMN, SHARED_SHEETS
 
@@ -50,6 +50,20 @@ SELECT county_id,
 FROM (FROM ({COUNTY_AVERAGES}) UNION ALL BY NAME FROM manual_rows SEMI JOIN counties USING (county_id))
 """
 
+# The benchmark release of observations whose names are already repaired. DuckDB lacks the normal form for that step.
+RELEASE_AFTER_NAME_REPAIR = f"""
+WITH usable AS (FROM ({OBSERVATION_UPSERT}) WHERE (data_value BETWEEN 0 AND 100) IS NOT FALSE),
+counts AS (
+    SELECT county_id, measure_name, count(*) AS n_figures,
+        count(*) FILTER (change_type IN ('inserted', 'updated')) AS n_delivered
+    FROM usable JOIN ({_MEMBERS}) USING (state_name, place_name) GROUP BY ALL
+)
+SELECT released.*, if(entry_id IS NULL, n_figures, NULL) AS n_figures,
+    if(entry_id IS NULL, n_delivered, NULL) AS n_delivered
+FROM ({COUNTY_BENCHMARKS.replace("place_observations", "usable")}) released
+LEFT JOIN counts USING (county_id, measure_name)
+"""
+
 OPENING_SCORECARD = f"""
 SELECT county_id, row_no, {blank_to_null(trimmed("category"))} AS category,
     {blank_to_null(trimmed("measure_name"))} AS measure_name, target_value, 0::DOUBLE AS progress,

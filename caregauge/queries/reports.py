@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregauge.jobs import ingest, merge, publish
+from caregauge.jobs import ingest, merge, publish, release
 from caregauge.plans import age_patterns, bands, county_groups, discovery, exports, headlines, portals, profile, recipes
 from caregauge.sources.folders import scratch_folder
 from caregauge.sources.tables import Tables
@@ -84,7 +84,19 @@ def recipe_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def portal_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age bands of exports from other portals, read without a recipe."""
     tables = Tables(spark, data_dir)
-    return portals.portal_bands(tables.portal_exports, tables.exports)
+    return portals.read_portal_exports(tables.portal_exports, tables.exports).bands
+
+
+def portal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each export from another portal could be read, or why not."""
+    tables = Tables(spark, data_dir)
+    return portals.read_portal_exports(tables.portal_exports, tables.exports).verdicts
+
+
+def survey_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard band figures, with gaps filled and disagreements flagged from other portals, published as CSV."""
+    tables = Tables(spark, data_dir)
+    return release.release_survey_figures(tables.exports, tables.portal_exports, scratch_folder(spark, "published"))
 
 
 def band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
