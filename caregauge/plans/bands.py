@@ -134,14 +134,18 @@ def count_reliability(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -
     )
 
 
-def reconcile_totals(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) -> DataFrame:
+def reconcile_totals(
+    exports: DataFrame, recipes: Sequence[Recipe] = RECIPES, every_file: bool = False, **carried: Column
+) -> DataFrame:
     """Compare the sum of each file's bands with its printed total.
 
-    ``over`` points to a subtotal that was counted twice, ``under`` to age rows that no rule caught.
+    ``over`` points to a subtotal that was counted twice, ``under`` to age rows that no rule caught. With
+    ``every_file``, a file without bands has a row too. ``carried`` columns are taken from each file in the same pass.
     """
     printed = cell(line_fields(TOTAL_LINE), by_kind(recipes, lambda recipe: recipe.count_field))
-    files = with_layout(exports, recipes).select(
-        "file_id", "report_kind", "file_text", parse_formatted_number(printed).alias("printed_count")
+    files = with_layout(exports, recipes).withColumns(carried)
+    files = files.select(
+        "file_id", "report_kind", "file_text", *carried, parse_formatted_number(printed).alias("printed_count")
     )
     difference = F.col("band_sum") - F.col("printed_count")
     finding = (
@@ -151,10 +155,10 @@ def reconcile_totals(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
         .otherwise("equal")
     )
     return (
-        file_bands(files, recipes)
-        .groupBy("file_id", "report_kind")
+        file_bands(files, recipes, every_band=every_file)
+        .groupBy("file_id", "report_kind", *carried)
         .agg(
-            F.count("*").cast("int").alias("n_bands"),
+            F.count("line_no").cast("int").alias("n_bands"),
             sum_or_zero(F.col("band_count")).alias("band_sum"),
             F.max("printed_count").alias("printed_count"),
         )

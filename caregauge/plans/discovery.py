@@ -31,8 +31,9 @@ def propose_recipes(exports: DataFrame, recipes: Sequence[Recipe] = RECIPES) ->
     the layout, ``improves`` on the recipe, or brings ``no_gain`` because age rows are absent or printed twice.
     ``n_confirmed`` counts the layout's other files in which the proposed rows add up to the printed total.
     """
-    files = materialize(exports.select("file_id", layout_id().alias("layout"), F.size(data_lines()).alias("n_rows")))
-    layouts = materialize(_layouts(exports, files, recipes))
+    shape = {"layout": layout_id(), "n_rows": F.size(data_lines())}
+    files = materialize(reconcile_totals(exports, recipes, every_file=True, **shape))
+    layouts = materialize(_layouts(exports, files))
     rows = materialize(_age_rows(layouts))
     known, unknown = layouts.where("fits"), layouts.where(~F.col("fits"))
     lessons = materialize(band_lines(known, recipes).join(rows.drop("fields"), ["file_id", "line_no"]))
@@ -78,7 +79,7 @@ def _confirmations(proposals: DataFrame, exports: DataFrame, files: DataFrame) -
     settings = ("layout", "example_file_id", "heading", "head_rows", "count_field")
     drafts = proposals.dropna(subset=["pattern", "count_field"]).groupBy(*settings)
     drafts = drafts.agg(F.array_join(F.collect_list("pattern"), "|").alias("pattern"))
-    trials = materialize(files.join(drafts, "layout").where(F.col("file_id") != F.col("example_file_id")))
+    trials = materialize(files.select("file_id", "layout").join(drafts, "layout").where("file_id != example_file_id"))
 
     def count_in(fields: Column) -> Column:
         return parse_formatted_number(cell(fields, F.col("count_field")))
@@ -93,13 +94,12 @@ def _confirmations(proposals: DataFrame, exports: DataFrame, files: DataFrame) -
     return outcomes.groupBy("layout").agg(F.count_if("adds_up").alias("n_confirmed"))
 
 
-def _layouts(exports: DataFrame, files: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+def _layouts(exports: DataFrame, files: DataFrame) -> DataFrame:
     """The example file of every layout, with ``n_files`` and whether the recipe ``fits``."""
     fits = (F.col("finding") == "equal") & (F.col("n_bands") == len(BANDS))
     coverage = F.zeroifnull(F.try_divide("band_sum", "printed_count"))
     examples = (
-        files.join(reconcile_totals(exports, recipes), "file_id", "left")
-        .groupBy("layout")
+        files.groupBy("layout")
         .agg(
             F.min("file_id").alias("file_id"),
             F.count("*").alias("n_files"),

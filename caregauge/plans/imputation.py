@@ -46,7 +46,7 @@ def estimate_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     departures = figures.join(_baselines(figures), _CELL).withColumn("departure", F.col("known") - F.col("baseline"))
-    examples = materialize(_with_features(departures.join(numbered_measures(catalog), "measure_name")))
+    examples = _examples(materialize(_by_place(departures.join(numbered_measures(catalog), "measure_name"))))
     terms = F.map_zip_with(F.map_from_entries("features"), "coefficients", lambda _, x, c: F.zeroifnull(x * c))
     correction = F.aggregate(F.map_values(terms), F.lit(0.0), lambda total, term: total + term)
     estimate = (F.col("expected") + F.coalesce(correction, F.lit(0.0))) / _SCALE
@@ -76,8 +76,8 @@ def _baselines(figures: DataFrame) -> DataFrame:
     return materialize(joined.select(*_CELL, F.rint(baseline).alias("baseline")))
 
 
-def _with_features(departures: DataFrame) -> DataFrame:
-    """Add ``features``: the place's mean departure on each of its measures, without the figure's own year."""
+def _by_place(departures: DataFrame) -> DataFrame:
+    """One row for each place, with its ``figures`` and, as ``features``, its mean departure on each measure."""
     departure, measure_no = F.col("departure"), F.col("measure_no")
     in_measure = Window.partitionBy(*PLACE, "measure_no")
     total, count = F.sum(departure).over(in_measure), F.count(departure).over(in_measure)
@@ -91,7 +91,7 @@ def _with_features(departures: DataFrame) -> DataFrame:
         "measure_name", "measure_no", "data_year", "data_value", "baseline", departure, "own", "has_history"
     )
     feature = F.struct(measure_no.alias("number"), F.col("mean").alias("value"))
-    places = (
+    return (
         departures.repartition(*PLACE)
         .withColumns(
             {
@@ -103,7 +103,11 @@ def _with_features(departures: DataFrame) -> DataFrame:
         .groupBy(*PLACE, "fold")
         .agg(F.collect_list(figure).alias("figures"), F.sort_array(F.collect_set(feature)).alias("features"))
     )
-    own = F.col("own")
+
+
+def _examples(places: DataFrame) -> DataFrame:
+    """One row for each figure, with its place's ``features`` as they are without the figure's own year."""
+    own, departure, measure_no = F.col("own"), F.col("departure"), F.col("measure_no")
     features = F.transform(
         "features", lambda each: F.when(each["number"] == measure_no, each.withField("value", own)).otherwise(each)
     )
