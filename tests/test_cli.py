@@ -118,3 +118,13 @@ def test_published_benchmarks_edits_refreshes_and_uploads_meet_in_one_stored_she
 def test_a_command_writes_its_folder(awkward_dir, tmp_path, command, written):
     main([*command.split(), "--input", awkward_dir, "--output", str(tmp_path)])
     assert any((tmp_path / written).rglob("part-*"))
+
+
+def test_the_releases(tmp_path):
+    one_county = dict.fromkeys(("measure_catalog", "counties", "county_places"), [{}])
+    exports = [{"file_text": export_text(("Under 18 years", "40", "10", "25%"))}]
+    inputs = write_tables(tmp_path / "in", place_observations=[{"data_value": 4.0}], report_files=exports, **one_county)
+    for command in ("benchmark-release", "survey-figures"):
+        main([command, "--input", inputs, "--output", str(tmp_path)])
+    assert published_lines(tmp_path / "released_benchmarks")[1:] == ["1,1,NA,Heart,Pressure,4.0,4.0,4.0,50.0,1,0"]
+    assert published_lines(tmp_path / "survey_figures")[1].endswith("18 and under,standard,1,10.0,25.0,NA,unchecked")

@@ -197,7 +197,7 @@ def test_need_ranks_and_a_regression_that_fits_exactly(spark, tmp_path):
 
 
 def test_names_are_repaired_once_and_for_all(spark, tmp_path):
-    listed, retyped = "Men’s sleep, aged >=18 years", "men's\tsleep, aged ≥18 yrs"
+    listed, retyped = "Men’s sleep, aged >=18 years", "men's\tsleep, aged ≥18\u00a0yrs"
     rows = [
         {"state_name": " ｎorth", "place_name": "ASHBY", "measure_name": retyped},
         *[{"obs_id": 2, "place_name": "ashby", "measure_name": "gout"}] * 3,
@@ -239,3 +239,22 @@ def test_a_catalog_of_over_a_thousand_measures(spark, tmp_path):
     assert tuples(run["place_health_index"](spark, folder), "n_measures") == [(2,)] * (len(observations) // 2)
     estimates = [estimate for (estimate,) in tuples(run["impute_withheld_values"](spark, folder), "estimate")]
     assert len(estimates) == len(observations) and all(47 <= estimate <= 53 for estimate in estimates)
+
+
+def test_service_areas_follow_chains_of_shared_places_within_a_state(spark, tmp_path):
+    lists = {1: "Ashby Ashby", 2: "Ashby Birch", 3: "Birch Cole", 4: "Cole", 5: "ashby", 99: "ashby Cole"}
+    places = [{"county_id": county, "place_name": name} for county, names in lists.items() for name in names.split()]
+    places += [{"county_id": county, "place_name": None} for county in (5, 6)]
+    folder = write_tables(tmp_path, counties=[{}, {}, {}, {"state_name": "South"}, {}, {}], county_places=places)
+    expected = [(1, 1, 3, 3), (2, 1, 3, 3), (3, 1, 3, 3), (4, 4, 1, 1), (5, 5, 1, 1), (6, 6, 1, 0)]
+    assert_worked_example(spark, folder, "service_areas", "", "", expected)
+
+
+def test_outliers_need_five_places_and_some_spread(spark, tmp_path):
+    by_year = {2021: (5, 5, 5, 5, 5, 90), 2022: (10, 11, 12, 900, None), 2023: (-1, 10, 11, 13, 14, 130)}
+    rows = [figure(f"P{n}", value, data_year=year) for year in by_year for n, value in enumerate(by_year[year])]
+    # The median of 2023 is 12, and the deviations 1, 1, 2, 2, 13 and 118 have the median 2.
+    expected = [("P0", 2023, 12, 2, 0.6745 * -13 / 2), ("P5", 2023, 12, 2, 0.6745 * 118 / 2)]
+    columns = "place_name data_year state_median median_deviation score"
+    folder = write_tables(tmp_path, place_observations=rows)
+    assert_worked_example(spark, folder, "place_outliers", "", columns, expected)

@@ -171,3 +171,12 @@ def test_only_edits_after_the_refresh_reach_appended_goals(spark, tmp_path):
     ]
     columns = "row_no origin measure_name local_avg target_value progress"
     assert_worked_example(spark, folder, "sheet_lifecycle", "", columns, expected)
+
+
+def test_sessions_conflict_only_while_both_are_open_and_by_their_final_values(spark, tmp_path):
+    sessions = [{"opened_at": at(minute)} for minute in (0, 10, 11, 2, 3)]
+    typed = [(1, 1, "7"), (1, 10, "40"), (2, 20, "n/a"), (3, 12, ""), (4, 4, "40.0"), (5, 5, "41")]
+    edits = [{"session_id": session, "edited_at": at(minute), "raw_value": text} for session, minute, text in typed]
+    folder = write_tables(tmp_path, kpi_rows=[{}], dashboard_sessions=sessions, cell_edits=edits)
+    expected = [(1, 2, 40, None), (1, 5, 40, 41), (4, 5, 40, 41)]
+    assert_worked_example(spark, folder, "edit_conflicts", "", "session_a session_b value_a value_b", expected)
