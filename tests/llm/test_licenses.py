@@ -1,3 +1,4 @@
+import random
 import re
 
 from caregauge.llm.license_rules import RULES, Rule
@@ -37,6 +38,45 @@ def test_notices_get_their_most_specific_label(spark):
     assert [rows[at].labels for at in range(len(NOTICES))] == list(NOTICES.values())
 
 
+def example_of(pattern: str, rng: random.Random) -> str:
+    """A text that a rule's pattern matches, with its choices made at random."""
+    pattern = re.sub(r"\(\?!([^()]|\([^()]*\))*\)", "", pattern).replace("(?=", "(").replace(r"\w+", "word")
+    pattern = re.sub(r"(\[[^]]*\])\{(\d)\}", lambda repeat: repeat[1] * int(repeat[2]), pattern)
+    pattern = re.sub(r"\[([^]]*)\]", lambda letters: rng.choice(letters[1].replace("-", "")), pattern)
+    pattern = "(" + re.sub(r"([^)])\?", r"(\1)?", re.sub(r"\{0,\d+\}", "?", pattern)) + ")"
+    while group := re.search(r"\(([^()]*)\)(\??)", pattern):
+        pattern = pattern.replace(group[0], rng.choice(group[1].split("|") + [""] * len(group[2])), 1)
+    return pattern
+
+
+def brute_force(text: str) -> list[tuple]:
+    """Run every rule on a text of plain words, and compare every two detections."""
+    found = [
+        (text.count(" ", 0, match.start()), text.count(" ", 0, match.end()), priority)
+        for priority, rule in enumerate(RULES)
+        for match in re.finditer(f"(?<![^ ])(?:{rule.pattern})(?![^ ])", text, re.ASCII)
+    ]
+
+    def contains(outer: tuple, inner: tuple) -> bool:
+        return outer[2] < inner[2] if outer[:2] == inner[:2] else outer[0] <= inner[0] and inner[1] <= outer[1]
+
+    def outranks(other: tuple, own: tuple) -> bool:
+        return other[0] <= own[1] and own[0] <= other[1] and other[2] < own[2]
+
+    free = [own for own in found if not any(contains(other, own) for other in found)]
+    return sorted((*own, own not in free or any(outranks(other, own) for other in free)) for own in found)
+
+
+def test_every_rule_fires_and_all_agree_with_brute_force(spark):
+    rng = random.Random(6)
+    examples = [example_of(rule.pattern, rng) for rule in RULES]
+    texts = examples + [" ".join(example_of(rule.pattern, rng) for rule in rng.choices(RULES, k=8)) for _ in range(200)]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    for at, text in enumerate(texts):
+        assert [(*found[:3], found.suppressed) for found in rows[at].detections] == brute_force(text), text
+        assert at >= len(RULES) or at in [found.priority for found in rows[at].detections], text
+
+
 def test_containment_ties_and_priority(spark):
     patterns = ["b c", "a b", "c d", "y", "x y z", "x y z"]
     rules = [Rule(f"rule{at}", pattern[0], pattern, 0.1 * (at + 1)) for at, pattern in enumerate(patterns)]
