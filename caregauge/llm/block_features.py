@@ -5,9 +5,11 @@ features" (2010). They cannot tell a long comment from the article, so the same
 neighbourhoods too:
 
 - A *run* is the blocks that stand side by side in one element.
-- The *body* is the run with the most unlinked words, those just after a headline counting for more.
+- The *body* is the run with the most unlinked words, those just after a headline counting for more. Text
+  that leads up to it, or in more boxes of the same kind, continues it.
 - The *core* is that headline and the long blocks of the body.
-- A block's *branch* is the largest element around it that does not hold the body's element.
+- A block's *branch* is the largest element around it that does not hold the body's element. Its
+  *surroundings* are what the next larger one adds to the body's element.
 
 What the markup calls an element is only a hint, and none at all if the element wraps the body.
 """
@@ -15,7 +17,7 @@ What the markup calls an element is only a hint, and none at all if the element
 import math
 import re
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, compress, count
 from typing import NamedTuple
 
 from caregauge.llm.html_blocks import HEADINGS, TEXT_TAGS, Element, Page
@@ -43,7 +45,7 @@ _LONG_BLOCK_WORDS = 20
 
 
 class Features(NamedTuple):
-    """One block's features. Those from ``steps_from_body`` on describe markup rather than words and links.
+    """One block's features. Those from ``is_headline`` on describe markup rather than words and links.
 
     Word counts stop at that of a long block and densities are rounded to tenths, since a small table of examples
     would mislead a classifier about anything finer.
@@ -59,11 +61,12 @@ class Features(NamedTuple):
     link_density_towards_core: float
     in_body: bool
     core_precedes: bool
-    core_follows: bool
-    steps_from_body: int
+    body_follows: bool
+    surrounding_n_words: int
     is_headline: bool
     is_heading: bool
     is_paragraph: bool
+    is_running_text: bool
     branch_has_heading: bool
     branch_has_several_runs: bool
     hint: int
@@ -74,17 +77,18 @@ def block_features(page: Page) -> list[Features]:
     if not page.blocks:
         return []
     outline = _Outline(page)
-    body, headline = outline.find_body()
-    places = outline.places(body[0], titled=headline is not None)
+    holder, in_body, headline = outline.find_body()
+    places = outline.places(holder, titled=headline is not None)
     shallow = [(round(block.link_density, 1), min(block.n_words, _LONG_BLOCK_WORDS)) for block in page.blocks]
-    long = min(max(outline.prose[at] for at in outline.runs[body]), _LONG_BLOCK_WORDS)
-    in_core = [at == headline or (run == body and outline.prose[at] >= long) for at, run in enumerate(outline.run_of)]
+    body_words = [n * (own and tag not in HEADINGS) for n, own, tag in zip(outline.prose, in_body, outline.tags)]
+    long, last = min(max(*body_words, 1), _LONG_BLOCK_WORDS), max(compress(count(), body_words), default=0)
+    in_core = [at == headline or words >= long for at, words in enumerate(body_words)]
     since_core, until_core = _densest_since(in_core, shallow), _densest_since(in_core[::-1], shallow[::-1])[::-1]
     runs_begun = list(accumulate((outline.runs[run][0] == at for at, run in enumerate(outline.run_of)), initial=0))
     padded = [(0.0, 0), *shallow, (0.0, 0)]
 
     def features(at: int) -> Features:
-        branch, steps, hint = places[page.blocks[at].element]
+        branch, n_around, hint = places[page.blocks[at].element]
         first, end = (branch.first, branch.end) if branch else (at, at + 1)
         branch_words = outline.words_before[end] - outline.words_before[first]
         return Features(
@@ -92,14 +96,15 @@ def block_features(page: Page) -> list[Features]:
             *padded[at],
             *padded[at + 2],
             branch_link_density=round(1 - outline.prose_between(first, end) / branch_words, 1),
-            link_density_towards_core=min(since_core[at], until_core[at]),
-            in_body=outline.run_of[at] == body,
+            link_density_towards_core=min(since_core[at], until_core[at], 1.0),
+            in_body=in_body[at],
             core_precedes=since_core[at] < math.inf,
-            core_follows=until_core[at] < math.inf,
-            steps_from_body=min(steps, 2),
+            body_follows=at < last,
+            surrounding_n_words=min(n_around, _LONG_BLOCK_WORDS),
             is_headline=at == headline,
             is_heading=outline.tags[at] in HEADINGS,
             is_paragraph=outline.tags[at] == "p",
+            is_running_text=outline.tags[at] in TEXT_TAGS,
             branch_has_heading=outline.tags[first] in HEADINGS,
             branch_has_several_runs=runs_begun[end] > runs_begun[first + 1],
             hint=hint,
@@ -141,11 +146,13 @@ class _Outline:
         self.prose = [round(block.n_words * (1 - block.link_density)) for block in page.blocks]
         self.words_before = list(accumulate((block.n_words for block in page.blocks), initial=0))
         self._prose_before = list(accumulate(self.prose, initial=0))
-        run_inside = [(0, 0)]
+        run_inside, boxes = [(0, 0)], [0]
         for number, element in enumerate(page.elements[1:], 1):
             (holder, n_boxes), is_box = run_inside[element.parent], element.tag not in TEXT_TAGS
             holds_run = (is_box or element.tag == "td") and element.end - element.first > 1
             run_inside.append((number, 0) if holds_run or element.tag in _CONTENT_TAGS else (holder, n_boxes + is_box))
+            boxes.append(number if is_box else boxes[element.parent])
+        self._boxes = [page.elements[boxes[block.element]] for block in page.blocks]
         self.run_of, self.runs = [run_inside[block.element] for block in page.blocks], defaultdict(list)
         for at, run in enumerate(self.run_of):
             self.runs[run].append(at)
@@ -154,10 +161,51 @@ class _Outline:
         """The unlinked words in a range of blocks."""
         return self._prose_before[end] - self._prose_before[first]
 
-    def find_body(self) -> tuple[tuple[int, int], int | None]:
-        """The run with the best claim to be the body, and its headline if it has one."""
+    def find_body(self) -> tuple[int, list[bool], int | None]:
+        """The element that holds the body, whether each block belongs to it, and its headline if it has one."""
+        run, opening, headline = self._heaviest_run()
+        elements, box, holder, runs = self.page.elements, self._boxes[opening], run[0], {run}
+        lead = max(elements[holder].first - 1, 0) if headline is None else headline
+        if elements[self.run_of[lead][0]].holds(opening) and (headline is not None or self._is_prose(lead)):
+            runs.add(self.run_of[lead])
+        if headline is None:
+            is_split = bool(box.classes) or box.tag == "section"
+        else:
+            is_split = box.tag == "section" if box.holds(headline) else bool(box.classes or box.parent)
+
+        def kind(at: int) -> tuple:
+            own = self._boxes[at]
+            return own.parent, own.tag, own.classes, _hint(own) == _FURNITURE, self.tags[at] in TEXT_TAGS
+
+        own_kind = kind(opening)
+        in_body = [each in runs or (is_split and kind(at) == own_kind) for at, each in enumerate(self.run_of)]
+        for at in compress(count(), in_body):
+            while not elements[holder].holds(at):
+                holder = elements[holder].parent
+        return holder, in_body, headline
+
+    def places(self, holder: int, titled: bool) -> list[tuple[Element | None, int, int]]:
+        """Each element's branch, the words in its surroundings, and its hint."""
+        elements, around, own_hint = self.page.elements, {holder: 0}, _NO_HINT
+        sizes = [self.words_before[element.end] - self.words_before[element.first] for element in elements]
+        while holder:
+            outer, own_hint = elements[holder].parent, own_hint or self.hints[holder]
+            around[outer], holder = around[holder] + sizes[outer] - sizes[holder], outer
+        # Without a headline, a body that calls itself furniture may be all that an empty page has.
+        places, own_hint = [], _MAYBE_FURNITURE if own_hint == _FURNITURE and not titled else _NO_HINT
+        for number, element in enumerate(elements):
+            if number in around:
+                places.append((None, around[number], own_hint))
+            else:
+                branch, n_around, hint = places[element.parent]
+                own = _FURNITURE if element.tag == "article" else self.hints[number]
+                places.append((branch or element, n_around, max(hint, own)))
+        return places
+
+    def _heaviest_run(self) -> tuple[tuple[int, int], int, int | None]:
+        """The run with the best claim to be the body, the block that opens it, and its headline."""
         cues = list(map(self._cue, range(len(self.tags))))
-        dampings, weights, headlines = self._dampings(cues), {}, {}
+        dampings, weights = self._dampings(cues), {}
 
         def pull(headline: int, at: int) -> float:
             n_words = self.words_before[at] - self.words_before[headline + 1]
@@ -172,34 +220,22 @@ class _Outline:
             opening = (text or blocks)[0]
             words = sum(self.prose[at] * (1 if self.tags[at] in TEXT_TAGS else 0.25) for at in text)
             cue = pull(strongest[opening], opening)
-            headlines[run] = strongest[opening] if cue > _HEADLINE_CUES["h3"] else None
-            weights[run] = math.sqrt(words or cue / 3) * (1 + cue) * dampings[self.page.blocks[opening].element]
-        body = max(weights, key=weights.get)
-        return body, headlines[body]
+            headline = strongest[opening] if cue > _HEADLINE_CUES["h3"] else None
+            damping = dampings[self.page.blocks[opening].element]
+            weights[run, opening, headline] = math.sqrt(words or cue / 3) * (1 + cue) * damping
+        return max(weights, key=weights.get)
 
-    def places(self, holder: int, titled: bool) -> list[tuple[Element | None, int, int]]:
-        """Each element's branch, how many ever larger elements around the body it lies outside of, and its hint."""
-        elements, steps, own_hint = self.page.elements, {holder: 0}, _NO_HINT
-        while holder:
-            inner, outer = elements[holder], elements[elements[holder].parent]
-            own_hint = own_hint or self.hints[holder]
-            steps[inner.parent] = steps[holder] + ((inner.first, inner.end) != (outer.first, outer.end))
-            holder = inner.parent
-        # Without a headline, a body that calls itself furniture may be all that an empty page has.
-        places, own_hint = [], _MAYBE_FURNITURE if own_hint == _FURNITURE and not titled else _NO_HINT
-        for number, element in enumerate(elements):
-            if number in steps:
-                places.append((None, steps[number], own_hint))
-            else:
-                branch, n_steps, hint = places[element.parent]
-                own = _FURNITURE if element.tag == "article" else self.hints[number]
-                places.append((branch or element, n_steps, max(hint, own)))
-        return places
+    def _is_prose(self, at: int) -> bool:
+        return self.tags[at] in TEXT_TAGS and self.tags[at] not in HEADINGS and self.page.blocks[at].link_density < 0.5
 
     def _cue(self, at: int) -> float:
-        """How much a block looks like the headline: by its rank, and by making up most of the page's title."""
-        text, title = self.page.blocks[at].text, self.page.title
-        return _HEADLINE_CUES.get(self.tags[at], 0) + _TITLE_CUE * (len(title) <= 2 * len(text) and text in title)
+        """How much a block looks like the headline: by its rank, and by making up most of the page's title.
+
+        A lesser heading that follows prose only opens a section.
+        """
+        text, title, tag = self.page.blocks[at].text, self.page.title, self.tags[at]
+        by_rank = _HEADLINE_CUES.get(tag, 0) if tag == "h1" or not (at and self._is_prose(at - 1)) else 0
+        return by_rank + _TITLE_CUE * (len(title) <= 2 * len(text) and text in title)
 
     def _dampings(self, cues: list[float]) -> list[float]:
         """The factor on a run's weight inside each element. Furniture around a headline and much text is a wrapper."""

@@ -31,14 +31,18 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass
 class Element:
-    """A block-level element: its class, id and role ``names``, and the blocks from ``first`` up to ``end`` in it."""
+    """A block-level element with the blocks from ``first`` up to ``end``. Its ``names`` are classes, id and role."""
 
     tag: str
+    classes: str
     names: str
     parent: int
     first: int
     end: int = 0
 
+    def holds(self, block: int) -> bool:
+        return self.first <= block < self.end
+
 
 class Block(NamedTuple):
     """The text between two block-level tags, decoded and with white space collapsed, and the element around it."""
@@ -75,7 +79,7 @@ class _Open(NamedTuple):
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.title, self.elements, self.blocks = "", [Element("", "", 0, 0)], []
+        self.title, self.elements, self.blocks = "", [Element("", "", "", 0, 0)], []
         self._open, self._n_open = [_Open("", 0, False, False)], Counter()
         self._pieces, self._linked_words = [], 0
 
@@ -124,7 +128,7 @@ class _Splitter(HTMLParser):
         _, element, unseen, linked = self._open[-1]
         if tag in _BLOCK_LEVEL:
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-            self.elements.append(Element(tag, names, element, len(self.blocks)))
+            self.elements.append(Element(tag, attributes.get("class") or "", names, element, len(self.blocks)))
             element = len(self.elements) - 1
         hidden = tag in _UNSEEN or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         self._open.append(_Open(tag, element, unseen or hidden, linked or (tag == "a" and "href" in attributes)))

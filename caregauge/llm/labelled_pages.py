@@ -27,6 +27,7 @@ _MARKS = {
     "footer": ("footer", "footer site-footer copyright"),
     "page": ("main", "wrapper page container"),
     "section": ("section", "part chapter"),
+    "inset": ("div", "highlight note figure"),
 }
 # Names that real sites give to an article, to its sections or to the wrapper of a whole page.
 _MISLEADING = {
@@ -55,7 +56,7 @@ class _Writer:
         self._text_tag = "div" if naming == "bare" and self._chance(0.25) else "p"
 
     def page(self) -> str:
-        story = self._story() if not self._is_telling or self._chance(0.9) else ""
+        story = self._story() if not self._is_telling or self._chance(0.8) else ""
         title = self.content[0] if self.content and len(self.content[0]) < 70 and self._chance(0.6) else "Site"
         before = self._some((0.7, self._masthead), (0.9, self._menu), (0.3, self._notice), (0.5, self._advert))
         after = self._some((0.4, self._links), (0.4 * bool(story), self._comments), (0.4, self._sidebar))
@@ -73,15 +74,16 @@ class _Writer:
         if terse:
             body = "".join(self._paragraph(1, 9) for _ in range(self._rng.randint(0, 4)))
             return self._box("article", headline + body + self._some((0.2, self._table), (0.15, self._links)))
-        opening = self._paragraph(1 if self._naming != "flat" and headline else 25, 60)
+        opening = self._paragraph(25 if self._naming == "flat" else 1, 50)
         passages = [opening + self._passage(), *(self._section() for _ in range(self._rng.choice([0, 0, 1, 2])))]
         body = self._box("body", "".join(passages)) if self._chance(0.3) else "".join(passages)
-        return self._box("article", headline + body + self._some((0.25, self._links), (0.25, self._comments)))
+        return self._box("article", headline + body + self._some((0.25, self._links), (0.4, self._comments)))
 
     def _passage(self) -> str:
         short, long = (lambda: self._paragraph(1, 12)), (lambda: self._paragraph(20, 110))
         advert = (0.2 * (self._text_tag == "p"), self._advert)
         middle = [(0.3, short), (0.1, self._list), (0.05, self._table), advert, (0.3, long)]
+        middle += [(0.15, self._listing), (0.2, lambda: self._box("inset", long() + self._some((0.5, long))) + short())]
         ending = self._some((0.35 * (self._naming != "flat"), short))
         return self._some(*self._rng.sample(middle, len(middle)), (1 if self._naming == "flat" else 0.7, long)) + ending
 
@@ -93,6 +95,9 @@ class _Writer:
         linked = self._rng.choice([0, 0, 0, 0.1, 0.3 if most > 12 or self._naming == "flat" else 0.7])
         return self._kept(self._text_tag, fewest, most, linked)
 
+    def _listing(self) -> str:
+        return self._box("inset", self._kept("pre", 2, 30) if self._chance(0.6) else self._table())
+
     def _list(self) -> str:
         return f"<ul>{''.join(self._kept('li', 1, 14) for _ in range(3))}</ul>"
 
@@ -126,13 +131,13 @@ class _Writer:
     def _comments(self) -> str:
         if self._naming == "flat":
             return ""
-        signed, n_comments = self._chance(0.6), self._rng.choice([1, 1, 2, 4])
+        signed, n_comments = self._chance(0.5), self._rng.choice([1, 1, 2, 4])
 
         def comment() -> str:
             author = self._loose(2, 6, self._rng.choice([0, 0.4])) if signed else ""
             return self._box("comment", author + self._text("p", 3, 70))
 
-        if not signed and self._chance(0.5):
+        if not signed and self._chance(0.7):
             return self._box("comments", "".join(self._text("p", 3, 60) for _ in range(n_comments)))
         heading = self._some((0.6 * signed, lambda: self._text(self._rng.choice(["h2", "h3"]), 1, 3)))
         return self._box("comments", heading + "".join(comment() for _ in range(n_comments)))

@@ -50,6 +50,6 @@ def lowest_reachable(links: dict[int, set[int]]) -> dict[int, int]:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{Path(folder) / name}.parquet')")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql))

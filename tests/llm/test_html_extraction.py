@@ -94,6 +94,25 @@ def test_misleading_or_absent_names_do_not_decide(classifier, rewrite):
     assert [main_text(classifier, rewrite(page)) for page in MISLEADING_PAGES] == list(MISLEADING_PAGES.values())
 
 
+SPLIT_PAGES = {
+    f"{MENU}<article><p>Oh.</p>{STORY}</article><footer>{OTHER}</footer>": f"Oh. {FIRST} {SECOND}",
+    f"<article><h1>Hi</h1><section>{STORY}</section><section><p>Bye.</p></section></article>{MENU}": (
+        f"Hi {FIRST} {SECOND} Bye."
+    ),
+    f'<div><h1>Hi</h1><div class="text">{STORY}</div><div class="ad">{OTHER}</div><div class="text">{STORY}': (
+        f"Hi {FIRST} {SECOND} {FIRST} {SECOND}"
+    ),
+    f"{MENU}<div><h1>Hi</h1><p>{FIRST}</p><div><pre>x = 1</pre></div><div>{STORY}</div><p>Bye.</p></div>": (
+        f"Hi {FIRST} x = 1 {FIRST} {SECOND} Bye."
+    ),
+    f'<nav>{MENU}</nav><div class="ad">{OTHER}</div><article></article><footer>{FIRST}</footer>': "",
+}
+
+
+def test_an_article_may_be_split_over_boxes_lack_a_headline_or_be_empty(classifier):
+    assert [main_text(classifier, page) for page in SPLIT_PAGES] == list(SPLIT_PAGES.values())
+
+
 def test_the_sample_pages_need_no_names(classifier):
     for page in pq.read_table(f"{data_dir('sf0.01')}/pages.parquet")["html"].to_pylist():
         assert main_text(classifier, without_names(page)) == main_text(classifier, page) != ""
@@ -108,8 +127,8 @@ def test_word_counts_and_link_densities_decide_on_held_out_pages(classifier):
         return np.mean(classifier.predict(features * ~np.isin(Features._fields, zeroed)) != labels)
 
     assert errors() < 0.05 and errors("hint") < 0.06
-    assert errors(*Features._fields[: Features._fields.index("steps_from_body")]) > 0.2
-    assert errors(*Features._fields[: Features._fields.index("branch_link_density")]) > 2 * errors()
+    assert errors(*Features._fields[: Features._fields.index("is_headline")]) > 0.2
+    assert errors(*Features._fields[: Features._fields.index("in_body")]) > 2 * errors()
     assert errors("previous_link_density", "next_link_density") > errors()
 
 

@@ -4,12 +4,15 @@ import hashlib
 import html
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from caregauge.llm import queries, queries_sql
 from tests.llm.corpus import by_id, run_sql
 from tests.llm.test_bpe import tiktoken_encoder
+from tests.llm.test_embedding_dedup import mixed_points
 from tests.support import assert_same_rows, data_dir
 
 
@@ -34,6 +37,14 @@ def test_matches_sql(spark, folder, query, sql):
     assert_same_rows(query(spark, folder).select(expected.column_names), expected)
 
 
+def test_vectors_that_do_link_match_sql(spark, tmp_path):
+    vectors = pa.array(mixed_points(5, 16, 150).tolist(), pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}), tmp_path / "embeddings.parquet")
+    expected = run_sql(str(tmp_path), queries_sql.NEAR_DUPLICATE_VECTORS)
+    assert expected["kept"].to_pylist().count(False) > 100
+    assert_same_rows(queries.near_duplicate_vectors(spark, str(tmp_path)), expected)
+
+
 def test_held_out_languages(spark, folder):
     truth = queries.read_table(spark, folder, "documents").select("doc_id", "lang")
     held_out = queries.language_predictions(spark, folder).where("held_out").join(truth, "doc_id")
