@@ -37,6 +37,8 @@ _POSTINGS_PER_BUCKET = 800_000
 _HOT_HOLDERS, _LIST_HOLDERS = 32, 1024
 # A posting travels under a key that is its shingle followed by one of these kinds.
 _KIND_BITS, _PLAIN, _SCATTERED, _MARK = 2, 0, 1, 2
+# A token travels as (document, token, holders, weight, the bucket whose shingles that weight counts).
+_ALL_BUCKETS = -1
 
 
 @dataclass(frozen=True)
@@ -61,18 +63,18 @@ def shingle_sets(docs: DataFrame, width: int) -> ShingleSets:
 
     n_buckets = math.ceil((sized.agg(F.sum("size")).first()[0] or 1) / _POSTINGS_PER_BUCKET)
     by_shingle = Router.sized(docs.sparkSession, n_buckets, 2, address_postings)
-    by_document = Router.sized(docs.sparkSession, n_buckets, 4, lambda tokens, _: (tokens, tokens[0]))
-    # A task that is run again has to call the same shingles hot, so it needs its texts in the same order.
+    by_document = Router.sized(docs.sparkSession, n_buckets, 5, lambda tokens, _: (tokens, tokens[0]))
+    # A task that is run again has to make the same packets, so senders get their rows in a fixed order.
     ordered = texts.dropna(subset="doc_id").sortWithinPartitions("doc_id", "text")
     postings = ordered.mapInArrow(partial(_send_postings, router=by_shingle, width=width), PACKETS)
     schema = f"{PACKETS}, shingle bigint, name bigint, docs array<bigint>"
     found = materialize(by_shingle.deliver(postings, partial(_find_holders, router=by_document), schema))
 
-    hot_tokens = _hot_tokens(found.dropna(subset="shingle"))
+    hot_tokens = _hot_tokens(found.dropna(subset="shingle")).sortWithinPartitions("token", "docs")
     tokens = hot_tokens.mapInArrow(partial(_send_tokens, router=by_document), PACKETS)
     tokens = tokens.union(found.select(tokens.columns).dropna(subset="bucket"))
     schema = "doc_id bigint, rarest bigint, tokens array<bigint>, weights array<bigint>, remaining array<bigint>"
-    return ShingleSets(sizes, by_document.deliver(tokens, lambda rows, _: _assemble_sets(*rows), schema))
+    return ShingleSets(sizes, by_document.deliver(tokens, lambda rows, _: _assemble_sets(rows), schema))
 
 
 def address_postings(postings: np.ndarray, origin: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,12 +132,14 @@ def _send_postings(batches: Iterator[pa.RecordBatch], router: Router, width: int
 
 
 def _send_tokens(batches: Iterator[pa.RecordBatch], router: Router) -> Iterator[pa.RecordBatch]:
-    for tokens in (np.stack(batch.columns) for batch in batches):
-        yield from router.send(tokens, _origin(tokens[0])).to_batches()
+    for batch in batches:
+        docs, list_no = batch["docs"].flatten().to_numpy(), pc.list_parent_indices(batch["docs"])
+        shared = (batch[name].take(list_no).to_numpy() for name in ("token", "holders", "weight"))
+        yield from router.send(np.stack([docs, *shared, np.full(len(docs), _ALL_BUCKETS)]), _origin(docs)).to_batches()
 
 
 def _find_holders(postings: np.ndarray, bucket: int, router: Router) -> pa.Table:
-    """Packets of (document, token, holders, weight) for a bucket's own shingles, and a list for each hot one."""
+    """Packets of tokens for a bucket's own shingles, and a list for each hot one."""
     keys, docs = postings[:, np.argsort(postings[0])]
     shingles = keys >> _KIND_BITS
     starts, n_postings = _runs(shingles)
@@ -145,7 +149,8 @@ def _find_holders(postings: np.ndarray, bucket: int, router: Router) -> pa.Table
     wanted = wanted[run_starts(shingles[wanted], docs[wanted])]
     shingles, docs, hot = shingles[wanted], docs[wanted], hot[wanted]
 
-    packets = router.send(np.stack(_merge_by_holders(shingles[~hot], docs[~hot])), bucket)
+    tokens = _merge_by_holders(shingles[~hot], docs[~hot])
+    packets = router.send(np.stack([*tokens, np.full(len(tokens[0]), bucket)]), bucket)
     starts = run_starts(shingles[hot])
     lists = {
         "shingle": shingles[hot][starts],
@@ -160,8 +165,7 @@ def _hot_tokens(lists: DataFrame) -> DataFrame:
     token = F.xxhash64(F.sum(F.col("name").cast("decimal(20, 0)")))
     shingles = lists.groupBy("shingle").agg(token.alias("token"), F.sum(F.size("docs")).alias("holders"))
     tokens = shingles.groupBy("token", "holders").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
-    held = with_group_figures(lists.select("shingle", "docs"), tokens, ["shingle"])
-    return held.select(F.explode("docs"), "token", "holders", "weight").distinct()
+    return with_group_figures(lists.select("shingle", "docs"), tokens, ["shingle"])
 
 
 def _merge_by_holders(shingles: np.ndarray, docs: np.ndarray) -> list[np.ndarray]:
@@ -174,12 +178,14 @@ def _merge_by_holders(shingles: np.ndarray, docs: np.ndarray) -> list[np.ndarray
     return [docs[ranges(starts[first], holders)], *(np.repeat(each, holders) for each in (tokens, holders, weights))]
 
 
-def _assemble_sets(docs: np.ndarray, tokens: np.ndarray, holders: np.ndarray, weights: np.ndarray) -> pa.Table:
-    parts = pa.table({"doc": docs, "holders": holders, "token": tokens, "weight": weights})
-    keys = ["doc", "holders", "token"]
+def _assemble_sets(token_rows: np.ndarray) -> pa.Table:
+    """Add up each document's tokens over the buckets. Repeated rows may have put it on two lists of a hot shingle."""
+    keys = ["doc", "token", "holders"]
+    parts = pa.table(list(token_rows), [*keys, "weight", "bucket"])
+    parts = parts.group_by(parts.column_names, use_threads=False).aggregate([])
     sums = parts.group_by(keys, use_threads=False).aggregate([("weight", "sum")])
-    sums = sums.sort_by([(key, "ascending") for key in keys])
-    docs, holders, tokens, weights = (sums[name].to_numpy() for name in [*keys, "weight_sum"])
+    sums = sums.sort_by([(key, "ascending") for key in ("doc", "holders", "token")])
+    docs, tokens, holders, weights = (sums[name].to_numpy() for name in [*keys, "weight_sum"])
     starts, lengths = _runs(docs)
     before = np.append(0, np.cumsum(weights))
     remaining = np.repeat(before[starts + lengths], lengths) - before[:-1]
