@@ -24,7 +24,6 @@ from caregauge.llm.sentence_spans import remove_repeated_spans
 from caregauge.llm.token_alignment import align_tokens, count_links, tokenize_twice
 from caregauge.llm.tokenizer_files import Tokenizer, read_tokenizer
 from caregauge.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
-from caregauge.llm.words import ascii_lower
 
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -130,11 +129,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in the corpus manifest, and whether its proof holds once a fifth are tampered with."""
-    chosen = _in_fold(0, of=5)
-    docs = read_table(spark, data_dir, "documents").withColumn("tampered", F.when(chosen, ascii_lower(F.col("text"))))
-    manifest = build_manifest(docs, new_leaf=F.when(chosen, leaf_digest(text=F.col("tampered"))))
+def revision_audit(docs: DataFrame) -> DataFrame:
+    """Each document's place in the corpus manifest, and whether its proof holds for its ``revised_text``, if any."""
+    revised = F.col("revised_text")
+    manifest = build_manifest(docs, new_leaf=F.when(revised.isNotNull(), leaf_digest(text=revised)))
     versions = manifest.versions(manifest.leaves).select(*LEAF_ADDRESS, F.col("root").alias("version_root"))
     siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["left"], step["right"])))
     digests = {"proof_sha256": F.sha2(siblings, 256), "proved_root": fold_proof("leaf", "proof")}

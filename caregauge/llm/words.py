@@ -22,11 +22,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def ascii_lower(text: Column) -> Column:
-    """A text with A-Z, and no other letters, in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def plain_words(text: Column) -> Column:
     """The runs of ASCII letters, digits and anything beyond ASCII, with A-Z in lower case. Null has none."""
     breaks = "".join(character for character in map(chr, range(128)) if not character.isalnum())

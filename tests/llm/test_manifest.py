@@ -1,5 +1,5 @@
 import random
-import zlib
+from collections.abc import Callable
 from hashlib import sha256
 
 import pytest
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from caregauge.llm.manifest import LEAF_ADDRESS, Shape, build_manifest, fold_proof, leaf_digest
 from caregauge.llm.persistent_tree import PersistentTree
-from caregauge.llm.queries import manifest_proofs, read_table
+from caregauge.llm.queries import revision_audit
 from caregauge.sources.tables import inline_table
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support import data_dir, tuples
+from tests.support import tuples
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -60,6 +60,15 @@ class PlainManifest:
         return levels_over(subroots, self.fanout)[-1][0]
 
 
+def plain_audit(rows: list[tuple], text_now: Callable[[tuple], str | None]) -> list[tuple]:
+    plain, audited = PlainManifest(rows), []
+    for tree, at, row in plain.addressed():
+        proof = digest(*(left + right for left, right in plain.proof(tree, at)))
+        outcome = plain.rebuilt_root(tree, at, leaf_of((*row[:4], text_now(row)))), text_now(row) == row[4]
+        audited.append((row[0], leaf_of(row), plain.trees[tree][-1][0], plain.root, proof, *outcome))
+    return sorted(audited)
+
+
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     """Sources of sizes around the powers of three, with nulls, repeated rows and ids, and a very long text."""
@@ -103,13 +112,7 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark, rows):
     assert (empty.root, empty.proofs().collect(), empty.versions(empty.leaves).collect()) == (None, [], [])
 
 
-def test_the_query_exposes_exactly_the_tampered_documents(spark):
-    folder, expected = data_dir("sf0.01"), []
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
-    plain = PlainManifest(list(map(tuple, docs.collect())))
-    for tree, at, row in plain.addressed():
-        text = row[4].encode().lower().decode() if zlib.crc32(str(row[0]).encode()) % 5 == 0 else row[4]
-        proof = digest(*(left + right for left, right in plain.proof(tree, at)))
-        folded = plain.rebuilt_root(tree, at, leaf_of((*row[:4], text)))
-        expected.append((row[0], leaf_of(row), plain.trees[tree][-1][0], plain.root, proof, folded, text == row[4]))
-    assert tuples(manifest_proofs(spark, folder)) == sorted(expected)
+def test_an_audit_exposes_exactly_the_revised_documents(spark):
+    rows = [(at, "small" if at % 20 == 0 else "large", "en", 1, f"text {at % 3}") for at in range(300)]
+    docs = inline_table(spark, rows, SCHEMA).withColumn("revised_text", F.when(F.col("doc_id") % 2 == 0, "text 0"))
+    assert tuples(revision_audit(docs)) == plain_audit(rows, lambda row: row[4] if row[0] % 2 else "text 0")
