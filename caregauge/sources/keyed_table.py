@@ -12,10 +12,12 @@ takes one writer at a time.
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -157,8 +159,11 @@ class KeyedTable:
 
     def _last_begun(self) -> int:
         """The number of the last write that was started. Only if its note is absent or torn is the folder listed."""
-        noted = read_note(self.spark, f"{self.folder}/{_LAST_BEGUN}")
-        return int(noted) if len(noted) == _VERSION_DIGITS else max(self._listed_versions(), default=-1)
+        # Reading can fail while the writer is replacing the note.
+        with suppress(Py4JJavaError):
+            if len(noted := read_note(self.spark, f"{self.folder}/{_LAST_BEGUN}")) == _VERSION_DIGITS:
+                return int(noted)
+        return max(self._listed_versions(), default=-1)
 
     def _listed_versions(self) -> list[int]:
         names = [name for name in child_names(self.spark, self.folder) if name[0].isdigit()]

@@ -60,7 +60,10 @@ def test_a_write_that_did_not_finish_is_ignored_even_if_it_tore_its_note(spark,
     with pytest.raises(InterruptedError):
         stored.overwrite(inline_table(spark, [("lost", 0)], SCHEMA))
     assert tuples(stored.read()) == [("a", 1)]
-    (tmp_path / "_LAST_BEGUN").write_text("")
+    # Made-up damage: a note that fails its checksum, and an empty one.
+    for torn in ("000000007", ""):
+        (tmp_path / "_LAST_BEGUN").write_text(torn)
+        assert tuples(stored.read()) == [("a", 1)]
     stored.upsert(inline_table(spark, [("b", 2)], SCHEMA))
     assert tuples(stored.read()) == [("a", 1), ("b", 2)]
 
