@@ -1,6 +1,6 @@
 """Keeping stored tables up to date.
 
-Each merge reads only the stored files that its input touches and writes only its changes, in one step. It can
+Each merge reads only the stored blocks that its input touches and writes only its changes, in one step. It can
 be stopped at any point and run again, and running it twice changes no value.
 """
 

@@ -2,8 +2,9 @@
 
 A table is a stack of *layers*, in which later rows hide earlier ones with the same key. An upsert adds a layer of
 just its own rows. Small layers are merged once they pile up, and so are large ones of similar size, so a row is
-rewritten only a logarithmic number of times. A large layer is sorted into files of bounded size, and the range of
-keys in each file is stored beside them. A reader of some keys opens only the files whose range holds one.
+rewritten only a logarithmic number of times. A large layer is sorted into files of bounded size, whose Parquet row
+groups are numbered *blocks*, and the range of keys in each file and block is stored beside them. A reader of some
+keys reads only the blocks whose range holds one, however widely those keys are scattered.
 
 Each write goes to a new numbered folder, with the list of the layers that then make up the table, and counts only
 once that folder is marked finished. A write that stops half way therefore leaves the table as it was. A table
@@ -14,6 +15,7 @@ import json
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -30,10 +32,16 @@ from caregauge.sources.tables import inline_table
 
 _LAYERS, _LAST_BEGUN = "_LAYERS", "_LAST_BEGUN"
 _VERSION_DIGITS = 9
+_ROW_GROUP_ROWS = "parquet.block.row.count.limit"
+# A scan that wants more blocks than this reads their whole files, so that its filter stays small.
+_MAX_NAMED_BLOCKS = 1 << 15
+
+# For the version of a layer and the path of a file, the numbers of some blocks.
+Blocks = dict[int, dict[str, list[int]]]
 
 
 class Layer(NamedTuple):
-    """The rows of one write, and whether the key ranges of their files are stored."""
+    """The rows of one write, and whether the key ranges of their files and blocks are stored."""
 
     version: int
     n_rows: int
@@ -49,6 +57,7 @@ class KeyedTable:
         keys: In the order in which files are sorted. Put first those that readers look up.
         compact_after: The most small layers that are left unmerged.
         file_rows: The most rows in one sorted file, and in all the small layers together.
+        block_rows: The most rows that finding one key reads from a large layer.
     """
 
     spark: SparkSession
@@ -57,6 +66,7 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 16
     file_rows: int = 1 << 18
+    block_rows: int = 1 << 12
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -75,14 +85,15 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of ``matching``.
 
-        ``matching`` may hold any columns that no upsert alters, and files are skipped by the leading keys among
+        ``matching`` may hold any columns that no upsert alters, and blocks are skipped by the leading keys among
         them. It is read more than once. The result keeps showing this moment's rows after later writes.
         """
-        first, *later = self._paths_to_open(self.layers(), matching) or [[]]
-        oldest = _standing(self._newest([first], matching))
-        if not any(later):
+        layers = self.layers()
+        blocks = self._blocks_to_read(layers, matching)
+        oldest = _standing(self._newest(layers[:1], blocks, matching))
+        if len(layers) <= 1:
             return oldest
-        changes = self._newest(later, matching)
+        changes = self._newest(layers[1:], blocks, matching)
         return join_null_safe(oldest, changes.select(*self.keys), self.keys, "anti").unionByName(_standing(changes))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -111,25 +122,42 @@ class KeyedTable:
     def _path(self, version: int, *below: str) -> str:
         return "/".join([self.folder, f"{version:0{_VERSION_DIGITS}d}", *below])
 
-    def _paths_to_open(self, layers: list[Layer], matching: DataFrame | None) -> list[list[str]]:
-        """For each layer, its folder or those of its files that may hold a matching row."""
-        ranged = [layer.version for layer in layers if layer.has_ranges]
+    def _blocks_to_read(self, layers: list[Layer], matching: DataFrame | None) -> Blocks:
+        """The blocks that may hold a matching row. A layer that is not listed has to be read whole."""
+        ranged = [layer for layer in layers if layer.has_ranges]
         leading = [] if matching is None else list(takewhile(matching.columns.__contains__, self.keys))
-        paths = {layer.version: [self._path(layer.version, "rows")] for layer in layers}
-        if ranged and leading:
-            paths |= {version: [] for version in ranged}
-            ranges = self.spark.read.parquet(*(self._path(version, "ranges") for version in ranged))
-            for version, name in ranges_holding(ranges, matching.select(leading)).collect():
-                paths[version].append(self._path(version, "rows", name))
-        return list(paths.values())
-
-    def _newest(self, paths_by_layer: list[list[str]], matching: DataFrame | None) -> DataFrame:
+        if not (ranged and leading):
+            return {}
+
+        def ranges(name: str) -> DataFrame:
+            return self.spark.read.parquet(*(self._path(layer.version, name) for layer in ranged))
+
+        wanted, blocks = matching.select(leading), ranges("blocks")
+        if sum(layer.n_rows for layer in ranged) > self.file_rows * self.block_rows:
+            # The list of blocks has outgrown a file itself, so the ranges of whole files narrow it down first.
+            names = [row.file_name for row in ranges_holding(ranges("files"), wanted).collect()]
+            blocks = blocks.where(F.col("file_name").isin(names))
+        by_file = ranges_holding(blocks, wanted).groupBy("_version", "file_name").agg(F.collect_list("_block"))
+        held: Blocks = {layer.version: {} for layer in ranged}
+        for version, name, numbers in by_file.collect():
+            held[version][self._path(version, "rows", name)] = numbers
+        return held
+
+    def _newest(self, layers: list[Layer], blocks: Blocks, matching: DataFrame | None) -> DataFrame:
         """The last row of each key in some layers, even if it marks the key as ``_deleted``."""
-        schema = f"{self.schema}, _deleted boolean, _version int"
-        paths = [path for layer_paths in paths_by_layer for path in layer_paths]
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else inline_table(self.spark, [], schema)
+        whole = self._scan([self._path(layer.version, "rows") for layer in layers if layer.version not in blocks])
+        in_part = (self._scan_blocks(blocks[layer.version]) for layer in layers if blocks.get(layer.version))
+        rows = reduce(DataFrame.union, in_part, whole).drop("_block")
         rows = rows if matching is None else join_null_safe(rows, matching, matching.columns, "semi")
-        return last_per_key(rows, self.keys, ["_version"]) if len(paths_by_layer) > 1 else rows
+        return last_per_key(rows, self.keys, ["_version"]) if len(layers) > 1 else rows
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = f"{self.schema}, _deleted boolean, _version int, _block bigint"
+        return self.spark.read.schema(schema).parquet(*paths) if paths else inline_table(self.spark, [], schema)
+
+    def _scan_blocks(self, by_file: dict[str, list[int]]) -> DataFrame:
+        rows, numbers = self._scan(list(by_file)), [str(number) for each in by_file.values() for number in each]
+        return rows.where(f"_block IN ({', '.join(numbers)})") if len(numbers) <= _MAX_NAMED_BLOCKS else rows
 
     def _compact(self, layers: list[Layer]) -> None:
         """Merge the small layers if they are too many or too large, along with those below that are not much larger."""
@@ -139,24 +167,39 @@ class KeyedTable:
             while n_kept and layers[n_kept - 1].n_rows <= 2 * n_rows:
                 n_kept -= 1
                 n_rows += layers[n_kept].n_rows
-            merged = self._newest(self._paths_to_open(layers[n_kept:], None), None)
+            merged = self._newest(layers[n_kept:], {}, None)
             self._commit(merged if n_kept else merged.where(~F.col("_deleted")), layers[:n_kept], sort=True)
 
     def _commit(self, rows: DataFrame, below: list[Layer], sort: bool) -> list[Layer]:
         version = self._last_begun() + 1
         write_note(self.spark, f"{self.folder}/{_LAST_BEGUN}", f"{version:0{_VERSION_DIGITS}d}")
         rows, folder = rows.withColumn("_version", F.lit(version)), self._path(version, "rows")
-        (rows.orderBy(*self.keys) if sort else rows).write.option("maxRecordsPerFile", self.file_rows).parquet(folder)
+        rows = self._in_blocks(rows) if sort else rows
+        sizes = {"maxRecordsPerFile": self.file_rows, _ROW_GROUP_ROWS: self.block_rows}
+        rows.write.options(**sizes).parquet(folder)
         written = self.spark.read.schema(rows.schema).parquet(folder)
         n_rows = written.count()
         layers = [*below, Layer(version, n_rows, has_ranges=sort and 2 * n_rows > self.file_rows)]
         if layers[-1].has_ranges:
-            files = written.withColumn("file_name", F.col("_metadata.file_name"))
-            key_ranges(files, ["_version", "file_name"], self.keys).write.parquet(self._path(version, "ranges"))
+            self._write_ranges(written, version)
         write_note(self.spark, self._path(version, _LAYERS), json.dumps({"keys": list(self.keys), "layers": layers}))
         mark_finished(self.spark, self._path(version))
         return layers
 
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Sort the rows and give each the id of its block's first row. The low 33 bits of an id count a task's rows."""
+        numbered = rows.orderBy(*self.keys).withColumn("_block", F.monotonically_increasing_id())
+        place_in_block = F.col("_block") % 2**33 % self.file_rows % self.block_rows
+        return numbered.withColumn("_block", F.col("_block") - place_in_block)
+
+    def _write_ranges(self, written: DataFrame, version: int) -> None:
+        file = ["_version", "file_name"]
+        blocks = key_ranges(written.withColumn("file_name", F.col("_metadata.file_name")), [*file, "_block"], self.keys)
+        in_groups = blocks.repartition("file_name").sortWithinPartitions("file_name").write
+        in_groups.option(_ROW_GROUP_ROWS, self.block_rows).parquet(self._path(version, "blocks"))
+        files = self.spark.read.schema(blocks.schema).parquet(self._path(version, "blocks")).groupBy(file)
+        files.agg(F.min("low").alias("low"), F.max("high").alias("high")).write.parquet(self._path(version, "files"))
+
     def _last_begun(self) -> int:
         """The number of the last write that was started. Only if its note is absent or torn is the folder listed."""
         # Reading can fail while the writer is replacing the note.

@@ -54,7 +54,7 @@ def start_deliveries(deliveries: DataFrame, output_dir: str, keep_running: bool
     """Keep the newest line of each figure, and quarantine each refused line once. A file is parsed once.
 
     The stored figures are the stream's only state. Each remembers the last batch whose lines it has counted.
-    A batch opens only the stored files whose range of keys holds one of its figures.
+    A batch reads only the stored blocks whose range of keys holds one of its figures.
     """
     figures, refused = (table(deliveries.sparkSession, output_dir) for table in (_delivered_table, _refused_table))
 

@@ -36,6 +36,14 @@ def rows_opened(rows: DataFrame, folder: Path) -> int:
     return rows_in(urlparse(uri).path for uri in rows.inputFiles() if str(folder) in uri)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """The rows that Parquet scans hand on while computing ``rows``. Adaptive execution has to be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @pytest.mark.parametrize("compact_after", (2, 64))
 def test_upserts_and_deletes(spark, tmp_path, compact_after):
     stored = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], compact_after)
@@ -78,7 +86,7 @@ def test_a_table_with_other_keys_or_another_layout_is_refused(spark, tmp_path):
 
 def test_many_upserts_in_small_files_equal_a_dictionary(spark, tmp_path):
     rng, schema, model = random.Random(5), "name string, number int, value int", {}
-    stored = KeyedTable(spark, str(tmp_path), schema, ["name", "number"], compact_after=3, file_rows=8)
+    stored = KeyedTable(spark, str(tmp_path), schema, ["name", "number"], compact_after=3, file_rows=8, block_rows=3)
     keys = [(name, number) for name in (None, "", "a", "é", "😀", "\uffff") for number in (None, *range(20))]
     for n_changes in (100, 5, 6, 1, 1, 1, 1, 12, 3, 40, 9, 2):
         changes = {key: rng.randrange(5) for key in rng.sample(keys, n_changes)}
@@ -105,6 +113,19 @@ def test_the_cost_of_a_change_does_not_grow_with_the_table(spark, tmp_path, monk
     assert tuples(stored.read().where("value = 1"), "id") == tuples(scattered)
 
 
+@pytest.mark.parametrize("n_stored", (20_000, 200_000))
+def test_scattered_keys_read_one_block_each(spark, tmp_path, configure, monkeypatch, n_stored):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], file_rows=2_010, block_rows=50)
+    stored.overwrite(spark.range(n_stored).withColumn("value", F.lit(0)))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    scattered = spark.range(7, n_stored, n_stored // 40)
+    found = stored.read(matching=scattered)
+    assert 40 <= rows_scanned(found) <= 40 * 50 and tuples(found, "id") == tuples(scattered)
+    monkeypatch.setattr("caregauge.sources.keyed_table._MAX_NAMED_BLOCKS", 39)
+    from_whole_files = stored.read(matching=scattered)
+    assert rows_scanned(from_whole_files) > 15_000 and tuples(from_whole_files) == tuples(found)
+
+
 @pytest.mark.parametrize("max_group_rows", ("1", "1000"))
 def test_ranges_hold_their_own_ends_and_may_overlap(spark, configure, max_group_rows):
     configure({MAX_GROUP_ROWS_SETTING: max_group_rows})
