@@ -67,11 +67,13 @@ class Manifest:
         leaves: ``doc_id``, ``source`` and ``leaf`` of each row. Its address is the number of its source's ``tree``
             and its ``position`` among that tree's ``n_members``, both from 0.
         blocks: For each ``tree`` and lowest ``block``, the ``subroot`` and the ``proof`` from the block to the root.
+        block_roots: For each ``tree`` and lowest ``block``, the ``digest`` of the block's own root.
     """
 
     root: str | None
     leaves: DataFrame
     blocks: DataFrame
+    block_roots: DataFrame
     shape: Shape
 
     def proofs(self) -> DataFrame:
@@ -144,7 +146,8 @@ def build_manifest(docs: DataFrame, shape: Shape = Shape(), **carried: Column) -
         F.col("position").alias("tree"), _long(0).alias("block"), F.col("digest").alias("subroot"), "proof"
     )
     blocks = materialize(_descend(source_tiers, above, shape))
-    return Manifest(root.first().digest if n_sources else None, leaves, blocks, shape)
+    block_roots = [*source_tiers, subroots][0].select("tree", F.col("position").alias("block"), "digest")
+    return Manifest(root.first().digest if n_sources else None, leaves, blocks, block_roots, shape)
 
 
 def _long(value: int) -> Column:
