@@ -9,6 +9,10 @@ remains is verified word by word over a stretch of the window's size.
 The corpus is read twice, to count shingles and to probe, and its text is never shuffled. A broadcast bit table of
 bounded size lets through the few positions that may match. It spares work and decides nothing, so the benchmark
 may be of any size.
+
+Many items may share a template. Windows that the same items hold get one name, their *holders*, a 128-bit digest
+of the ids. Only those names travel with the occurrences, so a document meets a template's items once and not once
+for every window and place.
 """
 
 from collections.abc import Sequence
@@ -55,18 +59,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     with a null id marks words but is not listed. Shingles that are equally rare go by their hash, which affects
     no result. Other columns are ignored.
     """
-    uses = materialize(_item_windows(benchmark, overlap.window))
-    shingles = materialize(_window_shingles(uses.select("window").distinct(), overlap.width))
-    widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [overlap.width]
-    positions = _positions(docs, widths)
-
-    frequencies = _sifted(positions, shingles).where("may_match").groupBy("shingle").count()
-    prefixes = materialize(_prefixes(shingles, frequencies, overlap.containment))
-    probes = materialize(_probes(_sifted(positions, prefixes), overlap.window, widths[0]))
-    hits = _verified(probes.where("may_match").join(prefixes, "shingle"))
-
-    findings = _findings(with_group_figures(hits, uses, ["window"]))
-    found = with_group_figures(probes.where("opens_text").select(*_DOCUMENT, "n_words"), findings, _DOCUMENT, "left")
+    search = _search(docs, benchmark, overlap)
+    covered = materialize(_coverage(search.hits))
+    named = search.with_items(covered.select(*_DOCUMENT, F.explode("holders").alias("holders")))
+    items = named.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    findings = with_group_figures(covered.drop("holders"), items, _DOCUMENT)
+    found = with_group_figures(search.texts, findings, _DOCUMENT, "left")
     return found.select(
         "doc_id",
         F.col("n_words").cast("bigint"),
@@ -82,6 +80,61 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
+def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The benchmark's side of :func:`find_contamination`, for scoring a model on the items that it cannot have seen.
+
+    One row per ``item_id``: its distinct ``n_windows``, the ``n_found`` of them that occur, and the ``n_docs`` that
+    hold any. Rows that share an id are one item, null included, and an item without words has zeros. Documents
+    with the same id and text count once.
+    """
+    search = _search(docs, benchmark, overlap)
+    hits = materialize(search.hits.drop("start"))
+    occurring = hits.select("window").distinct().withColumn("occurs", F.lit(True))
+    windows = with_group_figures(search.uses, occurring, ["window"], "left").groupBy("item_id")
+    holding = search.with_items(hits.select(*_DOCUMENT, "holders").distinct()).drop("holders").distinct()
+    items = benchmark.select("item_id").distinct()
+    for figures in (
+        windows.agg(F.count("*").alias("n_windows"), F.count("occurs").alias("n_found")),
+        holding.groupBy("item_id").agg(F.count("*").alias("n_docs")),
+    ):
+        items = with_group_figures(items, figures, ["item_id"], "left")
+    return items.fillna(0, ["n_windows", "n_found", "n_docs"])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The ``texts`` searched, the verified ``hits`` in them, and the ``uses`` of ``windows`` by items."""
+
+    texts: DataFrame
+    hits: DataFrame
+    windows: DataFrame
+    uses: DataFrame
+
+    def with_items(self, rows: DataFrame) -> DataFrame:
+        """A row for each ``item_id`` among a row's ``holders``."""
+        members = with_group_figures(self.uses, self.windows, ["window"]).select("holders", "item_id").distinct()
+        return with_group_figures(rows, members, ["holders"])
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> _Search:
+    uses = materialize(_item_windows(benchmark, overlap.window))
+    halves = (F.sum(F.xxhash64(F.lit(half), "item_id").cast("decimal(20, 0)")).cast("string") for half in (0, 1))
+    windows = uses.groupBy("window").agg(F.md5(F.concat_ws(" ", *halves)).alias("holders"))
+    shingles = materialize(_window_shingles(windows, overlap.width))
+    widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [overlap.width]
+    positions = _positions(docs, widths)
+
+    frequencies = _sifted(positions, shingles).where("may_match").groupBy("shingle").count()
+    prefixes = materialize(_prefixes(shingles, frequencies, overlap.containment))
+    probes = materialize(_probes(_sifted(positions, prefixes), overlap.window, widths[0]))
+    return _Search(
+        texts=probes.where("opens_text").select(*_DOCUMENT, "n_words"),
+        hits=_verified(probes.where("may_match").join(prefixes, "shingle")),
+        windows=shingles.where("offset = 0").select("window", "holders"),
+        uses=uses,
+    )
+
+
 def _shingle(words: str, start: str, longest: int) -> Column:
     """The hash of the ``width`` words from a position on."""
     within = [F.when(F.col("width") > step, F.get(words, F.col(start) + step)) for step in range(longest)]
@@ -153,7 +206,7 @@ def _probes(sifted: DataFrame, window: int, first_width: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
-    """Each ``window`` that does occur, with its ``start`` in the document."""
+    """Each ``window`` that does occur, with its ``holders`` and its ``start`` in the document."""
     size, start, width = F.size("window"), F.col("at") - F.col("offset"), F.col("width")
     long_enough, inside_text = F.col("n_words") >= size, (start >= 0) & (start + size <= F.col("n_words"))
 
@@ -162,19 +215,21 @@ def _verified(candidates: DataFrame) -> DataFrame:
         return F.slice("context", in_context + 1, width) == F.slice("window", offset + 1, width)
 
     n_contained = F.when(long_enough & inside_text, F.size(F.filter(_starts("window", width), in_its_place)))
-    return candidates.where(n_contained >= F.col("needed")).select(*_DOCUMENT, start.alias("start"), "window")
+    occurring = candidates.where(n_contained >= F.col("needed"))
+    return occurring.select(*_DOCUMENT, start.alias("start"), "window", "holders")
 
 
-def _findings(hits: DataFrame) -> DataFrame:
+def _coverage(hits: DataFrame) -> DataFrame:
+    """Each document's ``n_hit`` words, their ``spans``, and the distinct ``holders`` of its windows."""
     occurrence = F.struct("start", (F.col("start") + F.size("window") - 1).alias("last"))
     each_words = F.transform(F.collect_set(occurrence), lambda each: F.sequence(each["start"], each["last"]))
     documents = hits.groupBy(_DOCUMENT).agg(
         F.sort_array(F.array_distinct(F.flatten(each_words))).alias("hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("holders").alias("holders"),
     )
 
     def edges(step: int) -> Column:
         return F.filter("hit", lambda word, index: ~F.get("hit", index + step).eqNullSafe(word + step))
 
     spans = F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
-    return documents.select(*_DOCUMENT, F.size("hit").alias("n_hit"), spans.alias("spans"), "item_ids")
+    return documents.select(*_DOCUMENT, F.size("hit").alias("n_hit"), spans.alias("spans"), "holders")

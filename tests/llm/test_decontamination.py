@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from caregauge.llm.decontamination import Overlap, drop_contaminated, find_contamination
+from caregauge.llm.decontamination import Overlap, drop_contaminated, find_contamination, leaked_items
 from caregauge.sources.tables import inline_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import tuples
@@ -65,6 +65,21 @@ def test_odd_rows_on_both_sides(spark):
     assert tuples(drop_contaminated(docs, benchmark), "doc_id", "words") == [(4, "clash")]
 
 
+def test_a_template_of_many_items_that_a_document_repeats(spark):
+    """Pairing every occurrence of a window with every item would take 10^9 rows."""
+    template = " ".join(f"word{at}" for at in range(59))
+    benchmark = inline_table(spark, [(at, f"{template} question{at}") for at in range(5_000)], ITEMS)
+    found = find_contamination(documents(spark, [f"{template} gap " * 4_000, "word0 question7"]), benchmark)
+    assert tuples(found, "doc_id", "n_hit", "item_ids") == [(0, 59 * 4_000, list(range(5_000))), (1, 0, [])]
+
+
+def test_leaked_items_count_their_windows_and_documents(spark):
+    items = [(1, "a b c d e"), (2, "A b c, x"), (2, "p q"), (3, "y z y"), (4, "?"), (5, None), (None, "d e")]
+    docs = documents(spark, ["a b c a b c d", "a b c a b c d", "a b c", "p q d e", None], [1, 1, None, 2, 3])
+    leaked = leaked_items(docs, with_clashes(inline_table(spark, items, ITEMS), "n_docs holders"), Overlap(3, 2))
+    assert tuples(leaked) == [(None, 1, 1, 1), (1, 3, 2, 2), (2, 3, 2, 3), (3, 1, 0, 0), (4, 0, 0, 0), (5, 0, 0, 0)]
+
+
 def test_empty_tables_and_a_plan_without_python(spark):
     clean = find_contamination(documents(spark, ["a b"]), inline_table(spark, [], ITEMS))
     assert tuples(clean) == [(0, 2, 0, [], [], False)]
