@@ -10,7 +10,7 @@ two vocabularies, whatever the size of the corpus, and so is the table that goes
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from caregauge.llm.batches import cut_bytes, flat_bytes, in_small_batches, offsets_of, slices, strings
 from caregauge.llm.perfect_hash import PerfectHash
 from caregauge.llm.token_cache import TokenCache
-from caregauge.llm.tokenizer_files import Tokenizer
+from caregauge.llm.tokenizer_files import Encoder, Tokenizer
 from caregauge.sources.folders import materialize
 
 _ID_BITS = 32
 _VECTORS_PER_SUM = 16
-_CACHE_BYTES, _CHUNKS_AT_ONCE = 48 << 20, 1024
+_CACHE_BYTES, _WORDS_PER_RUN, _TEXTS_AT_ONCE = 48 << 20, 16, 256
 _SEPARATORS = _NEXT_TOKEN, _NEXT_SIDE, _NEXT_GROUP, _TEXT_END = ",", "|", ";", ""
 # First bytes of characters that are certainly no white space.
 _OPENS_WORD = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
@@ -130,15 +130,15 @@ def _id_type(vocabulary_size: int) -> np.dtype:
 def _encode(
     batches: Iterator[pa.RecordBatch], tokenizers: tuple[Tokenizer, ...], tokens: list[pa.Array], by_words: bool
 ) -> Iterator[pa.RecordBatch]:
-    cache = TokenCache(*(partial(_encode_chunks, each.encoder()) for each in tokenizers), max_bytes=_CACHE_BYTES)
+    encoders = (partial(_encode_chunks, each.encoder(), own, by_words) for each, own in zip(tokenizers, tokens))
+    cache = TokenCache(*encoders, max_bytes=_CACHE_BYTES)
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes=1 << 22)):
         data, offsets = flat_bytes(part["text"])
         sides = cache.encode(data, _chunk_offsets(data, offsets, by_words), offsets)
         texts, packed, faithful = cut_bytes(data, offsets), [], True
         for ids, own_tokens in zip(sides, tokens):
-            spelled, token_offsets = flat_bytes(own_tokens.take(ids.values))
             id_offsets, id_type = ids.offsets.to_numpy(), _id_type(len(own_tokens))
-            faithful = pc.and_(faithful, pc.equal(cut_bytes(spelled, token_offsets[id_offsets]), texts))
+            faithful = pc.and_(faithful, _spells(ids, own_tokens, texts))
             packed.append(cut_bytes(ids.values.to_numpy().astype(id_type), id_offsets * id_type.itemsize))
         kept = [pc.if_else(faithful, each.cast(pa.binary()), b"") for each in packed]
         yield pa.record_batch([part["doc_id"], *kept], ["doc_id", "a", "b"])
@@ -153,9 +153,32 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray, by_words: bool) -
     return np.flatnonzero(is_cut)
 
 
-def _encode_chunks(encode: Callable[[list[str]], list[list[int]]], chunks: pa.LargeBinaryArray) -> pa.ListArray:
-    texts, id_lists = strings(chunks.cast(pa.large_string())), pa.list_(pa.int32())
-    parts = (encode(texts[first : first + _CHUNKS_AT_ONCE]) for first in range(0, len(texts), _CHUNKS_AT_ONCE))
+def _spells(ids: pa.ListArray, tokens: pa.Array, texts: pa.LargeBinaryArray) -> pa.BooleanArray:
+    spelled, token_offsets = flat_bytes(tokens.take(ids.values))
+    return pc.equal(cut_bytes(spelled, token_offsets[ids.offsets.to_numpy()]), texts)
+
+
+def _encode_chunks(encode: Encoder, tokens: pa.Array, by_words: bool, chunks: pa.LargeBinaryArray) -> pa.ListArray:
+    """The ids of each chunk. Tokenizers have a high cost per text, so words are encoded in runs.
+
+    A run's ids are cut apart where its words end. If they do not spell the run, its words are encoded alone.
+    """
+    data, offsets = flat_bytes(chunks)
+    may_join = np.isin(offsets, _chunk_offsets(data, offsets[:0], by_words))
+    firsts = np.flatnonzero(~may_join | (np.arange(len(offsets)) % _WORDS_PER_RUN == 0))
+    runs = cut_bytes(data, offsets[firsts])
+    run_ids = _encode_texts(encode, runs)
+    faithful = _spells(run_ids, tokens, runs).to_numpy(zero_copy_only=False)
+    ids, alone = run_ids.filter(faithful).flatten(), np.repeat(~faithful, np.diff(firsts))
+    token_offsets = offsets_of(pc.binary_length(tokens).take(ids).to_numpy())
+    cuts = np.searchsorted(token_offsets, offsets_of(np.diff(offsets)[~alone])).astype(np.int32)
+    both = pa.concat_arrays([pa.ListArray.from_arrays(cuts, ids), _encode_texts(encode, chunks.filter(alone))])
+    return both.take(np.argsort(np.argsort(alone, kind="stable")))
+
+
+def _encode_texts(encode: Encoder, encoded: pa.LargeBinaryArray) -> pa.ListArray:
+    texts, id_lists = strings(encoded.cast(pa.large_string())), pa.list_(pa.int32())
+    parts = (encode(texts[first : first + _TEXTS_AT_ONCE]) for first in range(0, len(texts), _TEXTS_AT_ONCE))
     return pa.chunked_array([pa.array(ids, id_lists) for ids in parts], id_lists).combine_chunks()
 
 

@@ -10,6 +10,8 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
+Encoder = Callable[[list[str]], list[list[int]]]
+
 
 class Tokenizer(Protocol):
     """What a task needs to use a tokenizer. It travels with the job, so executors need no copy of its file."""
@@ -17,7 +19,7 @@ class Tokenizer(Protocol):
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
 
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
+    def encoder(self) -> Encoder:
         """A function from texts that start with a space to their ids, on one core. No string in them is special."""
 
 
@@ -35,7 +37,7 @@ class ByteLevelTokenizer:
         entries = map(loaded.id_to_token, range(loaded.get_vocab_size()))
         return [entry.translate(stand_ins).encode("latin-1", "replace") for entry in entries]
 
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
+    def encoder(self) -> Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         loaded = tokenizers.Tokenizer.from_buffer(self.definition)
         loaded.encode_special_tokens = True
@@ -55,7 +57,7 @@ class PieceTokenizer:
             for piece in map(loaded.id_to_piece, range(len(loaded)))
         ]
 
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
+    def encoder(self) -> Encoder:
         loaded = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         return lambda texts: loaded.encode([text[1:] for text in texts], num_threads=1)
 

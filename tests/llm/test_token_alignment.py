@@ -78,6 +78,7 @@ def test_equals_brute_force_with_a_deep_sum_and_a_small_cache(spark, monkeypatch
     pieces = [*"ab e'\n\t.-9é语😀ก\xa0\x1c\x85\u3000\u0301ｆ", "  ", " ", "'ll", " the", " при", "<|endoftext|>", "<s>"]
     texts = [*ODD_TEXTS, " ", " " * 99, "low ▁ line", "<0x41> <unk>", prose(rng, 2_000)]
     texts += ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(2_000)]
+    texts += [f"word{at} {'un▁spelled' if at % 3 else 'spelled'}{at} last{at}" for at in range(60)]
     tokenized = tokenize_twice(with_clashes(documents(spark, texts), "a b groups count"), *pair)
     expected = brute_force(dict(enumerate(map(groups_of, texts))))
     assert tuples(align_tokens(tokenized, count_links(tokenized))) == expected
