@@ -1,5 +1,6 @@
 """Published tokenizers behind one interface: the bytes of each token, and the ids of a space followed by a text."""
 
+import json
 import os
 import re
 from collections.abc import Callable
@@ -7,9 +8,12 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
+from caregauge.llm.bpe import SPLIT_PATTERN
+
 Encoder = Callable[[list[str]], list[list[int]]]
 
 
@@ -38,11 +42,24 @@ class ByteLevelTokenizer:
         return [entry.translate(stand_ins).encode("latin-1", "replace") for entry in entries]
 
     def encoder(self) -> Encoder:
+        if n_ranks := self._count_ranks():
+            ranks = {token: rank for rank, token in enumerate(self.token_bytes()[:n_ranks])}
+            by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            return lambda texts: list(map(by_rank.encode_ordinary, texts))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         loaded = tokenizers.Tokenizer.from_buffer(self.definition)
         loaded.encode_special_tokens = True
         return lambda texts: [each.ids for each in loaded.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _count_ranks(self) -> int:
+        """The number of ordinary tokens if splitting is standard and ids follow the merges as ranks do; else 0."""
+        definition = json.loads(self.definition)
+        model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+        standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        plain = not definition["normalizer"] and all(token["special"] for token in definition["added_tokens"])
+        made = [model["vocab"].get("".join(merge).replace(" ", "")) for merge in model["merges"]]
+        return 256 + len(made) if standard and plain and made == list(range(256, 256 + len(made))) else 0
+
 
 @dataclass(frozen=True)
 class PieceTokenizer:
