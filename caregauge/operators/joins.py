@@ -34,8 +34,9 @@ def fan_out_join(owners: DataFrame, owner_id: str, rows: DataFrame, keys: Sequen
 
     Adaptive execution splits a join by the size of its inputs, not by how they multiply. Here each key gets a salt
     for every ``share`` owners, and its rows are copied for each salt, which costs a ``share``-th of the output.
+    Owners, rows and salts all grow with the input, so none of them is broadcast.
     """
-    salts = owners.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
+    salts = never_broadcast(owners.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts")))
     salted = with_group_figures(owners, salts, keys).withColumn("_salt", F.pmod(F.xxhash64(owner_id), "_salts"))
     copied = with_group_figures(rows, salts, keys).withColumn("_salt", _each_below(F.col("_salts")))
     return salted.drop("_salts").join(never_broadcast(copied.drop("_salts")), [*keys, "_salt"]).drop("_salt")

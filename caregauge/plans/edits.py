@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import parse_number
+from caregauge.operators.joins import never_broadcast
 from caregauge.plans.sheets import GOAL, GOAL_NAME, NUMBER_COLUMNS, SHEET_COLUMNS, open_sheets, sheet_views
 
 SESSION_GOAL = ("session_id", *GOAL)
@@ -69,9 +70,10 @@ def locate_edits(dashboard: Dashboard) -> DataFrame:
     """Translate positions into a sheet row and a column name, which are null where they point at nothing."""
     addresses = ["county_id", "view_filter", "view_row"]
     typed = dashboard.edits.withColumn("new_value", parse_number(F.col("raw_value")))
+    # Sheets repeat a few long names, so files that look small enough to broadcast can hold millions of rows.
     return (
-        typed.join(dashboard.sessions.select("session_id", "county_id"), "session_id", "left")
-        .join(dashboard.views.select(*addresses, "kpi_id", *GOAL_NAME), addresses, "left")
+        typed.join(never_broadcast(dashboard.sessions.select("session_id", "county_id")), "session_id", "left")
+        .join(never_broadcast(dashboard.views.select(*addresses, "kpi_id", *GOAL_NAME)), addresses, "left")
         .select(
             "edit_id",
             "session_id",

@@ -135,3 +135,10 @@ def test_a_batch_of_edits_reads_only_the_sheets_of_its_counties(spark, configure
     dashboard = Dashboard.open(table(spark, "kpi_rows", counties), table(spark, "dashboard_sessions", counties), edits)
     of_batch, _ = scorecard._narrowed(scorecard._with_stored_views(dashboard), edits)
     assert all("EqualTo(county_id,5)" in executed_plan(rows) for rows in (of_batch.views, of_batch.sheets))
+
+
+@pytest.mark.parametrize("name", ("published_scorecard", "session_sheets"))
+def test_sheets_and_sessions_are_not_broadcast_however_small_their_files(spark, awkward_dir, capsys, name):
+    all_queries()[name](spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
