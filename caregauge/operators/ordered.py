@@ -100,30 +100,38 @@ def in_order(
     return rows.withColumns({name: spec.within_block(spec.value, window) for name, spec in columns.items()})
 
 
-def _cut_into_blocks(sorted_rows: DataFrame) -> DataFrame:
-    """Add ``_row``, which rises with the order, and ``_block``. The number of blocks does not grow with the rows."""
+def _unused_name(name: str, taken: Sequence[str]) -> str:
+    """A name for a working column that replaces none of the caller's. Spark ignores case in names."""
+    return _unused_name(f"_{name}", taken) if name.lower() in map(str.lower, taken) else name
+
+
+def _cut_into_blocks(sorted_rows: DataFrame, row: str, block: str) -> DataFrame:
+    """Add ``row``, which rises with the order, and ``block``. The number of blocks does not grow with the rows."""
     # Range bounds come from a sample, so the sorted rows are stored to give every reader the same blocks.
-    stored = materialize(sorted_rows.withColumn("_row", F.monotonically_increasing_id()))
+    stored = materialize(sorted_rows.withColumn(row, F.monotonically_increasing_id()))
     n_tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = (stored.count() // (n_tasks * _BLOCKS_PER_TASK)).bit_length()
-    return stored.withColumn("_block", F.shiftright("_row", block_bits))
+    return stored.withColumn(block, F.shiftright(row, block_bits))
 
 
 def _in_blocks(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
 ) -> DataFrame:
-    blocks = _cut_into_blocks(rows.orderBy(*by, *order))
-    summaries = blocks.groupBy(*by, "_block").agg(
-        *(spec.block_summary(spec.value, F.col("_row")).alias(name) for name, spec in columns.items())
+    taken = [*rows.columns, *columns]
+    row, block = _unused_name("_row", taken), _unused_name("_block", taken)
+    carry = {name: _unused_name(f"_carried_{name}", taken) for name in columns}
+    blocks = _cut_into_blocks(rows.orderBy(*by, *order), row, block)
+    summaries = blocks.groupBy(*by, block).agg(
+        *(spec.block_summary(spec.value, F.col(row)).alias(name) for name, spec in columns.items())
     )
-    by_block = Window.partitionBy(*by).orderBy("_block")
-    carried = {f"_carried_{name}": spec.across_blocks(F.col(name), by_block) for name, spec in columns.items()}
+    by_block = Window.partitionBy(*by).orderBy(block)
+    carried = {carry[name]: spec.across_blocks(F.col(name), by_block) for name, spec in columns.items()}
     # Only the first and the last group of a block can go on in another: at most two rows per block.
     crossings = summaries.withColumns(carried).drop(*columns).dropna("all", subset=list(carried))
-    window = Window.partitionBy(*by, "_block").orderBy("_row")
+    window = Window.partitionBy(*by, block).orderBy(row)
     pieced = {
-        name: spec.combine(spec.within_block(spec.value, window), F.col(f"_carried_{name}"))
+        name: spec.combine(spec.within_block(spec.value, window), F.col(carry[name]))
         for name, spec in columns.items()
     }
-    joined = join_null_safe(blocks, F.broadcast(crossings), [*by, "_block"], "left")
-    return joined.withColumns(pieced).drop("_block", "_row", *carried)
+    joined = join_null_safe(blocks, F.broadcast(crossings), [*by, block], "left")
+    return joined.withColumns(pieced).drop(block, row, *carried)

@@ -71,6 +71,14 @@ def test_running_columns(spark, configure, split, tasks):
     assert tuples(result, "n", "place", "last_rare", "following") == sorted(expected)
 
 
+@pytest.mark.parametrize("split", (False, True))
+def test_running_columns_leave_all_other_columns_as_they_are(spark, split):
+    rows = spark.range(40).withColumns(dict.fromkeys(("_block", "__block", "_ROW", "_carried_place"), -F.col("id")))
+    result = ordered.in_order(rows, [], ["_block"], split=split, place=ordered.position())
+    assert result.columns == [*rows.columns, "place"]
+    assert tuples(result) == [(n, -n, -n, -n, -n, 40 - n) for n in range(40)]
+
+
 def test_a_large_group_is_noticed(spark):
     rows = spark.range(900_000).withColumn("key", F.greatest("id", F.lit(300_000)))
     assert ordered.has_large_group(rows, ["key"])
