@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.operators.cell_edits import last_edits, with_later_edits
-from caregauge.operators.joins import with_group_figures
+from caregauge.operators.joins import broadcast_only_if_few, with_group_figures
 from caregauge.operators.ordered import in_order, position
 from caregauge.plans.benchmarks import AVERAGES
 from caregauge.plans.deliveries import delivery_lines, newer_figures, newest_figures, with_change_types
@@ -77,6 +77,7 @@ def merge_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
     """:func:`merge_deliveries` for deliveries that are already parsed into lines."""
     delivered = materialize(newest_figures(lines))
     stored = table.read(matching=delivered.select(*FIGURE))
+    delivered = broadcast_only_if_few(delivered, delivered.count())
     taken = table.upsert(newer_figures(stored, delivered), notes=["change_type"])
     return with_change_types(table.read(), delivered, taken)
 

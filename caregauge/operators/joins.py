@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_ROWS = 100_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys that also match when both are null, keeping one copy of each key."""
@@ -55,6 +57,11 @@ def never_broadcast(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def broadcast_only_if_few(side: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`never_broadcast` for many rows. Spark sizes stored rows by their files, where repeated text is tiny."""
+    return side if n_rows <= _MAX_BROADCAST_ROWS else never_broadcast(side)
+
+
 def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """Set tables side by side: ``inner`` keeps the keys that all have, ``full`` those that any has."""
     if null_safe:

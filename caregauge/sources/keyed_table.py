@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caregauge.operators.joins import join_null_safe
+from caregauge.operators.joins import broadcast_only_if_few, join_null_safe
 from caregauge.operators.key_ranges import key_ranges, ranges_holding
 from caregauge.operators.picks import last_per_key
 from caregauge.sources.folders import child_names, is_finished, mark_finished, read_note, write_note
@@ -90,11 +90,14 @@ class KeyedTable:
         """
         layers = self.layers()
         blocks = self._blocks_to_read(layers, matching)
+        if layers and matching is not None:
+            matching = broadcast_only_if_few(matching, matching.count())
         oldest = _standing(self._newest(layers[:1], blocks, matching))
         if len(layers) <= 1:
             return oldest
         changes = self._newest(layers[1:], blocks, matching)
-        return join_null_safe(oldest, changes.select(*self.keys), self.keys, "anti").unionByName(_standing(changes))
+        changed = broadcast_only_if_few(changes.select(*self.keys), sum(layer.n_rows for layer in layers[1:]))
+        return join_null_safe(oldest, changed, self.keys, "anti").unionByName(_standing(changes))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

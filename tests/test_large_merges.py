@@ -3,11 +3,14 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from caregauge.jobs import merge
 from caregauge.operators.ordered import MAX_GROUP_ROWS_SETTING
+from caregauge.plans.deliveries import delivery_lines
 from caregauge.queries.listing import all_queries
 from caregauge.sources.keyed_table import KeyedTable
-from tests.builders import at, write_tables
+from tests.builders import at, table, write_tables
 from tests.support import tuples
 
 PLACES = ("Ashby", "Birch", "Cedar")
@@ -38,3 +41,28 @@ def test_a_benchmark_release_takes_in_corrections(run):
         county_places=[{}],
     )
     assert tuples(released, "local_avg", "state_avg", "n_figures", "n_delivered") == [(40, 20, 1, 1)]
+
+
+def test_deliveries_are_merged_into_the_stored_observations(run):
+    merged = run(
+        "observation_upsert",
+        place_observations=[{"place_name": place, "data_value": 10.0} for place in PLACES],
+        observation_files=[delivery(1, 40, "Ashby", "Dale"), delivery(0, 50, "Birch")],
+    )
+    assert tuples(merged, "place_name", "data_value", "change_type") == [
+        ("Ashby", 40, "updated"),
+        ("Birch", 10, "stale"),
+        ("Cedar", 10, "kept"),
+        ("Dale", 40, "inserted"),
+    ]
+
+
+def test_many_delivered_figures_in_small_files_are_not_broadcast(spark, tmp_path, capsys):
+    stored = merge.observation_table(spark, str(tmp_path))
+    merge.store_observations(stored, table(spark, "place_observations", [{}]))
+    line = delivery_lines(table(spark, "observation_files", [delivery(1, 40, "Ashby")]))
+    lines = line.withColumn("place_name", F.explode(F.sequence(F.lit(1), F.lit(110_000)).cast("array<string>")))
+    merged = merge.merge_lines(stored, lines)
+    merged.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert tuples(merged.groupBy("change_type").count()) == [("inserted", 110_000), ("kept", 1)]
