@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from caregauge.jobs import merge
 from caregauge.operators.ordered import MAX_GROUP_ROWS_SETTING
 from caregauge.plans.deliveries import delivery_lines
+from caregauge.queries import reports, reports_sql
 from caregauge.queries.listing import all_queries
 from caregauge.sources.keyed_table import KeyedTable
 from tests.builders import at, table, write_tables
-from tests.support import tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 PLACES = ("Ashby", "Birch", "Cedar")
 
@@ -66,3 +67,9 @@ def test_many_delivered_figures_in_small_files_are_not_broadcast(spark, tmp_path
     merged.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert tuples(merged.groupBy("change_type").count()) == [("inserted", 110_000), ("kept", 1)]
+
+
+@pytest.mark.usefixtures("run")
+def test_later_downloads_update_the_stored_profile(spark, awkward_dir):
+    expected = run_sql(awkward_dir, reports_sql.BAND_PROFILE_UPDATE)
+    assert_same_rows(reports.band_profile_update(spark, awkward_dir), expected)
