@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caregauge.jobs import merge
 from caregauge.operators.ordered import MAX_GROUP_ROWS_SETTING
 from caregauge.plans.deliveries import delivery_lines
-from caregauge.queries import reports, reports_sql
+from caregauge.queries import reports, reports_sql, streams, streams_sql
 from caregauge.queries.listing import all_queries
 from caregauge.sources.keyed_table import KeyedTable
 from tests.builders import at, table, write_tables
@@ -73,3 +73,9 @@ def test_many_delivered_figures_in_small_files_are_not_broadcast(spark, tmp_path
 def test_later_downloads_update_the_stored_profile(spark, awkward_dir):
     expected = run_sql(awkward_dir, reports_sql.BAND_PROFILE_UPDATE)
     assert_same_rows(reports.band_profile_update(spark, awkward_dir), expected)
+
+
+@pytest.mark.usefixtures("run")
+def test_batches_of_downloads_build_up_the_profile(spark, awkward_dir):
+    expected = run_sql(awkward_dir, streams_sql.STREAM_BAND_PROFILE)
+    assert_same_rows(streams.stream_band_profile(spark, awkward_dir), expected)
