@@ -79,3 +79,9 @@ def test_later_downloads_update_the_stored_profile(spark, awkward_dir):
 def test_batches_of_downloads_build_up_the_profile(spark, awkward_dir):
     expected = run_sql(awkward_dir, streams_sql.STREAM_BAND_PROFILE)
     assert_same_rows(streams.stream_band_profile(spark, awkward_dir), expected)
+
+
+def test_batches_of_deliveries_keep_the_newest_line_and_count_all(run):
+    places = (*PLACES, "Dale", "Elm")
+    figures = run("stream_deliveries", observation_files=[delivery(minute, minute, *places) for minute in (2, 3, 1)])
+    assert tuples(figures, "place_name", "data_value", "n_lines") == [(place, 3, 3) for place in places]
