@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, gap_status, gap_to_target
 from caregauge.operators.cell_edits import edit_of, edited_value
 from caregauge.operators.intervals import disagreeing_overlaps
-from caregauge.operators.joins import with_group_figures
+from caregauge.operators.joins import never_broadcast, with_group_figures
 from caregauge.operators.ordered import in_order, last_before, next_after, position
 from caregauge.operators.picks import first_per_key
 from caregauge.plans.edits import SESSION_GOAL, SESSION_ORDER, SHARED_ORDER, Dashboard, applied_edits
@@ -82,7 +82,7 @@ def status_steps(edits: DataFrame, sheets: DataFrame, thresholds: Thresholds = D
     history = in_order(edits, SESSION_GOAL, SESSION_ORDER, **earlier)
     before = [edited_value(F.col(f"earlier_{name}"), F.col(name)) for name in SCORED_COLUMNS]
     after = [edited_value(own[name], value) for name, value in zip(SCORED_COLUMNS, before)]
-    return history.join(sheets, list(GOAL)).select(
+    return history.join(never_broadcast(sheets), list(GOAL)).select(
         *edits.columns,
         "kpi_id",
         gap_status(*before, thresholds).alias("old_status"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caregauge.functions.goals import DEFAULT_THRESHOLDS, Thresholds, percent_of_target
 from caregauge.operators.cell_edits import keep_later_edits, last_edits, with_edited_values
-from caregauge.operators.joins import with_group_figures
+from caregauge.operators.joins import never_broadcast, with_group_figures
 from caregauge.operators.partitions import among_values_of, in_range_of
 from caregauge.operators.picks import last_per_key
 from caregauge.plans.edit_history import status_steps
@@ -97,7 +97,7 @@ def _edits_to_replay(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     column's last edit matters. An arrival may be among the earlier edits too, so a retry does no harm.
     """
     history = arrived.withColumn("seen_before", F.lit(False)).union(earlier.withColumn("seen_before", F.lit(True)))
-    starts = arrived.groupBy(*SESSION_GOAL).agg(F.min("edit_id").alias("first_arrived"))
+    starts = never_broadcast(arrived.groupBy(*SESSION_GOAL).agg(F.min("edit_id").alias("first_arrived")))
     to_replay = F.when(F.col("edit_id") >= F.col("first_arrived"), F.col("edit_id"))
     reached = with_group_figures(history, starts, SESSION_GOAL).withColumn("to_replay", to_replay)
     return last_per_key(reached, [*SESSION_GOAL, "column_name", "to_replay"], ["edit_id", "seen_before"])

@@ -85,3 +85,11 @@ def test_batches_of_deliveries_keep_the_newest_line_and_count_all(run):
     places = (*PLACES, "Dale", "Elm")
     figures = run("stream_deliveries", observation_files=[delivery(minute, minute, *places) for minute in (2, 3, 1)])
     assert tuples(figures, "place_name", "data_value", "n_lines") == [(place, 3, 3) for place in places]
+
+
+def test_batches_of_edits_raise_an_alert_for_each_change_of_status(run):
+    edits = [{"edit_id": edit_id, "raw_value": "50" if edit_id % 2 else "0"} for edit_id in range(9, 0, -1)]
+    alerts = run("stream_status_alerts", kpi_rows=[{"progress": 0.0}], dashboard_sessions=[{}], cell_edits=edits)
+    assert tuples(alerts, "edit_id", "old_status", "new_status") == [
+        (edit_id, "danger", "success") if edit_id % 2 else (edit_id, "success", "danger") for edit_id in range(1, 10)
+    ]
