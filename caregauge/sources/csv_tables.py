@@ -38,16 +38,20 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# A file whose text may hold line breaks cannot be split, so its size is what one task has to read.
+_FILE_ROWS = 250_000
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, order_by: Sequence[str] = ()) -> str:
     """Write the folder ``output_dir/name``, replacing an earlier one, and return its path.
 
-    With ``order_by``, reading the part files in name order gives the rows in that order.
+    No part file holds more than 250,000 rows. With ``order_by``, reading the files in name order gives the rows
+    in that order.
     """
     folder = f"{output_dir}/{name}"
     ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.write.options(**_DIALECT, **_LOSSLESS).csv(folder, mode="overwrite", lineSep="\n")
+    writer = ordered.write.options(**_DIALECT, **_LOSSLESS, maxRecordsPerFile=_FILE_ROWS)
+    writer.csv(folder, mode="overwrite", lineSep="\n")
     return folder
 
 

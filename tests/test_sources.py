@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from caregauge.plans.benchmarks import Area, area_table
 from caregauge.plans.deliveries import delivery_lines
@@ -62,6 +63,14 @@ def test_a_rewrite_replaces_only_its_own_folder_and_keeps_order(spark, tmp_path,
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_large_export_is_cut_into_headed_files_that_keep_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    folder = write_csv(spark.range(599_999, -1, -1, 1), str(tmp_path), "ids", ["id"])
+    parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+    assert all(header == "id" and len(lines) <= 250_000 for header, *lines in parts)
+    assert [int(line) for _, *lines in parts for line in lines] == list(range(600_000))
+
+
 def test_a_header_that_differs_from_the_declared_schema_fails(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("value,key\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):
