@@ -5,14 +5,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregauge.operators.ordered import has_large_group
+from caregauge.operators.partitions import in_bounded_ranges
 from caregauge.plans.deliveries import delivery_lines
 from caregauge.plans.exports import tidy_cells, validate_exports
 from caregauge.plans.name_repair import name_repairs, renamed_observations, repaired_observations
-from caregauge.plans.observations import current_observations, lacks_key
+from caregauge.plans.observations import FIGURE, current_observations, lacks_key
 from caregauge.plans.uploads import upload_lines
 from caregauge.sources.folders import write_table
 from caregauge.sources.raw_files import RawFiles
 
+_MEASURE_FIRST = ("measure_name", *(name for name in FIGURE if name != "measure_name"))
+
 
 class MissingSection(ValueError):
     """Some exports lack the section that their recipe reads."""
@@ -53,10 +57,15 @@ def store_current_observations(observations: DataFrame, output_dir: str) -> Load
     """Write ``current_observations``, with a folder for each measure, and ``unkeyed_observations``.
 
     A folder is named by a hash, because a measure name can be empty or too long for a file system. Rows are
-    gathered by measure first, or every task would write a file into every folder; Spark splits a large measure.
+    gathered by measure first, or every task would write a file into every folder; a large measure is split.
+    The same shuffle brings each figure's versions together. Only if a figure has too many for one task are they
+    reduced beforehand, at the cost of two more shuffles.
     """
-    current = current_observations(observations).withColumn("measure_id", F.xxhash64("measure_name"))
-    current = current.hint("rebalance", "measure_id")
+    if has_large_group(observations.where(~lacks_key()), FIGURE):
+        current = current_observations(observations).hint("rebalance", "measure_name")
+    else:
+        current = current_observations(in_bounded_ranges(observations, _MEASURE_FIRST))
+    current = current.withColumn("measure_id", F.xxhash64("measure_name"))
     return Load(
         write_table(current, output_dir, "current_observations", ("measure_id",)).drop("measure_id"),
         write_table(observations.where(lacks_key()), output_dir, "unkeyed_observations"),

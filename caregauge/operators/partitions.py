@@ -1,8 +1,13 @@
 """Reading no more of a table than is needed, on as many cores as there are."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 500_000
+
 
 def in_range_of(rows: DataFrame, column: str) -> Column:
     """A filter for the range that a column spans in ``rows``.
@@ -31,3 +36,14 @@ def use_all_cores(scanned: DataFrame, unique_key: str) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores, unique_key) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def in_bounded_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows into ranges of their keys. The number of ranges grows with the table, and their size does not.
+
+    Aggregates by these keys then need no shuffle of their own, and no task holds a whole scan split, whose stored
+    bytes say little about its rows. The rows of one key stay together, so no key should have very many.
+    """
+    n_rows, n_tasks = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // _MIN_TASK_ROWS, n_tasks), 1)
+    return rows.repartitionByRange(n_ranges, *keys)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregauge.jobs import ingest
 from caregauge.jobs.publish import county_averages
 from caregauge.operators.joins import fan_out_join, with_group_figures
+from caregauge.operators.ordered import MAX_GROUP_ROWS_SETTING
 from caregauge.operators.partitions import among_values_of, in_range_of
 from caregauge.plans.deliveries import delivery_lines, newest_figures
 from caregauge.plans.edits import Dashboard
@@ -20,6 +22,7 @@ from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables, inline_table
 from caregauge.streaming import scorecard
 from tests.builders import table
+from tests.support import tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -142,3 +145,21 @@ def test_sheets_and_sessions_are_not_broadcast_however_small_their_files(spark,
     all_queries()[name](spark, awkward_dir).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def repeated_versions(spark, n_places: int) -> DataFrame:
+    """Two versions of one figure for each place, both of them loaded twice."""
+    obs_id = F.col("id") % (2 * n_places)
+    ids = spark.range(4 * n_places).select(obs_id, (obs_id % n_places).cast("string")).toDF("obs_id", "place_name")
+    return ids.crossJoin(table(spark, "place_observations", [{}]).drop(*ids.columns))
+
+
+@pytest.mark.parametrize(("max_group_rows", "n_shuffles"), (("1000", 1), ("3", 3)))
+def test_observations_are_stored_with_one_shuffle_unless_a_figure_is_hot(
+    spark, tmp_path, configure, monkeypatch, executed_plan, max_group_rows, n_shuffles
+):
+    configure({MAX_GROUP_ROWS_SETTING: max_group_rows})
+    monkeypatch.setattr(ingest, "write_table", lambda rows, *_: rows)
+    current = ingest.store_current_observations(repeated_versions(spark, 6_000), str(tmp_path)).accepted
+    assert len(re.findall(r"\bExchange", executed_plan(current))) == n_shuffles
+    assert tuples(current, "obs_id", "n_versions") == [(obs_id, 2) for obs_id in range(6_000, 12_000)]
