@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import is_percent
-from caregauge.operators.ordered import in_order, position
+from caregauge.operators.ordered import has_large_group, in_order, position
+from caregauge.operators.partitions import in_bounded_ranges
 from caregauge.operators.picks import last_per_key
 
 PLACE = ("state_name", "place_name")
@@ -72,15 +73,25 @@ def usable_rates(observations: DataFrame, catalog: DataFrame, *readings: str) ->
 
 
 def observation_quality(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Repeats, missing values and impossible figures for each state and measure, as they are written."""
-    value = F.col("data_value")
-    counts = observations.groupBy("state_name", "measure_name").agg(
+    """Repeats, missing values and impossible figures for each state and measure, as they are written.
+
+    Counting repeats keeps every id that a task sees in memory, so the ids are first dealt out in bounded ranges.
+    Only if one id has too many copies for one task does every scan task reduce its own rows instead.
+    """
+    value, identity = F.col("data_value"), ("state_name", "measure_name", "obs_id")
+    faults = {
+        "null_values": value.isNull(),
+        "out_of_range": ~is_percent(value),
+        "swapped_limits": F.col("low_limit") > F.col("high_limit"),
+        "null_keys": F.isnull("place_name") | F.isnull("value_type") | F.isnull("data_year"),
+    }
+    flagged = observations.select(*identity, *(fault.alias(name) for name, fault in faults.items()))
+    if not has_large_group(flagged, ["obs_id"]):
+        flagged = in_bounded_ranges(flagged, identity)
+    counts = flagged.groupBy("state_name", "measure_name").agg(
         F.count("*").alias("n_rows"),
         (F.count("*") - F.count_distinct("obs_id")).alias("repeated_rows"),
-        F.count_if(value.isNull()).alias("null_values"),
-        F.count_if(~is_percent(value)).alias("out_of_range"),
-        F.count_if(F.col("low_limit") > F.col("high_limit")).alias("swapped_limits"),
-        F.count_if(F.isnull("place_name") | F.isnull("value_type") | F.isnull("data_year")).alias("null_keys"),
+        *(F.count_if(name).alias(name) for name in faults),
     )
     listed = catalog.select("measure_name", F.lit(True).alias("listed"))
     return counts.join(listed, "measure_name", "left").select(

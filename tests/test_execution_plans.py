@@ -15,7 +15,7 @@ from caregauge.operators.partitions import among_values_of, in_range_of
 from caregauge.plans.deliveries import delivery_lines, newest_figures
 from caregauge.plans.edits import Dashboard
 from caregauge.plans.exports import outline, scan_exports, tidy_cells
-from caregauge.plans.observations import current_observations
+from caregauge.plans.observations import current_observations, observation_quality
 from caregauge.plans.profile import band_profile
 from caregauge.queries.listing import all_queries
 from caregauge.sources.keyed_table import KeyedTable
@@ -163,3 +163,13 @@ def test_observations_are_stored_with_one_shuffle_unless_a_figure_is_hot(
     current = ingest.store_current_observations(repeated_versions(spark, 6_000), str(tmp_path)).accepted
     assert len(re.findall(r"\bExchange", executed_plan(current))) == n_shuffles
     assert tuples(current, "obs_id", "n_versions") == [(obs_id, 2) for obs_id in range(6_000, 12_000)]
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), ((600_000, 2), (1_800_000, 4)))
+def test_repeats_are_counted_by_more_tasks_as_the_table_grows(spark, configure, executed_plan, n_rows, n_tasks):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    quality = observation_quality(repeated_versions(spark, n_rows // 4), table(spark, "measure_catalog", [{}]))
+    plan = executed_plan(quality)
+    dealt = re.search(rf"Exchange rangepartitioning\(.*obs_id.*, {n_tasks}\)", plan)
+    assert dealt and "Aggregate" not in plan[dealt.end() :]
+    assert tuples(quality, "n_rows", "repeated_rows", "null_values") == [(n_rows, n_rows // 2, n_rows)]
