@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
 # How Hadoop prints the status of a file.
 _FILE_STATUS = r"(?s)\{path=(.*); isDirectory=false; length=(\d+);.*; modification_time=(-?\d+);"
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,7 +57,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write the Parquet table ``output_dir/name``, replacing an earlier one, and return it as stored."""
     folder = f"{output_dir}/{name}"
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    with _open_file_per_folder(rows.sparkSession) if partition_by else nullcontext():
+        rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -133,6 +135,22 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
 
 
+@contextmanager
+def _open_file_per_folder(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to several partition folders at once, unless the session says otherwise.
+
+    By default it first sorts all its rows by folder, which takes far more memory than the input that they came from.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

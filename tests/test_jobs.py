@@ -13,7 +13,7 @@ from caregauge.plans.scorecards import shared_scorecard
 from caregauge.queries import benchmarks_sql, observations_sql, reports_sql, scorecards_sql, sheets_sql
 from caregauge.queries.scorecards import open_dashboard
 from caregauge.sources.tables import SchemaMismatch, Tables
-from tests.builders import table
+from tests.builders import export_text, table
 from tests.support import assert_same_rows, run_sql, tuples
 
 KEYED_TABLE = "caregauge.sources.keyed_table"
@@ -91,6 +91,18 @@ def test_a_small_measure_gets_one_file_and_a_large_one_several(spark, tmp_path,
     assert len(part_files(tmp_path / "30000" / "current_observations")) > 1
 
 
+def test_cells_go_to_their_folders_without_being_sorted(spark, tmp_path):
+    folders = [(kind, year) for kind in ("poverty", "public") for year in (2022, 2023)]
+    files = [{"report_kind": kind, "survey_year": year, "file_text": export_text()} for kind, year in folders * 2]
+    settings = spark.conf.getAll
+    cells = ingest.store_cells(table(spark, "report_files", files).coalesce(1), str(tmp_path))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan and spark.conf.getAll == settings
+    assert tuples(cells.groupBy("report_kind", "survey_year").count()) == [(*folder, 6) for folder in folders]
+    assert len(part_files(tmp_path)) == len(folders)
+
+
 def test_refused_uploads_keep_their_reason_and_text(spark, tmp_path):
     texts = (None, "Measure,Target\nA,1", "Target,Disparity\n1\n2,Heart")
     load = ingest.load_uploads(table(spark, "sheet_files", [{"file_text": text} for text in texts]), str(tmp_path))
