@@ -71,6 +71,15 @@ def test_a_large_export_is_cut_into_headed_files_that_keep_its_order(spark, tmp_
     assert [int(line) for _, *lines in parts for line in lines] == list(range(600_000))
 
 
+def test_text_with_line_breaks_that_one_task_wrote_is_read_by_several(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1mb"})
+    rows = spark.range(600_000, numPartitions=1).withColumn("text", F.lit("two\nlines"))
+    read = read_csv(spark, write_csv(rows, str(tmp_path), "texts"), line_breaks=True)
+    assert read.dtypes == [("id", "int"), ("text", "string")]
+    per_task = read.groupBy(F.spark_partition_id(), "text").count()
+    assert tuples(per_task, "text", "count") == [("two\nlines", n_rows) for n_rows in (100_000, 250_000, 250_000)]
+
+
 def test_a_header_that_differs_from_the_declared_schema_fails(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("value,key\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):
