@@ -65,7 +65,7 @@ def observation_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def store_observations(table: KeyedTable, observations: DataFrame) -> None:
     """Start the stored figures from the current observations."""
-    table.overwrite(current_values(observations))
+    table.overwrite(current_values(observations, in_key_order=True))
 
 
 def merge_deliveries(table: KeyedTable, deliveries: DataFrame) -> DataFrame:

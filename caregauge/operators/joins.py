@@ -57,9 +57,18 @@ def never_broadcast(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def hash_in_shares(side: DataFrame, n_rows: int) -> DataFrame:
+    """Make the next join shuffle and hold only ``side``, whose keys are distinct. The other side is not sorted.
+
+    A hash table cannot spill, so both sides are sorted after all if a partition's share is too large to broadcast.
+    """
+    n_tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side.hint("shuffle_hash") if n_rows <= n_tasks * _MAX_BROADCAST_ROWS else never_broadcast(side)
+
+
 def broadcast_only_if_few(side: DataFrame, n_rows: int) -> DataFrame:
-    """:func:`never_broadcast` for many rows. Spark sizes stored rows by their files, where repeated text is tiny."""
-    return side if n_rows <= _MAX_BROADCAST_ROWS else never_broadcast(side)
+    """:func:`hash_in_shares` for many rows. Spark sizes stored rows by their files, where repeated text is tiny."""
+    return side if n_rows <= _MAX_BROADCAST_ROWS else hash_in_shares(side, n_rows)
 
 
 def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:

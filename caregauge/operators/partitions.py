@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregauge.operators.ordered import has_large_group
+
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 500_000
 
 
@@ -47,3 +49,15 @@ def in_bounded_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     n_rows, n_tasks = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // _MIN_TASK_ROWS, n_tasks), 1)
     return rows.repartitionByRange(n_ranges, *keys)
+
+
+def in_even_ranges(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """:func:`in_bounded_ranges` for keys that may have very many rows, which ``row_id`` then spreads over ranges.
+
+    If even one id has too many copies for a task, the rows stay where they are, for every task to reduce its own.
+    The rows are read more than once.
+    """
+    for spread_by in (keys, [*keys, row_id]):
+        if not has_large_group(rows, spread_by):
+            return in_bounded_ranges(rows, spread_by)
+    return rows

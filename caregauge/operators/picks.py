@@ -11,9 +11,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     return _pick(F.min, rows, keys, order, aggregates)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """The whole row that sorts last by ``order`` for each key, with any further aggregates of the key."""
-    return _pick(F.max, rows, keys, order, aggregates)
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, in_key_order: bool = False, **aggregates: Column
+) -> DataFrame:
+    """The whole row that sorts last by ``order`` for each key, with any further aggregates of the key.
+
+    With ``in_key_order``, tasks sort by the keys instead of their hash, which saves a later sort by the same keys.
+    """
+    return _pick(F.max, rows, keys, order, aggregates, in_key_order)
 
 
 def top_per_group(
@@ -39,9 +44,11 @@ def _pick(
     keys: Sequence[str],
     order: Sequence[str],
     aggregates: dict[str, Column],
+    in_key_order: bool = False,
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in keys and name not in order]
-    picked = group_for_picking(rows, keys).agg(
+    groups = rows.groupBy(*keys) if in_key_order else group_for_picking(rows, keys)
+    picked = groups.agg(
         extreme(F.struct(*order, *rest)).alias("_row"), *(value.alias(name) for name, value in aggregates.items())
     )
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *aggregates)

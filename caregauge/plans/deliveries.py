@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caregauge.functions.numbers import parse_number
 from caregauge.operators.columns import computed_once
 from caregauge.operators.headed_files import bind_by_header
+from caregauge.operators.joins import broadcast_only_if_few
 from caregauge.operators.picks import last_per_key
 from caregauge.plans.observations import FIGURE, lacks_key
 from caregauge.sources.csv_tables import OBSERVATION_HEADERS
@@ -63,7 +64,8 @@ def newer_figures(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def with_change_types(figures: DataFrame, delivered: DataFrame, taken: DataFrame) -> DataFrame:
     """Add the ``change_type`` of the figures ``taken``. Other delivered ones are ``stale``, the rest ``kept``."""
     outcomes = delivered.select(*FIGURE).join(taken.select(*FIGURE, "change_type"), list(FIGURE), "left")
-    return figures.join(outcomes.fillna({"change_type": "stale"}), list(FIGURE), "left").fillna({"change_type": "kept"})
+    outcomes = broadcast_only_if_few(outcomes.fillna({"change_type": "stale"}), delivered.count())
+    return figures.join(outcomes, list(FIGURE), "left").fillna({"change_type": "kept"})
 
 
 def is_delivered() -> Column:

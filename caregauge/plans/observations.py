@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caregauge.functions.numbers import is_percent
 from caregauge.operators.ordered import has_large_group, in_order, position
-from caregauge.operators.partitions import in_bounded_ranges
+from caregauge.operators.partitions import in_bounded_ranges, in_even_ranges
 from caregauge.operators.picks import last_per_key
 
 PLACE = ("state_name", "place_name")
@@ -50,10 +50,17 @@ def current_observations(observations: DataFrame) -> DataFrame:
     return last_per_key(keyed, FIGURE, LOAD_ORDER, n_versions=F.count_distinct("obs_id"))
 
 
-def current_values(observations: DataFrame) -> DataFrame:
-    """Only the ``data_value`` of each current figure, and the time ``as_of`` which it is known."""
+def current_values(observations: DataFrame, in_key_order: bool = False) -> DataFrame:
+    """Only the ``data_value`` of each current figure, and the time ``as_of`` which it is known.
+
+    With ``in_key_order``, versions are compared in sorted ranges of bounded size, so that the same shuffle and sort
+    serve to store the figures by key. The observations are then read more than once.
+    """
     versions = observations.where(~lacks_key()).select(*FIGURE, "data_value", *LOAD_ORDER)
-    return last_per_key(versions, FIGURE, LOAD_ORDER).withColumnRenamed("loaded_at", "as_of").drop("obs_id")
+    if in_key_order:
+        versions = in_even_ranges(versions, FIGURE, "obs_id")
+    current = last_per_key(versions, FIGURE, LOAD_ORDER, in_key_order=in_key_order)
+    return current.withColumnRenamed("loaded_at", "as_of").drop("obs_id")
 
 
 def crude_figures(observations: DataFrame, *readings: str) -> DataFrame:

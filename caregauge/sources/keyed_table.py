@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from caregauge.operators.joins import broadcast_only_if_few, join_null_safe
 from caregauge.operators.key_ranges import key_ranges, ranges_holding
 from caregauge.operators.picks import last_per_key
-from caregauge.sources.folders import child_names, is_finished, mark_finished, read_note, write_note
+from caregauge.sources.folders import child_names, is_finished, mark_finished, materialize, read_note, write_note
 from caregauge.sources.tables import inline_table
 
 _LAYERS, _LAST_BEGUN = "_LAYERS", "_LAST_BEGUN"
@@ -83,7 +83,7 @@ class KeyedTable:
         return [Layer(*layer) for layer in note["layers"]]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a row of ``matching``.
+        """The current rows: all, or those that agree with one of the distinct rows of ``matching``.
 
         ``matching`` may hold any columns that no upsert alters, and blocks are skipped by the leading keys among
         them. It is read more than once. The result keeps showing this moment's rows after later writes.
@@ -195,9 +195,16 @@ class KeyedTable:
         place_in_block = F.col("_block") % 2**33 % self.file_rows % self.block_rows
         return numbered.withColumn("_block", F.col("_block") - place_in_block)
 
+    def _block_ends(self, written: DataFrame) -> DataFrame:
+        """The first and last row of each block, with its ``file_name``. Blocks are sorted, so these span its keys."""
+        rows = written.withColumns({"file_name": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+        file_ends = materialize(rows.groupBy("file_name").agg(F.max("_row").alias("_last_row")))
+        is_end = (F.col("_row") % self.block_rows).isin(0, self.block_rows - 1) | (F.col("_row") == F.col("_last_row"))
+        return rows.join(file_ends, "file_name").where(is_end)
+
     def _write_ranges(self, written: DataFrame, version: int) -> None:
         file = ["_version", "file_name"]
-        blocks = key_ranges(written.withColumn("file_name", F.col("_metadata.file_name")), [*file, "_block"], self.keys)
+        blocks = key_ranges(self._block_ends(written), [*file, "_block"], self.keys)
         in_groups = blocks.repartition("file_name").sortWithinPartitions("file_name").write
         in_groups.option(_ROW_GROUP_ROWS, self.block_rows).parquet(self._path(version, "blocks"))
         files = self.spark.read.schema(blocks.schema).parquet(self._path(version, "blocks")).groupBy(file)
