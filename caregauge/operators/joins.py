observation_name_repair: hold one bounded range of rows per task

Symptom: Counting the votes for each spelling kept every id of a scan split, then of a shuffle partition, in hash tables, and repairs too large to broadcast made both joins sort all observations.
Evidence: On 5.4 million observations the two counting stages held 134 and 151 MB in a task while the first removed only 0.1% of the rows; the joins held 134 and 118 MB to apply 17,811 repairs.
Fix: Count votes after one shuffle into ranges whose number follows the row count, dropping copies with one sort; hash the repairs when Spark cannot broadcast them, so the observations stream through the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1120 -> 827 s, shuffle 3.74 -> 1.91 GB, spill 0.81 -> 0.00 GB, read 1.44 -> 1.61 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 738 -> 236 MB; at 6 GB of input CPU 9844 -> 3720 s, shuffle 51.14 -> 38.20 GB, spill 5.53 -> 0.00 GB, read 8.62 -> 9.69 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1119 -> 752 s, shuffle 3.38 -> 1.74 GB, spill 0.74 -> 0.00 GB, read 1.44 -> 1.60 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 738 -> 236 MB.

@@ -71,6 +71,13 @@ def broadcast_only_if_few(side: DataFrame, n_rows: int) -> DataFrame:
     return side if n_rows <= _MAX_BROADCAST_ROWS else hash_in_shares(side, n_rows)
 
 
+def broadcast_or_hash(stored: DataFrame) -> DataFrame:
+    """:func:`hash_in_shares` for a stored table that is too large for Spark to broadcast."""
+    n_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored if n_bytes <= limit else hash_in_shares(stored, stored.count())
+
+
 def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """Set tables side by side: ``inner`` keeps the keys that all have, ``full`` those that any has."""
     if null_safe:

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.operators.joins import join_null_safe, with_group_figures
-from caregauge.operators.picks import first_per_key
+from caregauge.operators.joins import broadcast_or_hash, join_null_safe, with_group_figures
+from caregauge.operators.partitions import in_even_ranges
+from caregauge.operators.picks import first_per_key, top_per_group
 from caregauge.plans.observations import PLACE
 from caregauge.sources.folders import materialize
 
@@ -25,8 +26,7 @@ def name_repairs(observations: DataFrame, catalog: DataFrame, counties: DataFram
     Spellings that fold alike become the one that the counties or the catalog list, or else the one with the most
     observations. Places are compared within their repaired state. Listed names and nulls stay as they are.
     """
-    written = observations.groupBy(*NAMES).agg(F.count_distinct("obs_id"))
-    names = materialize(written.toDF(*OLD_NAMES, "votes"))
+    names = materialize(_votes(observations))
     for name, listing in (("state_name", counties), ("measure_name", catalog)):
         names = _respelled(names, name, listing.select(name))
     names = _respelled(materialize(names), "place_name", within=["state_name"])
@@ -36,7 +36,8 @@ def name_repairs(observations: DataFrame, catalog: DataFrame, counties: DataFram
 
 def repaired_observations(observations: DataFrame, repairs: DataFrame) -> DataFrame:
     """All observations with their names repaired and nothing else changed."""
-    joined = join_null_safe(observations.withColumnsRenamed(dict(zip(NAMES, OLD_NAMES))), repairs, OLD_NAMES, "left")
+    written = observations.withColumnsRenamed(dict(zip(NAMES, OLD_NAMES)))
+    joined = join_null_safe(written, broadcast_or_hash(repairs), OLD_NAMES, "left")
     repaired = {name: F.coalesce(name, old) for name, old in zip(NAMES, OLD_NAMES)}
     return joined.withColumns(repaired).select(observations.columns)
 
@@ -44,7 +45,18 @@ def repaired_observations(observations: DataFrame, repairs: DataFrame) -> DataFr
 def renamed_observations(observations: DataFrame, repairs: DataFrame) -> DataFrame:
     """Each ``obs_id`` in which a name changes, with its new and old names."""
     written = observations.select("obs_id", *NAMES).toDF("obs_id", *OLD_NAMES)
-    return join_null_safe(written, repairs, OLD_NAMES).select("obs_id", *NAMES, *OLD_NAMES).distinct()
+    renamed = join_null_safe(written, broadcast_or_hash(repairs), OLD_NAMES)
+    return renamed.select("obs_id", *NAMES, *OLD_NAMES).distinct()
+
+
+def _votes(observations: DataFrame) -> DataFrame:
+    """Each combination of names as written, and its ``votes``: the number of its distinct ids.
+
+    Copies are dropped by one sort of each bounded range. A distinct count would hold every id in two hash tables.
+    """
+    written = in_even_ranges(observations.select(*NAMES, "obs_id"), NAMES, "obs_id")
+    once = top_per_group(written, ["obs_id", *NAMES], ["obs_id"], 1, "copy_no")
+    return once.groupBy(*NAMES).agg(F.count("obs_id")).toDF(*OLD_NAMES, "votes")
 
 
 def _fold(name: Column) -> Column:

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from caregauge.jobs import merge
+from caregauge.jobs import ingest, merge
 from caregauge.operators.joins import hash_in_shares
 from caregauge.operators.key_ranges import key_ranges
 from caregauge.operators.ordered import MAX_GROUP_ROWS_SETTING
 from caregauge.operators.partitions import in_even_ranges
+from caregauge.plans.name_repair import name_repairs
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables
 from tests.builders import at, table
@@ -100,3 +101,27 @@ def test_merging_many_figures_does_not_sort_the_stored_ones(spark, awkward_dir,
 
 def test_a_side_too_large_to_hash_is_sorted(spark):
     assert "SortMergeJoin" in plan_of(spark.range(9).join(hash_in_shares(spark.range(9), n_rows=10**9), "id"))
+
+
+@pytest.mark.parametrize(("threshold", "join"), [("10m", "BroadcastHashJoin"), ("-1", "ShuffledHashJoin")])
+def test_repairing_names_holds_neither_scan_splits_nor_joined_observations(
+    spark, awkward_dir, tmp_path, configure, written_plans, threshold, join
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    tables = Tables(spark, awkward_dir)
+    renamed = ingest.repair_names(tables.observations, tables.catalog, tables.counties, str(tmp_path))
+    votes, *_, repaired = written_plans.values()
+    _, in_scan_tasks = votes.split("Exchange")
+    assert "Aggregate" not in in_scan_tasks and "Sort" not in in_scan_tasks
+    assert join in repaired and join in plan_of(renamed)
+
+
+@pytest.mark.parametrize("limit", GROUP_LIMITS)
+def test_copies_and_null_ids_add_no_votes_for_a_spelling(spark, configure, limit):
+    configure({MAX_GROUP_ROWS_SETTING: limit})
+    ids = {"ASHBY": [1, 1, 2, 2, None], "Ashby": [3, 4, 5], "ash by": [None], None: [6], "": [3]}
+    rows = [{"obs_id": obs_id, "place_name": place} for place, each in ids.items() for obs_id in each]
+    listings = table(spark, "measure_catalog", [{}]), table(spark, "counties", [{}])
+    repairs = name_repairs(table(spark, "place_observations", rows), *listings)
+    assert tuples(repairs, "old_place_name", "place_name") == [("ASHBY", "Ashby"), ("ash by", "Ashby")]
+    assert name_repairs(table(spark, "place_observations", []), *listings).isEmpty()
