@@ -8,10 +8,10 @@ from caregauge.jobs.publish import BENCHMARK_INPUTS, Output
 from caregauge.plans import benchmarks, consolidation
 from caregauge.plans.deliveries import is_delivered
 from caregauge.plans.name_repair import name_repairs, repaired_observations
-from caregauge.plans.observations import impossibility, missing_key
+from caregauge.plans.observations import FIGURE, LOAD_ORDER, impossibility, lacks_key, missing_key
 from caregauge.plans.portals import read_portal_exports
 from caregauge.plans.scopes import county_members
-from caregauge.sources.folders import write_table
+from caregauge.sources.folders import materialize, write_table
 from caregauge.sources.tables import Tables
 
 RELEASED_BENCHMARKS = Output(
@@ -36,10 +36,12 @@ def release_benchmarks(tables: Tables, output_dir: str) -> DataFrame:
     tables.check(*BENCHMARK_INPUTS, "observation_files")
     evidence = f"{output_dir}/release_evidence"
     repairs = name_repairs(tables.observations, tables.catalog, tables.counties)
-    repaired = repaired_observations(tables.observations, repairs)
-    write_table(repaired.withColumn("reason", missing_key()).dropna(subset="reason"), evidence, "unkeyed_observations")
+    # A repair neither fills in a name nor removes one, so the rows without a key can be picked out before it.
+    unkeyed = repaired_observations(tables.observations.where(lacks_key()), repairs)
+    write_table(unkeyed.withColumn("reason", missing_key()), evidence, "unkeyed_observations")
+    versions = tables.observations.select(*FIGURE, "data_value", *LOAD_ORDER)
     stored = merge.observation_table(tables.spark, evidence)
-    merge.store_observations(stored, repaired)
+    merge.store_observations(stored, materialize(repaired_observations(versions, repairs)))
     figures = merge.merge_lines(stored, ingest.load_deliveries(tables.deliveries, evidence).accepted)
     figures = figures.withColumn("reason", impossibility())
     write_table(figures.dropna(subset="reason"), evidence, "impossible_figures")
@@ -47,7 +49,7 @@ def release_benchmarks(tables: Tables, output_dir: str) -> DataFrame:
     counted = {"n_figures": F.lit(True), "n_delivered": is_delivered()}
     tallies = benchmarks.place_tallies(figures.where(F.col("reason").isNull()), tables.catalog, **counted)
     members = county_members(tables.counties, tables.county_places)
-    averages = benchmarks.county_averages(tallies, tables.catalog, members, local_counts=list(counted))
+    averages = benchmarks.county_averages(materialize(tallies), tables.catalog, members, local_counts=list(counted))
     rows = benchmarks.county_tables(averages, tables.counties, tables.manual_rows)
     return RELEASED_BENCHMARKS.publish_and_keep(rows, output_dir)
 

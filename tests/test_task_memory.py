@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from caregauge.jobs import ingest, merge
+from caregauge.jobs import ingest, merge, release
 from caregauge.operators.joins import hash_in_shares
 from caregauge.operators.key_ranges import key_ranges
 from caregauge.operators.ordered import MAX_GROUP_ROWS_SETTING
@@ -12,7 +12,7 @@ from caregauge.operators.partitions import in_even_ranges
 from caregauge.plans.name_repair import name_repairs
 from caregauge.sources.keyed_table import KeyedTable
 from caregauge.sources.tables import Tables
-from tests.builders import at, table
+from tests.builders import at, table, write_tables
 from tests.support import assert_same_rows, tuples
 
 # Limits under which the rows below have no large group, a key with many ids, and an id with many copies.
@@ -125,3 +125,23 @@ def test_copies_and_null_ids_add_no_votes_for_a_spelling(spark, configure, limit
     repairs = name_repairs(table(spark, "place_observations", rows), *listings)
     assert tuples(repairs, "old_place_name", "place_name") == [("ASHBY", "Ashby"), ("ash by", "Ashby")]
     assert name_repairs(table(spark, "place_observations", []), *listings).isEmpty()
+
+
+def test_a_release_joins_all_observations_once_and_tallies_them_once(spark, tmp_path, written_plans):
+    observations = [
+        {"obs_id": 1, "state_name": "NORTH", "data_value": 10.0},
+        *[{"obs_id": 2, "state_name": "NORTH", "place_name": None}] * 2,
+        {"obs_id": 3, "state_name": None, "measure_name": "pressure"},
+    ]
+    listings = dict.fromkeys(("measure_catalog", "counties", "county_places"), [{}])
+    tables = Tables(spark, write_tables(tmp_path / "inputs", place_observations=observations, **listings))
+    assert tuples(release.release_benchmarks(tables, str(tmp_path)), "local_avg", "n_figures") == [(10, 1)]
+
+    unkeyed = f"{tmp_path}/release_evidence/unkeyed_observations"
+    assert tuples(spark.read.parquet(unkeyed), "obs_id", "state_name", "measure_name", "reason") == [
+        *[(2, "North", "Pressure", "no_place_name")] * 2,
+        (3, None, "Pressure", "no_state_name"),
+    ]
+    assert "DataFilters: []" not in next(line for line in written_plans[unkeyed].splitlines() if "FileScan" in line)
+    assert "Join" not in next(plan for path, plan in written_plans.items() if "/figures/" in path)
+    assert "change_type" not in [*written_plans.values()][-1]
